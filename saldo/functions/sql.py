@@ -1,0 +1,41 @@
+"""Literals and small conveniences for writing Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Sql = str
+"""The text of a Spark SQL expression; a column name is the simplest one."""
+
+
+def literal(value: object) -> Sql:
+    """A Python value as a SQL literal. Sequences become arrays and mappings become maps."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, float):
+        return f"{value!r}D"
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, Mapping):
+        return f"map({listed(literal(part) for entry in value.items() for part in entry)})"
+    if isinstance(value, Iterable):
+        return f"array({listed(map(literal, value))})"
+    raise TypeError(f"no SQL literal for {value!r}")
+
+
+def listed(expressions: Iterable[Sql]) -> Sql:
+    """Expressions as an argument list."""
+    return ", ".join(expressions)
+
+
+def exprs(*expressions: Sql) -> list[Column]:
+    """Expressions as columns, for methods such as ``agg`` that take no SQL text."""
+    return [F.expr(expression) for expression in expressions]

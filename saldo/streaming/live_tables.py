@@ -1,0 +1,98 @@
+"""Warehouse tables that a stream updates exactly once.
+
+No row may be dropped for being late, so there is no watermark that would let Spark expire state.
+State that grows with the data is therefore kept in the written tables themselves. A batch's number
+is published together with its rows; when Spark replays a batch after a restart, the tables that
+have it already skip it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from saldo.schemas import Table
+from saldo.session import checkpoint_with
+from saldo.sources.warehouse import Warehouse
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+"""Gives the new content of some partitions from their stored rows and a batch's changes."""
+
+_BATCH_MARK = "batch_id"
+
+
+def start(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply_batch: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start a stream whose progress is kept in the warehouse under its name.
+
+    It runs a batch at intervals such as ``every='1 minute'``. Without one, it takes in what has
+    arrived since its last run and stops.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.foreachBatch(apply_batch)
+        .outputMode(output_mode)
+        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def last_batch(warehouse: Warehouse, table: Table) -> int:
+    """The number of the last batch that the table has, or -1."""
+    return warehouse.marks(table).get(_BATCH_MARK, -1)
+
+
+def append_once(warehouse: Warehouse, table: Table, batch_id: int, rows: DataFrame) -> None:
+    """Append a batch's rows unless the table has that batch."""
+    if batch_id > last_batch(warehouse, table):
+        warehouse.append(table, rows, marks={_BATCH_MARK: batch_id})
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A table in which a batch rewrites only the partitions that it touches.
+
+    It is partitioned by its own single partition column, or else by a hash of ``bucket_by``. Large
+    partitions are written by many tasks, so the number of buckets needn't grow with the data.
+    """
+
+    table: Table
+    bucket_by: str | None = None
+    buckets: int = 16
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The table as of the last finished batch."""
+        return warehouse.read(self._stored).drop("bucket")
+
+    def update(self, warehouse: Warehouse, batch_id: int, changes: DataFrame, merge: Merge) -> None:
+        """Merge a batch's changes into the partitions they fall in, unless the table has them."""
+        if batch_id <= last_batch(warehouse, self.table):
+            return
+        (column,) = self._stored.partition_by
+        changes, found = checkpoint_with(self._bucketed(changes), f"collect_set({column}) AS touched")
+        stored = warehouse.read(self._stored, found["touched"])
+        merged = self._bucketed(merge(stored.drop("bucket"), changes.drop("bucket")))
+        warehouse.replace_partitions(
+            self._stored, merged, found["touched"], marks={_BATCH_MARK: batch_id}
+        )
+
+    @property
+    def _stored(self) -> Table:
+        if not self.bucket_by:
+            return self.table
+        return replace(self.table.with_columns(bucket="int"), partition_by=("bucket",))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return rows
+        return rows.selectExpr("*", f"pmod(xxhash64({self.bucket_by}), {self.buckets}) AS bucket")
