@@ -1 +1,27 @@
-"""Builders of Spark SQL expressions. Each takes and returns expression text."""
+"""Column expressions for money, account codes and delivered text. None of them needs a UDF."""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND; true if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def or_zero(value: ColumnOrName) -> Column:
+    """A number, with null read as 0."""
+    return F.coalesce(value, F.lit(0))

@@ -1,6 +1,7 @@
 """What an account's number, type and currency code mean."""
 
-from saldo.functions.sql import Sql, listed, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Account types are the Cyrillic capitals U+0410 and U+041F; Latin look-alikes are unknown types.
 ACTIVE = "А"
@@ -12,26 +13,27 @@ RUBLE_CODES = ("810", "643")
 LEDGER_ACCOUNT_LENGTH = 5
 
 
-def ledger_account_of(account_number: Sql) -> Sql:
-    """The ledger account that an account number belongs to."""
-    return f"left({account_number}, {LEDGER_ACCOUNT_LENGTH})"
+def ledger_account(account_number: str = "account_number") -> Column:
+    """The ``ledger_account`` that an account number belongs to."""
+    return F.substring(account_number, 1, LEDGER_ACCOUNT_LENGTH).alias("ledger_account")
 
 
-def chart_code_of(ledger_account: Sql) -> Sql:
-    """A ledger account as the number the chart of accounts lists it under; null unless digits."""
-    return rf"if({ledger_account} RLIKE r'\A[0-9]+\z', try_cast({ledger_account} AS bigint), NULL)"
+def chart_code(ledger_account: str = "ledger_account") -> Column:
+    """A ledger account as the number that the chart lists it under; null unless all digits."""
+    text = F.col(ledger_account)
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
 
 
-def is_ruble(currency_code: Sql) -> Sql:
+def is_ruble(currency_code: str = "currency_code") -> Column:
     """Whether a currency code means the ruble."""
-    return f"({currency_code} IN ({listed(map(literal, RUBLE_CODES))}))"
+    return F.col(currency_code).isin(*RUBLE_CODES)
 
 
-def debit_sign(char_type: Sql) -> Sql:
-    """1 if a debit raises the account's balance, -1 if it lowers it, null for an unknown type."""
-    return f"CASE {char_type} WHEN '{ACTIVE}' THEN 1Y WHEN '{PASSIVE}' THEN -1Y END"
+def is_active(char_type: str = "char_type") -> Column:
+    """True for an active account, false for a passive one, null for an unknown type."""
+    return F.when(F.col(char_type) == ACTIVE, True).when(F.col(char_type) == PASSIVE, False)
 
 
-def signed_movement(char_type: Sql, debit: Sql, credit: Sql) -> Sql:
-    """The change that turnover makes to a balance; null for an unknown type."""
-    return f"{debit_sign(char_type)} * ({debit} - {credit})"
+def signed_movement(active: Column, debit_less_credit: Column) -> Column:
+    """The change in a balance: debits raise an active account and lower a passive one."""
+    return F.when(active, debit_less_credit).when(~active, -debit_less_credit)

@@ -7,68 +7,65 @@ The patterns are possessive: they run in linear time and constant stack on lines
 
 from collections.abc import Mapping
 
-from saldo.functions.sql import Sql, listed, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
 
 
-def separator_of(header: Sql) -> Sql:
+def separator_of(header: Column) -> Column:
     """A file's separator: a semicolon if its header holds one, else a comma."""
-    return f"if(contains({header}, ';'), ';', ',')"
+    return F.when(header.contains(";"), ";").otherwise(",")
 
 
-def has_text(line: Sql) -> Sql:
+def has_text(line: Column) -> Column:
     """Whether a line is more than null, empty or spaces."""
-    return f"coalesce(trim({line}) != '', false)"
+    return line.isNotNull() & (F.trim(line) != "")
 
 
-def split_fields(line: Sql, separator: Sql, *, exact: bool = False) -> Sql:
-    """A line's fields, unquoted and trimmed, empty ones as null; null if it is wrongly quoted.
-
-    With ``exact`` nothing is trimmed, and ``""`` is an empty text rather than null.
-    """
-    raw = f"if({separator} = ';', {_raw_fields(line, ';')}, {_raw_fields(line, ',')})"
-    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    if exact:
-        return f"transform({raw}, f -> if(f = '', NULL, {unquoted}))"
-    return f"transform(transform({raw}, f -> trim({unquoted})), f -> if(f = '', NULL, f))"
+def split_fields(line: Column, separator: Column) -> Column:
+    """A line's fields as written, quotes included; null if a quote is out of place."""
+    return F.when(separator == ";", _split_at(line, ";")).otherwise(_split_at(line, ","))
 
 
-def _raw_fields(line: Sql, separator: str) -> Sql:
+def _split_at(line: Column, separator: str) -> Column:
     field = f'(?>{_QUOTED_FIELD}|[^"{separator}]*+)'
-    well_quoted = literal(rf"\A{field}(?:{separator}{field})*+\z")
-    each_field = literal(f"({field}){separator}")
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, '{separator}', -1)
-        WHEN {line} RLIKE {well_quoted}
-            THEN regexp_extract_all({line} || '{separator}', {each_field})
-    END"""
+    is_well_quoted = line.rlike(rf"\A{field}(?:{separator}{field})*+\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){separator}"))
+    return F.when(~line.contains('"'), F.split(line, separator)).when(is_well_quoted, fields)
+
+
+def trimmed_text(field: Column) -> Column:
+    """What a field holds, without quotes and outer spaces; null if that is nothing."""
+    text = F.trim(_unquoted(field))
+    return F.when(text != "", text)
 
 
-def split_records(text: Sql) -> Sql:
-    """The records of a text in which each ends with a line feed outside of quotes."""
-    record = literal(r'((?:[^"\n]++|"[^"]*+")*+)\n')
-    return f"regexp_extract_all({text}, {record})"
+def exact_text(field: Column) -> Column:
+    """What a field holds, spaces included. An empty field is null, but ``""`` is an empty text."""
+    return F.when(field != "", _unquoted(field))
 
 
-def join_fields(columns: Mapping[str, str], separator: str, *, quote_empty: bool = False) -> Sql:
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def join_fields(columns: Mapping[str, str], separator: str, *, quote_empty: bool = False) -> Column:
     """One record from columns, given as name and type. Nulls give empty fields.
 
     With ``quote_empty`` an empty text is written as ``""``, so that it reads back as not null.
     """
-    needs_quotes = literal(f'[{separator}"\\r\\n]' + (r"|\A\z" if quote_empty else ""))
-    fields = (
-        f"coalesce({_field_text(name, sql_type, needs_quotes)}, '')"
-        for name, sql_type in columns.items()
-    )
-    return f"concat_ws({literal(separator)}, {listed(fields)})"
-
-
-def _field_text(name: str, sql_type: str, needs_quotes: Sql) -> Sql:
-    if sql_type == "string":
-        quoted = f"""concat('"', replace({name}, '"', '""'), '"')"""
-        return f"if({name} RLIKE {needs_quotes}, {quoted}, {name})"
-    # Unlike CAST, try_cast writes decimals without an exponent whether or not ANSI mode is on.
-    return f"try_cast({name} AS string)"
+    needs_quotes = rf'[{separator}"\r\n]' + (r"|\A\z" if quote_empty else "")
+
+    def written(value: Column, sql_type: str) -> Column:
+        if sql_type != "string":
+            # Unlike cast, this writes decimals without an exponent whether or not ANSI mode is on.
+            return value.try_cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(needs_quotes), quoted).otherwise(value)
+
+    fields = [written(F.col(name), sql_type) for name, sql_type in columns.items()]
+    return F.array_join(F.array(*fields), separator, null_replacement="")

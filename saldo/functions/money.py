@@ -1,42 +1,41 @@
 """Exact money arithmetic.
 
 Amounts are decimals throughout, so no total depends on the order in which rows are added. Spark
-silently gives up decimal places when a result would need more than 38 digits; the helpers here
-keep operands narrow enough that it never has to.
+silently gives up decimal places when a result would need more than 38 digits; an amount times a
+rate needs exactly 38. Casts round half away from zero.
 """
 
-from saldo.functions.sql import Sql
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from saldo.functions import ColumnOrName, or_zero
 
 MONEY = "decimal(23,8)"
 TOTAL = "decimal(38,8)"
 RATE = "decimal(14,6)"
 
 
-def as_money(amount: Sql) -> Sql:
-    """An amount rounded half away from zero to 8 places."""
-    return f"CAST({amount} AS {MONEY})"
-
+def money_sum(amount: ColumnOrName) -> Column:
+    """The sum of a group as an ordinary amount; 0 if the group has only nulls."""
+    return or_zero(F.sum(amount)).cast(MONEY)
 
-def as_total(amount: Sql) -> Sql:
-    """An amount in the wide type used for totals and differences."""
-    return f"CAST({amount} AS {TOTAL})"
 
+def total_sum(amount: ColumnOrName) -> Column:
+    """The sum of a group in the wide type used for totals; 0 if the group has only nulls."""
+    return or_zero(F.sum(amount)).cast(TOTAL)
 
-def money_sum(amount: Sql) -> Sql:
-    """The sum of a group as an ordinary amount; 0 if the group has only nulls."""
-    return as_money(f"coalesce(sum({amount}), 0)")
 
-
-def total_sum(amount: Sql) -> Sql:
-    """The sum of a group in the wide type; 0 if the group has only nulls."""
-    return as_total(f"coalesce(sum({amount}), 0)")
+def rate_or_par(rate: ColumnOrName) -> Column:
+    """The rate, or 1 where there is none."""
+    return F.coalesce(rate, F.lit(1).cast(RATE))
 
 
-def in_rubles(amount: Sql, rate: Sql) -> Sql:
-    """An amount converted at a rate. The product fills 38 digits, so it is rounded only once."""
-    return as_money(f"{amount} * {rate}")
+def signed_log(amount: str) -> Column:
+    """An amount's order of magnitude, as a double that is defined for zero and negative ones."""
+    value = F.col(amount).cast("double")
+    return F.signum(value) * F.log1p(F.abs(value))
 
 
-def rate_or_par(rate: Sql) -> Sql:
-    """The rate, or 1 where there is none."""
-    return f"coalesce({rate}, CAST(1 AS {RATE}))"
+def in_rubles(amount: str, rate: str) -> Column:
+    """An amount converted at a rate, or at 1 where there is none, and rounded once."""
+    return (F.col(amount) * rate_or_par(rate)).cast(MONEY)

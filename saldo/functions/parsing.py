@@ -1,11 +1,14 @@
-"""Typing of delivered text. Every function gives null for text it doesn't accept.
+"""Typing of delivered text. Every function gives null for text that it doesn't accept.
 
 Spark's casts are lenient ('2018-1' is a date, '1e3' a decimal), so a pattern decides what is
 accepted and the cast only converts.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from saldo.functions import any_of
 from saldo.functions.money import MONEY
-from saldo.functions.sql import Sql, literal
 
 # The spellings that senders use.
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -17,51 +20,56 @@ SCIENTIFIC_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A column whose name contains one of these words holds dates.
 DATE_NAME_WORDS = ("date", "data")
 
+# An amount below ten to this power is zero at 8 places.
+_VANISHING_POWER = -9
+
 
-def iso_date(text: Sql) -> Sql:
+def iso_date(text: Column) -> Column:
     """A real day written yyyy-MM-dd."""
-    return f"if({text} RLIKE {literal(ISO_DATE)}, try_cast({text} AS date), NULL)"
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
-def dotted_date(text: Sql) -> Sql:
+def dotted_date(text: Column) -> Column:
     """A real day written dd.MM.yyyy."""
-    as_iso = f"concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), substr({text}, 1, 2))"
-    return f"if({text} RLIKE {literal(DOTTED_DATE)}, try_cast({as_iso} AS date), NULL)"
+    as_iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return F.when(text.rlike(DOTTED_DATE), as_iso.try_cast("date"))
 
 
-def parse_date(text: Sql) -> Sql:
+def parse_date(text: Column) -> Column:
     """A real day in either spelling; each value is judged alone, so a column may mix them."""
-    return f"coalesce({iso_date(text)}, {dotted_date(text)})"
+    return F.coalesce(iso_date(text), dotted_date(text))
 
 
-def parse_number(text: Sql, sql_type: str) -> Sql:
+def parse_number(text: Column, sql_type: str) -> Column:
     """A number such as ``1 234,56`` that fits the type after rounding half away from zero."""
-    cleaned = f"replace(replace({text}, ' ', ''), ',', '.')"
-    pattern = DECIMAL_NUMBER if sql_type.startswith("decimal") else WHOLE_NUMBER
-    return f"if({cleaned} RLIKE {literal(pattern)}, try_cast({cleaned} AS {sql_type}), NULL)"
+    cleaned = F.replace(F.replace(text, F.lit(" ")), F.lit(","), F.lit("."))
+    pattern = DECIMAL_NUMBER if is_decimal_type(sql_type) else WHOLE_NUMBER
+    return F.when(cleaned.rlike(pattern), cleaned.try_cast(sql_type))
 
 
-def parse_report_amount(text: Sql) -> Sql:
+def parse_report_amount(text: Column) -> Column:
     """An amount as programs write it: with a point, no grouping, perhaps with an exponent.
 
     Zeros and vanishing amounts are settled before the cast, which would take ``0E+99`` for too
     large and spend minutes on scaling ``1E-999999999``.
     """
-    exponent = f"try_cast(regexp_extract({text}, '[eE](.+)') AS double)"
-    return f"""CASE
-        WHEN NOT {text} RLIKE {literal(SCIENTIFIC_NUMBER)} THEN NULL
-        WHEN {text} RLIKE '^[+-]?[0.]+[eE]' OR {exponent} < -length({text}) - 9
-            THEN CAST(0 AS {MONEY})
-        ELSE try_cast({text} AS {MONEY})
-    END"""
+    exponent = F.regexp_substr(text, F.lit("(?<=[eE]).+")).try_cast("double")
+    is_zero = text.rlike("^[+-]?[0.]+[eE]") | (exponent + F.length(text) < _VANISHING_POWER)
+    amount = F.when(is_zero, "0").otherwise(text).try_cast(MONEY)
+    return F.when(text.rlike(SCIENTIFIC_NUMBER), amount)
+
+
+def is_decimal_type(sql_type: str) -> bool:
+    """Whether a column of this type holds amounts or rates."""
+    return sql_type.startswith("decimal")
 
 
 def is_number_type(sql_type: str) -> bool:
     """Whether ``parse_number`` reads this type."""
-    return sql_type in ("int", "bigint") or sql_type.startswith("decimal")
+    return sql_type in ("int", "bigint") or is_decimal_type(sql_type)
 
 
-def parse_as(text: Sql, sql_type: str) -> Sql:
+def parse_as(text: Column, sql_type: str) -> Column:
     """Text as a value of its column's declared type. Text columns stay as they were read."""
     if sql_type == "string":
         return text
@@ -72,6 +80,6 @@ def parse_as(text: Sql, sql_type: str) -> Sql:
     raise ValueError(f"delivered text can't be read as {sql_type}")
 
 
-def is_date_name(column_name: Sql) -> Sql:
+def is_date_name(column_name: Column) -> Column:
     """Whether a lower-cased header name announces dates."""
-    return f"{column_name} RLIKE {literal('|'.join(DATE_NAME_WORDS))}"
+    return any_of(column_name.contains(word) for word in DATE_NAME_WORDS)

@@ -1 +1 @@
-"""Batch jobs: they apply plans to a warehouse, write tables and keep the audit log."""
+"""Jobs that read and write the warehouse. Each is audited and can be run again after a failure."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
+from pyspark.sql import functions as F
+
+from saldo.functions import any_of, or_zero
 from saldo.operators.keys import assert_unique, duplicate_keys
 from saldo.plans.clients import deduplicate
 from saldo.schemas import CLIENTS, Table
@@ -18,11 +20,8 @@ REPEATED_CLIENT_KEYS = Table(
     key=CLIENTS.key,
 )
 
-log = logging.getLogger(__name__)
-
 
-@dataclass(frozen=True)
-class CleanupResult:
+class CleanupResult(NamedTuple):
     """``null_keys`` counts the remaining rows that a primary key would still refuse."""
 
     repeated_keys: int
@@ -33,17 +32,17 @@ class CleanupResult:
 
 def deduplicate_clients(warehouse: Warehouse) -> CleanupResult:
     """List the repeated keys, then replace the clients by one verified row per key."""
-    with warehouse.audit.run(CLIENTS.name) as run:
+    with warehouse.step(CLIENTS.name) as run:
         clients = warehouse.read(CLIENTS)
         repeated = warehouse.replace(REPEATED_CLIENT_KEYS, duplicate_keys(clients, CLIENTS.key))
         cleaned, counts = observed(
-            deduplicate(clients, "count(*) AS rows_seen"),
-            "coalesce(sum(rows_seen - 1), 0) AS rows_removed",
-            "count_if(client_rk IS NULL OR effective_from_date IS NULL) AS null_keys",
+            deduplicate(clients, surplus=F.count("*") - 1),
+            rows_removed=or_zero(F.sum("surplus")),
+            null_keys=F.count_if(any_of(map(F.isnull, CLIENTS.key))),
         )
-        check = partial(assert_unique, key=CLIENTS.key)
-        run.rows_processed = warehouse.replace(CLIENTS, cleaned, check=check)
-    result = CleanupResult(repeated, run.rows_processed, **counts.get)
-    if result.null_keys:
-        log.warning("%d client rows have a null in their key", result.null_keys)
+        kept = warehouse.replace(CLIENTS, cleaned, check=partial(assert_unique, key=CLIENTS.key))
+        result = CleanupResult(repeated, kept, **counts.get)
+        run.rows_processed, run.details = kept, result._asdict()
+        if result.null_keys:
+            run.warn(f"rows with a null in their key: {result.null_keys}")
     return result

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from saldo.functions.money import MONEY
-from saldo.jobs.loads import load_feeds
+from saldo.jobs.loads import load_feed
 from saldo.plans import continuity
 from saldo.schemas import (
     CLIENT_ACCOUNTS,
@@ -21,6 +21,8 @@ from saldo.schemas import (
 from saldo.session import observed, side_by_side
 from saldo.sources.warehouse import Warehouse
 
+REPAIR = "continuity_repair"
+
 CORRECTED_SUMS = DAILY_SUMS.with_columns(was_corrected="boolean")
 CANDIDATE_CORRECTIONS = Table(
     "dq_balance_corrections",
@@ -34,72 +36,78 @@ CANDIDATE_CORRECTIONS = Table(
     key=("account_rk", "effective_date", "column_name"),
 )
 
-log = logging.getLogger(__name__)
+# What a repair reports: the breaks that it found, and the state of the rebuilt mart.
+_FINDINGS = {
+    "total_inconsistencies": "bigint",
+    "affected_accounts": "bigint",
+    "rows_changed": "bigint",
+    "remaining_inconsistencies": "bigint",
+    "total_records": "bigint",
+    "unique_accounts": "bigint",
+    "min_date": "date",
+    "max_date": "date",
+}
 
 
 class BreaksRemainError(ValueError):
     """The rebuilt mart has continuity breaks."""
 
 
-@dataclass(frozen=True)
-class RepairResult:
-    """The breaks found, the rows changed, and the ``summary`` of the rebuilt mart."""
-
-    breaks: int
-    affected_accounts: int
-    rows_changed: int
-    mart: Row
-
-
-def list_candidates(warehouse: Warehouse) -> Row:
+def list_candidates(warehouse: Warehouse) -> dict[str, int]:
     """Write both possible corrections of every break; return the counts of breaks and accounts."""
-    with warehouse.audit.run(CANDIDATE_CORRECTIONS.name) as run:
+    with warehouse.step(CANDIDATE_CORRECTIONS.name) as run:
         candidates = continuity.candidate_corrections(warehouse.read(DAILY_SUMS))
         run.rows_processed = warehouse.replace(CANDIDATE_CORRECTIONS, candidates)
-    found = (
-        warehouse.read(CANDIDATE_CORRECTIONS)
-        .where("column_name = 'account_in_sum'")
-        .selectExpr("count(*) AS breaks", "count(DISTINCT account_rk) AS affected_accounts")
-        .first()
-    )
-    log.info("%d continuity breaks in %d accounts", *found)
-    return found
+        accounts = warehouse.read(CANDIDATE_CORRECTIONS).select("account_rk").distinct()
+        run.details = {
+            "total_inconsistencies": run.rows_processed // 2,
+            "affected_accounts": accounts.count(),
+        }
+    return run.details
 
 
 def correct_opening_sums(warehouse: Warehouse) -> int:
     """Replace the daily sums by their distinct, corrected rows; return how many were changed."""
-    with warehouse.audit.run(DAILY_SUMS.name) as run:
-        corrected, counts = observed(
-            continuity.corrected_sums(warehouse.read(DAILY_SUMS)), "count_if(was_corrected) AS changed"
-        )
+    with warehouse.step(DAILY_SUMS.name) as run:
+        corrected = continuity.corrected_sums(warehouse.read(DAILY_SUMS))
+        corrected, counts = observed(corrected, changed=F.count_if("was_corrected"))
         warehouse.replace(CORRECTED_SUMS, corrected)
         run.rows_processed = counts.get["changed"]
     return run.rows_processed
 
 
-def rebuild_mart(warehouse: Warehouse) -> Row:
-    """Replace the client balance mart, unless it would have breaks; return its ``summary``."""
-    profile = None
+def rebuild_mart(warehouse: Warehouse) -> dict[str, Any]:
+    """Replace the client balance mart, unless the written rows have breaks; return its profile."""
+    with warehouse.step(CLIENT_BALANCE_MART.name) as run:
 
-    def check(written: DataFrame) -> None:
-        nonlocal profile
-        profile = continuity.summary(written).first()
-        if profile.total_inconsistencies:
-            raise BreaksRemainError(f"{profile.total_inconsistencies} breaks remain")
+        def check(written: DataFrame) -> None:
+            profile = continuity.summary(written).drop("affected_accounts").first().asDict()
+            remaining = profile.pop("total_inconsistencies")
+            run.details = {"remaining_inconsistencies": remaining, **profile}
+            if remaining:
+                raise BreaksRemainError(f"{remaining} breaks remain")
 
-    with warehouse.audit.run(CLIENT_BALANCE_MART.name) as run:
         sources = map(warehouse.read, (DAILY_SUMS, CLIENT_ACCOUNTS, CURRENCY_DICTIONARY))
         mart = continuity.client_balance_mart(*sources)
-        run.rows_processed = warehouse.replace(CLIENT_BALANCE_MART, mart, check=check)
-    log.info("%s: %s", CLIENT_BALANCE_MART.name, profile.asDict())
-    return profile
-
-
-def repair_continuity(warehouse: Warehouse) -> RepairResult:
-    """Find and correct the breaks, load the currency names, and rebuild and verify the mart."""
-    (found, changed), _ = side_by_side(
-        warehouse.spark,
-        lambda: (list_candidates(warehouse), correct_opening_sums(warehouse)),
-        lambda: load_feeds(warehouse, [CURRENCY_DICTIONARY_FEED]),
-    )
-    return RepairResult(*found, changed, rebuild_mart(warehouse))
+        run.rows_processed = warehouse.replace(CLIENT_BALANCE_MART, mart, check)
+    return run.details
+
+
+def repair_continuity(warehouse: Warehouse) -> dict[str, Any]:
+    """Find and correct the breaks, load the currency names, and rebuild and verify the mart.
+
+    The findings are returned, and kept for ``repair_history``.
+    """
+    with warehouse.step(REPAIR) as run:
+        found, _ = side_by_side(
+            warehouse.spark,
+            lambda: list_candidates(warehouse) | {"rows_changed": correct_opening_sums(warehouse)},
+            lambda: load_feed(warehouse, CURRENCY_DICTIONARY_FEED),
+        )
+        run.rows_processed, run.details = found["rows_changed"], found | rebuild_mart(warehouse)
+    return run.details
+
+
+def repair_history(warehouse: Warehouse) -> DataFrame:
+    """The findings of every completed repair, with its ``end_time``."""
+    return warehouse.audit.read_details(_FINDINGS).drop("table_name")

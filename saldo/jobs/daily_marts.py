@@ -6,6 +6,7 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from saldo.periods import ONE_DAY, Period
 from saldo.plans.balances import daily_balances, opening_balances
@@ -31,16 +32,21 @@ class MissingDaysError(LookupError):
 def read_days(warehouse: Warehouse, mart: Table, days: Collection[date]) -> DataFrame:
     """Days of a daily mart. One that was never computed is an error, not a day of zeros."""
     if missing := warehouse.missing_partitions(mart, days):
-        raise MissingDaysError(f"{mart.name} lacks {len(missing)} days, the first is {min(missing)}")
-    return warehouse.read(mart, days)
+        raise MissingDaysError(f"{mart.name} lacks {len(missing)} day(s) from {min(missing)} on")
+    return warehouse.read_partitions(mart, days)
 
 
 class DailyMartsRun:
-    """One run on the daily marts. Its ``run_no`` is stamped on the rows that it writes.
+    """One run on the daily marts.
 
     Every step computes all of its days in one Spark job and replaces exactly those days, so a day
-    whose result is empty is cleared and counts as finished. ``postings`` default to the
-    warehouse's; the two rule options are those of ``account_turnover`` and ``daily_balances``.
+    whose result is empty is cleared and counts as finished.
+
+    Args:
+        postings: The postings to count, if not all of the warehouse's.
+        run_no: Stamped on the rows that the run writes; by default one more than the last run's.
+        rate_in_force: See ``account_turnover``.
+        unknown_is_passive: See ``daily_balances``.
     """
 
     def __init__(
@@ -48,6 +54,7 @@ class DailyMartsRun:
         warehouse: Warehouse,
         postings: DataFrame | None = None,
         *,
+        run_no: int | None = None,
         rate_in_force: bool = False,
         unknown_is_passive: bool = False,
     ) -> None:
@@ -55,15 +62,15 @@ class DailyMartsRun:
         self._postings = postings
         self._rate_in_force = rate_in_force
         self._unknown_is_passive = unknown_is_passive
-        earlier = [warehouse.marks(mart).get("run_no", 0) for mart in (TURNOVER_MART, BALANCE_MART)]
-        self.run_no = max(earlier) + 1
+        earlier = (warehouse.marks(m).get("run_no", 0) for m in (TURNOVER_MART, BALANCE_MART))
+        self.run_no = max(earlier) + 1 if run_no is None else run_no
 
     def fill_turnover(self, days: Collection[date]) -> int:
         """Recompute the turnover of these days; return the number of rows."""
         if not days:
             return 0
         read = self._warehouse.read
-        with self._warehouse.audit.run(TURNOVER_MART.name, Period(min(days), max(days))) as run:
+        with self._warehouse.step(TURNOVER_MART.name, Period.spanning(days)) as run:
             postings = read(POSTINGS) if self._postings is None else self._postings
             rows = account_turnover(
                 postings, read(ACCOUNTS), read(RATES), days, rate_in_force=self._rate_in_force
@@ -74,15 +81,20 @@ class DailyMartsRun:
     def seed_balances(self, day: date) -> int:
         """Replace one day of the balance mart by the source system's balances."""
         read = self._warehouse.read
-        with self._warehouse.audit.run(BALANCE_MART.name, day) as run:
+        with self._warehouse.step(BALANCE_MART.name, day) as run:
             rows = opening_balances(read(SOURCE_BALANCES), read(RATES), day)
-            run.rows_processed = self._replace_days(BALANCE_MART, rows, [day])
+            seeded = sorted(self._seeded_days() | {str(day)})
+            run.rows_processed = self._replace_days(BALANCE_MART, rows, [day], seeded=seeded)
         return run.rows_processed
 
+    def open_period(self, period: Period) -> int:
+        """Seed the day before a period, unless the mart has carried its balances that far."""
+        return 0 if self._is_carried(period.eve) else self.seed_balances(period.eve)
+
     def fill_balances(self, period: Period) -> int:
         """Recompute balances from the written turnover and the written day before the period."""
         warehouse = self._warehouse
-        with warehouse.audit.run(BALANCE_MART.name, period) as run:
+        with warehouse.step(BALANCE_MART.name, period) as run:
             rows = daily_balances(
                 warehouse.read(ACCOUNTS),
                 read_days(warehouse, TURNOVER_MART, period.days),
@@ -90,49 +102,69 @@ class DailyMartsRun:
                 period,
                 unknown_is_passive=self._unknown_is_passive,
             )
-            run.rows_processed = self._replace_days(BALANCE_MART, rows, period.days)
+            seeded = sorted(self._seeded_days() - set(map(str, period.days)))
+            run.rows_processed = self._replace_days(BALANCE_MART, rows, period.days, seeded=seeded)
         return run.rows_processed
 
-    def build(self, period: Period) -> None:
-        """Compute both marts for a period, opening with the source balances of the day before."""
-        self.restate([period.eve, *period.days], period)
+    def build(self, period: Period) -> int:
+        """Compute both marts for exactly this period; return the number of rows written."""
+        return self._prepare(period.days, period, reopen=True) + self.fill_balances(period)
 
-    def restate(self, changed_days: Collection[date], period: Period) -> None:
-        """Bring a period up to date after the inputs of some days, or of its eve, have changed.
+    def restate(self, changed_days: Collection[date], period: Period) -> int:
+        """Bring the marts up to date after inputs of a period's days, or of its eve, have changed.
 
-        Only those days' turnover is recomputed, and the balances from the earliest of them on.
+        Only those days' turnover is recomputed. Balances are, from the earliest of them on and
+        beyond the period for as long as they have been carried forward.
         """
-        days = [day for day in changed_days if period.first <= day <= period.last]
-        reseed = period.eve in changed_days
-        side_by_side(
-            self._warehouse.spark,
-            lambda: self.fill_turnover(days),
-            lambda: reseed and self.seed_balances(period.eve),
-        )
-        if reseed or days:
-            self.fill_balances(period if reseed else Period(min(days), period.last))
+        days = [day for day in changed_days if day in period]
+        reopen = period.eve in changed_days
+        if not days and not reopen:
+            return 0
+        last = period.last
+        while self._is_carried(last + ONE_DAY):
+            last += ONE_DAY
+        stale = Period(period.first if reopen else min(days), last)
+        return self._prepare(days, period, reopen) + self.fill_balances(stale)
 
-    def resume(self, period: Period, *, stop_before_balances_of: date | None = None) -> None:
+    def resume(self, period: Period, *, stop_before_balances_of: date | None = None) -> int:
         """Compute whatever a period still lacks, judging by the written marts alone.
 
         ``stop_before_balances_of`` holds the run after that day's turnover, for instance until the
         turnover is signed off. The audit log then shows the run as 'STOPPED'.
         """
-        warehouse, stop = self._warehouse, stop_before_balances_of
-        if stop and not period.first <= stop <= period.last:
+        missing, stop = self._warehouse.missing_partitions, stop_before_balances_of
+        if stop and stop not in period:
             raise ValueError(f"{stop} lies outside the period {period}")
-        with warehouse.audit.run("daily_marts", period) as run:
-            due = Period(period.first, stop or period.last).days
-            unseeded = warehouse.missing_partitions(BALANCE_MART, [period.eve])
-            written = side_by_side(
-                warehouse.spark,
-                lambda: self.fill_turnover(warehouse.missing_partitions(TURNOVER_MART, due)),
-                lambda: self.seed_balances(period.eve) if unseeded else 0,
-            )
-            last = stop - ONE_DAY if stop else period.last
-            unfinished = warehouse.missing_partitions(BALANCE_MART, [d for d in due if d <= last])
-            if unfinished:
-                written.append(self.fill_balances(Period(unfinished[0], last)))
-            run.rows_processed = sum(written)
+        due = Period(period.first, stop or period.last).days
+        with self._warehouse.step("daily_marts", period) as run:
+            unopened = bool(missing(BALANCE_MART, [period.eve]))
+            run.rows_processed = self._prepare(missing(TURNOVER_MART, due), period, unopened)
+            balance_days = due[:-1] if stop else due
+            if unfinished := missing(BALANCE_MART, balance_days):
+                run.rows_processed += self.fill_balances(Period(unfinished[0], balance_days[-1]))
             if stop:
                 run.status, run.error_message = STOPPED, f"held before the balances of {stop}"
+        return run.rows_processed
+
+    def _prepare(self, days: Collection[date], period: Period, reopen: bool) -> int:
+        """Write what balances are computed from: turnover, and the opening if it is due."""
+        written = side_by_side(
+            self._warehouse.spark,
+            lambda: self.fill_turnover(days),
+            lambda: self.open_period(period) if reopen else 0,
+        )
+        return sum(written)
+
+    def _seeded_days(self) -> set[str]:
+        return set(self._warehouse.marks(BALANCE_MART).get("seeded", ()))
+
+    def _is_carried(self, day: date) -> bool:
+        is_written = not self._warehouse.missing_partitions(BALANCE_MART, [day])
+        return is_written and str(day) not in self._seeded_days()
+
+    def _replace_days(
+        self, mart: Table, rows: DataFrame, days: Collection[date], **marks: object
+    ) -> int:
+        stamped = rows.withColumn("run_no", F.lit(self.run_no))
+        marks["run_no"] = self.run_no
+        return self._warehouse.replace_partitions(mart, stamped, days, marks)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from saldo.functions.sql import Sql, literal
+from saldo.functions import or_zero
 from saldo.operators.keys import keep_last
-from saldo.schemas import Feed, Table
+from saldo.schemas import Table
 from saldo.sources.audit import COMPLETED, FAILED, IN_PROGRESS, Run
-from saldo.sources.deliveries import for_feed
 from saldo.sources.warehouse import Warehouse
 
 FILE_LOG = Table(
@@ -30,44 +28,49 @@ FILE_LOG = Table(
 )
 
 
-def read_file_log(warehouse: Warehouse, table: Table = FILE_LOG) -> DataFrame:
+def read_file_log(warehouse: Warehouse) -> DataFrame:
     """One row per run and file, in its latest state."""
-    return keep_last(warehouse.read(table), table.key, ["end_time"])
+    return keep_last(warehouse.read(FILE_LOG), FILE_LOG.key, ["end_time"])
 
 
-def started(files: DataFrame, feeds: Sequence[Feed], run: Run) -> DataFrame:
-    """Log rows saying that the run has begun on the files."""
-    return _entries(files, feeds, run, status=literal(IN_PROGRESS), end_time="NULL")
+class FileLog:
+    """Records what a run does with files, which are given with ``file_id`` and ``table_name``."""
 
+    def __init__(self, warehouse: Warehouse, run: Run) -> None:
+        self._warehouse = warehouse
+        self._run = run
 
-def aborted(files: DataFrame, feeds: Sequence[Feed], run: Run, error: Exception) -> DataFrame:
-    """Log rows saying that the run failed before it had finished the files."""
-    return _entries(files, feeds, run, status=literal(FAILED), error_message=literal(repr(error)))
+    def started(self, files: DataFrame) -> None:
+        """The run has begun on the files."""
+        self._record(files, status=F.lit(IN_PROGRESS), end_time=F.lit(None))
 
+    def aborted(self, files: DataFrame, error: Exception) -> None:
+        """The run failed before it had finished the files."""
+        self._record(files, status=F.lit(FAILED), error_message=F.lit(repr(error)))
 
-def finished(
-    verdicts: DataFrame, feeds: Sequence[Feed], run: Run, rows: Sql = "data_lines"
-) -> DataFrame:
-    """Log rows with each checked file's outcome; ``rows`` is what an accepted file contributed."""
-    return _entries(
-        verdicts,
-        feeds,
-        run,
-        status=f"if(accepted, {literal(COMPLETED)}, {literal(FAILED)})",
-        rows_processed=f"if(accepted, {rows}, 0)",
-        first_bad_line="first_bad_line",
-        error_message="error_message",
-    )
+    def finished(self, verdicts: DataFrame, refused: int, rows: str = "data_lines") -> None:
+        """Each checked file's outcome; the column ``rows`` is what an accepted one contributed.
 
+        If any were refused, the run's own record says how many.
+        """
+        if refused:
+            self._run.warn(f"refused files: {refused}; see {FILE_LOG.name}")
+        accepted = F.col("accepted")
+        self._record(
+            verdicts,
+            status=F.when(accepted, COMPLETED).otherwise(FAILED),
+            rows_processed=or_zero(F.when(accepted, F.col(rows))),
+            first_bad_line=F.col("first_bad_line"),
+            error_message=F.col("error_message"),
+        )
 
-def _entries(files: DataFrame, feeds: Sequence[Feed], run: Run, **values: Sql) -> DataFrame:
-    defaults = {
-        "run_id": literal(run.run_id),
-        "file_id": "file_id",
-        "table_name": for_feed({feed: feed.table.name for feed in feeds}),
-        "start_time": f"timestamp({literal(run.start_time)})",
-        "end_time": "current_timestamp()",
-        "rows_processed": "0",
-    }
-    values = defaults | values
-    return files.selectExpr(*[f"{values.get(name, 'NULL')} AS {name}" for name in FILE_LOG.columns])
+    def _record(self, files: DataFrame, **values: Column) -> None:
+        defaults = {
+            "run_id": F.lit(self._run.run_id),
+            "start_time": F.lit(self._run.start_time),
+            "end_time": F.current_timestamp(),
+            "rows_processed": F.lit(0),
+            "first_bad_line": F.lit(None),
+            "error_message": F.lit(None),
+        }
+        self._warehouse.append(FILE_LOG, files.withColumns(defaults | values))

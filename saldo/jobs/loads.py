@@ -1,47 +1,30 @@
 """Loading delivered files into the warehouse's tables.
 
 A file with any bad line is refused whole, and a table without an accepted file stays as it is.
-Every load can be repeated without changing its outcome.
+Every load can be repeated without changing the table's rows.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from saldo.functions import or_zero
 from saldo.functions.money import total_sum
-from saldo.functions.sql import exprs, literal
-from saldo.jobs import file_log
-from saldo.jobs.file_log import FILE_LOG
+from saldo.jobs.file_log import FileLog
 from saldo.operators.joins import lookup_join
 from saldo.operators.keys import assert_unique, key_counts
-from saldo.plans.loans import close_open_ends
+from saldo.plans.loans import END, close_open_ends
 from saldo.schemas import DELIVERY_LINES, POSTINGS, Feed, Table
+from saldo.scratch import materialize_with
 from saldo.session import observed, side_by_side
-from saldo.sources.deliveries import FILE, Deliveries, bad_lines, lines_of
-from saldo.sources.tables import set_aside
-from saldo.sources.text_files import read_delivery_lines
+from saldo.sources.deliveries import Delivery
 from saldo.sources.warehouse import Warehouse
 
-QUARANTINE = Table(
-    "delivery_quarantine",
-    {
-        "file_id": "bigint",
-        "file_name": "string",
-        "line_no": "bigint",
-        "reason": "string",
-        "line_text": "string",
-    },
-    key=("file_id", "line_no"),
-)
-
-log = logging.getLogger(__name__)
-
 
 class RowCounts(NamedTuple):
     """The rows that a load applied, and its table's size before and after."""
@@ -51,14 +34,9 @@ class RowCounts(NamedTuple):
     after: int
 
 
-Strategy = Callable[[Warehouse, Deliveries, Feed], RowCounts]
-
+class LoadResult(NamedTuple):
+    """What loading one feed did. ``rows_read`` are the data lines of the accepted files."""
 
-@dataclass(frozen=True)
-class LoadResult:
-    """What loading one feed did."""
-
-    table_name: str
     files_accepted: int
     files_failed: int
     rows_read: int
@@ -67,169 +45,121 @@ class LoadResult:
     rows_after: int
 
 
-def receive_files(warehouse: Warehouse, path: str) -> int:
-    """Add the lines of the not yet received files under a path to the delivered lines."""
-    with warehouse.audit.run(DELIVERY_LINES.name, path) as run:
-        received = warehouse.read(DELIVERY_LINES).select(*FILE).distinct()
-        lines = lookup_join(read_delivery_lines(warehouse.spark, path), received, FILE, "left_anti")
-        run.rows_processed = warehouse.append(DELIVERY_LINES, lines)
-    return run.rows_processed
+Strategy = Callable[[Warehouse, Delivery], RowCounts]
+
 
+def merge(warehouse: Warehouse, delivery: Delivery, *, verify_key: bool = False) -> RowCounts:
+    """Upsert by the table's key. A table without a key is replaced by what was delivered.
 
-def merge(
-    warehouse: Warehouse, deliveries: Deliveries, feed: Feed, *, verify_key: bool = False
-) -> RowCounts:
-    """Upsert by the table's key. A table without a key is replaced by what was delivered."""
-    table = feed.table
+    An upsert can't repeat a key; ``verify_key`` guards against stored rows that already do.
+    """
+    table = delivery.feed.table
     if not table.key:
-        return reload(warehouse, deliveries, feed)
+        return reload(warehouse, delivery)
     merged, counts = observed(
-        deliveries.merged_into(warehouse.read(table), feed),
-        "count_if(lines_applied > 0) AS processed",
-        "count_if(was_stored) AS before",
+        delivery.merged_into(warehouse.read(table)),
+        processed=F.count_if(F.col("lines_applied") > 0),
+        before=F.count_if("was_stored"),
     )
     check = partial(assert_unique, key=table.key) if verify_key else None
-    after = warehouse.replace(with_merge_outcome(table), merged, check=check)
+    after = warehouse.replace(with_merge_outcome(table), merged, check)
     return RowCounts(**counts.get, after=after)
 
 
-def with_merge_outcome(table: Table) -> Table:
-    """A table with the columns in which ``merge`` notes what it did to each row."""
-    return table.with_columns(lines_applied="bigint", was_stored="boolean")
-
-
-def reload(warehouse: Warehouse, deliveries: Deliveries, feed: Feed) -> RowCounts:
+def reload(warehouse: Warehouse, delivery: Delivery) -> RowCounts:
     """Replace the table: per key by the last line, whole, with an open end closed."""
-    rows = deliveries.latest(feed) if feed.table.key else deliveries.rows(feed)
-    if "effective_to_date" in feed.columns:
+    table = delivery.feed.table
+    rows = delivery.latest() if table.key else delivery.rows()
+    if END in table.columns:
         rows = close_open_ends(rows)
-    before = warehouse.read(feed.table).count()
-    after = warehouse.replace(feed.table, _with_undelivered(rows, feed))
+    before = warehouse.read(table).count()
+    after = warehouse.replace(with_source_file(table), _with_undelivered(rows, delivery.feed))
     return RowCounts(after, before, after)
 
 
-def append(warehouse: Warehouse, deliveries: Deliveries, feed: Feed) -> RowCounts:
+def append(warehouse: Warehouse, delivery: Delivery) -> RowCounts:
     """Add every line, repeats included. Rows remember their file, so none is added twice."""
-    table = with_source_file(feed.table)
-    files, counts = observed(
-        key_counts(warehouse.read(table), ["file_id"]), "coalesce(sum(row_count), 0) AS before"
+    table = with_source_file(delivery.feed.table)
+    if table.key:
+        raise ValueError(f"appending could repeat the key of {table.name}")
+    loaded, stored = materialize_with(
+        key_counts(warehouse.read(table), ["file_id"]), size=or_zero(F.sum("row_count"))
     )
-    loaded = set_aside(files).select("file_id")
-    rows = lookup_join(deliveries.rows(feed), loaded, ["file_id"], "left_anti")
-    added = warehouse.append(table, _with_undelivered(rows, feed))
-    return RowCounts(added, counts.get["before"], counts.get["before"] + added)
+    rows = lookup_join(delivery.rows(), loaded, ["file_id"], "left_anti")
+    added = warehouse.append(table, _with_undelivered(rows, delivery.feed))
+    return RowCounts(added, stored["size"], stored["size"] + added)
 
 
-def with_source_file(table: Table) -> Table:
-    """A table with the ``file_id`` that ``append`` gives its rows; other rows have null."""
-    return table.with_columns(file_id="bigint")
+def with_merge_outcome(table: Table) -> Table:
+    """A table with the columns in which ``merge`` notes what it did to each row."""
+    return table.with_columns(lines_applied="bigint", was_stored="boolean")
 
 
-def _with_undelivered(rows: DataFrame, feed: Feed) -> DataFrame:
-    return rows.selectExpr("*", *[f"NULL AS {name}" for name in feed.not_delivered])
+def with_source_file(table: Table) -> Table:
+    """A table with the ``file_id`` that ``reload`` and ``append`` give their rows."""
+    return table.with_columns(file_id="bigint")
 
 
 def load_feeds(
     warehouse: Warehouse, feeds: Sequence[Feed], strategy: Strategy = merge
-) -> list[LoadResult]:
-    """Check the feeds' delivered files in one pass, then load their tables side by side.
+) -> dict[str, LoadResult]:
+    """Load feeds side by side; return their results by table name.
 
-    ``strategy`` is ``merge``, ``reload`` or ``append``. The whole load, each table and each file
-    get an audit record.
+    A table that fails doesn't hold up the others. Its error is raised once they are done.
     """
-    with warehouse.audit.run(DELIVERY_LINES.name, " ".join(f.file_name for f in feeds)) as run:
-        deliveries = Deliveries(warehouse.read(DELIVERY_LINES), feeds)
-        *results, _ = side_by_side(
-            warehouse.spark,
-            *[partial(_load_feed, warehouse, deliveries, feed, strategy) for feed in feeds],
-            lambda: warehouse.append(FILE_LOG, file_log.finished(deliveries.files, feeds, run)),
-        )
-        run.rows_processed = sum(result.rows_read for result in results)
-    return results
-
-
-def _load_feed(
-    warehouse: Warehouse, deliveries: Deliveries, feed: Feed, strategy: Strategy
-) -> LoadResult:
-    totals = deliveries.totals[feed]
-    with warehouse.audit.run(feed.table.name, feed.file_name) as run:
-        if totals.files_failed:
-            run.error_message = f"refused files: {totals.files_failed}; see {FILE_LOG.name}"
-            log.warning("%s: %s", feed.file_name, run.error_message)
-        if totals.files_accepted:
-            counts = strategy(warehouse, deliveries, feed)
+    loads = [partial(load_feed, warehouse, feed, strategy) for feed in feeds]
+    results = side_by_side(warehouse.spark, *loads)
+    return {feed.table.name: result for feed, result in zip(feeds, results, strict=True)}
+
+
+def load_feed(warehouse: Warehouse, feed: Feed, strategy: Strategy = merge) -> LoadResult:
+    """Check a feed's files and ``merge``, ``reload`` or ``append`` the accepted ones.
+
+    The table gets a record in the audit log, and each file one in the file log.
+    """
+    with warehouse.step(feed.table.name, feed.file_name) as run:
+        delivery = Delivery.check(warehouse.read(DELIVERY_LINES), feed)
+        accepted, refused = delivery.files_accepted, delivery.files_failed
+        if accepted:
+            counts = strategy(warehouse, delivery)
         else:
             size = warehouse.read(feed.table).count()
             counts = RowCounts(0, size, size)
-        run.rows_processed = counts.processed
-    return LoadResult(
-        feed.table.name, totals.files_accepted, totals.files_failed, totals.rows_read, *counts
+        FileLog(warehouse, run).finished(delivery.files, refused)
+        result = LoadResult(accepted, refused, delivery.rows_read, *counts)
+        run.rows_processed, run.details = result.rows_processed, result._asdict()
+    return result
+
+
+def load_history(warehouse: Warehouse) -> DataFrame:
+    """The ``LoadResult`` of every completed load, with its ``table_name`` and ``end_time``."""
+    return warehouse.audit.read_details(dict.fromkeys(LoadResult._fields, "bigint"))
+
+
+def merge_actions(warehouse: Warehouse, table: Table) -> DataFrame:
+    """A table's rows with what the last ``merge`` did to each, as counts and as ``load_action``."""
+    action = F.when(~F.col("was_stored"), "inserted").when(F.col("lines_applied") > 0, "updated")
+    return (
+        warehouse.read(with_merge_outcome(table))
+        .fillna({"lines_applied": 0, "was_stored": True})
+        .withColumn("load_action", action.otherwise("kept"))
     )
 
 
 def reconcile_postings(warehouse: Warehouse) -> DataFrame:
-    """Per day of the written postings: the stored and the appended rows, and both sides' totals."""
+    """Per day of the written postings: initial rows, rows from files, and both sides' totals."""
     return (
         warehouse.read(with_source_file(POSTINGS))
         .groupBy("oper_date")
         .agg(
-            *exprs(
-                "count_if(file_id IS NULL) AS rows_before",
-                "count(file_id) AS rows_appended",
-                "count(*) AS rows_after",
-                f"{total_sum('credit_amount')} AS credit_total",
-                f"{total_sum('debet_amount')} AS debet_total",
-            )
+            F.count_if(F.isnull("file_id")).alias("rows_before"),
+            F.count("file_id").alias("rows_appended"),
+            F.count("*").alias("rows_after"),
+            total_sum("credit_amount").alias("credit_total"),
+            total_sum("debet_amount").alias("debet_total"),
         )
     )
 
 
-def quarantine_bad_lines(warehouse: Warehouse, feeds: Sequence[Feed]) -> int:
-    """Write the feeds' bad lines with their reasons to the quarantine; return their number."""
-    with warehouse.audit.run(QUARANTINE.name) as run:
-        bad = bad_lines(warehouse.read(DELIVERY_LINES), feeds)
-        run.rows_processed = warehouse.replace(QUARANTINE, bad)
-    return run.rows_processed
-
-
-def staging_table(feed: Feed) -> Table:
-    """Where ``stage_deliveries`` puts a feed's typed lines."""
-    return Table(f"stg_{feed.table.name}", {**feed.columns, "file_id": "bigint", "line_no": "bigint"})
-
-
-def stage_deliveries(warehouse: Warehouse, feeds: Sequence[Feed]) -> int:
-    """Write the accepted files' typed lines to staging; return how many files failed.
-
-    Every file is logged before it is read and again with its outcome, also if the job fails.
-    """
-    lines = warehouse.read(DELIVERY_LINES)
-    files = lines_of(lines, feeds).select(*FILE).distinct()
-    with warehouse.audit.run("staging") as run:
-        warehouse.append(FILE_LOG, file_log.started(files, feeds, run))
-        try:
-            deliveries = Deliveries(lines, feeds)
-            counts = side_by_side(
-                warehouse.spark, *[partial(_stage, warehouse, deliveries, feed) for feed in feeds]
-            )
-            verdicts = deliveries.files.join(reduce(DataFrame.unionByName, counts), list(FILE), "left")
-            entries = file_log.finished(verdicts, feeds, run, "coalesce(row_count, 0)")
-            warehouse.append(FILE_LOG, entries)
-        except Exception as error:
-            warehouse.append(FILE_LOG, file_log.aborted(files, feeds, run, error))
-            raise
-        run.rows_processed = sum(totals.rows_read for totals in deliveries.totals.values())
-        failed = sum(totals.files_failed for totals in deliveries.totals.values())
-        if failed:
-            run.error_message = f"refused files: {failed}; see {FILE_LOG.name}"
-            log.warning(run.error_message)
-    return failed
-
-
-def _stage(warehouse: Warehouse, deliveries: Deliveries, feed: Feed) -> DataFrame:
-    """Stage a feed; give each file's number of distinct keys, or of lines if there is no key."""
-    table = staging_table(feed)
-    warehouse.replace(table, deliveries.rows(feed))
-    staged = warehouse.read(table)
-    if feed.table.key:
-        staged = staged.select("file_id", *feed.table.key).distinct()
-    return key_counts(staged, ["file_id"]).selectExpr("*", f"{literal(feed.file_name)} AS file_name")
+def _with_undelivered(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.select("*", *[F.lit(None).alias(name) for name in feed.not_delivered])

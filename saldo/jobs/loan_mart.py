@@ -5,21 +5,41 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from saldo.functions.money import TOTAL
 from saldo.jobs.loads import load_feeds, reload
-from saldo.plans.loans import holiday_mart, start_date_coverage
+from saldo.periods import Period
+from saldo.plans.loan_checks import reload_changes, start_date_coverage
+from saldo.plans.loans import holiday_mart
 from saldo.schemas import (
     DEAL_FEED,
     DEALS,
+    DELIVERY_LINES,
     HOLIDAYS,
     LOAN_HOLIDAY_MART,
     PRODUCT_FEED,
     PRODUCTS,
+    Table,
 )
-from saldo.session import side_by_side
+from saldo.session import observed, side_by_side
+from saldo.sources.deliveries import Delivery
 from saldo.sources.warehouse import Warehouse
 
+RELOAD_CHANGES = Table(
+    "dq_deal_reload_changes",
+    {
+        "deal_rk": "bigint",
+        "effective_from_date": "date",
+        "change_type": "string",
+        "changed_columns": "array<string>",
+        "old_deal_sum": TOTAL,
+        "new_deal_sum": TOTAL,
+    },
+    key=DEALS.key,
+)
+
 _SOURCES = (DEALS, HOLIDAYS, PRODUCTS)
 
 log = logging.getLogger(__name__)
@@ -35,28 +55,45 @@ class RestoreResult:
 
 def refresh_mart(warehouse: Warehouse) -> int:
     """Replace the whole mart from the stored deals, holidays and products; return its size."""
-    with warehouse.audit.run(LOAN_HOLIDAY_MART.name) as run:
+    with warehouse.step(LOAN_HOLIDAY_MART.name) as run:
         mart = holiday_mart(*map(warehouse.read, _SOURCES))
         run.rows_processed = warehouse.replace(LOAN_HOLIDAY_MART, mart)
     return run.rows_processed
 
 
+def preview_reload(warehouse: Warehouse) -> dict[str, int]:
+    """Write what a full reload would do to the deals; return their row counts around it."""
+    with warehouse.step(RELOAD_CHANGES.name) as run:
+        stored = warehouse.read(DEALS)
+        delivered = Delivery.check(warehouse.read(DELIVERY_LINES), DEAL_FEED).latest()
+        kind = F.col("change_type")
+        changes, counts = observed(
+            reload_changes(stored, delivered),
+            difference=F.count_if(kind == "added") - F.count_if(kind == "removed"),
+        )
+        run.rows_processed = warehouse.replace(RELOAD_CHANGES, changes)
+        size, difference = stored.count(), counts.get["difference"]
+        run.details = {"old_rows": size, "new_rows": size + difference, "difference": difference}
+    return run.details
+
+
 def restore_mart(warehouse: Warehouse, period: Period) -> RestoreResult:
-    """Reload deals and products in full, rebuild the mart, and measure a period's gaps around it."""
-
-    def coverage_plan():
-        tables = {table.name: warehouse.read(table) for table in (*_SOURCES, LOAN_HOLIDAY_MART)}
-        return start_date_coverage(tables, period)
-
-    # A DataFrame keeps the table versions it was read from, so the reload needn't wait for it.
-    before, _ = side_by_side(
-        warehouse.spark,
-        coverage_plan().collect,
-        lambda: load_feeds(warehouse, [DEAL_FEED, PRODUCT_FEED], reload),
-    )
-    refresh_mart(warehouse)
-    after = coverage_plan().collect()
+    """Reload deals and products in full and rebuild the mart, measuring a period's gaps twice."""
+    with warehouse.step("loan_holiday_restore", period) as run:
+        # A DataFrame keeps the table versions it was read from, so the reload needn't wait for it.
+        before, _ = side_by_side(
+            warehouse.spark,
+            _coverage(warehouse, period).collect,
+            lambda: load_feeds(warehouse, [DEAL_FEED, PRODUCT_FEED], reload),
+        )
+        run.rows_processed = refresh_mart(warehouse)
+        after = _coverage(warehouse, period).collect()
     for moment, profiles in (("before", before), ("after", after)):
         for profile in profiles:
             log.info("%s the restore: %s", moment, profile.asDict())
     return RestoreResult(*({row.table_name: row for row in rows} for rows in (before, after)))
+
+
+def _coverage(warehouse: Warehouse, period: Period) -> DataFrame:
+    tables = {table.name: warehouse.read(table) for table in (*_SOURCES, LOAN_HOLIDAY_MART)}
+    return start_date_coverage(tables, period)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from datetime import date
 
-from saldo.functions.sql import exprs, listed, literal
+from pyspark.sql import functions as F
+
 from saldo.jobs.daily_marts import DailyMartsRun
 from saldo.jobs.loads import load_feeds
 from saldo.jobs.report_exchange import export_report
@@ -29,32 +31,29 @@ def close_month(warehouse: Warehouse, report_date: date, export_path: str) -> li
     period = Period.reported_on(report_date)
     marts = DailyMartsRun(warehouse)
     stages = {
-        "load": lambda: sum(load.rows_processed for load in load_feeds(warehouse, DETAIL_FEEDS)),
+        "load": lambda: sum(r.rows_processed for r in load_feeds(warehouse, DETAIL_FEEDS).values()),
         "turnover": lambda: marts.fill_turnover(period.days),
-        "balances": lambda: marts.seed_balances(period.eve) + marts.fill_balances(period),
+        "balances": lambda: marts.open_period(period) + marts.fill_balances(period),
         "report": lambda: build_reports(warehouse, [report_date]).row_count,
         "export": lambda: export_report(warehouse, export_path, period=period),
     }
-    finished = _finished_since_last_close(warehouse, report_date, list(stages))
-    due = [stage for stage in stages if stage not in finished]
-    if finished:
-        log.info("continuing the close for %s with: %s", report_date, ", ".join(due))
-    with warehouse.audit.run(CLOSE, report_date):
+    due = _unfinished(warehouse, report_date, stages)
+    log.info("closing %s: %s", period, ", ".join(due))
+    with warehouse.step(CLOSE, report_date):
         for stage in due:
-            with warehouse.audit.run(f"{CLOSE} {stage}", report_date) as run:
+            with warehouse.step(f"{CLOSE} {stage}", report_date) as run:
                 run.rows_processed = stages[stage]()
     return due
 
 
-def _finished_since_last_close(warehouse: Warehouse, report_date: date, stages: list[str]) -> set[str]:
-    if warehouse.audit.is_empty():
-        return set()
-    names = listed(map(literal, [CLOSE, *[f"{CLOSE} {stage}" for stage in stages]]))
+def _unfinished(warehouse: Warehouse, report_date: date, stages: Iterable[str]) -> list[str]:
+    """The stages that the audit log doesn't show as completed since the last completed close."""
     ends = dict(
         warehouse.audit.read()
-        .where(f"table_name IN ({names}) AND scope = '{report_date}' AND status = '{COMPLETED}'")
+        .where(F.col("table_name").startswith(CLOSE))
+        .where((F.col("scope") == str(report_date)) & (F.col("status") == COMPLETED))
         .groupBy("table_name")
-        .agg(*exprs("max(unix_micros(end_time))"))
+        .agg(F.max(F.unix_micros("end_time")))
         .collect()
     )
-    return {stage for stage in stages if ends.get(f"{CLOSE} {stage}", 0) > ends.get(CLOSE, 0)}
+    return [stage for stage in stages if ends.get(f"{CLOSE} {stage}", 0) <= ends.get(CLOSE, 0)]

@@ -7,35 +7,34 @@ from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from saldo.functions.money import as_money
-from saldo.functions.sql import Sql
-from saldo.jobs import file_log
-from saldo.jobs.file_log import FILE_LOG
+from saldo.functions.money import MONEY
+from saldo.jobs.file_log import FileLog
 from saldo.operators.adjust import adjust_first_rows, first_rows
 from saldo.operators.diff import changed_cells, compare_counts, pair_rows
-from saldo.operators.joins import lookup_join
 from saldo.operators.keys import assert_unique
 from saldo.periods import Period
-from saldo.plans.trial_balance import REPORT_ORDER
-from saldo.schemas import DELIVERY_LINES, TRIAL_BALANCE, TRIAL_BALANCE_FEED, Table
-from saldo.session import checkpoint, checkpoint_with, side_by_side
-from saldo.sources.deliveries import IS_DATA_LINE, lines_of
+from saldo.schemas import DELIVERY_LINES, FILING_KEY, FILING_ORDER, TRIAL_BALANCE, Table
+from saldo.scratch import materialize, scratch_scope
+from saldo.session import side_by_side
+from saldo.sources.lines import is_data_line
 from saldo.sources.report_files import (
-    check_report_files,
-    check_report_lines,
-    read_records,
-    read_report_file,
+    FILING_DIALECT,
+    Dialect,
+    check_delivered_reports,
+    report_rows,
     write_report_file,
 )
+from saldo.sources.text_files import read_records
 from saldo.sources.warehouse import Warehouse
 
 REPORT_COPY = replace(TRIAL_BALANCE, name=f"{TRIAL_BALANCE.name}_v2", partition_by=())
 IMPORTED_REPORTS = Table(
     f"{TRIAL_BALANCE.name}_imported",
     {"file_id": "bigint", **TRIAL_BALANCE.columns},
-    key=("file_id", "from_date", "to_date", "ledger_account", "characteristic"),
+    key=("file_id", *FILING_KEY),
 )
 
 log = logging.getLogger(__name__)
@@ -50,17 +49,14 @@ def export_report(
     path: str,
     table: Table = TRIAL_BALANCE,
     period: Period | None = None,
-    **dialect: str | bool,
+    dialect: Dialect = FILING_DIALECT,
 ) -> int:
-    """Write a report table, or one period of it, to a file; return the number of rows.
-
-    ``dialect`` is passed on to ``write_report_file``.
-    """
-    with warehouse.audit.run(f"{table.name} export", path) as run:
+    """Write a report table, or one period of it, to a file; return the number of rows."""
+    with warehouse.step(f"{table.name} export", path) as run:
         rows = warehouse.read(table)
         if period:
             rows = rows.where((rows.from_date == period.first) & (rows.to_date == period.last))
-        run.rows_processed = write_report_file(rows, path, **dialect)
+        run.rows_processed = write_report_file(rows, path, dialect)
     return run.rows_processed
 
 
@@ -68,70 +64,73 @@ def edit_report_file(
     spark: SparkSession,
     path: str,
     edited_path: str,
-    new_values: Mapping[str, Sql],
+    new_values: Mapping[str, Column],
     rows: int,
-    **dialect: str | bool,
+    dialect: Dialect = FILING_DIALECT,
 ) -> list[Row]:
     """Copy a report file with new amounts in its first rows; return their old and new values."""
-    report = checkpoint(read_report_file(spark, path))
-    edits = first_rows(report, REPORT_ORDER, rows).selectExpr(
-        *TRIAL_BALANCE.key,
-        *[f"{name} AS old_{name}" for name in new_values],
-        *[f"{as_money(value)} AS new_{name}" for name, value in new_values.items()],
-    )
-    edited = adjust_first_rows(report, REPORT_ORDER, rows, new_values)
-    made, _ = side_by_side(
-        spark, edits.collect, partial(write_report_file, edited, edited_path, **dialect)
-    )
+    with scratch_scope():
+        report = materialize(report_rows(read_records(spark, path)))
+        edits = first_rows(report, FILING_ORDER, rows).select(
+            *TRIAL_BALANCE.key,
+            *[F.col(name).alias(f"old_{name}") for name in new_values],
+            *[value.cast(MONEY).alias(f"new_{name}") for name, value in new_values.items()],
+        )
+        edited = adjust_first_rows(report, FILING_ORDER, rows, new_values)
+        write = partial(write_report_file, edited, edited_path, dialect)
+        made, _ = side_by_side(spark, edits.collect, write)
     for edit in made:
         log.info("edited %s", " ".join(f"{name}={value}" for name, value in edit.asDict().items()))
     return made
 
 
-def import_report_file(warehouse: Warehouse, path: str, table: Table = REPORT_COPY) -> int:
+def import_report_file(warehouse: Warehouse, path: str, copy: Table = REPORT_COPY) -> int:
     """Make a report file the whole content of a copy of the report table; return its row count.
 
     The copy keeps its old content unless it gets one row per data line and a unique key.
     """
-    spark = warehouse.spark
-
-    def check(written: DataFrame) -> None:
-        side_by_side(
-            spark,
-            lambda: _expect_rows(written, read_records(spark, path).where(IS_DATA_LINE).count()),
-            lambda: assert_unique(written, table.key),
-        )
-
-    with warehouse.audit.run(table.name, path) as run:
-        run.rows_processed = warehouse.replace(table, read_report_file(spark, path), check=check)
+    with warehouse.step(copy.name, path) as run:
+        warehouse.create(copy)
+        records = read_records(warehouse.spark, path)
+
+        def check(written: DataFrame) -> None:
+            side_by_side(
+                warehouse.spark,
+                lambda: _expect_rows(written, records.where(is_data_line()).count()),
+                lambda: assert_unique(written, copy.key),
+            )
+
+        run.rows_processed = warehouse.replace(copy, report_rows(records), check)
     return run.rows_processed
 
 
 def adjust_through_file(
     warehouse: Warehouse,
     folder: str,
-    new_values: Mapping[str, Sql],
+    new_values: Mapping[str, Column],
     rows: int,
-    separator: str = ";",
+    dialect: Dialect = FILING_DIALECT,
 ) -> list[Row]:
     """Export the report, edit the file's first rows and import that into the report's copy.
 
     The report itself is unchanged. Both files stay in ``folder``; the edits are returned.
     """
     exported, edited = (f"{folder}/{TRIAL_BALANCE.name}{end}.csv" for end in ("", "_edited"))
-    dialect = {"separator": separator, "quote_empty": True}
-    export_report(warehouse, exported, **dialect)
-    edits = edit_report_file(warehouse.spark, exported, edited, new_values, rows, **dialect)
+    lossless = replace(dialect, quote_empty=True)
+    export_report(warehouse, exported, dialect=lossless)
+    edits = edit_report_file(warehouse.spark, exported, edited, new_values, rows, lossless)
     import_report_file(warehouse, edited)
     return edits
 
 
 def compare_with_copy(warehouse: Warehouse, copy: Table = REPORT_COPY) -> DataFrame:
-    """The amounts in which a copy differs from the report. Row counts are compared and logged."""
+    """The amounts in which a copy differs from the report. Row counts go to the audit log."""
     pairs = pair_rows(warehouse.read(TRIAL_BALANCE), warehouse.read(copy), TRIAL_BALANCE.key)
-    counts = compare_counts(pairs).first()
-    level = logging.WARNING if counts.only_old or counts.only_new else logging.INFO
-    log.log(level, "%s against %s: %s", TRIAL_BALANCE.name, copy.name, counts.asDict())
+    with warehouse.step(f"{copy.name} comparison") as run:
+        counts = compare_counts(pairs).first()
+        run.rows_processed, run.details = counts.new_rows, counts.asDict()
+        if counts.only_old or counts.only_new:
+            run.warn(f"rows only in the report: {counts.only_old}, in the copy: {counts.only_new}")
     return changed_cells(pairs, TRIAL_BALANCE.attributes).withColumnsRenamed(
         {"old_value": "original_value", "new_value": "modified_value"}
     )
@@ -140,28 +139,15 @@ def compare_with_copy(warehouse: Warehouse, copy: Table = REPORT_COPY) -> DataFr
 def import_delivered_reports(warehouse: Warehouse) -> int:
     """Replace the imported reports by the delivered report files, each a copy of its own.
 
-    A file with a fault or a repeated key gives no rows; the file log says why.
+    A refused file gives no rows; the file log says why.
     """
-    feeds = [TRIAL_BALANCE_FEED]
-    with warehouse.audit.run(IMPORTED_REPORTS.name) as run:
-        lines = lines_of(warehouse.read(DELIVERY_LINES), feeds)
-        checked = checkpoint(check_report_lines(lines))
-        files, found = checkpoint_with(
-            check_report_files(lines, checked),
-            "count_if(NOT accepted) AS failed",
-            "coalesce(sum(if(accepted, data_lines, 0)), 0) AS lines",
-        )
-        failed = files.where("NOT accepted").select("file_id")
-        rows = lookup_join(checked, failed, ["file_id"], "left_anti", row_count=found["failed"])
-        check = partial(_expect_rows, expected=found["lines"])
-        run.rows_processed, _ = side_by_side(
-            warehouse.spark,
-            lambda: warehouse.replace(IMPORTED_REPORTS, rows, check=check),
-            lambda: warehouse.append(FILE_LOG, file_log.finished(files, feeds, run)),
-        )
-        if found["failed"]:
-            run.error_message = f"refused files: {found['failed']}; see {FILE_LOG.name}"
-            log.warning(run.error_message)
+    with warehouse.step(IMPORTED_REPORTS.name) as run:
+        warehouse.create(IMPORTED_REPORTS)
+        delivery = check_delivered_reports(warehouse.read(DELIVERY_LINES))
+        if delivery.files_accepted:
+            check = partial(_expect_rows, expected=delivery.rows_read)
+            run.rows_processed = warehouse.replace(IMPORTED_REPORTS, delivery.rows(), check)
+        FileLog(warehouse, run).finished(delivery.files, delivery.files_failed)
     return run.rows_processed
 
 

@@ -6,18 +6,21 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 
 from saldo.jobs.daily_marts import read_days
+from saldo.operators import stack
 from saldo.operators.adjust import first_rows
+from saldo.operators.keys import duplicate_keys
 from saldo.periods import Period
-from saldo.plans.trial_balance import REPORT_ORDER, repeated_filing_keys, trial_balance
+from saldo.plans.trial_balance import trial_balance
 from saldo.schemas import (
     ACCOUNTS,
     BALANCE_MART,
     CHART_OF_ACCOUNTS,
+    FILING_KEY,
+    FILING_ORDER,
     REPORT_TOTALS,
     TRIAL_BALANCE,
     TURNOVER_MART,
@@ -32,7 +35,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ReportSummary:
-    """What to look at before filing. ``repeated_keys`` can't outnumber the chart's entries by much."""
+    """What to look at before filing.
+
+    ``repeated_keys`` come twice in a period because the chart lists their ledger account under two
+    chapters, so the chart bounds their number.
+    """
 
     periods: list[Period]
     row_count: int
@@ -40,30 +47,38 @@ class ReportSummary:
     repeated_keys: list[Row]
 
 
+def read_report(warehouse: Warehouse, *periods: Period) -> DataFrame:
+    """The written trial balance of some periods. One that was never built is an error."""
+    partitions = [(period.first, period.last) for period in periods]
+    if missing := warehouse.missing_partitions(TRIAL_BALANCE, partitions):
+        raise LookupError(f"the trial balance of {Period(*missing[0])} has not been built")
+    return warehouse.read_partitions(TRIAL_BALANCE, partitions)
+
+
 def build_reports(warehouse: Warehouse, report_dates: Sequence[date]) -> ReportSummary:
     """Write the trial balance for each report date, replacing only those periods."""
     periods = [Period.reported_on(day) for day in sorted(set(report_dates))]
-    partitions = [(period.first, period.last) for period in periods]
-    with warehouse.audit.run(TRIAL_BALANCE.name, " ".join(map(str, periods))) as run:
+    with warehouse.step(TRIAL_BALANCE.name, " ".join(map(str, periods))) as run:
         accounts, chart = warehouse.read(ACCOUNTS), warehouse.read(CHART_OF_ACCOUNTS)
-        turnover = read_days(warehouse, TURNOVER_MART, {d for p in periods for d in p.days})
-        balances = read_days(warehouse, BALANCE_MART, {d for p in periods for d in (p.eve, p.last)})
-        reports = [trial_balance(accounts, chart, turnover, balances, period) for period in periods]
-        rows = reduce(DataFrame.unionByName, reports)
+        ends = {day for period in periods for day in (period.eve, period.last)}
+        balances = read_days(warehouse, BALANCE_MART, ends)
+        turnover = read_days(warehouse, TURNOVER_MART, {day for p in periods for day in p.days})
+        rows = stack(trial_balance(accounts, chart, turnover, balances, p) for p in periods)
+        partitions = [(period.first, period.last) for period in periods]
         run.rows_processed = warehouse.replace_partitions(TRIAL_BALANCE, rows, partitions)
 
-    written = warehouse.read(TRIAL_BALANCE, partitions)
-    first, repeated = side_by_side(
-        warehouse.spark, preview(written).collect, repeated_filing_keys(written).collect
-    )
-    log.info("trial balance for %s: %d rows", run.scope, run.rows_processed)
+        written = read_report(warehouse, *periods)
+        first, repeated = side_by_side(
+            warehouse.spark, preview(written).collect, duplicate_keys(written, FILING_KEY).collect
+        )
+        if repeated:
+            keys = sorted({f"{row.ledger_account} {row.characteristic}" for row in repeated})
+            run.warn(f"under several chapters: {', '.join(keys)}")
     for row in first:
         log.info("  %s", " ".join(map(str, row)))
-    for row in repeated:
-        log.warning("%s..%s: ledger account %s, characteristic %s comes %d times", *row)
     return ReportSummary(periods, run.rows_processed, first, repeated)
 
 
 def preview(report: DataFrame) -> DataFrame:
     """The keys and totals of the report's first rows in filing order."""
-    return first_rows(report.select(*TRIAL_BALANCE.key, *REPORT_TOTALS), REPORT_ORDER, PREVIEW_ROWS)
+    return first_rows(report.select(*TRIAL_BALANCE.key, *REPORT_TOTALS), FILING_ORDER, PREVIEW_ROWS)

@@ -4,64 +4,65 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from saldo.functions.money import as_total
-from saldo.functions.sql import literal
+from saldo.functions import all_of
+from saldo.functions.money import TOTAL
 from saldo.jobs.daily_marts import DailyMartsRun, read_days
-from saldo.jobs.loads import load_feeds
-from saldo.jobs.reporting import build_reports
+from saldo.jobs.loads import load_feed, merge_actions
+from saldo.jobs.reporting import build_reports, read_report
 from saldo.operators.diff import changed_cells, pair_rows
 from saldo.operators.validity import distinct_days
 from saldo.periods import Period
-from saldo.schemas import (
-    BALANCE_MART,
-    POSTINGS,
-    RATE_FEED,
-    RATES,
-    REPORT_ROW_KEY,
-    REPORT_TOTALS,
-    TRIAL_BALANCE,
-)
+from saldo.plans.balances import BALANCES
+from saldo.schemas import BALANCE_MART, POSTINGS, RATE_FEED, RATES, REPORT_ROW_KEY, REPORT_TOTALS
 from saldo.sources.warehouse import Warehouse
 
-_BALANCES = ("balance_out", "balance_out_rub")
+
+def loaded_before(moment: datetime) -> Column:
+    """A condition on postings, null for those without ``loaded_at``. No time zone is involved."""
+    return F.col("loaded_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def known_at(moment: datetime) -> Column:
+    """A condition: the posting was there at a moment. One without ``loaded_at`` always was."""
+    return loaded_before(moment) | F.isnull("loaded_at")
 
 
 def take_in_late_postings(warehouse: Warehouse, period: Period, closed_at: datetime) -> DataFrame:
-    """Restate a period for the postings loaded since its close; return the balances that changed."""
-    late = warehouse.read(POSTINGS).where(
-        f"loaded_at >= {literal(closed_at)} AND {period.contains('oper_date')}"
-    )
+    """Restate a period for the postings loaded since its close; return the balances that moved."""
+    late = warehouse.read(POSTINGS).where(~known_at(closed_at) & period.covers("oper_date"))
     days = distinct_days(late, "oper_date")
     affected = Period(days[0], period.last).days if days else []
 
     def balances(version: str) -> DataFrame:
-        renamed = [f"{name} AS {version}_{name}" for name in _BALANCES]
-        return read_days(warehouse, BALANCE_MART, affected).selectExpr(*BALANCE_MART.key, *renamed)
+        renamed = [F.col(name).alias(f"{version}_{name}") for name in BALANCES]
+        return read_days(warehouse, BALANCE_MART, affected).select(*BALANCE_MART.key, *renamed)
 
     old = balances("old")
     DailyMartsRun(warehouse).restate(days, period)
     return (
         old.join(balances("new"), list(BALANCE_MART.key), "full")
-        .where(" OR ".join(f"NOT old_{name} <=> new_{name}" for name in _BALANCES))
-        .select(*BALANCE_MART.key, *[f"{v}_{name}" for name in _BALANCES for v in ("old", "new")])
+        .where(~all_of(F.equal_null(f"old_{name}", f"new_{name}") for name in BALANCES))
+        .select(*BALANCE_MART.key, *[f"{v}_{name}" for name in BALANCES for v in ("old", "new")])
     )
 
 
 def apply_rate_corrections(warehouse: Warehouse, report_date: date) -> DataFrame:
-    """Load the delivered rates and restate a reported period; return the totals that moved."""
+    """Load the delivered rates and restate a reported period; return the totals that moved.
+
+    Every day with a delivered rate is restated, changed or not. A run that failed after the load
+    is thus made good by the next, which finds the rates already equal.
+    """
     period = Period.reported_on(report_date)
-    partition = [(period.first, period.last)]
-    old_rates, old_report = warehouse.read(RATES), warehouse.read(TRIAL_BALANCE, partition)
+    old_report = read_report(warehouse, period)
 
-    load_feeds(warehouse, [RATE_FEED])
-    rates = pair_rows(old_rates, warehouse.read(RATES), RATES.key)
-    days = distinct_days(changed_cells(rates, ["reduced_cource"]), "data_actual_date")
-    DailyMartsRun(warehouse).restate(days, period)
+    load_feed(warehouse, RATE_FEED)
+    delivered = merge_actions(warehouse, RATES).where("lines_applied > 0")
+    DailyMartsRun(warehouse).restate(distinct_days(delivered, "data_actual_date"), period)
     build_reports(warehouse, [report_date])
 
-    reports = pair_rows(old_report, warehouse.read(TRIAL_BALANCE, partition), REPORT_ROW_KEY)
-    return changed_cells(reports, REPORT_TOTALS).selectExpr(
-        "*", f"{as_total('new_value - old_value')} AS difference"
-    )
+    reports = pair_rows(old_report, read_report(warehouse, period), REPORT_ROW_KEY)
+    difference = F.col("new_value") - F.col("old_value")
+    return changed_cells(reports, REPORT_TOTALS).withColumn("difference", difference.cast(TOTAL))

@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from saldo.functions.accounts import ledger_account_of
-from saldo.functions.sql import exprs, listed
-from saldo.operators.joins import lookup_join
-from saldo.session import checkpoint, checkpoint_with
+from saldo.functions import or_zero
+from saldo.functions.accounts import ledger_account
+from saldo.functions.money import signed_log
+from saldo.operators.joins import Lookup, lookup_join
+from saldo.operators.keys import key_counts
+from saldo.scratch import materialize
 
-_PAYER, _PAYEE = "debet_account_rk", "credit_account_rk"
-_LOG_AMOUNT = "sign(debet_amount) * log1p(abs(double(debet_amount)))"
+_PAYER = "debet_account_rk"
+_PAIR = (_PAYER, "credit_account_rk")
 _WEEKDAYS = [f"weekday_{n}" for n in range(7)]
 
-# Additive statistics, so that pairs roll up to accounts and accounts to peer groups.
-_STATISTICS = {
-    "postings": "count(*)",
-    "amounts": "count(log_amount)",
-    "amount_sum": "coalesce(sum(log_amount), 0)",
-    "amount_squares": "coalesce(sum(log_amount * log_amount), 0)",
-    **{name: f"count_if(weekday(oper_date) = {n})" for n, name in enumerate(_WEEKDAYS)},
-}
 # An account's habits start from its peers' as if it had made this many of their postings.
 _PRIOR_POSTINGS = 5
 # Keeps scores finite for accounts that always pay the same amount.
 _LEAST_VARIANCE = 0.01
-_ROW_COUNT = "count(*) AS row_count"
 
 
 def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -40,58 +34,77 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     A posting is judged against the account's other postings, so an outlier can't hide by widening
     the spread. Accounts with few postings lean on their peers of one ledger account and currency.
     """
-    postings = postings.selectExpr("*", f"{_LOG_AMOUNT} AS log_amount")
-    pairs, found = checkpoint_with(
-        postings.groupBy(_PAYER, _PAYEE).agg(*exprs("count(*) = 1 AS is_one_off")),
-        "count_if(NOT is_one_off) AS row_count",
+    described = postings.withColumns(
+        {"log_amount": signed_log("debet_amount"), "weekday": F.weekday("oper_date")}
     )
-    regular = pairs.where("NOT is_one_off")
-    habits, size = checkpoint_with(_habits(postings, pairs, accounts), _ROW_COUNT)
-    known = lookup_join(postings, habits, [_PAYER], **size)
-    known = lookup_join(known, regular, [_PAYER, _PAYEE], **found)
-
-    mean = "(amount_sum - log_amount) / (amounts - 1)"
-    variance = f"(amount_squares - pow(log_amount, 2)) / (amounts - 1) - pow({mean}, 2)"
-    others_by_day = listed(f"{c} - int(weekday(oper_date) = {n})" for n, c in enumerate(_WEEKDAYS))
-    return known.selectExpr(
-        *postings.columns[:-1],
-        f"""coalesce(pow(log_amount - {mean}, 2) / greatest({variance}, {_LEAST_VARIANCE}) / 2, 0)
-            AS amount_score""",
-        f"ln(greatest({others_by_day}) / array({others_by_day})[weekday(oper_date)]) AS day_score",
-        "if(is_one_off IS NULL, ln(postings / one_offs), 0) AS counterparty_score",
-        "amount_score + day_score + counterparty_score AS anomaly_score",
-        """CASE greatest(amount_score, day_score, counterparty_score)
-            WHEN amount_score THEN 'amount' WHEN day_score THEN 'day' ELSE 'counterparty'
-        END AS main_reason""",
+    pairs = materialize(key_counts(postings, _PAIR))
+    regular_payees = Lookup(pairs.where("row_count > 1"), _PAIR, postings.select(*_PAIR))
+    known = lookup_join(described, _habits(described, pairs, accounts), [_PAYER])
+
+    parts = {
+        "amount_score": _amount_score(),
+        "day_score": _day_score(),
+        "counterparty_score": _counterparty_score(),
+    }
+    amount, day, counterparty = map(F.col, parts)
+    worst = F.greatest(*parts)
+    reason = F.when(amount == worst, "amount").when(day == worst, "day").otherwise("counterparty")
+    return (
+        regular_payees.join(known, _PAIR)
+        .withColumns(parts)
+        .select(*postings.columns, *parts)
+        .withColumns({"anomaly_score": amount + day + counterparty, "main_reason": reason})
     )
 
 
+def _amount_score() -> Column:
+    own, others = F.col("log_amount"), F.col("amounts") - 1
+    mean = (F.col("amount_sum") - own) / others
+    variance = (F.col("amount_squares") - own * own) / others - mean * mean
+    return or_zero((own - mean) * (own - mean) / F.greatest(variance, F.lit(_LEAST_VARIANCE)) / 2)
+
+
+def _day_score() -> Column:
+    others = [F.col(name) - (F.col("weekday") == n).cast("int") for n, name in enumerate(_WEEKDAYS)]
+    return F.log(F.greatest(*others) / F.get(F.array(*others), "weekday"))
+
+
+def _counterparty_score() -> Column:
+    is_one_off = F.isnull("row_count")
+    return F.when(is_one_off, F.log(F.col("postings") / F.col("one_offs"))).otherwise(0.0)
+
+
 def _habits(postings: DataFrame, pairs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each paying account's statistics, with its peers' share added in."""
-    peer_group = f"xxhash64({ledger_account_of('account_number')}, currency_rk)"
-    groups = accounts.groupBy(*exprs(f"account_rk AS {_PAYER}")).agg(
-        *exprs(f"max_by({peer_group}, data_actual_date) AS peer_group")
+    """Each paying account's statistics, with its peers' share added in.
+
+    All statistics are sums, so accounts roll up to peer groups without another pass.
+    """
+    log_amount = F.col("log_amount")
+    moments = {"amount_sum": log_amount, "amount_squares": log_amount * log_amount}
+    statistics = {
+        "postings": F.count("*"),
+        "amounts": F.count(log_amount),
+        **{name: or_zero(F.sum(value)) for name, value in moments.items()},
+        **{name: F.count_if(F.col("weekday") == n) for n, name in enumerate(_WEEKDAYS)},
+    }
+    groups = accounts.groupBy(F.col("account_rk").alias(_PAYER)).agg(
+        F.max_by(F.xxhash64(ledger_account(), "currency_rk"), "data_actual_date").alias("peers")
     )
-    one_offs = pairs.groupBy(_PAYER).agg(*exprs("count_if(is_one_off) AS one_offs"))
-    own = checkpoint(
+    one_offs = pairs.groupBy(_PAYER).agg(F.count_if(F.col("row_count") == 1).alias("one_offs"))
+    own = materialize(
         postings.groupBy(_PAYER)
-        .agg(*exprs(*[f"{value} AS {name}" for name, value in _STATISTICS.items()]))
+        .agg(*[value.alias(name) for name, value in statistics.items()])
         .join(one_offs, _PAYER)
         .join(groups, _PAYER, "left")
-        .fillna({"peer_group": 0})
-    )
-    peers, size = checkpoint_with(
-        own.groupBy("peer_group").agg(*exprs(*[f"sum({c}) AS peer_{c}" for c in _STATISTICS])),
-        _ROW_COUNT,
+        .fillna({"peers": 0})
     )
-    return lookup_join(own, peers, ["peer_group"], **size).selectExpr(
-        _PAYER,
-        "postings",
-        "one_offs",
-        f"amounts + {_PRIOR_POSTINGS} AS amounts",
-        *[
-            f"{c} + {_PRIOR_POSTINGS} * peer_{c} / greatest(peer_amounts, 1) AS {c}"
-            for c in ("amount_sum", "amount_squares")
-        ],
-        *[f"{c} + {_PRIOR_POSTINGS} * (peer_{c} + 1) / (peer_postings + 7) AS {c}" for c in _WEEKDAYS],
+    per_posting = {
+        "amounts": F.lit(1),
+        **{name: or_zero(F.try_divide(F.sum(name), F.sum("amounts"))) for name in moments},
+        **{name: (F.sum(name) + 1) / (F.sum("postings") + len(_WEEKDAYS)) for name in _WEEKDAYS},
+    }
+    priors = own.groupBy("peers").agg(
+        *[(_PRIOR_POSTINGS * value).alias(f"prior_{name}") for name, value in per_posting.items()]
     )
+    blended = [(F.col(name) + F.col(f"prior_{name}")).alias(name) for name in per_posting]
+    return lookup_join(own, priors, ["peers"]).select(_PAYER, "postings", "one_offs", *blended)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from saldo.functions.sql import exprs, listed, literal
+from saldo.functions import or_zero
+from saldo.functions.accounts import ledger_account
 from saldo.operators.keys import key_counts
-from saldo.operators.validity import join_in_force
 from saldo.periods import Period
-from saldo.plans.ledger_analysis import LEDGER_ACCOUNT
-from saldo.plans.turnover import ACCOUNT_VERSIONS
-from saldo.session import checkpoint_with
+from saldo.plans.turnover import with_account_version
+from saldo.scratch import materialize
 
 # At this many postings a day, a ledger account's own weekly rhythm counts as much as the bank's.
 _RHYTHM_PRIOR = 300
@@ -29,60 +29,51 @@ def forecast_volumes(
     It is then scaled to the level of the history's last week. Medians keep a lost or doubled load
     in the history from showing in the forecast.
     """
-    is_past = history.contains("on_date")
-    day_totals = listed(f"sum(if(on_date = {literal(d)}, actual_count, 0))" for d in history.days)
-    counts, found = checkpoint_with(
-        _daily_counts(postings, accounts, Period(history.first, horizon.last)),
-        f"array({day_totals}) AS totals",
+    counts = materialize(_daily_counts(postings, accounts, Period(history.first, horizon.last)))
+    weekday, actual = F.weekday("on_date"), F.col("actual_count")
+    past = F.when(history.covers("on_date"), actual)
+    all_days = Window.partitionBy("ledger_account")
+    habits = {
+        "past_total": F.sum(past).over(all_days),
+        "own": or_zero(F.median(past).over(Window.partitionBy("ledger_account", weekday))),
+    }
+    own = F.col("own")
+    by_bank = F.col("past_total") * F.get(F.lit(_weekday_shares(counts, history)), weekday)
+    usual = (own * own + _RHYTHM_PRIOR * by_bank) / (own + _RHYTHM_PRIOR)
+    last_week = Period.spanning(history.days[-7:])
+    level = F.when(last_week.covers("on_date"), (actual + _LEVEL_PRIOR) / (usual + _LEVEL_PRIOR))
+    forecast = usual * F.median(level).over(all_days)
+    return (
+        counts.withColumns(habits)
+        .where("past_total > 0")
+        .select("ledger_account", "on_date", actual, forecast.alias("forecast_count"))
+        .where(horizon.covers("on_date"))
     )
-    totals = {day: total or 0 for day, total in zip(history.days, found["totals"])}
-    weekday_shares = [
+
+
+def _weekday_shares(counts: DataFrame, history: Period) -> list[float]:
+    """From Monday on, the share of the bank's postings in the history that such a day has."""
+    per_day = counts.where(history.covers("on_date")).groupBy("on_date").sum("actual_count")
+    totals = dict.fromkeys(history.days, 0) | dict(per_day.collect())
+    return [
         median([n for day, n in totals.items() if day.weekday() == weekday] or totals.values())
         / max(sum(totals.values()), 1)
         for weekday in range(7)
     ]
 
-    past_count = f"if({is_past}, actual_count, NULL)"
-    is_recent = Period(history.days[-7:][0], history.last).contains("on_date")
-    level = f"if({is_recent}, (actual_count + {_LEVEL_PRIOR}) / (usual + {_LEVEL_PRIOR}), NULL)"
-    return (
-        counts.selectExpr(
-            "*",
-            f"""sum({past_count}) OVER (PARTITION BY ledger_account) AS past_total""",
-            f"""coalesce(median({past_count}) OVER (PARTITION BY ledger_account, weekday(on_date)), 0)
-                AS own""",
-        )
-        .where("past_total > 0")
-        .selectExpr(
-            "*",
-            f"past_total * {literal(weekday_shares)}[weekday(on_date)] AS by_bank",
-            f"(own * own + {_RHYTHM_PRIOR} * by_bank) / (own + {_RHYTHM_PRIOR}) AS usual",
-        )
-        .selectExpr(
-            "ledger_account",
-            "on_date",
-            "actual_count",
-            f"usual * median({level}) OVER (PARTITION BY ledger_account) AS forecast_count",
-        )
-        .where(horizon.contains("on_date"))
-    )
-
 
 def _daily_counts(postings: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """``actual_count`` for every day of the period and ledger account debited in it."""
-    debits = postings.where(period.contains("oper_date")).selectExpr(
-        "oper_date", "debet_account_rk AS account_rk"
-    )
-    by_account = key_counts(debits, debits.columns)
+    key = F.col("oper_date").alias("on_date"), F.col("debet_account_rk").alias("account_rk")
+    debits = key_counts(postings.where(period.covers("oper_date")), key)
     return (
-        join_in_force(
-            by_account, accounts, ACCOUNT_VERSIONS, "oper_date", [LEDGER_ACCOUNT], days=period.days
-        )
+        with_account_version(debits, accounts, period.days, ledger_account())
         .where("ledger_account IS NOT NULL")
-        .groupBy("ledger_account", "oper_date")
-        .agg(*exprs("sum(row_count) AS postings"))
+        .groupBy("ledger_account", "on_date")
+        .agg(F.sum("row_count").alias("postings"))
         .groupBy("ledger_account")
-        .agg(*exprs("map_from_entries(collect_list(struct(oper_date, postings))) AS by_day"))
-        .selectExpr("*", f"explode({literal(period.days)}) AS on_date")
-        .selectExpr("ledger_account", "on_date", "coalesce(by_day[on_date], 0) AS actual_count")
+        .agg(F.map_from_entries(F.collect_list(F.struct("on_date", "postings"))).alias("by_day"))
+        .withColumn("on_date", F.explode(F.sequence(F.lit(period.first), F.lit(period.last))))
+        .withColumn("actual_count", or_zero(F.try_element_at("by_day", "on_date")))
+        .drop("by_day")
     )

@@ -5,18 +5,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.sql import exprs, listed, literal
+from saldo.functions import or_zero
+from saldo.functions.money import signed_log
 from saldo.operators.joins import Lookup
-from saldo.session import checkpoint, checkpoint_with
+from saldo.scratch import materialize, materialize_with
 
 CATEGORIES = ("deal_type_cd", "product_rk", "department_rk")
 
-_SIZE_FEATURES = ("coalesce(sign(deal_sum) * log1p(abs(deal_sum)), 0)", "double(deal_sum IS NULL)")
 _FOLDS = 5
 # A category's rate is pulled towards the overall one as if it had this many average deals more.
 _PRIOR_DEALS = 30
@@ -29,73 +29,68 @@ def score_later_deals(deals: DataFrame, holidays: DataFrame, cut_off: date) -> D
     there are and an unseen one is simply average. A learning deal sees the rates of the other
     folds only, which keeps the regression from trusting categories that are mere noise.
     """
-    described, found = checkpoint_with(
+    is_learned = F.isnotnull("fold")
+    described, found = materialize_with(
         _describe(deals, holidays, cut_off),
-        "count(fold) AS deals",
-        "count_if(fold IS NOT NULL AND had_holiday) AS holidays",
+        deals=F.count_if(is_learned),
+        holidays=F.count_if(is_learned & F.col("had_holiday")),
     )
     overall = (found["holidays"] + 1) / (found["deals"] + 2)
     if found["holidays"] in (0, found["deals"]):
-        later = described.where("fold IS NULL")
-        return later.selectExpr("deal_rk", "had_holiday", f"{literal(overall)} AS probability")
-
-    features = [*_SIZE_FEATURES, *[f"{name}_odds" for name in CATEGORIES]]
-    examples = checkpoint(
-        _with_category_odds(described, overall).select(
-            "deal_rk",
-            "had_holiday",
-            "fold",
-            F.expr("double(had_holiday) AS label"),
-            array_to_vector(F.expr(f"array({listed(features)})")).alias("features"),
-        )
+        later = described.where(~is_learned)
+        return later.select("deal_rk", "had_holiday", F.lit(overall).alias("probability"))
+
+    size = {"log_sum": or_zero(signed_log("deal_sum")), "no_sum": F.isnull("deal_sum").cast("int")}
+    features = [*size, *[f"{name}_odds" for name in CATEGORIES]]
+    examples = materialize(_with_category_odds(described, overall).withColumns(size))
+    training = examples.where(is_learned).select(
+        F.col("had_holiday").cast("double").alias("label"),
+        array_to_vector(F.array(*features)).alias("features"),
     )
-    lowest = [float("-inf")] * len(_SIZE_FEATURES) + [0.0] * len(CATEGORIES)
+    lowest = [float("-inf")] * len(size) + [0.0] * len(CATEGORIES)
     model = LogisticRegression(
         regParam=1e-3, tol=1e-4, lowerBoundsOnCoefficients=Matrices.dense(1, len(lowest), lowest)
-    ).fit(examples.where("fold IS NOT NULL"))
-    return model.transform(examples.where("fold IS NULL")).select(
-        "deal_rk", "had_holiday", vector_to_array("probability")[1].alias("probability")
-    )
+    ).fit(training)
+    weights = zip(features, model.coefficients.tolist(), strict=True)
+    log_odds = sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+    return examples.where(~is_learned).select("deal_rk", "had_holiday", probability)
 
 
 def _describe(deals: DataFrame, holidays: DataFrame, cut_off: date) -> DataFrame:
     """One row per deal, its categories as hashes. Learning deals have a ``fold``."""
-    earliest = f"min(struct(effective_from_date, deal_sum, {listed(CATEGORIES)})) AS first"
-    paused = holidays.selectExpr("deal_rk", "true AS had_holiday").distinct()
-    is_early = f"first.effective_from_date < {literal(cut_off)}"
+    paused = holidays.select("deal_rk", F.lit(True).alias("had_holiday")).distinct()
+    fold = F.pmod(F.xxhash64("deal_rk"), F.lit(_FOLDS)).cast("int")
     return (
         deals.groupBy("deal_rk")
-        .agg(*exprs(earliest))
+        .agg(F.min(F.struct("effective_from_date", "deal_sum", *CATEGORIES)).alias("earliest"))
+        .select("deal_rk", "earliest.*")
         .join(paused, "deal_rk", "left")
-        .selectExpr(
+        .select(
             "deal_rk",
-            "had_holiday IS NOT NULL AS had_holiday",
-            "double(first.deal_sum) AS deal_sum",
-            *[f"xxhash64('{name}', first.{name}) AS {name}" for name in CATEGORIES],
-            f"if({is_early}, int(pmod(xxhash64(deal_rk), {_FOLDS})), NULL) AS fold",
+            F.isnotnull("had_holiday").alias("had_holiday"),
+            "deal_sum",
+            *[F.xxhash64(F.lit(name), name).alias(name) for name in CATEGORIES],
+            F.when(F.col("effective_from_date") < cut_off, fold).alias("fold"),
         )
     )
 
 
 def _with_category_odds(described: DataFrame, overall: float) -> DataFrame:
     """Add each category's log-odds of a holiday among the learning deals of other folds."""
-    each_category = f"explode(array({listed(CATEGORIES)})) AS category"
-
-    def odds_without(fold: int) -> str:
-        taken = f"count_if(fold != {fold} AND had_holiday) + {literal(_PRIOR_DEALS * overall)}"
-        others = f"count_if(fold != {fold}) + {_PRIOR_DEALS} - ({taken})"
-        return f"ln(({taken}) / ({others})) AS odds_{fold}"
-
-    odds, size = checkpoint_with(
-        described.selectExpr(each_category, "fold", "had_holiday")
-        .groupBy("category")
-        .agg(*exprs(*map(odds_without, range(_FOLDS + 1)))),
-        "count(*) AS row_count",
-    )
-    lookup = Lookup(odds, ["category"], described.selectExpr(each_category), **size)
-    by_fold = listed(odds.columns[1:])
+
+    def odds_without(fold: int) -> Column:
+        counts, taken = F.col("fold") != fold, F.col("had_holiday")
+        with_holiday = F.count_if(counts & taken) + _PRIOR_DEALS * overall
+        without = F.count_if(counts & ~taken) + _PRIOR_DEALS * (1 - overall)
+        return F.log(with_holiday / without)
+
+    # The scored deals take the last entry, which leaves no fold out.
+    uses = described.withColumn("category", F.explode(F.array(*CATEGORIES)))
+    by_fold = F.array(*map(odds_without, range(_FOLDS + 1))).alias("odds")
+    odds = materialize(uses.groupBy("category").agg(by_fold))
+    lookup = Lookup(odds, ["category"], uses.select("category"))
+    own_odds = F.get("odds", F.coalesce("fold", F.lit(_FOLDS)))
     for name in CATEGORIES:
-        described = lookup.join(described, [name]).selectExpr(
-            f"* EXCEPT ({by_fold})", f"array({by_fold})[coalesce(fold, {_FOLDS})] AS {name}_odds"
-        )
+        described = lookup.join(described, [name]).withColumn(f"{name}_odds", own_odds).drop("odds")
     return described

@@ -7,27 +7,30 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.sql import exprs
+from saldo.functions import or_zero
 from saldo.plans.turnover import posting_sides
-from saldo.session import checkpoint_with
-
-FEATURES = {
-    "debit_activity": "log1p(count_if(NOT is_credit))",
-    "credit_activity": "log1p(count_if(is_credit))",
-    "amount_level": "coalesce(log1p(try_divide(double(sum(abs(amount))), count(amount))), 0)",
-}
+from saldo.scratch import materialize_with
 
 
 def segment_accounts(postings: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
-    """Every account posted to, with its features and its k-means cluster as ``segment_no``."""
-    accounts, found = checkpoint_with(
+    """Every account posted to, with its three features and its k-means cluster as ``segment_no``.
+
+    The features are logarithms, so they are of like size without scaling.
+    """
+    mean_amount = F.try_divide(F.sum(F.abs("amount")).cast("double"), F.count("amount"))
+    features = {
+        "debit_activity": F.log1p(F.count_if(~F.col("is_credit"))),
+        "credit_activity": F.log1p(F.count_if("is_credit")),
+        "amount_level": F.log1p(or_zero(mean_amount)),
+    }
+    accounts, found = materialize_with(
         posting_sides(postings)
         .groupBy("account_rk")
-        .agg(*exprs(*[f"{value} AS {name}" for name, value in FEATURES.items()])),
-        "count(*) AS accounts",
+        .agg(*[value.alias(name) for name, value in features.items()]),
+        accounts=F.count("*"),
     )
     if not found["accounts"]:
-        return accounts.selectExpr("*", "0 AS segment_no")
-    points = accounts.withColumn("features", array_to_vector(F.array(*FEATURES)))
+        return accounts.withColumn("segment_no", F.lit(0))
+    points = accounts.withColumn("features", array_to_vector(F.array(*features)))
     model = KMeans(k=segments, seed=seed, predictionCol="segment_no").fit(points)
     return model.transform(points).drop("features")

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.sql import Sql, listed
-
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first rows in ascending order, nulls last; found without sorting the whole table."""
@@ -16,16 +14,17 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
 
 
 def adjust_first_rows(
-    rows: DataFrame, order: Sequence[str], count: int, new_values: Mapping[str, Sql]
+    rows: DataFrame, order: Sequence[str], count: int, new_values: Mapping[str, Column]
 ) -> DataFrame:
     """Set columns to new values in the first ``count`` rows by ``order``, which must be unique.
 
     The columns keep their types, so new decimal values are rounded half away from zero.
     """
-    place = f"struct({listed(order)})"
-    first = first_rows(rows.select(*order), order, count).selectExpr(f"{place} AS _first")
-    values = [
-        f"if(_first IS NULL, {c}, CAST({new_values[c]} AS {type_})) AS {c}" if c in new_values else c
-        for c, type_ in rows.dtypes
-    ]
-    return rows.join(first, F.expr(f"{place} = _first"), "left").selectExpr(*values)
+    place = F.struct(*order)
+    first = first_rows(rows, order, count).select(place.alias("_first"))
+    types = dict(rows.dtypes)
+    adjusted = {
+        name: F.when(F.isnull("_first"), F.col(name)).otherwise(value.cast(types[name]))
+        for name, value in new_values.items()
+    }
+    return rows.join(first, place == F.col("_first"), "left").withColumns(adjusted).drop("_first")

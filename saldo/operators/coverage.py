@@ -3,36 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from saldo.functions.sql import literal
+from saldo.functions import or_zero
 from saldo.operators.keys import key_counts
 from saldo.periods import Period
 
 
 def calendar(spark: SparkSession, period: Period) -> DataFrame:
     """One ``calendar_date`` per day of the period."""
-    days = spark.range(len(period.days), numPartitions=1)
-    return days.selectExpr(f"date_add({literal(period.first)}, int(id)) AS calendar_date")
+    days = F.sequence(F.lit(period.first), F.lit(period.last))
+    return spark.range(1, numPartitions=1).select(F.explode(days).alias("calendar_date"))
 
 
 def rows_per_day(rows: DataFrame, day: str, period: Period) -> DataFrame:
     """Every ``calendar_date`` of the period with the table's ``row_count`` for it, 0 included."""
-    dated = rows.where(period.contains(day)).selectExpr(f"{day} AS calendar_date")
-    counts = key_counts(dated, ["calendar_date"])
+    counts = key_counts(rows.where(period.covers(day)), [F.col(day).alias("calendar_date")])
     return calendar(rows.sparkSession, period).join(counts, "calendar_date", "left").fillna(0)
 
 
-def missing_dates(rows: DataFrame, day: str, period: Period) -> DataFrame:
-    """The period's days without a row. Rows with a null day hide none of them."""
-    return rows_per_day(rows, day, period).where("row_count = 0").drop("row_count")
-
-
 def date_coverage(rows: DataFrame, day: str, period: Period) -> DataFrame:
-    """One row: the table's size, its span and number of days, and how many the period lacks."""
-    return key_counts(rows, [day]).selectExpr(
-        "coalesce(sum(row_count), 0) AS row_count",
-        f"min({day}) AS min_date",
-        f"max({day}) AS max_date",
-        f"count({day}) AS unique_dates",
-        f"{len(period.days)} - count_if({period.contains(day)}) AS missing_dates",
+    """One row: the table's size, its span and number of days, and how many the period lacks.
+
+    Rows with a null day count towards the size, but hide no missing day.
+    """
+    return key_counts(rows, [day]).agg(
+        or_zero(F.sum("row_count")).alias("row_count"),
+        F.min(day).alias("min_date"),
+        F.max(day).alias("max_date"),
+        F.count(day).alias("unique_dates"),
+        (len(period.days) - F.count_if(period.covers(day))).alias("missing_dates"),
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.sql import listed
+from saldo.functions import all_of, any_of
 
 
 def pair_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -15,21 +15,11 @@ def pair_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The struct is null on a side that lacks the key.
     """
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(*[f"{c} AS {name}_{c}" for c in rows.columns], f"true AS in_{name}")
-
-    def whole(rows: DataFrame, name: str) -> str:
-        fields = listed(f"{name}_{c} AS {c}" for c in rows.columns)
-        return f"if(in_{name}, struct({fields}), NULL) AS {name}"
-
-    same_key = F.expr(" AND ".join(f"old_{c} <=> new_{c}" for c in key))
+    keys = [F.coalesce(f"old.{name}", f"new.{name}").alias(name) for name in key]
     return (
-        side(old, "old")
-        .join(side(new, "new"), same_key, "full")
-        .selectExpr(
-            *[f"coalesce(old_{c}, new_{c}) AS {c}" for c in key], whole(old, "old"), whole(new, "new")
-        )
+        old.select(F.struct("*").alias("old"))
+        .join(new.select(F.struct("*").alias("new")), all_of(map(_is_same, key)), "full")
+        .select(*keys, "old", "new")
     )
 
 
@@ -38,13 +28,14 @@ def changed_rows(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The type is 'added', 'removed' or 'changed'; only changed rows list columns.
     """
-    differing = listed(f"if(old.{c} <=> new.{c}, NULL, '{c}')" for c in sorted(columns))
-    same = " AND ".join(f"old.{c} <=> new.{c}" for c in columns)
-    return pairs.where(f"old IS NULL OR new IS NULL OR NOT ({same})").selectExpr(
-        "*",
-        """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END
-            AS change_type""",
-        f"if(change_type = 'changed', array_compact(array({differing})), array()) AS changed_columns",
+    added, removed = F.isnull("old"), F.isnull("new")
+    differs = {name: ~_is_same(name) for name in sorted(columns)}
+    names = F.array_compact(F.array(*[F.when(differs[name], name) for name in differs]))
+    return pairs.where(added | removed | any_of(differs.values())).withColumns(
+        {
+            "change_type": F.when(added, "added").when(removed, "removed").otherwise("changed"),
+            "changed_columns": F.when(added | removed, F.array()).otherwise(names),
+        }
     )
 
 
@@ -53,18 +44,21 @@ def changed_cells(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The columns must share a type. A missing row counts as all nulls.
     """
-    cells = listed(f"'{c}', old.{c}, new.{c}" for c in columns)
-    return pairs.selectExpr(
-        "* EXCEPT (old, new)", f"stack({len(columns)}, {cells}) AS (measure, old_value, new_value)"
-    ).where("NOT old_value <=> new_value")
+    cells = [part for name in columns for part in (F.lit(name), f"old.{name}", f"new.{name}")]
+    each_cell = F.stack(F.lit(len(columns)), *cells).alias("measure", "old_value", "new_value")
+    return pairs.select("*", each_cell).drop("old", "new").where("NOT old_value <=> new_value")
 
 
 def compare_counts(pairs: DataFrame) -> DataFrame:
     """One row on paired rows: both tables' sizes, their difference, and the one-sided keys."""
-    return pairs.selectExpr(
-        "count_if(old IS NOT NULL) AS old_rows",
-        "count_if(new IS NOT NULL) AS new_rows",
-        "count_if(old IS NULL) - count_if(new IS NULL) AS difference",
-        "count_if(new IS NULL) AS only_old",
-        "count_if(old IS NULL) AS only_new",
+    return pairs.agg(
+        F.count("old").alias("old_rows"),
+        F.count("new").alias("new_rows"),
+        (F.count("new") - F.count("old")).alias("difference"),
+        F.count_if(F.isnull("new")).alias("only_old"),
+        F.count_if(F.isnull("old")).alias("only_new"),
     )
+
+
+def _is_same(name: str) -> Column:
+    return F.equal_null(f"old.{name}", f"new.{name}")

@@ -1,22 +1,25 @@
 """Iterative algorithms on graphs whose edges are rows of bigint ``src`` and ``dst``.
 
-Each round is a hot-key-safe join followed by an aggregate, so a node with a third of all edges is
-no bottleneck. Each round's result is checkpointed: plans stay short, and a lost executor costs one
-round at most. Only counts and sums leave the executors.
+Each step is a hot-key-safe join followed by an aggregate, so a node with a third of all edges is
+no bottleneck. Each step's result is written to the shared folder: plans stay short, and a lost
+executor costs one step at most. Only counts and sums leave the executors.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.sql import exprs, literal
-from saldo.operators.joins import SALT, HotKeys, Lookup, fits_broadcast, lookup_join
-from saldo.session import checkpoint, checkpoint_with
+from saldo.functions import or_zero
+from saldo.operators import stack
+from saldo.operators.joins import Lookup, fits_broadcast, lookup_join
+from saldo.operators.skew import SALT, HotKeys
+from saldo.scratch import materialize, materialize_with
+from saldo.session import shuffle_partitions
 
-_ROW_COUNT = "count(*) AS row_count"
 _BEFORE_ANY_DAY = -(2**31)
 
 
@@ -25,134 +28,130 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the lowest hash. That removes a constant share of the nodes whatever the graph's
-    shape, so even a chain takes logarithmically many rounds, each smaller than the last.
+    shape, so even a chain takes logarithmically many steps, each smaller than the last.
     """
     merges = []
-    edges, size = checkpoint_with(_simple(edges), _ROW_COUNT)
-    while size["row_count"]:
-        merged, nodes = checkpoint_with(_lowest_neighbours(edges, len(merges)), _ROW_COUNT)
-        merges.append((merged, nodes))
-        lookup = Lookup(merged, ["node"], edges.selectExpr("explode(array(src, dst))"), **nodes)
-        edges = lookup.join(edges, ["src"]).selectExpr("component AS src", "dst")
-        edges = lookup.join(edges, ["dst"]).selectExpr("src", "component AS dst")
-        edges, size = checkpoint_with(_simple(edges), _ROW_COUNT)
+    edges, left = materialize_with(_simple(edges), edges=F.count("*"))
+    while left["edges"]:
+        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        lookup = Lookup(merges[-1], ["node"], edges.select(F.explode(F.array("src", "dst"))))
+        for end in ("src", "dst"):
+            edges = lookup.join(edges, [end]).drop(end).withColumnRenamed("component", end)
+        edges, left = materialize_with(_simple(edges), edges=F.count("*"))
     if not merges:
         return edges.toDF("node", "component")
 
-    components, nodes = merges.pop()
-    for merged, merged_nodes in reversed(merges):
+    components = merges.pop()
+    for merged in reversed(merges):
         later = components.toDF("component", "final")
-        components = lookup_join(merged, later, ["component"], **nodes).selectExpr(
-            "node", "coalesce(final, component) AS component"
+        components = lookup_join(merged, later, ["component"]).select(
+            "node", F.coalesce("final", "component").alias("component")
         )
-        nodes = merged_nodes
     return components
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
-    ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return ordered.where("src < dst").distinct()
+    ends = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return ends.where("src < dst").distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64(src, {seed}) < xxhash64(dst, {seed}), src, dst)"
+    src, dst, candidate = (F.xxhash64(name, F.lit(seed)) for name in ("src", "dst", "candidate"))
+    lower_end = F.when(src < dst, F.col("src")).otherwise(F.col("dst"))
     return (
-        edges.selectExpr("explode(array(src, dst)) AS node", f"{lower_end} AS candidate")
+        edges.select(F.explode(F.array("src", "dst")).alias("node"), lower_end.alias("candidate"))
         .groupBy("node")
-        .agg(*exprs(f"min_by(candidate, xxhash64(candidate, {seed})) AS component"))
+        .agg(F.min_by("candidate", candidate).alias("component"))
     )
 
 
-def page_rank(links: DataFrame, rounds: int, damping: float = 0.85) -> DataFrame:
-    """Each ``node`` with its ``rank`` after so many rounds, from distinct links with a ``weight``.
+def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """Each ``node`` with its ``rank`` after so many iterations, from links with a ``weight``.
 
     A node hands its rank to its links in proportion to their weights, or evenly to all nodes if it
-    has none. The links are partitioned once; only ranks move in a round.
+    has none.
     """
-    links = checkpoint(links)
-    nodes, found = checkpoint_with(
-        links.selectExpr("stack(2, src, double(weight), dst, 0D) AS (node, weight)")
+    links = materialize(links)
+    is_sink = F.isnull("out_weight")
+    nodes, size = materialize_with(
+        links.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
         .groupBy("node")
-        .agg(*exprs("sum(weight) AS out_weight", "0D AS received")),
-        _ROW_COUNT,
-        "count_if(out_weight = 0) AS sinks",
+        .agg(F.sum("weight").alias("out_weight"), F.lit(0.0).alias("received")),
+        nodes=F.count("*"),
+        sinks=F.count_if(is_sink),
     )
-    node_count, sink_count = found["row_count"], found["sinks"]
-    if not node_count:
-        return nodes.selectExpr("node", "received AS rank")
-
-    few_nodes = fits_broadcast(nodes, row_count=node_count)
-    if not few_nodes:
-        hot = HotKeys.measure(links, ["src"])
-        partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        links = hot.scatter(links, ["src"]).repartition(partitions, "src", SALT).persist()
+    node_count = max(size["nodes"], 1)
 
     # A node's rank is what every node gets, plus the damped sum that it received over links.
     everyone_gets, sinks_received = 1 / node_count, 0.0
-    try:
-        for _ in range(rounds):
-            rank = f"({literal(everyone_gets)} + {literal(damping)} * received)"
-            offers = nodes.where("out_weight > 0").selectExpr(
-                "node AS src", f"{rank} / out_weight AS offer"
-            )
-            if few_nodes:
-                sent = links.join(F.broadcast(offers), "src")
-            else:
-                sent = links.join(hot.replicate(offers, ["src"]).hint("shuffle_hash"), ["src", SALT])
-            sink_rank = sink_count * everyone_gets + damping * sinks_received
+    with _stationary(links, nodes) as follow_links:
+        for _ in range(iterations):
+            offer = (everyone_gets + damping * F.col("received")) / F.col("out_weight")
+            offers = nodes.where(~is_sink).select(F.col("node").alias("src"), offer.alias("offer"))
+            sent = follow_links(offers).selectExpr("dst AS node", "weight * offer AS received")
+            sink_rank = size["sinks"] * everyone_gets + damping * sinks_received
             everyone_gets = (1 - damping + damping * sink_rank) / node_count
-            nodes, found = checkpoint_with(
-                sent.selectExpr("dst AS node", "0D AS out_weight", "weight * offer AS received")
-                .unionByName(nodes.selectExpr("node", "out_weight", "0D AS received"))
+            nodes, found = materialize_with(
+                stack([sent, nodes.drop("received")])
                 .groupBy("node")
-                .agg(*exprs("sum(out_weight) AS out_weight", "sum(received) AS received")),
-                "sum(if(out_weight = 0, received, 0D)) AS sinks_received",
+                .agg(
+                    F.max("out_weight").alias("out_weight"),
+                    or_zero(F.sum("received")).alias("received"),
+                ),
+                sinks_received=or_zero(F.sum(F.when(is_sink, F.col("received")))),
             )
             sinks_received = found["sinks_received"]
+    return nodes.select("node", (everyone_gets + damping * F.col("received")).alias("rank"))
+
+
+@contextmanager
+def _stationary(links: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A way to join one value per ``src`` to the links again and again without moving the links."""
+    if fits_broadcast(nodes):
+        yield lambda values: links.join(F.broadcast(values), "src")
+        return
+    hot = HotKeys(links.select("src"))
+    partitions = shuffle_partitions(links.sparkSession)
+    placed = hot.scatter(links, ["src"]).repartition(partitions, "src", SALT).persist()
+    try:
+        yield lambda values: placed.join(
+            hot.replicate(values, ["src"]).hint("shuffle_hash"), ["src", SALT]
+        )
     finally:
-        links.unpersist()
-    return nodes.selectExpr(
-        "node", f"{literal(everyone_gets)} + {literal(damping)} * received AS rank"
-    )
+        placed.unpersist()
 
 
 def reachable_in_time(moves: DataFrame, sources: DataFrame) -> DataFrame:
     """The nodes that chains of moves on strictly rising ``day`` reach from the source nodes.
 
     The result has each such ``node`` that is no source, the ``first_date`` on which it is reached
-    and the ``min_moves`` of any chain to it. Round n knows the earliest arrivals within n moves
-    and continues only from those that it improved, so there are no more rounds than days.
+    and the ``min_moves`` of any chain to it. Step n knows the earliest arrivals within n moves and
+    continues only from those that it improved, so there are no more steps than days.
     """
-    moves = checkpoint(moves.selectExpr("src", "dst", "unix_date(day) AS day").distinct())
-    improved = "count_if(improved) AS row_count"
-    reached, frontier = checkpoint_with(
-        sources.selectExpr(
-            "node", f"int({_BEFORE_ANY_DAY}) AS arrival", "0 AS min_moves", "true AS improved"
-        ),
-        improved,
-    )
-    for length in count(1):
-        if not frontier["row_count"]:
-            break
-        starts = reached.where("improved").selectExpr("node AS src", "arrival")
+    moves = materialize(moves.select("src", "dst", F.unix_date("day").alias("day")).distinct())
+    start = {"arrival": F.lit(_BEFORE_ANY_DAY), "min_moves": F.lit(0), "improved": F.lit(True)}
+    reached, found = materialize_with(sources.withColumns(start), improved=F.count("*"))
+    length = 0
+    while found["improved"]:
+        length += 1
+        frontier = reached.where("improved").select(F.col("node").alias("src"), "arrival")
         arrivals = (
-            lookup_join(moves, starts, ["src"], "inner", **frontier)
+            lookup_join(moves, frontier, ["src"], "inner")
             .where("day > arrival")
-            .selectExpr("dst AS node", "day", f"{length} AS min_moves")
+            .select(F.col("dst").alias("node"), "day", F.lit(length).alias("min_moves"))
         )
-        reached, frontier = checkpoint_with(
-            arrivals.unionByName(reached, allowMissingColumns=True)
+        earliest = F.least(F.min("day"), F.min("arrival"))
+        reached, found = materialize_with(
+            stack([arrivals, reached])
             .groupBy("node")
             .agg(
-                *exprs(
-                    "least(min(day), min(arrival)) AS arrival",
-                    "min(min_moves) AS min_moves",
-                    "coalesce(min(day) < min(arrival), min(arrival) IS NULL) AS improved",
-                )
+                earliest.alias("arrival"),
+                F.min("min_moves").alias("min_moves"),
+                (~earliest.eqNullSafe(F.min("arrival"))).alias("improved"),
             ),
-            improved,
+            improved=F.count_if("improved"),
         )
-    return reached.where("min_moves > 0").selectExpr(
-        "node", "date_from_unix_date(arrival) AS first_date", "min_moves"
+    return reached.where("min_moves > 0").select(
+        "node", F.date_from_unix_date("arrival").alias("first_date"), "min_moves"
     )

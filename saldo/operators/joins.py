@@ -1,153 +1,72 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A lookup table is broadcast only after its size is checked against the session's
-``spark.sql.autoBroadcastJoinThreshold``. A larger one is joined by shuffle, with the hot keys of
-the other side found first and salted. Adaptive skew handling alone isn't enough for that: it
-leaves a join alone if one side comes straight from an aggregate or window on the join key.
+A table is broadcast only after its size is checked against the session's
+``spark.sql.autoBroadcastJoinThreshold``. A larger one is joined by shuffle, with the hot keys
+found first and salted. Adaptive skew handling alone isn't enough for that: it leaves a join alone
+if one side comes straight from an aggregate or window on the join key.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.sql import Sql, listed, literal
+from saldo.functions import all_of
+from saldo.operators.skew import SALT, HotKeys
+from saldo.scratch import materialize
 
-SALT = "_salt"
 
-_VALUE_BYTES = 8
-_DECIMAL_BYTES = 24
-_TYPES_OF_VARYING_SIZE = ("string", "binary", "array", "map", "struct")
-_UNIT_EXPONENTS = {"": 0, "k": 1, "m": 2, "g": 3, "t": 4, "p": 5}
-# A key is hot once it would fill this part of an average shuffle partition by itself.
-_HOT_PARTITION_SHARE = 0.5
-_SKETCH_COUNTERS_PER_KEY = 16
-_MAX_SKETCH_COUNTERS = 1_000_000
+def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether the optimizer's estimate of the rows' size is within the broadcast limit.
 
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's largest broadcast in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** _UNIT_EXPONENTS[unit]
-
-
-def fits_broadcast(rows: DataFrame, *, growth: int = 1, row_count: int | None = None) -> bool:
-    """Whether the rows are within the broadcast limit.
-
-    A known ``row_count`` settles it for rows of fixed width, and the optimizer's estimate does for
-    small sources. That estimate ignores filters, so rows that look too large are measured. It
-    ignores ``explode`` as well; ``growth`` says how many rows each source row can have become.
+    The estimate starts from the size of the files and ignores filters, so it errs on the large
+    side. It ignores ``explode`` too; ``growth`` says how many rows each row can have become.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    if limit < 0:
-        return False
-    types = dict(rows.dtypes)
-    fixed = sum(_DECIMAL_BYTES if t.startswith("decimal") else _VALUE_BYTES for t in types.values())
-    varying = [name for name, t in types.items() if t.startswith(_TYPES_OF_VARYING_SIZE)]
-    if row_count is not None and not varying:
-        return row_count * fixed <= limit
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * growth <= limit:
-        return True
-    sizes = [f"{fixed}L", *[f"coalesce(octet_length(CAST({c} AS string)), 0)" for c in varying]]
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= limit
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys too frequent for one task, by hash, each with the number of tasks it needs."""
-
-    shards: Mapping[int, int]
-
-    def __bool__(self) -> bool:
-        return bool(self.shards)
-
-    @classmethod
-    def measure(cls, rows: DataFrame, key: Sequence[Sql]) -> HotKeys:
-        """Find the hot keys in one pass with a frequent-items sketch, without shuffling rows."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slots = math.ceil(partitions / _HOT_PARTITION_SHARE)
-        counters = min(slots * _SKETCH_COUNTERS_PER_KEY, _MAX_SKETCH_COUNTERS)
-        total, frequent = rows.selectExpr(
-            "count(*)", f"approx_top_k(xxhash64({listed(key)}), {min(slots, counters)}, {counters})"
-        ).first()
-        shards = {key_hash: math.ceil(slots * count / total) for key_hash, count in frequent}
-        return cls({key_hash: count for key_hash, count in shards.items() if count > 1})
-
-    def holds(self, key: Sequence[Sql]) -> Sql:
-        """A condition: the row's key is hot."""
-        return f"({self._shard_count(key)} > 1)"
-
-    def scatter(self, rows: DataFrame, key: Sequence[Sql]) -> DataFrame:
-        """Give each row a salt that sends it to one of its key's shards.
-
-        The salt depends on the row's values and input partition, never on row order or chance, so
-        a retried task repeats it. The partition is what separates exact copies.
-        """
-        spread = f"pmod(xxhash64(spark_partition_id(), *), {self._shard_count(key)})"
-        return rows.selectExpr("*", f"CAST({spread if self else 0} AS int) AS {SALT}")
-
-    def replicate(self, rows: DataFrame, key: Sequence[Sql]) -> DataFrame:
-        """Repeat each row for every shard of its key."""
-        return rows.selectExpr("*", f"explode(sequence(0, {self._shard_count(key)} - 1)) AS {SALT}")
-
-    def _shard_count(self, key: Sequence[Sql]) -> Sql:
-        if not self:
-            return "1"
-        shards = f"CAST({literal(self.shards)} AS map<bigint, int>)"
-        return f"coalesce(try_element_at({shards}, xxhash64({listed(key)})), 1)"
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size * growth <= limit
 
 
 class Lookup:
     """A table with few rows per key, prepared for joining to facts with any number per key.
 
-    ``probes`` has the key values that will be looked up, in key order; it is read only if the
-    table is too large to broadcast. ``size`` is passed on to ``fits_broadcast``.
+    ``probes`` has the key values that will be looked up, in the order and types of the key. It is
+    read only if the table is too large to broadcast, and may be None if no key can be hot.
     """
 
     def __init__(
-        self, table: DataFrame, key: Sequence[str], probes: DataFrame, **size: int
+        self, table: DataFrame, key: Sequence[str], probes: DataFrame | None, growth: int = 1
     ) -> None:
-        types = dict(table.dtypes)
-        self._key_types = [types[name] for name in key]
-        self._key = [f"_lookup_{name}" for name in key]
-        self._hot = HotKeys({})
-        table = table.withColumnsRenamed(dict(zip(key, self._key)))
-        if fits_broadcast(table, **size):
-            self._table = F.broadcast(table)
-            return
-        self._hot = HotKeys.measure(probes, self._typed(probes.columns))
+        self._hot = None
+        is_small = fits_broadcast(table, growth)
+        if not is_small:
+            # Once written, the table has a true size, and no join has to compute it again.
+            table = materialize(table)
+            is_small = fits_broadcast(table)
+        if is_small:
+            table = F.broadcast(table)
+        elif probes is not None:
+            self._hot = HotKeys(probes)
         if self._hot:
-            table = self._hot.replicate(table, self._key).withColumnRenamed(SALT, "_lookup_salt")
-            self._key.append("_lookup_salt")
-        self._table = table.hint("merge")
+            table, key = self._hot.replicate(table, key), [*key, SALT]
+        self._table, self._key = _set_apart(table, key)
 
     def join(
-        self, facts: DataFrame, on: Sequence[Sql], how: str = "left", where: Sql = "true"
+        self, facts: DataFrame, on: Sequence[str], how: str = "left", where: Column | None = None
     ) -> DataFrame:
-        """Join facts whose ``on`` values equal the key; ``where`` may use columns of both sides."""
-        on = self._typed(on)
+        """Join facts whose ``on`` columns equal the key; ``where`` may use both sides' columns."""
         if self._hot:
             facts, on = self._hot.scatter(facts, on), [*on, SALT]
-        matches = [f"{value} = {name}" for value, name in zip(on, self._key)]
-        condition = F.expr(" AND ".join([*matches, f"({where})"]))
-        return facts.join(self._table, condition, how).drop(*self._key, SALT)
-
-    def _typed(self, values: Sequence[Sql]) -> list[Sql]:
-        """Equal numbers of different types hash differently, so both sides use the key's types."""
-        return [f"CAST({value} AS {type_})" for value, type_ in zip(values, self._key_types)]
+        return facts.join(self._table, _matching(on, self._key, where), how).drop(*self._key, SALT)
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", **size: int
+    facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a table with few rows per key."""
-    return Lookup(table, key, facts.select(*key), **size).join(facts, key, how)
+    return Lookup(table, key, facts.select(*key)).join(facts, key, how)
 
 
 def join_children(
@@ -155,30 +74,40 @@ def join_children(
     children: DataFrame,
     key: Sequence[str],
     how: str = "left",
-    where: Sql = "true",
+    where: Column | None = None,
 ) -> DataFrame:
     """Left or inner join of parents, few per key, to children, whose keys may be hot.
 
-    A parent that is repeated over shards can't tell whether another shard matched, so with hot
-    keys the childless parents come from an anti join on the key. ``where`` may therefore narrow
-    down a parent's children, but must leave it at least one.
+    Even children that are few enough to broadcast can multiply a parent beyond what one task
+    should write, so hot keys are always sharded. A parent that is repeated over shards can't tell
+    whether another shard matched, and the childless parents come from an anti join on the key.
+    ``where`` may therefore narrow down a parent's children, but must leave it at least one.
     """
-    child_key = [f"_child_{name}" for name in key]
-    children = children.withColumnsRenamed(dict(zip(key, child_key))).dropna(subset=child_key)
-    same_key = " AND ".join(f"{name} = _child_{name}" for name in key)
-    condition = F.expr(f"{same_key} AND ({where})")
-    if fits_broadcast(children):
-        return parents.join(F.broadcast(children), condition, how).drop(*child_key)
-    hot = HotKeys.measure(children, child_key)
+    children = children.dropna(subset=list(key))
+    hot = HotKeys(children.select(*key))
     if not hot:
-        return parents.join(children, condition, how).drop(*child_key)
-    shards = hot.scatter(children, child_key).withColumnRenamed(SALT, "_child_salt")
+        children, child_key = _set_apart(children, key)
+        return parents.join(children, _matching(key, child_key, where), how).drop(*child_key)
+
+    salted_key = [*key, SALT]
+    shards, shard_key = _set_apart(hot.scatter(children, key), salted_key)
     matched = (
         hot.replicate(parents, key)
-        .join(shards, [condition, F.expr(f"{SALT} = _child_salt")])
-        .drop(*child_key, SALT, "_child_salt")
+        .join(shards.hint("merge"), _matching(salted_key, shard_key, where))
+        .drop(*shard_key, SALT)
     )
     if how == "inner":
         return matched
-    childless = parents.join(children.select(*child_key).distinct(), F.expr(same_key), "left_anti")
+    childless = parents.join(children.select(*key).distinct(), list(key), "left_anti")
     return matched.unionByName(childless, allowMissingColumns=True)
+
+
+def _set_apart(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The rows with their key under names that can't be mistaken for the other side's."""
+    names = {name: f"_other_{name}" for name in key}
+    return rows.withColumnsRenamed(names), list(names.values())
+
+
+def _matching(left: Sequence[str], right: Sequence[str], where: Column | None) -> Column:
+    same_key = all_of(F.col(a) == F.col(b) for a, b in zip(left, right, strict=True))
+    return same_key if where is None else same_key & where

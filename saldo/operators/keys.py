@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from saldo.functions.sql import Sql, exprs, listed
+from saldo.functions import ColumnOrName
 from saldo.operators.joins import lookup_join
 
 _EXAMPLES_IN_ERROR = 5
@@ -19,25 +20,23 @@ class DuplicateKeyError(ValueError):
     """A key that must be unique occurs more than once."""
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[Sql], *extra: Sql) -> DataFrame:
+def keep_last(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], **extra: Column
+) -> DataFrame:
     """One whole row per key: the last in ascending ``order``, in which nulls come first.
 
     Null key values group together. The other columns break ties, so a rerun keeps the same row.
     ``extra`` are aggregates over all the key's rows, added as further columns.
     """
-    names = rows.columns
-    fields = [f"{value} AS _order_{n}" for n, value in enumerate(order)]
-    fields += [name for name in names if name not in key]
-    kept = rows.groupBy(*key).agg(*exprs(f"max(struct({listed(fields)})) AS _kept", *extra))
-    return kept.select(
-        *[name if name in key else f"_kept.{name}" for name in names],
-        *kept.columns[len(key) + 1 :],
-    )
+    others = [name for name in rows.columns if name not in key]
+    last = F.max(F.struct(F.struct(*order).alias("_order"), *others)).alias("_kept")
+    kept = rows.groupBy(*key).agg(last, *[value.alias(name) for name, value in extra.items()])
+    return kept.select(*[name if name in key else f"_kept.{name}" for name in rows.columns], *extra)
 
 
-def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def key_counts(rows: DataFrame, key: Sequence[ColumnOrName]) -> DataFrame:
     """Every key with its ``row_count``. Null key values group together."""
-    return rows.groupBy(*key).agg(*exprs("count(*) AS row_count"))
+    return rows.groupBy(*key).agg(F.count("*").alias("row_count"))
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -52,7 +51,7 @@ def duplicate_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def assert_unique(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise ``DuplicateKeyError``, with examples, if a key occurs more than once."""
-    examples = duplicate_keys(rows, key).take(_EXAMPLES_IN_ERROR)
-    if examples:
-        shown = "; ".join(str(row.asDict()) for row in examples)
-        raise DuplicateKeyError(f"the key ({listed(key)}) is not unique: {shown}")
+    worst = duplicate_keys(rows, key).orderBy(F.desc("row_count")).take(_EXAMPLES_IN_ERROR)
+    if worst:
+        shown = "; ".join(str(row.asDict()) for row in worst)
+        raise DuplicateKeyError(f"the key ({', '.join(key)}) is not unique: {shown}")

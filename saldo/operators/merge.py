@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from saldo.functions.sql import Sql, exprs, listed
+from saldo.functions import or_zero
 
 
 def upsert(
@@ -14,7 +15,7 @@ def upsert(
     changes: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    sets_column: Mapping[str, Sql] | None = None,
+    sets_column: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """The stored rows after applying the changes one by one in ascending ``order``.
 
@@ -26,32 +27,30 @@ def upsert(
     one row per key before the join, so a key that is sent over and over costs no more than others.
     """
     sets_column = sets_column or {}
-    offered = set(changes.columns) - set(key)
-    names = stored.columns
-    always = [name for name in names if name in offered and name not in sets_column]
-    sometimes = [name for name in names if name in offered and name in sets_column]
-
-    def last(columns: Sequence[str]) -> Sql:
-        position = [f"{name} AS _order_{name}" for name in order]
-        return f"max(struct({listed([*position, *columns])}))"
-
+    changed = [name for name in stored.columns if name in changes.columns and name not in key]
+    # The columns that every change has come from the same change, and share one aggregate.
+    source = {name: f"_last_{name}" if name in sets_column else "_last" for name in changed}
+    position = F.struct(*order).alias("_order")
     folded = changes.groupBy(*key).agg(
-        *exprs(
-            "count(*) AS lines_applied",
-            f"{last(always)} AS _last",
-            *[f"{last([c])} FILTER (WHERE {sets_column[c]}) AS _last_{c}" for c in sometimes],
-        )
+        F.count("*").alias("lines_applied"),
+        F.max(F.struct(position, *[c for c in changed if c not in sets_column])).alias("_last"),
+        *[
+            F.max(F.when(sets_column[name], F.struct(position, name))).alias(source[name])
+            for name in changed
+            if name in sets_column
+        ],
     )
-    source = dict.fromkeys(always, "_last") | {name: f"_last_{name}" for name in sometimes}
-    values = [
-        f"if({source[c]} IS NULL, {c}, {source[c]}.{c}) AS {c}" if c in source else c for c in names
-    ]
+
+    def merged(name: str) -> Column:
+        change = F.col(source[name])
+        return F.when(change.isNull(), F.col(name)).otherwise(change[name]).alias(name)
+
     return (
-        stored.selectExpr("*", "true AS was_stored")
+        stored.withColumn("was_stored", F.lit(True))
         .join(folded, list(key), "full")
-        .selectExpr(
-            *values,
-            "coalesce(lines_applied, 0) AS lines_applied",
-            "coalesce(was_stored, false) AS was_stored",
+        .select(
+            *[merged(name) if name in source else name for name in stored.columns],
+            or_zero("lines_applied").alias("lines_applied"),
+            F.isnotnull("was_stored").alias("was_stored"),
         )
     )

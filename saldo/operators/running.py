@@ -4,64 +4,66 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.functions.sql import Sql, exprs, listed
-from saldo.operators.joins import HotKeys
-from saldo.session import checkpoint
+from saldo.functions import or_zero
+from saldo.operators.skew import SHARDS, HotKeys
+from saldo.scratch import materialize
 
 
-def with_running_total(rows: DataFrame, key: str, order: Sequence[str], value: Sql) -> DataFrame:
+def with_running_total(rows: DataFrame, key: str, order: Sequence[str], value: Column) -> DataFrame:
     """Add ``row_no``, from 1, and ``running_total`` of a value, per key in ``order``, nulls last.
 
     A window would put all of a key's rows through one task. Hot keys are therefore cut into ranges
-    of the order; each range is summed alone and then shifted by the ranges before it.
+    of the order; each range is summed alone and then shifted by the ranges before it. Keys must
+    not be null.
     """
-    hot = HotKeys.measure(rows, [key])
+    hot = HotKeys(rows.select(key))
     if not hot:
         return _within(rows, [key], order, value)
-    cold = _within(rows.where(f"NOT {hot.holds([key])}"), [key], order, value)
-    total_type = dict(cold.dtypes)["running_total"]
+    marked = hot.marked(rows, [key])
+    cold = _within(marked.where(F.col(SHARDS) == 1).drop(SHARDS), [key], order, value)
 
-    # The input partition separates exact copies, which no column can. Range bounds come from a
-    # sample, so the ranges are checkpointed for both of their uses to see the same ones.
-    bounds = [F.asc_nulls_last(name) for name in (key, *order, "_origin")]
-    ranges = checkpoint(
-        rows.where(hot.holds([key]))
-        .selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(sum(hot.shards.values()), *bounds)
-        .selectExpr("* EXCEPT (_origin)", "spark_partition_id() AS _range")
+    # The input partition separates exact copies, which no column can. Spark picks range bounds
+    # anew for each job, so the ranges are written down for both of their uses to see the same.
+    ranges = materialize(
+        marked.where(F.col(SHARDS) > 1)
+        .withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(hot.shard_count, *map(F.asc_nulls_last, (key, *order, "_origin")))
+        .select(*rows.columns, F.spark_partition_id().alias("_range"))
     )
-    earlier = f"(PARTITION BY {key} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    total_type = cold.schema["running_total"].dataType
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy(key, "_range")
-        .agg(*exprs("count(*) AS _rows", f"sum({value}) AS _total"))
-        .selectExpr(
+        .agg(F.count("*").alias("_rows"), F.sum(value).alias("_total"))
+        .select(
             key,
             "_range",
-            f"coalesce(sum(_rows) OVER {earlier}, 0) AS _rows_before",
-            f"CAST(coalesce(sum(_total) OVER {earlier}, 0) AS {total_type}) AS _total_before",
+            or_zero(F.sum("_rows").over(earlier)).alias("_rows"),
+            or_zero(F.sum("_total").over(earlier)).cast(total_type).alias("_total"),
         )
     )
     # There is at most one offset per range and one more per hot key, whatever the row count.
     shifted = (
         _within(ranges, [key, "_range"], order, value)
         .join(F.broadcast(offsets), [key, "_range"])
-        .selectExpr(
+        .select(
             *rows.columns,
-            "row_no + _rows_before AS row_no",
-            f"CAST(running_total + _total_before AS {total_type}) AS running_total",
+            (F.col("row_no") + F.col("_rows")).alias("row_no"),
+            (F.col("running_total") + F.col("_total")).cast(total_type).alias("running_total"),
         )
     )
     return cold.unionByName(shifted)
 
 
-def _within(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Sql) -> DataFrame:
-    ordering = listed(f"{name} NULLS LAST" for name in order)
-    so_far = f"(PARTITION BY {listed(group)} ORDER BY {ordering} ROWS UNBOUNDED PRECEDING)"
-    return rows.selectExpr(
-        "*",
-        f"count(*) OVER {so_far} AS row_no",
-        f"coalesce(sum({value}) OVER {so_far}, 0) AS running_total",
+def _within(rows: DataFrame, group: list[str], order: Sequence[str], value: Column) -> DataFrame:
+    so_far = (
+        Window.partitionBy(*group)
+        .orderBy(*map(F.asc_nulls_last, order))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return rows.withColumns(
+        {"row_no": F.count("*").over(so_far), "running_total": or_zero(F.sum(value).over(so_far))}
     )

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from saldo.functions.sql import exprs
+from saldo.operators import stack
 from saldo.operators.joins import join_children, lookup_join
-from saldo.session import checkpoint, checkpoint_with
+from saldo.scratch import materialize
 
 
 def pairs_within_one_edit(rows: DataFrame, owner: str, group: str, text: str) -> DataFrame:
@@ -16,24 +17,24 @@ def pairs_within_one_edit(rows: DataFrame, owner: str, group: str, text: str) ->
     matched as distinct spellings, however many rows or owners share one, and by hash; the texts
     themselves are compared last, so a hash collision can't add a pair.
     """
-    holders = checkpoint(
+    holders = materialize(
         rows.select(owner, group, text)
         .toDF("owner", "grouped_by", "text")
         .dropna()
         .distinct()
-        .selectExpr("*", "xxhash64(grouped_by, text) AS spelling")
+        .withColumn("spelling", F.xxhash64("grouped_by", "text"))
     )
-    neighbours, found = checkpoint_with(_neighbouring_spellings(holders), "count(*) AS row_count")
-    one_side = lookup_join(holders, neighbours, ["spelling"], "inner", **found)
+    one_side = lookup_join(holders, _neighbouring_spellings(holders), ["spelling"], "inner")
     other_side = holders.toDF("other_owner", "other_group", "other_text", "other_spelling")
     return (
         join_children(one_side, other_side, ["other_spelling"], "inner")
         .where("if(spelling = other_spelling, owner < other_owner, owner != other_owner)")
         .where("grouped_by = other_group AND levenshtein(text, other_text, 1) >= 0")
         .groupBy(
-            *exprs("least(owner, other_owner) AS owner_a", "greatest(owner, other_owner) AS owner_b")
+            F.least("owner", "other_owner").alias("owner_a"),
+            F.greatest("owner", "other_owner").alias("owner_b"),
         )
-        .agg(*exprs("min(int(text != other_text)) AS distance"))
+        .agg(F.min((F.col("text") != F.col("other_text")).cast("int")).alias("distance"))
     )
 
 
@@ -41,19 +42,18 @@ def _neighbouring_spellings(holders: DataFrame) -> DataFrame:
     """Pairs of spellings one edit apart, and each spelling of several owners paired with itself.
 
     Two texts differ by a replacement if cutting the same position makes them equal, and by an
-    insertion if one with a position cut equals the other uncut (position 0). The texts that share
-    such a remainder are bounded by length times alphabet, not by the number of rows.
+    insertion if one with a position cut equals the other. Both are equi-joins in which every match
+    is an answer, so a group that holds a third of all texts costs no more than many small ones.
     """
     spellings = holders.groupBy("spelling", "grouped_by", "text").count()
-    remainder = "if(cut = 0, text, overlay(text, '', cut, 1))"
-    cuts = spellings.selectExpr("*", "explode(sequence(0, length(text))) AS cut").selectExpr(
-        f"xxhash64(grouped_by, {remainder}) AS remainder", "spelling", "cut"
+    remainder = F.xxhash64("grouped_by", F.overlay("text", F.lit(""), "cut", 1))
+    cuts = spellings.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("text")))).select(
+        "spelling", "cut", remainder.alias("remainder")
     )
-    edited = (
-        cuts.hint("merge")
-        .join(cuts.toDF("remainder", "other_spelling", "other_cut"), "remainder")
-        .where("spelling < other_spelling AND (cut = other_cut OR cut = 0 OR other_cut = 0)")
-        .select("spelling", "other_spelling")
-    )
-    shared = spellings.where("count > 1").selectExpr("spelling", "spelling AS other_spelling")
-    return edited.distinct().unionByName(shared)
+    # The optimizer doesn't see that cutting multiplies the rows, and might broadcast them.
+    other_cuts = cuts.withColumnRenamed("spelling", "other_spelling").hint("merge")
+    replaced = cuts.join(other_cuts, ["remainder", "cut"]).where("spelling < other_spelling")
+    inserted = spellings.join(other_cuts, F.col("spelling") == F.col("remainder"))
+    shared = spellings.where("count > 1").withColumn("other_spelling", F.col("spelling"))
+    pairs = (found.select("spelling", "other_spelling") for found in (replaced, inserted, shared))
+    return stack(pairs).distinct()

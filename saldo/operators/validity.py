@@ -11,9 +11,10 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from saldo.functions.sql import Sql, listed, literal
+from saldo.functions import ColumnOrName, or_zero
 from saldo.operators.joins import Lookup
 from saldo.operators.keys import keep_last
 from saldo.periods import Period
@@ -21,6 +22,8 @@ from saldo.periods import Period
 # The days of a block are the bits of a bigint, clear of its sign.
 BLOCK_DAYS = 62
 
+_EPOCH = date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class Validity:
@@ -30,82 +33,93 @@ class Validity:
     start: str
     end: str
 
-    def overlaps(self, period: Period) -> Sql:
-        """A condition: the version starts by the period's last day and ends on or after its first."""
-        ends_in_time = f"{self.end} IS NULL OR {self.end} >= {literal(period.first)}"
-        return f"({self.start} <= {literal(period.last)} AND ({ends_in_time}))"
+    def overlaps(self, period: Period) -> Column:
+        """A condition: the version starts by the period's end and doesn't end before its start."""
+        end = F.col(self.end)
+        return (F.col(self.start) <= period.last) & (end.isNull() | (end >= period.first))
 
 
 def in_force_on(versions: DataFrame, validity: Validity, day: date) -> DataFrame:
     """Each key's version in force on one day, and ``covering_versions``, how many cover it."""
     covering = versions.where(validity.overlaps(Period(day, day)))
-    return keep_last(covering, [validity.key], [validity.start], "count(*) AS covering_versions")
+    return keep_last(covering, [validity.key], [validity.start], covering_versions=F.count("*"))
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The days that occur in a column, in order. The calendar bounds their number."""
-    return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
 class DayBlocks:
     """Cuts the calendar into blocks and writes a set of days within a block as a bit mask.
 
     Unions and differences of date ranges then are bit operations, and a range join becomes an
-    equi-join on the block. Only blocks that hold one of the given days are produced, so a stray
-    date centuries away costs one more block.
+    equi-join on the block. Masks stop at the first and last of the given days, and only blocks
+    that hold one of them are produced, so a stray date centuries away costs one more block.
     """
 
     def __init__(self, days: Collection[date]) -> None:
-        days = days or [date(1970, 1, 1)]
-        self._span = Period(min(days), max(days))
-        self.numbers = sorted({(day - self._span.first).days // BLOCK_DAYS for day in days})
+        serials = [(day - _EPOCH).days for day in days] or [0]
+        self._origin = min(serials)
+        self._last_offset = max(serials) - self._origin
+        self.numbers = sorted({(serial - self._origin) // BLOCK_DAYS for serial in serials})
 
-    def block_of(self, day: Sql) -> Sql:
+    def block_of(self, day: str) -> Column:
         """The number of a day's block."""
-        return f"CAST(floor({self._offset(day)} / {BLOCK_DAYS}) AS int)"
+        return F.floor(self._offset(day) / BLOCK_DAYS).cast("int")
 
-    def holds(self, mask: Sql, day: Sql) -> Sql:
+    def holds(self, mask: str, day: str) -> Column:
         """A condition: the mask of the day's block has that day."""
-        return f"getbit({mask}, pmod({self._offset(day)}, {BLOCK_DAYS})) = 1"
+        return F.getbit(mask, F.pmod(self._offset(day), F.lit(BLOCK_DAYS))) == 1
 
     def covered(self, versions: DataFrame, validity: Validity) -> DataFrame:
         """One row per version and ``block`` it touches, with the mask ``days`` that it covers."""
-        block_start = f"block * {BLOCK_DAYS}"
-        end = f"least({validity.end}, {literal(self._span.last)})"
-        low = f"greatest({self._offset(validity.start)} - {block_start}, 0)"
-        high = f"least({self._offset(end)} - {block_start}, {BLOCK_DAYS - 1})"
+        block_start = F.col("block") * BLOCK_DAYS
+        end = F.least(self._offset(validity.end), F.lit(self._last_offset))
+        bits = {
+            "_low": F.greatest(self._offset(validity.start) - block_start, F.lit(0)),
+            "_high": F.least(end - block_start, F.lit(BLOCK_DAYS - 1)),
+        }
         return (
-            versions.where(f"{validity.key} IS NOT NULL AND {validity.overlaps(self._span)}")
-            .selectExpr("*", f"explode({literal(self.numbers)}) AS block")
-            .where(f"{low} <= {high}")
-            .selectExpr("*", f"shiftleft(2L, {high}) - shiftleft(1L, {low}) AS days")
+            versions.where(F.isnotnull(validity.key) & F.isnotnull(validity.start))
+            .withColumn("block", F.explode(F.lit(self.numbers)))
+            .withColumns(bits)
+            .where("_low <= _high")
+            .withColumn("days", F.expr("shiftleft(2L, _high) - shiftleft(1L, _low)"))
+            .drop(*bits)
         )
 
-    def in_force(self, versions: DataFrame, validity: Validity, *columns: Sql) -> DataFrame:
+    def in_force(
+        self, versions: DataFrame, validity: Validity, *columns: ColumnOrName
+    ) -> DataFrame:
         """Key, ``block``, ``days`` and columns of each version, less the days of later versions.
 
         A key's masks are disjoint, so it has at most one row per day of a block.
         """
-        taken = f"""bit_or(days) OVER (
-            PARTITION BY {validity.key}, block ORDER BY {validity.start} DESC
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        later = (
+            Window.partitionBy(validity.key, "block")
+            .orderBy(F.desc(validity.start))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        own_days = F.col("days").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("days").over(later))))
         return (
             self.covered(versions, validity)
-            .selectExpr(validity.key, "block", f"days & ~coalesce({taken}, 0) AS days", *columns)
+            .select(validity.key, "block", own_days.alias("days"), *columns)
             .where("days != 0")
         )
 
     def each_day(self, masks: DataFrame, name: str) -> DataFrame:
         """Replace ``block`` and ``days`` by one row for each of those days."""
-        day = f"date_add({literal(self._span.first)}, block * {BLOCK_DAYS} + _bit)"
+        serial = self._origin + F.col("block") * BLOCK_DAYS + F.col("_bit")
         return (
-            masks.selectExpr("*", f"explode(sequence(0, {BLOCK_DAYS - 1})) AS _bit")
-            .where("getbit(days, _bit) = 1")
-            .selectExpr(f"{day} AS {name}", "* EXCEPT (block, days, _bit)")
+            masks.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
+            .where(F.getbit("days", "_bit") == 1)
+            .withColumn(name, F.date_from_unix_date(serial))
+            .drop("block", "days", "_bit")
         )
 
-    def _offset(self, day: Sql) -> Sql:
-        return f"datediff({day}, {literal(self._span.first)})"
+    def _offset(self, day: str) -> Column:
+        return F.unix_date(day) - self._origin
 
 
 def join_in_force(
@@ -113,32 +127,35 @@ def join_in_force(
     versions: DataFrame,
     validity: Validity,
     day: str,
-    columns: Sequence[Sql],
+    columns: Sequence[ColumnOrName],
     *,
     days: Collection[date] | None = None,
     prefixes: Sequence[str] = ("",),
+    once_a_day: bool = False,
 ) -> DataFrame:
     """Add to each fact the ``columns`` of its key's version in force on its ``day``, or nulls.
 
     Facts are neither lost nor multiplied, and each is compared with one block's versions, however
-    long its key's history is. ``days`` are the days that facts can have; if not given, they are
-    read from the facts. With several ``prefixes`` a fact has one key column for each, such as
-    ``credit_`` + key, and gets the columns once for each under the same prefix.
+    long its key's history is.
+
+    Args:
+        days: The days that facts can have. If not given, they are read from the facts.
+        prefixes: For facts with several keys, such as ``credit_`` + key and ``debet_`` + key. The
+            columns are added once for each, under the same prefix.
+        once_a_day: The facts have one row per key and day at most, so no key can be hot.
     """
     blocks = DayBlocks(distinct_days(facts, day) if days is None else days)
     timeline = blocks.in_force(versions, validity, *columns)
     added = [name for name in timeline.columns if name not in (validity.key, "block", "days")]
+    facts = facts.withColumn("_block", blocks.block_of(day))
     keys = [prefix + validity.key for prefix in prefixes]
-    block = blocks.block_of(day)
-    probes = facts.selectExpr(f"explode(array({listed(keys)})) AS key", f"{block} AS block")
     lookup = Lookup(
         timeline.withColumnRenamed("days", "_days"),
         [validity.key, "block"],
-        probes,
+        probes=None if once_a_day else facts.select(F.explode(F.array(*keys)), "_block"),
         growth=len(blocks.numbers),
     )
-    for prefix, key in zip(prefixes, keys):
-        facts = lookup.join(facts, [key, block], where=blocks.holds("_days", day)).drop("_days")
-        if prefix:
-            facts = facts.withColumnsRenamed({name: prefix + name for name in added})
-    return facts
+    for prefix, key in zip(prefixes, keys, strict=True):
+        found = lookup.join(facts, [key, "_block"], where=blocks.holds("_days", day))
+        facts = found.drop("_days").withColumnsRenamed({name: prefix + name for name in added})
+    return facts.drop("_block")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from saldo.functions.sql import Sql, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ONE_DAY = timedelta(days=1)
 
@@ -24,11 +26,19 @@ class Period:
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"
 
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
     @classmethod
     def year(cls, year: int) -> Period:
         """A calendar year."""
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    @classmethod
+    def spanning(cls, days: Collection[date]) -> Period:
+        """From the earliest of some days to the latest."""
+        return cls(min(days), max(days))
+
     @classmethod
     def reported_on(cls, report_date: date) -> Period:
         """From the first of the month before the report date's month to the day before it.
@@ -48,6 +58,6 @@ class Period:
         """Every day of the period, in order."""
         return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
 
-    def contains(self, day: Sql) -> Sql:
-        """A condition: the day lies in the period."""
-        return f"({day} BETWEEN {literal(self.first)} AND {literal(self.last)})"
+    def covers(self, column: str) -> Column:
+        """A condition: the column's day lies in the period."""
+        return F.col(column).between(self.first, self.last)

@@ -1 +1 @@
-"""Business rules as functions from DataFrames to a DataFrame. They change no table."""
+"""The bank's computations, as functions from DataFrames to DataFrames. They publish nothing."""

@@ -9,34 +9,25 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from saldo.functions.accounts import debit_sign, ledger_account_of
-from saldo.functions.money import as_money, in_rubles, rate_or_par
-from saldo.functions.sql import exprs, literal
+from saldo.functions import or_zero
+from saldo.functions.accounts import is_active, is_ruble, ledger_account, signed_movement
+from saldo.functions.money import MONEY, in_rubles
+from saldo.operators import stack
 from saldo.periods import Period
 from saldo.plans.turnover import ACCOUNT_VERSIONS, with_day_rate
 
-BALANCE_COLUMNS = ("on_date", "account_rk", "balance_out", "balance_out_rub")
-
-_VERSION_COLUMNS = {
-    "sign": debit_sign("char_type"),
-    "char_type": "char_type",
-    "ledger_account": ledger_account_of("account_number"),
-    "currency_rk": "currency_rk",
-    "currency_code": "currency_code",
-}
-_AMOUNT_COLUMNS = ("net", "net_rub", "debet_amount_rub", "credit_amount_rub")
+BALANCES = ("balance_out", "balance_out_rub")
 
 
 def opening_balances(source_balances: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     """The source system's balances of a day as mart rows, converted at that day's rate or at 1."""
-    balances = source_balances.where(f"on_date = {literal(day)}")
-    return with_day_rate(balances, rates, "on_date").selectExpr(
-        "on_date",
-        "account_rk",
-        "balance_out",
-        f"{in_rubles('balance_out', rate_or_par('rate'))} AS balance_out_rub",
+    balances = source_balances.where(F.col("on_date") == day)
+    in_rub = in_rubles("balance_out", "rate").alias("balance_out_rub")
+    return with_day_rate(balances, rates, "on_date").select(
+        "on_date", "account_rk", "balance_out", in_rub
     )
 
 
@@ -51,8 +42,8 @@ def account_days(
     """One row per account and day of the period on which it has a version in force.
 
     A row has the day's ``balance_out`` and ``balance_out_rub``, its ruble turnover, and the
-    version's ``char_type``, ``ledger_account`` and currency; unused ones cost nothing. ``opening``
-    holds the balances of the day before the period.
+    version's ``char_type``, ``ledger_account``, ``currency_rk`` and ``is_rub``; unused ones cost
+    nothing. ``opening`` holds the balances of the day before the period.
 
     A day without a version has no row, so the next one restarts from 0. A type that is neither
     active nor passive sets the balance to 0, unless ``unknown_is_passive``.
@@ -71,26 +62,19 @@ def daily_balances(
 ) -> DataFrame:
     """The balance mart's rows for the period; see ``account_days``."""
     days = account_days(accounts, turnover, opening, period, unknown_is_passive=unknown_is_passive)
-    return days.select(*BALANCE_COLUMNS)
+    return days.select("on_date", "account_rk", *BALANCES)
 
 
 def unknown_type_impact(
     accounts: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period
 ) -> DataFrame:
     """The days on which it matters whether unknown types reset a balance or count as passive."""
-    days = _carry_forward(_movements(accounts, turnover, opening, period), False)
+    days = _carry_forward(_movements(accounts, turnover, opening, period), unknown_is_passive=False)
+    passive_balances = [f"passive_{name}" for name in BALANCES]
     return (
-        _carry_forward(days, True, "passive_")
+        _carry_forward(days, unknown_is_passive=True, prefix="passive_")
         .where("balance_out != passive_balance_out OR balance_out_rub != passive_balance_out_rub")
-        .select(
-            "on_date",
-            "account_rk",
-            "char_type",
-            "balance_out",
-            "balance_out_rub",
-            "passive_balance_out",
-            "passive_balance_out_rub",
-        )
+        .select("on_date", "account_rk", "char_type", *BALANCES, *passive_balances)
     )
 
 
@@ -102,38 +86,42 @@ def _movements(
     Versions are spread into days only after the shuffle, so the largest intermediate result never
     crosses the network. An account's rows are bounded by the calendar, however busy it is.
     """
-    versions = accounts.where(ACCOUNT_VERSIONS.overlaps(period)).selectExpr(
+    version_columns = {
+        "is_active": is_active(),
+        "char_type": F.col("char_type"),
+        "ledger_account": ledger_account(),
+        "currency_rk": F.col("currency_rk"),
+        "is_rub": is_ruble(),
+    }
+    versions = accounts.where(ACCOUNT_VERSIONS.overlaps(period)).select(
         "account_rk",
-        f"greatest(data_actual_date, {literal(period.first)}) AS first_day",
-        f"least(data_actual_end_date, {literal(period.last)}) AS last_day",
+        F.greatest("data_actual_date", F.lit(period.first)).alias("first_day"),
+        F.least("data_actual_end_date", F.lit(period.last)).alias("last_day"),
         "data_actual_date",
-        *[f"{value} AS {name}" for name, value in _VERSION_COLUMNS.items()],
+        *[value.alias(name) for name, value in version_columns.items()],
     )
     one_day = ("account_rk", "on_date AS first_day", "on_date AS last_day")
-    moved = turnover.where(period.contains("on_date")).selectExpr(
+    moved = turnover.where(period.covers("on_date")).selectExpr(
         *one_day,
         "debet_amount - credit_amount AS net",
         "debet_amount_rub - credit_amount_rub AS net_rub",
         "debet_amount_rub",
         "credit_amount_rub",
     )
-    opened = opening.where(f"on_date = {literal(period.eve)}").selectExpr(
+    opened = opening.where(F.col("on_date") == period.eve).selectExpr(
         *one_day, "balance_out AS net", "balance_out_rub AS net_rub"
     )
+    amounts = ("net", "net_rub", "debet_amount_rub", "credit_amount_rub")
     return (
-        versions.where("first_day <= last_day")
-        .unionByName(moved, allowMissingColumns=True)
-        .unionByName(opened, allowMissingColumns=True)
+        stack([versions.where("first_day <= last_day"), moved, opened])
         .repartition("account_rk")
-        .selectExpr("*", "explode(sequence(first_day, last_day)) AS on_date")
+        .withColumn("on_date", F.explode(F.sequence("first_day", "last_day")))
         .groupBy("account_rk", "on_date")
         .agg(
-            *exprs(
-                f"on_date = {literal(period.eve)} AS is_opening",
-                "count(data_actual_date) > 0 AS is_valid",
-                *[f"max_by({name}, data_actual_date) AS {name}" for name in _VERSION_COLUMNS],
-                *[f"coalesce(max({name}), 0) AS {name}" for name in _AMOUNT_COLUMNS],
-            )
+            (F.col("on_date") == period.eve).alias("is_opening"),
+            (F.count("data_actual_date") > 0).alias("is_valid"),
+            *[F.max_by(name, "data_actual_date").alias(name) for name in version_columns],
+            *[or_zero(F.max(name)).alias(name) for name in amounts],
         )
         .where("is_opening OR is_valid")
     )
@@ -145,17 +133,15 @@ def _carry_forward(days: DataFrame, unknown_is_passive: bool, prefix: str = "")
     Within such a run the date and the count of carrying days rise together, so their difference
     names the run. A gap or a day of unknown type raises only the date, which starts a new one.
     """
-    direction = f"if(is_opening, 1Y, {'coalesce(sign, -1Y)' if unknown_is_passive else 'sign'})"
-    so_far = "OVER (PARTITION BY account_rk{} ORDER BY on_date ROWS UNBOUNDED PRECEDING)"
-
-    def balance(net: str) -> str:
-        signed = f"CASE {direction} WHEN 1 THEN {net} WHEN -1 THEN -{net} ELSE 0 END"
-        return as_money(f"sum({signed}) {so_far.format(', run')}")
-
-    return days.selectExpr(
-        "*", f"unix_date(on_date) - count({direction}) {so_far.format('')} AS run"
-    ).selectExpr(
-        "* EXCEPT (run)",
-        f"{balance('net')} AS {prefix}balance_out",
-        f"{balance('net_rub')} AS {prefix}balance_out_rub",
-    )
+    adds_net = F.col("is_opening") | F.col("is_active")
+    if unknown_is_passive:
+        adds_net = F.coalesce(adds_net, F.lit(False))
+    so_far = Window.orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_account, in_run = so_far.partitionBy("account_rk"), so_far.partitionBy("account_rk", "run")
+
+    def balance(net: str) -> Column:
+        return or_zero(F.sum(signed_movement(adds_net, F.col(net))).over(in_run)).cast(MONEY)
+
+    balances = {prefix + name: balance(net) for name, net in zip(BALANCES, ("net", "net_rub"))}
+    run = F.unix_date("on_date") - F.count(adds_net).over(in_account)
+    return days.withColumn("run", run).withColumns(balances).drop("run")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from saldo.functions.sql import Sql, exprs, literal
 from saldo.operators.keys import keep_last, key_counts
 from saldo.operators.similarity import pairs_within_one_edit
 from saldo.operators.validity import Validity
@@ -13,9 +13,13 @@ from saldo.schemas import CLIENTS, OPEN_END
 CLIENT_VERSIONS = Validity("client_rk", "effective_from_date", "effective_to_date")
 
 
-def deduplicate(clients: DataFrame, *extra: Sql) -> DataFrame:
-    """One whole row per key: the one that ends last, a null end being later than any date."""
-    return keep_last(clients, CLIENTS.key, ["effective_to_date IS NULL", "effective_to_date"], *extra)
+def deduplicate(clients: DataFrame, **extra: Column) -> DataFrame:
+    """One whole row per key: the one that ends last, a null end being later than any date.
+
+    ``extra`` are aggregates over all the key's rows, as for ``keep_last``.
+    """
+    end = CLIENT_VERSIONS.end
+    return keep_last(clients, CLIENTS.key, [F.isnull(end), end], **extra)
 
 
 def repeated_keys(clients: DataFrame) -> DataFrame:
@@ -23,33 +27,36 @@ def repeated_keys(clients: DataFrame) -> DataFrame:
     return (
         key_counts(clients, clients.columns)
         .groupBy(*CLIENTS.key)
-        .agg(*exprs("sum(row_count) AS row_count", "count(*) AS distinct_rows"))
+        .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("distinct_rows"))
         .where("row_count > 1")
     )
 
 
 def repaired_history(clients: DataFrame) -> DataFrame:
-    """Each dated version with the end that makes it meet the next one, and what was wrong."""
-    versions = clients.where("effective_from_date IS NOT NULL").select(
-        *CLIENTS.key, "effective_to_date"
+    """Each dated version with the end that makes it meet the next one, and what was wrong.
+
+    Repeats are folded first, which bounds a client's window by the calendar.
+    """
+    start, end, due = F.col(CLIENT_VERSIONS.start), F.col(CLIENT_VERSIONS.end), F.col("due")
+    next_start = F.lead(start).over(Window.partitionBy("client_rk").orderBy(start))
+    finding = (
+        F.when(due.isNull(), "last")
+        .when(end == due, "ok")
+        .when(end < due, "gap")
+        .otherwise("overlap")
     )
-    next_start = "lead(effective_from_date) OVER (PARTITION BY client_rk ORDER BY effective_from_date)"
     return (
-        deduplicate(versions)
-        .selectExpr("*", f"{next_start} - 1 AS due")
-        .selectExpr(
-            "* EXCEPT (due)",
-            f"coalesce(due, effective_to_date, {literal(OPEN_END)}) AS repaired_to_date",
-            """CASE WHEN due IS NULL THEN 'last' WHEN effective_to_date = due THEN 'ok'
-                WHEN effective_to_date < due THEN 'gap' ELSE 'overlap' END AS finding""",
-        )
+        deduplicate(clients.where(start.isNotNull()).select("client_rk", start, end))
+        .withColumn("due", next_start - 1)
+        .withColumn("repaired_to_date", F.coalesce(due, end, F.lit(OPEN_END)))
+        .withColumn("finding", finding)
+        .drop("due")
     )
 
 
 def lookalike_pairs(clients: DataFrame) -> DataFrame:
     """Clients born on one day whose names, without case and spaces, are at most one edit apart."""
-    names = clients.selectExpr(
-        "client_rk", "birth_date", "replace(lower(client_name), ' ', '') AS name"
-    ).where("name != ''")
+    name = F.replace(F.lower("client_name"), F.lit(" "))
+    names = clients.withColumn("name", name).where("name != ''")
     pairs = pairs_within_one_edit(names, "client_rk", "birth_date", "name")
     return pairs.toDF("client_rk_a", "client_rk_b", "name_distance")

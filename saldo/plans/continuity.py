@@ -6,47 +6,45 @@ row, both being known. The repair trusts closing sums and never changes them, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from saldo.functions.money import as_total, total_sum
-from saldo.functions.sql import exprs, literal
+from saldo.functions import or_zero
+from saldo.functions.money import TOTAL, total_sum
 from saldo.operators.joins import join_children, lookup_join
 from saldo.operators.keys import key_counts
 from saldo.periods import Period
-from saldo.schemas import DAILY_SUMS
+from saldo.schemas import CLIENT_BALANCE_MART, DAILY_SUMS
 
+# The name that the mart shows for a currency which the dictionary doesn't name.
 UNKNOWN_CURRENCY = "-1"
 
-_BY_DAY = "OVER (PARTITION BY account_rk ORDER BY effective_date)"
-_IS_BREAK = "account_in_sum != prev_account_out_sum"
-
 
 def with_neighbours(sums: DataFrame) -> DataFrame:
     """Each distinct row with its ``row_count`` and the account's previous and next row.
 
-    Copies are combined before any shuffle, which bounds an account's window by the calendar.
+    ``difference`` is the opening sum less the previous closing sum. Copies are combined before any
+    shuffle, which bounds an account's window by the calendar.
     """
-    return key_counts(sums, list(DAILY_SUMS.columns)).selectExpr(
-        "*",
-        f"lag(effective_date) {_BY_DAY} AS prev_date",
-        f"lag(account_out_sum) {_BY_DAY} AS prev_account_out_sum",
-        f"lead(effective_date) {_BY_DAY} AS next_date",
-        f"lead(account_in_sum) {_BY_DAY} AS next_account_in_sum",
+    by_day = Window.partitionBy("account_rk").orderBy("effective_date")
+    neighbours = {
+        "prev_date": F.lag("effective_date").over(by_day),
+        "prev_account_out_sum": F.lag("account_out_sum").over(by_day),
+        "next_date": F.lead("effective_date").over(by_day),
+        "next_account_in_sum": F.lead("account_in_sum").over(by_day),
+    }
+    difference = F.col("account_in_sum") - F.col("prev_account_out_sum")
+    return (
+        key_counts(sums, list(DAILY_SUMS.columns))
+        .withColumns(neighbours)
+        .withColumns({"difference": difference.cast(TOTAL), "is_break": or_zero(difference) != 0})
     )
 
 
 def breaks(sums: DataFrame) -> DataFrame:
     """The broken rows, each with the earlier row's date and closing sum and the difference."""
-    return (
-        with_neighbours(sums)
-        .where(_IS_BREAK)
-        .selectExpr(
-            *DAILY_SUMS.columns,
-            "prev_date",
-            "prev_account_out_sum",
-            f"{as_total('account_in_sum - prev_account_out_sum')} AS difference",
-        )
-    )
+    broken = with_neighbours(sums).where("is_break")
+    return broken.select(*DAILY_SUMS.columns, "prev_date", "prev_account_out_sum", "difference")
 
 
 def opening_corrections(sums: DataFrame) -> DataFrame:
@@ -87,13 +85,13 @@ def candidate_corrections(sums: DataFrame) -> DataFrame:
 
 
 def corrected_sums(sums: DataFrame) -> DataFrame:
-    """Every distinct row with its opening sum repaired, ``was_corrected`` and the ``correction``."""
+    """Every distinct row with its opening sum repaired, ``was_corrected`` and ``correction``."""
     return with_neighbours(sums).selectExpr(
         *DAILY_SUMS.key,
-        f"if({_IS_BREAK}, prev_account_out_sum, account_in_sum) AS account_in_sum",
+        "if(is_break, prev_account_out_sum, account_in_sum) AS account_in_sum",
         "account_out_sum",
-        f"coalesce({_IS_BREAK}, false) AS was_corrected",
-        "coalesce(prev_account_out_sum - account_in_sum, 0) AS correction",
+        "is_break AS was_corrected",
+        "-difference AS correction",
     )
 
 
@@ -103,36 +101,22 @@ def summary(sums: DataFrame) -> DataFrame:
         with_neighbours(sums)
         .groupBy("account_rk")
         .agg(
-            *exprs(
-                f"count_if({_IS_BREAK}) AS breaks",
-                "sum(row_count) AS records",
-                "min(effective_date) AS min_date",
-                "max(effective_date) AS max_date",
-            )
+            F.count_if("is_break").alias("breaks"),
+            F.sum("row_count").alias("records"),
+            F.min("effective_date").alias("min_date"),
+            F.max("effective_date").alias("max_date"),
         )
     )
-    return by_account.selectExpr(
-        "coalesce(sum(breaks), 0) AS total_inconsistencies",
-        "count_if(breaks > 0) AS affected_accounts",
-        "coalesce(sum(records), 0) AS total_records",
-        "count(*) AS unique_accounts",
-        "min(min_date) AS min_date",
-        "max(max_date) AS max_date",
+    return by_account.agg(
+        or_zero(F.sum("breaks")).alias("total_inconsistencies"),
+        F.count_if(F.col("breaks") > 0).alias("affected_accounts"),
+        or_zero(F.sum("records")).alias("total_records"),
+        F.count("*").alias("unique_accounts"),
+        F.min("min_date").alias("min_date"),
+        F.max("max_date").alias("max_date"),
     )
 
 
-def verification(sums: DataFrame, mart: DataFrame) -> DataFrame:
-    """One row: the breaks of the original sums beside the ``summary`` of the rebuilt mart."""
-    before = summary(sums).select("total_inconsistencies", "affected_accounts")
-    after = (
-        summary(mart)
-        .drop("affected_accounts")
-        .withColumnRenamed("total_inconsistencies", "remaining_inconsistencies")
-    )
-    both = before.unionByName(after, allowMissingColumns=True)
-    return both.selectExpr(*[f"max({name}) AS {name}" for name in both.columns])
-
-
 def client_balance_mart(sums: DataFrame, accounts: DataFrame, currencies: DataFrame) -> DataFrame:
     """Distinct daily sums with each row of their account and each name of its currency.
 
@@ -140,28 +124,21 @@ def client_balance_mart(sums: DataFrame, accounts: DataFrame, currencies: DataFr
     """
     names = currencies.select("currency_cd", "currency_name")
     named = lookup_join(accounts, names, ["currency_cd"]).drop("currency_cd")
-    return join_children(sums, named, ["account_rk"], "inner").selectExpr(
-        "account_rk",
-        f"coalesce(currency_name, {literal(UNKNOWN_CURRENCY)}) AS currency_name",
-        "department_rk",
-        "effective_date",
-        "account_in_sum",
-        "account_out_sum",
+    return (
+        join_children(sums, named, ["account_rk"], "inner")
+        .fillna({"currency_name": UNKNOWN_CURRENCY})
+        .select(*CLIENT_BALANCE_MART.columns)
     )
 
 
 def calendar_filled(sums: DataFrame, period: Period) -> DataFrame:
     """The period's days between each account's first and last row, gaps carrying the last close."""
-    until = "coalesce(next_date - 1, effective_date)"
+    first_day = F.greatest("effective_date", F.lit(period.first))
+    last_day = F.least(F.coalesce(F.col("next_date") - 1, "effective_date"), F.lit(period.last))
     return (
         with_neighbours(sums)
-        .selectExpr(
-            "*",
-            f"greatest(effective_date, {literal(period.first)}) AS first_day",
-            f"least({until}, {literal(period.last)}) AS last_day",
-        )
-        .where("first_day <= last_day")
-        .selectExpr("*", "explode(sequence(first_day, last_day)) AS day")
+        .where(first_day <= last_day)
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
         .selectExpr(
             "account_rk",
             "day AS effective_date",
@@ -179,12 +156,10 @@ def department_positions(sums: DataFrame, accounts: DataFrame) -> DataFrame:
         join_children(corrected_sums(sums), accounts.distinct(), ["account_rk"], "inner")
         .groupBy("effective_date", "department_rk", "currency_cd")
         .agg(
-            *exprs(
-                "count(*) AS account_count",
-                "count_if(was_corrected) AS corrected_count",
-                f"{total_sum('account_in_sum')} AS opening_total",
-                f"{total_sum('account_out_sum')} AS closing_total",
-                f"{total_sum('correction')} AS correction_total",
-            )
+            F.count("*").alias("account_count"),
+            F.count_if("was_corrected").alias("corrected_count"),
+            total_sum("account_in_sum").alias("opening_total"),
+            total_sum("account_out_sum").alias("closing_total"),
+            total_sum("correction").alias("correction_total"),
         )
     )

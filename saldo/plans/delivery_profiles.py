@@ -5,89 +5,84 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from saldo.functions.money import as_total, total_sum
-from saldo.functions.parsing import dotted_date, is_date_name, iso_date, parse_number
-from saldo.functions.sql import exprs, literal
-from saldo.schemas import Feed
-from saldo.sources.deliveries import (
-    FILE,
-    IS_DATA_LINE,
-    for_feed,
-    lines_of,
-    named_fields,
-    read_headers,
+from saldo.functions import any_of
+from saldo.functions.money import TOTAL, total_sum
+from saldo.functions.parsing import (
+    dotted_date,
+    is_date_name,
+    is_decimal_type,
+    iso_date,
+    parse_number,
 )
+from saldo.schemas import Feed
+from saldo.sources.deliveries import for_feed, lines_of
+from saldo.sources.lines import DELIVERED_FILE, is_data_line, named_fields, read_headers
 
 
 def header_drift(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Each file with a usable header: its dialect and how its names depart from its feed's."""
-    lines = lines_of(lines, feeds)
+    lines = lines_of(lines, *feeds)
     expected = for_feed({feed: list(feed.columns) for feed in feeds})
-    sizes = lines.groupBy(*FILE).agg(*exprs(f"count_if({IS_DATA_LINE}) AS data_lines"))
+    given = F.array_compact("names")
+    sizes = lines.groupBy(*DELIVERED_FILE).agg(F.count_if(is_data_line()).alias("data_lines"))
     return (
         read_headers(lines)
         .where("names IS NOT NULL")
-        .join(sizes, list(FILE))
-        .selectExpr(
-            *FILE,
+        .join(sizes, list(DELIVERED_FILE))
+        .select(
+            *DELIVERED_FILE,
             "separator",
             "has_bom",
-            "size(names) AS column_count",
+            F.array_size("names").alias("column_count"),
             "data_lines",
-            f"sort_array(array_except({expected}, names)) AS missing_columns",
-            f"sort_array(array_except(array_compact(names), {expected})) AS unknown_columns",
+            F.sort_array(F.array_except(expected, given)).alias("missing_columns"),
+            F.sort_array(F.array_except(given, expected)).alias("unknown_columns"),
         )
     )
 
 
 def date_profile(lines: DataFrame) -> DataFrame:
     """Per file and date column: how its values are spelled, and the span of the valid ones."""
+    text, day = F.col("field_value"), F.coalesce("iso", "dotted")
     return (
         named_fields(lines)
-        .where(is_date_name("column_name"))
-        .selectExpr(
-            "*", f"{iso_date('field_value')} AS iso", f"{dotted_date('field_value')} AS dotted"
-        )
-        .groupBy(*FILE, "column_name")
+        .where(is_date_name(F.col("column_name")))
+        .withColumns({"iso": iso_date(text), "dotted": dotted_date(text)})
+        .groupBy(*DELIVERED_FILE, "column_name")
         .agg(
-            *exprs(
-                "count(iso) AS iso_count",
-                "count(dotted) AS dotted_count",
-                "count(*) - count(field_value) AS empty_count",
-                "count(field_value) - count(iso) - count(dotted) AS invalid_count",
-                "min(coalesce(iso, dotted)) AS min_date",
-                "max(coalesce(iso, dotted)) AS max_date",
-            )
+            F.count("iso").alias("iso_count"),
+            F.count("dotted").alias("dotted_count"),
+            F.count_if(text.isNull()).alias("empty_count"),
+            (F.count(text) - F.count(day)).alias("invalid_count"),
+            F.min(day).alias("min_date"),
+            F.max(day).alias("max_date"),
         )
     )
 
 
 def control_totals(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Per file and amount column: exact totals of the values as a load would read them."""
-    amounts = [
-        (f"(column_name = '{name}' AND file_name = {literal(feed.file_name)})", sql_type)
+    text = F.col("field_value")
+    columns = [
+        ((F.col("column_name") == name) & (F.col("file_name") == feed.file_name), sql_type)
         for feed in feeds
         for name, sql_type in feed.columns.items()
-        if sql_type.startswith("decimal")
+        if is_decimal_type(sql_type)
     ]
-    readings = " ".join(
-        f"WHEN {column} THEN {as_total(parse_number('field_value', sql_type))}"
-        for column, sql_type in amounts
-    )
+    readings = [F.when(found, parse_number(text, sql_type)) for found, sql_type in columns]
     return (
-        named_fields(lines_of(lines, feeds))
-        .where(" OR ".join(column for column, _ in amounts))
-        .selectExpr("*", f"CASE {readings} END AS amount")
-        .groupBy(*FILE, "column_name")
+        named_fields(lines_of(lines, *feeds))
+        .where(any_of(found for found, _ in columns))
+        .withColumn("amount", F.coalesce(*readings).cast(TOTAL))
+        .groupBy(*DELIVERED_FILE, "column_name")
         .agg(
-            *exprs(
-                "count(amount) AS valid_count",
-                "count(*) - count(field_value) AS empty_count",
-                "count(field_value) - count(amount) AS invalid_count",
-                f"{total_sum('amount')} AS total",
-                "min(amount) AS min_value",
-                "max(amount) AS max_value",
-            )
+            F.count("amount").alias("valid_count"),
+            F.count_if(text.isNull()).alias("empty_count"),
+            (F.count(text) - F.count("amount")).alias("invalid_count"),
+            total_sum("amount").alias("total"),
+            F.min("amount").alias("min_value"),
+            F.max("amount").alias("max_value"),
         )
     )

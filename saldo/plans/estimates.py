@@ -5,20 +5,23 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from saldo.functions.money import as_money
-from saldo.functions.sql import exprs, listed, literal
+from saldo.functions import any_of
+from saldo.functions.money import MONEY
+from saldo.operators import stack
 from saldo.operators.joins import lookup_join
 from saldo.operators.validity import join_in_force
 from saldo.plans.turnover import ACCOUNT_VERSIONS, posting_sides
-from saldo.session import checkpoint_with
+from saldo.scratch import materialize_with
+from saldo.session import shuffle_partitions
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
-# A quantile's rank is off by at most one ten-thousandth of the rows.
-_QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by at most one in this many rows.
+_QUANTILE_ACCURACY = 5_000
 # Below this, an amount with 8 places has 15 digits at most and survives a double unchanged.
 _EXACT_AS_DOUBLE = 10_000_000
 # A frequent-items sketch errs by less than 3.5 / counters of the rows; this leaves a wide margin.
@@ -31,24 +34,22 @@ def active_accounts(postings: DataFrame, window_days: int = 7) -> DataFrame:
     Each day's HyperLogLog sketch is built once and merged into the windows that include it.
     """
     days = (
-        posting_sides(postings)
+        _in_few_tasks(posting_sides(postings))
         .groupBy("oper_date")
         .agg(
-            *exprs(
-                "count_if(is_credit) AS posting_count",
-                f"hll_sketch_agg(account_rk, {_HLL_LOG_REGISTERS}) AS sketch",
-            )
+            F.count_if("is_credit").alias("posting_count"),
+            F.hll_sketch_agg("account_rk", _HLL_LOG_REGISTERS).alias("sketch"),
         )
     )
+    is_own_day = F.col("age") == 0
+    in_window = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
-        days.selectExpr("*", f"explode(sequence(0, {window_days - 1})) AS age")
-        .groupBy(*exprs("oper_date + age AS oper_date"))
+        days.withColumn("age", F.explode(F.lit(list(range(window_days)))))
+        .groupBy(F.date_add("oper_date", "age").alias("oper_date"))
         .agg(
-            *exprs(
-                "max(posting_count) FILTER (WHERE age = 0) AS posting_count",
-                "max(hll_sketch_estimate(sketch)) FILTER (WHERE age = 0) AS active_accounts",
-                f"hll_sketch_estimate(hll_union_agg(sketch)) AS active_accounts_{window_days}d",
-            )
+            F.max(F.when(is_own_day, F.col("posting_count"))).alias("posting_count"),
+            F.max(F.when(is_own_day, F.hll_sketch_estimate("sketch"))).alias("active_accounts"),
+            in_window.alias(f"active_accounts_{window_days}d"),
         )
         .where("posting_count IS NOT NULL")
     )
@@ -64,48 +65,56 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         "oper_date", "debet_account_rk AS account_rk", "debet_amount AS amount"
     )
     debits = join_in_force(debits, accounts, ACCOUNT_VERSIONS, "oper_date", ["currency_rk"])
-    sketch = f"percentile_approx(double(amount), {literal(QUANTILES.values())}, {_QUANTILE_ACCURACY})"
-    estimates, found = checkpoint_with(
-        debits.groupBy("currency_rk").agg(
-            *exprs(
-                "count(*) AS amount_count",
-                *[f"{sketch}[{n}] AS {name}" for n, name in enumerate(QUANTILES)],
-            )
+    amount = F.col("amount")
+    as_double = amount.cast("double")
+    sketch = F.percentile_approx(as_double, list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    estimates, found = materialize_with(
+        _in_few_tasks(debits)
+        .groupBy("currency_rk")
+        .agg(
+            F.count("*").alias("amount_count"),
+            *[sketch[n].alias(name) for n, name in enumerate(QUANTILES)],
         ),
-        f"count_if(greatest({listed(f'abs({q})' for q in QUANTILES)}) >= {_EXACT_AS_DOUBLE}) AS large",
+        large=F.count_if(any_of(F.abs(name) >= _EXACT_AS_DOUBLE for name in QUANTILES)),
     )
     if not found["large"]:
-        rounded = [f"{as_money(name)} AS {name}" for name in QUANTILES]
-        return estimates.selectExpr("currency_rk", "amount_count", *rounded)
+        return estimates.withColumns({name: F.col(name).cast(MONEY) for name in QUANTILES})
 
     # A struct holds the currency, so that the null currency matches itself.
-    currency = "struct(currency_rk) AS currency"
-    large = debits.where(f"amount NOT BETWEEN {1 - _EXACT_AS_DOUBLE} AND {_EXACT_AS_DOUBLE - 1}")
+    currency = F.struct("currency_rk").alias("currency")
+    large = debits.where(~amount.between(1 - _EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE - 1))
     candidates = lookup_join(
-        large.selectExpr(currency, "amount"), estimates.selectExpr(currency, "*"), ["currency"]
+        large.select(currency, amount), estimates.select(currency, "*"), ["currency"]
     )
     exact = [
-        f"coalesce(min(amount) FILTER (WHERE double(amount) = {q}), {as_money(f'min({q})')}) AS {q}"
-        for q in QUANTILES
+        F.coalesce(
+            F.min(F.when(as_double == F.col(name), amount)), F.min(name).try_cast(MONEY)
+        ).alias(name)
+        for name in QUANTILES
     ]
-    return (
-        candidates.unionByName(estimates, allowMissingColumns=True)
-        .groupBy("currency_rk", "amount_count")
-        .agg(*exprs(*exact))
-    )
+    return stack([candidates, estimates]).groupBy("currency_rk", "amount_count").agg(*exact)
 
 
 def hot_accounts(postings: DataFrame, share: float = 0.01) -> DataFrame:
     """Per side, all accounts with at least that share of the postings, and none with under half."""
     cut_off = 0.75 * share
     most = math.ceil(1 / cut_off)
-    sketch = f"approx_top_k({{}}_account_rk, {most}, {most * _COUNTERS_PER_HOT_ACCOUNT})"
+    sizes = F.lit(most), F.lit(most * _COUNTERS_PER_HOT_ACCOUNT)
     return (
-        postings.selectExpr(
-            "count(*) AS total_postings",
-            f"map('C', {sketch.format('credit')}, 'D', {sketch.format('debet')}) AS sides",
+        _in_few_tasks(postings)
+        .agg(
+            F.count("*").alias("total_postings"),
+            F.call_function("approx_top_k", "credit_account_rk", *sizes).alias("C"),
+            F.call_function("approx_top_k", "debet_account_rk", *sizes).alias("D"),
         )
-        .selectExpr("explode(sides) AS (side, frequent)", "total_postings")
-        .selectExpr("side", "inline(frequent) AS (account_rk, estimated_postings)", "total_postings")
-        .where(f"estimated_postings >= {literal(cut_off)} * total_postings")
+        .unpivot("total_postings", ["C", "D"], "side", "frequent")
+        .select("side", F.inline("frequent"), "total_postings")
+        .toDF("side", "account_rk", "estimated_postings", "total_postings")
+        .where(F.col("estimated_postings") >= cut_off * F.col("total_postings"))
     )
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Every task leaves a sketch for one task to merge, so their number mustn't follow the data."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

@@ -1,14 +1,15 @@
-"""Keys and references that no database enforces."""
+"""Keys and foreign keys that no database enforces."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from saldo.functions.sql import literal
+from saldo.functions import any_of
+from saldo.operators import stack
 from saldo.operators.keys import key_counts
 from saldo.schemas import (
     ACCOUNTS,
@@ -53,35 +54,29 @@ def key_violations(read: Reader, tables: Sequence[Table] = UNENFORCED_TABLES) ->
     """The repeated or null keys of tables that are keyed by an id and perhaps a date."""
 
     def violations(table: Table) -> DataFrame:
-        key_rk, key_date, *_ = (*table.key, "CAST(NULL AS date)")
-        return key_counts(read(table), table.key).selectExpr(
-            f"{literal(table.name)} AS table_name",
-            f"{key_rk} AS key_rk",
-            f"{key_date} AS key_date",
+        key_rk, key_date, *_ = (*map(F.col, table.key), F.lit(None).cast("date"))
+        return key_counts(read(table), table.key).select(
+            F.lit(table.name).alias("table_name"),
+            key_rk.alias("key_rk"),
+            key_date.alias("key_date"),
             "row_count",
-            f"{' OR '.join(f'{name} IS NULL' for name in table.key)} AS has_null",
+            any_of(map(F.isnull, table.key)).alias("has_null"),
         )
 
-    return reduce(DataFrame.unionByName, map(violations, tables)).where("row_count > 1 OR has_null")
+    return stack(map(violations, tables)).where("row_count > 1 OR has_null")
 
 
 def orphans(read: Reader, foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """The non-null values that their target lacks, each with its number of referring rows.
 
-    References are counted per value before the anti join, so a hot value is one row by then.
+    Both sides are reduced to one row per value before the anti join, so no value can be hot in it.
     """
 
     def missing(link: ForeignKey) -> DataFrame:
-        values = read(link.table).selectExpr(f"{link.column} AS missing_rk").dropna()
-        known = read(link.target).selectExpr(f"{link.target_column} AS missing_rk").distinct()
-        return (
-            key_counts(values, ["missing_rk"])
-            .join(known, "missing_rk", "left_anti")
-            .selectExpr(
-                f"{literal(link.table.name)} AS table_name",
-                f"{literal(link.column)} AS column_name",
-                "*",
-            )
-        )
+        values = read(link.table).select(F.col(link.column).alias("missing_rk")).dropna()
+        known = read(link.target).select(F.col(link.target_column).alias("missing_rk")).distinct()
+        origin = F.lit(link.table.name).alias("table_name"), F.lit(link.column).alias("column_name")
+        counts = key_counts(values, ["missing_rk"])
+        return counts.join(known, "missing_rk", "left_anti").select(*origin, "*")
 
-    return reduce(DataFrame.unionByName, map(missing, foreign_keys))
+    return stack(map(missing, foreign_keys))

@@ -4,33 +4,30 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from saldo.functions.accounts import is_ruble, ledger_account_of
-from saldo.functions.money import as_total, total_sum
-from saldo.functions.sql import exprs, literal
+from saldo.functions.accounts import ledger_account, signed_movement
+from saldo.functions.money import TOTAL, total_sum
 from saldo.operators.joins import lookup_join
 from saldo.operators.running import with_running_total
-from saldo.operators.validity import join_in_force
 from saldo.periods import Period
-from saldo.plans.turnover import ACCOUNT_VERSIONS, posting_sides, postings_in_rubles
-
-LEDGER_ACCOUNT = f"{ledger_account_of('account_number')} AS ledger_account"
+from saldo.plans.turnover import posting_sides, postings_in_rubles, with_account_version
 
 
 def account_statement(postings: DataFrame) -> DataFrame:
     """Every account's entries, numbered, with the running sum of debits minus credits."""
     order = ["oper_date", "loaded_at", "side", "counterparty_rk", "amount"]
     entries = posting_sides(postings).select("account_rk", *order)
-    signed = "if(side = 'D', amount, -amount)"
-    return with_running_total(entries, "account_rk", order, signed).selectExpr(
+    signed = signed_movement(F.col("side") == "D", F.col("amount"))
+    return with_running_total(entries, "account_rk", order, signed).select(
         "account_rk",
-        "row_no AS entry_no",
+        F.col("row_no").alias("entry_no"),
         "oper_date",
         "side",
         "counterparty_rk",
         "amount",
-        f"{as_total('running_total')} AS running_net",
+        F.col("running_total").cast(TOTAL).alias("running_net"),
     )
 
 
@@ -38,16 +35,13 @@ def correspondence(
     postings: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period
 ) -> DataFrame:
     """The period's postings and ruble amounts for each debited and credited ledger account."""
-    postings = postings.where(period.contains("oper_date"))
+    postings = postings.where(period.covers("oper_date"))
     return (
-        postings_in_rubles(postings, accounts, rates, LEDGER_ACCOUNT, days=period.days)
+        postings_in_rubles(postings, accounts, rates, ledger_account(), days=period.days)
         .groupBy("debet_ledger_account", "credit_ledger_account")
         .agg(
-            *exprs(
-                "count(*) AS posting_count",
-                f"{total_sum('debet_amount_rub')} AS debet_amount_rub",
-                f"{total_sum('credit_amount_rub')} AS credit_amount_rub",
-            )
+            F.count("*").alias("posting_count"),
+            *[total_sum(name).alias(name) for name in ("debet_amount_rub", "credit_amount_rub")],
         )
     )
 
@@ -60,23 +54,23 @@ def top_accounts(
     The rank filter stands alone so that Spark applies it before the shuffle as well; the totals
     come from an aggregate. Neither brings a large ledger account's accounts into one task.
     """
-    turnover = turnover.where(period.contains("on_date")).selectExpr(
+    turnover = turnover.where(period.covers("on_date")).selectExpr(
         "on_date", "account_rk", "debet_amount_rub + credit_amount_rub AS amount"
     )
     by_account = (
-        join_in_force(
-            turnover, accounts, ACCOUNT_VERSIONS, "on_date", [LEDGER_ACCOUNT], days=period.days
-        )
+        with_account_version(turnover, accounts, period.days, ledger_account())
         .where("ledger_account IS NOT NULL")
         .groupBy("ledger_account", "account_rk")
-        .agg(*exprs(f"{total_sum('amount')} AS turnover_rub"))
+        .agg(total_sum("amount").alias("turnover_rub"))
+    )
+    ranking = Window.partitionBy("ledger_account").orderBy(F.desc("turnover_rub"), "account_rk")
+    leaders = (
+        by_account.withColumn("place_no", F.row_number().over(ranking))
+        .where(F.col("place_no") <= places)
+        .select("ledger_account", "place_no", "account_rk", "turnover_rub")
     )
-    place = "row_number() OVER (PARTITION BY ledger_account ORDER BY turnover_rub DESC, account_rk)"
-    leaders = by_account.selectExpr(
-        "ledger_account", f"{place} AS place_no", "account_rk", "turnover_rub"
-    ).where(f"place_no <= {places}")
     totals = by_account.groupBy("ledger_account").agg(
-        *exprs(f"{total_sum('turnover_rub')} AS ledger_turnover_rub")
+        total_sum("turnover_rub").alias("ledger_turnover_rub")
     )
     return leaders.join(totals, "ledger_account")
 
@@ -84,38 +78,36 @@ def top_accounts(
 def daily_trial_balance(account_days: DataFrame) -> DataFrame:
     """Accounts, ruble turnover and closing balance per day, ledger account and characteristic."""
     amounts = ("debet_amount_rub", "credit_amount_rub", "balance_out_rub")
-    return account_days.groupBy(
-        *exprs("on_date", "ledger_account", "char_type AS characteristic")
-    ).agg(*exprs("count(*) AS account_count", *[f"{total_sum(c)} AS {c}" for c in amounts]))
+    characteristic = F.col("char_type").alias("characteristic")
+    return account_days.groupBy("on_date", "ledger_account", characteristic).agg(
+        F.count("*").alias("account_count"), *[total_sum(name).alias(name) for name in amounts]
+    )
 
 
 def average_balances(balances: DataFrame) -> DataFrame:
     """Each account's average, lowest and highest ruble balance over the days it has a row for."""
+    balance = F.col("balance_out_rub")
     return balances.groupBy("account_rk").agg(
-        *exprs(
-            "count(*) AS valid_days",
-            "double(sum(balance_out_rub)) / count(*) AS avg_balance_rub",
-            "min(balance_out_rub) AS min_balance_rub",
-            "max(balance_out_rub) AS max_balance_rub",
-            "min(struct(-balance_out_rub, on_date)).on_date AS peak_date",
-        )
+        F.count("*").alias("valid_days"),
+        (F.sum(balance).cast("double") / F.count("*")).alias("avg_balance_rub"),
+        F.min(balance).alias("min_balance_rub"),
+        F.max(balance).alias("max_balance_rub"),
+        F.min_by("on_date", F.struct(-balance, "on_date")).alias("peak_date"),
     )
 
 
 def negative_spells(balances: DataFrame) -> DataFrame:
     """The unbroken runs of calendar days on which an account's balance was below zero."""
-    spell = "unix_date(on_date) - row_number() OVER (PARTITION BY account_rk ORDER BY on_date)"
+    position = F.row_number().over(Window.partitionBy("account_rk").orderBy("on_date"))
     return (
         balances.where("balance_out < 0")
-        .selectExpr("account_rk", "on_date", "balance_out", f"{spell} AS spell")
+        .withColumn("spell", F.unix_date("on_date") - position)
         .groupBy("account_rk", "spell")
         .agg(
-            *exprs(
-                "min(on_date) AS from_date",
-                "max(on_date) AS to_date",
-                "count(*) AS day_count",
-                "min(balance_out) AS lowest_balance",
-            )
+            F.min("on_date").alias("from_date"),
+            F.max("on_date").alias("to_date"),
+            F.count("*").alias("day_count"),
+            F.min("balance_out").alias("lowest_balance"),
         )
         .drop("spell")
     )
@@ -124,16 +116,16 @@ def negative_spells(balances: DataFrame) -> DataFrame:
 def revaluation(account_days: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     """A day's foreign-currency balances at the last known rate, against the rubles carried."""
     closing_rates = (
-        rates.where(f"data_actual_date <= {literal(day)} AND reduced_cource IS NOT NULL")
+        rates.where((F.col("data_actual_date") <= day) & F.isnotnull("reduced_cource"))
         .groupBy("currency_rk")
-        .agg(*exprs("max_by(reduced_cource, data_actual_date) AS closing_rate"))
+        .agg(F.max_by("reduced_cource", "data_actual_date").alias("closing_rate"))
+    )
+    foreign = account_days.where((F.col("on_date") == day) & ~F.col("is_rub")).select(
+        "account_rk", "currency_rk", "balance_out", "balance_out_rub"
     )
-    foreign = account_days.where(
-        f"on_date = {literal(day)} AND NOT {is_ruble('currency_code')}"
-    ).select("account_rk", "currency_rk", "balance_out", "balance_out_rub")
-    revalued = "round(balance_out * closing_rate, 8)"
-    return lookup_join(foreign, closing_rates, ["currency_rk"]).selectExpr(
+    revalued = F.round(F.col("balance_out") * F.col("closing_rate"), 8)
+    return lookup_join(foreign, closing_rates, ["currency_rk"]).select(
         "*",
-        f"{as_total(revalued)} AS revalued_rub",
-        f"{as_total(f'{revalued} - balance_out_rub')} AS difference",
+        revalued.cast(TOTAL).alias("revalued_rub"),
+        (revalued - F.col("balance_out_rub")).cast(TOTAL).alias("difference"),
     )

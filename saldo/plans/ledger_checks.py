@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from saldo.functions.accounts import is_ruble
 from saldo.functions.money import total_sum
-from saldo.functions.sql import exprs
-from saldo.operators.validity import distinct_days, join_in_force
+from saldo.operators.validity import distinct_days
 from saldo.plans.turnover import (
-    ACCOUNT_VERSIONS,
     daily_amounts,
+    with_account_version,
     with_day_rate,
     with_side_versions,
 )
@@ -29,7 +29,7 @@ def double_entry_faults(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     END"""
     return (
         with_side_versions(postings.select(*_POSTING_VALUES), accounts, "currency_rk")
-        .selectExpr(*_POSTING_VALUES, f"{reason} AS reason")
+        .select(*_POSTING_VALUES, F.expr(reason).alias("reason"))
         .where("reason IS NOT NULL")
     )
 
@@ -39,11 +39,9 @@ def repeated_postings(postings: DataFrame) -> DataFrame:
     return (
         postings.groupBy(*_POSTING_VALUES)
         .agg(
-            *exprs(
-                "count(*) AS row_count",
-                "count(DISTINCT loaded_at) AS load_count",
-                "CAST(max(loaded_at) - min(loaded_at) AS bigint) AS spread_seconds",
-            )
+            F.count("*").alias("row_count"),
+            F.count_distinct("loaded_at").alias("load_count"),
+            (F.max("loaded_at") - F.min("loaded_at")).cast("bigint").alias("spread_seconds"),
         )
         .where("row_count > 1")
     )
@@ -51,48 +49,47 @@ def repeated_postings(postings: DataFrame) -> DataFrame:
 
 def missing_rate_exposure(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Per day, currency and cause, the non-ruble turnover that is converted at a rate of 1."""
-    amounts = join_in_force(
-        daily_amounts(postings),
-        accounts,
-        ACCOUNT_VERSIONS,
-        "on_date",
-        ["currency_rk", f"{is_ruble('currency_code')} AS is_rub"],
-        days=distinct_days(postings, "oper_date"),
+    days = distinct_days(postings, "oper_date")
+    amounts = with_account_version(
+        daily_amounts(postings), accounts, days, "currency_rk", is_ruble().alias("is_rub")
+    )
+    reason = (
+        F.when(F.isnull("is_rub"), "no_account")
+        .when(F.isnull("rate_date"), "no_rate")
+        .otherwise("null_rate")
     )
-    reason = """CASE WHEN is_rub IS NULL THEN 'no_account' WHEN rate_date IS NULL THEN 'no_rate'
-        ELSE 'null_rate' END"""
     return (
         with_day_rate(amounts.where("is_rub IS NOT TRUE"), rates, "on_date")
         .where("rate IS NULL")
-        .groupBy(*exprs("on_date AS oper_date", "currency_rk", f"{reason} AS reason"))
+        .groupBy(F.col("on_date").alias("oper_date"), "currency_rk", reason.alias("reason"))
         .agg(
-            *exprs(
-                "sum(side_count) AS side_count",
-                "count(*) AS account_count",
-                f"{total_sum('credit_amount')} AS credit_amount",
-                f"{total_sum('debet_amount')} AS debet_amount",
-            )
+            F.sum("side_count").alias("side_count"),
+            F.count("*").alias("account_count"),
+            *[total_sum(name).alias(name) for name in ("credit_amount", "debet_amount")],
         )
     )
 
 
 def version_conflicts(accounts: DataFrame) -> DataFrame:
     """Account versions that end before they start, overlap earlier ones or leave a gap."""
-    start, end = ACCOUNT_VERSIONS.start, ACCOUNT_VERSIONS.end
-    covered_until = f"""max(if({end} >= {start}, {end}, NULL)) OVER (
-        PARTITION BY account_rk ORDER BY {start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    start, end, covered_until = map(F.col, ("data_actual_date", "data_actual_end_date", "until"))
+    earlier = (
+        Window.partitionBy("account_rk").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    no_day = F.lit(None).cast("date")
+    conflict = (
+        F.when(end < start, _conflict("inverted", no_day, no_day))
+        .when(start <= covered_until, _conflict("overlap", start, F.least(end, covered_until)))
+        .when(start > covered_until + 1, _conflict("gap", covered_until + 1, start - 1))
+    )
     return (
-        accounts.selectExpr("*", f"{covered_until} AS covered_until")
-        .selectExpr(
-            "account_rk",
-            start,
-            f"""CASE WHEN {end} < {start} THEN 'inverted'
-                WHEN {start} <= covered_until THEN 'overlap'
-                WHEN {start} > covered_until + 1 THEN 'gap' END AS finding""",
-            f"""CASE finding WHEN 'overlap' THEN {start} WHEN 'gap' THEN covered_until + 1 END
-                AS from_date""",
-            f"""CASE finding WHEN 'overlap' THEN least({end}, covered_until)
-                WHEN 'gap' THEN {start} - 1 END AS to_date""",
-        )
-        .where("finding IS NOT NULL")
+        accounts.withColumn("until", F.max(F.when(end >= start, end)).over(earlier))
+        .withColumn("conflict", conflict)
+        .where("conflict IS NOT NULL")
+        .select("account_rk", start, "conflict.*")
     )
+
+
+def _conflict(finding: str, first: Column, last: Column) -> Column:
+    days = first.alias("from_date"), last.alias("to_date")
+    return F.struct(F.lit(finding).alias("finding"), *days)

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from saldo.functions.money import total_sum
-from saldo.functions.sql import exprs, literal
-from saldo.operators.coverage import date_coverage, rows_per_day
-from saldo.operators.diff import changed_rows, pair_rows
+from saldo.operators import stack
 from saldo.operators.joins import join_children, lookup_join
-from saldo.operators.keys import key_counts
+from saldo.operators.keys import keep_last
 from saldo.operators.validity import DayBlocks, Validity, distinct_days, join_in_force
 from saldo.periods import Period
 from saldo.plans.clients import CLIENT_VERSIONS, deduplicate
@@ -33,7 +29,7 @@ PRODUCT_VERSIONS = Validity("product_rk", START, END)
 
 def close_open_ends(versions: DataFrame) -> DataFrame:
     """The versions with a null end replaced by the conventional far date."""
-    return versions.withColumn(END, *exprs(f"coalesce({END}, {literal(OPEN_END)})"))
+    return versions.withColumn(END, F.coalesce(END, F.lit(OPEN_END)))
 
 
 def holiday_mart(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
@@ -42,7 +38,7 @@ def holiday_mart(deals: DataFrame, holidays: DataFrame, products: DataFrame) ->
     return (
         join_children(named, holidays.drop(END), HOLIDAYS.key)
         .withColumnRenamed("deal_num", "deal_number")
-        .selectExpr(*LOAN_HOLIDAY_MART.columns)
+        .select(*LOAN_HOLIDAY_MART.columns)
     )
 
 
@@ -54,16 +50,16 @@ def holiday_mart_in_force(deals: DataFrame, holidays: DataFrame, products: DataF
     """
     days = distinct_days(deals, START)
     deals = deals.select("deal_rk", START, END, "client_rk", "deal_sum", "product_rk")
-    product = ["product_name", f"{START} AS product_from_date"]
+    product = ["product_name", F.col(START).alias("product_from_date")]
     named = join_in_force(deals, products, PRODUCT_VERSIONS, START, product, days=days)
-    starts = holidays.groupBy(*HOLIDAYS.key).agg(
-        *exprs(f"if(count({END}) = count(*), max({END}), NULL) AS {END}")
-    )
-    holiday_start = f"{START} AS holiday_from_date"
-    dated = join_in_force(named, starts, DEAL_VERSIONS, START, [holiday_start], days=days)
+
+    starts = keep_last(holidays.select(*HOLIDAYS.key, END), HOLIDAYS.key, [F.isnull(END), END])
+    start = F.col(START).alias("holiday_from_date")
+    dated = join_in_force(named, starts, DEAL_VERSIONS, START, [start], days=days, once_a_day=True)
+
     details = [name for name in HOLIDAY_COLUMNS if name != "loan_holiday_last_possible_date"]
-    rows = holidays.selectExpr("deal_rk", holiday_start, f"{END} AS holiday_to_date", *details)
-    still_covers = f"holiday_to_date IS NULL OR holiday_to_date >= {START}"
+    rows = holidays.select("deal_rk", start, F.col(END).alias("holiday_to_date"), *details)
+    still_covers = F.isnull("holiday_to_date") | (F.col("holiday_to_date") >= F.col(START))
     matched = join_children(dated, rows, ["deal_rk", "holiday_from_date"], where=still_covers)
     return matched.select(*dated.columns, *details)
 
@@ -71,74 +67,29 @@ def holiday_mart_in_force(deals: DataFrame, holidays: DataFrame, products: DataF
 def deals_with_clients(deals: DataFrame, clients: DataFrame) -> DataFrame:
     """Each deal version with the de-duplicated client version in force on its first day."""
     versions = deduplicate(clients.select(*CLIENTS.key, END, "segment_cd"))
-    client = [f"{START} AS client_from_date", f"{END} AS client_to_date", "segment_cd"]
+    dates = F.col(START).alias("client_from_date"), F.col(END).alias("client_to_date")
     deals = deals.select(*DEALS.key, "client_rk", "deal_sum")
-    return join_in_force(deals, versions, CLIENT_VERSIONS, START, client)
-
-
-def match_coverage(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
-    """Per start date, how many deal versions ``holiday_mart`` matches, misses or multiplies.
-
-    Deals and holiday counts have a row per deal and day at most, so they meet in one shuffle by
-    deal. Products, of which a few dominate, are joined once the deals are counted per product.
-    """
-    holiday_days = key_counts(holidays.where("deal_rk IS NOT NULL"), HOLIDAYS.key)
-    versions = deals.selectExpr(*DEALS.key, "product_rk", "true AS is_deal")
-    by_product = (
-        versions.unionByName(holiday_days, allowMissingColumns=True)
-        .repartition("deal_rk")
-        .selectExpr(
-            "*",
-            f"coalesce(max(row_count) OVER (PARTITION BY deal_rk, {START}), 0) AS matches",
-            "count(row_count) OVER (PARTITION BY deal_rk) > 0 AS has_any",
-        )
-        .where("is_deal")
-        .groupBy(START, "product_rk")
-        .agg(
-            *exprs(
-                "count(*) AS deal_versions",
-                "count_if(matches > 0) AS with_holiday",
-                "count_if(matches > 1) AS multiplied",
-                "count_if(matches = 0 AND has_any) AS holiday_other_date",
-                "sum(greatest(matches, 1)) AS mart_rows",
-            )
-        )
-    )
-    same_day = products.selectExpr(*PRODUCTS.key, "true AS same_day")
-    known = products.selectExpr("product_rk", "true AS is_known").distinct()
-    counts = ("deal_versions", "with_holiday", "multiplied", "holiday_other_date")
-    return (
-        by_product.join(same_day, list(PRODUCTS.key), "left")
-        .join(known, "product_rk", "left")
-        .groupBy(START)
-        .agg(
-            *exprs(
-                *[f"sum({name}) AS {name}" for name in counts],
-                "sum(if(same_day, deal_versions, 0)) AS with_product",
-                "sum(if(is_known AND same_day IS NULL, deal_versions, 0)) AS product_other_date",
-                "sum(mart_rows) AS mart_rows",
-            )
-        )
-    )
+    return join_in_force(deals, versions, CLIENT_VERSIONS, START, [*dates, "segment_cd"])
 
 
 def holiday_exposure(deals: DataFrame, holidays: DataFrame, period: Period) -> DataFrame:
     """Per day of the period and product: the deals on a payment holiday, their clients and sum.
 
-    Days travel as bit masks and are unfolded only into the final map-side aggregate, so no
-    shuffle carries a row per deal and day.
+    A holiday lasts until its actual, else its planned, else its last possible end. Days travel as
+    bit masks and are unfolded only into the final map-side aggregate, so no shuffle carries a row
+    per deal and day.
     """
     blocks = DayBlocks(period.days)
-    spans = holidays.selectExpr(
-        "deal_rk",
-        "loan_holiday_start_date AS first_day",
-        """coalesce(loan_holiday_fact_finish_date, loan_holiday_finish_date,
-            loan_holiday_last_possible_date) AS last_day""",
+    last_day = F.coalesce(
+        "loan_holiday_fact_finish_date",
+        "loan_holiday_finish_date",
+        "loan_holiday_last_possible_date",
     )
+    spans = Validity("deal_rk", "loan_holiday_start_date", "last_day")
     paused = (
-        blocks.covered(spans, Validity("deal_rk", "first_day", "last_day"))
+        blocks.covered(holidays.withColumn("last_day", last_day), spans)
         .groupBy("deal_rk", "block")
-        .agg(*exprs("bit_or(days) AS paused_days"))
+        .agg(F.bit_or("days").alias("paused_days"))
     )
     exposed = (
         blocks.in_force(deals, DEAL_VERSIONS, "product_rk", "client_rk", "deal_sum")
@@ -146,60 +97,16 @@ def holiday_exposure(deals: DataFrame, holidays: DataFrame, period: Period) -> D
         .selectExpr("product_rk", "client_rk", "deal_sum", "block", "days & paused_days AS days")
         .where("days != 0")
     )
-    clients = (
-        exposed.groupBy("product_rk", "client_rk", "block")
-        .agg(*exprs("bit_or(days) AS days"))
-        .selectExpr("product_rk", "block", "days", "client_rk IS NOT NULL AS is_client")
-    )
-    both = exposed.selectExpr("* EXCEPT (client_rk)", "true AS is_deal").unionByName(
-        clients, allowMissingColumns=True
+    clients = exposed.groupBy("product_rk", "client_rk", "block").agg(
+        F.bit_or("days").alias("days")
     )
+    loans = exposed.drop("client_rk").withColumn("is_deal", F.lit(True))
     return (
-        blocks.each_day(both, "on_date")
+        blocks.each_day(stack([loans, clients]), "on_date")
         .groupBy("on_date", "product_rk")
         .agg(
-            *exprs(
-                "count_if(is_deal) AS deal_count",
-                "count_if(is_client) AS client_count",
-                f"{total_sum('deal_sum')} AS deal_total",
-            )
+            F.count("is_deal").alias("deal_count"),
+            F.count("client_rk").alias("client_count"),
+            total_sum("deal_sum").alias("deal_total"),
         )
     )
-
-
-def start_date_coverage(tables: Mapping[str, DataFrame], period: Period) -> DataFrame:
-    """One row per named table: its size and which days its versions start on."""
-    profiles = [
-        date_coverage(rows, START, period).selectExpr(f"{literal(name)} AS table_name", "*")
-        for name, rows in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, profiles)
-
-
-def absent_days(before: DataFrame, after: DataFrame, period: Period) -> DataFrame:
-    """The days on which no deal version starts, before or after a reload."""
-    old = rows_per_day(before, START, period).withColumnRenamed("row_count", "deals_before")
-    new = rows_per_day(after, START, period).withColumnRenamed("row_count", "deals_after")
-    status = """CASE WHEN deals_after > 0 THEN 'restored' WHEN deals_before > 0 THEN 'lost'
-        ELSE 'missing' END"""
-    return (
-        old.join(new, "calendar_date")
-        .where("deals_before = 0 OR deals_after = 0")
-        .selectExpr("*", f"{status} AS status")
-    )
-
-
-def pair_deals(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Stored and delivered deal versions side by side, open ends closed as a reload would."""
-    return pair_rows(close_open_ends(stored), close_open_ends(delivered), DEALS.key)
-
-
-def reload_changes(pairs: DataFrame) -> DataFrame:
-    """What a full reload would add, remove or change, from ``pair_deals``."""
-    return changed_rows(pairs, DEALS.attributes).selectExpr(
-        *DEALS.key,
-        "change_type",
-        "changed_columns",
-        "old.deal_sum AS old_deal_sum",
-        "new.deal_sum AS new_deal_sum",
-    )

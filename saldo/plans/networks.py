@@ -2,54 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from saldo.functions.money import total_sum
-from saldo.functions.sql import exprs
 from saldo.operators.graph import connected_components, page_rank, reachable_in_time
 from saldo.operators.joins import lookup_join
-from saldo.session import checkpoint, checkpoint_with
+from saldo.scratch import materialize
 
 
 def borrower_groups(deals: DataFrame) -> DataFrame:
     """Each client with the group that shared agreements or accounts tie it to, at any remove.
 
     Clients who share something are linked to the smallest of them, not to each other, so there
-    are as many links as deals at most. A deal counts with its latest version's client and sum.
+    are two links per deal version at most. A deal counts with its latest version's client and sum.
     """
-    ties = deals.selectExpr(
-        "client_rk", "posexplode(array(agreement_rk, account_rk)) AS (kind, shared_rk)"
-    ).dropna()
-    hubs, size = checkpoint_with(
+    shared = F.posexplode(F.array("agreement_rk", "account_rk")).alias("kind", "shared_rk")
+    ties = deals.select("client_rk", shared).dropna()
+    hubs = materialize(
         ties.groupBy("kind", "shared_rk")
-        .agg(*exprs("min(client_rk) AS dst", "max(client_rk) AS other"))
+        .agg(F.min("client_rk").alias("dst"), F.max("client_rk").alias("other"))
         .where("dst < other")
-        .drop("other"),
-        "count(*) AS row_count",
+        .drop("other")
     )
-    links = lookup_join(ties, hubs, ["kind", "shared_rk"], "inner", **size)
+    links = lookup_join(ties, hubs, ["kind", "shared_rk"], "inner")
     components = connected_components(links.selectExpr("client_rk AS src", "dst"))
 
-    is_latest = "effective_from_date = max(effective_from_date) OVER (PARTITION BY deal_rk)"
-    members = checkpoint(
-        deals.selectExpr("client_rk", f"if({is_latest}, deal_sum, NULL) AS deal_sum")
+    start = F.col("effective_from_date")
+    is_latest = start == F.max(start).over(Window.partitionBy("deal_rk"))
+    members = materialize(
+        deals.select("client_rk", F.when(is_latest, F.col("deal_sum")).alias("deal_sum"))
         .where("client_rk IS NOT NULL")
         .groupBy("client_rk")
-        .agg(*exprs("sum(deal_sum) AS deal_sum"))
+        .agg(F.sum("deal_sum").alias("deal_sum"))
         .join(components.toDF("client_rk", "component"), "client_rk", "left")
-        .selectExpr("client_rk", "deal_sum", "coalesce(component, client_rk) AS component")
+        .withColumn("component", F.coalesce("component", "client_rk"))
     )
-    groups, size = checkpoint_with(
-        members.groupBy("component").agg(
-            *exprs(
-                "min(client_rk) AS group_rk",
-                "count(*) AS group_clients",
-                f"{total_sum('deal_sum')} AS group_deal_total",
-            )
-        ),
-        "count(*) AS row_count",
+    groups = members.groupBy("component").agg(
+        F.min("client_rk").alias("group_rk"),
+        F.count("*").alias("group_clients"),
+        total_sum("deal_sum").alias("group_deal_total"),
     )
-    return lookup_join(members.drop("deal_sum"), groups, ["component"], **size).drop("component")
+    return lookup_join(members.drop("deal_sum"), groups, ["component"]).drop("component")
 
 
 def unregistered_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -60,16 +54,18 @@ def unregistered_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     moves = postings.where("debet_amount > 0").selectExpr(
         "debet_account_rk AS src", "credit_account_rk AS dst", "oper_date AS day"
     )
-    payers = moves.selectExpr("src AS node").distinct()
-    sources = payers.join(accounts.selectExpr("account_rk AS node").distinct(), "node", "left_anti")
+    parties = moves.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    registered = accounts.selectExpr("account_rk AS node").distinct()
+    sources = parties.join(registered, "node", "left_anti")
     return reachable_in_time(moves, sources).withColumnRenamed("node", "account_rk")
 
 
-def flow_ranks(postings: DataFrame, rounds: int = 20) -> DataFrame:
+def flow_ranks(postings: DataFrame, iterations: int = 20) -> DataFrame:
     """Each account's PageRank over links from debit to credit account, weighted by postings."""
     links = (
-        postings.where("debet_account_rk != credit_account_rk")
-        .groupBy(*exprs("debet_account_rk AS src", "credit_account_rk AS dst"))
-        .agg(*exprs("count(*) AS weight"))
+        postings.selectExpr("debet_account_rk AS src", "credit_account_rk AS dst")
+        .where("src != dst")
+        .groupBy("src", "dst")
+        .agg(F.count("*").alias("weight"))
     )
-    return page_rank(links, rounds).toDF("account_rk", "flow_rank")
+    return page_rank(links, iterations).toDF("account_rk", "flow_rank")

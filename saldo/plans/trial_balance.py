@@ -1,83 +1,51 @@
-"""The trial balance (form 101): opening balance, turnover and closing balance per ledger account."""
+"""The trial balance (form 101): opening balance, turnover and closing balance by ledger account."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.functions.accounts import chart_code_of, is_ruble, ledger_account_of, signed_movement
-from saldo.functions.money import as_total, money_sum, total_sum
-from saldo.functions.sql import exprs, literal
-from saldo.operators.keys import duplicate_keys, keep_last
+from saldo.functions.accounts import (
+    chart_code,
+    is_active,
+    is_ruble,
+    ledger_account,
+    signed_movement,
+)
+from saldo.functions.money import TOTAL, money_sum, total_sum
+from saldo.operators import stack
+from saldo.operators.joins import lookup_join
+from saldo.operators.keys import keep_last
 from saldo.periods import Period
 from saldo.plans.turnover import ACCOUNT_VERSIONS
 from saldo.schemas import REPORT_FIGURES, REPORT_MEASURES, REPORT_ROW_KEY, REPORT_TOTALS
 
-REPORT_ORDER = ("from_date", "ledger_account", "characteristic", "chapter", "to_date")
-FILING_KEY = ("from_date", "to_date", "ledger_account", "characteristic")
-
-
-def _classified_accounts(accounts: DataFrame, period: Period) -> DataFrame:
-    """Each account once for every way that its versions in the period classify it."""
-    return (
-        accounts.where(ACCOUNT_VERSIONS.overlaps(period))
-        .selectExpr(
-            "account_rk",
-            f"{ledger_account_of('account_number')} AS ledger_account",
-            "char_type AS characteristic",
-            f"{is_ruble('currency_code')} AS is_rub",
-        )
-        .repartition("account_rk")
-        .distinct()
-    )
-
-
-def _with_chart(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Left join on ``ledger_account`` to entries of the chart, whose code becomes ``chart_code``."""
-    entries = entries.withColumnRenamed("ledger_account", "chart_code")
-    return rows.join(entries, F.expr(f"{chart_code_of('ledger_account')} = chart_code"), "left")
-
-
-def _chapters(chart: DataFrame) -> DataFrame:
-    """Every chapter that a ledger account was ever listed under, whatever the dates."""
-    return chart.select("ledger_account", "chapter").distinct()
-
-
-def account_scope(accounts: DataFrame, chart: DataFrame, period: Period) -> DataFrame:
-    """Which report rows each account feeds. An account in several rows counts in full in each."""
-    return _with_chart(_classified_accounts(accounts, period), _chapters(chart)).selectExpr(
-        "* EXCEPT (chart_code)",
-        "chart_code IS NOT NULL AS is_listed",
-        "count(*) OVER (PARTITION BY account_rk) AS times_counted",
-    )
-
 
 def account_figures(turnover: DataFrame, balances: DataFrame, period: Period) -> DataFrame:
     """Per account in either mart: its four ruble figures and its numbers of rows in the period.
 
     The marts are stacked and aggregated once, instead of being joined figure by figure.
     """
-    held = balances.selectExpr(
+    day, balance = F.col("on_date"), F.col("balance_out_rub")
+    held = balances.select(
         "account_rk",
-        f"if(on_date = {literal(period.eve)}, balance_out_rub, NULL) AS balance_in",
-        f"if(on_date = {literal(period.last)}, balance_out_rub, NULL) AS balance_out",
-        f"{period.contains('on_date')} AS is_valid_day",
+        F.when(day == period.eve, balance).alias("balance_in"),
+        F.when(day == period.last, balance).alias("balance_out"),
+        period.covers("on_date").alias("is_valid_day"),
     )
-    moved = turnover.where(period.contains("on_date")).selectExpr(
+    moved = turnover.where(period.covers("on_date")).selectExpr(
         "account_rk",
         "debet_amount_rub AS turn_deb",
         "credit_amount_rub AS turn_cre",
         "true AS is_turnover_day",
     )
     return (
-        held.unionByName(moved, allowMissingColumns=True)
+        stack([held, moved])
         .groupBy("account_rk")
         .agg(
-            *exprs(
-                *[f"{total_sum(figure)} AS {figure}_rub" for figure in REPORT_FIGURES],
-                "count_if(is_turnover_day) AS turnover_days",
-                "count_if(is_valid_day) AS valid_days",
-            )
+            *[total_sum(figure).alias(f"{figure}_rub") for figure in REPORT_FIGURES],
+            F.count_if("is_turnover_day").alias("turnover_days"),
+            F.count_if("is_valid_day").alias("valid_days"),
         )
     )
 
@@ -90,57 +58,90 @@ def trial_balance(
     All figures are in rubles; ``_rub`` columns sum the ruble accounts and ``_val`` the others. The
     chapter depends on the ledger account alone, so the chart is joined after the aggregation.
     """
-    ends = balances.where(f"on_date IN ({literal(period.eve)}, {literal(period.last)})")
-    parts = {"rub": "is_rub", "val": "NOT is_rub", "total": "true"}
+    ends = balances.where(F.col("on_date").isin(period.eve, period.last))
+    parts = {"rub": F.col("is_rub"), "val": ~F.col("is_rub"), "total": F.lit(True)}
     sums = [
-        f"{money_sum(f'if({belongs}, {figure}_rub, NULL)')} AS {figure}_{part}"
+        money_sum(F.when(belongs, F.col(f"{figure}_rub"))).alias(f"{figure}_{part}")
         for figure in REPORT_FIGURES
         for part, belongs in parts.items()
     ]
-    totals = (
+    return (
         _classified_accounts(accounts, period)
-        .join(account_figures(turnover, ends, period), "account_rk", "left")
+        .join(account_figures(turnover, ends, period).hint("merge"), "account_rk", "left")
         .groupBy("ledger_account", "characteristic")
-        .agg(*exprs(*sums))
-    )
-    return _with_chart(totals, _chapters(chart)).selectExpr(
-        f"{literal(period.first)} AS from_date",
-        f"{literal(period.last)} AS to_date",
-        *REPORT_ROW_KEY,
-        *[column for name in REPORT_MEASURES for column in (name, f"{name} AS r_{name}")],
+        .agg(*sums)
+        .join(_chapters(chart), chart_code() == F.col("code"), "left")
+        .select(
+            F.lit(period.first).alias("from_date"),
+            F.lit(period.last).alias("to_date"),
+            *REPORT_ROW_KEY,
+            *[F.col(c).alias(prefix + c) for c in REPORT_MEASURES for prefix in ("", "r_")],
+        )
     )
 
 
-def repeated_filing_keys(report: DataFrame) -> DataFrame:
-    """Ledger accounts and characteristics that come twice in a period, under different chapters."""
-    return duplicate_keys(report, FILING_KEY)
+def account_scope(accounts: DataFrame, chart: DataFrame, period: Period) -> DataFrame:
+    """Which report rows each account feeds. An account in several rows counts in full in each."""
+    coded = _classified_accounts(accounts, period).withColumn("code", chart_code())
+    listed = _chapters(chart).withColumn("is_listed", F.lit(True))
+    return (
+        lookup_join(coded, listed, ["code"])
+        .drop("code")
+        .fillna({"is_listed": False})
+        .withColumn("times_counted", F.count("*").over(Window.partitionBy("account_rk")))
+    )
 
 
 def equation_check(report: DataFrame) -> DataFrame:
     """For each report row, whether opening balance and signed turnover give the closing balance."""
-    net = signed_movement("characteristic", "turn_deb_total", "turn_cre_total")
-    return report.selectExpr(
+    debit_less_credit = F.col("turn_deb_total") - F.col("turn_cre_total")
+    net = signed_movement(is_active("characteristic"), debit_less_credit)
+    gap = F.col("balance_out_total") - F.col("balance_in_total") - net
+    status = F.when(gap.isNull(), "unknown_type").when(gap == 0, "balanced").otherwise("unbalanced")
+    return report.select(
         *REPORT_ROW_KEY,
         "balance_in_total",
-        f"{as_total(net)} AS net_turnover",
+        net.cast(TOTAL).alias("net_turnover"),
         "balance_out_total",
-        f"{as_total(f'balance_out_total - balance_in_total - {net}')} AS difference",
-        """CASE WHEN difference IS NULL THEN 'unknown_type' WHEN difference = 0 THEN 'balanced'
-            ELSE 'unbalanced' END AS status""",
+        gap.cast(TOTAL).alias("difference"),
+        status.alias("status"),
     )
 
 
 def hierarchy_totals(report: DataFrame, chart: DataFrame) -> DataFrame:
     """One period's totals per characteristic by group, section, chapter and for the whole bank."""
     levels = ["chapter", "section_number", "ledger1_account"]
-    places = chart.select("ledger_account", "start_date", "section_number", "ledger1_account")
-    placed = _with_chart(report, keep_last(places, ["ledger_account"], ["start_date"]))
+    entries = chart.selectExpr("ledger_account AS code", "start_date", *levels[1:])
+    places = keep_last(entries, ["code"], ["start_date"])
     sets = [[*levels[:depth], "characteristic"] for depth in range(len(levels) + 1)]
-    level = """CASE WHEN grouping(chapter) = 1 THEN 'bank'
-        WHEN grouping(section_number) = 1 THEN 'chapter'
-        WHEN grouping(ledger1_account) = 1 THEN 'section' ELSE 'group' END"""
+    level = (
+        F.when(F.grouping("chapter") == 1, "bank")
+        .when(F.grouping("section_number") == 1, "chapter")
+        .when(F.grouping("ledger1_account") == 1, "section")
+        .otherwise("group")
+    )
     return (
-        placed.groupingSets(sets, *levels, "characteristic")
-        .agg(*exprs(f"{level} AS total_level", *[f"{total_sum(c)} AS {c}" for c in REPORT_TOTALS]))
+        report.join(places, chart_code() == F.col("code"), "left")
+        .groupingSets(sets, *levels, "characteristic")
+        .agg(level.alias("total_level"), *[total_sum(name).alias(name) for name in REPORT_TOTALS])
         .select("total_level", *levels, "characteristic", *REPORT_TOTALS)
     )
+
+
+def _classified_accounts(accounts: DataFrame, period: Period) -> DataFrame:
+    """Each account once for every way that its versions in the period classify it.
+
+    The rows are partitioned by account, which whatever follows can use without another shuffle.
+    """
+    characteristic = F.col("char_type").alias("characteristic")
+    return (
+        accounts.where(ACCOUNT_VERSIONS.overlaps(period))
+        .select("account_rk", ledger_account(), characteristic, is_ruble().alias("is_rub"))
+        .repartition("account_rk")
+        .distinct()
+    )
+
+
+def _chapters(chart: DataFrame) -> DataFrame:
+    """Every chapter that a ledger account's ``code`` was ever listed under, whatever the dates."""
+    return chart.selectExpr("ledger_account AS code", "chapter").distinct()

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from saldo.functions import ColumnOrName
 from saldo.functions.money import in_rubles, money_sum, rate_or_par
-from saldo.functions.sql import Sql, exprs, listed, literal
 from saldo.operators.joins import Lookup
-from saldo.operators.validity import Validity, join_in_force
+from saldo.operators.validity import Validity, distinct_days, join_in_force
+from saldo.periods import Period
 
 ACCOUNT_VERSIONS = Validity("account_rk", "data_actual_date", "data_actual_end_date")
 RATE_VERSIONS = Validity("currency_rk", "data_actual_date", "data_actual_end_date")
@@ -19,12 +21,18 @@ SIDES = ("credit_", "debet_")
 
 def posting_sides(postings: DataFrame) -> DataFrame:
     """Each posting twice, with ``side`` 'C' or 'D', its account, amount and counterparty."""
-    return postings.selectExpr("*", "explode(array(true, false)) AS is_credit").selectExpr(
-        "*",
-        "if(is_credit, 'C', 'D') AS side",
-        "if(is_credit, credit_account_rk, debet_account_rk) AS account_rk",
-        "if(is_credit, debet_account_rk, credit_account_rk) AS counterparty_rk",
-        "if(is_credit, credit_amount, debet_amount) AS amount",
+    is_credit = F.col("is_credit")
+
+    def either(on_credit: str, on_debit: str) -> Column:
+        return F.when(is_credit, F.col(on_credit)).otherwise(F.col(on_debit))
+
+    return postings.withColumn("is_credit", F.explode(F.lit([True, False]))).withColumns(
+        {
+            "side": F.when(is_credit, "C").otherwise("D"),
+            "account_rk": either("credit_account_rk", "debet_account_rk"),
+            "counterparty_rk": either("debet_account_rk", "credit_account_rk"),
+            "amount": either("credit_amount", "debet_amount"),
+        }
     )
 
 
@@ -34,19 +42,39 @@ def daily_amounts(postings: DataFrame) -> DataFrame:
     Both sides come from one scan and are summed before the shuffle, so a hot account leaves each
     task as one row per day.
     """
+    is_credit = F.col("is_credit")
     return (
         posting_sides(postings)
-        .groupBy(*exprs("oper_date AS on_date", "account_rk"))
+        .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
         .agg(
-            *exprs(
-                f"{money_sum('if(is_credit, credit_amount, NULL)')} AS credit_amount",
-                f"{money_sum('if(is_credit, NULL, debet_amount)')} AS debet_amount",
-                "count(*) AS side_count",
-            )
+            money_sum(F.when(is_credit, F.col("credit_amount"))).alias("credit_amount"),
+            money_sum(F.when(~is_credit, F.col("debet_amount"))).alias("debet_amount"),
+            F.count("*").alias("side_count"),
         )
     )
 
 
+def with_account_version(
+    daily_rows: DataFrame, accounts: DataFrame, days: Collection[date], *columns: ColumnOrName
+) -> DataFrame:
+    """Add columns of the version in force to rows that come once per ``on_date`` and account."""
+    return join_in_force(
+        daily_rows, accounts, ACCOUNT_VERSIONS, "on_date", columns, days=days, once_a_day=True
+    )
+
+
+def with_side_versions(
+    postings: DataFrame,
+    accounts: DataFrame,
+    *columns: ColumnOrName,
+    days: Collection[date] | None = None,
+) -> DataFrame:
+    """Add columns of both accounts' versions in force, as ``credit_...`` and ``debet_...``."""
+    return join_in_force(
+        postings, accounts, ACCOUNT_VERSIONS, "oper_date", columns, days=days, prefixes=SIDES
+    )
+
+
 def with_day_rate(
     rows: DataFrame, rates: DataFrame, day: str, prefixes: Sequence[str] = ("",)
 ) -> DataFrame:
@@ -55,19 +83,20 @@ def with_day_rate(
     End dates are ignored, so a weekend has no rate unless a row starts on it. Both columns are null
     without a row. ``prefixes`` are as for ``join_in_force``.
     """
-    quotes = rates.selectExpr(
-        "currency_rk", "data_actual_date", "reduced_cource AS rate", "data_actual_date AS rate_date"
-    )
+    key = ["currency_rk", "data_actual_date"]
     currencies = [f"{prefix}currency_rk" for prefix in prefixes]
-    probes = rows.selectExpr(f"explode(array({listed(currencies)})) AS currency", day)
-    lookup = Lookup(quotes, ["currency_rk", "data_actual_date"], probes)
-    for prefix, currency in zip(prefixes, currencies):
-        rows = lookup.join(rows, [currency, day])
-        if prefix:
-            rows = rows.withColumnsRenamed({name: prefix + name for name in ("rate", "rate_date")})
+    probes = rows.select(F.explode(F.array(*currencies)), day)
+    lookup = Lookup(rates.select(*key, *_quote()), key, probes)
+    for prefix, currency in zip(prefixes, currencies, strict=True):
+        names = {name: prefix + name for name in ("rate", "rate_date")}
+        rows = lookup.join(rows, [currency, day]).withColumnsRenamed(names)
     return rows
 
 
+def _quote() -> list[Column]:
+    return [F.col("reduced_cource").alias("rate"), F.col("data_actual_date").alias("rate_date")]
+
+
 def convert_amounts(
     amounts: DataFrame,
     accounts: DataFrame,
@@ -84,64 +113,50 @@ def convert_amounts(
     By default the rate is the one that starts on the day. With ``rate_in_force`` it is the latest
     known one whose validity covers the day, and ``rate_date`` tells when that started.
     """
-    priced = join_in_force(amounts, accounts, ACCOUNT_VERSIONS, "on_date", ["currency_rk"], days=days)
+    priced = with_account_version(amounts, accounts, days, "currency_rk")
     if rate_in_force:
         known = rates.where("reduced_cource IS NOT NULL")
-        quote = ["reduced_cource AS rate", "data_actual_date AS rate_date"]
-        priced = join_in_force(priced, known, RATE_VERSIONS, "on_date", quote, days=days)
+        priced = join_in_force(priced, known, RATE_VERSIONS, "on_date", _quote(), days=days)
     else:
         priced = with_day_rate(priced, rates, "on_date")
-    return priced.selectExpr(
+    return priced.select(
         "on_date",
         "account_rk",
         "credit_amount",
-        f"{in_rubles('credit_amount', rate_or_par('rate'))} AS credit_amount_rub",
+        in_rubles("credit_amount", "rate").alias("credit_amount_rub"),
         "debet_amount",
-        f"{in_rubles('debet_amount', rate_or_par('rate'))} AS debet_amount_rub",
+        in_rubles("debet_amount", "rate").alias("debet_amount_rub"),
         *(["rate_date"] if rate_in_force else []),
     )
 
 
-def is_one_of(day: Sql, days: Collection[date]) -> Sql:
-    """A condition: the day is one of these. It includes their range, which scans can prune by."""
-    if not days:
-        return "false"
-    in_range = f"{day} BETWEEN {literal(min(days))} AND {literal(max(days))}"
-    if len(set(days)) > (max(days) - min(days)).days:
-        return in_range
-    return f"{in_range} AND {day} IN ({listed(map(literal, days))})"
-
-
 def account_turnover(
     postings: DataFrame,
     accounts: DataFrame,
     rates: DataFrame,
-    days: Collection[date],
+    days: Collection[date] | None = None,
     *,
     rate_in_force: bool = False,
 ) -> DataFrame:
-    """The turnover mart's rows for the given days: one per day and account with any posting.
+    """The turnover mart's rows for the given days, or all: one per day and account posted to.
 
     Repeated postings all count, and so do accounts that the register doesn't know.
     """
-    amounts = daily_amounts(postings.where(is_one_of("oper_date", days)))
+    if days is None:
+        days = distinct_days(postings, "oper_date")
+    elif days and len(set(days)) == len(Period.spanning(days).days):
+        postings = postings.where(Period.spanning(days).covers("oper_date"))
+    else:
+        postings = postings.where(F.col("oper_date").isin(list(days)))
+    amounts = daily_amounts(postings)
     return convert_amounts(amounts, accounts, rates, days, rate_in_force=rate_in_force)
 
 
-def with_side_versions(
-    postings: DataFrame, accounts: DataFrame, *columns: Sql, days: Collection[date] | None = None
-) -> DataFrame:
-    """Add columns of both accounts' versions in force, as ``credit_...`` and ``debet_...``."""
-    return join_in_force(
-        postings, accounts, ACCOUNT_VERSIONS, "oper_date", columns, days=days, prefixes=SIDES
-    )
-
-
 def postings_in_rubles(
     postings: DataFrame,
     accounts: DataFrame,
     rates: DataFrame,
-    *version_columns: Sql,
+    *version_columns: ColumnOrName,
     days: Collection[date] | None = None,
 ) -> DataFrame:
     """Every posting with the currency, rate and ruble amount of both sides.
@@ -150,9 +165,8 @@ def postings_in_rubles(
     """
     postings = postings.drop("loaded_at")
     dated = with_side_versions(postings, accounts, "currency_rk", *version_columns, days=days)
-    rate = {side: rate_or_par(f"{side}rate") for side in SIDES}
-    return with_day_rate(dated, rates, "oper_date", SIDES).selectExpr(
+    return with_day_rate(dated, rates, "oper_date", SIDES).select(
         *dated.columns,
-        *[f"{rate[side]} AS {side}rate" for side in SIDES],
-        *[f"{in_rubles(f'{side}amount', rate[side])} AS {side}amount_rub" for side in SIDES],
+        *[rate_or_par(f"{side}rate").alias(f"{side}rate") for side in SIDES],
+        *[in_rubles(f"{side}amount", f"{side}rate").alias(f"{side}amount_rub") for side in SIDES],
     )

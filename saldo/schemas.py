@@ -72,6 +72,7 @@ POSTINGS = Table(
         "loaded_at": "timestamp_ntz",
     },
     required=("oper_date", "credit_account_rk", "debet_account_rk"),
+    partition_by=("oper_date",),
 )
 
 SOURCE_BALANCES = Table(
@@ -305,6 +306,9 @@ REPORT_MEASURES = tuple(
 )
 REPORT_TOTALS = tuple(f"{figure}_total" for figure in REPORT_FIGURES)
 REPORT_ROW_KEY = ("chapter", "ledger_account", "characteristic")
+# A filed report has no chapter in its key, and its rows come in this order.
+FILING_KEY = ("from_date", "to_date", "ledger_account", "characteristic")
+FILING_ORDER = ("from_date", "ledger_account", "characteristic", "chapter", "to_date")
 
 TRIAL_BALANCE = Table(
     "dm_f101_round_f",

@@ -1,22 +1,19 @@
-"""The Spark session, its shared working folder, and running independent jobs side by side."""
+"""The Spark session, what it observes while it works, and running jobs side by side."""
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-
-from saldo.functions.sql import Sql, exprs
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # No job depends on these for its result; they suit the way the jobs use Spark.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -27,39 +24,24 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results that every executor can reach.
-
-    It is ``spark.checkpoint.dir``. Only a local session may leave that unset and get a temporary
-    folder; on a cluster such a folder would be lost with its machine.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="saldo-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def small_table(
+    spark: SparkSession, rows: Sequence[Sequence[Any]], columns: Mapping[str, str]
+) -> DataFrame:
+    """A few tuples as a table of these names and types. Arrow spares it the Python workers."""
+    values = pa.table({name: [row[n] for row in rows] for n, name in enumerate(columns)})
+    return spark.createDataFrame(values, ", ".join(map(" ".join, columns.items())))
 
 
-def observed(rows: DataFrame, *metrics: Sql) -> tuple[DataFrame, Observation]:
-    """The same rows, with aggregates that the next action on them computes along the way."""
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, with named aggregates that the next action computes along the way."""
     observation = Observation()
-    return rows.observe(observation, *exprs(*metrics)), observation
-
-
-def checkpoint_with(rows: DataFrame, *metrics: Sql) -> tuple[DataFrame, dict[str, Any]]:
-    """``checkpoint``, plus aggregates over the rows from the same pass."""
-    rows, observation = observed(rows, *metrics)
-    return checkpoint(rows), observation.get
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return rows.observe(observation, *named), observation
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

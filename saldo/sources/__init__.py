@@ -1 +1 @@
-"""Reading and writing: stored tables, delivered text, report files and the audit log."""
+"""Reading and writing: the warehouse's tables, its audit log, and delimited text files."""

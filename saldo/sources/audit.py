@@ -9,14 +9,16 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, timezone
+from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from saldo.operators.keys import keep_last
+from saldo.functions import all_of
 from saldo.schemas import Table
 from saldo.sources.storage import Storage
 from saldo.sources.tables import empty_table
@@ -37,6 +39,7 @@ AUDIT_LOG = Table(
         "status": "string",
         "rows_processed": "bigint",
         "error_message": "string",
+        "details": "map<string,string>",
     },
     key=("run_id",),
 )
@@ -45,12 +48,16 @@ log = logging.getLogger(__name__)
 
 
 def _now() -> str:
-    return datetime.now(timezone.utc).isoformat()
+    return datetime.now(UTC).isoformat()
 
 
 @dataclass
 class Run:
-    """One audit record. The job sets ``rows_processed``, and ``status`` if it stops on purpose."""
+    """One audit record.
+
+    The job sets ``rows_processed``, any further figures as ``details``, and ``status`` if it stops
+    on purpose.
+    """
 
     table_name: str
     scope: str | None = None
@@ -60,6 +67,12 @@ class Run:
     status: str = IN_PROGRESS
     rows_processed: int = 0
     error_message: str | None = None
+    details: dict[str, Any] = field(default_factory=dict)
+
+    def warn(self, message: str) -> None:
+        """Record and log a problem that doesn't fail the run."""
+        self.error_message = message
+        log.warning("%s: %s", self.table_name, message)
 
 
 class AuditLog:
@@ -85,19 +98,28 @@ class AuditLog:
                 run.status = COMPLETED
             run.end_time = _now()
             self._save(run, "end")
-            log.info("%s %s: %d rows", table_name, run.status, run.rows_processed)
-
-    def is_empty(self) -> bool:
-        """Whether nothing has been recorded yet."""
-        return not self._storage.exists(self._folder)
+            subject = f"{table_name} {run.scope}" if run.scope else table_name
+            details = "".join(f", {name} {value}" for name, value in run.details.items())
+            log.info("%s %s: %d rows%s", subject, run.status, run.rows_processed, details)
 
     def read(self) -> DataFrame:
         """One row per run, in its latest state."""
-        if self.is_empty():
+        if not self._storage.exists(self._folder):
             return empty_table(self._spark, AUDIT_LOG)
         events = self._spark.read.schema(AUDIT_LOG.ddl).json(self._folder)
-        return keep_last(events, AUDIT_LOG.key, ["end_time"])
+        latest = F.max_by(F.struct("*"), F.isnotnull("end_time")).alias("run")
+        return events.groupBy("run_id").agg(latest).select("run.*")
+
+    def read_details(self, columns: Mapping[str, str]) -> DataFrame:
+        """The completed runs that have all these details, as typed columns."""
+        values = [F.col("details")[name].cast(columns[name]).alias(name) for name in columns]
+        return (
+            self.read()
+            .where(F.col("status") == COMPLETED)
+            .where(all_of(F.map_contains_key("details", name) for name in columns))
+            .select("table_name", *values, "end_time")
+        )
 
     def _save(self, run: Run, event: str) -> None:
         path = f"{self._folder}/{run.run_id}-{event}.json"
-        self._storage.create_text(path, json.dumps(asdict(run)))
+        self._storage.create_text(path, json.dumps(asdict(run), default=str))

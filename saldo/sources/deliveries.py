@@ -1,262 +1,135 @@
-"""Delivered text files, given as one row per line: from lines to fields to typed, accepted rows.
+"""Typing and accepting the delivered files of a feed.
 
-A file is the lines that share ``file_id`` and ``file_name``; line 1 is its header. Whatever can be
-worked out from a header is worked out once per file and joined to the lines, so lines are parsed
-where they lie and a huge file is as parallel as many small ones.
+A line is bad for the first of these reasons that applies:
+
+* 'malformed': it is wrongly quoted or hasn't its header's number of fields;
+* 'header': a name in its header is empty, repeated or not the feed's;
+* 'number': a number can't be read or doesn't fit its column;
+* 'required': a required value is missing or an impossible date.
+
+A file is accepted if it has no bad line, and refused whole otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from saldo.functions.delimited import BYTE_ORDER_MARK, has_text, separator_of, split_fields
-from saldo.functions.parsing import is_number_type, parse_as, parse_date, parse_number
-from saldo.functions.sql import Sql, exprs, listed, literal
+from saldo.functions import any_of, or_zero
+from saldo.functions.parsing import is_number_type, parse_as
 from saldo.operators.joins import lookup_join
 from saldo.operators.keys import keep_last
 from saldo.operators.merge import upsert
 from saldo.schemas import Feed
-from saldo.session import observed
-from saldo.sources.tables import set_aside
+from saldo.scratch import materialize, materialize_with
+from saldo.sources.lines import DELIVERED_FILE, is_data_line, with_texts
 
-FILE = ("file_id", "file_name")
 ARRIVAL_ORDER = ("file_id", "line_no")
-IS_DATA_LINE = f"(line_no > 1 AND {has_text('line_text')})"
-REASONS = ("malformed", "header", "number", "required")
 
 
-def lines_of(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def lines_of(lines: DataFrame, *feeds: Feed) -> DataFrame:
     """The lines of the feeds' files."""
-    return lines.where(f"file_name IN ({listed(literal(feed.file_name) for feed in feeds)})")
+    return lines.where(F.col("file_name").isin([feed.file_name for feed in feeds]))
 
 
-def for_feed(values: dict[Feed, object]) -> Sql:
+def for_feed(values: Mapping[Feed, object]) -> Column:
     """The value given for the feed that the row's ``file_name`` belongs to."""
-    return literal({feed.file_name: value for feed, value in values.items()}) + "[file_name]"
+    name = F.col("file_name")
+    return F.coalesce(*[F.when(name == feed.file_name, F.lit(values[feed])) for feed in values])
 
 
-def read_headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``has_bom``, ``separator`` and lower-cased ``names``.
+def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Every line of the feed's files with its typed values and the ``reason`` why it is bad.
 
-    The names are null if the header is blank or wrongly quoted.
+    Headers and blank lines stay, with ``is_data`` false, so that a file without data is known too.
     """
-    names = f"transform({split_fields('header', 'separator')}, name -> lower(name))"
+    text = {name: F.col("texts")[n] for n, name in enumerate(feed.columns)}
+    values = {name: parse_as(text[name], sql_type) for name, sql_type in feed.columns.items()}
+    numbers = [name for name, sql_type in feed.columns.items() if is_number_type(sql_type)]
+    has_bad_number = any_of(F.isnull(name) & F.isnotnull(text[name]) for name in numbers)
+    lacks_required = any_of(map(F.isnull, feed.table.required))
+    reason = F.coalesce("fault", F.when(has_bad_number, "number").when(lacks_required, "required"))
     return (
-        lines.where("line_no = 1")
-        .selectExpr(
-            *FILE,
-            f"startswith(line_text, {literal(BYTE_ORDER_MARK)}) AS has_bom",
-            f"{separator_of('line_text')} AS separator",
-            "substr(line_text, if(has_bom, 2, 1)) AS header",
-        )
-        .selectExpr("* EXCEPT (header)", f"if({has_text('header')}, {names}, NULL) AS names")
+        with_texts(lines_of(lines, feed), ["file_id"], list(feed.columns))
+        .withColumns({**values, "is_data": is_data_line()})
+        .withColumn("reason", F.when(F.col("is_data"), reason))
+        .drop("texts", "fault")
     )
 
 
-def header_fits(columns: Sql) -> Sql:
-    """A condition on ``names``: none is empty, repeated or missing from the array of columns."""
-    return f"size(array_intersect(names, {columns})) = size(names)"
+def bad_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The bad lines of the feed's files, with their ``reason`` and unchanged text."""
+    # A filter would be pushed below the parsing, and repeat it for every column that it looks at.
+    reason_if_any = F.explode(F.when(F.isnotnull("reason"), F.array("reason"))).alias("reason")
+    return parse_lines(lines, feed).select(*DELIVERED_FILE, "line_no", reason_if_any, "line_text")
 
 
-def split_lines(
-    lines: DataFrame, headers: DataFrame, how: str = "left", *, exact: bool = False
-) -> DataFrame:
-    """Lines with their header's columns and their ``fields``, which are null if malformed.
-
-    A line is malformed if it is wrongly quoted, has another number of fields than its header, or
-    has no usable header.
-    """
-    return _computed_once(
-        lookup_join(lines, headers, FILE, how)
-        .selectExpr("*", f"{split_fields('line_text', 'separator', exact=exact)} AS parts")
-        .selectExpr(
-            "* EXCEPT (parts)", "if(array_size(parts) = array_size(names), parts, NULL) AS fields"
-        ),
-        "fields",
+def file_verdicts(parsed: DataFrame) -> DataFrame:
+    """One row per file of parsed lines: whether it is ``accepted``, and if not, why."""
+    reasons = F.array_join(F.sort_array(F.collect_set("reason")), ", ")
+    message = F.format_string("bad lines: %d (%s)", F.count("reason"), reasons)
+    return parsed.groupBy("file_id").agg(
+        (F.count("reason") == 0).alias("accepted"),
+        F.count_if("is_data").alias("data_lines"),
+        F.min(F.when(F.isnotnull("reason"), F.col("line_no"))).alias("first_bad_line"),
+        F.when(F.count("reason") > 0, message).alias("error_message"),
+        F.max(F.when(F.col("is_data"), F.col("absent"))).alias("absent"),
     )
 
 
-def _computed_once(rows: DataFrame, column: str) -> DataFrame:
-    """Keep the optimizer from copying a costly column's expression into each use by a filter."""
-    return rows.selectExpr(f"* EXCEPT ({column})", f"explode(array({column})) AS {column}")
+class Delivery:
+    """The checked files of one feed. Their lines are parsed once and kept as a scratch table.
 
-
-def text_columns(
-    lines: DataFrame,
-    headers: DataFrame,
-    columns: Sequence[str],
-    how: str = "left",
-    *,
-    exact: bool = False,
-) -> DataFrame:
-    """``split_lines`` of the data lines, plus each named column's text; null if a file lacks it."""
-    indexes = f"transform({literal(columns)}, name -> int(array_position(names, name)) - 1)"
-    headers = headers.selectExpr("*", f"{indexes} AS indexes")
-    return split_lines(lines.where(IS_DATA_LINE), headers, how, exact=exact).selectExpr(
-        "* EXCEPT (indexes)", *[f"get(fields, indexes[{n}]) AS {c}" for n, c in enumerate(columns)]
-    )
-
-
-def strict_text_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact text of the named columns. A malformed line or foreign header fails the read."""
-    headers = read_headers(lines).selectExpr("*", f"{header_fits(literal(columns))} AS header_fits")
-    place = "file_name || ', line ' || line_no"
-    return text_columns(lines, headers, columns, exact=True).where(
-        f"""CASE
-            WHEN fields IS NULL THEN raise_error({place} || ' is malformed')
-            WHEN NOT header_fits THEN raise_error(file_name || ' has an unexpected header')
-        END IS NULL"""
-    )
-
-
-def named_fields(lines: DataFrame) -> DataFrame:
-    """One row per field of every well-formed data line of the '.csv' files."""
-    lines = lines.where("endswith(file_name, '.csv')")
-    return (
-        split_lines(lines.where(IS_DATA_LINE), read_headers(lines))
-        .selectExpr(*FILE, "line_no", "names", "posexplode(fields) AS (index, field_value)")
-        .selectExpr(
-            *FILE, "line_no", "index + 1 AS field_no", "names[index] AS column_name", "field_value"
-        )
-    )
-
-
-def check_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Every line of the feeds' files with the ``reason`` why it is bad, or null.
-
-    The reason is the first that applies of 'malformed'; 'header', a name is empty, repeated or not
-    the feed's; 'number', a number can't be read; and 'required', a required value is missing or an
-    impossible date. Feed schemas travel as data in the headers, so all feeds take one pass.
+    Attributes:
+        files: The ``file_verdicts``, with the feed's ``table_name``.
+        files_accepted, files_failed: How many files there are of either kind.
+        rows_read: The data lines of the accepted files.
     """
-    lines = lines_of(lines, feeds)
-    types = {sql_type for feed in feeds for sql_type in feed.columns.values()}
-    number_types = sorted(filter(is_number_type, types))
-    headers = read_headers(lines).selectExpr(
-        "*",
-        f"{for_feed({feed: feed.columns for feed in feeds})} AS types",
-        f"{for_feed({feed: feed.table.required for feed in feeds})} AS required",
-    )
-    slot = "name -> named_struct('index', int(array_position(names, name)) - 1, 'type', types[name])"
-    rules = headers.selectExpr(
-        *FILE,
-        "separator",
-        "names",
-        f"{header_fits('map_keys(types)')} AS header_fits",
-        f"filter(transform(names, {slot}), s -> s.type NOT IN ('string', 'date')) AS numbers",
-        f"transform(required, {slot}) AS required",
-    )
-    value = "get(fields, s.index)"
-    unreadable = [f"(s.type = '{t}' AND {parse_number(value, t)} IS NULL)" for t in number_types]
-    bad_number = f"{value} IS NOT NULL AND ({' OR '.join(unreadable) or 'false'})"
-    missing = f"{value} IS NULL OR (s.type = 'date' AND {parse_date(value)} IS NULL)"
-    checked = split_lines(lines, rules).selectExpr(
-        *FILE,
-        "line_no",
-        "line_text",
-        f"""CASE
-            WHEN NOT {IS_DATA_LINE} THEN NULL
-            WHEN fields IS NULL THEN 'malformed'
-            WHEN NOT header_fits THEN 'header'
-            WHEN exists(numbers, s -> {bad_number}) THEN 'number'
-            WHEN exists(required, s -> {missing}) THEN 'required'
-        END AS reason""",
-    )
-    return _computed_once(checked, "reason")
-
-
-def bad_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The lines that ``check_lines`` finds bad, with their reason and unchanged text."""
-    bad = check_lines(lines, feeds).where("reason IS NOT NULL")
-    return bad.select(*FILE, "line_no", "reason", "line_text")
-
 
-def check_files(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """One row per file of the feeds, with its verdict and how to read it.
-
-    A file is ``accepted`` if it has no bad line; else it has a ``first_bad_line`` and an
-    ``error_message``. Bit n of ``absent`` is set if its header lacks the feed's column n.
-    """
-    faults = listed(f"if(`{r}` > 0, '{r}: ' || `{r}`, NULL)" for r in REASONS)
-    verdicts = (
-        check_lines(lines, feeds)
-        .groupBy(*FILE)
-        .agg(
-            *exprs(
-                f"count_if({IS_DATA_LINE}) AS data_lines",
-                "min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_line",
-                *[f"count_if(reason = '{reason}') AS `{reason}`" for reason in REASONS],
-            )
+    def __init__(self, feed: Feed, parsed: DataFrame) -> None:
+        self.feed = feed
+        self._parsed = materialize(
+            parsed.select(*feed.columns, *ARRIVAL_ORDER, "absent", "is_data", "reason")
         )
-    )
-    columns = for_feed({feed: list(feed.columns) for feed in feeds})
-    absent = f"transform({columns}, (c, n) -> if(array_contains(names, c), 0L, shiftleft(1L, n)))"
-    return verdicts.join(read_headers(lines_of(lines, feeds)), list(FILE), "left").selectExpr(
-        *FILE,
-        "first_bad_line IS NULL AS accepted",
-        "data_lines",
-        "first_bad_line",
-        f"concat('bad lines from line ', first_bad_line, ' on (', concat_ws(', ', {faults}), ')')"
-        " AS error_message",
-        "separator",
-        "names",
-        f"aggregate({absent}, 0L, (mask, bit) -> mask | bit) AS absent",
-    )
-
-
-@dataclass(frozen=True)
-class FeedTotals:
-    """What was delivered for a feed. ``absent`` marks the columns that an accepted file lacks."""
-
-    files_accepted: int
-    files_failed: int
-    rows_read: int
-    absent: int
-
-
-class Deliveries:
-    """The checked files of some feeds.
-
-    Creating this reads all their lines once and keeps only ``files``, the verdicts. Rows are typed
-    in a second pass over the accepted files, which is cheaper than staging every line.
-    """
+        accepted = F.col("accepted")
+        self.files, totals = materialize_with(
+            file_verdicts(self._parsed).withColumn("table_name", F.lit(feed.table.name)),
+            accepted=F.count_if(accepted),
+            failed=F.count_if(~accepted),
+            lines=or_zero(F.sum(F.when(accepted, F.col("data_lines")))),
+            absent=or_zero(F.bit_or(F.when(accepted, F.col("absent")))),
+        )
+        self.files_accepted, self.files_failed = totals["accepted"], totals["failed"]
+        self.rows_read, self._absent = totals["lines"], totals["absent"]
 
-    def __init__(self, lines: DataFrame, feeds: Sequence[Feed]) -> None:
-        self._lines = lines
-        files, observation = observed(check_files(lines, feeds), *map(_totals_metric, feeds))
-        self.files = set_aside(files)
-        self.totals = {feed: FeedTotals(*observation.get[feed.file_name]) for feed in feeds}
+    @classmethod
+    def check(cls, lines: DataFrame, feed: Feed) -> Delivery:
+        """Check a feed's files among the delivered lines."""
+        return cls(feed, parse_lines(lines, feed))
 
-    def rows(self, feed: Feed) -> DataFrame:
-        """The typed data lines of the accepted files, with ``file_id``, ``line_no``, ``absent``."""
-        accepted = self.files.where(f"accepted AND file_name = {literal(feed.file_name)}")
-        headers = accepted.select(*FILE, "separator", "names", "absent")
-        texts = text_columns(lines_of(self._lines, [feed]), headers, list(feed.columns), "inner")
-        values = [f"{parse_as(name, type_)} AS {name}" for name, type_ in feed.columns.items()]
-        return texts.selectExpr(*values, *ARRIVAL_ORDER, "absent")
+    def rows(self) -> DataFrame:
+        """The typed data lines of the accepted files, with their ``file_id`` and ``line_no``."""
+        return self._accepted_lines().drop("absent")
 
-    def latest(self, feed: Feed) -> DataFrame:
+    def latest(self) -> DataFrame:
         """Per key the last accepted line, whole: columns that its file lacks are null."""
-        rows = self.rows(feed).drop("absent")
-        return keep_last(rows, feed.table.key, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+        return keep_last(self.rows(), self.feed.table.key, ARRIVAL_ORDER)
 
-    def merged_into(self, stored: DataFrame, feed: Feed) -> DataFrame:
+    def merged_into(self, stored: DataFrame) -> DataFrame:
         """The stored rows after ``upsert`` of the accepted lines in their order of arrival."""
         sets_column = {
-            name: f"getbit(absent, {n}) = 0"
-            for n, name in enumerate(feed.columns)
-            if self.totals[feed].absent >> n & 1
+            name: F.getbit("absent", F.lit(n)) == 0
+            for n, name in enumerate(self.feed.columns)
+            if self._absent >> n & 1
         }
-        return upsert(stored, self.rows(feed), feed.table.key, ARRIVAL_ORDER, sets_column)
-
-
-def _totals_metric(feed: Feed) -> Sql:
-    of_feed = f"file_name = {literal(feed.file_name)}"
-    return f"""struct(
-        count_if({of_feed} AND accepted),
-        count_if({of_feed} AND NOT accepted),
-        coalesce(sum(if({of_feed} AND accepted, data_lines, 0)), 0),
-        coalesce(bit_or(if({of_feed} AND accepted AND data_lines > 0, absent, 0)), 0)
-    ) AS `{feed.file_name}`"""
+        key = self.feed.table.key
+        return upsert(stored, self._accepted_lines(), key, ARRIVAL_ORDER, sets_column)
+
+    def _accepted_lines(self) -> DataFrame:
+        data = self._parsed.where("is_data").drop("is_data", "reason")
+        if not self.files_failed:
+            return data
+        refused = self.files.where("NOT accepted").select("file_id")
+        return lookup_join(data, refused, ["file_id"], "left_anti")

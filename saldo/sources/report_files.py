@@ -6,131 +6,123 @@ is what allows it to be one ordered file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saldo.functions.delimited import BYTE_ORDER_MARK, join_fields, split_records
+from saldo.functions import any_of
+from saldo.functions.delimited import BYTE_ORDER_MARK, join_fields
 from saldo.functions.parsing import iso_date, parse_report_amount
-from saldo.functions.sql import Sql, exprs, listed, literal
-from saldo.plans.trial_balance import FILING_KEY, REPORT_ORDER
-from saldo.schemas import REPORT_ROW_KEY, TRIAL_BALANCE
-from saldo.session import observed
-from saldo.sources.deliveries import (
-    FILE,
-    header_fits,
-    read_headers,
-    strict_text_columns,
-    text_columns,
+from saldo.operators import stack
+from saldo.schemas import (
+    FILING_KEY,
+    FILING_ORDER,
+    REPORT_ROW_KEY,
+    TRIAL_BALANCE,
+    TRIAL_BALANCE_FEED,
 )
-from saldo.sources.storage import Storage, scratch_folder
+from saldo.scratch import materialize, scratch_folder, scratch_scope
+from saldo.session import observed
+from saldo.sources.deliveries import Delivery, lines_of
+from saldo.sources.lines import is_data_line, with_texts
+from saldo.sources.storage import Storage
+from saldo.sources.text_files import fail_line, read_records, with_exact_texts
 
 _COLUMNS = list(TRIAL_BALANCE.columns)
 _DATES = ("from_date", "to_date")
-_AMOUNTS = TRIAL_BALANCE.attributes
 
 
-def write_report_file(
-    report: DataFrame,
-    path: str,
-    separator: str = ";",
-    *,
-    quote_empty: bool = False,
-    byte_order_mark: bool = False,
-) -> int:
+@dataclass(frozen=True)
+class Dialect:
+    """How a report file is written.
+
+    ``quote_empty`` keeps empty text apart from null, and a byte-order mark helps spreadsheets.
+    """
+
+    separator: str = ";"
+    quote_empty: bool = False
+    byte_order_mark: bool = False
+
+
+FILING_DIALECT = Dialect()
+
+
+def write_report_file(report: DataFrame, path: str, dialect: Dialect = FILING_DIALECT) -> int:
     """Write one ordered UTF-8 file with a header, replacing an earlier one; return its row count.
 
-    Amounts are plain decimals with 8 places. ``quote_empty`` keeps empty text apart from null, and
-    a byte-order mark helps spreadsheets. An earlier file is touched only once Spark has succeeded.
+    Amounts are plain decimals with 8 places. An earlier file is touched only once Spark is done.
     """
     spark = report.sparkSession
-    header = (BYTE_ORDER_MARK if byte_order_mark else "") + separator.join(_COLUMNS)
-    record = join_fields(TRIAL_BALANCE.columns, separator, quote_empty=quote_empty)
-    heading = spark.range(1).selectExpr(f"{literal(header)} AS line", "0 AS part")
-    lines, observation = observed(
-        report.selectExpr(f"{record} AS line", "1 AS part", *REPORT_ORDER)
-        .unionByName(heading, allowMissingColumns=True)
+    header = (BYTE_ORDER_MARK if dialect.byte_order_mark else "") + dialect.separator.join(_COLUMNS)
+    record = join_fields(TRIAL_BALANCE.columns, dialect.separator, quote_empty=dialect.quote_empty)
+    heading = spark.range(1, numPartitions=1).select(F.lit(header).alias("line"), "id")
+    lines, counted = observed(
+        stack([heading, report.select(record.alias("line"), *FILING_ORDER)])
         .repartition(1)
-        .sortWithinPartitions(*map(F.asc_nulls_last, ("part", *REPORT_ORDER)))
+        .sortWithinPartitions(*map(F.asc_nulls_last, ("id", *FILING_ORDER)))
         .select("line"),
-        "count(*) - 1 AS rows",
-    )
-    folder = f"{scratch_folder(spark)}/report"
-    lines.write.text(folder, lineSep="\n", compression="none")
-    (part,) = (name for name in Storage(spark, folder).names(folder) if name.startswith("part-"))
-    Storage(spark, str(path)).copy_in(f"{folder}/{part}", str(path))
-    return observation.get["rows"]
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """A report file as delivery lines, one per record; a quoted line break stays in its record."""
-    return (
-        spark.read.text(str(path), wholetext=True)
-        .selectExpr(
-            "_metadata.file_name",
-            r"if(endswith(value, '\n'), value, value || '\n') AS text",
-        )
-        .selectExpr("file_name", f"posexplode({split_records('text')}) AS (index, record)")
-        .selectExpr(
-            "0L AS file_id",
-            "file_name",
-            "index + 1L AS line_no",
-            r"trim(TRAILING '\r' FROM record) AS line_text",
-        )
+        lines=F.count("*"),
     )
+    with scratch_scope():
+        folder = f"{scratch_folder(spark)}/report"
+        lines.write.text(folder, lineSep="\n", compression="none")
+        (part,) = Storage(spark, folder).names(folder)
+        Storage(spark, str(path)).copy_in(f"{folder}/{part}", str(path))
+    return counted.get["lines"] - 1
+
 
+def numbered_records(spark: SparkSession, path: str) -> DataFrame:
+    """A report file's records as ``line_no`` and ``line_text``, numbered without gaps."""
+    number = F.row_number().over(Window.partitionBy("file_path").orderBy("line_no"))
+    return read_records(spark, path).select(number.cast("bigint").alias("line_no"), "line_text")
 
-def read_report_file(spark: SparkSession, path: str) -> DataFrame:
-    """A report file's rows, with text exactly as written. A malformed line or bad date fails."""
-    texts = strict_text_columns(read_records(spark, path), _COLUMNS)
-    failure = "raise_error(file_name || ', line ' || line_no || ' has a bad date')"
-    return _typed(texts.where(f"if({_HAS_BAD_DATE}, {failure}, true)"))
 
+def report_rows(records: DataFrame) -> DataFrame:
+    """The rows in a report file's records, text exactly as written. Any bad line fails the read."""
+    typed = _typed(with_exact_texts(records, _COLUMNS))
+    checked = F.when(F.col("has_bad_date"), fail_line(F.lit("date"))).otherwise(F.col("from_date"))
+    return typed.withColumn("from_date", checked).select(*_COLUMNS)
 
-def check_report_lines(lines: DataFrame) -> DataFrame:
-    """The typed data lines of hand-edited report files, each with its ``fault`` or null.
 
-    An unreadable amount is merely null. The faults are 'malformed', 'header', 'date' and 'null key'.
+def check_delivered_reports(lines: DataFrame) -> Delivery:
+    """Check the hand-edited report files among the delivered lines.
+
+    An unreadable amount is merely null. A file is refused for a line that is 'malformed', under a
+    bad 'header', or has a bad 'date', a 'null key' or a 'repeated key'.
     """
-    headers = read_headers(lines).selectExpr("*", f"{header_fits(literal(_COLUMNS))} AS header_fits")
-    fault = f"""CASE
-        WHEN fields IS NULL THEN 'malformed'
-        WHEN NOT header_fits THEN 'header'
-        WHEN {_HAS_BAD_DATE} THEN 'date'
-        WHEN {" OR ".join(f"{name} IS NULL" for name in FILING_KEY)} THEN 'null key'
-    END"""
-    return _typed(text_columns(lines, headers, _COLUMNS), *FILE, "line_no", f"{fault} AS fault")
-
-
-def check_report_files(lines: DataFrame, checked_lines: DataFrame) -> DataFrame:
-    """One row per report file with its verdict; a repeated key fails a file as any fault does."""
-    first_fault = "min(struct(line_no, fault)) FILTER (WHERE fault IS NOT NULL)"
-    repeat = "if(count(*) > 1, struct(max(line_no) AS line_no, 'repeated key' AS fault), NULL)"
-    by_key = checked_lines.groupBy(*FILE, *FILING_KEY).agg(
-        *exprs("count(*) AS data_lines", f"coalesce({first_fault}, {repeat}) AS bad")
+    has_null_key = any_of(map(F.isnull, FILING_KEY))
+    bad_value = F.when(F.col("has_bad_date"), "date").when(has_null_key, "null key")
+    reason = F.coalesce("fault", bad_value)
+    parsed = materialize(
+        _typed(with_texts(lines_of(lines, TRIAL_BALANCE_FEED), ["file_id"], _COLUMNS))
+        .withColumns({"is_data": is_data_line(), "reason": F.when(is_data_line(), reason)})
+        .drop("line_text")
     )
-    return (
-        by_key.unionByName(lines.selectExpr(*FILE, "0L AS data_lines"), allowMissingColumns=True)
-        .groupBy(*FILE)
-        .agg(
-            *exprs(
-                "min(bad) IS NULL AS accepted",
-                "sum(data_lines) AS data_lines",
-                "min(bad).line_no AS first_bad_line",
-                "'line ' || min(bad).line_no || ': ' || min(bad).fault AS error_message",
-            )
-        )
+    repeats = (
+        parsed.where("is_data AND reason IS NULL")
+        .groupBy("file_id", *FILING_KEY)
+        .agg(F.max("line_no").alias("line_no"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .select("file_id", "line_no", F.lit("repeated key").alias("reason"))
     )
+    return Delivery(TRIAL_BALANCE_FEED, stack([parsed, repeats]))
 
 
-_HAS_BAD_DATE = " OR ".join(f"({c} IS NOT NULL AND {iso_date(f'trim({c})')} IS NULL)" for c in _DATES)
-
+def _typed(lines: DataFrame) -> DataFrame:
+    """Replace ``texts`` by the report's columns, and add ``has_bad_date``.
 
-def _typed(texts: DataFrame, *leading: Sql) -> DataFrame:
-    """The report's columns from their text. The amounts share one expression, not one each."""
-    amounts = f"transform(array({listed(_AMOUNTS)}), a -> {parse_report_amount('trim(a)')})"
-    return texts.selectExpr("*", f"{amounts} AS amounts").selectExpr(
-        *leading,
-        *[f"{iso_date(f'trim({name})')} AS {name}" for name in _DATES],
-        *REPORT_ROW_KEY,
-        *[f"amounts[{n}] AS {name}" for n, name in enumerate(_AMOUNTS)],
-    )
+    The amounts share one expression, which keeps the generated code small.
+    """
+    text = {name: F.col("texts")[n] for n, name in enumerate(TRIAL_BALANCE.key)}
+    amount_texts = F.slice("texts", len(text) + 1, len(TRIAL_BALANCE.attributes))
+    parsed = {
+        **{name: iso_date(F.trim(text[name])) for name in _DATES},
+        **{name: text[name] for name in REPORT_ROW_KEY},
+        "amounts": F.transform(amount_texts, lambda amount: parse_report_amount(F.trim(amount))),
+    }
+    derived = {
+        **{name: F.get("amounts", n) for n, name in enumerate(TRIAL_BALANCE.attributes)},
+        "has_bad_date": any_of(F.isnull(name) & text[name].isNotNull() for name in _DATES),
+    }
+    return lines.withColumns(parsed).withColumns(derived).drop("texts", "amounts")

@@ -7,8 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from saldo.session import shared_folder
-
 
 class Storage:
     """The file system that holds ``location``. It is meant for listings and small files."""
@@ -18,9 +16,9 @@ class Storage:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsc.hadoopConfiguration()
         self._fs = self._path(location).getFileSystem(self._conf)
-        if self._fs.getUri().getScheme() == "file":
+        uri = self._fs.getUri()
+        if uri.getScheme() == "file":
             # Local checksum side files would make a file unreadable once it is edited by hand.
-            uri = self._fs.getUri()
             self._fs = getattr(self._jvm, "org.apache.hadoop.fs.RawLocalFileSystem")()
             self._fs.initialize(uri, self._conf)
 
@@ -33,15 +31,15 @@ class Storage:
         return self._fs.exists(self._path(path))
 
     def is_folder(self, path: str) -> bool:
-        """Whether the path, which must exist, is a folder."""
-        return self._fs.getFileStatus(self._path(path)).isDirectory()
+        """Whether there is a folder at the path."""
+        return self.exists(path) and self._fs.getFileStatus(self._path(path)).isDirectory()
 
     def names(self, folder: str) -> list[str]:
-        """The names in a folder, sorted; none if it doesn't exist."""
+        """The names in a folder, sorted, without hidden ones; none if it doesn't exist."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -64,19 +62,9 @@ class Storage:
 
     def copy_in(self, source: str, path: str) -> None:
         """Write the content of a file, which may be on another file system, to ``path``."""
-        if self.exists(path) and self.is_folder(path):
+        if self.is_folder(path):
             raise IsADirectoryError(path)
         origin = self._path(source)
         getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
             origin.getFileSystem(self._conf), origin, self._fs, self._path(path), False, self._conf
         )
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/saldo-{uuid.uuid4().hex}"
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.schemas import Table
-from saldo.sources.storage import Storage, scratch_folder
+from saldo.sources.storage import Storage
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -24,30 +24,19 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000
 ) -> DataFrame:
-    """A table as a stream of its present and future files."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream of its present and future files; a backlog takes several batches."""
+    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     path = table_path(folder, table)
-    if Storage(spark, path).is_folder(path):
-        return reader.parquet(path)
-    # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    storage = Storage(spark, path)
+    if storage.exists(path) and not storage.is_folder(path):
+        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """A table's structure without rows, in a form that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
     return spark.range(1).selectExpr(*nulls).where("false")
-
-
-def set_aside(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table in the shared folder.
-
-    Unlike a checkpoint, the table tells the optimizer its true size and lets it skip columns.
-    """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,103 +7,122 @@ file's encoding and its first line number from a small table with one row per sp
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from saldo.functions import or_zero
+from saldo.functions.delimited import exact_text
 from saldo.functions.parsing import parse_as
-from saldo.functions.sql import Sql, exprs, literal
 from saldo.operators.joins import lookup_join
 from saldo.operators.running import with_running_total
-from saldo.sources.deliveries import strict_text_columns
-from saldo.sources.tables import set_aside
+from saldo.scratch import materialize
+from saldo.sources.lines import is_data_line, with_texts
 
 LEGACY_ENCODING = "cp1251"
 
 _UPPER_BYTES = bytes(range(128, 256))
 
 
-def from_single_byte(content: Sql, encoding: str) -> Sql:
-    """Decode bytes of any one-byte encoding, which Spark's own ``decode`` mostly refuses."""
-    as_read = literal(_UPPER_BYTES.decode("latin-1"))
-    as_meant = literal(_UPPER_BYTES.decode(encoding, "replace"))
-    return f"translate(decode({content}, 'ISO-8859-1'), {as_read}, {as_meant})"
+def read_lines(spark: SparkSession, path: str, fallback: str = LEGACY_ENCODING) -> DataFrame:
+    """The lines of the files at or under a path, without their endings.
 
+    Each has ``line_no``, ``line_text`` and its file's ``file_path``, ``file_name``, ``modified_at``
+    and ``encoding``. A file is UTF-8 if all of it is valid as such, and else in the one-byte
+    ``fallback`` encoding.
+    """
+    return _without_carriage_return(_split_at_line_feeds(spark, path, fallback))
 
-def read_delivery_lines(
-    spark: SparkSession, path: str, *, fallback_encoding: str = LEGACY_ENCODING
-) -> DataFrame:
-    """The files at or under a path as delivery lines, with their ``file_path`` and ``encoding``.
 
-    A file is UTF-8 if all of it is valid as such, and else in the fallback encoding. Its
-    ``file_id`` rises with its modification time and stays the same from one read to the next.
+def read_records(spark: SparkSession, path: str, fallback: str = LEGACY_ENCODING) -> DataFrame:
+    """Like ``read_lines``, but a line break inside quotes stays in its record.
+
+    A record has the ``line_no`` of its first line.
     """
-    return _without_carriage_return(_read_lines(spark, path, fallback_encoding))
+    lines = _split_at_line_feeds(spark, path, fallback)
+    return _without_carriage_return(_join_continued_lines(lines))
+
+
+def with_exact_texts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The data records with the untrimmed ``texts`` of the columns; any fault fails the read."""
+    data = with_texts(records, ["file_path"], columns, exact_text).where(is_data_line())
+    checked = F.when(F.isnull("fault"), F.col("texts")).otherwise(fail_line(F.col("fault")))
+    return data.withColumn("texts", checked)
+
+
+def fail_line(reason: Column) -> Column:
+    """An error that names the file and line at hand."""
+    return F.raise_error(F.format_string("%s, line %d: %s", "file_path", "line_no", reason))
 
 
 def read_delimited(
-    spark: SparkSession,
-    path: str,
-    columns: Mapping[str, str],
-    *,
-    fallback_encoding: str = LEGACY_ENCODING,
+    spark: SparkSession, path: str, columns: Mapping[str, str], fallback: str = LEGACY_ENCODING
 ) -> DataFrame:
     """Typed rows of the delimited files at or under a path, with ``file_path`` and ``encoding``.
 
     Encoding, separator and column order are each file's own. Text is kept exactly, and a quoted
     field may span lines. An unreadable date or number is null; a malformed line fails the read.
     """
-    records = _join_continued_lines(_read_lines(spark, path, fallback_encoding))
-    texts = strict_text_columns(_without_carriage_return(records), list(columns))
-    values = [
-        f"{parse_as(name if sql_type == 'string' else f'trim({name})', sql_type)} AS {name}"
-        for name, sql_type in columns.items()
-    ]
-    return texts.selectExpr(*values, "file_path", "encoding")
-
-
-def _read_lines(spark: SparkSession, path: str, fallback_encoding: str) -> DataFrame:
-    # Positions count up within a split; the lines are set aside so that both passes see the same.
-    raw = set_aside(
+
+    def value(text: Column, sql_type: str) -> Column:
+        return text if sql_type == "string" else parse_as(F.trim(text), sql_type)
+
+    values = [value(F.col("texts")[n], columns[name]).alias(name) for n, name in enumerate(columns)]
+    records = with_exact_texts(read_records(spark, path, fallback), list(columns))
+    return records.select(*values, "file_path", "encoding")
+
+
+def _split_at_line_feeds(spark: SparkSession, path: str, fallback: str) -> DataFrame:
+    # Positions count up within a split; the lines are written down so both passes see the same.
+    raw = materialize(
         spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path",
             "_metadata.file_name",
+            "_metadata.file_modification_time AS modified_at",
             "_metadata.file_block_start AS split",
-            "unix_millis(_metadata.file_modification_time) AS modified",
             "monotonically_increasing_id() AS position",
             "binary(value) AS content",
         )
     )
-    earlier = "PARTITION BY file_path ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    splits = set_aside(
+    as_utf8 = F.col("content").cast("string")
+    file = Window.partitionBy("file_path")
+    earlier = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = materialize(
         raw.groupBy("file_path", "split")
         .agg(
-            *exprs(
-                "count(*) AS lines",
-                "min(position) AS first_position",
-                "every(is_valid_utf8(string(content))) AS is_utf8",
-            )
+            F.count("*").alias("lines"),
+            F.min("position").alias("first_position"),
+            F.every(F.is_valid_utf8(as_utf8)).alias("is_utf8"),
         )
-        .selectExpr(
+        .select(
             "file_path",
             "split",
-            f"coalesce(sum(lines) OVER ({earlier}), 0) + 1 - first_position AS shift",
-            "every(is_utf8) OVER (PARTITION BY file_path) AS is_utf8",
+            (or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first_position")).alias("shift"),
+            F.every("is_utf8").over(file).alias("is_utf8"),
         )
     )
-    return lookup_join(raw, splits, ["file_path", "split"]).selectExpr(
-        "shiftleft(modified, 20) + pmod(xxhash64(file_path), shiftleft(1, 20)) AS file_id",
-        "file_name",
-        "position + shift AS line_no",
-        f"if(is_utf8, string(content), {from_single_byte('content', fallback_encoding)}) AS line_text",
+    is_utf8 = F.col("is_utf8")
+    return lookup_join(raw, splits, ["file_path", "split"]).select(
         "file_path",
-        f"if(is_utf8, 'utf-8', {literal(fallback_encoding)}) AS encoding",
+        "file_name",
+        "modified_at",
+        F.when(is_utf8, "utf-8").otherwise(fallback).alias("encoding"),
+        (F.col("position") + F.col("shift")).alias("line_no"),
+        F.when(is_utf8, as_utf8).otherwise(_decode("content", fallback)).alias("line_text"),
     )
 
 
+def _decode(content: str, encoding: str) -> Column:
+    """Decode bytes of any one-byte encoding, most of which Spark's own ``decode`` refuses."""
+    as_read, as_meant = _UPPER_BYTES.decode("latin-1"), _UPPER_BYTES.decode(encoding, "replace")
+    return F.translate(F.decode(content, "ISO-8859-1"), as_read, as_meant)
+
+
 def _without_carriage_return(lines: DataFrame) -> DataFrame:
-    shortened = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    return lines.withColumn("line_text", *exprs(shortened))
+    text = F.col("line_text")
+    shortened = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.withColumn("line_text", shortened)
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
@@ -112,22 +131,23 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     Only the first and the last line of such a record have an odd number of quotes, so a file's odd
     lines open and close records by turns. All other records stay where they are.
     """
-    quotes = """octet_length(line_text) - octet_length(replace(line_text, '"', ''))"""
-    odd = lines.where(f"({quotes}) % 2 = 1").select("file_path", "line_no")
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    odd = lines.where(quotes % 2 == 1).select("file_path", "line_no")
     if odd.isEmpty():
         return lines
-    members = set_aside(
-        with_running_total(odd, "file_path", ["line_no"], "1")
-        .groupBy(*exprs("file_path", "(row_no + 1) DIV 2"))
-        .agg(*exprs("min(line_no) AS first_line", "max(line_no) AS last_line"))
-        .selectExpr("file_path", "first_line", "explode(sequence(first_line, last_line)) AS line_no")
+    members = materialize(
+        with_running_total(materialize(odd), "file_path", ["line_no"], F.lit(1))
+        .groupBy("file_path", F.ceil(F.col("row_no") / 2))
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
+        .select("file_path", "first_line", "line_no")
     )
     marked = lookup_join(lines, members, ["file_path", "line_no"])
-    in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     joined = (
         marked.where("first_line IS NOT NULL")
         .groupBy(*[name for name in marked.columns if name not in ("line_no", "line_text")])
-        .agg(*exprs(rf"array_join({in_order}, '\n') AS line_text"))
+        .agg(F.array_join(in_order, "\n").alias("line_text"))
         .withColumnRenamed("first_line", "line_no")
     )
     return marked.where("first_line IS NULL").drop("first_line").unionByName(joined)

@@ -1,8 +1,8 @@
-"""Parquet tables that jobs can rewrite safely.
+"""Parquet tables that jobs can rewrite safely: write, check, then publish.
 
 Spark's overwrite mode removes a table before it writes the new one, and its dynamic partition
-overwrite keeps a day whose new result is empty. Here every write goes to a new folder, and a small
-manifest that lists the table's current folders is published afterwards::
+overwrite keeps a day whose new result is empty. Here Spark writes to a new folder every time, and
+a small manifest that lists the table's current folders is published afterwards::
 
     <root>/<table>/write_id=<id>/[on_date=2018-01-01/]part-*.parquet
     <root>/<table>/_manifests/0000000007.json
@@ -15,50 +15,54 @@ retention policy what it may remove. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from saldo.functions.sql import listed
+from saldo.operators import stack
 from saldo.schemas import Table
+from saldo.scratch import scratch_folder, scratch_scope
 from saldo.session import observed
-from saldo.sources.audit import AUDIT_LOG, AuditLog
-from saldo.sources.storage import Storage, scratch_folder
+from saldo.sources.audit import AUDIT_LOG, AuditLog, Run
+from saldo.sources.storage import Storage
 from saldo.sources.tables import empty_table, table_path
 
 Partition = Any
-"""A value of a table's partition column, or a tuple of values if it has several."""
+"""A date or number in a table's partition column, or a tuple of them if it has several."""
 
-Check = Callable[[DataFrame], None]
+Check = Callable[[DataFrame], object]
 """Looks at newly written rows and raises if they must not be published."""
 
+Marks = Mapping[str, Any]
+"""Small values, such as a stream's batch number, that are published together with the rows."""
+
 
 @dataclass
 class _Manifest:
     """A version of a table.
 
-    ``folders`` maps each partition, or each write of an unpartitioned table, to its folder within
-    the table's; a partition that was written empty maps to None. ``source`` is the path of the
-    initial rows as long as they are part of the table.
+    ``writes`` lists for each partition the writes that hold its rows; an unpartitioned table has
+    one nameless partition. ``source`` is the path of the initial rows while they are part of it.
     """
 
     version: int = 0
+    table: dict[str, Any] | None = None
     source: str | None = None
-    folders: dict[str, str | None] = field(default_factory=dict)
+    writes: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
 
 class Warehouse:
-    """The tables and the audit log under ``root``.
+    """The tables and the audit log under ``root``. Every write returns its row count.
 
     A table that hasn't been written starts as ``<source>/<name>.parquet`` if that exists, and else
     empty. The source is only ever read.
-
-    Every write returns its row count and can carry ``marks``: small values, such as a stream's
-    batch number, that are published together with the rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: str | None = None) -> None:
@@ -66,6 +70,8 @@ class Warehouse:
         self._storage = Storage(spark, str(root))
         self.root = self._storage.qualified(str(root))
         self.audit = AuditLog(spark, self._storage, f"{self.root}/{AUDIT_LOG.name}")
+        self._versions_seen: dict[str, int] = {}
+        self._appending = threading.Lock()
         self._source = None
         if source is not None:
             self._source_storage = Storage(spark, str(source))
@@ -78,50 +84,65 @@ class Warehouse:
         """A warehouse for this application only, for running jobs without keeping their tables."""
         return cls(spark, scratch_folder(spark), source)
 
-    def read(self, table: Table, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The table as it is now. Naming the partitions spares listing the others' files."""
-        manifest = self._manifest(table)
-        folders = manifest.folders.values()
-        if partitions is not None:
-            folders = [manifest.folders.get(name) for name in _partition_names(table, partitions)]
-        return self._read_folders(table, folders, manifest.source)
+    @contextmanager
+    def step(self, table_name: str, scope: object = None) -> Iterator[Run]:
+        """One step of a job: it gets an audit record, and its scratch tables end with it."""
+        with self.audit.run(table_name, scope) as run, scratch_scope():
+            yield run
+
+    def table(self, name: str) -> Table:
+        """The structure with which a table was last written."""
+        recorded = self._manifest(Table(name, {})).table
+        if recorded is None:
+            raise LookupError(f"no table {name} has been written under {self.root}")
+        return Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in recorded.items()})
 
     def marks(self, table: Table) -> dict[str, Any]:
         """The latest value of every mark that writes of the table have carried."""
         return self._manifest(table).marks
 
+    def read(self, table: Table) -> DataFrame:
+        """The table as it is now."""
+        manifest = self._manifest(table)
+        return self._read(table, manifest.writes, manifest.source)
+
+    def read_partitions(self, table: Table, partitions: Iterable[Partition]) -> DataFrame:
+        """Some partitions of the table, without listing the files of the others."""
+        writes = self._partitioned_manifest(table).writes
+        names = (_partition_name(table, partition) for partition in partitions)
+        return self._read(table, {name: writes.get(name, []) for name in names})
+
     def missing_partitions(self, table: Table, partitions: Iterable[Partition]) -> list[Partition]:
         """Those of the partitions that were never written, not even empty."""
-        written = self._manifest(table).folders
-        return [value for value in partitions if _partition_name(table, value) not in written]
+        writes = self._partitioned_manifest(table).writes
+        return [value for value in partitions if _partition_name(table, value) not in writes]
+
+    def create(self, table: Table) -> None:
+        """Make the table exist with its columns and key. One that has rows keeps them."""
+        manifest = self._manifest(table)
+        if not manifest.version:
+            self._publish(table, manifest)
 
     def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        *,
-        check: Check | None = None,
-        marks: Mapping[str, Any] | None = None,
+        self, table: Table, rows: DataFrame, check: Check | None = None, marks: Marks | None = None
     ) -> int:
         """Make the rows the table's whole content, provided that they pass the check."""
         manifest = self._manifest(table)
-        count, folders = self._write(table, rows)
+        count, writes = self._write(table, rows)
         if check:
-            check(self._read_folders(table, folders.values()))
-        manifest.source, manifest.folders = None, folders
+            check(self._read(table, writes))
+        manifest.source, manifest.writes = None, writes
         self._publish(table, manifest, marks)
         return count
 
-    def append(
-        self, table: Table, rows: DataFrame, *, marks: Mapping[str, Any] | None = None
-    ) -> int:
-        """Add rows to an unpartitioned table without touching its files."""
-        if table.partition_by:
-            raise ValueError(f"{table.name} is partitioned; replace its partitions instead")
-        manifest = self._manifest(table)
-        count, folders = self._write(table, rows)
-        manifest.folders |= folders
-        self._publish(table, manifest, marks)
+    def append(self, table: Table, rows: DataFrame, marks: Marks | None = None) -> int:
+        """Add rows without touching the table's files. Several threads may do so at once."""
+        count, writes = self._write(table, rows)
+        with self._appending:
+            manifest = self._manifest(table)
+            for partition, added in writes.items():
+                manifest.writes.setdefault(partition, []).extend(added)
+            self._publish(table, manifest, marks)
         return count
 
     def replace_partitions(
@@ -129,85 +150,83 @@ class Warehouse:
         table: Table,
         rows: DataFrame,
         partitions: Iterable[Partition],
-        *,
-        marks: Mapping[str, Any] | None = None,
+        marks: Marks | None = None,
     ) -> int:
         """Replace exactly these partitions, all at once; one without new rows ends up empty."""
-        manifest = self._manifest(table)
-        cleared = dict.fromkeys(_partition_names(table, partitions))
-        count, folders = self._write(table, rows)
-        if strays := folders.keys() - cleared.keys():
+        manifest = self._partitioned_manifest(table)
+        cleared = {_partition_name(table, partition): [] for partition in partitions}
+        count, writes = self._write(table, rows)
+        if strays := writes.keys() - cleared.keys():
             raise ValueError(f"rows for {table.name} lie outside the partitions: {sorted(strays)}")
-        manifest.folders |= cleared | folders
+        manifest.writes |= cleared | writes
         self._publish(table, manifest, marks)
         return count
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """Folders of earlier or failed writes that the table no longer uses."""
-        folders = self._manifest(table).folders.values()
-        in_use = {folder.partition("/")[0] for folder in folders if folder}
-        return [
-            f"{self._home(table)}/{name}"
-            for name in self._storage.names(self._home(table))
-            if name.startswith("write_id=") and name not in in_use
-        ]
-
-    def _home(self, table: Table) -> str:
-        return f"{self.root}/{table.name}"
+        """Folders of earlier or failed writes, and of any that is still running."""
+        home = f"{self.root}/{table.name}"
+        in_use = {write for writes in self._manifest(table).writes.values() for write in writes}
+        return [f"{home}/{name}" for name in self._storage.names(home) if name not in in_use]
 
     def _manifest(self, table: Table) -> _Manifest:
-        folder = f"{self._home(table)}/_manifests"
-        versions = [name for name in self._storage.names(folder) if name.endswith(".json")]
-        if versions:
-            return _Manifest(**json.loads(self._storage.read_text(f"{folder}/{versions[-1]}")))
-        if self._source and not table.partition_by:
-            path = table_path(self._source, table)
-            if self._source_storage.exists(path):
-                return _Manifest(source=path)
+        version = self._versions_seen.get(table.name)
+        if version is None:
+            names = self._storage.names(f"{self.root}/{table.name}/_manifests")
+            version = int(names[-1].removesuffix(".json")) if names else 0
+        while self._storage.exists(self._manifest_path(table, version + 1)):
+            version += 1
+        self._versions_seen[table.name] = version
+        if version:
+            text = self._storage.read_text(self._manifest_path(table, version))
+            return _Manifest(**json.loads(text))
+        if self._source and self._source_storage.exists(table_path(self._source, table)):
+            return _Manifest(source=table_path(self._source, table))
         return _Manifest()
 
-    def _publish(self, table: Table, manifest: _Manifest, marks: Mapping[str, Any] | None) -> None:
+    def _partitioned_manifest(self, table: Table) -> _Manifest:
+        manifest = self._manifest(table)
+        if manifest.source:
+            raise ValueError(f"{table.name} has no partitions until its source rows are replaced")
+        return manifest
+
+    def _manifest_path(self, table: Table, version: int) -> str:
+        return f"{self.root}/{table.name}/_manifests/{version:010d}.json"
+
+    def _publish(self, table: Table, manifest: _Manifest, marks: Marks | None = None) -> None:
         manifest.version += 1
+        manifest.table = asdict(table)
         manifest.marks.update(marks or {})
-        path = f"{self._home(table)}/_manifests/{manifest.version:010d}.json"
+        path = self._manifest_path(table, manifest.version)
         self._storage.create_text(path, json.dumps(asdict(manifest), indent=1))
 
-    def _read_folders(
-        self, table: Table, folders: Iterable[str | None], source: str | None = None
+    def _read(
+        self, table: Table, writes: Mapping[str, list[str]], source: str | None = None
     ) -> DataFrame:
-        paths = [f"{self._home(table)}/{folder}" for folder in folders if folder]
-        paths += [source] if source else []
-        if not paths:
+        home = f"{self.root}/{table.name}"
+        parts = [self.spark.read.schema(table.ddl).parquet(source)] if source else []
+        if paths := [f"{home}/{write}/{name}" for name in writes for write in writes[name]]:
+            options = {"basePath": home} if table.partition_by else {}
+            parts.append(self.spark.read.schema(table.ddl).options(**options).parquet(*paths))
+        if not parts:
             return empty_table(self.spark, table)
-        reader = self.spark.read.schema(table.ddl)
-        if table.partition_by:
-            reader = reader.option("basePath", self._home(table))
-        return reader.parquet(*paths).selectExpr(*table.columns)
+        return stack(part.selectExpr(*table.columns) for part in parts)
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[int, dict[str, str]]:
+    def _write(self, table: Table, rows: DataFrame) -> tuple[int, dict[str, list[str]]]:
         """Write rows to a new folder; give their count and the manifest entries for them."""
         write = f"write_id=w{uuid.uuid4().hex}"
+        folder = f"{self.root}/{table.name}/{write}"
         rows = rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()])
-        metrics = ["count(*) AS count"]
         if table.partition_by:
             # Rebalancing gives files of even size: it splits large partitions over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
-            metrics.append(f"collect_set(struct({listed(table.partition_by)})) AS partitions")
-        rows, observation = observed(rows, *metrics)
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self._home(table)}/{write}")
-        written = observation.get
-        if not table.partition_by:
-            return written["count"], {write: write}
-        names = _partition_names(table, written["partitions"])
-        return written["count"], {name: f"{write}/{name}" for name in names}
+        rows, observation = observed(rows, count=F.count("*"))
+        rows.write.partitionBy(*table.partition_by).parquet(folder)
+        partitions = [""]
+        for _ in table.partition_by:
+            partitions = [f"{p}/{n}" for p in partitions for n in self._storage.names(folder + p)]
+        return observation.get["count"], {name.lstrip("/"): [write] for name in partitions}
 
 
 def _partition_name(table: Table, partition: Partition) -> str:
     values = partition if isinstance(partition, tuple) else (partition,)
-    if None in values:
-        raise ValueError(f"{table.name} can't hold a null in {listed(table.partition_by)}")
-    return "/".join(f"{name}={value}" for name, value in zip(table.partition_by, values))
-
-
-def _partition_names(table: Table, partitions: Iterable[Partition]) -> list[str]:
-    return sorted({_partition_name(table, partition) for partition in partitions})
+    return "/".join(f"{c}={value}" for c, value in zip(table.partition_by, values, strict=True))

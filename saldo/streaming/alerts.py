@@ -3,48 +3,85 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from saldo.functions.money import MONEY, TOTAL
-from saldo.plans.continuity import breaks
+from saldo.operators import stack
+from saldo.plans.continuity import with_neighbours
 from saldo.schemas import DAILY_SUMS, Table
-from saldo.sources.warehouse import Warehouse
-from saldo.streaming.live_tables import LiveTable, append_once, start
-
-BREAK_ALERTS = LiveTable(
-    Table(
-        "live_break_alerts",
-        {
-            "account_rk": "bigint",
-            "effective_date": "date",
-            "account_in_sum": MONEY,
-            "prev_date": "date",
-            "prev_account_out_sum": MONEY,
-            "difference": TOTAL,
-        },
-        key=DAILY_SUMS.key,
-    ),
-    bucket_by="account_rk",
-)
-_SUMS_SEEN = DAILY_SUMS.named("live_break_alerts_sums")
-
-
-def keep_break_alerts(
-    sums: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``BREAK_ALERTS`` equal to the breaks among all sums seen so far.
-
-    Sums are only ever appended. A batch replaces the alerts of the accounts that it has rows for,
-    which raises, changes and withdraws alerts alike.
+from saldo.scratch import materialize
+from saldo.sources.audit import Run
+from saldo.streaming.live_table import LiveTable, by_month
+
+_DAY = "effective_date"
+
+
+class _SumsSeen(LiveTable):
+    """Every distinct row of daily sums that has arrived."""
+
+    source = DAILY_SUMS
+    table = by_month(DAILY_SUMS.named("live_break_alerts_sums"))
+
+    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
+        return self._merge_months(batch, _DAY, batch_id, lambda old: stack([old, batch]).distinct())
+
+
+class BreakAlerts(LiveTable):
+    """The continuity breaks among all daily sums seen so far.
+
+    A new row can raise an alert on its own day, and raise, change or withdraw the one on its
+    successor's. So a batch judges each of its accounts anew from its first new day to the
+    successor of its last, and leaves all other alerts alone. A neighbour can be any number of days
+    away, so finding it takes a scan of the sums seen.
     """
 
-    def merge(stored: DataFrame, accounts: DataFrame) -> DataFrame:
-        history = warehouse.read(_SUMS_SEEN).join(accounts, "account_rk", "left_semi")
-        standing = stored.join(accounts, "account_rk", "left_anti")
-        return standing.unionByName(breaks(history).drop("account_out_sum"))
+    source = DAILY_SUMS
+    table = by_month(
+        Table(
+            "live_break_alerts",
+            {
+                "account_rk": "bigint",
+                "effective_date": "date",
+                "account_in_sum": MONEY,
+                "prev_date": "date",
+                "prev_account_out_sum": MONEY,
+                "difference": TOTAL,
+            },
+            key=DAILY_SUMS.key,
+        )
+    )
+
+    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
+        seen = _SumsSeen(self.warehouse)
+        seen.apply(batch, batch_id)
+        spans = materialize(
+            batch.groupBy("account_rk").agg(F.min(_DAY).alias("first"), F.max(_DAY).alias("last"))
+        )
+        judged = materialize(
+            with_neighbours(_within_reach(seen.read(), spans))
+            .join(spans, "account_rk")
+            .where(F.col(_DAY) >= F.col("first"))
+        )
+
+        def merge(stored: DataFrame) -> DataFrame:
+            standing = stored.join(judged, list(DAILY_SUMS.key), "left_anti")
+            return stack([standing, judged.where("is_break").select(*stored.columns)])
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        append_once(warehouse, _SUMS_SEEN, batch_id, batch.distinct())
-        BREAK_ALERTS.update(warehouse, batch_id, batch.select("account_rk").distinct(), merge)
+        return self._merge_months(judged, _DAY, batch_id, merge)
 
-    return start(sums, warehouse, BREAK_ALERTS.table.name, apply_batch, every)
+
+def _within_reach(sums: DataFrame, spans: DataFrame) -> DataFrame:
+    """The sums inside each account's span, and the nearest one on either side.
+
+    All rows on one side of a span are folded to the nearest before the shuffle, so what is
+    shuffled follows the size of the batch rather than that of the history.
+    """
+    day = F.col(_DAY)
+    slot = F.greatest(F.least(day, F.col("last") + 1), F.col("first") - 1)
+    nearest = F.min_by(F.struct(*DAILY_SUMS.columns), F.abs(F.datediff(day, "first")))
+    return (
+        sums.join(spans, "account_rk")
+        .groupBy("account_rk", slot)
+        .agg(nearest.alias("nearest"))
+        .select("nearest.*")
+    )

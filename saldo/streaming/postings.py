@@ -5,129 +5,131 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from saldo.functions.money import MONEY, money_sum
-from saldo.functions.sql import exprs, literal
+from saldo.functions.money import MONEY
+from saldo.operators import stack
 from saldo.operators.validity import distinct_days
 from saldo.periods import Period
 from saldo.plans.balances import daily_balances, opening_balances
-from saldo.plans.turnover import convert_amounts, daily_amounts
-from saldo.schemas import ACCOUNTS, RATES, SOURCE_BALANCES, TURNOVER_MART, Table
-from saldo.session import checkpoint
+from saldo.plans.turnover import account_turnover, posting_sides
+from saldo.schemas import ACCOUNTS, POSTINGS, RATES, SOURCE_BALANCES, TURNOVER_MART, Table
+from saldo.scratch import materialize
+from saldo.sources.audit import Run
 from saldo.sources.warehouse import Warehouse
-from saldo.streaming.live_tables import LiveTable, append_once, last_batch, start
+from saldo.streaming.live_table import BATCH_MARK, LiveTable
 
-LIVE_TURNOVER = LiveTable(
-    replace(
-        TURNOVER_MART,
-        name="live_account_turnover",
-        columns={name: type_ for name, type_ in TURNOVER_MART.columns.items() if name != "run_no"},
-    )
-)
-
-HOURLY_LOADS = Table(
-    "live_hourly_loads",
-    {
-        "load_date": "date",
-        "load_hour": "int",
-        "posting_count": "bigint",
-        "late_count": "bigint",
-        "prior_month_count": "bigint",
-        "oldest_oper_date": "date",
-    },
-    key=("load_date", "load_hour"),
-)
-
-_AMOUNTS = {"on_date": "date", "account_rk": "bigint", "credit_amount": MONEY, "debet_amount": MONEY}
-
-
-def keep_turnover(
-    postings: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``LIVE_TURNOVER`` current, rewriting only the days that a batch has postings for.
-
-    Unconverted amounts are added up and then converted afresh, so a day is rounded once however
-    its postings were spread over batches.
-    """
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        amounts = _added_up(stored.select(*_AMOUNTS).unionByName(changes.select(*_AMOUNTS)))
-        days = distinct_days(changes, "on_date")
-        return convert_amounts(amounts, warehouse.read(ACCOUNTS), warehouse.read(RATES), days)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        LIVE_TURNOVER.update(warehouse, batch_id, daily_amounts(batch), merge)
 
-    return start(postings, warehouse, LIVE_TURNOVER.table.name, apply_batch, every)
+class LiveTurnover(LiveTable):
+    """Daily turnover per account. A batch rewrites only the days that it has postings for."""
 
+    source = POSTINGS
 
-def live_closing_balances(period: Period) -> LiveTable:
-    """The table in which ``keep_closing_balances`` keeps a period's closing balances."""
-    name = f"live_closing_balance_{period.first:%Y%m%d}_{period.last:%Y%m%d}"
-    columns = {"account_rk": "bigint", "balance_out": MONEY, "balance_out_rub": MONEY}
-    return LiveTable(Table(name, columns, key=("account_rk",)), bucket_by="account_rk")
-
-
-def keep_closing_balances(
-    postings: DataFrame, warehouse: Warehouse, period: Period, every: str | None = None
-) -> StreamingQuery:
-    """Keep each account's balance on the period's last day current.
-
-    Each batch's daily amounts are appended to a log. The first batch computes every account from
-    it, and later ones only the accounts that they post to.
-    """
-    balances = live_closing_balances(period)
-    amount_log = Table(f"{balances.table.name}_amounts", _AMOUNTS)
+    def __init__(self, warehouse: Warehouse, name: str = "live_account_turnover") -> None:
+        super().__init__(warehouse)
+        columns = {c: sql_type for c, sql_type in TURNOVER_MART.columns.items() if c != "run_no"}
+        self.table = replace(TURNOVER_MART, name=name, columns=columns)
 
-    def merge(stored: DataFrame, due: DataFrame) -> DataFrame:
-        accounts, amounts, sources = (
-            warehouse.read(table).join(due, "account_rk", "left_semi")
-            for table in (ACCOUNTS, amount_log, SOURCE_BALANCES)
+    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
+        days = distinct_days(batch, "oper_date")
+        # A stored row is added in as a posting from its account to itself. Its ruble amounts are
+        # computed afresh, so a day is rounded once however its postings were spread over batches.
+        so_far = self.warehouse.read_partitions(self.table, days).selectExpr(
+            "on_date AS oper_date",
+            "account_rk AS credit_account_rk",
+            "account_rk AS debet_account_rk",
+            "credit_amount",
+            "debet_amount",
         )
-        rates = warehouse.read(RATES)
-        turnover = convert_amounts(_added_up(amounts), accounts, rates, period.days)
-        days = daily_balances(accounts, turnover, opening_balances(sources, rates, period.eve), period)
-        closing = days.where(f"on_date = {literal(period.last)}").drop("on_date")
-        return stored.join(due, "account_rk", "left_anti").unionByName(closing)
+        accounts, rates = self.warehouse.read(ACCOUNTS), self.warehouse.read(RATES)
+        rows = account_turnover(stack([so_far, batch]), accounts, rates, days)
+        return self.warehouse.replace_partitions(self.table, rows, days, {BATCH_MARK: batch_id})
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        amounts = checkpoint(daily_amounts(batch))
-        append_once(warehouse, amount_log, batch_id, amounts)
-        due = amounts if last_batch(warehouse, balances.table) >= 0 else warehouse.read(ACCOUNTS)
-        balances.update(warehouse, batch_id, due.select("account_rk").distinct(), merge)
 
-    in_period = postings.where(period.contains("oper_date"))
-    return start(in_period, warehouse, balances.table.name, apply_batch, every)
+class LiveClosingBalances(LiveTable):
+    """Each account's balance on a period's last day.
 
+    The period's turnover is kept in a live table of its own. The first batch computes every
+    account from it, and later ones only the accounts that they post to.
+    """
 
-def keep_hourly_loads(
-    postings: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``HOURLY_LOADS`` current: postings per hour of arrival, and how many were back-dated.
+    source = POSTINGS
+
+    def __init__(self, warehouse: Warehouse, period: Period) -> None:
+        super().__init__(warehouse)
+        name = f"live_closing_balance_{period.first:%Y%m%d}_{period.last:%Y%m%d}"
+        columns = {"account_rk": "bigint", "balance_out": MONEY, "balance_out_rub": MONEY}
+        self.table = Table(name, columns, key=("account_rk",))
+        self._period = period
+        self._turnover = LiveTurnover(warehouse, f"{name}_turnover")
+
+    def read(self) -> DataFrame:
+        """The balances as of the last finished batch; before the first, those without postings."""
+        return super().read() if self.last_batch >= 0 else self._closing_balances()
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(self._period.covers("oper_date"))
+
+    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
+        self._turnover.apply(batch, batch_id)
+        if self.last_batch < 0:
+            rows = self._closing_balances()
+        else:
+            due = materialize(posting_sides(batch).select("account_rk").distinct())
+            unchanged = self.read().join(due, "account_rk", "left_anti")
+            rows = stack([unchanged, self._closing_balances(due)])
+        return self.warehouse.replace(self.table, rows, marks={BATCH_MARK: batch_id})
+
+    def _closing_balances(self, due: DataFrame | None = None) -> DataFrame:
+        period, read = self._period, self.warehouse.read
+        opening = opening_balances(read(SOURCE_BALANCES), read(RATES), period.eve)
+        inputs = [read(ACCOUNTS), self._turnover.read(), opening]
+        if due is not None:
+            inputs = [rows.join(due, "account_rk", "left_semi") for rows in inputs]
+        balances = daily_balances(*inputs, period)
+        return balances.where(F.col("on_date") == period.last).drop("on_date")
+
+
+class HourlyLoads(LiveTable):
+    """Postings per hour of arrival, and how many of them were booked for an earlier day or month.
 
     There is one row of state per hour, so Spark's own streaming aggregate can keep all of it.
     """
-    hours = (
-        postings.where("loaded_at IS NOT NULL")
-        .selectExpr("oper_date", "date(loaded_at) AS load_date", "hour(loaded_at) AS load_hour")
-        .groupBy(*HOURLY_LOADS.key)
-        .agg(
-            *exprs(
-                "count(*) AS posting_count",
-                "count_if(oper_date < load_date) AS late_count",
-                "count_if(oper_date < trunc(load_date, 'month')) AS prior_month_count",
-                "min(oper_date) AS oldest_oper_date",
+
+    source = POSTINGS
+    table = Table(
+        "live_hourly_loads",
+        {
+            "load_date": "date",
+            "load_hour": "int",
+            "posting_count": "bigint",
+            "late_count": "bigint",
+            "prior_month_count": "bigint",
+            "oldest_oper_date": "date",
+        },
+        key=("load_date", "load_hour"),
+    )
+    _output_mode = "complete"
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch. A replayed one is still read, or Spark's state would not advance."""
+        if batch_id == self.last_batch:
+            batch.count()
+        super().apply(batch, batch_id)
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        booked, loaded = F.col("oper_date"), F.col("load_date")
+        return (
+            stream.where("loaded_at IS NOT NULL")
+            .selectExpr("oper_date", "date(loaded_at) AS load_date", "hour(loaded_at) AS load_hour")
+            .groupBy(*self.table.key)
+            .agg(
+                F.count("*").alias("posting_count"),
+                F.count_if(booked < loaded).alias("late_count"),
+                F.count_if(booked < F.trunc(loaded, "month")).alias("prior_month_count"),
+                F.min(booked).alias("oldest_oper_date"),
             )
         )
-    )
-
-    def apply_batch(all_hours: DataFrame, _batch_id: int) -> None:
-        warehouse.replace(HOURLY_LOADS, all_hours)
-
-    return start(hours, warehouse, HOURLY_LOADS.name, apply_batch, every, "complete")
-
 
-def _added_up(amounts: DataFrame) -> DataFrame:
-    sums = [f"{money_sum(name)} AS {name}" for name in ("credit_amount", "debet_amount")]
-    return amounts.groupBy("on_date", "account_rk").agg(*exprs(*sums))
+    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
+        return self.warehouse.replace(self.table, batch, marks={BATCH_MARK: batch_id})

@@ -3,66 +3,62 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from saldo.jobs import file_log
+from saldo.jobs.file_log import FileLog
+from saldo.operators import stack
 from saldo.operators.keys import keep_last
 from saldo.plans.clients import deduplicate
-from saldo.schemas import ACCOUNT_FEED, ACCOUNTS, CLIENTS
-from saldo.sources.deliveries import Deliveries, lines_of
-from saldo.sources.warehouse import Warehouse
-from saldo.streaming.live_tables import LiveTable, append_once, last_batch, start
-
-LIVE_ACCOUNTS = LiveTable(
-    ACCOUNTS.named("live_account").with_columns(source_file_id="bigint", source_line_no="bigint"),
-    bucket_by="account_rk",
-)
-LIVE_ACCOUNT_FILES = file_log.FILE_LOG.named("live_account_file_log")
-LIVE_CLIENTS = LiveTable(
-    CLIENTS.named("live_client").with_columns(rows_seen="bigint"), bucket_by="client_rk"
-)
-
-
-def keep_accounts(
-    lines: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Upsert delivered account files, each of which arrives whole, into ``LIVE_ACCOUNTS``.
-
-    The table starts from the stored accounts. Every row remembers its line, so a file that arrives
-    after a newer one can't undo it. Each file's verdict goes to ``LIVE_ACCOUNT_FILES``.
+from saldo.schemas import ACCOUNT_FEED, ACCOUNTS, CLIENTS, DELIVERY_LINES
+from saldo.sources.audit import Run
+from saldo.sources.deliveries import Delivery, lines_of
+from saldo.streaming.live_table import LiveTable, by_month
+
+_ORIGIN = {"file_id": "source_file_id", "line_no": "source_line_no"}
+
+
+class LiveAccounts(LiveTable):
+    """The stored account versions, upserted from delivered files that each arrive whole.
+
+    Every row remembers its line, so a file that arrives after a newer one can't undo it.
     """
-    feeds = [ACCOUNT_FEED]
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        rows = stored.unionByName(changes)
-        return keep_last(rows, ACCOUNTS.key, ["source_file_id", "source_line_no"])
+    source = DELIVERY_LINES
+    table = by_month(
+        ACCOUNTS.named("live_account").with_columns(**dict.fromkeys(_ORIGIN.values(), "bigint"))
+    )
+
+    def read(self) -> DataFrame:
+        """The versions as of the last finished batch; before the first, the stored ones."""
+        return stack([super().read(), *self._not_yet_copied()])
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return lines_of(stream, ACCOUNT_FEED)
+
+    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
+        delivery = Delivery.check(batch, ACCOUNT_FEED)
+        # A finished batch is never seen again, so its verdicts must be on record before that.
+        FileLog(self.warehouse, run).finished(delivery.files, delivery.files_failed)
+        changes = stack([delivery.rows().withColumnsRenamed(_ORIGIN), *self._not_yet_copied()])
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return keep_last(stack([stored, changes]), ACCOUNTS.key, list(_ORIGIN.values()))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.audit.run(LIVE_ACCOUNTS.table.name, f"batch {batch_id}") as run:
-            deliveries = Deliveries(batch, feeds)
-            changes = deliveries.rows(ACCOUNT_FEED).selectExpr(
-                *ACCOUNTS.columns, "file_id AS source_file_id", "line_no AS source_line_no"
-            )
-            if last_batch(warehouse, LIVE_ACCOUNTS.table) < 0:
-                changes = changes.unionByName(warehouse.read(ACCOUNTS), allowMissingColumns=True)
-            LIVE_ACCOUNTS.update(warehouse, batch_id, changes, merge)
-            verdicts = file_log.finished(deliveries.files, feeds, run)
-            append_once(warehouse, LIVE_ACCOUNT_FILES, batch_id, verdicts)
-            run.rows_processed = deliveries.totals[ACCOUNT_FEED].rows_read
+        return self._merge_months(changes, "data_actual_date", batch_id, merge)
 
-    return start(lines_of(lines, feeds), warehouse, LIVE_ACCOUNTS.table.name, apply_batch, every)
+    def _not_yet_copied(self) -> list[DataFrame]:
+        return [self.warehouse.read(ACCOUNTS)] if self.last_batch < 0 else []
 
 
-def keep_clients(
-    clients: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep one row per client key in ``LIVE_CLIENTS``, with the number of rows seen for it."""
+class LiveClients(LiveTable):
+    """One client row per key, with the number of rows seen for it."""
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        rows = stored.unionByName(changes).withColumnRenamed("rows_seen", "seen")
-        return deduplicate(rows, "sum(seen) AS rows_seen")
+    source = CLIENTS
+    table = by_month(CLIENTS.named("live_client").with_columns(rows_seen="bigint"))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        LIVE_CLIENTS.update(warehouse, batch_id, deduplicate(batch, "count(*) AS rows_seen"), merge)
+    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
+        def merge(stored: DataFrame) -> DataFrame:
+            rows = stack([stored.withColumnRenamed("rows_seen", "seen"), batch]).fillna({"seen": 1})
+            return deduplicate(rows, rows_seen=F.sum("seen"))
 
-    return start(clients, warehouse, LIVE_CLIENTS.table.name, apply_batch, every)
+        return self._merge_months(batch, "effective_from_date", batch_id, merge)
