@@ -29,6 +29,12 @@ class Period:
     def __contains__(self, day: date) -> bool:
         return self.first <= day <= self.last
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """A period written ``2018-01-01..2018-01-31``, or a single day."""
+        first, _, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last or first))
+
     @classmethod
     def year(cls, year: int) -> Period:
         """A calendar year."""

@@ -1,6 +1,37 @@
 """Ready-made queries: every job and report as one call on a folder of tables.
 
-Each takes a session and a folder in which a table is ``<name>.parquet``, and returns a DataFrame.
-The folder is only read. Queries that run a job let it write to a scratch warehouse, which lasts as
-long as the application; to keep the tables, call the job with a ``Warehouse`` of your own.
+Each takes a session and ``tables``, a warehouse's root or a folder of ``<name>.parquet``, and
+returns a DataFrame. The folder is only read. Queries that run a job let it write to a scratch
+warehouse, which lasts as long as the application; to keep the tables, call the job itself.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+AREAS = (
+    "deliveries",
+    "marts",
+    "reports",
+    "ledger",
+    "clients",
+    "loans",
+    "continuity",
+    "streams",
+    "insights",
+)
+
+
+def catalogue() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name, area by area."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

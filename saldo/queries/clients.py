@@ -10,8 +10,7 @@ from saldo.jobs.client_cleanup import deduplicate_clients
 from saldo.operators.keys import duplicate_rows
 from saldo.plans import clients, integrity
 from saldo.schemas import CLIENTS
-from saldo.sources.tables import read_table
-from saldo.sources.warehouse import Warehouse
+from saldo.sources.warehouse import Warehouse, read_table
 
 
 def client_dedup(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,8 +9,7 @@ from saldo.periods import Period
 from saldo.plans import continuity
 from saldo.queries.defaults import LOAN_YEAR
 from saldo.schemas import CLIENT_ACCOUNTS, CLIENT_BALANCE_MART, DAILY_SUMS
-from saldo.sources.tables import read_table, read_tables
-from saldo.sources.warehouse import Warehouse
+from saldo.sources.warehouse import Warehouse, read_table, read_tables
 
 
 def balance_correct_in_sum(spark: SparkSession, tables: str) -> DataFrame:

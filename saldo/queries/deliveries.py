@@ -12,8 +12,7 @@ from saldo.jobs.file_log import read_file_log
 from saldo.plans import delivery_profiles
 from saldo.schemas import DELIVERY_LINES, LOAD_FEEDS
 from saldo.sources.lines import named_fields
-from saldo.sources.tables import read_table
-from saldo.sources.warehouse import Warehouse
+from saldo.sources.warehouse import Warehouse, read_table
 
 
 def delivery_records(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from saldo.periods import Period
 from saldo.plans.balances import opening_balances
 from saldo.plans.turnover import account_turnover
 from saldo.schemas import ACCOUNTS, POSTINGS, RATES, SOURCE_BALANCES
-from saldo.sources.tables import read_tables
+from saldo.sources.warehouse import read_tables
 
 
 def balance_inputs(

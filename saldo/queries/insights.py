@@ -13,7 +13,7 @@ from saldo.models.segments import segment_accounts
 from saldo.periods import Period
 from saldo.plans import estimates, networks
 from saldo.schemas import ACCOUNTS, DEALS, HOLIDAYS, POSTINGS
-from saldo.sources.tables import read_table, read_tables
+from saldo.sources.warehouse import read_table, read_tables
 
 _FOUR_WEEKS = Period(date(2018, 1, 1), date(2018, 1, 28))
 _NEXT_WEEK = Period(date(2018, 1, 29), date(2018, 2, 4))

@@ -16,7 +16,7 @@ from saldo.plans.turnover import ACCOUNT_VERSIONS, account_turnover, postings_in
 from saldo.queries.defaults import LEDGER_MONTH
 from saldo.queries.inputs import balance_inputs
 from saldo.schemas import ACCOUNTS, POSTINGS, RATES
-from saldo.sources.tables import read_table, read_tables
+from saldo.sources.warehouse import read_table, read_tables
 
 
 def accounts_valid_on_date(

@@ -18,8 +18,7 @@ from saldo.schemas import (
     PRODUCTS,
 )
 from saldo.sources.deliveries import Delivery
-from saldo.sources.tables import read_tables
-from saldo.sources.warehouse import Warehouse
+from saldo.sources.warehouse import Warehouse, read_tables
 
 
 def loan_holiday_mart(spark: SparkSession, tables: str) -> DataFrame:

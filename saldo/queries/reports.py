@@ -22,8 +22,7 @@ from saldo.queries.defaults import REPORT_DATE
 from saldo.queries.inputs import balance_inputs
 from saldo.schemas import ACCOUNTS, CHART_OF_ACCOUNTS, TRIAL_BALANCE, TRIAL_BALANCE_FEED
 from saldo.sources.report_files import Dialect, numbered_records
-from saldo.sources.tables import read_table, read_tables
-from saldo.sources.warehouse import Warehouse
+from saldo.sources.warehouse import Warehouse, read_table, read_tables
 
 _BACKFILL_DATES = (REPORT_DATE, date(2018, 2, 4), date(2018, 3, 1))
 _EDITED_ROWS = 3

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.periods import Period
 from saldo.queries.defaults import LEDGER_MONTH
-from saldo.sources.tables import stream_table
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.alerts import BreakAlerts
 from saldo.streaming.live_table import LiveTable
@@ -47,5 +46,5 @@ def stream_balance_breaks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _caught_up(live: LiveTable, tables: str) -> DataFrame:
-    live.start(stream_table(live.warehouse.spark, tables, live.source)).awaitTermination()
+    live.follow(tables).awaitTermination()
     return live.read()

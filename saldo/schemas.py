@@ -354,6 +354,28 @@ CLIENT_BALANCE_MART = Table(
     },
 )
 
+TABLES = (
+    POSTINGS,
+    SOURCE_BALANCES,
+    ACCOUNTS,
+    CURRENCIES,
+    RATES,
+    CHART_OF_ACCOUNTS,
+    CLIENTS,
+    DEALS,
+    PRODUCTS,
+    HOLIDAYS,
+    CLIENT_ACCOUNTS,
+    DAILY_SUMS,
+    CURRENCY_DICTIONARY,
+    DELIVERY_LINES,
+    TURNOVER_MART,
+    BALANCE_MART,
+    TRIAL_BALANCE,
+    LOAN_HOLIDAY_MART,
+    CLIENT_BALANCE_MART,
+)
+
 # Feeds.
 
 SOURCE_BALANCE_FEED = Feed("ft_balance_f.csv", SOURCE_BALANCES)

@@ -1,4 +1,4 @@
-"""Reading tables from a folder in which each is ``<name>.parquet``, a file or a folder of files."""
+"""Plain folders of tables, in which each is ``<name>.parquet``, a file or a folder of files."""
 
 from __future__ import annotations
 
@@ -13,16 +13,6 @@ def table_path(folder: str, table: Table) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table with its declared schema, so no file is opened before the rows are needed."""
-    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
-
-
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of one folder, in the order asked for."""
-    return [read_table(spark, folder, table) for table in tables]
-
-
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000
 ) -> DataFrame:

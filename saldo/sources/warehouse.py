@@ -48,7 +48,7 @@ class _Manifest:
     """A version of a table.
 
     ``writes`` lists for each partition the writes that hold its rows; an unpartitioned table has
-    one nameless partition. ``source`` is the path of the initial rows while they are part of it.
+    one nameless partition. ``source`` is the folder with its initial rows, if it still has them.
     """
 
     version: int = 0
@@ -61,8 +61,8 @@ class _Manifest:
 class Warehouse:
     """The tables and the audit log under ``root``. Every write returns its row count.
 
-    A table that hasn't been written starts as ``<source>/<name>.parquet`` if that exists, and else
-    empty. The source is only ever read.
+    A table that hasn't been written starts with its rows in ``source``, if it has any there. The
+    source is a folder of tables as for ``read_table``, and is only ever read.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: str | None = None) -> None:
@@ -171,7 +171,7 @@ class Warehouse:
     def _manifest(self, table: Table) -> _Manifest:
         version = self._versions_seen.get(table.name)
         if version is None:
-            names = self._storage.names(f"{self.root}/{table.name}/_manifests")
+            names = self._storage.names(_manifest_folder(self.root, table))
             version = int(names[-1].removesuffix(".json")) if names else 0
         while self._storage.exists(self._manifest_path(table, version + 1)):
             version += 1
@@ -179,9 +179,13 @@ class Warehouse:
         if version:
             text = self._storage.read_text(self._manifest_path(table, version))
             return _Manifest(**json.loads(text))
-        if self._source and self._source_storage.exists(table_path(self._source, table)):
-            return _Manifest(source=table_path(self._source, table))
-        return _Manifest()
+        return _Manifest(source=self._source if self._is_in_source(table) else None)
+
+    def _is_in_source(self, table: Table) -> bool:
+        if self._source is None:
+            return False
+        places = table_path(self._source, table), _manifest_folder(self._source, table)
+        return any(map(self._source_storage.exists, places))
 
     def _partitioned_manifest(self, table: Table) -> _Manifest:
         manifest = self._manifest(table)
@@ -190,7 +194,7 @@ class Warehouse:
         return manifest
 
     def _manifest_path(self, table: Table, version: int) -> str:
-        return f"{self.root}/{table.name}/_manifests/{version:010d}.json"
+        return f"{_manifest_folder(self.root, table)}/{version:010d}.json"
 
     def _publish(self, table: Table, manifest: _Manifest, marks: Marks | None = None) -> None:
         manifest.version += 1
@@ -203,7 +207,7 @@ class Warehouse:
         self, table: Table, writes: Mapping[str, list[str]], source: str | None = None
     ) -> DataFrame:
         home = f"{self.root}/{table.name}"
-        parts = [self.spark.read.schema(table.ddl).parquet(source)] if source else []
+        parts = [read_table(self.spark, source, table)] if source else []
         if paths := [f"{home}/{write}/{name}" for name in writes for write in writes[name]]:
             options = {"basePath": home} if table.partition_by else {}
             parts.append(self.spark.read.schema(table.ddl).options(**options).parquet(*paths))
@@ -227,6 +231,22 @@ class Warehouse:
         return observation.get["count"], {name.lstrip("/"): [write] for name in partitions}
 
 
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A table from a folder of tables: a warehouse's root, or one that has ``<name>.parquet``."""
+    if Storage(spark, str(folder)).exists(_manifest_folder(folder, table)):
+        return Warehouse(spark, folder).read(table)
+    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
+
+
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Several tables of one folder, in the order asked for."""
+    return [read_table(spark, folder, table) for table in tables]
+
+
+def _manifest_folder(root: str, table: Table) -> str:
+    return f"{root}/{table.name}/_manifests"
+
+
 def _partition_name(table: Table, partition: Partition) -> str:
     values = partition if isinstance(partition, tuple) else (partition,)
     return "/".join(f"{c}={value}" for c, value in zip(table.partition_by, values, strict=True))

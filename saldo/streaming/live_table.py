@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from saldo.functions import or_zero
 from saldo.schemas import Table
 from saldo.sources.audit import Run
+from saldo.sources.tables import stream_table
 from saldo.sources.warehouse import Warehouse
 
 BATCH_MARK = "batch_id"
@@ -66,6 +67,10 @@ class LiveTable(ABC):
             .start()
         )
 
+    def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
+        """``start`` on the Parquet files that arrive for the source table in a folder of tables."""
+        return self.start(stream_table(self.warehouse.spark, folder, self.source), every)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch, unless the table has it already."""
         last = self.last_batch
