@@ -290,7 +290,7 @@ def _stream_closing(warehouse: Warehouse, args: Namespace) -> None:
     *_OUTPUT,
 )
 def _query(warehouse: Warehouse, args: Namespace) -> None:
-    """Run a ready-made query. It changes nothing, so it also serves as a job's dry run."""
+    """Run a ready-made query on the warehouse's tables without changing them."""
     known = queries.catalogue()
     if args.name is None:
         for name, query in known.items():

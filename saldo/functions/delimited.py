@@ -37,6 +37,12 @@ def _split_at(line: Column, separator: str) -> Column:
     return F.when(~line.contains('"'), F.split(line, separator)).when(is_well_quoted, fields)
 
 
+def split_records(text: Column) -> Column:
+    """The records of a whole text; a line feed ends one unless it is inside quotes."""
+    record = r'(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
+    return F.regexp_extract_all(text, F.lit(record))
+
+
 def trimmed_text(field: Column) -> Column:
     """What a field holds, without quotes and outer spaces; null if that is nothing."""
     text = F.trim(_unquoted(field))

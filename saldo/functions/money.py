@@ -38,4 +38,5 @@ def signed_log(amount: str) -> Column:
 
 def in_rubles(amount: str, rate: str) -> Column:
     """An amount converted at a rate, or at 1 where there is none, and rounded once."""
-    return (F.col(amount) * rate_or_par(rate)).cast(MONEY)
+    converted = (F.col(amount) * F.col(rate)).cast(MONEY)
+    return F.when(F.isnull(rate), F.col(amount)).otherwise(converted)

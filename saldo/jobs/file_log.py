@@ -25,6 +25,7 @@ FILE_LOG = Table(
         "error_message": "string",
     },
     key=("run_id", "file_id", "table_name"),
+    starts_empty=True,
 )
 
 

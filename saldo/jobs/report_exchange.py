@@ -27,7 +27,7 @@ from saldo.sources.report_files import (
     report_rows,
     write_report_file,
 )
-from saldo.sources.text_files import read_records
+from saldo.sources.text_files import read_small_file
 from saldo.sources.warehouse import Warehouse
 
 REPORT_COPY = replace(TRIAL_BALANCE, name=f"{TRIAL_BALANCE.name}_v2", partition_by=())
@@ -70,7 +70,7 @@ def edit_report_file(
 ) -> list[Row]:
     """Copy a report file with new amounts in its first rows; return their old and new values."""
     with scratch_scope():
-        report = materialize(report_rows(read_records(spark, path)))
+        report = materialize(report_rows(read_small_file(spark, path)))
         edits = first_rows(report, FILING_ORDER, rows).select(
             *TRIAL_BALANCE.key,
             *[F.col(name).alias(f"old_{name}") for name in new_values],
@@ -91,7 +91,7 @@ def import_report_file(warehouse: Warehouse, path: str, copy: Table = REPORT_COP
     """
     with warehouse.step(copy.name, path) as run:
         warehouse.create(copy)
-        records = read_records(warehouse.spark, path)
+        records = read_small_file(warehouse.spark, path)
 
         def check(written: DataFrame) -> None:
             side_by_side(

@@ -14,7 +14,7 @@ from saldo.operators import stack
 from saldo.operators.adjust import first_rows
 from saldo.operators.keys import duplicate_keys
 from saldo.periods import Period
-from saldo.plans.trial_balance import trial_balance
+from saldo.plans.trial_balance import account_figures, trial_balance
 from saldo.schemas import (
     ACCOUNTS,
     BALANCE_MART,
@@ -59,11 +59,7 @@ def build_reports(warehouse: Warehouse, report_dates: Sequence[date]) -> ReportS
     """Write the trial balance for each report date, replacing only those periods."""
     periods = [Period.reported_on(day) for day in sorted(set(report_dates))]
     with warehouse.step(TRIAL_BALANCE.name, " ".join(map(str, periods))) as run:
-        accounts, chart = warehouse.read(ACCOUNTS), warehouse.read(CHART_OF_ACCOUNTS)
-        ends = {day for period in periods for day in (period.eve, period.last)}
-        balances = read_days(warehouse, BALANCE_MART, ends)
-        turnover = read_days(warehouse, TURNOVER_MART, {day for p in periods for day in p.days})
-        rows = stack(trial_balance(accounts, chart, turnover, balances, p) for p in periods)
+        rows = stack(_report_from_marts(warehouse, period) for period in periods)
         partitions = [(period.first, period.last) for period in periods]
         run.rows_processed = warehouse.replace_partitions(TRIAL_BALANCE, rows, partitions)
 
@@ -82,3 +78,10 @@ def build_reports(warehouse: Warehouse, report_dates: Sequence[date]) -> ReportS
 def preview(report: DataFrame) -> DataFrame:
     """The keys and totals of the report's first rows in filing order."""
     return first_rows(report.select(*TRIAL_BALANCE.key, *REPORT_TOTALS), FILING_ORDER, PREVIEW_ROWS)
+
+
+def _report_from_marts(warehouse: Warehouse, period: Period) -> DataFrame:
+    turnover = read_days(warehouse, TURNOVER_MART, period.days)
+    balances = read_days(warehouse, BALANCE_MART, [period.eve, period.last])
+    accounts, chart = warehouse.read(ACCOUNTS), warehouse.read(CHART_OF_ACCOUNTS)
+    return trial_balance(accounts, chart, account_figures(turnover, balances, period), period)

@@ -47,7 +47,8 @@ def score_later_deals(deals: DataFrame, holidays: DataFrame, cut_off: date) -> D
         F.col("had_holiday").cast("double").alias("label"),
         array_to_vector(F.array(*features)).alias("features"),
     )
-    lowest = [float("-inf")] * len(size) + [0.0] * len(CATEGORIES)
+    # A higher rate may only raise the odds. Spark can't scale an infinite bound on a constant.
+    lowest = [-1e6] * len(size) + [0.0] * len(CATEGORIES)
     model = LogisticRegression(
         regParam=1e-3, tol=1e-4, lowerBoundsOnCoefficients=Matrices.dense(1, len(lowest), lowest)
     ).fit(training)

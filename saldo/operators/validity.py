@@ -110,12 +110,25 @@ class DayBlocks:
 
     def each_day(self, masks: DataFrame, name: str) -> DataFrame:
         """Replace ``block`` and ``days`` by one row for each of those days."""
+        return self._each_bit(masks, F.col("days"), name).drop("block", "days", "_bit")
+
+    def each_range(self, masks: DataFrame, first: str, last: str) -> DataFrame:
+        """Replace ``block`` and ``days`` by one row for each unbroken range of those days."""
+        range_starts = F.expr("days & ~shiftleft(days, 1)")
+        # Adding a range's first bit clears exactly the bits of that range.
+        length = F.expr("bit_count(days & ~(days + shiftleft(1L, _bit)))")
+        return (
+            self._each_bit(masks, range_starts, first)
+            .withColumn(last, F.date_add(first, length - 1))
+            .drop("block", "days", "_bit")
+        )
+
+    def _each_bit(self, masks: DataFrame, bits: Column, day: str) -> DataFrame:
         serial = self._origin + F.col("block") * BLOCK_DAYS + F.col("_bit")
         return (
             masks.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
-            .where(F.getbit("days", "_bit") == 1)
-            .withColumn(name, F.date_from_unix_date(serial))
-            .drop("block", "days", "_bit")
+            .where(F.getbit(bits, "_bit") == 1)
+            .withColumn(day, F.date_from_unix_date(serial))
         )
 
     def _offset(self, day: str) -> Column:

@@ -66,4 +66,16 @@ class Period:
 
     def covers(self, column: str) -> Column:
         """A condition: the column's day lies in the period."""
-        return F.col(column).between(self.first, self.last)
+        return F.col(column).between(_literal(self.first), _literal(self.last))
+
+
+def is_one_of(column: str, days: Collection[date]) -> Column:
+    """A condition: the column's day is one of these. Days without a gap make it a plain range."""
+    if days and len(set(days)) > (max(days) - min(days)).days:
+        return Period.spanning(days).covers(column)
+    return F.col(column).isin([_literal(day) for day in days])
+
+
+def _literal(day: date) -> Column:
+    """Days may come from the data, and ``lit`` fails on those before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")

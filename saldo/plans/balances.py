@@ -1,8 +1,13 @@
-"""Daily closing balances.
+"""Closing balances.
 
-The rule is a recurrence: a day's balance is that of the calendar day before, 0 if there is none,
-plus the day's signed turnover. It is computed here for a whole period at once, as running sums over
-unbroken runs of days, with a single shuffle by account.
+The rule is a recurrence. On each day on which an account has a version in force, its balance is
+that of the calendar day before, 0 if there is none, plus the day's signed turnover. A type that is
+neither active nor passive sets the balance to 0.
+
+Nothing here loops over days. The versions alone tell where a balance restarts from 0, which cuts
+an account's period into runs; within a run, a balance is a running sum of movements. Only days with
+a movement or a new version are shuffled and summed, and an account has few of those however busy
+it is. The days in between are filled in last.
 """
 
 from __future__ import annotations
@@ -12,15 +17,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.functions import or_zero
+from saldo.functions import any_of, or_zero
 from saldo.functions.accounts import is_active, is_ruble, ledger_account, signed_movement
-from saldo.functions.money import MONEY, in_rubles
+from saldo.functions.money import MONEY, in_rubles, money_sum, total_sum
 from saldo.operators import stack
+from saldo.operators.joins import Lookup
+from saldo.operators.validity import DayBlocks
 from saldo.periods import Period
 from saldo.plans.turnover import ACCOUNT_VERSIONS, with_day_rate
+from saldo.scratch import materialize
 
 BALANCES = ("balance_out", "balance_out_rub")
 
+_VERSION_COLUMNS = ("char_type", "ledger_account", "currency_rk", "is_rub")
+_NET_OF = dict(zip(BALANCES, ("net", "net_rub"), strict=True))
+_RUBLE_TURNOVER = ("debet_amount_rub", "credit_amount_rub")
+
 
 def opening_balances(source_balances: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     """The source system's balances of a day as mart rows, converted at that day's rate or at 1."""
@@ -31,7 +43,7 @@ def opening_balances(source_balances: DataFrame, rates: DataFrame, day: date) ->
     )
 
 
-def account_days(
+def daily_balances(
     accounts: DataFrame,
     turnover: DataFrame,
     opening: DataFrame,
@@ -43,105 +55,136 @@ def account_days(
 
     A row has the day's ``balance_out`` and ``balance_out_rub``, its ruble turnover, and the
     version's ``char_type``, ``ledger_account``, ``currency_rk`` and ``is_rub``; unused ones cost
-    nothing. ``opening`` holds the balances of the day before the period.
+    nothing. ``opening`` holds the balances of the day before the period. With
+    ``unknown_is_passive``, an unknown type counts as passive instead of resetting the balance.
+    """
+    stretches = _stretches(accounts, period, unknown_is_passive)
+    day = F.col("day")
+    in_run = Window.partitionBy("account_rk", "run").orderBy(day, "is_turnover")
+    so_far = in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balances = {c: or_zero(F.sum(_movement(c)).over(so_far)).cast(MONEY) for c in BALANCES}
+    holds_until = F.coalesce(F.lead(day).over(in_run) - 1, "last_day")
+    moved = [or_zero(F.when(day == F.col("on_date"), F.col(c))).alias(c) for c in _RUBLE_TURNOVER]
+    return (
+        _events(stretches, turnover, opening, period)
+        .where("run IS NOT NULL")
+        .withColumns({**balances, "until": holds_until})
+        .where("day <= until")
+        .withColumn("on_date", F.explode(F.sequence(day, "until")))
+        .select("on_date", "account_rk", *BALANCES, *moved, *_VERSION_COLUMNS)
+    )
+
+
+def period_summary(
+    accounts: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period
+) -> DataFrame:
+    """What the daily balances add up to, without computing them: one row per account.
 
-    A day without a version has no row, so the next one restarts from 0. A type that is neither
-    active nor passive sets the balance to 0, unless ``unknown_is_passive``.
+    It has the trial balance's four ruble figures, ``turnover_days``, ``valid_days``, and the last
+    day's ``balance_out``, ``currency_rk`` and ``is_rub``. ``is_open`` tells whether the account has
+    a version on that day.
     """
-    days = _movements(accounts, turnover, opening, period)
-    return _carry_forward(days, unknown_is_passive).where("NOT is_opening")
+    stretches = _stretches(accounts, period, unknown_is_passive=False)
+    ends_period = F.col("last_day") == period.last
+    closing = {name: F.when(F.col("closes"), _movement(name)) for name in BALANCES}
+    length = F.when(F.col("is_start"), F.datediff("last_day", "first_day") + 1)
+    return (
+        _events(stretches, turnover, opening, period)
+        .groupBy("account_rk")
+        .agg(
+            total_sum(F.when(F.col("is_opening"), F.col("net_rub"))).alias("balance_in_rub"),
+            total_sum("debet_amount_rub").alias("turn_deb_rub"),
+            total_sum("credit_amount_rub").alias("turn_cre_rub"),
+            total_sum(closing["balance_out_rub"]).alias("balance_out_rub"),
+            F.count("is_turnover").alias("turnover_days"),
+            or_zero(F.sum(length)).alias("valid_days"),
+            money_sum(closing["balance_out"]).alias("balance_out"),
+            *[F.max(F.when(ends_period, F.col(c))).alias(c) for c in ("currency_rk", "is_rub")],
+            (F.count_if(ends_period) > 0).alias("is_open"),
+        )
+    )
 
 
-def daily_balances(
-    accounts: DataFrame,
-    turnover: DataFrame,
-    opening: DataFrame,
-    period: Period,
-    *,
-    unknown_is_passive: bool = False,
+def closing_balances(
+    accounts: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period
 ) -> DataFrame:
-    """The balance mart's rows for the period; see ``account_days``."""
-    days = account_days(accounts, turnover, opening, period, unknown_is_passive=unknown_is_passive)
-    return days.select("on_date", "account_rk", *BALANCES)
+    """The balances of the period's last day alone, with ``currency_rk`` and ``is_rub``."""
+    balances = [F.col(name).cast(MONEY) for name in BALANCES]
+    summary = period_summary(accounts, turnover, opening, period)
+    return summary.where("is_open").select("account_rk", "currency_rk", *balances, "is_rub")
 
 
 def unknown_type_impact(
     accounts: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period
 ) -> DataFrame:
     """The days on which it matters whether unknown types reset a balance or count as passive."""
-    days = _carry_forward(_movements(accounts, turnover, opening, period), unknown_is_passive=False)
-    passive_balances = [f"passive_{name}" for name in BALANCES]
+    unknown = accounts.where(ACCOUNT_VERSIONS.overlaps(period) & is_active().isNull())
+    concerned = materialize(unknown.select("account_rk").distinct())
+    inputs = [t.join(concerned, "account_rk", "left_semi") for t in (accounts, turnover, opening)]
+    key = ["on_date", "account_rk"]
+    as_passive = daily_balances(*inputs, period, unknown_is_passive=True).select(
+        *key, *[F.col(name).alias(f"passive_{name}") for name in BALANCES]
+    )
     return (
-        _carry_forward(days, unknown_is_passive=True, prefix="passive_")
-        .where("balance_out != passive_balance_out OR balance_out_rub != passive_balance_out_rub")
-        .select("on_date", "account_rk", "char_type", *BALANCES, *passive_balances)
+        daily_balances(*inputs, period)
+        .select(*key, "char_type", *BALANCES)
+        .join(as_passive.hint("merge"), key)
+        .where(any_of(F.col(name) != F.col(f"passive_{name}") for name in BALANCES))
     )
 
 
-def _movements(
-    accounts: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period
-) -> DataFrame:
-    """Version and debit-minus-credit ``net`` of each valid day; the opening is the eve's net.
+def _stretches(accounts: DataFrame, period: Period, unknown_is_passive: bool) -> DataFrame:
+    """The unbroken ranges of days under one version, each with the number of its ``run``.
 
-    Versions are spread into days only after the shuffle, so the largest intermediate result never
-    crosses the network. An account's rows are bounded by the calendar, however busy it is.
+    ``closes`` tells whether that run lasts to the end of the period.
     """
-    version_columns = {
-        "is_active": is_active(),
-        "char_type": F.col("char_type"),
-        "ledger_account": ledger_account(),
-        "currency_rk": F.col("currency_rk"),
-        "is_rub": is_ruble(),
-    }
-    versions = accounts.where(ACCOUNT_VERSIONS.overlaps(period)).select(
-        "account_rk",
-        F.greatest("data_actual_date", F.lit(period.first)).alias("first_day"),
-        F.least("data_actual_end_date", F.lit(period.last)).alias("last_day"),
-        "data_actual_date",
-        *[value.alias(name) for name, value in version_columns.items()],
+    blocks = DayBlocks(period.days)
+    active = F.coalesce(is_active(), F.lit(False)) if unknown_is_passive else is_active()
+    columns = "char_type", ledger_account(), "currency_rk", is_ruble().alias("is_rub")
+    # Partitioned by account from the start, the rows stay in place for all the windows.
+    versions = accounts.where(ACCOUNT_VERSIONS.overlaps(period)).repartition("account_rk")
+    in_force = blocks.in_force(versions, ACCOUNT_VERSIONS, active.alias("is_active"), *columns)
+    in_order = Window.partitionBy("account_rk").orderBy("first_day")
+    follows_gap = F.datediff("first_day", F.lag("last_day").over(in_order)) > 1
+    run_end = F.max("last_day").over(Window.partitionBy("account_rk", "run"))
+    return materialize(
+        blocks.each_range(in_force, "first_day", "last_day")
+        .withColumn("restarts", follows_gap | F.isnull("is_active"))
+        .withColumn("run", F.count_if("restarts").over(in_order))
+        .withColumn("closes", run_end == period.last)
     )
-    one_day = ("account_rk", "on_date AS first_day", "on_date AS last_day")
+
+
+def _events(
+    stretches: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period
+) -> DataFrame:
+    """Turnover rows, opening balances and the starts of stretches, each with its day's stretch.
+
+    ``net`` is debit less credit. An opening balance is an event of the period's first day.
+    """
     moved = turnover.where(period.covers("on_date")).selectExpr(
-        *one_day,
+        "account_rk",
+        "on_date AS day",
         "debet_amount - credit_amount AS net",
         "debet_amount_rub - credit_amount_rub AS net_rub",
-        "debet_amount_rub",
-        "credit_amount_rub",
+        *_RUBLE_TURNOVER,
+        "true AS is_turnover",
     )
     opened = opening.where(F.col("on_date") == period.eve).selectExpr(
-        *one_day, "balance_out AS net", "balance_out_rub AS net_rub"
-    )
-    amounts = ("net", "net_rub", "debet_amount_rub", "credit_amount_rub")
-    return (
-        stack([versions.where("first_day <= last_day"), moved, opened])
-        .repartition("account_rk")
-        .withColumn("on_date", F.explode(F.sequence("first_day", "last_day")))
-        .groupBy("account_rk", "on_date")
-        .agg(
-            (F.col("on_date") == period.eve).alias("is_opening"),
-            (F.count("data_actual_date") > 0).alias("is_valid"),
-            *[F.max_by(name, "data_actual_date").alias(name) for name in version_columns],
-            *[or_zero(F.max(name)).alias(name) for name in amounts],
-        )
-        .where("is_opening OR is_valid")
+        "account_rk",
+        "on_date + 1 AS day",
+        "balance_out AS net",
+        "balance_out_rub AS net_rub",
+        "true AS is_opening",
     )
+    starts = stretches.selectExpr("account_rk", "first_day AS day", "true AS is_start")
+    events = stack([moved, opened, starts]).repartition("account_rk")
+    on_its_day = F.expr("day BETWEEN first_day AND last_day")
+    return Lookup(stretches, ["account_rk"], None).join(events, ["account_rk"], where=on_its_day)
 
 
-def _carry_forward(days: DataFrame, unknown_is_passive: bool, prefix: str = "") -> DataFrame:
-    """Add the balances as running sums within runs of days that carry a balance forward.
-
-    Within such a run the date and the count of carrying days rise together, so their difference
-    names the run. A gap or a day of unknown type raises only the date, which starts a new one.
-    """
-    adds_net = F.col("is_opening") | F.col("is_active")
-    if unknown_is_passive:
-        adds_net = F.coalesce(adds_net, F.lit(False))
-    so_far = Window.orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_account, in_run = so_far.partitionBy("account_rk"), so_far.partitionBy("account_rk", "run")
-
-    def balance(net: str) -> Column:
-        return or_zero(F.sum(signed_movement(adds_net, F.col(net))).over(in_run)).cast(MONEY)
-
-    balances = {prefix + name: balance(net) for name, net in zip(BALANCES, ("net", "net_rub"))}
-    run = F.unix_date("on_date") - F.count(adds_net).over(in_account)
-    return days.withColumn("run", run).withColumns(balances).drop("run")
+def _movement(balance: str) -> Column:
+    """What an event adds to one of the balances; null on a day of unknown type."""
+    active = F.col("is_active")
+    adds_net = F.when(F.col("is_opening") & active.isNotNull(), True).otherwise(active)
+    return signed_movement(adds_net, F.col(_NET_OF[balance]))

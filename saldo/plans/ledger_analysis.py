@@ -75,11 +75,11 @@ def top_accounts(
     return leaders.join(totals, "ledger_account")
 
 
-def daily_trial_balance(account_days: DataFrame) -> DataFrame:
+def daily_trial_balance(balances: DataFrame) -> DataFrame:
     """Accounts, ruble turnover and closing balance per day, ledger account and characteristic."""
     amounts = ("debet_amount_rub", "credit_amount_rub", "balance_out_rub")
     characteristic = F.col("char_type").alias("characteristic")
-    return account_days.groupBy("on_date", "ledger_account", characteristic).agg(
+    return balances.groupBy("on_date", "ledger_account", characteristic).agg(
         F.count("*").alias("account_count"), *[total_sum(name).alias(name) for name in amounts]
     )
 
@@ -113,16 +113,14 @@ def negative_spells(balances: DataFrame) -> DataFrame:
     )
 
 
-def revaluation(account_days: DataFrame, rates: DataFrame, day: date) -> DataFrame:
-    """A day's foreign-currency balances at the last known rate, against the rubles carried."""
+def revaluation(balances: DataFrame, rates: DataFrame, day: date) -> DataFrame:
+    """A day's foreign ``closing_balances`` at the last known rate, against the rubles carried."""
     closing_rates = (
         rates.where((F.col("data_actual_date") <= day) & F.isnotnull("reduced_cource"))
         .groupBy("currency_rk")
         .agg(F.max_by("reduced_cource", "data_actual_date").alias("closing_rate"))
     )
-    foreign = account_days.where((F.col("on_date") == day) & ~F.col("is_rub")).select(
-        "account_rk", "currency_rk", "balance_out", "balance_out_rub"
-    )
+    foreign = balances.where("NOT is_rub").drop("is_rub")
     revalued = F.round(F.col("balance_out") * F.col("closing_rate"), 8)
     return lookup_join(foreign, closing_rates, ["currency_rk"]).select(
         "*",

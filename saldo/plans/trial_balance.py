@@ -22,43 +22,38 @@ from saldo.schemas import REPORT_FIGURES, REPORT_MEASURES, REPORT_ROW_KEY, REPOR
 
 
 def account_figures(turnover: DataFrame, balances: DataFrame, period: Period) -> DataFrame:
-    """Per account in either mart: its four ruble figures and its numbers of rows in the period.
+    """Per account in the daily marts, the report's four figures, such as ``balance_in_rub``.
 
     The marts are stacked and aggregated once, instead of being joined figure by figure.
     """
     day, balance = F.col("on_date"), F.col("balance_out_rub")
-    held = balances.select(
+    held = balances.where(day.isin(period.eve, period.last)).select(
         "account_rk",
         F.when(day == period.eve, balance).alias("balance_in"),
         F.when(day == period.last, balance).alias("balance_out"),
-        period.covers("on_date").alias("is_valid_day"),
     )
     moved = turnover.where(period.covers("on_date")).selectExpr(
-        "account_rk",
-        "debet_amount_rub AS turn_deb",
-        "credit_amount_rub AS turn_cre",
-        "true AS is_turnover_day",
+        "account_rk", "debet_amount_rub AS turn_deb", "credit_amount_rub AS turn_cre"
     )
+    # A mart's file holds one day and so each account once: there is nothing to add up before the
+    # shuffle, and trying would only cost time.
     return (
         stack([held, moved])
+        .repartition("account_rk")
         .groupBy("account_rk")
-        .agg(
-            *[total_sum(figure).alias(f"{figure}_rub") for figure in REPORT_FIGURES],
-            F.count_if("is_turnover_day").alias("turnover_days"),
-            F.count_if("is_valid_day").alias("valid_days"),
-        )
+        .agg(*[total_sum(figure).alias(f"{figure}_rub") for figure in REPORT_FIGURES])
     )
 
 
 def trial_balance(
-    accounts: DataFrame, chart: DataFrame, turnover: DataFrame, balances: DataFrame, period: Period
+    accounts: DataFrame, chart: DataFrame, figures: DataFrame, period: Period
 ) -> DataFrame:
-    """The report's rows for a period: one per chapter, ledger account and characteristic.
+    """The report from ``account_figures``: a row per chapter, ledger account and characteristic.
 
     All figures are in rubles; ``_rub`` columns sum the ruble accounts and ``_val`` the others. The
     chapter depends on the ledger account alone, so the chart is joined after the aggregation.
     """
-    ends = balances.where(F.col("on_date").isin(period.eve, period.last))
+    figures = figures.select("account_rk", *[f"{figure}_rub" for figure in REPORT_FIGURES])
     parts = {"rub": F.col("is_rub"), "val": ~F.col("is_rub"), "total": F.lit(True)}
     sums = [
         money_sum(F.when(belongs, F.col(f"{figure}_rub"))).alias(f"{figure}_{part}")
@@ -67,7 +62,7 @@ def trial_balance(
     ]
     return (
         _classified_accounts(accounts, period)
-        .join(account_figures(turnover, ends, period).hint("merge"), "account_rk", "left")
+        .join(figures.hint("merge"), "account_rk", "left")
         .groupBy("ledger_account", "characteristic")
         .agg(*sums)
         .join(_chapters(chart), chart_code() == F.col("code"), "left")

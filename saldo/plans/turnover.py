@@ -12,7 +12,7 @@ from saldo.functions import ColumnOrName
 from saldo.functions.money import in_rubles, money_sum, rate_or_par
 from saldo.operators.joins import Lookup
 from saldo.operators.validity import Validity, distinct_days, join_in_force
-from saldo.periods import Period
+from saldo.periods import is_one_of
 
 ACCOUNT_VERSIONS = Validity("account_rk", "data_actual_date", "data_actual_end_date")
 RATE_VERSIONS = Validity("currency_rk", "data_actual_date", "data_actual_end_date")
@@ -144,10 +144,8 @@ def account_turnover(
     """
     if days is None:
         days = distinct_days(postings, "oper_date")
-    elif days and len(set(days)) == len(Period.spanning(days).days):
-        postings = postings.where(Period.spanning(days).covers("oper_date"))
     else:
-        postings = postings.where(F.col("oper_date").isin(list(days)))
+        postings = postings.where(is_one_of("oper_date", days))
     amounts = daily_amounts(postings)
     return convert_amounts(amounts, accounts, rates, days, rate_in_force=rate_in_force)
 

@@ -6,16 +6,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldo.operators import stack
 from saldo.operators.validity import in_force_on
 from saldo.periods import Period
 from saldo.plans import ledger_analysis, ledger_checks
-from saldo.plans.balances import account_days, daily_balances, unknown_type_impact
-from saldo.plans.trial_balance import account_figures
+from saldo.plans.balances import (
+    closing_balances,
+    daily_balances,
+    period_summary,
+    unknown_type_impact,
+)
 from saldo.plans.turnover import ACCOUNT_VERSIONS, account_turnover, postings_in_rubles
 from saldo.queries.defaults import LEDGER_MONTH
 from saldo.queries.inputs import balance_inputs
-from saldo.schemas import ACCOUNTS, POSTINGS, RATES
+from saldo.schemas import ACCOUNTS, POSTINGS, RATES, REPORT_FIGURES
 from saldo.sources.warehouse import read_table, read_tables
 
 
@@ -84,17 +87,17 @@ def account_period_sheet(
     spark: SparkSession, tables: str, period: Period = LEDGER_MONTH
 ) -> DataFrame:
     """Each account's opening balance, turnover and closing balance: the trial balance's detail."""
-    accounts, turnover, opening = balance_inputs(spark, tables, period)
-    balances = stack([opening, daily_balances(accounts, turnover, opening, period)])
-    return account_figures(turnover, balances, period)
+    summary = period_summary(*balance_inputs(spark, tables, period), period)
+    figures = [f"{figure}_rub" for figure in REPORT_FIGURES]
+    return summary.select("account_rk", *figures, "turnover_days", "valid_days")
 
 
 def daily_trial_balance(
     spark: SparkSession, tables: str, period: Period = LEDGER_MONTH
 ) -> DataFrame:
     """Each ledger account's ruble turnover and closing balance, day by day."""
-    days = account_days(*balance_inputs(spark, tables, period), period)
-    return ledger_analysis.daily_trial_balance(days)
+    balances = daily_balances(*balance_inputs(spark, tables, period), period)
+    return ledger_analysis.daily_trial_balance(balances)
 
 
 def average_daily_balance(
@@ -117,8 +120,8 @@ def currency_revaluation(
     spark: SparkSession, tables: str, period: Period = LEDGER_MONTH
 ) -> DataFrame:
     """Foreign-currency closing balances at the closing rate, against the rubles carried."""
-    days = account_days(*balance_inputs(spark, tables, period), period)
-    return ledger_analysis.revaluation(days, read_table(spark, tables, RATES), period.last)
+    balances = closing_balances(*balance_inputs(spark, tables, period), period)
+    return ledger_analysis.revaluation(balances, read_table(spark, tables, RATES), period.last)
 
 
 def balance_unknown_type_impact(

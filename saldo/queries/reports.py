@@ -14,14 +14,14 @@ from saldo.jobs.daily_marts import DailyMartsRun
 from saldo.jobs.month_end import close_month
 from saldo.jobs.reporting import build_reports
 from saldo.jobs.restatements import apply_rate_corrections
-from saldo.operators import stack
 from saldo.periods import Period
-from saldo.plans.balances import daily_balances
+from saldo.plans.balances import period_summary
 from saldo.plans.trial_balance import account_scope, equation_check, hierarchy_totals, trial_balance
 from saldo.queries.defaults import REPORT_DATE
 from saldo.queries.inputs import balance_inputs
 from saldo.schemas import ACCOUNTS, CHART_OF_ACCOUNTS, TRIAL_BALANCE, TRIAL_BALANCE_FEED
-from saldo.sources.report_files import Dialect, numbered_records
+from saldo.sources.report_files import Dialect
+from saldo.sources.text_files import read_small_file
 from saldo.sources.warehouse import Warehouse, read_table, read_tables
 
 _BACKFILL_DATES = (REPORT_DATE, date(2018, 2, 4), date(2018, 3, 1))
@@ -82,7 +82,7 @@ def f101_export(spark: SparkSession, tables: str, report_date: date = REPORT_DAT
     warehouse = _built_directly(spark, tables, report_date)
     path = f"{warehouse.root}/{TRIAL_BALANCE_FEED.file_name}"
     report_exchange.export_report(warehouse, path)
-    return numbered_records(spark, path)
+    return read_small_file(spark, path).drop("file_path")
 
 
 def f101_import(spark: SparkSession, tables: str) -> DataFrame:
@@ -135,6 +135,5 @@ def _report(spark: SparkSession, tables: str, report_date: date) -> DataFrame:
     """The report in one plan from the detail tables, without writing the daily marts."""
     period = Period.reported_on(report_date)
     accounts, turnover, opening = balance_inputs(spark, tables, period)
-    balances = stack([opening, daily_balances(accounts, turnover, opening, period)])
-    chart = read_table(spark, tables, CHART_OF_ACCOUNTS)
-    return trial_balance(accounts, chart, turnover, balances, period)
+    figures = period_summary(accounts, turnover, opening, period)
+    return trial_balance(accounts, read_table(spark, tables, CHART_OF_ACCOUNTS), figures, period)

@@ -14,13 +14,17 @@ OPEN_END = date(2099, 12, 31)
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, columns with their SQL types, key, never-null columns and partitioning."""
+    """A table's name, columns with their SQL types, key, never-null columns and partitioning.
+
+    One that ``starts_empty`` takes no initial rows from a warehouse's source.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    starts_empty: bool = False
 
     @property
     def ddl(self) -> str:
@@ -283,6 +287,7 @@ TURNOVER_MART = Table(
     },
     key=("on_date", "account_rk"),
     partition_by=("on_date",),
+    starts_empty=True,
 )
 
 BALANCE_MART = Table(
@@ -296,6 +301,7 @@ BALANCE_MART = Table(
     },
     key=("on_date", "account_rk"),
     partition_by=("on_date",),
+    starts_empty=True,
 )
 
 # Form 101 gives four figures, each for ruble accounts, currency accounts and both. Every
@@ -320,6 +326,7 @@ TRIAL_BALANCE = Table(
     },
     key=("from_date", "to_date", *REPORT_ROW_KEY),
     partition_by=("from_date", "to_date"),
+    starts_empty=True,
 )
 
 LOAN_HOLIDAY_MART = Table(

@@ -54,8 +54,8 @@ def named_fields(lines: DataFrame) -> DataFrame:
     """One row per field of every well-formed data line of the delivered '.csv' files."""
     lines = lines.where(F.col("file_name").endswith(".csv"))
     return (
-        _with_fields(lines.where(is_data_line()), read_headers(lines), DELIVERED_FILE)
-        .select(*DELIVERED_FILE, "line_no", "names", F.posexplode("fields").alias("index", "field"))
+        _split(lines.where(is_data_line()), read_headers(lines), DELIVERED_FILE)
+        .select("*", F.posexplode(_fields()).alias("index", "field"))
         .select(
             *DELIVERED_FILE,
             "line_no",
@@ -87,24 +87,25 @@ def with_texts(
         .withColumns({"fits": fits, "indexes": indexes})
         .withColumn("absent", absent)
     )
-    in_order = F.transform("indexes", lambda n: F.get("fields", n))
-    return _with_fields(lines, headers, file).select(
+    in_order = F.transform("indexes", lambda n: F.get("parts", n))
+    return _split(lines, headers, file).select(
         *lines.columns,
         F.transform(in_order, read_field).alias("texts"),
-        F.when(F.isnull("fields"), "malformed").when(~F.col("fits"), "header").alias("fault"),
+        F.when(_fields().isNull(), "malformed").when(~F.col("fits"), "header").alias("fault"),
         "absent",
     )
 
 
-def _with_fields(lines: DataFrame, headers: DataFrame, file: Sequence[str]) -> DataFrame:
-    """Lines with their header's columns and their ``fields``, which are null if malformed.
+def _split(lines: DataFrame, headers: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Lines with their header's columns, and cut into ``parts`` at its separator."""
+    parts = split_fields(F.col("line_text"), F.col("separator"))
+    sized = headers.withColumn("width", F.array_size("names"))
+    return lookup_join(lines, sized, file).withColumn("parts", parts)
 
-    A line is malformed if it is wrongly quoted, has another number of fields than its header, or
-    has no usable header.
+
+def _fields() -> Column:
+    """A line's parts, or null if it is malformed.
+
+    It is if it is wrongly quoted, hasn't its header's number of fields, or has no usable header.
     """
-    parts = F.col("parts")
-    return (
-        lookup_join(lines, headers.withColumn("width", F.array_size("names")), file)
-        .withColumn("parts", split_fields(F.col("line_text"), F.col("separator")))
-        .withColumn("fields", F.when(F.array_size(parts) == F.col("width"), parts))
-    )
+    return F.when(F.array_size("parts") == F.col("width"), F.col("parts"))

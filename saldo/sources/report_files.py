@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions import any_of
@@ -27,7 +27,7 @@ from saldo.session import observed
 from saldo.sources.deliveries import Delivery, lines_of
 from saldo.sources.lines import is_data_line, with_texts
 from saldo.sources.storage import Storage
-from saldo.sources.text_files import fail_line, read_records, with_exact_texts
+from saldo.sources.text_files import fail_line, with_exact_texts
 
 _COLUMNS = list(TRIAL_BALANCE.columns)
 _DATES = ("from_date", "to_date")
@@ -72,12 +72,6 @@ def write_report_file(report: DataFrame, path: str, dialect: Dialect = FILING_DI
     return counted.get["lines"] - 1
 
 
-def numbered_records(spark: SparkSession, path: str) -> DataFrame:
-    """A report file's records as ``line_no`` and ``line_text``, numbered without gaps."""
-    number = F.row_number().over(Window.partitionBy("file_path").orderBy("line_no"))
-    return read_records(spark, path).select(number.cast("bigint").alias("line_no"), "line_text")
-
-
 def report_rows(records: DataFrame) -> DataFrame:
     """The rows in a report file's records, text exactly as written. Any bad line fails the read."""
     typed = _typed(with_exact_texts(records, _COLUMNS))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.functions import or_zero
-from saldo.functions.delimited import exact_text
+from saldo.functions.delimited import exact_text, split_records
 from saldo.functions.parsing import parse_as
 from saldo.operators.joins import lookup_join
 from saldo.operators.running import with_running_total
@@ -44,6 +44,17 @@ def read_records(spark: SparkSession, path: str, fallback: str = LEGACY_ENCODING
     return _without_carriage_return(_join_continued_lines(lines))
 
 
+def read_small_file(spark: SparkSession, path: str, fallback: str = LEGACY_ENCODING) -> DataFrame:
+    """``read_records`` in one step, for a file of bounded size. Records are numbered from 1."""
+    as_utf8 = F.col("content").cast("string")
+    text = F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(_decode("content", fallback))
+    return _without_carriage_return(
+        spark.read.load(str(path), format="binaryFile")
+        .select("path", F.posexplode(split_records(text)))
+        .selectExpr("path AS file_path", "pos + 1L AS line_no", "col AS line_text")
+    )
+
+
 def with_exact_texts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The data records with the untrimmed ``texts`` of the columns; any fault fails the read."""
     data = with_texts(records, ["file_path"], columns, exact_text).where(is_data_line())

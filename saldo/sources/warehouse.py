@@ -182,7 +182,7 @@ class Warehouse:
         return _Manifest(source=self._source if self._is_in_source(table) else None)
 
     def _is_in_source(self, table: Table) -> bool:
-        if self._source is None:
+        if self._source is None or table.starts_empty:
             return False
         places = table_path(self._source, table), _manifest_folder(self._source, table)
         return any(map(self._source_storage.exists, places))

@@ -29,7 +29,7 @@ _MONTH = "month"
 
 def by_month(table: Table) -> Table:
     """The table partitioned by a month, written yyyymm, for ``LiveTable._merge_months``."""
-    return replace(table.with_columns(**{_MONTH: "int"}), partition_by=(_MONTH,))
+    return replace(table.with_columns(**{_MONTH: "int"}), partition_by=(_MONTH,), starts_empty=True)
 
 
 class LiveTable(ABC):

@@ -11,7 +11,7 @@ from saldo.functions.money import MONEY
 from saldo.operators import stack
 from saldo.operators.validity import distinct_days
 from saldo.periods import Period
-from saldo.plans.balances import daily_balances, opening_balances
+from saldo.plans.balances import BALANCES, closing_balances, opening_balances
 from saldo.plans.turnover import account_turnover, posting_sides
 from saldo.schemas import ACCOUNTS, POSTINGS, RATES, SOURCE_BALANCES, TURNOVER_MART, Table
 from saldo.scratch import materialize
@@ -86,8 +86,7 @@ class LiveClosingBalances(LiveTable):
         inputs = [read(ACCOUNTS), self._turnover.read(), opening]
         if due is not None:
             inputs = [rows.join(due, "account_rk", "left_semi") for rows in inputs]
-        balances = daily_balances(*inputs, period)
-        return balances.where(F.col("on_date") == period.last).drop("on_date")
+        return closing_balances(*inputs, period).select("account_rk", *BALANCES)
 
 
 class HourlyLoads(LiveTable):
