@@ -309,6 +309,20 @@ def _show(warehouse: Warehouse, args: Namespace) -> None:
     _emit(warehouse.read(warehouse.table(args.table)), args)
 
 
+@_command("compact", _arg("table", "the table's name"))
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Rewrite a table into files of even size."""
+    with warehouse.step(args.table, "compaction") as run:
+        run.rows_processed = warehouse.compact(warehouse.table(args.table))
+
+
+@_command("superseded", _arg("table", "the table's name"))
+def _superseded(warehouse: Warehouse, args: Namespace) -> None:
+    """List the folders that a table no longer uses."""
+    for folder in warehouse.superseded_folders(warehouse.table(args.table)):
+        print(folder)
+
+
 @_command("audit", _arg("--files", "the log of single files", action="store_true"), *_OUTPUT)
 def _audit(warehouse: Warehouse, args: Namespace) -> None:
     """Show the audit log, latest first."""

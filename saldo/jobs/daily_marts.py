@@ -167,4 +167,4 @@ class DailyMartsRun:
     ) -> int:
         stamped = rows.withColumn("run_no", F.lit(self.run_no))
         marks["run_no"] = self.run_no
-        return self._warehouse.replace_partitions(mart, stamped, days, marks)
+        return self._warehouse.replace_partitions(mart, stamped, days, marks=marks)

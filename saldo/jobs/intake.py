@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.jobs.file_log import FileLog
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.operators.joins import lookup_join
 from saldo.operators.keys import key_counts
 from saldo.schemas import DELIVERY_LINES, Feed, Table
@@ -65,7 +65,7 @@ def quarantine_bad_lines(warehouse: Warehouse, feeds: Sequence[Feed]) -> int:
     """Write the feeds' bad lines with their reasons to the quarantine; return their number."""
     with warehouse.step(QUARANTINE.name) as run:
         checks = [partial(bad_lines, warehouse.read(DELIVERY_LINES), feed) for feed in feeds]
-        bad = stack(side_by_side(warehouse.spark, *checks))
+        bad = union_all(side_by_side(warehouse.spark, *checks))
         run.rows_processed = warehouse.replace(QUARANTINE, bad)
     return run.rows_processed
 
@@ -90,8 +90,8 @@ def stage_deliveries(warehouse: Warehouse, feeds: Sequence[Feed]) -> int:
         try:
             stages = [partial(_stage, warehouse, lines, feed) for feed in feeds]
             deliveries = side_by_side(warehouse.spark, *stages)
-            staged = stack(_staged_rows(warehouse, feed) for feed in feeds)
-            verdicts = stack(delivery.files for delivery in deliveries).join(
+            staged = union_all(_staged_rows(warehouse, feed) for feed in feeds)
+            verdicts = union_all(delivery.files for delivery in deliveries).join(
                 key_counts(staged.distinct(), files.columns), files.columns, "left"
             )
             refused = sum(delivery.files_failed for delivery in deliveries)

@@ -21,7 +21,7 @@ from saldo.operators.keys import assert_unique, key_counts
 from saldo.plans.loans import END, close_open_ends
 from saldo.schemas import DELIVERY_LINES, POSTINGS, Feed, Table
 from saldo.scratch import materialize_with
-from saldo.session import observed, side_by_side
+from saldo.session import side_by_side
 from saldo.sources.deliveries import Delivery
 from saldo.sources.warehouse import Warehouse
 
@@ -51,19 +51,24 @@ Strategy = Callable[[Warehouse, Delivery], RowCounts]
 def merge(warehouse: Warehouse, delivery: Delivery, *, verify_key: bool = False) -> RowCounts:
     """Upsert by the table's key. A table without a key is replaced by what was delivered.
 
-    An upsert can't repeat a key; ``verify_key`` guards against stored rows that already do.
+    Of a partitioned table, only the delivered partitions are read and rewritten. An upsert can't
+    repeat a key; ``verify_key`` guards against stored rows that already do.
     """
-    table = delivery.feed.table
+    table = with_merge_outcome(delivery.feed.table)
     if not table.key:
         return reload(warehouse, delivery)
-    merged, counts = observed(
-        delivery.merged_into(warehouse.read(table)),
-        processed=F.count_if(F.col("lines_applied") > 0),
-        before=F.count_if("was_stored"),
-    )
-    check = partial(assert_unique, key=table.key) if verify_key else None
-    after = warehouse.replace(with_merge_outcome(table), merged, check)
-    return RowCounts(**counts.get, after=after)
+    read, write = partial(warehouse.read, table), partial(warehouse.replace, table)
+    if warehouse.has_partitions(table):
+        touched = delivery.rows().select(*table.partition_by).distinct().collect()
+        read = partial(warehouse.read_partitions, table, touched)
+        write = partial(warehouse.replace_partitions, table, partitions=touched)
+
+    before = warehouse.read(table).count()
+    merged = delivery.merged_into(read().select(*delivery.feed.table.columns))
+    write(merged, check=partial(assert_unique, key=table.key) if verify_key else None)
+    delivered = read().where("lines_applied > 0")
+    processed, inserted = delivered.agg(F.count("*"), F.count_if(~F.col("was_stored"))).first()
+    return RowCounts(processed, before, before + inserted)
 
 
 def reload(warehouse: Warehouse, delivery: Delivery) -> RowCounts:
@@ -137,7 +142,7 @@ def load_history(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_actions(warehouse: Warehouse, table: Table) -> DataFrame:
-    """A table's rows with what the last ``merge`` did to each, as counts and as ``load_action``."""
+    """A table's rows with ``load_action``, what ``merge`` did when it last wrote them."""
     action = F.when(~F.col("was_stored"), "inserted").when(F.col("lines_applied") > 0, "updated")
     return (
         warehouse.read(with_merge_outcome(table))

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 
 from saldo.jobs.daily_marts import read_days
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.operators.adjust import first_rows
 from saldo.operators.keys import duplicate_keys
 from saldo.periods import Period
@@ -59,7 +59,7 @@ def build_reports(warehouse: Warehouse, report_dates: Sequence[date]) -> ReportS
     """Write the trial balance for each report date, replacing only those periods."""
     periods = [Period.reported_on(day) for day in sorted(set(report_dates))]
     with warehouse.step(TRIAL_BALANCE.name, " ".join(map(str, periods))) as run:
-        rows = stack(_report_from_marts(warehouse, period) for period in periods)
+        rows = union_all(_report_from_marts(warehouse, period) for period in periods)
         partitions = [(period.first, period.last) for period in periods]
         run.rows_processed = warehouse.replace_partitions(TRIAL_BALANCE, rows, partitions)
 

@@ -8,6 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the tables, matched by column name; a column that one lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions import or_zero
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.operators.joins import Lookup, fits_broadcast, lookup_join
 from saldo.operators.skew import SALT, HotKeys
 from saldo.scratch import materialize, materialize_with
@@ -93,7 +93,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
             sink_rank = size["sinks"] * everyone_gets + damping * sinks_received
             everyone_gets = (1 - damping + damping * sink_rank) / node_count
             nodes, found = materialize_with(
-                stack([sent, nodes.drop("received")])
+                union_all([sent, nodes.drop("received")])
                 .groupBy("node")
                 .agg(
                     F.max("out_weight").alias("out_weight"),
@@ -143,7 +143,7 @@ def reachable_in_time(moves: DataFrame, sources: DataFrame) -> DataFrame:
         )
         earliest = F.least(F.min("day"), F.min("arrival"))
         reached, found = materialize_with(
-            stack([arrivals, reached])
+            union_all([arrivals, reached])
             .groupBy("node")
             .agg(
                 earliest.alias("arrival"),

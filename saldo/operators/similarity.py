@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.operators.joins import join_children, lookup_join
 from saldo.scratch import materialize
 
@@ -56,4 +56,4 @@ def _neighbouring_spellings(holders: DataFrame) -> DataFrame:
     inserted = spellings.join(other_cuts, F.col("spelling") == F.col("remainder"))
     shared = spellings.where("count > 1").withColumn("other_spelling", F.col("spelling"))
     pairs = (found.select("spelling", "other_spelling") for found in (replaced, inserted, shared))
-    return stack(pairs).distinct()
+    return union_all(pairs).distinct()

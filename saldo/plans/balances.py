@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from saldo.functions import any_of, or_zero
 from saldo.functions.accounts import is_active, is_ruble, ledger_account, signed_movement
 from saldo.functions.money import MONEY, in_rubles, money_sum, total_sum
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.operators.joins import Lookup
 from saldo.operators.validity import DayBlocks
 from saldo.periods import Period
@@ -178,7 +178,7 @@ def _events(
         "true AS is_opening",
     )
     starts = stretches.selectExpr("account_rk", "first_day AS day", "true AS is_start")
-    events = stack([moved, opened, starts]).repartition("account_rk")
+    events = union_all([moved, opened, starts]).repartition("account_rk")
     on_its_day = F.expr("day BETWEEN first_day AND last_day")
     return Lookup(stretches, ["account_rk"], None).join(events, ["account_rk"], where=on_its_day)
 

@@ -1,4 +1,4 @@
-"""What delivered files look like before they are loaded, accepted or not."""
+"""What delivered files look like before they are loaded."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from saldo.functions.parsing import (
     parse_number,
 )
 from saldo.schemas import Feed
-from saldo.sources.deliveries import for_feed, lines_of
+from saldo.sources.deliveries import ARRIVAL_ORDER, Delivery, for_feed, lines_of
 from saldo.sources.lines import DELIVERED_FILE, is_data_line, named_fields, read_headers
 
 
@@ -86,3 +86,30 @@ def control_totals(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             F.max("amount").alias("max_value"),
         )
     )
+
+
+def conflicts(delivery: Delivery) -> DataFrame:
+    """The keys for which accepted lines give different values; a load keeps the last in silence.
+
+    A null or a column that a file lacks contradicts nothing.
+    """
+    table = delivery.feed.table
+    differing = [F.when(F.min(name) != F.max(name), name) for name in sorted(table.attributes)]
+    key_text = F.concat_ws(" ", *[F.col(name).cast("string") for name in sorted(table.key)])
+    return (
+        delivery.rows()
+        .groupBy(*table.key)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.array_compact(F.array(*differing)).alias("conflicting_columns"),
+            F.max(F.struct(*ARRIVAL_ORDER)).alias("winner"),
+        )
+        .where(F.array_size("conflicting_columns") > 0)
+        .select(
+            F.lit(table.name).alias("table_name"),
+            key_text.alias("row_key"),
+            "line_count",
+            "conflicting_columns",
+            "winner.*",
+        )
+    )

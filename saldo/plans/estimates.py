@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions import any_of
 from saldo.functions.money import MONEY
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.operators.joins import lookup_join
 from saldo.operators.validity import join_in_force
 from saldo.plans.turnover import ACCOUNT_VERSIONS, posting_sides
@@ -92,7 +92,7 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         ).alias(name)
         for name in QUANTILES
     ]
-    return stack([candidates, estimates]).groupBy("currency_rk", "amount_count").agg(*exact)
+    return union_all([candidates, estimates]).groupBy("currency_rk", "amount_count").agg(*exact)
 
 
 def hot_accounts(postings: DataFrame, share: float = 0.01) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions import any_of
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.operators.keys import key_counts
 from saldo.schemas import (
     ACCOUNTS,
@@ -63,7 +63,7 @@ def key_violations(read: Reader, tables: Sequence[Table] = UNENFORCED_TABLES) ->
             any_of(map(F.isnull, table.key)).alias("has_null"),
         )
 
-    return stack(map(violations, tables)).where("row_count > 1 OR has_null")
+    return union_all(map(violations, tables)).where("row_count > 1 OR has_null")
 
 
 def orphans(read: Reader, foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
@@ -79,4 +79,4 @@ def orphans(read: Reader, foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS) ->
         counts = key_counts(values, ["missing_rk"])
         return counts.join(known, "missing_rk", "left_anti").select(*origin, "*")
 
-    return stack(map(missing, foreign_keys))
+    return union_all(map(missing, foreign_keys))

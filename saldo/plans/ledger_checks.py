@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.accounts import is_ruble
 from saldo.functions.money import total_sum
+from saldo.operators.keys import duplicate_rows
 from saldo.operators.validity import distinct_days
 from saldo.plans.turnover import (
     daily_amounts,
@@ -35,9 +36,14 @@ def double_entry_faults(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def repeated_postings(postings: DataFrame) -> DataFrame:
-    """Sets of alike postings, with the number and spread of the loads that brought them."""
+    """Sets of alike postings, with the number and spread of the loads that brought them.
+
+    Few postings repeat, so a count of their hashes first sets the single ones aside.
+    """
+    hashed = postings.withColumn("fingerprint", F.xxhash64(*_POSTING_VALUES))
     return (
-        postings.groupBy(*_POSTING_VALUES)
+        duplicate_rows(hashed, ["fingerprint"])
+        .groupBy(*_POSTING_VALUES)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("loaded_at").alias("load_count"),

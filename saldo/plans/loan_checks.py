@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions import or_zero
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.operators.coverage import date_coverage, rows_per_day
 from saldo.operators.diff import changed_rows, pair_rows
 from saldo.operators.keys import key_counts
@@ -30,7 +30,7 @@ def match_coverage(deals: DataFrame, holidays: DataFrame, products: DataFrame) -
         "has_holiday": F.count("row_count").over(Window.partitionBy("deal_rk")) > 0,
     }
     kinds = (
-        stack([versions, holiday_days])
+        union_all([versions, holiday_days])
         .repartition("deal_rk")
         .withColumns(found)
         .where("is_deal")
@@ -62,7 +62,7 @@ def match_coverage(deals: DataFrame, holidays: DataFrame, products: DataFrame) -
 
 def start_date_coverage(tables: Mapping[str, DataFrame], period: Period) -> DataFrame:
     """One row per named table: its size and which days its versions start on."""
-    return stack(
+    return union_all(
         date_coverage(rows, START, period).select(F.lit(name).alias("table_name"), "*")
         for name, rows in tables.items()
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import total_sum
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.operators.joins import join_children, lookup_join
 from saldo.operators.keys import keep_last
 from saldo.operators.validity import DayBlocks, Validity, distinct_days, join_in_force
@@ -102,7 +102,7 @@ def holiday_exposure(deals: DataFrame, holidays: DataFrame, period: Period) -> D
     )
     loans = exposed.drop("client_rk").withColumn("is_deal", F.lit(True))
     return (
-        blocks.each_day(stack([loans, clients]), "on_date")
+        blocks.each_day(union_all([loans, clients]), "on_date")
         .groupBy("on_date", "product_rk")
         .agg(
             F.count("is_deal").alias("deal_count"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saldo.functions import any_of
 from saldo.functions.accounts import (
     chart_code,
     is_active,
@@ -12,8 +13,8 @@ from saldo.functions.accounts import (
     ledger_account,
     signed_movement,
 )
-from saldo.functions.money import TOTAL, money_sum, total_sum
-from saldo.operators import stack
+from saldo.functions.money import MONEY, TOTAL, money_sum, total_sum
+from saldo.operators import union_all
 from saldo.operators.joins import lookup_join
 from saldo.operators.keys import keep_last
 from saldo.periods import Period
@@ -38,7 +39,7 @@ def account_figures(turnover: DataFrame, balances: DataFrame, period: Period) ->
     # A mart's file holds one day and so each account once: there is nothing to add up before the
     # shuffle, and trying would only cost time.
     return (
-        stack([held, moved])
+        union_all([held, moved])
         .repartition("account_rk")
         .groupBy("account_rk")
         .agg(*[total_sum(figure).alias(f"{figure}_rub") for figure in REPORT_FIGURES])
@@ -87,6 +88,29 @@ def account_scope(accounts: DataFrame, chart: DataFrame, period: Period) -> Data
     )
 
 
+def misstated_accounts(
+    accounts: DataFrame, chart: DataFrame, figures: DataFrame, period: Period
+) -> DataFrame:
+    """The accounts that the report doesn't count exactly once, with what that adds to each total.
+
+    An account without a version in the period is left out, and one that is reclassified within it
+    counts several times. The excesses add up to the report's totals less the marts'.
+    """
+    counted = account_scope(accounts, chart, period).select("account_rk", "times_counted")
+    extra_times = (F.col("times_counted") - 1).cast("int")
+    excess = {
+        f"{figure}_excess": (F.col(f"{figure}_rub").cast(MONEY) * extra_times).cast(TOTAL)
+        for figure in REPORT_FIGURES
+    }
+    return (
+        figures.join(counted.distinct(), "account_rk", "left")
+        .fillna({"times_counted": 0})
+        .withColumns(excess)
+        .where(any_of(F.col(name) != 0 for name in excess))
+        .select("account_rk", "times_counted", *excess)
+    )
+
+
 def equation_check(report: DataFrame) -> DataFrame:
     """For each report row, whether opening balance and signed turnover give the closing balance."""
     debit_less_credit = F.col("turn_deb_total") - F.col("turn_cre_total")

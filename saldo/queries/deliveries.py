@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from saldo import schemas
 from saldo.jobs import intake, loads
 from saldo.jobs.file_log import read_file_log
+from saldo.operators import union_all
 from saldo.plans import delivery_profiles
 from saldo.schemas import DELIVERY_LINES, LOAD_FEEDS
+from saldo.session import side_by_side
+from saldo.sources.deliveries import Delivery
 from saldo.sources.lines import named_fields
 from saldo.sources.warehouse import Warehouse, read_table
 
@@ -35,6 +38,13 @@ def delivery_control_totals(spark: SparkSession, tables: str) -> DataFrame:
     return delivery_profiles.control_totals(read_table(spark, tables, DELIVERY_LINES), LOAD_FEEDS)
 
 
+def delivery_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """The keys that were delivered with contradicting values, and the line that a load lets win."""
+    lines = read_table(spark, tables, DELIVERY_LINES)
+    checks = [partial(Delivery.check, lines, feed) for feed in LOAD_FEEDS if feed.table.key]
+    return union_all(map(delivery_profiles.conflicts, side_by_side(spark, *checks)))
+
+
 def delivery_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine every delivered line that a load would refuse, with the reason."""
     warehouse = Warehouse.scratch(spark, tables)
@@ -63,6 +73,13 @@ def raw_layer_load(spark: SparkSession, tables: str) -> DataFrame:
     return loads.merge_actions(warehouse, schemas.DEALS).drop("lines_applied", "was_stored")
 
 
+def deal_full_reload(spark: SparkSession, tables: str) -> DataFrame:
+    """Replace the deals by the delivered ones: the last line per key, with open ends closed."""
+    warehouse = Warehouse.scratch(spark, tables)
+    loads.load_feed(warehouse, schemas.DEAL_FEED, loads.reload)
+    return warehouse.read(schemas.DEALS)
+
+
 def opening_balance_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the delivered source balances into the stored ones; the last line per key wins."""
     warehouse = Warehouse.scratch(spark, tables)

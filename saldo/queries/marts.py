@@ -43,6 +43,15 @@ def account_balance_mart(
     return warehouse.read(BALANCE_MART).drop("run_no")
 
 
+def account_balance_mart_passive(
+    spark: SparkSession, tables: str, period: Period = LEDGER_MONTH
+) -> DataFrame:
+    """Fill the balance mart by the other rule in use: every type but active counts as passive."""
+    warehouse = Warehouse.scratch(spark, tables)
+    DailyMartsRun(warehouse, unknown_is_passive=True).build(period)
+    return warehouse.read(BALANCE_MART).drop("run_no")
+
+
 def daily_marts_resume(
     spark: SparkSession,
     tables: str,

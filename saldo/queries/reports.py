@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 from saldo.jobs import report_exchange
 from saldo.jobs.daily_marts import DailyMartsRun
 from saldo.jobs.month_end import close_month
-from saldo.jobs.reporting import build_reports
+from saldo.jobs.reporting import build_reports, preview
 from saldo.jobs.restatements import apply_rate_corrections
 from saldo.periods import Period
 from saldo.plans.balances import period_summary
-from saldo.plans.trial_balance import account_scope, equation_check, hierarchy_totals, trial_balance
+from saldo.plans.trial_balance import (
+    account_scope,
+    equation_check,
+    hierarchy_totals,
+    misstated_accounts,
+    trial_balance,
+)
 from saldo.queries.defaults import REPORT_DATE
 from saldo.queries.inputs import balance_inputs
 from saldo.schemas import ACCOUNTS, CHART_OF_ACCOUNTS, TRIAL_BALANCE, TRIAL_BALANCE_FEED
@@ -62,6 +68,21 @@ def report_account_scope(
     return account_scope(accounts, chart, Period.reported_on(report_date))
 
 
+def f101_preview(spark: SparkSession, tables: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """The keys and totals of the report's first ten rows, for a look before it is filed."""
+    return preview(_report(spark, tables, report_date))
+
+
+def f101_misstated_accounts(
+    spark: SparkSession, tables: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Why the report's totals differ from the marts': accounts left out or counted twice."""
+    period = Period.reported_on(report_date)
+    figures = period_summary(*balance_inputs(spark, tables, period), period)
+    accounts, chart = read_tables(spark, tables, ACCOUNTS, CHART_OF_ACCOUNTS)
+    return misstated_accounts(accounts, chart, figures, period)
+
+
 def f101_equation_check(
     spark: SparkSession, tables: str, report_date: date = REPORT_DATE
 ) -> DataFrame:

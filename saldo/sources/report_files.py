@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from saldo.functions import any_of
 from saldo.functions.delimited import BYTE_ORDER_MARK, join_fields
 from saldo.functions.parsing import iso_date, parse_report_amount
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.schemas import (
     FILING_KEY,
     FILING_ORDER,
@@ -58,7 +58,7 @@ def write_report_file(report: DataFrame, path: str, dialect: Dialect = FILING_DI
     record = join_fields(TRIAL_BALANCE.columns, dialect.separator, quote_empty=dialect.quote_empty)
     heading = spark.range(1, numPartitions=1).select(F.lit(header).alias("line"), "id")
     lines, counted = observed(
-        stack([heading, report.select(record.alias("line"), *FILING_ORDER)])
+        union_all([heading, report.select(record.alias("line"), *FILING_ORDER)])
         .repartition(1)
         .sortWithinPartitions(*map(F.asc_nulls_last, ("id", *FILING_ORDER)))
         .select("line"),
@@ -100,7 +100,7 @@ def check_delivered_reports(lines: DataFrame) -> Delivery:
         .where("copies > 1")
         .select("file_id", "line_no", F.lit("repeated key").alias("reason"))
     )
-    return Delivery(TRIAL_BALANCE_FEED, stack([parsed, repeats]))
+    return Delivery(TRIAL_BALANCE_FEED, union_all([parsed, repeats]))
 
 
 def _typed(lines: DataFrame) -> DataFrame:

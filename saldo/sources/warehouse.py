@@ -25,7 +25,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.schemas import Table
 from saldo.scratch import scratch_folder, scratch_scope
 from saldo.session import observed
@@ -106,6 +106,10 @@ class Warehouse:
         manifest = self._manifest(table)
         return self._read(table, manifest.writes, manifest.source)
 
+    def has_partitions(self, table: Table) -> bool:
+        """Whether single partitions can be read and replaced; rows in the source prevent that."""
+        return bool(table.partition_by) and not self._manifest(table).source
+
     def read_partitions(self, table: Table, partitions: Iterable[Partition]) -> DataFrame:
         """Some partitions of the table, without listing the files of the others."""
         writes = self._partitioned_manifest(table).writes
@@ -150,6 +154,7 @@ class Warehouse:
         table: Table,
         rows: DataFrame,
         partitions: Iterable[Partition],
+        check: Check | None = None,
         marks: Marks | None = None,
     ) -> int:
         """Replace exactly these partitions, all at once; one without new rows ends up empty."""
@@ -158,10 +163,21 @@ class Warehouse:
         count, writes = self._write(table, rows)
         if strays := writes.keys() - cleared.keys():
             raise ValueError(f"rows for {table.name} lie outside the partitions: {sorted(strays)}")
+        if check:
+            check(self._read(table, writes))
         manifest.writes |= cleared | writes
         self._publish(table, manifest, marks)
         return count
 
+    def compact(self, table: Table) -> int:
+        """Rewrite the table into files of even size, such as after many small appends."""
+        manifest = self._manifest(table)
+        rows = self._read(table, manifest.writes, manifest.source)
+        count, writes = self._write(table, rows if table.partition_by else rows.hint("rebalance"))
+        manifest.source, manifest.writes = None, {name: [] for name in manifest.writes} | writes
+        self._publish(table, manifest)
+        return count
+
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders of earlier or failed writes, and of any that is still running."""
         home = f"{self.root}/{table.name}"
@@ -213,7 +229,7 @@ class Warehouse:
             parts.append(self.spark.read.schema(table.ddl).options(**options).parquet(*paths))
         if not parts:
             return empty_table(self.spark, table)
-        return stack(part.selectExpr(*table.columns) for part in parts)
+        return union_all(part.selectExpr(*table.columns) for part in parts)
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[int, dict[str, list[str]]]:
         """Write rows to a new folder; give their count and the manifest entries for them."""

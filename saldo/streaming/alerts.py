@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import MONEY, TOTAL
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.plans.continuity import with_neighbours
 from saldo.schemas import DAILY_SUMS, Table
 from saldo.scratch import materialize
@@ -23,7 +23,10 @@ class _SumsSeen(LiveTable):
     table = by_month(DAILY_SUMS.named("live_break_alerts_sums"))
 
     def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
-        return self._merge_months(batch, _DAY, batch_id, lambda old: stack([old, batch]).distinct())
+        def merge(stored: DataFrame) -> DataFrame:
+            return union_all([stored, batch]).distinct()
+
+        return self._merge_months(batch, _DAY, batch_id, merge)
 
 
 class BreakAlerts(LiveTable):
@@ -65,7 +68,7 @@ class BreakAlerts(LiveTable):
 
         def merge(stored: DataFrame) -> DataFrame:
             standing = stored.join(judged, list(DAILY_SUMS.key), "left_anti")
-            return stack([standing, judged.where("is_break").select(*stored.columns)])
+            return union_all([standing, judged.where("is_break").select(*stored.columns)])
 
         return self._merge_months(judged, _DAY, batch_id, merge)
 

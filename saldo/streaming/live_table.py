@@ -9,7 +9,7 @@ together with its rows; when Spark replays a batch after a restart, a table that
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -20,10 +20,9 @@ from saldo.functions import or_zero
 from saldo.schemas import Table
 from saldo.sources.audit import Run
 from saldo.sources.tables import stream_table
-from saldo.sources.warehouse import Warehouse
-
-BATCH_MARK = "batch_id"
+from saldo.sources.warehouse import Partition, Warehouse
 
+_BATCH_MARK = "batch_id"
 _MONTH = "month"
 
 
@@ -45,7 +44,7 @@ class LiveTable(ABC):
     @property
     def last_batch(self) -> int:
         """The number of the last batch that the table has, or -1."""
-        return self.warehouse.marks(self.table).get(BATCH_MARK, -1)
+        return self.warehouse.marks(self.table).get(_BATCH_MARK, -1)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -86,7 +85,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
-        """Publish the batch's effect, marked with its number; return the rows written."""
+        """Work out the batch's effect and ``_publish`` it; return the rows written."""
 
     def _merge_months(
         self, changes: DataFrame, day: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]
@@ -96,4 +95,13 @@ class LiveTable(ABC):
         months = [value for (value,) in changes.select(month).distinct().collect()]
         stored = self.warehouse.read_partitions(self.table, months).drop(_MONTH)
         merged = merge(stored).withColumn(_MONTH, month)
-        return self.warehouse.replace_partitions(self.table, merged, months, {BATCH_MARK: batch_id})
+        return self._publish(merged, batch_id, months)
+
+    def _publish(
+        self, rows: DataFrame, batch_id: int, partitions: Iterable[Partition] | None = None
+    ) -> int:
+        """Replace the table, or some of its partitions, and note the batch in the same step."""
+        marks = {_BATCH_MARK: batch_id}
+        if partitions is None:
+            return self.warehouse.replace(self.table, rows, marks=marks)
+        return self.warehouse.replace_partitions(self.table, rows, partitions, marks=marks)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import MONEY
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.operators.validity import distinct_days
 from saldo.periods import Period
 from saldo.plans.balances import BALANCES, closing_balances, opening_balances
@@ -17,7 +17,7 @@ from saldo.schemas import ACCOUNTS, POSTINGS, RATES, SOURCE_BALANCES, TURNOVER_M
 from saldo.scratch import materialize
 from saldo.sources.audit import Run
 from saldo.sources.warehouse import Warehouse
-from saldo.streaming.live_table import BATCH_MARK, LiveTable
+from saldo.streaming.live_table import LiveTable
 
 
 class LiveTurnover(LiveTable):
@@ -42,8 +42,8 @@ class LiveTurnover(LiveTable):
             "debet_amount",
         )
         accounts, rates = self.warehouse.read(ACCOUNTS), self.warehouse.read(RATES)
-        rows = account_turnover(stack([so_far, batch]), accounts, rates, days)
-        return self.warehouse.replace_partitions(self.table, rows, days, {BATCH_MARK: batch_id})
+        rows = account_turnover(union_all([so_far, batch]), accounts, rates, days)
+        return self._publish(rows, batch_id, days)
 
 
 class LiveClosingBalances(LiveTable):
@@ -77,8 +77,8 @@ class LiveClosingBalances(LiveTable):
         else:
             due = materialize(posting_sides(batch).select("account_rk").distinct())
             unchanged = self.read().join(due, "account_rk", "left_anti")
-            rows = stack([unchanged, self._closing_balances(due)])
-        return self.warehouse.replace(self.table, rows, marks={BATCH_MARK: batch_id})
+            rows = union_all([unchanged, self._closing_balances(due)])
+        return self._publish(rows, batch_id)
 
     def _closing_balances(self, due: DataFrame | None = None) -> DataFrame:
         period, read = self._period, self.warehouse.read
@@ -131,4 +131,4 @@ class HourlyLoads(LiveTable):
         )
 
     def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
-        return self.warehouse.replace(self.table, batch, marks={BATCH_MARK: batch_id})
+        return self._publish(batch, batch_id)

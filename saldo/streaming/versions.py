@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.jobs.file_log import FileLog
-from saldo.operators import stack
+from saldo.operators import union_all
 from saldo.operators.keys import keep_last
 from saldo.plans.clients import deduplicate
 from saldo.schemas import ACCOUNT_FEED, ACCOUNTS, CLIENTS, DELIVERY_LINES
@@ -30,7 +30,7 @@ class LiveAccounts(LiveTable):
 
     def read(self) -> DataFrame:
         """The versions as of the last finished batch; before the first, the stored ones."""
-        return stack([super().read(), *self._not_yet_copied()])
+        return union_all([super().read(), *self._not_yet_copied()])
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return lines_of(stream, ACCOUNT_FEED)
@@ -39,10 +39,10 @@ class LiveAccounts(LiveTable):
         delivery = Delivery.check(batch, ACCOUNT_FEED)
         # A finished batch is never seen again, so its verdicts must be on record before that.
         FileLog(self.warehouse, run).finished(delivery.files, delivery.files_failed)
-        changes = stack([delivery.rows().withColumnsRenamed(_ORIGIN), *self._not_yet_copied()])
+        changes = union_all([delivery.rows().withColumnsRenamed(_ORIGIN), *self._not_yet_copied()])
 
         def merge(stored: DataFrame) -> DataFrame:
-            return keep_last(stack([stored, changes]), ACCOUNTS.key, list(_ORIGIN.values()))
+            return keep_last(union_all([stored, changes]), ACCOUNTS.key, list(_ORIGIN.values()))
 
         return self._merge_months(changes, "data_actual_date", batch_id, merge)
 
@@ -58,7 +58,7 @@ class LiveClients(LiveTable):
 
     def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
         def merge(stored: DataFrame) -> DataFrame:
-            rows = stack([stored.withColumnRenamed("rows_seen", "seen"), batch]).fillna({"seen": 1})
-            return deduplicate(rows, rows_seen=F.sum("seen"))
+            rows = union_all([stored.withColumnRenamed("rows_seen", "seen"), batch])
+            return deduplicate(rows.fillna({"seen": 1}), rows_seen=F.sum("seen"))
 
         return self._merge_months(batch, "effective_from_date", batch_id, merge)

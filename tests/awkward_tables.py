@@ -67,7 +67,8 @@ SIZES_WITHOUT_KEY = {
 }
 BROKEN_VALUES = [
     *["", "31.02.2018", "2018-1-5", "0000-01-01", "2018-01-05 00:00", "1.204,50", "1e3", "5."],
-    *["--1", "١٢", "1\t", "9" * 31, "9223372036854775808", "99999999.9999995", "NaN", "+ 1,5", ".5"],
+    *["--1", "١٢", "1\t", "9" * 31, "9223372036854775808", "99999999.9999995"],
+    *["NaN", "+ 1,5", ".5"],
 ]
 REPORT_AMOUNTS = [
     *["", "0E-8", "1.5e6", "-2.5E-8", "+7", "0.123456785", "1,5", "1 000", "1e15", "check"],

@@ -92,7 +92,7 @@ def test_joined_fields_read_back_here_and_in_the_csv_module(spark, separator):
     line = join_fields(columns, separator, quote_empty=True)
     read_back = F.transform(split_fields(line, F.lit(separator)), exact_text)
 
-    for *record, text, fields in frame(spark, columns, records).select("*", line, read_back).collect():
+    for *record, text, fields in rows(frame(spark, columns, records), "*", line, read_back):
         assert fields == record
         assert list(csv.reader(io.StringIO(text, newline=""), delimiter=separator)) == [record]
 

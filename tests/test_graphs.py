@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -51,7 +51,7 @@ def test_page_rank_is_the_same_without_broadcasts(spark, links, no_broadcast):
 
 def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     chain, star = range(600), range(1000, 1300)
-    edges = [*zip(chain, chain[1:], strict=False), *[(n, star[0]) for n in star], (-1, -2), (-2, -1)]
+    edges = [*pairwise(chain), *[(n, star[0]) for n in star], (-1, -2), (-2, -1)]
 
     members = defaultdict(list)
     for node, component in rows(connected_components(frame(spark, EDGES, edges))):

@@ -7,7 +7,7 @@ import pytest
 
 from saldo.periods import Period
 from saldo.plans.balances import closing_balances, daily_balances, period_summary
-from saldo.plans.trial_balance import trial_balance
+from saldo.plans.trial_balance import misstated_accounts, trial_balance
 from saldo.plans.turnover import account_turnover
 from saldo.schemas import ACCOUNTS, BALANCE_MART, CHART_OF_ACCOUNTS, POSTINGS, RATES, TURNOVER_MART
 from tests.support import JANUARY, account, frame, jan, posting, rows
@@ -132,3 +132,15 @@ def test_trial_balance_splits_ruble_and_currency_accounts(spark):
         ("А", "10000", "А", 200, 20, 220, 12, 16, 28, 2, 2, 4, 210, 34, 244),
     ]
     assert all(row[5::2] == row[6::2] for row in rows(report))
+
+
+def test_misstated_accounts_explain_the_gap_between_report_and_marts(spark):
+    versions = [account(1), account(2), account(2, jan(9), ledger="20000")]
+    inputs = marts(spark, versions, {}, {1: 1, 2: 10, 3: 100})
+    figures = period_summary(*inputs, JANUARY)
+    arguments = inputs[0], frame(spark, CHART_OF_ACCOUNTS, []), figures, JANUARY
+
+    misstated = misstated_accounts(*arguments).select("times_counted", "balance_in_excess")
+
+    assert rows(misstated) == [(0, -200), (2, 20)]
+    assert rows(trial_balance(*arguments).groupBy().sum("balance_in_total")) == [(222 - 200 + 20,)]

@@ -59,6 +59,16 @@ def test_a_merge_takes_accepted_files_in_order_and_can_be_repeated(warehouse):
         assert rows(warehouse.read(SOURCE_BALANCES)) == merged
 
 
+def test_a_merge_leaves_the_files_of_other_days_alone(warehouse):
+    fill(warehouse, {DELIVERY_LINES: BALANCE_FILES, SOURCE_BALANCES: [(jan(-31), 1, 5, 10)]})
+    november = set(warehouse.read(SOURCE_BALANCES).inputFiles())
+
+    result = loads.load_feed(warehouse, SOURCE_BALANCE_FEED)
+
+    assert (result.rows_before, result.rows_after) == (1, 3)
+    assert november < set(warehouse.read(SOURCE_BALANCES).inputFiles())
+
+
 def test_bad_lines_are_quarantined_with_their_first_reason(warehouse):
     fill(warehouse, {DELIVERY_LINES: BALANCE_FILES})
 
@@ -82,8 +92,8 @@ def test_a_feed_without_files_is_skipped_and_a_bare_header_empties_the_postings(
 
 
 def test_a_failed_table_keeps_its_rows_and_does_not_hold_up_the_others(warehouse):
-    broken_key = STORED_BALANCES * 2
-    fill(warehouse, {DELIVERY_LINES: BALANCE_FILES + posting_file(9, 1), SOURCE_BALANCES: broken_key})
+    lines, broken_key = BALANCE_FILES + posting_file(9, 1), STORED_BALANCES * 2
+    fill(warehouse, {DELIVERY_LINES: lines, SOURCE_BALANCES: broken_key})
 
     def verified_merge(*args):
         return loads.merge(*args, verify_key=True)

@@ -41,9 +41,9 @@ def test_balances_take_one_shuffle_and_fill_days_after_it(spark, warehouse, samp
     accounts = read_table(spark, sample_tables(), ACCOUNTS)
     marts = map(warehouse.read, (TURNOVER_MART, BALANCE_MART))
 
-    steps = re.findall(r"Generate|Exchange hash", plan_of(daily_balances(accounts, *marts, JANUARY)))
+    plan = plan_of(daily_balances(accounts, *marts, JANUARY))
 
-    assert steps == ["Generate", "Exchange hash"]
+    assert re.findall(r"Generate|Exchange hash", plan) == ["Generate", "Exchange hash"]
 
 
 def test_repeated_clients_are_folded_before_the_shuffle(spark, sample_tables):

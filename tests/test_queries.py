@@ -1,7 +1,7 @@
 """Every query that SQL can state gives exactly the columns, types and rows of its definition."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +9,7 @@ from saldo.queries import catalogue, sql
 from tests.support import NO_BROADCAST, bag, plan_of, run_sql
 
 QUERIES = catalogue()
-DEFINED = sorted(f.name.removesuffix(".sql") for f in files(sql).iterdir() if f.name.endswith("sql"))
+DEFINED = sorted(path.stem for path in Path(sql.__file__).parent.glob("*.sql"))
 
 # No result may depend on the session, so the awkward tables also get an unusual one.
 UNUSUAL_SESSION = {

@@ -73,13 +73,13 @@ def test_a_bad_file_leaves_the_copy_as_it_was(warehouse, tmp_path, bad_line, err
 
 
 def test_delivered_reports_are_accepted_or_refused_whole(warehouse):
-    last_lines = [
+    endings = [
         "2016-01-01;2016-01-31;10002;А;1,5",
         LINE,
         "01.01.2016;2016-01-31;10002;А;1",
         "2016-01-01;2016-01-31; ;А;1",
     ]
-    files = [delivered(n, TRIAL_BALANCE_FEED, HEADER, LINE, end) for n, end in enumerate(last_lines)]
+    files = [delivered(n, TRIAL_BALANCE_FEED, HEADER, LINE, end) for n, end in enumerate(endings)]
     fill(warehouse, {DELIVERY_LINES: [line for file in files for line in file]})
 
     assert report_exchange.import_delivered_reports(warehouse) == 2

@@ -11,7 +11,8 @@ from saldo.sources.text_files import read_delimited, read_lines, read_small_file
 from tests.support import bag, rows, settings
 
 COLUMNS = {"id": "bigint", "day": "date", "name": "string"}
-NAMES = ["Ёлка", " отступ ", 'ООО "Щит; меч"', "конец\\", "две\nстроки", '\r\n\n"\n;\r', "€ №1", None]
+NAMES = ["Ёлка", " отступ ", 'ООО "Щит; меч"', "конец\\", "€ №1", None]
+NAMES += ["две\nстроки", '\r\n\n"\n;\r']
 
 
 @pytest.fixture

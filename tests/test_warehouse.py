@@ -55,6 +55,18 @@ def test_replacing_partitions_clears_empty_ones_and_leaves_the_others(spark, war
         warehouse.replace_partitions(DAILY, frame(spark, DAILY, [(jan(1), 9)]), [jan(2)])
 
 
+def test_compaction_keeps_rows_marks_and_empty_partitions(spark, warehouse):
+    first = frame(spark, DAILY, [(jan(1), 1)])
+    warehouse.replace_partitions(DAILY, first, [jan(1), jan(2)], marks={"run_no": 7})
+    warehouse.append(DAILY, first)
+
+    assert warehouse.compact(DAILY) == 2
+
+    assert len(warehouse.read(DAILY).inputFiles()) == 1
+    assert warehouse.marks(DAILY) == {"run_no": 7}
+    assert warehouse.missing_partitions(DAILY, [jan(1), jan(2)]) == []
+
+
 def test_source_rows_are_read_in_place_and_never_changed(spark, tmp_path):
     source = tmp_path / "source"
     frame(spark, DAILY, [(jan(1), 1)]).write.parquet(str(source / "daily.parquet"))
