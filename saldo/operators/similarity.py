@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saldo.operators import union_all
 from saldo.operators.joins import join_children, lookup_join
+from saldo.operators.keys import duplicate_rows
 from saldo.scratch import materialize
 
 
@@ -47,8 +48,10 @@ def _neighbouring_spellings(holders: DataFrame) -> DataFrame:
     """
     spellings = holders.groupBy("spelling", "grouped_by", "text").count()
     remainder = F.xxhash64("grouped_by", F.overlay("text", F.lit(""), "cut", 1))
-    cuts = spellings.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("text")))).select(
-        "spelling", "cut", remainder.alias("remainder")
+    cuts = (
+        _sharing_a_half(spellings)
+        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("text"))))
+        .select("spelling", "cut", remainder.alias("remainder"))
     )
     # The optimizer doesn't see that cutting multiplies the rows, and might broadcast them.
     other_cuts = cuts.withColumnRenamed("spelling", "other_spelling").hint("merge")
@@ -57,3 +60,20 @@ def _neighbouring_spellings(holders: DataFrame) -> DataFrame:
     shared = spellings.where("count > 1").withColumn("other_spelling", F.col("spelling"))
     pairs = (found.select("spelling", "other_spelling") for found in (replaced, inserted, shared))
     return union_all(pairs).distinct()
+
+
+def _sharing_a_half(spellings: DataFrame) -> DataFrame:
+    """The spellings that can have a neighbour at all, which spares cutting up the many others.
+
+    One edit leaves the first or the second half of the shorter text intact. Each text may be the
+    shorter of a pair or one longer than that, so it offers its halves for both lengths.
+    """
+    length = F.length("text")
+    size, half = F.col("size"), F.shiftright("size", 1)
+    halves = F.array(F.left("text", half), F.right("text", size - half))
+    offers = (
+        spellings.withColumn("size", F.explode(F.array(length, length - 1)))
+        .select("*", F.posexplode(halves).alias("side", "half"))
+        .select(*spellings.columns, F.xxhash64("grouped_by", size, "side", "half").alias("offer"))
+    )
+    return duplicate_rows(offers, ["offer"]).select("spelling", "grouped_by", "text").distinct()

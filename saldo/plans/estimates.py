@@ -1,4 +1,4 @@
-"""Quick profiles of a large ledger. Each shuffles sketches of fixed size instead of postings."""
+"""Quick profiles of a large ledger, from sketches of fixed size that each task builds alone."""
 
 from __future__ import annotations
 

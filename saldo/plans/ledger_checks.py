@@ -77,7 +77,10 @@ def missing_rate_exposure(postings: DataFrame, accounts: DataFrame, rates: DataF
 
 
 def version_conflicts(accounts: DataFrame) -> DataFrame:
-    """Account versions that end before they start, overlap earlier ones or leave a gap."""
+    """Account versions that end before they start, overlap earlier ones or leave a gap.
+
+    An account has one version per start date, so the calendar bounds its window.
+    """
     start, end, covered_until = map(F.col, ("data_actual_date", "data_actual_end_date", "until"))
     earlier = (
         Window.partitionBy("account_rk").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)

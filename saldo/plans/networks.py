@@ -28,6 +28,7 @@ def borrower_groups(deals: DataFrame) -> DataFrame:
     links = lookup_join(ties, hubs, ["kind", "shared_rk"], "inner")
     components = connected_components(links.selectExpr("client_rk AS src", "dst"))
 
+    # A deal has one version per start date, so the calendar bounds this window.
     start = F.col("effective_from_date")
     is_latest = start == F.max(start).over(Window.partitionBy("deal_rk"))
     members = materialize(

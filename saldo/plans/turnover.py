@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions import ColumnOrName
-from saldo.functions.money import in_rubles, money_sum, rate_or_par
+from saldo.functions.money import MONEY, in_rubles, rate_or_par, total_sum
 from saldo.operators.joins import Lookup
 from saldo.operators.validity import Validity, distinct_days, join_in_force
 from saldo.periods import is_one_of
@@ -47,8 +47,8 @@ def daily_amounts(postings: DataFrame) -> DataFrame:
         posting_sides(postings)
         .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
         .agg(
-            money_sum(F.when(is_credit, F.col("credit_amount"))).alias("credit_amount"),
-            money_sum(F.when(~is_credit, F.col("debet_amount"))).alias("debet_amount"),
+            total_sum(F.when(is_credit, F.col("credit_amount"))).alias("credit_amount"),
+            total_sum(F.when(~is_credit, F.col("debet_amount"))).alias("debet_amount"),
             F.count("*").alias("side_count"),
         )
     )
@@ -97,29 +97,35 @@ def _quote() -> list[Column]:
     return [F.col("reduced_cource").alias("rate"), F.col("data_actual_date").alias("rate_date")]
 
 
-def convert_amounts(
-    amounts: DataFrame,
+def account_turnover(
+    postings: DataFrame,
     accounts: DataFrame,
     rates: DataFrame,
-    days: Collection[date],
+    days: Collection[date] | None = None,
     *,
     rate_in_force: bool = False,
 ) -> DataFrame:
-    """Turn ``daily_amounts`` of the given days into turnover rows.
+    """The turnover mart's rows for the given days, or all: one per day and account posted to.
 
-    An account has one currency and so one rate a day. Converting the day's sum therefore equals
-    summing converted postings, and the lookups run on far fewer rows. A missing rate counts as 1.
+    Repeated postings all count, and so do accounts that the register doesn't know. An account has
+    one currency and so one rate a day. Converting the day's sum therefore equals summing converted
+    postings, and the lookups run on far fewer rows. A missing rate counts as 1.
 
     By default the rate is the one that starts on the day. With ``rate_in_force`` it is the latest
     known one whose validity covers the day, and ``rate_date`` tells when that started.
     """
-    priced = with_account_version(amounts, accounts, days, "currency_rk")
+    if days is None:
+        days = distinct_days(postings, "oper_date")
+    else:
+        postings = postings.where(is_one_of("oper_date", days))
+    amounts = {f"{side}amount": F.col(f"{side}amount").cast(MONEY) for side in SIDES}
+    priced = with_account_version(daily_amounts(postings), accounts, days, "currency_rk")
     if rate_in_force:
         known = rates.where("reduced_cource IS NOT NULL")
         priced = join_in_force(priced, known, RATE_VERSIONS, "on_date", _quote(), days=days)
     else:
         priced = with_day_rate(priced, rates, "on_date")
-    return priced.select(
+    return priced.withColumns(amounts).select(
         "on_date",
         "account_rk",
         "credit_amount",
@@ -130,26 +136,6 @@ def convert_amounts(
     )
 
 
-def account_turnover(
-    postings: DataFrame,
-    accounts: DataFrame,
-    rates: DataFrame,
-    days: Collection[date] | None = None,
-    *,
-    rate_in_force: bool = False,
-) -> DataFrame:
-    """The turnover mart's rows for the given days, or all: one per day and account posted to.
-
-    Repeated postings all count, and so do accounts that the register doesn't know.
-    """
-    if days is None:
-        days = distinct_days(postings, "oper_date")
-    else:
-        postings = postings.where(is_one_of("oper_date", days))
-    amounts = daily_amounts(postings)
-    return convert_amounts(amounts, accounts, rates, days, rate_in_force=rate_in_force)
-
-
 def postings_in_rubles(
     postings: DataFrame,
     accounts: DataFrame,

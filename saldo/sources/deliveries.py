@@ -99,10 +99,11 @@ class Delivery:
             accepted=F.count_if(accepted),
             failed=F.count_if(~accepted),
             lines=or_zero(F.sum(F.when(accepted, F.col("data_lines")))),
-            absent=or_zero(F.bit_or(F.when(accepted, F.col("absent")))),
+            absent=F.concat_ws(",", F.collect_set(F.when(accepted, F.col("absent")))),
         )
         self.files_accepted, self.files_failed = totals["accepted"], totals["failed"]
-        self.rows_read, self._absent = totals["lines"], totals["absent"]
+        self.rows_read = totals["lines"]
+        self._sometimes_absent = set(totals["absent"].split(",")) & feed.columns.keys()
 
     @classmethod
     def check(cls, lines: DataFrame, feed: Feed) -> Delivery:
@@ -120,9 +121,7 @@ class Delivery:
     def merged_into(self, stored: DataFrame) -> DataFrame:
         """The stored rows after ``upsert`` of the accepted lines in their order of arrival."""
         sets_column = {
-            name: F.getbit("absent", F.lit(n)) == 0
-            for n, name in enumerate(self.feed.columns)
-            if self._absent >> n & 1
+            name: F.find_in_set(F.lit(name), "absent") == 0 for name in self._sometimes_absent
         }
         key = self.feed.table.key
         return upsert(stored, self._accepted_lines(), key, ARRIVAL_ORDER, sets_column)

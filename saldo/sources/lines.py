@@ -74,18 +74,16 @@ def with_texts(
 ) -> DataFrame:
     """Add ``texts``, each line's fields in the order of ``columns``, whatever its file's order.
 
-    Bit n of ``absent`` is set if the header lacks column n, whose text is then null. ``fault`` is
-    'malformed' for a line that can't be split like its header, 'header' if a name in the header is
-    empty, repeated or none of the columns, and else null.
+    ``absent`` lists, with commas, the columns that the header lacks; their texts are null.
+    ``fault`` is 'malformed' for a line that can't be split like its header, 'header' if a name in
+    the header is empty, repeated or none of the columns, and else null.
     """
     names, wanted = F.col("names"), F.lit(list(columns))
     fits = F.array_size(F.array_intersect(names, wanted)) == F.array_size(names)
     indexes = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
-    absent = F.expr("aggregate(reverse(indexes), 0L, (mask, n) -> mask * 2 + if(n < 0, 1, 0))")
-    headers = (
-        read_headers(lines, file)
-        .withColumns({"fits": fits, "indexes": indexes})
-        .withColumn("absent", absent)
+    absent = F.array_join(F.array_except(wanted, names), ",")
+    headers = read_headers(lines, file).withColumns(
+        {"fits": fits, "indexes": indexes, "absent": absent}
     )
     in_order = F.transform("indexes", lambda n: F.get("parts", n))
     return _split(lines, headers, file).select(

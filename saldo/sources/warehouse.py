@@ -42,6 +42,9 @@ Check = Callable[[DataFrame], object]
 Marks = Mapping[str, Any]
 """Small values, such as a stream's batch number, that are published together with the rows."""
 
+# To Spark, this looks like a partition column, so one scan can cover the folders of many writes.
+_WRITE_PREFIX = "write_id=w"
+
 
 @dataclass
 class _Manifest:
@@ -182,7 +185,8 @@ class Warehouse:
         """Folders of earlier or failed writes, and of any that is still running."""
         home = f"{self.root}/{table.name}"
         in_use = {write for writes in self._manifest(table).writes.values() for write in writes}
-        return [f"{home}/{name}" for name in self._storage.names(home) if name not in in_use]
+        written = [name for name in self._storage.names(home) if name.startswith(_WRITE_PREFIX)]
+        return [f"{home}/{name}" for name in written if name not in in_use]
 
     def _manifest(self, table: Table) -> _Manifest:
         version = self._versions_seen.get(table.name)
@@ -233,7 +237,7 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[int, dict[str, list[str]]]:
         """Write rows to a new folder; give their count and the manifest entries for them."""
-        write = f"write_id=w{uuid.uuid4().hex}"
+        write = _WRITE_PREFIX + uuid.uuid4().hex
         folder = f"{self.root}/{table.name}/{write}"
         rows = rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()])
         if table.partition_by:

@@ -20,7 +20,7 @@ from saldo.functions import or_zero
 from saldo.schemas import Table
 from saldo.sources.audit import Run
 from saldo.sources.tables import stream_table
-from saldo.sources.warehouse import Partition, Warehouse
+from saldo.sources.warehouse import Check, Partition, Warehouse
 
 _BATCH_MARK = "batch_id"
 _MONTH = "month"
@@ -32,10 +32,14 @@ def by_month(table: Table) -> Table:
 
 
 class LiveTable(ABC):
-    """A table kept current from a stream of the rows of ``source``."""
+    """A table kept current from a stream of the rows of ``source``.
+
+    ``files_per_batch`` cuts a backlog of files into batches.
+    """
 
     source: Table
     table: Table
+    files_per_batch: int | None = 1000
     _output_mode = "append"
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -68,7 +72,8 @@ class LiveTable(ABC):
 
     def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
         """``start`` on the Parquet files that arrive for the source table in a folder of tables."""
-        return self.start(stream_table(self.warehouse.spark, folder, self.source), every)
+        stream = stream_table(self.warehouse.spark, folder, self.source, self.files_per_batch)
+        return self.start(stream, every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch, unless the table has it already."""
@@ -98,10 +103,14 @@ class LiveTable(ABC):
         return self._publish(merged, batch_id, months)
 
     def _publish(
-        self, rows: DataFrame, batch_id: int, partitions: Iterable[Partition] | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        partitions: Iterable[Partition] | None = None,
+        check: Check | None = None,
     ) -> int:
         """Replace the table, or some of its partitions, and note the batch in the same step."""
         marks = {_BATCH_MARK: batch_id}
         if partitions is None:
-            return self.warehouse.replace(self.table, rows, marks=marks)
-        return self.warehouse.replace_partitions(self.table, rows, partitions, marks=marks)
+            return self.warehouse.replace(self.table, rows, check, marks)
+        return self.warehouse.replace_partitions(self.table, rows, partitions, check, marks)

@@ -2,39 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.money import MONEY
+from saldo.functions.money import MONEY, money_sum
 from saldo.operators import union_all
 from saldo.operators.validity import distinct_days
 from saldo.periods import Period
 from saldo.plans.balances import BALANCES, closing_balances, opening_balances
-from saldo.plans.turnover import account_turnover, posting_sides
+from saldo.plans.turnover import account_turnover
 from saldo.schemas import ACCOUNTS, POSTINGS, RATES, SOURCE_BALANCES, TURNOVER_MART, Table
-from saldo.scratch import materialize
 from saldo.sources.audit import Run
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.live_table import LiveTable
 
+_AMOUNTS = ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
+
 
 class LiveTurnover(LiveTable):
-    """Daily turnover per account. A batch rewrites only the days that it has postings for."""
+    """Daily turnover per account. A batch rewrites only the days that it has postings for.
+
+    ``on_change`` gets each batch's effect and number just before they are published: the new rows
+    of those days, and their old rows with the amounts negated.
+    """
 
     source = POSTINGS
 
-    def __init__(self, warehouse: Warehouse, name: str = "live_account_turnover") -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str = "live_account_turnover",
+        on_change: Callable[[DataFrame, int], None] | None = None,
+    ) -> None:
         super().__init__(warehouse)
-        columns = {c: sql_type for c, sql_type in TURNOVER_MART.columns.items() if c != "run_no"}
+        columns = {c: TURNOVER_MART.columns[c] for c in (*TURNOVER_MART.key, *_AMOUNTS)}
         self.table = replace(TURNOVER_MART, name=name, columns=columns)
+        self._on_change = on_change
 
     def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
         days = distinct_days(batch, "oper_date")
+        stored = self.warehouse.read_partitions(self.table, days)
         # A stored row is added in as a posting from its account to itself. Its ruble amounts are
         # computed afresh, so a day is rounded once however its postings were spread over batches.
-        so_far = self.warehouse.read_partitions(self.table, days).selectExpr(
+        so_far = stored.selectExpr(
             "on_date AS oper_date",
             "account_rk AS credit_account_rk",
             "account_rk AS debet_account_rk",
@@ -43,14 +56,20 @@ class LiveTurnover(LiveTable):
         )
         accounts, rates = self.warehouse.read(ACCOUNTS), self.warehouse.read(RATES)
         rows = account_turnover(union_all([so_far, batch]), accounts, rates, days)
-        return self._publish(rows, batch_id, days)
+
+        def pass_on(written: DataFrame) -> None:
+            undone = stored.withColumns({name: -F.col(name) for name in _AMOUNTS})
+            self._on_change(union_all([written, undone]), batch_id)
+
+        return self._publish(rows, batch_id, days, check=pass_on if self._on_change else None)
 
 
 class LiveClosingBalances(LiveTable):
     """Each account's balance on a period's last day.
 
-    The period's turnover is kept in a live table of its own. The first batch computes every
-    account from it, and later ones only the accounts that they post to.
+    A closing balance is linear in the daily turnover. So the period's turnover is kept in a live
+    table of its own, and only what a batch changes there is added to the balances. They are
+    published first: after a stop in between, the replay finds the turnover as it was.
     """
 
     source = POSTINGS
@@ -58,35 +77,36 @@ class LiveClosingBalances(LiveTable):
     def __init__(self, warehouse: Warehouse, period: Period) -> None:
         super().__init__(warehouse)
         name = f"live_closing_balance_{period.first:%Y%m%d}_{period.last:%Y%m%d}"
-        columns = {"account_rk": "bigint", "balance_out": MONEY, "balance_out_rub": MONEY}
-        self.table = Table(name, columns, key=("account_rk",))
+        columns = {"account_rk": "bigint", **dict.fromkeys(BALANCES, MONEY)}
+        self.table = Table(name, columns, key=("account_rk",), starts_empty=True)
         self._period = period
-        self._turnover = LiveTurnover(warehouse, f"{name}_turnover")
+        self._turnover = LiveTurnover(warehouse, f"{name}_turnover", on_change=super().apply)
 
     def read(self) -> DataFrame:
         """The balances as of the last finished batch; before the first, those without postings."""
-        return super().read() if self.last_batch >= 0 else self._closing_balances()
+        return super().read() if self.last_batch >= 0 else self._moved_by(self._turnover.read())
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch of postings, by way of the turnover."""
+        self._turnover.apply(batch, batch_id)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(self._period.covers("oper_date"))
 
     def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
-        self._turnover.apply(batch, batch_id)
-        if self.last_batch < 0:
-            rows = self._closing_balances()
-        else:
-            due = materialize(posting_sides(batch).select("account_rk").distinct())
-            unchanged = self.read().join(due, "account_rk", "left_anti")
-            rows = union_all([unchanged, self._closing_balances(due)])
-        return self._publish(rows, batch_id)
-
-    def _closing_balances(self, due: DataFrame | None = None) -> DataFrame:
+        return self._publish(self._moved_by(batch), batch_id)
+
+    def _moved_by(self, turnover: DataFrame) -> DataFrame:
         period, read = self._period, self.warehouse.read
         opening = opening_balances(read(SOURCE_BALANCES), read(RATES), period.eve)
-        inputs = [read(ACCOUNTS), self._turnover.read(), opening]
-        if due is not None:
-            inputs = [rows.join(due, "account_rk", "left_semi") for rows in inputs]
-        return closing_balances(*inputs, period).select("account_rk", *BALANCES)
+        if self.last_batch >= 0:
+            opening = opening.limit(0)
+        moved = closing_balances(read(ACCOUNTS), turnover, opening, period)
+        return (
+            union_all([read(self.table), moved])
+            .groupBy("account_rk")
+            .agg(*[money_sum(name).alias(name) for name in BALANCES])
+        )
 
 
 class HourlyLoads(LiveTable):

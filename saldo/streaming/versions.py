@@ -24,6 +24,8 @@ class LiveAccounts(LiveTable):
     """
 
     source = DELIVERY_LINES
+    # A delivered file may fill many Parquet files, and can only be judged in one piece.
+    files_per_batch = None
     table = by_month(
         ACCOUNTS.named("live_account").with_columns(**dict.fromkeys(_ORIGIN.values(), "bigint"))
     )
