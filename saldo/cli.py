@@ -182,10 +182,17 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
     reporting.build_reports(warehouse, args.dates)
 
 
-@_command("close", _REPORT_DATE, _arg("path", "the file to export the trial balance to"))
+@_command(
+    "close",
+    _REPORT_DATE,
+    _arg("path", "the file to export the trial balance to"),
+    _arg("--append-postings", "keep the stored postings", action="store_true"),
+    _arg("--from-start", "repeat the finished stages of a failed close", action="store_true"),
+)
 def _close(warehouse: Warehouse, args: Namespace) -> None:
     """Close a month: load, marts, trial balance and export. Continues after a failure."""
-    month_end.close_month(warehouse, args.report_date, args.path)
+    options = {"append_postings": args.append_postings, "from_start": args.from_start}
+    month_end.close_month(warehouse, args.report_date, args.path, **options)
 
 
 @_command(

@@ -48,29 +48,6 @@ class LoadResult(NamedTuple):
 Strategy = Callable[[Warehouse, Delivery], RowCounts]
 
 
-def merge(warehouse: Warehouse, delivery: Delivery, *, verify_key: bool = False) -> RowCounts:
-    """Upsert by the table's key. A table without a key is replaced by what was delivered.
-
-    Of a partitioned table, only the delivered partitions are read and rewritten. An upsert can't
-    repeat a key; ``verify_key`` guards against stored rows that already do.
-    """
-    table = with_merge_outcome(delivery.feed.table)
-    if not table.key:
-        return reload(warehouse, delivery)
-    read, write = partial(warehouse.read, table), partial(warehouse.replace, table)
-    if warehouse.has_partitions(table):
-        touched = delivery.rows().select(*table.partition_by).distinct().collect()
-        read = partial(warehouse.read_partitions, table, touched)
-        write = partial(warehouse.replace_partitions, table, partitions=touched)
-
-    before = warehouse.read(table).count()
-    merged = delivery.merged_into(read().select(*delivery.feed.table.columns))
-    write(merged, check=partial(assert_unique, key=table.key) if verify_key else None)
-    delivered = read().where("lines_applied > 0")
-    processed, inserted = delivered.agg(F.count("*"), F.count_if(~F.col("was_stored"))).first()
-    return RowCounts(processed, before, before + inserted)
-
-
 def reload(warehouse: Warehouse, delivery: Delivery) -> RowCounts:
     """Replace the table: per key by the last line, whole, with an open end closed."""
     table = delivery.feed.table
@@ -95,6 +72,35 @@ def append(warehouse: Warehouse, delivery: Delivery) -> RowCounts:
     return RowCounts(added, stored["size"], stored["size"] + added)
 
 
+def merge(
+    warehouse: Warehouse,
+    delivery: Delivery,
+    *,
+    verify_key: bool = False,
+    without_key: Strategy = reload,
+) -> RowCounts:
+    """Upsert by the table's key, or leave a table that has none to another strategy.
+
+    Of a partitioned table, only the delivered partitions are read and rewritten. An upsert can't
+    repeat a key; ``verify_key`` guards against stored rows that already do.
+    """
+    table = with_merge_outcome(delivery.feed.table)
+    if not table.key:
+        return without_key(warehouse, delivery)
+    read, write = partial(warehouse.read, table), partial(warehouse.replace, table)
+    if warehouse.has_partitions(table):
+        touched = delivery.rows().select(*table.partition_by).distinct().collect()
+        read = partial(warehouse.read_partitions, table, touched)
+        write = partial(warehouse.replace_partitions, table, partitions=touched)
+
+    before = warehouse.read(table).count()
+    merged = delivery.merged_into(read().select(*delivery.feed.table.columns))
+    write(merged, check=partial(assert_unique, key=table.key) if verify_key else None)
+    delivered = read().where("lines_applied > 0")
+    processed, inserted = delivered.agg(F.count("*"), F.count_if(~F.col("was_stored"))).first()
+    return RowCounts(processed, before, before + inserted)
+
+
 def with_merge_outcome(table: Table) -> Table:
     """A table with the columns in which ``merge`` notes what it did to each row."""
     return table.with_columns(lines_applied="bigint", was_stored="boolean")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from saldo.jobs import loads
 from saldo.jobs.daily_marts import DailyMartsRun
-from saldo.jobs.loads import load_feeds
 from saldo.jobs.report_exchange import export_report
 from saldo.jobs.reporting import build_reports
 from saldo.periods import Period
@@ -22,22 +22,33 @@ CLOSE = "month_end_close"
 log = logging.getLogger(__name__)
 
 
-def close_month(warehouse: Warehouse, report_date: date, export_path: str) -> list[str]:
+def close_month(
+    warehouse: Warehouse,
+    report_date: date,
+    export_path: str,
+    *,
+    append_postings: bool = False,
+    from_start: bool = False,
+) -> list[str]:
     """Run the stages of the close in order; return the names of those that ran.
 
     A failed stage stops the later ones, and the next call continues with it. Once a close has
     completed, another call starts afresh, so that it takes in new deliveries.
+
+    Args:
+        append_postings: Add the delivered postings to the stored ones instead of replacing them.
+        from_start: Repeat the finished stages too, for instance because files were corrected.
     """
     period = Period.reported_on(report_date)
     marts = DailyMartsRun(warehouse)
     stages = {
-        "load": lambda: sum(r.rows_processed for r in load_feeds(warehouse, DETAIL_FEEDS).values()),
+        "load": lambda: _load_details(warehouse, append_postings),
         "turnover": lambda: marts.fill_turnover(period.days),
         "balances": lambda: marts.open_period(period) + marts.fill_balances(period),
         "report": lambda: build_reports(warehouse, [report_date]).row_count,
         "export": lambda: export_report(warehouse, export_path, period=period),
     }
-    due = _unfinished(warehouse, report_date, stages)
+    due = list(stages) if from_start else _unfinished(warehouse, report_date, list(stages))
     log.info("closing %s: %s", period, ", ".join(due))
     with warehouse.step(CLOSE, report_date):
         for stage in due:
@@ -46,14 +57,22 @@ def close_month(warehouse: Warehouse, report_date: date, export_path: str) -> li
     return due
 
 
-def _unfinished(warehouse: Warehouse, report_date: date, stages: Iterable[str]) -> list[str]:
-    """The stages that the audit log doesn't show as completed since the last completed close."""
-    ends = dict(
+def _load_details(warehouse: Warehouse, append_postings: bool) -> int:
+    strategy = partial(loads.merge, without_key=loads.append if append_postings else loads.reload)
+    results = loads.load_feeds(warehouse, DETAIL_FEEDS, strategy)
+    return sum(result.rows_processed for result in results.values())
+
+
+def _unfinished(warehouse: Warehouse, report_date: date, stages: list[str]) -> list[str]:
+    """The stages still to do, judging by the last one that the audit log shows as started."""
+    names = [f"{CLOSE} {stage}" for stage in stages]
+    last = (
         warehouse.audit.read()
-        .where(F.col("table_name").startswith(CLOSE))
-        .where((F.col("scope") == str(report_date)) & (F.col("status") == COMPLETED))
-        .groupBy("table_name")
-        .agg(F.max(F.unix_micros("end_time")))
-        .collect()
+        .where(F.col("table_name").isin(names) & (F.col("scope") == str(report_date)))
+        .orderBy(F.desc("start_time"))
+        .first()
     )
-    return [stage for stage in stages if ends.get(f"{CLOSE} {stage}", 0) <= ends.get(CLOSE, 0)]
+    if last is None:
+        return stages
+    finished = names.index(last.table_name) + (last.status == COMPLETED)
+    return stages[finished:] or stages

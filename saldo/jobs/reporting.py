@@ -13,7 +13,8 @@ from saldo.jobs.daily_marts import read_days
 from saldo.operators import union_all
 from saldo.operators.adjust import first_rows
 from saldo.operators.keys import duplicate_keys
-from saldo.periods import Period
+from saldo.operators.validity import distinct_days
+from saldo.periods import ONE_DAY, Period
 from saldo.plans.trial_balance import account_figures, trial_balance
 from saldo.schemas import (
     ACCOUNTS,
@@ -75,6 +76,13 @@ def build_reports(warehouse: Warehouse, report_dates: Sequence[date]) -> ReportS
     return ReportSummary(periods, run.rows_processed, first, repeated)
 
 
+def refresh_reports(warehouse: Warehouse, since: date) -> None:
+    """Build again every written period that a change to the marts from this day on can reach."""
+    ends = distinct_days(warehouse.read(TRIAL_BALANCE), "to_date")
+    if report_dates := [end + ONE_DAY for end in ends if end >= since]:
+        build_reports(warehouse, report_dates)
+
+
 def preview(report: DataFrame) -> DataFrame:
     """The keys and totals of the report's first rows in filing order."""
     return first_rows(report.select(*TRIAL_BALANCE.key, *REPORT_TOTALS), FILING_ORDER, PREVIEW_ROWS)

@@ -1,4 +1,7 @@
-"""Restating written marts after their inputs changed, and listing what moved."""
+"""Restating written marts after their inputs changed, and listing what moved.
+
+A change is carried into all later balances, and every report that it reaches is built again.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from saldo.functions import all_of
 from saldo.functions.money import TOTAL
 from saldo.jobs.daily_marts import DailyMartsRun, read_days
 from saldo.jobs.loads import load_feed, merge_actions
-from saldo.jobs.reporting import build_reports, read_report
+from saldo.jobs.reporting import read_report, refresh_reports
 from saldo.operators.diff import changed_cells, pair_rows
 from saldo.operators.validity import distinct_days
 from saldo.periods import Period
@@ -42,6 +45,8 @@ def take_in_late_postings(warehouse: Warehouse, period: Period, closed_at: datet
 
     old = balances("old")
     DailyMartsRun(warehouse).restate(days, period)
+    if days:
+        refresh_reports(warehouse, since=days[0])
     return (
         old.join(balances("new"), list(BALANCE_MART.key), "full")
         .where(~all_of(F.equal_null(f"old_{name}", f"new_{name}") for name in BALANCES))
@@ -61,7 +66,7 @@ def apply_rate_corrections(warehouse: Warehouse, report_date: date) -> DataFrame
     load_feed(warehouse, RATE_FEED)
     delivered = merge_actions(warehouse, RATES).where("lines_applied > 0")
     DailyMartsRun(warehouse).restate(distinct_days(delivered, "data_actual_date"), period)
-    build_reports(warehouse, [report_date])
+    refresh_reports(warehouse, since=period.first)
 
     reports = pair_rows(old_report, read_report(warehouse, period), REPORT_ROW_KEY)
     difference = F.col("new_value") - F.col("old_value")

@@ -9,6 +9,7 @@ if one side comes straight from an aggregate or window on the join key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,16 @@ def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
     side. It ignores ``explode`` too; ``growth`` says how many rows each row can have become.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size * growth <= limit
+    return _optimized_plan(rows).stats().sizeInBytes() * growth <= limit
+
+
+def _is_computed(rows: DataFrame) -> bool:
+    """Whether the rows are more than a table as it is stored."""
+    return _optimized_plan(rows).children().nonEmpty()
+
+
+def _optimized_plan(rows: DataFrame) -> Any:
+    return rows._jdf.queryExecution().optimizedPlan()
 
 
 class Lookup:
@@ -41,7 +50,7 @@ class Lookup:
     ) -> None:
         self._hot = None
         is_small = fits_broadcast(table, growth)
-        if not is_small:
+        if not is_small and _is_computed(table):
             # Once written, the table has a true size, and no join has to compute it again.
             table = materialize(table)
             is_small = fits_broadcast(table)

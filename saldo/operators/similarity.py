@@ -49,7 +49,7 @@ def _neighbouring_spellings(holders: DataFrame) -> DataFrame:
     spellings = holders.groupBy("spelling", "grouped_by", "text").count()
     remainder = F.xxhash64("grouped_by", F.overlay("text", F.lit(""), "cut", 1))
     cuts = (
-        _sharing_a_half(spellings)
+        materialize(_sharing_a_half(spellings))
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("text"))))
         .select("spelling", "cut", remainder.alias("remainder"))
     )

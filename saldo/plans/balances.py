@@ -4,10 +4,11 @@ The rule is a recurrence. On each day on which an account has a version in force
 that of the calendar day before, 0 if there is none, plus the day's signed turnover. A type that is
 neither active nor passive sets the balance to 0.
 
-Nothing here loops over days. The versions alone tell where a balance restarts from 0, which cuts
-an account's period into runs; within a run, a balance is a running sum of movements. Only days with
-a movement or a new version are shuffled and summed, and an account has few of those however busy
-it is. The days in between are filled in last.
+Nothing here loops over days. An account's versions alone cut its period into *stretches* of days
+under one version, and group those into *runs* between which the balance restarts from 0. Within a
+run, a balance is a running sum over *events*: the opening, each day's turnover and the start of
+each stretch. An account has a few events a day at most, however busy it is. The days between
+events are filled in last.
 """
 
 from __future__ import annotations
@@ -63,6 +64,7 @@ def daily_balances(
     in_run = Window.partitionBy("account_rk", "run").orderBy(day, "is_turnover")
     so_far = in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     balances = {c: or_zero(F.sum(_movement(c)).over(so_far)).cast(MONEY) for c in BALANCES}
+    # Of several events on one day, all but the last hold for no day at all.
     holds_until = F.coalesce(F.lead(day).over(in_run) - 1, "last_day")
     moved = [or_zero(F.when(day == F.col("on_date"), F.col(c))).alias(c) for c in _RUBLE_TURNOVER]
     return (
@@ -120,7 +122,10 @@ def unknown_type_impact(
     """The days on which it matters whether unknown types reset a balance or count as passive."""
     unknown = accounts.where(ACCOUNT_VERSIONS.overlaps(period) & is_active().isNull())
     concerned = materialize(unknown.select("account_rk").distinct())
-    inputs = [t.join(concerned, "account_rk", "left_semi") for t in (accounts, turnover, opening)]
+    accounts, turnover, opening = (
+        rows.join(concerned, "account_rk", "left_semi") for rows in (accounts, turnover, opening)
+    )
+    inputs = accounts, materialize(turnover), opening
     key = ["on_date", "account_rk"]
     as_passive = daily_balances(*inputs, period, unknown_is_passive=True).select(
         *key, *[F.col(name).alias(f"passive_{name}") for name in BALANCES]

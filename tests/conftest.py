@@ -19,8 +19,10 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs finish sooner without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Thousands of tiny jobs would otherwise keep compiling the same generated code.
+            "spark.sql.codegen.cache.maxEntries": "10000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from saldo.operators.joins import join_children, lookup_join
 from saldo.operators.running import with_running_total
 from saldo.operators.skew import SALT, HotKeys
+from saldo.scratch import materialize
 from tests.support import bag, frame, largest_share, plan_of, rows, settings
 
 
@@ -56,6 +57,11 @@ def test_a_table_is_broadcast_by_its_true_size(spark, facts):
         assert "SortMergeJoin" not in plan_of(lookup_join(facts, large.where("key < 9"), ["key"]))
 
 
+def test_a_large_stored_table_is_not_copied(facts, table, no_broadcast):
+    stored = materialize(table)
+    assert set(lookup_join(facts, stored, ["key"]).inputFiles()) == set(stored.inputFiles())
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_join_to_hot_children_equals_a_plain_join(facts, table, how):
     joined = join_children(table, facts, ["key"], how)

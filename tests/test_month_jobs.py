@@ -1,6 +1,7 @@
 """Daily marts, reports, restatements and the close: reruns, stops and failures."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -13,6 +14,7 @@ from saldo.schemas import (
     BALANCE_MART,
     CHART_OF_ACCOUNTS,
     DELIVERY_LINES,
+    POSTING_FEED,
     POSTINGS,
     RATE_FEED,
     SOURCE_BALANCES,
@@ -20,18 +22,7 @@ from saldo.schemas import (
     TURNOVER_MART,
 )
 from saldo.sources.warehouse import Warehouse
-from tests.support import (
-    JANUARY,
-    account,
-    delivered,
-    fail,
-    fill,
-    frame,
-    jan,
-    posting,
-    rows,
-    statuses,
-)
+from tests.support import account, delivered, fail, fill, frame, jan, posting, rows, statuses
 
 FIVE_DAYS = Period(jan(1), jan(5))
 
@@ -109,8 +100,8 @@ def test_a_report_rerun_replaces_only_its_period_and_names_repeated_keys(warehou
 
 
 def test_a_rate_correction_that_failed_after_its_load_is_made_good(warehouse, monkeypatch):
-    DailyMartsRun(warehouse).build(JANUARY)
-    build_reports(warehouse, [jan(32)])
+    DailyMartsRun(warehouse).build(Period(jan(1), jan(59)))
+    build_reports(warehouse, [jan(32), jan(60)])
     rates = delivered(1, RATE_FEED, "data_actual_date;currency_rk;reduced_cource", "05.01.2018;1;2")
     fill(warehouse, {DELIVERY_LINES: rates})
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
@@ -123,6 +114,8 @@ def test_a_rate_correction_that_failed_after_its_load_is_made_good(warehouse, mo
         ("balance_out_total", 109, 114),
         ("turn_deb_total", 9, 14),
     ]
+    openings = rows(warehouse.read(TRIAL_BALANCE), "from_date", "balance_in_total")
+    assert openings == [(jan(1), 100), (jan(32), 114)]
 
 
 def test_a_failed_close_stops_and_then_continues_at_that_stage(warehouse, tmp_path, monkeypatch):
@@ -139,3 +132,19 @@ def test_a_failed_close_stops_and_then_continues_at_that_stage(warehouse, tmp_pa
     assert month_end.close_month(warehouse, jan(32), export)[0] == "load"
     assert export.read_text(encoding="utf-8") == first_export
     assert statuses(warehouse, "month_end_close balances") == ["FAILED", "COMPLETED", "COMPLETED"]
+
+
+def test_a_close_from_the_start_takes_in_files_that_came_after_a_failure(
+    warehouse, tmp_path, monkeypatch
+):
+    close = partial(month_end.close_month, warehouse, jan(32), tmp_path / "report.csv")
+    monkeypatch.setattr(daily_marts, "account_turnover", fail)
+    with pytest.raises(RuntimeError):
+        close()
+    lines = "oper_date;debet_account_rk;credit_account_rk", "2018-01-09;1;9"
+    fill(warehouse, {DELIVERY_LINES: delivered(1, POSTING_FEED, *lines)})
+
+    with pytest.raises(RuntimeError):
+        close(from_start=True, append_postings=True)
+
+    assert rows(warehouse.read(POSTINGS), "oper_date") == [(jan(day),) for day in (1, 3, 5, 9)]
