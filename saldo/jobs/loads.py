@@ -13,27 +13,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions import or_zero
 from saldo.functions.money import total_sum
 from saldo.jobs.file_log import FileLog
 from saldo.operators.joins import lookup_join
-from saldo.operators.keys import assert_unique, key_counts
+from saldo.operators.keys import assert_unique
 from saldo.plans.loans import END, close_open_ends
 from saldo.schemas import DELIVERY_LINES, POSTINGS, Feed, Table
-from saldo.scratch import materialize_with
 from saldo.session import side_by_side
 from saldo.sources.deliveries import Delivery
 from saldo.sources.warehouse import Warehouse
 
 
-class RowCounts(NamedTuple):
-    """The rows that a load applied, and its table's size before and after."""
-
-    processed: int
-    before: int
-    after: int
-
-
 class LoadResult(NamedTuple):
     """What loading one feed did. ``rows_read`` are the data lines of the accepted files."""
 
@@ -45,31 +35,27 @@ class LoadResult(NamedTuple):
     rows_after: int
 
 
-Strategy = Callable[[Warehouse, Delivery], RowCounts]
+Strategy = Callable[[Warehouse, Delivery], int]
+"""Applies a feed's accepted files to its table, and returns how many rows they gave."""
 
 
-def reload(warehouse: Warehouse, delivery: Delivery) -> RowCounts:
+def reload(warehouse: Warehouse, delivery: Delivery) -> int:
     """Replace the table: per key by the last line, whole, with an open end closed."""
     table = delivery.feed.table
     rows = delivery.latest() if table.key else delivery.rows()
     if END in table.columns:
         rows = close_open_ends(rows)
-    before = warehouse.read(table).count()
-    after = warehouse.replace(with_source_file(table), _with_undelivered(rows, delivery.feed))
-    return RowCounts(after, before, after)
+    return warehouse.replace(with_source_file(table), _with_undelivered(rows, delivery.feed))
 
 
-def append(warehouse: Warehouse, delivery: Delivery) -> RowCounts:
+def append(warehouse: Warehouse, delivery: Delivery) -> int:
     """Add every line, repeats included. Rows remember their file, so none is added twice."""
     table = with_source_file(delivery.feed.table)
     if table.key:
         raise ValueError(f"appending could repeat the key of {table.name}")
-    loaded, stored = materialize_with(
-        key_counts(warehouse.read(table), ["file_id"]), size=or_zero(F.sum("row_count"))
-    )
+    loaded = warehouse.read(table).select("file_id").dropna().distinct()
     rows = lookup_join(delivery.rows(), loaded, ["file_id"], "left_anti")
-    added = warehouse.append(table, _with_undelivered(rows, delivery.feed))
-    return RowCounts(added, stored["size"], stored["size"] + added)
+    return warehouse.append(table, _with_undelivered(rows, delivery.feed))
 
 
 def merge(
@@ -78,7 +64,7 @@ def merge(
     *,
     verify_key: bool = False,
     without_key: Strategy = reload,
-) -> RowCounts:
+) -> int:
     """Upsert by the table's key, or leave a table that has none to another strategy.
 
     Of a partitioned table, only the delivered partitions are read and rewritten. An upsert can't
@@ -93,12 +79,9 @@ def merge(
         read = partial(warehouse.read_partitions, table, touched)
         write = partial(warehouse.replace_partitions, table, partitions=touched)
 
-    before = warehouse.read(table).count()
     merged = delivery.merged_into(read().select(*delivery.feed.table.columns))
     write(merged, check=partial(assert_unique, key=table.key) if verify_key else None)
-    delivered = read().where("lines_applied > 0")
-    processed, inserted = delivered.agg(F.count("*"), F.count_if(~F.col("was_stored"))).first()
-    return RowCounts(processed, before, before + inserted)
+    return read().where("lines_applied > 0").count()
 
 
 def with_merge_outcome(table: Table) -> Table:
@@ -128,17 +111,19 @@ def load_feed(warehouse: Warehouse, feed: Feed, strategy: Strategy = merge) -> L
 
     The table gets a record in the audit log, and each file one in the file log.
     """
+    spark, lines = warehouse.spark, warehouse.read(DELIVERY_LINES)
+
+    def size() -> int:
+        return warehouse.read(feed.table).count()
+
     with warehouse.step(feed.table.name, feed.file_name) as run:
-        delivery = Delivery.check(warehouse.read(DELIVERY_LINES), feed)
+        before, delivery = side_by_side(spark, size, lambda: Delivery.check(lines, feed))
         accepted, refused = delivery.files_accepted, delivery.files_failed
-        if accepted:
-            counts = strategy(warehouse, delivery)
-        else:
-            size = warehouse.read(feed.table).count()
-            counts = RowCounts(0, size, size)
-        FileLog(warehouse, run).finished(delivery.files, refused)
-        result = LoadResult(accepted, refused, delivery.rows_read, *counts)
-        run.rows_processed, run.details = result.rows_processed, result._asdict()
+        processed = strategy(warehouse, delivery) if accepted else 0
+        log_files = partial(FileLog(warehouse, run).finished, delivery.files, refused)
+        after, _ = side_by_side(spark, size, log_files)
+        result = LoadResult(accepted, refused, delivery.rows_read, processed, before, after)
+        run.rows_processed, run.details = processed, result._asdict()
     return result
 
 

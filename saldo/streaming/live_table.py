@@ -40,7 +40,6 @@ class LiveTable(ABC):
     source: Table
     table: Table
     files_per_batch: int | None = 1000
-    _output_mode = "append"
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -64,7 +63,6 @@ class LiveTable(ABC):
         return (
             self._prepare(stream)
             .writeStream.foreachBatch(self.apply)
-            .outputMode(self._output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.table.name}")
             .trigger(**trigger)
             .start()
@@ -85,7 +83,7 @@ class LiveTable(ABC):
                 run.rows_processed = self._take_in(batch, batch_id, run)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        """What Spark does to the stream before it is cut into batches."""
+        """The rows and columns of the stream that matter; Spark doesn't read the others."""
         return stream
 
     @abstractmethod

@@ -17,7 +17,7 @@ from saldo.plans.turnover import account_turnover
 from saldo.schemas import ACCOUNTS, POSTINGS, RATES, SOURCE_BALANCES, TURNOVER_MART, Table
 from saldo.sources.audit import Run
 from saldo.sources.warehouse import Warehouse
-from saldo.streaming.live_table import LiveTable
+from saldo.streaming.live_table import LiveTable, by_month
 
 _AMOUNTS = ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
 
@@ -110,45 +110,40 @@ class LiveClosingBalances(LiveTable):
 
 
 class HourlyLoads(LiveTable):
-    """Postings per hour of arrival, and how many of them were booked for an earlier day or month.
-
-    There is one row of state per hour, so Spark's own streaming aggregate can keep all of it.
-    """
+    """Postings per hour of arrival, and how many were booked for an earlier day or month."""
 
     source = POSTINGS
-    table = Table(
-        "live_hourly_loads",
-        {
-            "load_date": "date",
-            "load_hour": "int",
-            "posting_count": "bigint",
-            "late_count": "bigint",
-            "prior_month_count": "bigint",
-            "oldest_oper_date": "date",
-        },
-        key=("load_date", "load_hour"),
+    table = by_month(
+        Table(
+            "live_hourly_loads",
+            {
+                "load_date": "date",
+                "load_hour": "int",
+                "posting_count": "bigint",
+                "late_count": "bigint",
+                "prior_month_count": "bigint",
+                "oldest_oper_date": "date",
+            },
+            key=("load_date", "load_hour"),
+        )
     )
-    _output_mode = "complete"
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch. A replayed one is still read, or Spark's state would not advance."""
-        if batch_id == self.last_batch:
-            batch.count()
-        super().apply(batch, batch_id)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        booked, loaded = F.col("oper_date"), F.col("load_date")
-        return (
-            stream.where("loaded_at IS NOT NULL")
-            .selectExpr("oper_date", "date(loaded_at) AS load_date", "hour(loaded_at) AS load_hour")
-            .groupBy(*self.table.key)
-            .agg(
-                F.count("*").alias("posting_count"),
-                F.count_if(booked < loaded).alias("late_count"),
-                F.count_if(booked < F.trunc(loaded, "month")).alias("prior_month_count"),
-                F.min(booked).alias("oldest_oper_date"),
-            )
-        )
+        return stream.where("loaded_at IS NOT NULL").select("oper_date", "loaded_at")
 
     def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
-        return self._publish(batch, batch_id)
+        arrivals = batch.selectExpr(
+            "date(loaded_at) AS load_date",
+            "hour(loaded_at) AS load_hour",
+            "1 AS posting_count",
+            "int(oper_date < load_date) AS late_count",
+            "int(oper_date < trunc(load_date, 'month')) AS prior_month_count",
+            "oper_date AS oldest_oper_date",
+        )
+        counts = [F.sum(c).alias(c) for c in ("posting_count", "late_count", "prior_month_count")]
+
+        def merge(stored: DataFrame) -> DataFrame:
+            hours = union_all([stored, arrivals]).groupBy(*self.table.key)
+            return hours.agg(*counts, F.min("oldest_oper_date").alias("oldest_oper_date"))
+
+        return self._merge_months(arrivals, "load_date", batch_id, merge)
