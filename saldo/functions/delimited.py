@@ -5,6 +5,7 @@ dialects and must be refused when a quote is out of place, so their lines are sp
 The patterns are possessive: they run in linear time and constant stack on lines of any length.
 """
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -54,6 +55,17 @@ def exact_text(field: Column) -> Column:
     return F.when(field != "", _unquoted(field))
 
 
+def header_name(field: Column) -> Column:
+    """The column that a header's field names: its trimmed text in lower case.
+
+    The first ``lower`` in a JVM spends seconds on Unicode tables, which plain names don't need.
+    """
+    name = trimmed_text(field)
+    is_ascii = F.octet_length(field) == F.length(field)
+    folded = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, folded).otherwise(F.lower(name))
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -85,6 +85,8 @@ class DailyMartsRun:
             rows = opening_balances(read(SOURCE_BALANCES), read(RATES), day)
             seeded = sorted(self._seeded_days() | {str(day)})
             run.rows_processed = self._replace_days(BALANCE_MART, rows, [day], seeded=seeded)
+            if not run.rows_processed:
+                run.warn("the source system has no balances for this day; all accounts open at 0")
         return run.rows_processed
 
     def open_period(self, period: Period) -> int:

@@ -75,6 +75,7 @@ def merge(
         return without_key(warehouse, delivery)
     read, write = partial(warehouse.read, table), partial(warehouse.replace, table)
     if warehouse.has_partitions(table):
+        # Partitions are days, so the calendar bounds this list.
         touched = delivery.rows().select(*table.partition_by).distinct().collect()
         read = partial(warehouse.read_partitions, table, touched)
         write = partial(warehouse.replace_partitions, table, partitions=touched)

@@ -82,27 +82,23 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         sinks=F.count_if(is_sink),
     )
     node_count = max(size["nodes"], 1)
+    received = F.col("received")
+    totals = F.max("out_weight").alias("out_weight"), or_zero(F.sum(received)).alias("received")
+    into_sinks = or_zero(F.sum(F.when(is_sink, received)))
 
     # A node's rank is what every node gets, plus the damped sum that it received over links.
     everyone_gets, sinks_received = 1 / node_count, 0.0
     with _stationary(links, nodes) as follow_links:
         for _ in range(iterations):
-            offer = (everyone_gets + damping * F.col("received")) / F.col("out_weight")
-            offers = nodes.where(~is_sink).select(F.col("node").alias("src"), offer.alias("offer"))
+            offer = (everyone_gets + damping * received) / F.col("out_weight")
+            offers = nodes.where(~is_sink).select("node", offer).toDF("src", "offer")
             sent = follow_links(offers).selectExpr("dst AS node", "weight * offer AS received")
             sink_rank = size["sinks"] * everyone_gets + damping * sinks_received
             everyone_gets = (1 - damping + damping * sink_rank) / node_count
-            nodes, found = materialize_with(
-                union_all([sent, nodes.drop("received")])
-                .groupBy("node")
-                .agg(
-                    F.max("out_weight").alias("out_weight"),
-                    or_zero(F.sum("received")).alias("received"),
-                ),
-                sinks_received=or_zero(F.sum(F.when(is_sink, F.col("received")))),
-            )
+            arrived = union_all([sent, nodes.drop("received")]).groupBy("node").agg(*totals)
+            nodes, found = materialize_with(arrived, sinks_received=into_sinks)
             sinks_received = found["sinks_received"]
-    return nodes.select("node", (everyone_gets + damping * F.col("received")).alias("rank"))
+    return nodes.select("node", (everyone_gets + damping * received).alias("rank"))
 
 
 @contextmanager

@@ -22,8 +22,9 @@ from saldo.scratch import materialize
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
     """Whether the optimizer's estimate of the rows' size is within the broadcast limit.
 
-    The estimate starts from the size of the files and ignores filters, so it errs on the large
-    side. It ignores ``explode`` too; ``growth`` says how many rows each row can have become.
+    As for Spark's own broadcasts, the estimate starts from the size of the files and assumes that
+    filters keep every row. It overlooks ``explode``; ``growth`` says how many rows each row can
+    have become.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return _optimized_plan(rows).stats().sizeInBytes() * growth <= limit
@@ -66,6 +67,7 @@ class Lookup:
         self, facts: DataFrame, on: Sequence[str], how: str = "left", where: Column | None = None
     ) -> DataFrame:
         """Join facts whose ``on`` columns equal the key; ``where`` may use both sides' columns."""
+        _check_key_types(facts, on, self._table, self._key)
         if self._hot:
             facts, on = self._hot.scatter(facts, on), [*on, SALT]
         return facts.join(self._table, _matching(on, self._key, where), how).drop(*self._key, SALT)
@@ -92,6 +94,7 @@ def join_children(
     whether another shard matched, and the childless parents come from an anti join on the key.
     ``where`` may therefore narrow down a parent's children, but must leave it at least one.
     """
+    _check_key_types(parents, key, children, key)
     children = children.dropna(subset=list(key))
     hot = HotKeys(children.select(*key))
     if not hot:
@@ -111,6 +114,16 @@ def join_children(
     return matched.unionByName(childless, allowMissingColumns=True)
 
 
+def _check_key_types(
+    left: DataFrame, left_key: Sequence[str], right: DataFrame, right_key: Sequence[str]
+) -> None:
+    """Equal values of different types hash differently, so their salts would never meet."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for a, b in zip(left_key, right_key, strict=False):
+        if left_types[a] != right_types[b]:
+            raise TypeError(f"the join key {a} is {left_types[a]} and {right_types[b]}; cast one")
+
+
 def _set_apart(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """The rows with their key under names that can't be mistaken for the other side's."""
     names = {name: f"_other_{name}" for name in key}

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions import or_zero
+from saldo.operators import union_all
+from saldo.operators.joins import fits_broadcast
+from saldo.scratch import materialize
 
 
 def upsert(
@@ -45,12 +48,18 @@ def upsert(
         change = F.col(source[name])
         return F.when(change.isNull(), F.col(name)).otherwise(change[name]).alias(name)
 
-    return (
-        stored.withColumn("was_stored", F.lit(True))
-        .join(folded, list(key), "full")
-        .select(
-            *[merged(name) if name in source else name for name in stored.columns],
-            or_zero("lines_applied").alias("lines_applied"),
-            F.isnotnull("was_stored").alias("was_stored"),
-        )
+    return _full_join(stored.withColumn("was_stored", F.lit(True)), folded, list(key)).select(
+        *[merged(name) if name in source else name for name in stored.columns],
+        or_zero("lines_applied").alias("lines_applied"),
+        F.isnotnull("was_stored").alias("was_stored"),
     )
+
+
+def _full_join(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """Spark shuffles both sides of a full join; for a few changes, a large table needn't move."""
+    if fits_broadcast(stored) or not fits_broadcast(changes):
+        return stored.join(changes, key, "full")
+    changes = materialize(changes)
+    known = stored.select(*key).join(F.broadcast(changes), key, "left_semi")
+    updated = stored.join(F.broadcast(changes), key, "left")
+    return union_all([updated, changes.join(known, key, "left_anti")])

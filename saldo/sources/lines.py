@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from saldo.functions.delimited import (
     BYTE_ORDER_MARK,
     has_text,
+    header_name,
     separator_of,
     split_fields,
     trimmed_text,
@@ -35,8 +36,7 @@ def read_headers(lines: DataFrame, file: Sequence[str] = DELIVERED_FILE) -> Data
     The names are null if the header is blank or wrongly quoted.
     """
     line, header = F.col("line_text"), F.col("header")
-    fields = split_fields(header, F.col("separator"))
-    names = F.transform(fields, lambda field: F.lower(trimmed_text(field)))
+    names = F.transform(split_fields(header, F.col("separator")), header_name)
     return (
         lines.where("line_no = 1")
         .select(

@@ -140,7 +140,8 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each record that spans several, under its first line's number.
 
     Only the first and the last line of such a record have an odd number of quotes, so a file's odd
-    lines open and close records by turns. All other records stay where they are.
+    lines open and close records by turns. Each group becomes one row, and all other records stay
+    where they are.
     """
     quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
     odd = lines.where(quotes % 2 == 1).select("file_path", "line_no")

@@ -57,6 +57,12 @@ def test_a_table_is_broadcast_by_its_true_size(spark, facts):
         assert "SortMergeJoin" not in plan_of(lookup_join(facts, large.where("key < 9"), ["key"]))
 
 
+@pytest.mark.parametrize("join", [lookup_join, join_children])
+def test_keys_of_different_types_are_refused_at_any_size(facts, table, join):
+    with pytest.raises(TypeError, match="key is bigint and int"):
+        join(facts, table.withColumn("key", table.key.cast("int")), ["key"])
+
+
 def test_a_large_stored_table_is_not_copied(facts, table, no_broadcast):
     stored = materialize(table)
     assert set(lookup_join(facts, stored, ["key"]).inputFiles()) == set(stored.inputFiles())

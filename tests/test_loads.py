@@ -148,6 +148,8 @@ def test_received_files_keep_their_ids_and_newer_ones_get_higher_ids(warehouse,
         intake.receive_files(warehouse, inbox)
         return rows(warehouse.read(DELIVERY_LINES), "file_id", "line_text")
 
+    assert receive() == []
+
     put("c", 100)
     put("a", 200)
     put("b", 200)

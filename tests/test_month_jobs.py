@@ -65,6 +65,11 @@ def test_days_that_were_never_computed_are_an_error_not_zeros(warehouse):
         build_reports(warehouse, [jan(32)])
 
 
+def test_a_period_without_source_balances_opens_with_a_warning(warehouse, caplog):
+    assert DailyMartsRun(warehouse).open_period(Period(jan(2), jan(3))) == 0
+    assert "no balances for this day" in caplog.text
+
+
 def test_a_late_posting_is_carried_into_the_periods_that_follow(spark, warehouse):
     first, second = Period(jan(1), jan(3)), Period(jan(4), jan(5))
     DailyMartsRun(warehouse).build(first)

@@ -11,7 +11,7 @@ from saldo.operators.coverage import date_coverage
 from saldo.operators.diff import changed_cells, changed_rows, compare_counts, pair_rows
 from saldo.operators.keys import DuplicateKeyError, assert_unique, duplicate_rows, keep_last
 from saldo.operators.merge import upsert
-from tests.support import JANUARY, frame, jan, rows
+from tests.support import JANUARY, frame, jan, plan_of, rows, settings
 
 ABC = {"key": "bigint", "a": "int", "b": "int"}
 
@@ -55,6 +55,21 @@ def test_upsert_equals_applying_the_changes_one_by_one(spark):
     assert rows(result) == [(key, *expected[key]) for key in sorted(expected)]
 
 
+def test_a_few_changes_reach_a_large_table_without_a_full_join(spark):
+    stored = spark.range(200_000).selectExpr("id AS key", "1 AS a", "1 AS b")
+    changes = frame(spark, {"key": "bigint", "a": "int", "line": "int"}, [(5, None, 1), (-1, 2, 2)])
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        result = upsert(stored, changes, ["key"], ["line"])
+        assert "FullOuter" not in plan_of(result)
+
+    assert result.where("was_stored AND a = 1").count() == 199_999
+    assert rows(result.where("lines_applied > 0")) == [
+        (-1, 2, None, 1, False),
+        (5, None, 1, 1, True),
+    ]
+
+
 def test_differences_treat_null_as_a_value(spark):
     old = frame(spark, ABC, [(None, 1, None), (1, 1, 1), (2, 1, 1)])
     new = frame(spark, ABC, [(None, 1, None), (1, 1, None), (3, 2, None), (4, None, None)])
