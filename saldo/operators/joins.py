@@ -14,9 +14,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions import all_of
+from saldo.functions import all_of, or_zero
 from saldo.operators.skew import SALT, HotKeys
-from saldo.scratch import materialize
+from saldo.scratch import materialize_with
+
+_VALUE_BYTES = 8
+_VARYING_TYPES = ("string", "binary", "array", "map", "struct")
+# The limit is on compressed size. Repetitive rows may unpack to this many times as much, no more.
+_MOST_COMPRESSION = 10
 
 
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
@@ -26,17 +31,7 @@ def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
     filters keep every row. It overlooks ``explode``; ``growth`` says how many rows each row can
     have become.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _optimized_plan(rows).stats().sizeInBytes() * growth <= limit
-
-
-def _is_computed(rows: DataFrame) -> bool:
-    """Whether the rows are more than a table as it is stored."""
-    return _optimized_plan(rows).children().nonEmpty()
-
-
-def _optimized_plan(rows: DataFrame) -> Any:
-    return rows._jdf.queryExecution().optimizedPlan()
+    return _optimized_plan(rows).stats().sizeInBytes() * growth <= _broadcast_limit(rows)
 
 
 class Lookup:
@@ -49,18 +44,11 @@ class Lookup:
     def __init__(
         self, table: DataFrame, key: Sequence[str], probes: DataFrame | None, growth: int = 1
     ) -> None:
-        self._hot = None
-        is_small = fits_broadcast(table, growth)
-        if not is_small and _is_computed(table):
-            # Once written, the table has a true size, and no join has to compute it again.
-            table = materialize(table)
-            is_small = fits_broadcast(table)
-        if is_small:
-            table = F.broadcast(table)
-        elif probes is not None:
-            self._hot = HotKeys(probes)
+        table, is_small = _sized(table, growth)
+        self._hot = None if is_small or probes is None else HotKeys(probes)
         if self._hot:
             table, key = self._hot.replicate(table, key), [*key, SALT]
+        table = F.broadcast(table) if is_small else table.hint("merge")
         self._table, self._key = _set_apart(table, key)
 
     def join(
@@ -114,6 +102,31 @@ def join_children(
     return matched.unionByName(childless, allowMissingColumns=True)
 
 
+def _sized(table: DataFrame, growth: int) -> tuple[DataFrame, bool]:
+    """The table, and whether it may be broadcast.
+
+    One that looks too large is written down, unless it is just a stored table. That gives its true
+    size, both in files and unpacked, and no join has to compute it again.
+    """
+    if fits_broadcast(table, growth):
+        return table, True
+    if _optimized_plan(table).children().isEmpty():
+        return table, False
+    varying = [F.col(c).cast("string") for c, t in table.dtypes if t.startswith(_VARYING_TYPES)]
+    row_bytes = F.octet_length(F.concat_ws("", *varying)) + _VALUE_BYTES * len(table.columns)
+    table, unpacked = materialize_with(table, size=or_zero(F.sum(row_bytes)))
+    fits_unpacked = unpacked["size"] <= _MOST_COMPRESSION * _broadcast_limit(table)
+    return table, fits_unpacked and fits_broadcast(table)
+
+
+def _optimized_plan(rows: DataFrame) -> Any:
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _check_key_types(
     left: DataFrame, left_key: Sequence[str], right: DataFrame, right_key: Sequence[str]
 ) -> None:

@@ -94,7 +94,8 @@ class DayBlocks:
     ) -> DataFrame:
         """Key, ``block``, ``days`` and columns of each version, less the days of later versions.
 
-        A key's masks are disjoint, so it has at most one row per day of a block.
+        A key must have one version per start day at most, so the calendar bounds its window. Its
+        masks come out disjoint, which leaves it at most one row per day of a block.
         """
         later = (
             Window.partitionBy(validity.key, "block")

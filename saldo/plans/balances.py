@@ -22,7 +22,6 @@ from saldo.functions import any_of, or_zero
 from saldo.functions.accounts import is_active, is_ruble, ledger_account, signed_movement
 from saldo.functions.money import MONEY, in_rubles, money_sum, total_sum
 from saldo.operators import union_all
-from saldo.operators.joins import Lookup
 from saldo.operators.validity import DayBlocks
 from saldo.periods import Period
 from saldo.plans.turnover import ACCOUNT_VERSIONS, with_day_rate
@@ -183,9 +182,12 @@ def _events(
         "true AS is_opening",
     )
     starts = stretches.selectExpr("account_rk", "first_day AS day", "true AS is_start")
-    events = union_all([moved, opened, starts]).repartition("account_rk")
-    on_its_day = F.expr("day BETWEEN first_day AND last_day")
-    return Lookup(stretches, ["account_rk"], None).join(events, ["account_rk"], where=on_its_day)
+    on_its_day = F.expr("account_rk = owner AND day BETWEEN first_day AND last_day")
+    return (
+        union_all([moved, opened, starts])
+        .repartition("account_rk")
+        .join(stretches.withColumnRenamed("account_rk", "owner"), on_its_day, "left")
+    )
 
 
 def _movement(balance: str) -> Column:

@@ -151,6 +151,7 @@ def _classified_accounts(accounts: DataFrame, period: Period) -> DataFrame:
     """Each account once for every way that its versions in the period classify it.
 
     The rows are partitioned by account, which whatever follows can use without another shuffle.
+    An account has one version per start day, so none can be hot.
     """
     characteristic = F.col("char_type").alias("characteristic")
     return (

@@ -67,6 +67,9 @@ def test_jobs_run_on_tables_adopted_from_a_source(saldo, warehouse, awkward_tabl
         ["restate-postings", "2018-01-01", "2018-02-01T00:00"],
         ["dedup-clients"],
         ["refresh-loans"],
+        ["preview-reload"],
+        ["compact", "dm_client"],
+        ["superseded", "dm_client"],
         ["stream", "clients", awkward_tables],
         ["show", "live_client"],
         ["audit"],
@@ -74,7 +77,9 @@ def test_jobs_run_on_tables_adopted_from_a_source(saldo, warehouse, awkward_tabl
 
     assert [saldo(*command) for command in commands] == [0] * len(commands)
 
-    assert "rows_seen" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "rows_seen" in shown
+    assert shown.count("dm_client/write_id=") == 1
     assert set(rows(warehouse.audit.read(), "status")) == {("COMPLETED",)}
     assert set(rows(warehouse.read(BALANCE_MART), "on_date")) == {(jan(0),), (jan(1),)}
 

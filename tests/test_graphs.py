@@ -10,6 +10,7 @@ from saldo.operators.graph import connected_components, page_rank
 from saldo.operators.similarity import pairs_within_one_edit
 from saldo.plans.networks import flow_ranks, unregistered_funds
 from saldo.schemas import ACCOUNTS, POSTINGS
+from saldo.scratch import materialize_with
 from tests.support import account, frame, jan, posting, rows
 
 EDGES = {"src": "bigint", "dst": "bigint"}
@@ -44,7 +45,22 @@ def test_flow_ranks_equal_a_loop(spark, links):
     assert ranks == pytest.approx(ranks_by_loop(links, 20), rel=1e-12)
 
 
-def test_page_rank_is_the_same_without_broadcasts(spark, links, no_broadcast):
+@pytest.fixture(params=["steady", "losing executors"])
+def cluster(request, spark, monkeypatch):
+    """Imitates lost executors by forgetting all shuffle output and cached rows before each step."""
+    env = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def step_after_a_loss(step, **metrics):
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            env.blockManager().removeRdd(rdd_id)
+        return materialize_with(step, **metrics)
+
+    if request.param != "steady":
+        monkeypatch.setattr("saldo.operators.graph.materialize_with", step_after_a_loss)
+
+
+def test_page_rank_is_the_same_without_broadcasts(spark, links, no_broadcast, cluster):
     weighted = frame(spark, EDGES, links).groupBy("src", "dst").count().toDF(*EDGES, "weight")
     assert dict(page_rank(weighted, 3).collect()) == pytest.approx(ranks_by_loop(links, 3))
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from saldo.operators.joins import join_children, lookup_join
+from saldo.operators.joins import fits_broadcast, join_children, lookup_join
 from saldo.operators.running import with_running_total
 from saldo.operators.skew import SALT, HotKeys
 from saldo.scratch import materialize
@@ -57,6 +57,13 @@ def test_a_table_is_broadcast_by_its_true_size(spark, facts):
         assert "SortMergeJoin" not in plan_of(lookup_join(facts, large.where("key < 9"), ["key"]))
 
 
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark, facts):
+    repetitive = spark.range(10**6).where("id < 2000").selectExpr("id AS key", "space(5000)")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert fits_broadcast(materialize(repetitive))
+        assert "SortMergeJoin" in plan_of(lookup_join(facts, repetitive, ["key"]))
+
+
 @pytest.mark.parametrize("join", [lookup_join, join_children])
 def test_keys_of_different_types_are_refused_at_any_size(facts, table, join):
     with pytest.raises(TypeError, match="key is bigint and int"):

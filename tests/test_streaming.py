@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from saldo.queries.sql import definition
-from saldo.schemas import ACCOUNTS, DAILY_SUMS, DELIVERY_LINES, POSTINGS, SOURCE_BALANCES
+from saldo.schemas import ACCOUNTS, CLIENTS, DAILY_SUMS, DELIVERY_LINES, POSTINGS, SOURCE_BALANCES
 from saldo.sources.tables import stream_table, table_path
 from saldo.sources.warehouse import Warehouse, read_table
 from saldo.streaming.alerts import BreakAlerts
@@ -70,6 +70,23 @@ def test_restarts_neither_lose_nor_double_rows(interrupted_streams, awkward_tabl
     assert bag(interrupted_streams[name].result()) == bag(expected)
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, warehouse, tmp_path):
+    def arrive(*clients):
+        frame(spark, CLIENTS, clients).write.mode("append").parquet(table_path(tmp_path, CLIENTS))
+
+    live = LiveClients(warehouse)
+    arrive((1, jan(1), None, "open"))
+    stream = live.follow(tmp_path, every="200 milliseconds")
+    try:
+        stream.processAllAvailable()
+        arrive((1, jan(1), jan(9), "arrives later but ends sooner"))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+    assert rows(live.read(), "client_name", "rows_seen") == [("open", 2)]
+
+
 def test_a_late_row_changes_and_then_withdraws_an_alert(spark, warehouse):
     alerts = BreakAlerts(warehouse)
     steps = [
