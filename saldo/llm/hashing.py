@@ -1,0 +1,12 @@
+"""Hashing whole arrays of 64-bit values."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned values scrambled one to one, by the output function of SplitMix64."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
