@@ -25,13 +25,15 @@ _MOST_COMPRESSION = 10
 
 
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
-    """Whether the optimizer's estimate of the rows' size is within the broadcast limit.
+    """Whether the rows are within the broadcast limit, both in their files and unpacked.
 
-    As for Spark's own broadcasts, the estimate starts from the size of the files and assumes that
+    As for Spark's own broadcasts, the first size is the optimizer's estimate, which assumes that
     filters keep every row. It overlooks ``explode``; ``growth`` says how many rows each row can
-    have become.
+    have become. Only rows that pass this are read to measure the second size.
     """
-    return _optimized_plan(rows).stats().sizeInBytes() * growth <= _broadcast_limit(rows)
+    if not _looks_small(rows, growth):
+        return False
+    return _fits_unpacked(rows, rows.agg(_unpacked_size(rows)).collect()[0][0])
 
 
 class Lookup:
@@ -108,15 +110,24 @@ def _sized(table: DataFrame, growth: int) -> tuple[DataFrame, bool]:
     One that looks too large is written down, unless it is just a stored table. That gives its true
     size, both in files and unpacked, and no join has to compute it again.
     """
-    if fits_broadcast(table, growth):
-        return table, True
-    if _optimized_plan(table).children().isEmpty():
-        return table, False
-    varying = [F.col(c).cast("string") for c, t in table.dtypes if t.startswith(_VARYING_TYPES)]
-    row_bytes = F.octet_length(F.concat_ws("", *varying)) + _VALUE_BYTES * len(table.columns)
-    table, unpacked = materialize_with(table, size=or_zero(F.sum(row_bytes)))
-    fits_unpacked = unpacked["size"] <= _MOST_COMPRESSION * _broadcast_limit(table)
-    return table, fits_unpacked and fits_broadcast(table)
+    if _looks_small(table, growth) or _optimized_plan(table).children().isEmpty():
+        return table, fits_broadcast(table, growth)
+    table, unpacked = materialize_with(table, size=_unpacked_size(table))
+    return table, _looks_small(table) and _fits_unpacked(table, unpacked["size"])
+
+
+def _looks_small(rows: DataFrame, growth: int = 1) -> bool:
+    return _optimized_plan(rows).stats().sizeInBytes() * growth <= _broadcast_limit(rows)
+
+
+def _unpacked_size(rows: DataFrame) -> Column:
+    varying = [F.col(c).cast("string") for c, t in rows.dtypes if t.startswith(_VARYING_TYPES)]
+    row_bytes = F.octet_length(F.concat_ws("", *varying)) + _VALUE_BYTES * len(rows.columns)
+    return or_zero(F.sum(row_bytes))
+
+
+def _fits_unpacked(rows: DataFrame, size: int) -> bool:
+    return size <= _MOST_COMPRESSION * _broadcast_limit(rows)
 
 
 def _optimized_plan(rows: DataFrame) -> Any:

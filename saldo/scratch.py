@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -29,9 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    one_machine = context.master.startswith("local")
     if folder:
+        if folder.startswith("file:") and not one_machine:
+            warnings.warn(f"{folder} must be mounted on every executor's machine", stacklevel=1)
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not one_machine:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return _temporary_folder()
 
@@ -46,11 +50,20 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
+    return _new_folder(spark, _scope.get())
+
+
+def application_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one that outlasts any ``scratch_scope``."""
+    return _new_folder(spark, None)
+
+
+def _new_folder(spark: SparkSession, scope: ExitStack | None) -> str:
     folder = f"{shared_folder(spark)}/saldo-{uuid.uuid4().hex}"
     made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     file_system = made_here.getFileSystem(spark._jsc.hadoopConfiguration())
     file_system.mkdirs(made_here)
-    if scope := _scope.get():
+    if scope:
         scope.callback(file_system.delete, made_here, True)
     else:
         file_system.deleteOnExit(made_here)

@@ -122,4 +122,4 @@ class AuditLog:
 
     def _save(self, run: Run, event: str) -> None:
         path = f"{self._folder}/{run.run_id}-{event}.json"
-        self._storage.create_text(path, json.dumps(asdict(run), default=str))
+        self._storage.create(path, json.dumps(asdict(run), default=str))

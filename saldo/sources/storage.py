@@ -49,12 +49,12 @@ class Storage:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: str | bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft = self._path(f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):

@@ -221,7 +221,7 @@ class Warehouse:
         manifest.table = asdict(table)
         manifest.marks.update(marks or {})
         path = self._manifest_path(table, manifest.version)
-        self._storage.create_text(path, json.dumps(asdict(manifest), indent=1))
+        self._storage.create(path, json.dumps(asdict(manifest), indent=1))
 
     def _read(
         self, table: Table, writes: Mapping[str, list[str]], source: str | None = None
