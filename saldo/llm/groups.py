@@ -20,18 +20,13 @@ class Forest:
     def link(self, left: np.ndarray, right: np.ndarray) -> None:
         """Join the trees of each pair of rows."""
         while len(left):
-            left, right = self._roots(left), self._roots(right)
+            left, right = self.roots(left), self.roots(right)
             apart = left != right
             left, right = np.minimum(left, right)[apart], np.maximum(left, right)[apart]
             np.minimum.at(self._parent, right, left)
 
-    def edges(self) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that aren't roots, and their roots."""
-        rows = np.arange(len(self._parent))
-        roots = self._roots(rows)
-        return rows[rows != roots], roots[rows != roots]
-
-    def _roots(self, rows: np.ndarray) -> np.ndarray:
+    def roots(self, rows: np.ndarray) -> np.ndarray:
+        """The row that stands for the tree of each of these."""
         while True:
             above = self._parent[self._parent[rows]]
             if np.array_equal(above, self._parent[rows]):

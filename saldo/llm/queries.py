@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm import exact_dedup, packing, simhash
+from saldo.llm import chat, embedding_dedup, exact_dedup, licenses, packing, simhash, style_tree
 from saldo.llm.bpe import BpeColumns, id_bytes, token_count, tokenizer_file
 from saldo.llm.language import LanguageIdentifier
+from saldo.llm.toxicity import THRESHOLD, ToxicityClassifier
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -42,6 +43,12 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return exact_dedup.deduplicate(read(spark, tables, "documents"))
 
 
+def license_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the known licence that it is, and those that its lines declare."""
+    found = licenses.scan_licenses(read(spark, tables, "documents"))
+    return found.withColumn("notices", F.array_join("notices", " "))
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in windows that mirror the corpus's mix of sources."""
     return pack_documents(read(spark, tables, "documents"))
@@ -69,6 +76,18 @@ def bpe_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = No
     )
 
 
+def chat_perspectives(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation once for each participant, who is cast as the assistant."""
+    examples = chat.rotate_perspectives(read(spark, tables, "conversations"))
+    return examples.withColumn("trained_chars", chat.trained_chars())
+
+
+def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Every web page's article, without its site's template."""
+    articles = style_tree.extract_main_text(read(spark, tables, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's SimHash in hexadecimal and its group of near copies."""
     documents = read(spark, tables, "documents")
@@ -76,6 +95,26 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity, by a classifier that never saw the held-out third."""
+    documents = read(spark, tables, "documents")
+    held_out, score = toxicity_score(documents, read(spark, tables, "labels"))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def toxicity_score(documents: DataFrame, labels: DataFrame) -> tuple[Column, Column]:
+    """Which documents are held out, and the score of a classifier trained on the others."""
+    held_out = in_fold(1, folds=3)
+    classifier = ToxicityClassifier.train(documents.where(~held_out), labels)
+    return held_out, classifier.score(documents.sparkSession, "text")
+
+
+def embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector with its number of near copies and the one that stays for its group."""
+    return embedding_dedup.near_duplicates(read(spark, tables, "embeddings"))
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's predicted language, by models that never saw the held-out quarter."""
     documents = read(spark, tables, "documents")

@@ -142,5 +142,5 @@ def _link_buckets(nodes: np.ndarray, starts: np.ndarray, radius: int) -> pa.Reco
         rows = rows[rows + distance < bucket_end[rows]]
         near = rows[np.bitwise_count(bits[rows] ^ bits[rows + distance]) <= radius]
         forest.link(index[near], index[near + distance])
-    src, dst = forest.edges()
-    return pa.record_batch({"src": distinct[src], "dst": distinct[dst]})
+    roots = distinct[forest.roots(np.arange(len(distinct)))]
+    return pa.record_batch({"src": distinct, "dst": roots}).filter(distinct != roots)
