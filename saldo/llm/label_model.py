@@ -51,9 +51,10 @@ class LabelModel:
 
     @classmethod
     def _most_likely(cls, votes: np.ndarray, weights: np.ndarray) -> LabelModel:
-        outcome = np.stack([~votes, votes], axis=2).astype(float)
+        says, size = np.c_[~votes, votes].astype(float), votes.shape[1]
         # together[label, a, b, i, j] counts the texts on which voter a says i and voter b says j.
-        together = np.einsum("yt,tai,tbj->yabij", weights, outcome, outcome, optimize=True)
+        together = np.array([says.T * own @ says for own in weights])
+        together = together.reshape(2, 2, size, 2, size).transpose(0, 2, 4, 1, 3)
         parents = _dependence_forest(together, weights.sum())
         voters = np.arange(len(parents))
         seen = together[:, parents, voters].transpose(1, 0, 2, 3)

@@ -1,10 +1,12 @@
 """Finding words, stems and phrases in texts, and learning which of them go with a label.
 
-A term is written as it stands in ``spaced_words``: " idiot " is a word, " idiot" a stem.
+A term is written as it stands in ``spaced_words``: " idiot " is a word, and " idiot" is a stem that
+stands for all longer words that begin so.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldo.functions import or_zero
 from saldo.llm.tasks import text_function
 
 _STEM_LENGTHS = range(3, 9)
@@ -22,11 +25,15 @@ _LONGEST_WORD = 40
 # A term's strength is the root of its count per this many words; shorter texts count as longer.
 _PER_WORDS = 200
 _EXTRA_WORDS = 50
+# The log-likelihood ratio below which a term's share of positive texts is put down to chance.
+_LEAST_EVIDENCE = 7.0
+
+_FOUND = "array<struct<term: long, strength: double>>"
 
 
 @dataclass(frozen=True)
 class Occurrences:
-    """A sparse table of how strongly each term shows in each text."""
+    """How strongly terms show in texts. A stem has an entry for each different word."""
 
     text: np.ndarray
     term: np.ndarray
@@ -41,12 +48,16 @@ class TermFinder:
 
     def find(self, spaced: Sequence[str]) -> Occurrences:
         """The terms in texts that are already ``spaced_words``."""
-        size = max(len(self.terms), 1)
-        texts = enumerate(spaced if self.terms else [])
-        hits = (n * size + term for n, text in texts for _, term in self._automaton.iter(text))
-        cells, counts = np.unique(np.fromiter(hits, np.int64), return_counts=True)
-        words = np.array([text.count(" ") for text in spaced], np.int64)[cells // size]
-        return Occurrences(*np.divmod(cells, size), np.sqrt(counts * _PER_WORDS / (words + _EXTRA_WORDS)))
+        hits = Counter(
+            (n, term, text[last : text.index(" ", last)])
+            for n, text in enumerate(spaced if self.terms else [])
+            for last, term in self._automaton.iter(text)
+            if not text.startswith(" ", last + 1)
+        )
+        text, term = np.array([hit[:2] for hit in hits], np.int64).reshape(-1, 2).T
+        words = np.array([own.count(" ") + _EXTRA_WORDS for own in spaced], np.int64)
+        counts = np.fromiter(hits.values(), float)
+        return Occurrences(text, term, np.sqrt(counts * _PER_WORDS / words[text]))
 
     def collect(self, sample: DataFrame) -> tuple[pa.Table, Occurrences]:
         """A bounded sample without its ``words``, in the order of ``digest``, and their terms."""
@@ -57,8 +68,8 @@ class TermFinder:
             cells = pa.record_batch({"term": found.term, "strength": found.strength})
             return pa.ListArray.from_arrays(bounds, cells.to_struct_array())
 
-        in_words = text_function(sample.sparkSession, find, "array<struct<term: long, strength: double>>")
-        rows = sample.withColumn("words", in_words("words")).toArrow().sort_by("digest")
+        found = text_function(sample.sparkSession, find, _FOUND)("words")
+        rows = sample.withColumn("words", found).toArrow().sort_by("digest")
         lists = rows["words"].combine_chunks()
         columns = lists.value_parent_indices(), *lists.flatten().flatten()
         return rows.drop_columns("words"), Occurrences(*(column.to_numpy() for column in columns))
@@ -78,26 +89,33 @@ def candidate_terms(sample: DataFrame, most: int, min_precision: float) -> list[
     ``sample`` has each text's ``words``, its probability of being ``positive`` and its ``weight``.
     A text gives a term one count for each different word that has it, and less if it is long.
     """
-    words = F.split(F.trim("words"), " ")
-    word, positive = F.col("word"), F.col("positive")
-    count = F.least(F.lit(1.0), F.sqrt(_PER_WORDS / (F.size("all") + _EXTRA_WORDS)))
-    stems = [F.when(F.length(word) >= n, F.left(word, F.lit(n))) for n in _STEM_LENGTHS]
-    support, precision = F.col("support"), F.col("precision")
-    return [
-        f" {row.term}"
-        for row in sample.withColumn("all", words)
-        .select("positive", "weight", count.alias("count"), F.array_distinct("all").alias("distinct"))
-        .select("positive", "weight", "count", F.explode("distinct").alias("word"))
+    word, words, positive = F.col("word"), F.col("words"), F.col("positive")
+    count = F.least(F.lit(1.0), F.sqrt(_PER_WORDS / (F.size(words) + _EXTRA_WORDS)))
+    stems = [F.when(F.length(word) > n, F.left(word, F.lit(n))) for n in _STEM_LENGTHS]
+    terms = (
+        sample.withColumn("words", F.split(F.trim(words), " "))
+        .withColumns({"count": count, "words": F.array_distinct(words)})
+        .withColumn("word", F.explode(words))
         .where(F.length(word).between(1, _LONGEST_WORD))
         .withColumn("term", F.explode(F.array(F.concat(word, F.lit(" ")), *stems)))
         .where("term IS NOT NULL")
         .groupBy("term")
         .agg(
-            F.round(F.sum(positive * F.col("count")), 6).alias("support"),
-            F.round(F.expr("sum(positive * count * weight) / sum(count * weight)"), 6).alias("precision"),
+            F.expr("sum(count * positive) AS pro"),
+            F.expr("sum(count * (1 - positive)) AS contra"),
+            F.expr("sum(count * weight * positive) / sum(count * weight) AS precision"),
         )
-        .where((support > 1) & (precision >= min_precision))
-        .orderBy(F.desc(support * precision**2), F.length("term").desc(), "term")
+    )
+    usual = sample.agg((or_zero(F.sum(positive)) + 1) / (F.count("*") + 2)).first()[0]
+    pro, contra = F.col("pro"), F.col("contra")
+    evidence = sum(
+        or_zero(seen * F.log(seen / (pro + contra) / expected))
+        for seen, expected in ((pro, usual), (contra, 1 - usual))
+    )
+    best = (
+        terms.where((evidence >= _LEAST_EVIDENCE) & (pro > usual * (pro + contra)))
+        .where(F.round("precision", 6) >= min_precision)
+        .orderBy(F.round(evidence, 6).desc(), F.length("term").desc(), "term")
         .limit(most)
-        .collect()
-    ]
+    )
+    return [f" {row.term}" for row in best.collect()]

@@ -27,13 +27,12 @@ from saldo.scratch import materialize, materialize_with
 
 THRESHOLD = 0.7
 
-_MINED_LEXICONS = 10
-_MINED_PRECISION = 0.8
+_MINED_PRECISION = 0.6
 _FEATURE_PRECISION = 0.5
 # A term is mined if it shows in so many toxic texts that fewer than so many terms explain already.
 _NEW_TEXTS, _EXPLAINED_BY = 3, 3
 
-_RIDGE, _LASSO = 0.3, 0.3
+_RIDGE, _LASSO = 1.0, 1.0
 _SHARED_RIDGE = 0.01
 _STEPS = 1000
 
@@ -123,7 +122,7 @@ def _sample(texts: DataFrame, labelled: DataFrame, per_class: int) -> DataFrame:
 
 
 def _mined_lexicons(sample: DataFrame, most_terms: int) -> dict[str, list[str]]:
-    """Precise terms that together explain the toxic texts, dealt out to several voters.
+    """Precise words, and stems, that together explain the toxic texts.
 
     Counting only the texts that are yet to be explained keeps out the other words of a toxic text
     that has many near copies.
@@ -139,7 +138,8 @@ def _mined_lexicons(sample: DataFrame, most_terms: int) -> dict[str, list[str]]:
         if np.count_nonzero(wanted[texts] > 0) >= _NEW_TEXTS and not overlaps:
             mined.append(term)
             wanted[texts] -= 1
-    return {f"mined_{n}": mined[n::_MINED_LEXICONS] for n in range(min(len(mined), _MINED_LEXICONS))}
+    words = [term for term in mined if term.endswith(" ")]
+    return {"mined_words": words, "mined_stems": [term for term in mined if term not in words]}
 
 
 def _posterior_labels(votes: DataFrame, voters: Voters) -> tuple[LabelModel, DataFrame]:

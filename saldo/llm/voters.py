@@ -32,13 +32,15 @@ PATTERNS = {
     "disguised_insults": r"(?i)\b(?:[1!]d[i1!][o0]t|id[1!][o0]t|idi0t|m0r[o0]n|stup[1!]d|l0ser)",
     "expulsion": r"(?i)\b(?:go back (?:to )?where you came from|people like you (?:should|deserve))",
 }
+# Voters on all lexicons together: the different words, and the total strength, at which they fire.
+_ACCUMULATIONS = {"two_words": (2, 0.0), "three_words": (3, 0.0), "dense": (1, 1.5), "denser": (2, 2.2)}
 
 
 class Voters:
-    """Lexicons of terms and regular expressions, each under its name, voting as one bit each."""
+    """Lexicons of terms, regular expressions and accumulations of terms, voting as one bit each."""
 
     def __init__(self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str]) -> None:
-        self.names = (*lexicons, *patterns)
+        self.names = (*lexicons, *patterns, *_ACCUMULATIONS)
         if len(self.names) > MOST_VOTERS:
             raise ValueError(f"there may be {MOST_VOTERS} voters at most; unite some lexicons")
         self._patterns = dict(enumerate(patterns.values(), len(lexicons)))
@@ -55,6 +57,11 @@ class Voters:
         written = pa.array(texts, pa.string())
         for voter, pattern in self._patterns.items():
             votes[np.asarray(pc.match_substring_regex(written, pattern))] |= 1 << voter
+        words = np.bincount(found.text, minlength=len(texts))
+        strength = np.bincount(found.text, found.strength, len(texts))
+        for name, (least_words, least_strength) in _ACCUMULATIONS.items():
+            fires = (words >= least_words) & (strength >= least_strength)
+            votes[fires] |= 1 << self.names.index(name)
         return pa.array(votes)
 
     def unpacked(self, votes: np.ndarray) -> np.ndarray:
@@ -65,5 +72,6 @@ class Voters:
 def lexicon_terms(entries: str) -> list[str]:
     """The terms of a comma-separated list of words and phrases."""
     listed = [entry.strip() for entry in entries.split(",")]
-    terms = zip(listed, spaced_words(listed), strict=True)
-    return [term[:-1] if entry.endswith("*") else term for entry, term in terms if term.strip()]
+    whole = dict(zip(listed, spaced_words(listed), strict=True))
+    stems = [term[:-1] for entry, term in whole.items() if entry.endswith("*")]
+    return [term for term in (*whole.values(), *stems) if term.strip()]
