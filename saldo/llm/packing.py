@@ -1,13 +1,14 @@
 """Packing tokenised documents into windows that each hold the wanted mixture of sources.
 
-Every source has a queue of its documents in the order of their ids. In each round of a deficit
+Every source has a queue of its documents in the order of the input. In each round of a deficit
 round-robin, a queue is credited with its share of one window, hands out as many whole tokens as its
 credit allows and carries the rest into the next round. A queue that runs dry passes its share to
 the others. The tokens, in the order handed out, are cut into windows.
 
 After any round, what a queue has handed out is its total credit rounded down. That is known without
 playing the rounds before, so every task places its own documents, with just the deficits that one
-sequential pass would have carried to them.
+sequential pass would have carried to them. All it needs to be told is how many tokens of each source
+the partitions before it hold, so token ids aren't shuffled while that table can be broadcast.
 """
 
 from __future__ import annotations
@@ -19,18 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldo.functions import or_zero
 from saldo.llm.bpe import ID_BYTES, id_bytes, token_count
 from saldo.llm.tasks import map_batches, text_slices
+from saldo.operators.joins import lookup_join
 from saldo.operators.running import with_running_total
 from saldo.scratch import materialize
 from saldo.session import small_table
 
 WINDOW = 2048
 
-_PIECES = (
-    "doc_id long, source string, doc_tokens long, "
-    "start long, length long, sequence_id long, offset long, ids binary"
-)
+_DOCUMENT = "doc_id long, source string, doc_tokens long"
+_LINED_UP = f"{_DOCUMENT}, ids binary, stretch long, ahead_in_stretch long"
+_PIECES = f"{_DOCUMENT}, start long, length long, sequence_id long, offset long, ids binary"
 
 
 def pack_mixture(
@@ -43,48 +45,47 @@ def pack_mixture(
 
     A piece has ``length`` ids from ``start`` in its document of ``doc_tokens``, and lies at
     ``offset`` in window ``sequence_id``. Every id lies in exactly one piece, and every window but
-    the last is full. The result doesn't depend on how the input is partitioned.
+    the last is full. To fix or mix the order within the queues, sort the input.
 
     ``shares`` gives sources their part of a window. The other sources divide what is left of 1 by
     their sizes, so by default all queues run dry together. The ``own_queues`` largest of those get
     a queue each and the rest, too small for more than a few tokens a window, stand in a common one.
 
-    A null source is a source like any other. Null ids come last in their queue, repeated rows are
+    A null source is a source like any other. Repeated rows and those with a null ``doc_id`` are
     each packed, and a document without token ids has no piece. A long document spans as many
     windows as it needs. Other columns are ignored, and no documents give no pieces.
     """
     shares = dict(shares or {})
     if any(share <= 0 for share in shares.values()):
         raise ValueError("shares must be positive; filter out the sources that you don't want")
-    stored = materialize(
-        documents.select(
-            F.col("doc_id").cast("long"),
-            F.col("source").cast("string"),
-            F.monotonically_increasing_id().alias("row"),
-            F.coalesce(token_count("ids"), F.lit(0)).alias("doc_tokens"),
-            "ids",
-        )
-    ).where("doc_tokens > 0")
-    sources, sizes, weights = _queues(stored, shares, own_queues)
+    spark = documents.sparkSession
+    sized = documents.select(
+        F.col("doc_id").cast("long"),
+        F.col("source").cast("string"),
+        or_zero(token_count("ids")).alias("doc_tokens"),
+        "ids",
+        F.monotonically_increasing_id().alias("row"),
+    )
+    stored = materialize(map_batches(sized, _line_up, _LINED_UP)).where("doc_tokens > 0")
+    stretches = materialize(stored.groupBy("stretch", "source").agg(F.sum("doc_tokens").alias("size")))
+    sources, sizes, weights = _queues(stretches, shares, own_queues)
     if not sizes:
-        return documents.sparkSession.createDataFrame([], _PIECES)
+        return spark.createDataFrame([], _PIECES)
     schedule = DeficitSchedule(sizes, weights, window)
 
-    columns = {"queue": "int", "own_source": "string"}
-    own = F.broadcast(small_table(documents.sparkSession, list(enumerate(sources)), columns))
-    queued = stored.join(own, F.col("source").eqNullSafe(F.col("own_source")), "left").select(
-        F.coalesce("queue", F.lit(len(sources))).alias("queue"), "doc_id", "row", "doc_tokens"
-    )
-    places = with_running_total(queued, "queue", ["doc_id", "row"], F.col("doc_tokens")).selectExpr(
-        "row", "queue", "running_total - doc_tokens AS ahead"
-    )
+    own = small_table(spark, list(enumerate(sources)), {"queue": "int", "own_source": "string"})
+    queued = stretches.join(F.broadcast(own), F.expr("source <=> own_source"), "left")
+    places = with_running_total(
+        queued.fillna({"queue": len(sources)}), "queue", ["stretch"], F.col("size")
+    ).selectExpr("stretch", "queue", "running_total - size AS ahead_of_stretch")
+    placed = lookup_join(stored, materialize(places), ["stretch"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, ids in text_slices(batch["ids"]):
                 yield _pieces(batch[rows], b"".join(ids), schedule)
 
-    return map_batches(stored.join(places.hint("shuffle_hash"), "row"), cut, _PIECES)
+    return map_batches(placed, cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -142,23 +143,37 @@ class DeficitSchedule:
         return sum(self.handed_out(other, round_ + (other < queue)) for other in everyone)
 
 
+def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's documents of one source are a stretch of a queue, named by its first row."""
+    so_far: dict[str | None, tuple[int, int]] = {}
+    for batch in batches:
+        places = []
+        for source, size, row in zip(*batch.select(["source", "doc_tokens", "row"]).to_pydict().values()):
+            stretch, ahead = so_far.get(source, (row, 0))
+            so_far[source] = stretch, ahead + size
+            places.append((stretch, ahead))
+        stretches, aheads = zip(*places)
+        lined_up = batch.drop_columns("row").append_column("stretch", pa.array(stretches))
+        yield lined_up.append_column("ahead_in_stretch", pa.array(aheads))
+
+
 def _queues(
-    stored: DataFrame, shares: dict[str | None, float], own_queues: int
+    stretches: DataFrame, shares: dict[str | None, float], own_queues: int
 ) -> tuple[list[str | None], list[int], list[float]]:
     """The sources with their own queue, and all queues' sizes and weights; a common one is last."""
     source = F.col("source")
     is_named = F.coalesce(source.isin(list(shares.keys() - {None})), F.lit(False))
     is_named |= source.isNull() & F.lit(None in shares)
     largest = (
-        stored.groupBy("source")
-        .agg(F.sum("doc_tokens").alias("size"))
+        stretches.groupBy("source")
+        .agg(F.sum("size").alias("size"))
         .orderBy(is_named.desc(), F.desc("size"), "source")
         .limit(len(shares) + own_queues)
         .collect()
     )
     sources, sizes = [row.source for row in largest], [row["size"] for row in largest]
     if len(largest) == len(shares) + own_queues:
-        if rest := stored.agg(F.sum("doc_tokens")).first()[0] - sum(sizes):
+        if rest := stretches.agg(F.sum("size")).first()[0] - sum(sizes):
             sizes.append(rest)
     weights = [shares[name] for name in sources if name in shares]
     left, unnamed = 1 - sum(shares.values()), sizes[len(weights) :]
@@ -168,7 +183,8 @@ def _queues(
 
 
 def _pieces(documents: pa.RecordBatch, ids: bytes, schedule: DeficitSchedule) -> pa.RecordBatch:
-    queue, ahead, size = (documents[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
+    queue, size = documents["queue"].to_numpy(), documents["doc_tokens"].to_numpy()
+    ahead = documents["ahead_of_stretch"].to_numpy() + documents["ahead_in_stretch"].to_numpy()
 
     # First one run per document and round, then one piece per run and window.
     document, round_ = _ranges(*(schedule.round_of(queue, at) for at in (ahead, ahead + size - 1)))
