@@ -12,7 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 50
+_ITERATIONS = 200
+# Dependences are admitted strongest first, or they would explain what the label is yet to explain.
+_ADMISSION_DECAY = 0.95
 # Before any evidence, a voter is taken to fire on few negatives and on a fair part of the positives.
 _PRIOR_FIRING = np.array([0.001, 0.2])
 _PRIOR_TEXTS = 2.0
@@ -34,9 +36,9 @@ class LabelModel:
         """
         unknown = np.isnan(labels)
         positive = np.where(unknown, 1 - 0.5 ** votes.sum(axis=1), labels)
-        for _ in range(_ITERATIONS):
+        for iteration in range(1, _ITERATIONS + 1):
             weights = counts * np.array([1 - positive, positive])
-            model = cls._most_likely(votes, weights)
+            model = cls._most_likely(votes, weights, _ADMISSION_DECAY**iteration)
             positive = np.where(unknown, model.posterior(votes), labels)
         return model
 
@@ -50,12 +52,12 @@ class LabelModel:
         return np.exp(joint[:, 1] - np.logaddexp.reduce(joint, axis=1))
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+    def _most_likely(cls, votes: np.ndarray, weights: np.ndarray, bar: float) -> LabelModel:
         says, size = np.c_[~votes, votes].astype(float), votes.shape[1]
         # together[label, a, b, i, j] counts the texts on which voter a says i and voter b says j.
         together = np.array([says.T * own @ says for own in weights])
         together = together.reshape(2, 2, size, 2, size).transpose(0, 2, 4, 1, 3)
-        parents = _dependence_forest(together, weights.sum())
+        parents = _dependence_forest(together, weights.sum(), bar)
         voters = np.arange(len(parents))
         seen = together[:, parents, voters].transpose(1, 0, 2, 3)
         roots = parents == voters
@@ -65,15 +67,18 @@ class LabelModel:
         return cls(positive_share, parents, fired / (seen.sum(axis=3) + _PRIOR_TEXTS))
 
 
-def _dependence_forest(together: np.ndarray, texts: float) -> np.ndarray:
+def _dependence_forest(together: np.ndarray, texts: float, bar: float) -> np.ndarray:
     """Each voter's parent in the forest of the greatest mutual information given the label.
 
-    An edge adds two rates, and must gain what the Bayesian information criterion charges for them.
+    An edge adds two rates, and must gain what the Bayesian information criterion charges for them,
+    as well as the share ``bar`` of what the best edge gains.
     """
     together = together + 1e-9
     margins = together.sum(axis=3, keepdims=True) * together.sum(axis=4, keepdims=True)
     independent = margins / together.sum(axis=(3, 4), keepdims=True)
-    gain = (together * np.log(together / independent)).sum(axis=(0, 3, 4)) - np.log(texts + 2)
+    gain = (together * np.log(together / independent)).sum(axis=(0, 3, 4))
+    np.fill_diagonal(gain, 0)
+    gain -= max(np.log(texts + 2), bar * gain.max())
 
     parents, best, waiting = np.arange(len(gain)), np.zeros(len(gain)), np.ones(len(gain), bool)
     while waiting.any():

@@ -33,6 +33,7 @@ class MergeAutomaton:
 
     If a vocabulary has separate symbols for the end of a word, their bytes end in ``WORD_END``.
     Each merge must make a new token out of symbols or earlier merges, as trained lists do.
+    ``labels`` are the tokens that have arcs: all but those that earlier merges always forestall.
     """
 
     def __init__(self, alphabet: Mapping[int, bytes], merges: Sequence[Merge]) -> None:
@@ -44,10 +45,10 @@ class MergeAutomaton:
         # Tables by label have one more entry, which is where _NONE points.
         size = max(spellings) + 2
         self._reads_word_end = any(len(symbol) > 1 for symbol in alphabet.values())
-        self._labels = _LabelTrie(spellings, size)
 
         column, width = _number_labels(list(alphabet), merges, size)
-        target, gaps_of = _splice_gadgets(merges, column, width)
+        self.labels, target, gaps_of = _splice_gadgets(list(alphabet), merges, column, width)
+        self._trie = _LabelTrie({label: spellings[label] for label in self.labels}, size)
         self._column = np.array(column)
         self._target_row = np.array(target) * size
         self._gaps = np.concatenate(
@@ -69,11 +70,11 @@ class MergeAutomaton:
         in step. Each tries the longest arc first and backs out of dead ends. Only one path reaches
         any position, so none is expanded twice and the time is linear in a word's length.
         """
-        length, shorter = self._labels.length, self._labels.shorter
+        length, shorter = self._trie.length, self._trie.shorter
         marks = np.flatnonzero(words == ord(WORD_END))
         position, end = np.r_[0, marks + 1][:-1], marks + self._reads_word_end
         ending_at = np.full(len(words) + 1, _NONE, np.int32)
-        label = self._labels.longest(words, position)
+        label = self._trie.longest(words, position)
         while len(position):
             stuck = np.flatnonzero(label == _NONE)
             while len(stuck):
@@ -88,7 +89,7 @@ class MergeAutomaton:
             ending_at[position[moved]] = label[moved]
             label = shorter[label]
             moved = moved[position[moved] < end[moved]]
-            label[moved] = self._labels.longest(words, position[moved])
+            label[moved] = self._trie.longest(words, position[moved])
             going = np.flatnonzero(position < end)
             position, end, label = position[going], end[going], label[going]
         taken = np.flatnonzero(ending_at != _NONE)
@@ -157,9 +158,10 @@ def _number_labels(
 
 
 def _splice_gadgets(
-    merges: Sequence[Merge], column: list[int], width: list[int]
-) -> tuple[list[int], list[list[int]]]:
-    """Each label's target state, and each state's sorted bounds of its missing columns."""
+    alphabet: list[int], merges: Sequence[Merge], column: list[int], width: list[int]
+) -> tuple[set[int], list[int], list[list[int]]]:
+    """The labels, their target states, and each state's sorted bounds of its missing columns."""
+    labels = set(alphabet)
     gaps_of: list[list[int]] = [[]]
     target = [_START] * len(column)
     to_come = width.copy()
@@ -167,10 +169,13 @@ def _splice_gadgets(
         # If left equals right, the range still has the new token: a run is merged from its left.
         removed = column[right], column[right] + to_come[right]
         to_come[left] -= width[merged]
-        target[merged] = target[right]
-        gaps_of.append(_with_gap(gaps_of[target[left]], *removed))
-        target[left] = len(gaps_of) - 1
-    return target, gaps_of
+        between = gaps_of[target[left]]
+        if {left, right} <= labels and bisect_right(between, column[right]) % 2 == 0:
+            labels.add(merged)
+            target[merged] = target[right]
+            target[left] = len(gaps_of)
+            gaps_of.append(_with_gap(between, *removed))
+    return labels, target, gaps_of
 
 
 def _with_gap(bounds: list[int], first: int, end: int) -> list[int]:

@@ -129,15 +129,18 @@ def _mined_lexicons(sample: DataFrame, most_terms: int) -> dict[str, list[str]]:
     """
     finder = TermFinder(candidate_terms(sample, most_terms, _MINED_PRECISION))
     rows, found = finder.collect(sample)
-    wanted = np.where(rows["positive"].to_numpy() >= 0.5, _EXPLAINED_BY, 0)
-    by_term = np.argsort(found.term)
-    texts_of = np.split(found.text[by_term], np.cumsum(np.bincount(found.term)))
+    is_toxic, weight = rows["positive"].to_numpy() >= 0.5, rows["weight"].to_numpy()
+    explanations = np.zeros(len(rows), int)
+    texts_of = np.split(found.text[np.argsort(found.term)], np.cumsum(np.bincount(found.term)))
     mined: list[str] = []
     for term, texts in zip(finder.terms, texts_of):
+        texts = texts[explanations[texts] < _EXPLAINED_BY]
+        toxic = texts[is_toxic[texts]]
+        is_precise = weight[toxic].sum() >= _MINED_PRECISION * weight[texts].sum()
         overlaps = any(term.startswith(other) or other.startswith(term) for other in mined)
-        if np.count_nonzero(wanted[texts] > 0) >= _NEW_TEXTS and not overlaps:
+        if is_precise and len(set(toxic)) >= _NEW_TEXTS and not overlaps:
             mined.append(term)
-            wanted[texts] -= 1
+            explanations[toxic] += 1
     words = [term for term in mined if term.endswith(" ")]
     return {"mined_words": words, "mined_stems": [term for term in mined if term not in words]}
 
