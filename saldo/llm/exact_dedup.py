@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from saldo.llm.documents import whole_text
 from saldo.llm.fuse_filter import FuseFilter
-from saldo.llm.tasks import ship_library
+from saldo.llm.tasks import prepare_workers
 from saldo.operators import union_all
 from saldo.operators.joins import lookup_join
 from saldo.scratch import materialize, materialize_with, scratch_folder
@@ -72,7 +72,7 @@ class Snapshot:
                 | {name: pa.array([value], pa.int32()) for name, value in sizes.items()}
             )
 
-        ship_library(spark)
+        prepare_workers(spark)
         distinct = buckets.select("digest").distinct().withColumn("shard", _shard(shards))
         distinct.groupBy("shard").applyInArrow(build, _FILTERS).write.parquet(f"{folder}/filters")
         return cls.open(documents, folder)
@@ -86,7 +86,7 @@ class Snapshot:
         copy = F.pmod(F.xxhash64("digest"), F.lit(copies)).cast("int")
         probes = digests.select("digest", _shard(self.shards).alias("shard"), copy.alias("copy"))
         filters = self.filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        ship_library(digests.sparkSession)
+        prepare_workers(digests.sparkSession)
         return (
             probes.groupBy("shard", "copy")
             .cogroup(filters.groupBy("shard", "copy"))

@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from saldo.llm.page_roles import Role, declared_roles
 from saldo.llm.page_tree import FLOW, Element, parse_page
-from saldo.llm.tasks import map_batches, ship_library, text_slices
+from saldo.llm.tasks import map_batches, prepare_workers, text_slices
 from saldo.operators.joins import lookup_join
 from saldo.scratch import materialize
 
@@ -107,7 +107,7 @@ def site_style_tree(
     def judge(site: pa.Table) -> pa.Table:
         return _judge_site(site, threshold)
 
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     columns = "host long, node long, parent long, pages long, importance double, cut boolean"
     return recurring.groupBy("host").applyInArrow(judge, columns)
 

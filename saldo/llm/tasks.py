@@ -21,6 +21,9 @@ from saldo.sources.storage import Storage
 
 # Array code needs some tens of bytes per byte of text, so it takes this much text at a time.
 _SLICE_BYTES = 1 << 20
+# A worker holds a batch and its result several times over; Spark's own limit is made for numbers.
+_BATCH_BYTES = 4 * _SLICE_BYTES
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipping = Lock()
 _shipped_to: set[str] = set()
@@ -38,7 +41,7 @@ def text_function(
         return pa.concat_arrays([function(part) for _, part in text_slices(texts)])
 
     apply.__name__ = function.__name__
-    ship_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
@@ -48,7 +51,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for functions that use this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -82,13 +85,21 @@ def map_groups(
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     """A batch's texts in runs of about a megabyte, each with its rows. No text is cut."""
     texts = texts.fill_null("")
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _SLICE_BYTES
+    sizes = pc.binary_length(texts).to_numpy()
+    filled = (np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES
     cuts = (np.flatnonzero(np.diff(filled)) + 1).tolist()
     for start, end in pairwise([0, *cuts, len(texts)]):
         yield slice(start, end), texts[start:end].to_pylist()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library, and bound the session's Arrow batches unless the user has done so."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed there."""
     with _shipping:
         if spark.sparkContext.applicationId in _shipped_to:
