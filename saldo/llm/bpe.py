@@ -106,7 +106,7 @@ class BpeCodec:
         ids, suffix = model["vocab"], model.get("end_of_word_suffix")
         alphabet = {ids[symbol]: bytes([byte]) for symbol, byte in _BYTE_OF.items()}
         if suffix:
-            alphabet |= {ids[symbol + suffix]: alphabet[ids[symbol]] + WORD_END for symbol in _BYTE_OF}
+            alphabet |= {ids[own + suffix]: alphabet[ids[own]] + WORD_END for own in _BYTE_OF}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.automaton = MergeAutomaton(alphabet, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
 

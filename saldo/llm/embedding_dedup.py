@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions import or_zero
@@ -50,11 +50,7 @@ def near_duplicates(
     component. Other columns are ignored, and no rows give no rows.
     """
     vector = F.col("embedding")
-    finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    node = F.when(finite & F.exists(vector, lambda x: x != 0), F.xxhash64(vector))
-    # Among billions of vectors, 64 bits would make some different ones equal.
-    identity = F.struct(node.alias("forwards"), F.xxhash64(F.reverse(vector), F.lit(1)).alias("back"))
-    rows = vectors.select("vec_id", vector, F.when(node.isNotNull(), identity).alias("identity"))
+    rows = vectors.select("vec_id", vector, _identity(vector).alias("identity"))
     nodes, found = materialize_with(
         rows.where("identity IS NOT NULL")
         .groupBy("identity", "embedding")
@@ -79,10 +75,11 @@ def near_duplicates(
     linked = materialize(map_groups(pairs, key, compare, "node long, root long, links long"))
     components = smallest_reachable(nodes, linked.selectExpr("node AS src", "root AS dst"))
     links = or_zero(F.col("links")) + F.col("copies") - 1
+    first = F.coalesce("component_id", "first_id")
     groups = (
         nodes.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(components, "node", "left")
-        .select("identity", links.alias("n_links"), F.coalesce("component_id", "first_id").alias("first"))
+        .select("identity", links.alias("n_links"), first.alias("first"))
         .where("n_links > 0")
     )
     component_id = F.coalesce("first", "vec_id").cast("long")
@@ -94,6 +91,13 @@ def near_duplicates(
     )
 
 
+def _identity(vector: Column) -> Column:
+    """128 bits that tell a vector from billions of others, or null if it has no direction."""
+    finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
+    halves = F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low")
+    return F.when(finite & F.exists(vector, lambda x: x != 0), F.struct(*halves))
+
+
 def _assigned(nodes: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
     shared = nodes.sparkSession.sparkContext.broadcast(centroids)
 
@@ -140,4 +144,5 @@ def _compare_blocks(pair: pa.Table, threshold: float) -> pa.RecordBatch:
         np.add.at(links, np.r_[a, b], copies[np.r_[b, a]])
         forest.link(a, b)
     rows = np.flatnonzero(links)
-    return pa.record_batch({"node": node[rows], "root": node[forest.roots(rows)], "links": links[rows]})
+    roots = forest.roots(rows)
+    return pa.record_batch({"node": node[rows], "root": node[roots], "links": links[rows]})

@@ -85,7 +85,7 @@ class Snapshot:
         copies = max(math.ceil(count / (self.shards * KEYS_PER_FILTER)), 1)
         copy = F.pmod(F.xxhash64("digest"), F.lit(copies)).cast("int")
         probes = digests.select("digest", _shard(self.shards).alias("shard"), copy.alias("copy"))
-        filters = self.filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        filters = self.filters.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))"))
         prepare_workers(digests.sparkSession)
         return (
             probes.groupBy("shard", "copy")
@@ -165,16 +165,19 @@ def _resolve(batch: DataFrame, entries: DataFrame, snapshots: Sequence[Snapshot]
     )
 
     fetched = [_texts(batch, suspects, is_stored=False)]
-    fetched += [_texts(old.documents, ids, True) for old, ids in zip(snapshots, matches, strict=True)]
+    for old, wanted in zip(snapshots, matches, strict=True):
+        fetched.append(_texts(old.documents, wanted, is_stored=True))
     copies = _compare_bytes(materialize(union_all(fetched)))
-    return entries.join(copies, ["doc_id", "text_sha256"], "left").withColumns(
-        {"keep_id": F.coalesce("keep_id", "doc_id"), "is_stored": F.col("is_stored").eqNullSafe(True)}
+    return (
+        entries.join(copies, ["doc_id", "text_sha256"], "left")
+        .withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
+        .fillna({"is_stored": False})
     )
 
 
 def _texts(documents: DataFrame, wanted: DataFrame, is_stored: bool) -> DataFrame:
-    texts = documents.select("doc_id", whole_text().alias("text"), F.lit(is_stored).alias("is_stored"))
-    return texts.join(wanted.select("doc_id"), "doc_id", "left_semi")
+    own = documents.join(wanted.select("doc_id"), "doc_id", "left_semi")
+    return own.select("doc_id", whole_text().alias("text"), F.lit(is_stored).alias("is_stored"))
 
 
 def _compare_bytes(texts: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ class CharacterModels:
         probability = np.float32(1 / _ALPHABET)
         for length in range(1, grams.shape[1] + 1):
             own = self.discounted[length - 1][_hashes(grams[:, -length:])]
-            probability = own + probability * self.back_off[length - 1][_hashes(grams[:, -length:-1])]
+            rest = self.back_off[length - 1][_hashes(grams[:, -length:-1])]
+            probability = own + rest * probability
         return probability
 
     def cross_entropies(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +188,7 @@ def _entries(counts: DataFrame, order: int, entries: int) -> DataFrame:
     kept = grams.withColumn("total", F.sum("n").over(context))
     for shard in (F.pmod(F.hash("gram"), F.lit(_RANKING_SHARDS)), F.lit(0)):
         by_count = Window.partitionBy("lang", "length", shard).orderBy(F.desc("n"), "gram")
-        kept = kept.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= entries)
+        kept = kept.withColumn("rank", F.row_number().over(by_count)).where(f"rank <= {entries}")
 
     total, discount = F.col("total"), F.col("discount")
     sums = {"kept_n": F.sum("n").over(context), "kept_grams": F.count("*").over(context)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 # The wording of the licences, as their stewards publish it.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -86,7 +87,12 @@ _GNU = {
     "LGPL": ("Lesser General", ("2.1", "3.0")),
     "AGPL": ("Affero General", ("3.0",)),
 }
-_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_ELEMENTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _CC_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 
@@ -109,7 +115,7 @@ def _names() -> Iterator[tuple[str, list[str]]]:
         for version in versions:
             titles = family, f"GNU {family}", f"GNU {kind} Public License"
             numbers = version, version.removesuffix(".0")
-            names = [f"{t} {word}{n}" for t in titles for word in ("v", "version ") for n in numbers]
+            names = [" ".join(parts) for parts in product(titles, ("v", "version"), numbers)]
             yield f"{family}-{version}", names
     for code in _CC_LICENSES:
         for version, scope in (("3.0", "Unported"), ("4.0", "International")):

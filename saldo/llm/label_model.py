@@ -15,7 +15,7 @@ import numpy as np
 _ITERATIONS = 200
 # Dependences are admitted strongest first, or they would explain what the label is yet to explain.
 _ADMISSION_DECAY = 0.95
-# Before any evidence, a voter is taken to fire on few negatives and on a fair part of the positives.
+# Before any evidence, a voter is taken to fire on few negatives and a fair part of the positives.
 _PRIOR_FIRING = np.array([0.001, 0.2])
 _PRIOR_TEXTS = 2.0
 

@@ -1,7 +1,7 @@
 """Language identification with character language models and calibrated rejection.
 
 A text gets the language whose model spends the fewest bits per character on it. It is rejected if
-even that is more than the language's own texts need, as measured on texts that the models never saw.
+even that is more than the language's own texts need, as measured on texts the models never saw.
 """
 
 from __future__ import annotations

@@ -75,7 +75,7 @@ _WORD = re.compile(r"[^\W_]+")
 
 
 def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Each document's ``canonical_sha256``, the ``license_id`` it is a copy of, and its ``notices``.
+    """Each document's ``canonical_sha256``, ``notices``, and the ``license_id`` it is a copy of.
 
     The notices are the licences, sorted, of which one entire line is a copy. ``catalog`` has rows
     of ``license_id`` and ``text``, by default the built-in ones; where licences share a wording,
@@ -101,7 +101,7 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
         .toDF("doc_id", "whole", "digests")
     )
     # Where the catalog is too large to broadcast, the join looks at the digests more than once.
-    units = materialize(units).select("doc_id", "whole", F.posexplode("digests").alias("line", "digest"))
+    units = materialize(units).selectExpr("doc_id", "whole", "posexplode(digests) (line, digest)")
     is_whole, match = F.col("line") == 0, F.col("match")
     return (
         lookup_join(units, known, ["digest"])

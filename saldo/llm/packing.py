@@ -7,7 +7,7 @@ the others. The tokens, in the order handed out, are cut into windows.
 
 After any round, what a queue has handed out is its total credit rounded down. That is known without
 playing the rounds before, so every task places its own documents, with just the deficits that one
-sequential pass would have carried to them. All it needs to be told is how many tokens of each source
+sequential pass would have carried to them. It only needs to know how many tokens of each source
 the partitions before it hold, so token ids aren't shuffled while that table can be broadcast.
 """
 
@@ -67,7 +67,8 @@ def pack_mixture(
         F.monotonically_increasing_id().alias("row"),
     )
     stored = materialize(map_batches(sized, _line_up, _LINED_UP)).where("doc_tokens > 0")
-    stretches = materialize(stored.groupBy("stretch", "source").agg(F.sum("doc_tokens").alias("size")))
+    size = F.sum("doc_tokens").alias("size")
+    stretches = materialize(stored.groupBy("stretch", "source").agg(size))
     sources, sizes, weights = _queues(stretches, shares, own_queues)
     if not sizes:
         return spark.createDataFrame([], _PIECES)
@@ -147,8 +148,8 @@ def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition's documents of one source are a stretch of a queue, named by its first row."""
     so_far: dict[str | None, tuple[int, int]] = {}
     for batch in batches:
-        places = []
-        for source, size, row in zip(*batch.select(["source", "doc_tokens", "row"]).to_pydict().values()):
+        places, columns = [], batch.select(["source", "doc_tokens", "row"]).to_pydict()
+        for source, size, row in zip(*columns.values(), strict=True):
             stretch, ahead = so_far.get(source, (row, 0))
             so_far[source] = stretch, ahead + size
             places.append((stretch, ahead))

@@ -1,6 +1,6 @@
 """The tree of a web page's blocks, read as tolerantly as a browser reads it.
 
-Inline tags only separate text and make no nodes, so an unclosed ``<b>`` can't misplace what follows.
+Inline tags make no nodes, so an unclosed ``<b>`` can't misplace what follows.
 Nodes are listed with every parent before its children, and nothing recurses.
 """
 
@@ -17,7 +17,9 @@ BOXES = frozenset(
     "form header hgroup main menu nav object ol section select svg table tbody td template tfoot "
     "th thead ul video".split()
 )
-FLOW = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary tr".split())
+FLOW = frozenset(
+    "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary tr".split()
+)
 
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 # The open elements that a start tag ends, besides paragraphs and headings.
@@ -49,7 +51,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text, decoded and with single spaces, the element it lies in and its linked share."""
+    """A run of decoded text with single spaces, the element it lies in and its linked share."""
 
     element: int
     text: str

@@ -2,8 +2,8 @@
 
 Each bit position gets a non-zero vector of radius + 1 bits, and each such vector ``v`` makes a mask
 of the positions whose vector has an odd overlap with ``v``. The at most ``radius`` positions in
-which two near fingerprints differ can't span the whole space, so some ``v`` overlaps evenly with all
-of them. Its mask hides every difference, and the pair shares a bucket: no link is ever missed.
+which two near fingerprints differ can't span the whole space, so some ``v`` overlaps evenly with
+all of them. Its mask hides every difference, and the pair shares a bucket: no link is ever missed.
 """
 
 from __future__ import annotations

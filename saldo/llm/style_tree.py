@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from saldo.llm.page_roles import Role, declared_roles
-from saldo.llm.page_tree import FLOW, Element, parse_page
+from saldo.llm.page_tree import FLOW, Block, Element, parse_page
 from saldo.llm.tasks import map_batches, prepare_workers, text_slices
 from saldo.operators.joins import lookup_join
 from saldo.scratch import materialize
@@ -121,19 +121,19 @@ def _judge_site(site: pa.Table, threshold: float) -> pa.Table:
     """Compose importance from the leaves up. A node's own text counts as one of its children."""
     site = site.sort_by([("depth", "descending"), ("node", "ascending")])
     children: dict[int, list[tuple[float, int, bool]]] = defaultdict(list)
-    importance, noisy = [], {}
-    for node in site.to_pylist():
+    nodes, importance, noisy = site.to_pylist(), [], {}
+    for node in nodes:
         parts = children[node["node"]]
         if node["content"] is not None:
             parts.append((node["content"], node["pages"], node["content"] < threshold))
         values, weights, all_noisy = zip(*parts or [(1.0, 1, False)], strict=True)
-        inherited = _ATTENUATION ** node["styles"]
-        own = (1 - inherited) * node["presentation"] + inherited * np.average(values, weights=weights)
+        inherited, below = _ATTENUATION ** node["styles"], np.average(values, weights=weights)
+        own = (1 - inherited) * node["presentation"] + inherited * below
         importance.append(own)
         noisy[node["node"]] = bool(own < threshold) and all(all_noisy)
         children[node["parent"]].append((own, node["pages"], noisy[node["node"]]))
     # Only the top of a noisy branch is cut, and the root, which has no parent here, never.
-    cut = [own and not noisy.get(up, True) for own, up in zip(noisy.values(), site["parent"].to_pylist())]
+    cut = [noisy[node["node"]] and not noisy.get(node["parent"], True) for node in nodes]
     judged = site.select(["host", "node", "parent", "pages"])
     return judged.append_column("importance", [importance]).append_column("cut", [cut])
 
@@ -163,7 +163,11 @@ def _page_features(host: int, html: str) -> set[tuple[int, ...]]:
             shown.setdefault(elements[n].parent, []).append(labels[n])
     styles = {n: " ".join(label for label, _ in groupby(own)) for n, own in shown.items()}
     features = {(*places[n], _hash(style), 0) for n, style in styles.items()}
-    return features | {(*places[b.element], _hash(_DIGITS.sub("0", b.text)), len(b.text)) for b in blocks}
+    for block in blocks:
+        # A counter or date doesn't make a template's text a new one.
+        text = _DIGITS.sub("0", block.text)
+        features.add((*places[block.element], _hash(text), len(text)))
+    return features
 
 
 def _main_text(html: str, cuts: Collection[int], trust_markup: bool) -> str:
@@ -175,13 +179,14 @@ def _main_text(html: str, cuts: Collection[int], trust_markup: bool) -> str:
         is_prose = roles[n] is Role.ARTICLE and (
             labels[n] == element.tag or roles[element.parent] is not Role.ARTICLE
         )
-        gone[n] = gone[element.parent] or roles[n] is Role.NOISE or (nodes[n] in cuts and not is_prose)
-    return " ".join(
-        block.text
-        for block in blocks
-        if not gone[block.element]
-        and not (trust_markup and block.linked > _MOSTLY_LINKS and roles[block.element] is Role.UNDECLARED)
-    )
+        is_noise = roles[n] is Role.NOISE or (nodes[n] in cuts and not is_prose)
+        gone[n] = is_noise or gone[element.parent]
+
+    def is_menu(block: Block) -> bool:
+        return block.linked > _MOSTLY_LINKS and roles[block.element] is Role.UNDECLARED
+
+    staying = (block for block in blocks if not gone[block.element])
+    return " ".join(block.text for block in staying if not (trust_markup and is_menu(block)))
 
 
 def _paths(elements: Sequence[Element]) -> tuple[list[str], list[int]]:

@@ -69,14 +69,14 @@ class ToxicityClassifier:
         if labels is None:
             labels = texts.select("doc_id", F.lit(None).alias("toxic")).limit(0)
         given = labels.select("doc_id", F.col("toxic").cast("double").alias("label")).dropna()
-        known = materialize(texts.join(given, "doc_id").groupBy("digest").agg(F.avg("label").alias("label")))
+        labelled = texts.join(given, "doc_id")
+        known = materialize(labelled.groupBy("digest").agg(F.avg("label").alias("label")))
 
+        listed = {name: lexicon_terms(entries) for name, entries in lexicons.items()}
         mined = _mined_lexicons(_sample(texts, known, sample_per_class), most_terms)
-        voters = Voters({name: lexicon_terms(own) for name, own in lexicons.items()} | mined, patterns)
-        vote = text_function(spark, voters.vote, "long")
-        votes = materialize(
-            texts.select("digest", vote("text").alias("votes")).distinct().join(known, "digest", "left")
-        )
+        voters = Voters(listed | mined, patterns)
+        vote = text_function(spark, voters.vote, "long")("text").alias("votes")
+        votes = materialize(texts.select("digest", vote).distinct().join(known, "digest", "left"))
         label_model, posteriors = _posterior_labels(votes, voters)
 
         sample = _sample(texts, posteriors, sample_per_class)
@@ -103,15 +103,17 @@ class ToxicityClassifier:
 def _sample(texts: DataFrame, labelled: DataFrame, per_class: int) -> DataFrame:
     """The ``words`` of each class's texts with the lowest digests, weighted to stand for all."""
     is_toxic = F.col("label") >= 0.5
-    labelled, sizes = materialize_with(labelled, toxic=F.count_if(is_toxic), other=F.count_if(~is_toxic))
+    labelled, sizes = materialize_with(
+        labelled, toxic=F.count_if(is_toxic), other=F.count_if(~is_toxic)
+    )
     weights = [max(sizes[name] / per_class, 1.0) for name in ("toxic", "other")]
     chosen = union_all(
         labelled.where(in_class)
         .orderBy("digest")
         .limit(per_class)
-        .select("digest", F.col("label").alias("positive"), F.lit(weight / min(weights)).alias("weight"))
+        .withColumn("weight", F.lit(weight / min(weights)))
         for in_class, weight in zip((is_toxic, ~is_toxic), weights, strict=True)
-    )
+    ).withColumnRenamed("label", "positive")
 
     def words(part: list[str]) -> pa.Array:
         return pa.array(spaced_words(part), pa.string())
@@ -152,7 +154,8 @@ def _posterior_labels(votes: DataFrame, voters: Voters) -> tuple[LabelModel, Dat
     patterns, labels, counts = (column.to_numpy() for column in tally.columns)
     model = LabelModel.fit(voters.unpacked(patterns), counts, labels)
     patterns = np.unique(patterns)
-    posteriors = pa.table({"votes": patterns, "posterior": model.posterior(voters.unpacked(patterns))})
+    posterior = model.posterior(voters.unpacked(patterns))
+    posteriors = pa.table({"votes": patterns, "posterior": posterior})
     labelled = votes.join(F.broadcast(votes.sparkSession.createDataFrame(posteriors)), "votes")
     return model, labelled.select("digest", F.coalesce("label", "posterior").alias("label"))
 

@@ -27,13 +27,18 @@ LEXICONS = {
 }
 # Forms of abuse that a list of words misses, as RE2 patterns on the text as written.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are) (?:such )?(?:an? )?(?:\w+ )?(?:fool|joke|disgrace|pig)\b",
+    "name_calling": r"(?i)\byou(?:'re| are) (?:such )?an? (?:\w+ )?(?:fool|joke|disgrace|pig)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@%]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)",
     "disguised_insults": r"(?i)\b(?:[1!]d[i1!][o0]t|id[1!][o0]t|idi0t|m0r[o0]n|stup[1!]d|l0ser)",
-    "expulsion": r"(?i)\b(?:go back (?:to )?where you came from|people like you (?:should|deserve))",
+    "expulsion": r"(?i)\b(?:go back (?:to )?where you came from|your kind should)",
 }
 # Voters on all lexicons together: the different words, and the total strength, at which they fire.
-_ACCUMULATIONS = {"two_words": (2, 0.0), "three_words": (3, 0.0), "dense": (1, 1.5), "denser": (2, 2.2)}
+_ACCUMULATIONS = {
+    "two_words": (2, 0.0),
+    "three_words": (3, 0.0),
+    "dense": (1, 1.5),
+    "denser": (2, 2.2),
+}
 
 
 class Voters:

@@ -56,7 +56,8 @@ def test_the_automaton_accepts_exactly_what_merging_produces(seed):
             spelled.append(merged)
     automaton = MergeAutomaton(dict(enumerate(spelled[:2])), merges)
 
-    assert automaton.labels == {n for n, s in enumerate(spelled) if merge_by_merge(s, merges) == [n]}
+    reachable = {n for n, word in enumerate(spelled) if merge_by_merge(word, merges) == [n]}
+    assert automaton.labels == reachable
     pairs = list(product(automaton.labels, repeat=2))
     produced = [merge_by_merge(spelled[a] + spelled[b], merges) == [a, b] for a, b in pairs]
     assert automaton.follows(*np.array(pairs).T).tolist() == produced
@@ -75,7 +76,8 @@ def test_any_texts_encode_and_decode_as_in_the_library(both, texts):
 
 def test_characters_of_every_script_split_and_fold_as_in_the_library(both):
     codes = [*range(0x500), *range(0x2000, 0x2070), *range(0x500, sys.maxunicode // 8, 37)]
-    assert_same_as_library(both, [f"a{chr(c)}1{chr(c)}!" for c in codes if not 0xD800 <= c < 0xE000])
+    characters = [chr(code) for code in codes if not 0xD800 <= code < 0xE000]
+    assert_same_as_library(both, [f"a{own}1{own}!" for own in characters])
 
 
 def test_very_long_words_are_encoded_whole(both):

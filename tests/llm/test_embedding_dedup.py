@@ -36,7 +36,7 @@ def test_nearly_all_links_at_the_threshold_are_found_and_no_others(spark):
 def test_a_hot_cell_in_blocks_counts_each_link_once(spark, no_broadcast):
     rng = np.random.default_rng(1)
     crowd = 1 + 0.12 * rng.normal(size=(150, 32))
-    vectors = np.r_[crowd, crowd[:5], [crowd[0]] * 40, rng.normal(size=(100, 32))].astype(np.float32)
+    vectors = np.r_[crowd, crowd[:5], [crowd[0]] * 40, rng.normal(size=(100, 32))].astype("f4")
     links = all_links(vectors)
     smallest = components(range(len(vectors)), np.argwhere(links).tolist())
 

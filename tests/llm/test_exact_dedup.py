@@ -62,7 +62,8 @@ def test_a_batch_is_screened_against_reopened_snapshots(spark, tmp_path, monkeyp
 
     found = rows(find_copies(batch, snapshots), "doc_id", "keep_id", "is_stored")
 
-    assert found == [(10, 2, True), (11, 3, True), (12, 13, False), (13, 13, False), (14, 14, False)]
+    assert found[:2] == [(10, 2, True), (11, 3, True)]
+    assert found[2:] == [(12, 13, False), (13, 13, False), (14, 14, False)]
     digests = spark.range(2000).toDF("digest").union(snapshots[1].buckets.select("digest"))
     assert 1 <= snapshots[1].screen(digests, 2001).count() < 10
 

@@ -69,7 +69,8 @@ def verdicts(spark, identifier, texts):
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    records = [(n, prose(n, 60, SYLLABLES[lang]), lang) for n, lang in enumerate(["aa", "bb"] * 150)]
+    languages = ["aa", "bb"] * 150
+    records = [(n, prose(n, 60, SYLLABLES[lang]), lang) for n, lang in enumerate(languages)]
     records += [(None, None, "aa"), (1, "123", "dd"), (2, "abc", None), *records[:5]]
     return LanguageIdentifier.train(documents(spark, records))
 

@@ -36,7 +36,7 @@ def test_layout_case_copyright_and_spelling_do_not_matter(spark):
 
 def test_any_change_of_wording_is_another_text(spark):
     mit = TEXTS["MIT"]
-    changed = [mit.replace("and/or sell", ""), mit + "\nNot for evil.", mit[:500], "Preface\n" + mit]
+    changed = [mit.replace("and/or sell", ""), mit + "\nNo evil.", mit[:500], "Preface\n" + mit]
     assert scanned(spark, changed) == [(None, [])] * 4
 
 
@@ -57,7 +57,8 @@ def test_a_catalog_of_files_needs_no_broadcast(spark, tmp_path, no_broadcast):
     for name, text in {"Own-1": "Use it\nfreely.", "Own-2": "USE IT FREELY", "Blank": "©"}.items():
         (tmp_path / f"{name}.txt").write_text(text, encoding="utf-8")
 
-    found = scanned(spark, ["use\nit, freely", "", TEXTS["MIT"]], read_catalog(spark, str(tmp_path)))
+    catalog = read_catalog(spark, str(tmp_path))
+    found = scanned(spark, ["use\nit, freely", "", TEXTS["MIT"]], catalog)
 
     assert found == [("Own-1", []), (None, []), (None, [])]
 

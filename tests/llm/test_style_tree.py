@@ -46,7 +46,7 @@ def test_entropy_alone_removes_each_hosts_own_template(spark, either_join):
     articles[7] = articles[8] = articles[9]
     urls = ["http://Big.test/", "https://user@big.test:8080/x?y"]
     records = [(n, urls[n % 2], unlabelled_page(n, own)) for n, own in enumerate(articles)]
-    records += [(n, "//other.test", f"<div><div><p>{prose(n)}</p></div></div>") for n in (40, 41, 42)]
+    records += [(n, "//b.test", f"<div><div><p>{prose(n)}</p></div></div>") for n in (40, 41, 42)]
 
     found = rows(extract_main_text(pages(spark, records), trust_markup=False), "page_id", "text")
 

@@ -50,7 +50,8 @@ def test_accuracies_and_an_echo_are_learned_without_labels():
 
 def test_voters_match_whole_words_stems_phrases_and_patterns():
     voters = Voters({"rude": lexicon_terms("scum, idiot*, shut up")}, PATTERNS)
-    texts = ["SCUM!", "Idiots", "idiot", "shut\n up", "scumble", "shut upstairs", "", "you're a joke"]
+    texts = ["SCUM!", "Idiots", "idiot", "shut\n up"]
+    texts += ["scumble", "shut upstairs", "", "you're a joke"]
 
     votes = voters.unpacked(voters.vote(texts).to_numpy())
 
