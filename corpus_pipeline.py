@@ -1,7 +1,7 @@
 """From raw documents to packed training windows.
 
 Each stage takes the documents that the one before it kept, and the folder of tables that they came
-from. All but the last return the kept documents with their columns unchanged. Each stage's result is
+from. All but the last return the kept documents with their columns unchanged. Each result is
 written as Parquet to the shared folder, so a lost executor costs part of one stage at most.
 
 Odd rows have a defined fate. Documents with a null, empty or letterless text go in the first stage.
