@@ -4,26 +4,26 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions import any_of
 from saldo.functions.money import MONEY
-from saldo.operators import union_all
 from saldo.operators.joins import lookup_join
+from saldo.operators.running import with_running_total
 from saldo.operators.validity import join_in_force
 from saldo.plans.turnover import ACCOUNT_VERSIONS, posting_sides
-from saldo.scratch import materialize_with
-from saldo.session import shuffle_partitions
+from saldo.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
-# A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 5_000
-# Below this, an amount with 8 places has 15 digits at most and survives a double unchanged.
-_EXACT_AS_DOUBLE = 10_000_000
+# A quantile's rank is off by about one in this many rows, for the sketch and for its points.
+_QUANTILE_ACCURACY = 10_000
+_QUANTILE_POINTS = 4_000
+# Less a multiple of this, an amount has 15 digits at most and survives a double unchanged.
+_BAND_WIDTH = 10_000_000
+_TASKS_PER_MERGE = 256
 # A frequent-items sketch errs by less than 3.5 / counters of the rows; this leaves a wide margin.
 _COUNTERS_PER_HOT_ACCOUNT = 40
 
@@ -34,21 +34,24 @@ def active_accounts(postings: DataFrame, window_days: int = 7) -> DataFrame:
     Each day's HyperLogLog sketch is built once and merged into the windows that include it.
     """
     days = (
-        _in_few_tasks(posting_sides(postings))
-        .groupBy("oper_date")
+        posting_sides(postings)
+        .withColumn("merge", _first_merge())
+        .groupBy("oper_date", "merge")
         .agg(
             F.count_if("is_credit").alias("posting_count"),
             F.hll_sketch_agg("account_rk", _HLL_LOG_REGISTERS).alias("sketch"),
         )
     )
-    is_own_day = F.col("age") == 0
-    in_window = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    is_own_day, sketch = F.col("age") == 0, F.col("sketch")
+    on_day, in_window = (
+        F.hll_sketch_estimate(F.hll_union_agg(own)) for own in (F.when(is_own_day, sketch), sketch)
+    )
     return (
         days.withColumn("age", F.explode(F.lit(list(range(window_days)))))
         .groupBy(F.date_add("oper_date", "age").alias("oper_date"))
         .agg(
-            F.max(F.when(is_own_day, F.col("posting_count"))).alias("posting_count"),
-            F.max(F.when(is_own_day, F.hll_sketch_estimate("sketch"))).alias("active_accounts"),
+            F.sum(F.when(is_own_day, F.col("posting_count"))).alias("posting_count"),
+            on_day.alias("active_accounts"),
             in_window.alias(f"active_accounts_{window_days}d"),
         )
         .where("posting_count IS NOT NULL")
@@ -58,55 +61,63 @@ def active_accounts(postings: DataFrame, window_days: int = 7) -> DataFrame:
 def amount_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per currency of the debit account, estimated quantiles that are themselves debit amounts.
 
-    Spark's sketch holds doubles. Where an estimate is too large to be exact as one, a second pass
-    over just the large amounts finds the amount that it stands for.
+    Spark's sketch holds doubles, which can't tell large amounts apart. So each band of amounts has
+    its own sketches, of the distance from the band's start. Every sketch gives evenly spaced exact
+    amounts with the number of rows that each stands for, and the quantiles are read off those.
     """
     debits = postings.where("debet_amount IS NOT NULL").selectExpr(
         "oper_date", "debet_account_rk AS account_rk", "debet_amount AS amount"
     )
     debits = join_in_force(debits, accounts, ACCOUNT_VERSIONS, "oper_date", ["currency_rk"])
-    amount = F.col("amount")
-    as_double = amount.cast("double")
-    sketch = F.percentile_approx(as_double, list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    estimates, found = materialize_with(
-        _in_few_tasks(debits)
-        .groupBy("currency_rk")
-        .agg(
-            F.count("*").alias("amount_count"),
-            *[sketch[n].alias(name) for n, name in enumerate(QUANTILES)],
-        ),
-        large=F.count_if(any_of(F.abs(name) >= _EXACT_AS_DOUBLE for name in QUANTILES)),
+    # A struct holds the currency, so that the null currency matches itself.
+    points = materialize(_spaced_amounts(debits.withColumn("currency", F.struct("currency_rk"))))
+    counts = points.groupBy("currency").agg(F.sum("rows").alias("amount_count"))
+    ranked = with_running_total(points, "currency", ["amount"], F.col("rows"))
+    reached = F.col("running_total") / F.col("amount_count")
+    return (
+        lookup_join(ranked, counts, ["currency"])
+        .groupBy("currency.currency_rk", "amount_count")
+        .agg(*[F.min(F.when(reached >= q, F.col("amount"))).alias(p) for p, q in QUANTILES.items()])
     )
-    if not found["large"]:
-        return estimates.withColumns({name: F.col(name).cast(MONEY) for name in QUANTILES})
 
-    # A struct holds the currency, so that the null currency matches itself.
-    currency = F.struct("currency_rk").alias("currency")
-    large = debits.where(~amount.between(1 - _EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE - 1))
-    candidates = lookup_join(
-        large.select(currency, amount), estimates.select(currency, "*"), ["currency"]
+
+def _spaced_amounts(debits: DataFrame) -> DataFrame:
+    within = F.col("amount") % _BAND_WIDTH
+    midpoints = ", ".join(f"{(n + 0.5) / _QUANTILE_POINTS}D" for n in range(_QUANTILE_POINTS))
+    ranks = F.expr(f"array({midpoints})")
+    sketch = F.percentile_approx(within.cast("double"), ranks, _QUANTILE_ACCURACY)
+    count, point = F.col("count"), F.col("point")
+    points = F.least(count, F.lit(_QUANTILE_POINTS))
+    distance = F.get("sketch", ((point + 0.5) / points * _QUANTILE_POINTS).cast("int"))
+    return (
+        debits.withColumns({"band": F.col("amount") - within, "merge": _first_merge()})
+        .groupBy("currency", "band", "merge")
+        .agg(F.count("*").alias("count"), sketch.alias("sketch"))
+        .withColumn("point", F.explode(F.sequence(F.lit(0), points - 1)))
+        .select(
+            "currency",
+            (F.col("band") + distance.cast(MONEY)).cast(MONEY).alias("amount"),
+            (F.floor((point + 1) * count / points) - F.floor(point * count / points)).alias("rows"),
+        )
     )
-    exact = [
-        F.coalesce(
-            F.min(F.when(as_double == F.col(name), amount)), F.min(name).try_cast(MONEY)
-        ).alias(name)
-        for name in QUANTILES
-    ]
-    return union_all([candidates, estimates]).groupBy("currency_rk", "amount_count").agg(*exact)
 
 
 def hot_accounts(postings: DataFrame, share: float = 0.01) -> DataFrame:
     """Per side, all accounts with at least that share of the postings, and none with under half."""
     cut_off = 0.75 * share
     most = math.ceil(1 / cut_off)
-    sizes = F.lit(most), F.lit(most * _COUNTERS_PER_HOT_ACCOUNT)
+    counters = most * _COUNTERS_PER_HOT_ACCOUNT
+    sides = {"C": "credit_account_rk", "D": "debet_account_rk"}
+    sketches = [f"approx_top_k_accumulate({sides[side]}, {counters}) AS {side}" for side in sides]
+    frequent = [
+        f"approx_top_k_estimate(approx_top_k_combine({side}, {counters}), {most}) AS {side}"
+        for side in sides
+    ]
     return (
-        _in_few_tasks(postings)
-        .agg(
-            F.count("*").alias("total_postings"),
-            F.call_function("approx_top_k", "credit_account_rk", *sizes).alias("C"),
-            F.call_function("approx_top_k", "debet_account_rk", *sizes).alias("D"),
-        )
+        postings.withColumn("merge", _first_merge())
+        .groupBy("merge")
+        .agg(F.count("*").alias("postings"), *map(F.expr, sketches))
+        .agg(F.sum("postings").alias("total_postings"), *map(F.expr, frequent))
         .unpivot("total_postings", ["C", "D"], "side", "frequent")
         .select("side", F.inline("frequent"), "total_postings")
         .toDF("side", "account_rk", "estimated_postings", "total_postings")
@@ -114,7 +125,6 @@ def hot_accounts(postings: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Every task leaves a sketch for one task to merge, so their number mustn't follow the data."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+def _first_merge() -> Column:
+    """Every task leaves a sketch. They are merged in groups first, so no task gets them all."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)

@@ -2,12 +2,15 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
+from saldo.plans import estimates as plans
 from saldo.queries import insights
 from saldo.queries.sql import definition
-from tests.support import run_sql
+from saldo.schemas import ACCOUNTS, POSTINGS
+from tests.support import frame, posting, rows, run_sql
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -54,3 +57,24 @@ def test_hot_accounts_include_all_above_one_percent_and_none_below_half(spark, t
     for key, (estimate, postings) in listed.items():
         assert counts[key] >= 0.005 * total
         assert (estimate, postings) == (pytest.approx(counts[key], abs=0.005 * total), total)
+
+
+@pytest.mark.parametrize("start", [10**14, -(10**14), 0, Decimal("9999999.9995")])
+def test_quantiles_tell_apart_amounts_that_share_a_double(spark, monkeypatch, start):
+    monkeypatch.setattr(plans, "_TASKS_PER_MERGE", 3)
+    amounts = [start + Decimal(n).scaleb(-6) for n in range(1, 1001)]
+    postings = frame(spark, POSTINGS, [posting(1, debit=1, credit=2, amount=a) for a in amounts])
+
+    ((_, count, *quantiles),) = rows(plans.amount_quantiles(postings, frame(spark, ACCOUNTS, [])))
+
+    ranks = [amounts.index(value) + 1 for value in quantiles]
+    assert (count, ranks) == (1000, pytest.approx([500, 900, 990], abs=2))
+
+
+def test_sketches_of_many_tasks_are_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(plans, "_TASKS_PER_MERGE", 2)
+    records = [posting(1, debit=n % 500, credit=0, amount=1) for n in range(1000)]
+    postings = frame(spark, POSTINGS, records).repartition(7)
+
+    assert rows(plans.hot_accounts(postings)) == [("C", 0, 1000, 1000)]
+    assert rows(plans.active_accounts(postings))[0][1:] == pytest.approx((1000, 500, 500), rel=0.02)
