@@ -1,15 +1,16 @@
 """Run the warehouse's jobs, one per call, from a shell or any scheduler.
 
 The exit status is 0 on success, 1 if the job failed, 2 for wrong arguments, and 3 if the job
-finished but refused some delivered files.
+finished but refused some delivered files or turned some of their dates into nulls.
 """
 
 from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from typing import Any
 
@@ -24,6 +25,7 @@ from saldo.jobs import (
     loads,
     loan_mart,
     month_end,
+    reconciliation,
     report_exchange,
     reporting,
     restatements,
@@ -36,6 +38,7 @@ from saldo.sources.report_files import Dialect
 from saldo.sources.text_files import LEGACY_ENCODING
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.alerts import BreakAlerts
+from saldo.streaming.live_table import LiveTable
 from saldo.streaming.postings import HourlyLoads, LiveClosingBalances, LiveTurnover
 from saldo.streaming.versions import LiveAccounts, LiveClients
 
@@ -91,9 +94,10 @@ def _command(name: str, *arguments: Argument) -> Callable[[Handler], Handler]:
 
 _PERIOD = _arg("period", "the days, as FIRST..LAST or a single date", type=Period.parse)
 _REPORT_DATE = _arg("report_date", "the day after the reported period", type=date.fromisoformat)
+# Without either form of a flag, a mart keeps the rule that it was last written by.
 _RULES = (
-    _arg("--rate-in-force", "use the rate in force, not only the day's own", action="store_true"),
-    _arg("--unknown-is-passive", "treat unknown account types as passive", action="store_true"),
+    _arg("--rate-in-force", "also use rates of earlier days", action=BooleanOptionalAction),
+    _arg("--unknown-is-passive", "count unknown types as passive", action=BooleanOptionalAction),
 )
 _DIALECT = (
     _arg("--separator", "between fields", choices=(";", ","), default=";"),
@@ -121,10 +125,13 @@ def _init(warehouse: Warehouse, args: Namespace) -> None:
     "receive",
     _arg("inbox", "a file, or a folder of files"),
     _arg("--fallback-encoding", "for files that aren't UTF-8", default=LEGACY_ENCODING),
+    _arg("--quoted-line-breaks", "let a quoted field span lines", action="store_true"),
+    _arg("--utf16", "recognise UTF-16 by its byte-order mark", action="store_true"),
 )
 def _receive(warehouse: Warehouse, args: Namespace) -> None:
     """Take in the text files that the next loads work on."""
-    intake.receive_files(warehouse, args.inbox, args.fallback_encoding)
+    dialect = {"quoted_line_breaks": args.quoted_line_breaks, "utf16": args.utf16}
+    intake.receive_files(warehouse, args.inbox, args.fallback_encoding, **dialect)
 
 
 @_command("quarantine")
@@ -143,12 +150,15 @@ def _stage(warehouse: Warehouse, args: Namespace) -> int:
     "load",
     _arg("feeds", "a layer or a feed's file name", nargs="+", choices=_FEEDS),
     _arg("--mode", "what happens to the stored rows", choices=_STRATEGIES, default="merge"),
+    _arg("--any-day-first", "also read dates such as 9-1-2018 and 09/01/2018", action="store_true"),
+    _arg("--retries", "how often to try a failed feed again", type=int, default=0),
 )
 def _load(warehouse: Warehouse, args: Namespace) -> int:
     """Load the received files into their tables."""
-    feeds = list(dict.fromkeys(feed for name in args.feeds for feed in _FEEDS[name]))
-    results = loads.load_feeds(warehouse, feeds, _STRATEGIES[args.mode])
-    return FILES_REFUSED if any(result.files_failed for result in results.values()) else 0
+    named = dict.fromkeys(feed for name in args.feeds for feed in _FEEDS[name])
+    feeds = [replace(feed, any_day_first=args.any_day_first) for feed in named]
+    results = loads.load_feeds(warehouse, feeds, _STRATEGIES[args.mode], args.retries).values()
+    return FILES_REFUSED if any(own.files_failed or own.dates_lost for own in results) else 0
 
 
 @_command("marts", _PERIOD, _arg("--resume", "skip finished days", action="store_true"), *_RULES)
@@ -187,12 +197,19 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
     _REPORT_DATE,
     _arg("path", "the file to export the trial balance to"),
     _arg("--append-postings", "keep the stored postings", action="store_true"),
+    _arg("--carry-forward", "fail unless the month before is finished", action="store_true"),
     _arg("--from-start", "repeat the finished stages of a failed close", action="store_true"),
 )
 def _close(warehouse: Warehouse, args: Namespace) -> None:
     """Close a month: load, marts, trial balance and export. Continues after a failure."""
-    options = {"append_postings": args.append_postings, "from_start": args.from_start}
-    month_end.close_month(warehouse, args.report_date, args.path, **options)
+    month_end.close_month(
+        warehouse,
+        args.report_date,
+        args.path,
+        append_postings=args.append_postings,
+        carry_forward=args.carry_forward,
+        from_start=args.from_start,
+    )
 
 
 @_command(
@@ -212,6 +229,12 @@ def _restate_rates(warehouse: Warehouse, args: Namespace) -> None:
     _emit(restatements.apply_rate_corrections(warehouse, args.report_date), args)
 
 
+@_command("reconcile", _arg("day", "a day of the balance mart", type=date.fromisoformat))
+def _reconcile(warehouse: Warehouse, args: Namespace) -> None:
+    """Compare a day's carried balances with the source system's extract."""
+    reconciliation.reconcile_balances(warehouse, args.day)
+
+
 @_command(
     "export",
     _arg("path", "the file to write"),
@@ -313,7 +336,18 @@ def _query(warehouse: Warehouse, args: Namespace) -> None:
 @_command("show", _arg("table", "the table's name"), *_OUTPUT)
 def _show(warehouse: Warehouse, args: Namespace) -> None:
     """Show a table, or copy it out as plain Parquet."""
-    _emit(warehouse.read(warehouse.table(args.table)), args)
+    live = _started_live_tables(warehouse).get(args.table)
+    _emit(live.read() if live else warehouse.read(warehouse.table(args.table)), args)
+
+
+@_command("sql", _arg("statement", "a query that names the warehouse's tables"), *_OUTPUT)
+def _sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run Spark SQL on the current rows of the written and the live tables."""
+    warehouse.register_views()
+    for name, live in _started_live_tables(warehouse).items():
+        if name in args.statement.lower():
+            live.read().createOrReplaceTempView(name)
+    _emit(warehouse.spark.sql(args.statement), args)
 
 
 @_command("compact", _arg("table", "the table's name"))
@@ -343,6 +377,12 @@ def _marts_run(warehouse: Warehouse, args: Namespace) -> DailyMartsRun:
     )
 
 
+def _started_live_tables(warehouse: Warehouse) -> dict[str, LiveTable]:
+    tables = [make(warehouse) for make in _LIVE_TABLES.values()]
+    tables += LiveClosingBalances.started_in(warehouse)
+    return {live.name: live for live in tables if live.last_batch >= 0}
+
+
 def _dialect(args: Namespace) -> Dialect:
     return Dialect(args.separator, byte_order_mark=args.bom)
 

@@ -38,6 +38,16 @@ def _split_at(line: Column, separator: str) -> Column:
     return F.when(~line.contains('"'), F.split(line, separator)).when(is_well_quoted, fields)
 
 
+def opens_field(line: Column, separator: Column) -> Column:
+    """Whether a line is well quoted up to a last field whose quotes it leaves open."""
+    return split_fields(F.concat(line, F.lit('"')), separator).isNotNull()
+
+
+def closes_field(line: Column, separator: Column) -> Column:
+    """Whether a line ends a quoted field from an earlier line and is well quoted from there on."""
+    return split_fields(F.concat(F.lit('"'), line), separator).isNotNull()
+
+
 def split_records(text: Column) -> Column:
     """The records of a whole text; a line feed ends one unless it is inside quotes."""
     record = r'(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'

@@ -40,3 +40,15 @@ def in_rubles(amount: str, rate: str) -> Column:
     """An amount converted at a rate, or at 1 where there is none, and rounded once."""
     converted = (F.col(amount) * F.col(rate)).cast(MONEY)
     return F.when(F.isnull(rate), F.col(amount)).otherwise(converted)
+
+
+def total_in_rubles(total: str, rate: Column) -> Column:
+    """A total converted at a rate and rounded once.
+
+    The plain product would need more than 38 digits, so whole units and the fraction are converted
+    apart. Both have the total's sign, and only the fraction's product needs rounding.
+    """
+    amount = F.col(total).cast("decimal(36,8)")
+    fraction = (amount % 1).cast("decimal(9,8)")
+    whole = (amount - fraction).cast("decimal(28,0)")
+    return ((whole * rate).cast("decimal(37,8)") + (fraction * rate).cast(MONEY)).cast(TOTAL)

@@ -13,6 +13,7 @@ from saldo.functions.money import MONEY
 # The spellings that senders use.
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DOTTED_DATE = r"\A[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4}\z"
+DAY_FIRST_DATE = r"\A([0-9]{1,2})([-./])([0-9]{1,2})\2(?!0000)([0-9]{4})\z"
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 SCIENTIFIC_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -35,6 +36,12 @@ def dotted_date(text: Column) -> Column:
     return F.when(text.rlike(DOTTED_DATE), as_iso.try_cast("date"))
 
 
+def day_first_date(text: Column) -> Column:
+    """A real day written as day, month and year with dashes, points or slashes: 9/1/2018."""
+    year_first = F.regexp_replace(text, DAY_FIRST_DATE, "$4-$3-$1")
+    return F.when(text.rlike(DAY_FIRST_DATE), year_first.try_cast("date"))
+
+
 def parse_date(text: Column) -> Column:
     """A real day in either spelling; each value is judged alone, so a column may mix them."""
     return F.coalesce(iso_date(text), dotted_date(text))

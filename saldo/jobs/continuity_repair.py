@@ -19,7 +19,7 @@ from saldo.schemas import (
     Table,
 )
 from saldo.session import observed, side_by_side
-from saldo.sources.warehouse import Warehouse
+from saldo.sources.warehouse import Check, Warehouse
 
 REPAIR = "continuity_repair"
 
@@ -53,10 +53,10 @@ class BreaksRemainError(ValueError):
     """The rebuilt mart has continuity breaks."""
 
 
-def list_candidates(warehouse: Warehouse) -> dict[str, int]:
+def list_candidates(warehouse: Warehouse, corrected: DataFrame) -> dict[str, int]:
     """Write both possible corrections of every break; return the counts of breaks and accounts."""
     with warehouse.step(CANDIDATE_CORRECTIONS.name) as run:
-        candidates = continuity.candidate_corrections(warehouse.read(DAILY_SUMS))
+        candidates = continuity.candidate_corrections(corrected)
         run.rows_processed = warehouse.replace(CANDIDATE_CORRECTIONS, candidates)
         accounts = warehouse.read(CANDIDATE_CORRECTIONS).select("account_rk").distinct()
         run.details = {
@@ -66,12 +66,16 @@ def list_candidates(warehouse: Warehouse) -> dict[str, int]:
     return run.details
 
 
-def correct_opening_sums(warehouse: Warehouse) -> int:
-    """Replace the daily sums by their distinct, corrected rows; return how many were changed."""
+def correct_opening_sums(warehouse: Warehouse, review: Check | None = None) -> int:
+    """Replace the daily sums by their distinct, corrected rows; return how many were changed.
+
+    ``review`` sees the rows, with what each correction replaces, before they are published.
+    """
     with warehouse.step(DAILY_SUMS.name) as run:
         corrected = continuity.corrected_sums(warehouse.read(DAILY_SUMS))
         corrected, counts = observed(corrected, changed=F.count_if("was_corrected"))
-        warehouse.replace(CORRECTED_SUMS, corrected)
+        table = CORRECTED_SUMS.with_columns(original_in_sum=MONEY, prev_date="date")
+        warehouse.replace(table, corrected, review)
         run.rows_processed = counts.get["changed"]
     return run.rows_processed
 
@@ -99,12 +103,16 @@ def repair_continuity(warehouse: Warehouse) -> dict[str, Any]:
     The findings are returned, and kept for ``repair_history``.
     """
     with warehouse.step(REPAIR) as run:
-        found, _ = side_by_side(
+
+        def review(corrected: DataFrame) -> None:
+            run.details |= list_candidates(warehouse, corrected)
+
+        run.rows_processed, _ = side_by_side(
             warehouse.spark,
-            lambda: list_candidates(warehouse) | {"rows_changed": correct_opening_sums(warehouse)},
+            lambda: correct_opening_sums(warehouse, review),
             lambda: load_feed(warehouse, CURRENCY_DICTIONARY_FEED),
         )
-        run.rows_processed, run.details = found["rows_changed"], found | rebuild_mart(warehouse)
+        run.details |= {"rows_changed": run.rows_processed} | rebuild_mart(warehouse)
     return run.details
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.periods import ONE_DAY, Period
+from saldo.periods import ONE_DAY, Period, is_one_of
 from saldo.plans.balances import daily_balances, opening_balances
-from saldo.plans.turnover import account_turnover
+from saldo.plans.turnover import account_turnover, posting_sides
 from saldo.schemas import (
     ACCOUNTS,
     BALANCE_MART,
@@ -22,13 +22,17 @@ from saldo.schemas import (
 )
 from saldo.session import side_by_side
 from saldo.sources.audit import STOPPED
-from saldo.sources.warehouse import Warehouse
+from saldo.sources.warehouse import Check, Warehouse
 
 
 class MissingDaysError(LookupError):
     """A job needs days of a mart that have not been computed."""
 
 
+class PostingsGoneError(LookupError):
+    """A restatement would erase turnover, because the postings behind it are no longer stored."""
+
+
 def read_days(warehouse: Warehouse, mart: Table, days: Collection[date]) -> DataFrame:
     """Days of a daily mart. One that was never computed is an error, not a day of zeros."""
     if missing := warehouse.missing_partitions(mart, days):
@@ -44,9 +48,10 @@ class DailyMartsRun:
 
     Args:
         postings: The postings to count, if not all of the warehouse's.
+        accounts: The ``account_rk`` to recompute, if not all. The others keep their written rows.
         run_no: Stamped on the rows that the run writes; by default one more than the last run's.
-        rate_in_force: See ``account_turnover``.
-        unknown_is_passive: See ``daily_balances``.
+        rate_in_force: See ``account_turnover``; by default as the turnover was last written.
+        unknown_is_passive: See ``daily_balances``; by default as the balances were last written.
     """
 
     def __init__(
@@ -54,35 +59,41 @@ class DailyMartsRun:
         warehouse: Warehouse,
         postings: DataFrame | None = None,
         *,
+        accounts: DataFrame | None = None,
         run_no: int | None = None,
-        rate_in_force: bool = False,
-        unknown_is_passive: bool = False,
+        rate_in_force: bool | None = None,
+        unknown_is_passive: bool | None = None,
     ) -> None:
         self._warehouse = warehouse
         self._postings = postings
+        self._accounts = accounts
+        turnover, balances = warehouse.marks(TURNOVER_MART), warehouse.marks(BALANCE_MART)
+        if rate_in_force is None:
+            rate_in_force = turnover.get("rate_in_force", False)
+        if unknown_is_passive is None:
+            unknown_is_passive = balances.get("unknown_is_passive", False)
+        if run_no is None:
+            run_no = max(turnover.get("run_no", 0), balances.get("run_no", 0)) + 1
         self._rate_in_force = rate_in_force
         self._unknown_is_passive = unknown_is_passive
-        earlier = (warehouse.marks(m).get("run_no", 0) for m in (TURNOVER_MART, BALANCE_MART))
-        self.run_no = max(earlier) + 1 if run_no is None else run_no
+        self.run_no = run_no
 
-    def fill_turnover(self, days: Collection[date]) -> int:
-        """Recompute the turnover of these days; return the number of rows."""
+    def fill_turnover(self, days: Collection[date], check: Check | None = None) -> int:
+        """Recompute the turnover of these days, if it passes the check; return its size."""
         if not days:
             return 0
-        read = self._warehouse.read
+        read, rule = self._warehouse.read, {"rate_in_force": self._rate_in_force}
         with self._warehouse.step(TURNOVER_MART.name, Period.spanning(days)) as run:
-            postings = read(POSTINGS) if self._postings is None else self._postings
-            rows = account_turnover(
-                postings, read(ACCOUNTS), read(RATES), days, rate_in_force=self._rate_in_force
-            )
-            run.rows_processed = self._replace_days(TURNOVER_MART, rows, days)
+            postings = self._counted_postings()
+            rows = self._own(account_turnover(postings, read(ACCOUNTS), read(RATES), days, **rule))
+            run.rows_processed = self._replace_days(TURNOVER_MART, rows, days, check, **rule)
         return run.rows_processed
 
     def seed_balances(self, day: date) -> int:
         """Replace one day of the balance mart by the source system's balances."""
         read = self._warehouse.read
         with self._warehouse.step(BALANCE_MART.name, day) as run:
-            rows = opening_balances(read(SOURCE_BALANCES), read(RATES), day)
+            rows = opening_balances(self._own(read(SOURCE_BALANCES)), read(RATES), day)
             seeded = sorted(self._seeded_days() | {str(day)})
             run.rows_processed = self._replace_days(BALANCE_MART, rows, [day], seeded=seeded)
             if not run.rows_processed:
@@ -95,38 +106,47 @@ class DailyMartsRun:
 
     def fill_balances(self, period: Period) -> int:
         """Recompute balances from the written turnover and the written day before the period."""
-        warehouse = self._warehouse
+        warehouse, rule = self._warehouse, {"unknown_is_passive": self._unknown_is_passive}
         with warehouse.step(BALANCE_MART.name, period) as run:
             rows = daily_balances(
-                warehouse.read(ACCOUNTS),
-                read_days(warehouse, TURNOVER_MART, period.days),
-                read_days(warehouse, BALANCE_MART, [period.eve]),
+                self._own(warehouse.read(ACCOUNTS)),
+                self._own(read_days(warehouse, TURNOVER_MART, period.days)),
+                self._own(read_days(warehouse, BALANCE_MART, [period.eve])),
                 period,
-                unknown_is_passive=self._unknown_is_passive,
+                **rule,
             )
-            seeded = sorted(self._seeded_days() - set(map(str, period.days)))
-            run.rows_processed = self._replace_days(BALANCE_MART, rows, period.days, seeded=seeded)
+            marks = rule | {"seeded": sorted(self._seeded_days() - set(map(str, period.days)))}
+            run.rows_processed = self._replace_days(BALANCE_MART, rows, period.days, **marks)
         return run.rows_processed
 
     def build(self, period: Period) -> int:
         """Compute both marts for exactly this period; return the number of rows written."""
         return self._prepare(period.days, period, reopen=True) + self.fill_balances(period)
 
-    def restate(self, changed_days: Collection[date], period: Period) -> int:
-        """Bring the marts up to date after inputs of a period's days, or of its eve, have changed.
+    def restate(self, changed_days: Collection[date], reseed: Collection[date] = ()) -> int:
+        """Bring the written marts up to date after the postings of some days have changed.
 
-        Only those days' turnover is recomputed. Balances are, from the earliest of them on and
-        beyond the period for as long as they have been carried forward.
+        Only those days' turnover is recomputed, and the source balances of the days to ``reseed``.
+        Balances follow for as long as they have been carried forward. If an account would lose a
+        day's turnover altogether, nothing is changed: its postings must be loaded again first.
         """
-        days = [day for day in changed_days if day in period]
-        reopen = period.eve in changed_days
-        if not days and not reopen:
-            return 0
-        last = period.last
-        while self._is_carried(last + ONE_DAY):
-            last += ONE_DAY
-        stale = Period(period.first if reopen else min(days), last)
-        return self._prepare(days, period, reopen) + self.fill_balances(stale)
+        days = set(changed_days).intersection(self._warehouse.written_days(TURNOVER_MART))
+        written = self.fill_turnover(days, lambda _: self._require_postings(days))
+        written += sum(map(self.seed_balances, reseed))
+        stale = self._carried_from(days | {day + ONE_DAY for day in reseed})
+        return written + sum(map(self.fill_balances, stale))
+
+    def restate_rates(self, starts: Collection[date]) -> date | None:
+        """``restate`` every written day that rates starting on these days reach; return the first.
+
+        A rate in force may have reached any later day before its correction.
+        """
+        in_force_from = min(starts) if starts and self._rate_in_force else date.max
+        written = self._warehouse.written_days(TURNOVER_MART)
+        days = [day for day in written if day in starts or day >= in_force_from]
+        reseed = set(map(date.fromisoformat, self._seeded_days())).intersection(starts)
+        self.restate(days, reseed)
+        return min([*days, *reseed], default=None)
 
     def resume(self, period: Period, *, stop_before_balances_of: date | None = None) -> int:
         """Compute whatever a period still lacks, judging by the written marts alone.
@@ -157,6 +177,19 @@ class DailyMartsRun:
         )
         return sum(written)
 
+    def _counted_postings(self) -> DataFrame:
+        return self._warehouse.read(POSTINGS) if self._postings is None else self._postings
+
+    def _require_postings(self, days: Collection[date]) -> None:
+        key = list(TURNOVER_MART.key)
+        sides = posting_sides(self._counted_postings().where(is_one_of("oper_date", days)))
+        posted = sides.select("oper_date", "account_rk").toDF(*key).distinct()
+        lost = self._warehouse.read_partitions(TURNOVER_MART, days).join(posted, key, "left_anti")
+        if first := lost.agg(F.min(F.struct(*key))).first()[0]:
+            raise PostingsGoneError(
+                f"account {first.account_rk} has turnover on {first.on_date} but no postings left"
+            )
+
     def _seeded_days(self) -> set[str]:
         return set(self._warehouse.marks(BALANCE_MART).get("seeded", ()))
 
@@ -164,9 +197,30 @@ class DailyMartsRun:
         is_written = not self._warehouse.missing_partitions(BALANCE_MART, [day])
         return is_written and str(day) not in self._seeded_days()
 
+    def _carried_from(self, days: Collection[date]) -> Iterator[Period]:
+        """The periods of carried balances that follow from any of these days."""
+        last = date.min
+        for first in sorted(days):
+            if first > last and self._is_carried(first):
+                last = first
+                while self._is_carried(last + ONE_DAY):
+                    last += ONE_DAY
+                yield Period(first, last)
+
+    def _own(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows if self._accounts is None else rows.join(self._accounts, "account_rk", how)
+
     def _replace_days(
-        self, mart: Table, rows: DataFrame, days: Collection[date], **marks: object
+        self,
+        mart: Table,
+        rows: DataFrame,
+        days: Collection[date],
+        check: Check | None = None,
+        **marks: object,
     ) -> int:
-        stamped = rows.withColumn("run_no", F.lit(self.run_no))
+        rows = rows.withColumn("run_no", F.lit(self.run_no)).select(*mart.columns)
+        if self._accounts is not None:
+            stored = self._warehouse.read_partitions(mart, days)
+            rows = rows.unionByName(self._own(stored, "left_anti"))
         marks["run_no"] = self.run_no
-        return self._warehouse.replace_partitions(mart, stamped, days, marks=marks)
+        return self._warehouse.replace_partitions(mart, rows, days, check, marks)

@@ -1,4 +1,4 @@
-"""The audit trail of single files. There can be millions, so it is a table that Spark writes."""
+"""The audit trail of single files. There can be millions, so it is a log that Spark writes."""
 
 from __future__ import annotations
 
@@ -25,13 +25,12 @@ FILE_LOG = Table(
         "error_message": "string",
     },
     key=("run_id", "file_id", "table_name"),
-    starts_empty=True,
 )
 
 
 def read_file_log(warehouse: Warehouse) -> DataFrame:
     """One row per run and file, in its latest state."""
-    return keep_last(warehouse.read(FILE_LOG), FILE_LOG.key, ["end_time"])
+    return keep_last(warehouse.read_log(FILE_LOG), FILE_LOG.key, ["end_time"])
 
 
 class FileLog:
@@ -74,4 +73,4 @@ class FileLog:
             "first_bad_line": F.lit(None),
             "error_message": F.lit(None),
         }
-        self._warehouse.append(FILE_LOG, files.withColumns(defaults | values))
+        self._warehouse.add_to_log(FILE_LOG, files.withColumns(defaults | values))

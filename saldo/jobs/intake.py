@@ -5,21 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.jobs.file_log import FileLog
 from saldo.operators import union_all
 from saldo.operators.joins import lookup_join
 from saldo.operators.keys import key_counts
+from saldo.operators.running import with_running_total
 from saldo.schemas import DELIVERY_LINES, Feed, Table
-from saldo.scratch import materialize_with
+from saldo.scratch import materialize
 from saldo.session import side_by_side
-from saldo.sources.deliveries import Delivery, bad_lines, for_feed, lines_of
-from saldo.sources.text_files import LEGACY_ENCODING, read_lines
+from saldo.sources.deliveries import Deliveries, Delivery, bad_lines
+from saldo.sources.text_files import LEGACY_ENCODING, read_lines, read_records
 from saldo.sources.warehouse import Warehouse
 
-RECEIVED_LINES = DELIVERY_LINES.with_columns(file_path="string", modified_at="timestamp")
+RECEIVED_LINES = DELIVERY_LINES.with_columns(file_path="string", encoding="string")
+RECEIVED_FILES = Table(
+    "delivery_files",
+    {"file_id": "bigint", "file_path": "string", "content_hash": "bigint"},
+    key=("file_id",),
+    starts_empty=True,
+)
 QUARANTINE = Table(
     "delivery_quarantine",
     {
@@ -33,39 +40,43 @@ QUARANTINE = Table(
 )
 
 
-def receive_files(warehouse: Warehouse, inbox: str, fallback: str = LEGACY_ENCODING) -> int:
+def receive_files(
+    warehouse: Warehouse,
+    inbox: str,
+    fallback: str = LEGACY_ENCODING,
+    *,
+    quoted_line_breaks: bool = False,
+    utf16: bool = False,
+) -> int:
     """Make the files at or under ``inbox`` the delivered ones; return their number of lines.
 
-    A file keeps its ``file_id`` for as long as it stays there unchanged. New and changed files get
-    ids above all earlier ones, in order of modification time, so their lines win in a load.
+    A path with the same content keeps its ``file_id`` for good, even if it is fetched again. New
+    and changed files get ids above all earlier ones, in order of modification time, so their lines
+    win in a load. The options let a quoted field span lines and files be UTF-16 with a mark.
     """
-    identity = ["modified_at", "file_path"]
+    identity = RECEIVED_FILES.attributes
     with warehouse.step(DELIVERY_LINES.name, inbox) as run:
-        lines = read_lines(warehouse.spark, inbox, fallback)
-        known, seen = materialize_with(
-            warehouse.read(RECEIVED_LINES).select(*identity, "file_id").distinct(),
-            last_id=F.max("file_id"),
-        )
-        last_id = max(seen["last_id"] or 0, warehouse.marks(RECEIVED_LINES).get("last_id", 0))
-        # This window holds the list of new files, which Spark has in one place anyway.
-        next_id = F.count("*").over(Window.partitionBy("file_id").orderBy(*identity)) + last_id
-        ids, given = materialize_with(
-            lines.select(*identity)
-            .distinct()
-            .join(known, identity, "left")
-            .select("file_path", F.coalesce("file_id", next_id).alias("file_id")),
-            last_id=F.greatest(F.max("file_id"), F.lit(last_id)),
-        )
-        numbered = lookup_join(lines, ids, ["file_path"])
-        run.rows_processed = warehouse.replace(RECEIVED_LINES, numbered, marks=given)
+        read = read_records if quoted_line_breaks else read_lines
+        lines = read(warehouse.spark, inbox, fallback, utf16=utf16)
+        content_hash = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("content_hash")
+        files = materialize(lines.groupBy("file_path", "modified_at").agg(content_hash))
+
+        known = warehouse.read(RECEIVED_FILES)
+        given = union_all([known, warehouse.read(DELIVERY_LINES)]).agg(F.max("file_id")).first()[0]
+        new = files.join(known, identity, "left_anti").withColumn("last_id", F.lit(given or 0))
+        numbered = with_running_total(new, "last_id", ["modified_at", "file_path"], F.lit(1))
+        warehouse.append(RECEIVED_FILES, numbered.withColumn("file_id", F.expr("last_id + row_no")))
+
+        ids = files.join(warehouse.read(RECEIVED_FILES), identity).select("file_path", "file_id")
+        identified = lookup_join(lines, ids, ["file_path"])
+        run.rows_processed = warehouse.replace(RECEIVED_LINES, identified)
     return run.rows_processed
 
 
 def quarantine_bad_lines(warehouse: Warehouse, feeds: Sequence[Feed]) -> int:
     """Write the feeds' bad lines with their reasons to the quarantine; return their number."""
     with warehouse.step(QUARANTINE.name) as run:
-        checks = [partial(bad_lines, warehouse.read(DELIVERY_LINES), feed) for feed in feeds]
-        bad = union_all(side_by_side(warehouse.spark, *checks))
+        bad = bad_lines(warehouse.read(DELIVERY_LINES), feeds)
         run.rows_processed = warehouse.replace(QUARANTINE, bad)
     return run.rows_processed
 
@@ -79,34 +90,30 @@ def staging_table(feed: Feed) -> Table:
 def stage_deliveries(warehouse: Warehouse, feeds: Sequence[Feed]) -> int:
     """Write the accepted files' typed lines to staging; return how many files were refused.
 
-    Every file is logged before it is read and again with its outcome, also if the job fails.
+    Every file is logged before it is staged and again with its outcome, also if the job fails.
     """
-    lines = warehouse.read(DELIVERY_LINES)
-    table_name = for_feed({feed: feed.table.name for feed in feeds}).alias("table_name")
-    files = lines_of(lines, *feeds).select("file_id", table_name).distinct()
     with warehouse.step("staging") as run:
-        file_log = FileLog(warehouse, run)
-        file_log.started(files)
+        spark, file_log = warehouse.spark, FileLog(warehouse, run)
+        checked = Deliveries(warehouse.read(DELIVERY_LINES), feeds)
         try:
-            stages = [partial(_stage, warehouse, lines, feed) for feed in feeds]
-            deliveries = side_by_side(warehouse.spark, *stages)
-            staged = union_all(_staged_rows(warehouse, feed) for feed in feeds)
-            verdicts = union_all(delivery.files for delivery in deliveries).join(
-                key_counts(staged.distinct(), files.columns), files.columns, "left"
-            )
+            deliveries = side_by_side(spark, *[partial(checked.of, feed) for feed in feeds])
+            verdicts = union_all(delivery.files for delivery in deliveries)
+            file_log.started(verdicts)
+            side_by_side(spark, *[partial(_stage, warehouse, own) for own in deliveries])
+            staged = union_all(_staged_rows(warehouse, feed) for feed in feeds).distinct()
+            file = ["file_id", "table_name"]
+            verdicts = verdicts.join(key_counts(staged, file), file, "left")
             refused = sum(delivery.files_failed for delivery in deliveries)
             file_log.finished(verdicts, refused, rows="row_count")
         except Exception as error:
-            file_log.aborted(files, error)
+            file_log.aborted(checked.files(*feeds), error)
             raise
         run.rows_processed = sum(delivery.rows_read for delivery in deliveries)
     return refused
 
 
-def _stage(warehouse: Warehouse, lines: DataFrame, feed: Feed) -> Delivery:
-    delivery = Delivery.check(lines, feed)
-    warehouse.replace(staging_table(feed), delivery.rows())
-    return delivery
+def _stage(warehouse: Warehouse, delivery: Delivery) -> None:
+    warehouse.replace(staging_table(delivery.feed), delivery.rows())
 
 
 def _staged_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:

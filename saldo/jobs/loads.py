@@ -14,18 +14,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import total_sum
-from saldo.jobs.file_log import FileLog
+from saldo.jobs.file_log import FileLog, read_file_log
 from saldo.operators.joins import lookup_join
 from saldo.operators.keys import assert_unique
 from saldo.plans.loans import END, close_open_ends
 from saldo.schemas import DELIVERY_LINES, POSTINGS, Feed, Table
+from saldo.scratch import scratch_scope
 from saldo.session import side_by_side
-from saldo.sources.deliveries import Delivery
+from saldo.sources.audit import Run
+from saldo.sources.deliveries import Deliveries, Delivery
 from saldo.sources.warehouse import Warehouse
 
+_LOST_DATE_COLUMNS = {
+    "file_id": "bigint",
+    "file_name": "string",
+    "line_no": "bigint",
+    "column_name": "string",
+    "field_value": "string",
+    "is_final": "boolean",
+    "stored_date": "date",
+}
+
 
 class LoadResult(NamedTuple):
-    """What loading one feed did. ``rows_read`` are the data lines of the accepted files."""
+    """What loading one feed did.
+
+    ``rows_read`` are the data lines of the accepted files, and ``dates_lost`` their dates that
+    couldn't be read and were loaded as null.
+    """
 
     files_accepted: int
     files_failed: int
@@ -33,11 +49,15 @@ class LoadResult(NamedTuple):
     rows_processed: int
     rows_before: int
     rows_after: int
+    dates_lost: int = 0
 
 
 Strategy = Callable[[Warehouse, Delivery], int]
 """Applies a feed's accepted files to its table, and returns how many rows they gave."""
 
+Approval = Callable[[Delivery], object]
+"""Looks at a feed's checked files before its table is changed, and raises to stop the load."""
+
 
 def reload(warehouse: Warehouse, delivery: Delivery) -> int:
     """Replace the table: per key by the last line, whole, with an open end closed."""
@@ -95,37 +115,51 @@ def with_source_file(table: Table) -> Table:
     return table.with_columns(file_id="bigint")
 
 
+def lost_dates_table(feed: Feed) -> Table:
+    """Where the feed's last load lists the dates that it turned into nulls."""
+    key = ("file_id", "line_no", "column_name")
+    return Table(f"dq_lost_dates_{feed.table.name}", _LOST_DATE_COLUMNS, key, starts_empty=True)
+
+
 def load_feeds(
-    warehouse: Warehouse, feeds: Sequence[Feed], strategy: Strategy = merge
+    warehouse: Warehouse,
+    feeds: Sequence[Feed],
+    strategy: Strategy = merge,
+    retries: int = 0,
+    approve: Approval | None = None,
 ) -> dict[str, LoadResult]:
-    """Load feeds side by side; return their results by table name.
+    """Check the feeds' files in one pass and ``merge``, ``reload`` or ``append`` the accepted ones.
 
-    A table that fails doesn't hold up the others. Its error is raised once they are done.
+    The tables are loaded side by side, and the results come by their names. One that fails is tried
+    again so many times and doesn't hold up the others; its error is raised once they are done.
+    Every attempt leaves a record in the audit log, and one per file in the file log.
     """
-    loads = [partial(load_feed, warehouse, feed, strategy) for feed in feeds]
-    results = side_by_side(warehouse.spark, *loads)
-    return {feed.table.name: result for feed, result in zip(feeds, results, strict=True)}
-
 
-def load_feed(warehouse: Warehouse, feed: Feed, strategy: Strategy = merge) -> LoadResult:
-    """Check a feed's files and ``merge``, ``reload`` or ``append`` the accepted ones.
+    def load(feed: Feed, attempt_no: int = 1) -> LoadResult:
+        try:
+            with warehouse.step(feed.table.name, feed.file_name) as run:
+                run.details = {"attempt_no": attempt_no}
+                return _attempt(warehouse, run, deliveries, feed, strategy, approve)
+        except Exception:
+            if attempt_no > retries:
+                raise
+        return load(feed, attempt_no + 1)
+
+    with scratch_scope():
+        deliveries = Deliveries(warehouse.read(DELIVERY_LINES), feeds)
+        results = side_by_side(warehouse.spark, *[partial(load, feed) for feed in feeds])
+    return {feed.table.name: result for feed, result in zip(feeds, results, strict=True)}
 
-    The table gets a record in the audit log, and each file one in the file log.
-    """
-    spark, lines = warehouse.spark, warehouse.read(DELIVERY_LINES)
 
-    def size() -> int:
-        return warehouse.read(feed.table).count()
-
-    with warehouse.step(feed.table.name, feed.file_name) as run:
-        before, delivery = side_by_side(spark, size, lambda: Delivery.check(lines, feed))
-        accepted, refused = delivery.files_accepted, delivery.files_failed
-        processed = strategy(warehouse, delivery) if accepted else 0
-        log_files = partial(FileLog(warehouse, run).finished, delivery.files, refused)
-        after, _ = side_by_side(spark, size, log_files)
-        result = LoadResult(accepted, refused, delivery.rows_read, processed, before, after)
-        run.rows_processed, run.details = processed, result._asdict()
-    return result
+def load_feed(
+    warehouse: Warehouse,
+    feed: Feed,
+    strategy: Strategy = merge,
+    retries: int = 0,
+    approve: Approval | None = None,
+) -> LoadResult:
+    """``load_feeds`` for one feed. Processes may load different feeds at the same time."""
+    return load_feeds(warehouse, [feed], strategy, retries, approve)[feed.table.name]
 
 
 def load_history(warehouse: Warehouse) -> DataFrame:
@@ -133,6 +167,26 @@ def load_history(warehouse: Warehouse) -> DataFrame:
     return warehouse.audit.read_details(dict.fromkeys(LoadResult._fields, "bigint"))
 
 
+def load_attempts(warehouse: Warehouse) -> DataFrame:
+    """Every attempt to load some files, failed or not, with the number of its file records."""
+    details = F.col("details")
+    files = read_file_log(warehouse).groupBy("run_id").agg(F.count("*").alias("files_recorded"))
+    return (
+        warehouse.audit.read()
+        .where(F.map_contains_key(details, "attempt_no"))
+        .join(files, "run_id")
+        .select(
+            "table_name",
+            details["attempt_no"].cast("int").alias("attempt_no"),
+            "status",
+            "files_recorded",
+            "rows_processed",
+            details["rows_after"].cast("bigint").alias("rows_after"),
+            "error_message",
+        )
+    )
+
+
 def merge_actions(warehouse: Warehouse, table: Table) -> DataFrame:
     """A table's rows with ``load_action``, what ``merge`` did when it last wrote them."""
     action = F.when(~F.col("was_stored"), "inserted").when(F.col("lines_applied") > 0, "updated")
@@ -158,5 +212,49 @@ def reconcile_postings(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _attempt(
+    warehouse: Warehouse,
+    run: Run,
+    deliveries: Deliveries,
+    feed: Feed,
+    strategy: Strategy,
+    approve: Approval | None,
+) -> LoadResult:
+    spark, file_log = warehouse.spark, FileLog(warehouse, run)
+
+    def size() -> int:
+        run.details["rows_after"] = warehouse.read(feed.table).count()
+        return run.details["rows_after"]
+
+    def apply() -> int:
+        _list_lost_dates(warehouse, delivery, run)
+        if approve:
+            approve(delivery)
+        return strategy(warehouse, delivery) if delivery.files_accepted else 0
+
+    try:
+        before, delivery = side_by_side(spark, size, lambda: deliveries.of(feed))
+        run.details |= delivery.null_dates
+        run.rows_processed, _ = side_by_side(spark, apply, lambda: file_log.started(delivery.files))
+    except Exception as error:
+        file_log.aborted(deliveries.files(feed), error)
+        raise
+    accepted, refused = delivery.files_accepted, delivery.files_failed
+    after, _ = side_by_side(spark, size, lambda: file_log.finished(delivery.files, refused))
+    rows = delivery.rows_read, run.rows_processed, before, after
+    result = LoadResult(accepted, refused, *rows, delivery.dates_lost)
+    run.details |= result._asdict()
+    return result
+
+
+def _list_lost_dates(warehouse: Warehouse, delivery: Delivery, run: Run) -> None:
+    table = lost_dates_table(delivery.feed)
+    if delivery.dates_lost:
+        warehouse.replace(table, delivery.lost_dates(warehouse.read(delivery.feed.table)))
+        run.warn(f"dates turned into nulls: {delivery.dates_lost}; see {table.name}")
+    elif warehouse.is_filled(table):
+        warehouse.replace(table, warehouse.read(table).limit(0))
+
+
 def _with_undelivered(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.select("*", *[F.lit(None).alias(name) for name in feed.not_delivered])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -42,8 +42,6 @@ RELOAD_CHANGES = Table(
 
 _SOURCES = (DEALS, HOLIDAYS, PRODUCTS)
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class RestoreResult:
@@ -65,7 +63,8 @@ def preview_reload(warehouse: Warehouse) -> dict[str, int]:
     """Write what a full reload would do to the deals; return their row counts around it."""
     with warehouse.step(RELOAD_CHANGES.name) as run:
         stored = warehouse.read(DEALS)
-        delivered = Delivery.check(warehouse.read(DELIVERY_LINES), DEAL_FEED).latest()
+        delivery = Delivery.check(warehouse.read(DELIVERY_LINES), DEAL_FEED)
+        delivered = delivery.latest() if delivery.files_accepted else warehouse.read(DEALS)
         kind = F.col("change_type")
         changes, counts = observed(
             reload_changes(stored, delivered),
@@ -78,7 +77,11 @@ def preview_reload(warehouse: Warehouse) -> dict[str, int]:
 
 
 def restore_mart(warehouse: Warehouse, period: Period) -> RestoreResult:
-    """Reload deals and products in full and rebuild the mart, measuring a period's gaps twice."""
+    """Reload deals and products in full and rebuild the mart, measuring a period's gaps twice.
+
+    The audit record has both profiles of each table, as JSON under ``before <table>`` and
+    ``after <table>``. A mart that was never written is profiled as the stored tables would fill it.
+    """
     with warehouse.step("loan_holiday_restore", period) as run:
         # A DataFrame keeps the table versions it was read from, so the reload needn't wait for it.
         before, _ = side_by_side(
@@ -88,12 +91,16 @@ def restore_mart(warehouse: Warehouse, period: Period) -> RestoreResult:
         )
         run.rows_processed = refresh_mart(warehouse)
         after = _coverage(warehouse, period).collect()
-    for moment, profiles in (("before", before), ("after", after)):
-        for profile in profiles:
-            log.info("%s the restore: %s", moment, profile.asDict())
+        run.details = {
+            f"{moment} {profile.table_name}": json.dumps(profile.asDict(), default=str)
+            for moment, profiles in (("before", before), ("after", after))
+            for profile in profiles
+        }
     return RestoreResult(*({row.table_name: row for row in rows} for rows in (before, after)))
 
 
 def _coverage(warehouse: Warehouse, period: Period) -> DataFrame:
-    tables = {table.name: warehouse.read(table) for table in (*_SOURCES, LOAN_HOLIDAY_MART)}
-    return start_date_coverage(tables, period)
+    tables = {table.name: warehouse.read(table) for table in _SOURCES}
+    is_written = warehouse.is_filled(LOAN_HOLIDAY_MART)
+    mart = warehouse.read(LOAN_HOLIDAY_MART) if is_written else holiday_mart(*tables.values())
+    return start_date_coverage(tables | {LOAN_HOLIDAY_MART.name: mart}, period)

@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from saldo.jobs import loads
-from saldo.jobs.daily_marts import DailyMartsRun
+from saldo.jobs.daily_marts import DailyMartsRun, MissingDaysError
 from saldo.jobs.report_exchange import export_report
 from saldo.jobs.reporting import build_reports
 from saldo.periods import Period
-from saldo.schemas import DETAIL_FEEDS
+from saldo.schemas import BALANCE_MART, DETAIL_FEEDS
 from saldo.sources.audit import COMPLETED
 from saldo.sources.warehouse import Warehouse
 
@@ -28,6 +28,7 @@ def close_month(
     export_path: str,
     *,
     append_postings: bool = False,
+    carry_forward: bool = False,
     from_start: bool = False,
 ) -> list[str]:
     """Run the stages of the close in order; return the names of those that ran.
@@ -37,20 +38,27 @@ def close_month(
 
     Args:
         append_postings: Add the delivered postings to the stored ones instead of replacing them.
+        carry_forward: Open from the written balances or not at all, never from the source system's.
         from_start: Repeat the finished stages too, for instance because files were corrected.
     """
     period = Period.reported_on(report_date)
     marts = DailyMartsRun(warehouse)
+
+    def balances() -> int:
+        return (0 if carry_forward else marts.open_period(period)) + marts.fill_balances(period)
+
     stages = {
         "load": lambda: _load_details(warehouse, append_postings),
         "turnover": lambda: marts.fill_turnover(period.days),
-        "balances": lambda: marts.open_period(period) + marts.fill_balances(period),
+        "balances": balances,
         "report": lambda: build_reports(warehouse, [report_date]).row_count,
         "export": lambda: export_report(warehouse, export_path, period=period),
     }
     due = list(stages) if from_start else _unfinished(warehouse, report_date, list(stages))
     log.info("closing %s: %s", period, ", ".join(due))
     with warehouse.step(CLOSE, report_date):
+        if carry_forward and warehouse.missing_partitions(BALANCE_MART, [period.eve]):
+            raise MissingDaysError(f"the balances of {period.eve} aren't finished")
         for stage in due:
             with warehouse.step(f"{CLOSE} {stage}", report_date) as run:
                 run.rows_processed = stages[stage]()

@@ -19,7 +19,9 @@ from saldo.operators.diff import changed_cells, pair_rows
 from saldo.operators.validity import distinct_days
 from saldo.periods import Period
 from saldo.plans.balances import BALANCES
+from saldo.plans.turnover import posting_sides
 from saldo.schemas import BALANCE_MART, POSTINGS, RATE_FEED, RATES, REPORT_ROW_KEY, REPORT_TOTALS
+from saldo.scratch import materialize
 from saldo.sources.warehouse import Warehouse
 
 
@@ -34,17 +36,23 @@ def known_at(moment: datetime) -> Column:
 
 
 def take_in_late_postings(warehouse: Warehouse, period: Period, closed_at: datetime) -> DataFrame:
-    """Restate a period for the postings loaded since its close; return the balances that moved."""
+    """Restate a period for the postings loaded since its close; return the balances that moved.
+
+    Only the accounts that got such postings are recomputed and compared.
+    """
     late = warehouse.read(POSTINGS).where(~known_at(closed_at) & period.covers("oper_date"))
-    days = distinct_days(late, "oper_date")
+    sides = materialize(posting_sides(late).select("oper_date", "account_rk").distinct())
+    days = distinct_days(sides, "oper_date")
+    accounts = materialize(sides.select("account_rk").distinct())
     affected = Period(days[0], period.last).days if days else []
 
     def balances(version: str) -> DataFrame:
         renamed = [F.col(name).alias(f"{version}_{name}") for name in BALANCES]
-        return read_days(warehouse, BALANCE_MART, affected).select(*BALANCE_MART.key, *renamed)
+        own = read_days(warehouse, BALANCE_MART, affected).join(accounts, "account_rk", "left_semi")
+        return own.select(*BALANCE_MART.key, *renamed)
 
     old = balances("old")
-    DailyMartsRun(warehouse).restate(days, period)
+    DailyMartsRun(warehouse, accounts=accounts).restate(days)
     if days:
         refresh_reports(warehouse, since=days[0])
     return (
@@ -55,18 +63,19 @@ def take_in_late_postings(warehouse: Warehouse, period: Period, closed_at: datet
 
 
 def apply_rate_corrections(warehouse: Warehouse, report_date: date) -> DataFrame:
-    """Load the delivered rates and restate a reported period; return the totals that moved.
+    """Load the delivered rates and restate the marts; return a report's totals that moved.
 
-    Every day with a delivered rate is restated, changed or not. A run that failed after the load
-    is thus made good by the next, which finds the rates already equal.
+    Every written day that a delivered rate reaches is restated, changed or not and in whatever
+    month. A run that failed after the load is thus made good by the next.
     """
     period = Period.reported_on(report_date)
     old_report = read_report(warehouse, period)
 
     load_feed(warehouse, RATE_FEED)
     delivered = merge_actions(warehouse, RATES).where("lines_applied > 0")
-    DailyMartsRun(warehouse).restate(distinct_days(delivered, "data_actual_date"), period)
-    refresh_reports(warehouse, since=period.first)
+    starts = distinct_days(delivered, "data_actual_date")
+    if first_restated := DailyMartsRun(warehouse).restate_rates(starts):
+        refresh_reports(warehouse, since=first_restated)
 
     reports = pair_rows(old_report, read_report(warehouse, period), REPORT_ROW_KEY)
     difference = F.col("new_value") - F.col("old_value")

@@ -13,6 +13,7 @@ from saldo.session import shuffle_partitions, small_table
 
 SALT = "_salt"
 SHARDS = "_shards"
+USES = "_uses"
 
 # A key gets one shard for every half of an average shuffle partition that its rows would fill.
 _SHARDS_PER_PARTITION = 2
@@ -22,22 +23,25 @@ _SAMPLED_ROWS_PER_SHARD = 500
 class HotKeys:
     """The hot keys among ``keys``, which has just the key columns of every row.
 
-    Their shares are estimated from a sample. That only decides how rows are spread over tasks;
-    no result depends on it. There are at most about twice as many as shuffle partitions, whatever
-    the number of rows, which is what allows them to be collected and broadcast.
+    Their shares are estimated from a sample, unless the keys come counted, with a column ``USES``.
+    That only decides how rows are spread over tasks; no result depends on it. There are at most
+    about twice as many as shuffle partitions, whatever the number of rows, which is what allows
+    them to be collected and broadcast.
     """
 
     def __init__(self, keys: DataFrame) -> None:
-        spark = keys.sparkSession
-        all_shards = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
-        total = max(keys.count(), all_shards)
-        sampled = min(total, all_shards * _SAMPLED_ROWS_PER_SHARD)
-        shard_size = sampled / all_shards
+        all_shards = _SHARDS_PER_PARTITION * shuffle_partitions(keys.sparkSession)
+        if USES in keys.columns:
+            seen = max(keys.agg(F.sum(USES)).first()[0] or 0, all_shards)
+        else:
+            total = max(keys.count(), all_shards)
+            seen = min(total, all_shards * _SAMPLED_ROWS_PER_SHARD)
+            keys = keys.sample(seen / total, seed=1).withColumn(USES, F.lit(1))
+        shard_size = seen / all_shards
         frequent = (
-            keys.sample(sampled / total, seed=1)
-            .groupBy(F.xxhash64(*keys.columns))
-            .count()
-            .where(F.col("count") > shard_size)
+            keys.groupBy(F.xxhash64(*keys.drop(USES).columns))
+            .agg(F.sum(USES).alias(USES))
+            .where(F.col(USES) > shard_size)
         )
         self._shards = [(key, math.ceil(count / shard_size)) for key, count in frequent.collect()]
 

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from saldo.functions import ColumnOrName, or_zero
 from saldo.operators.joins import Lookup
 from saldo.operators.keys import keep_last
+from saldo.operators.skew import USES
 from saldo.periods import Period
+from saldo.scratch import materialize
 
 # The days of a block are the bits of a bigint, clear of its sign.
 BLOCK_DAYS = 62
@@ -68,12 +70,18 @@ class DayBlocks:
         """The number of a day's block."""
         return F.floor(self._offset(day) / BLOCK_DAYS).cast("int")
 
-    def holds(self, mask: str, day: str) -> Column:
-        """A condition: the mask of the day's block has that day."""
-        return F.getbit(mask, F.pmod(self._offset(day), F.lit(BLOCK_DAYS))) == 1
+    def mask_of(self, day: str) -> Column:
+        """The mask that has just a day, within its block."""
+        bit = F.pmod(self._offset(day), F.lit(BLOCK_DAYS))
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
 
     def covered(self, versions: DataFrame, validity: Validity) -> DataFrame:
-        """One row per version and ``block`` it touches, with the mask ``days`` that it covers."""
+        """One row per version and ``block`` it touches, with the mask ``days`` that it covers.
+
+        Versions that come with a ``block`` are looked at for that block alone.
+        """
+        if "block" not in versions.columns:
+            versions = versions.withColumn("block", F.explode(F.lit(self.numbers)))
         block_start = F.col("block") * BLOCK_DAYS
         end = F.least(self._offset(validity.end), F.lit(self._last_offset))
         bits = {
@@ -82,7 +90,6 @@ class DayBlocks:
         }
         return (
             versions.where(F.isnotnull(validity.key) & F.isnotnull(validity.start))
-            .withColumn("block", F.explode(F.lit(self.numbers)))
             .withColumns(bits)
             .where("_low <= _high")
             .withColumn("days", F.expr("shiftleft(2L, _high) - shiftleft(1L, _low)"))
@@ -109,6 +116,25 @@ class DayBlocks:
             .where("days != 0")
         )
 
+    def join(
+        self,
+        facts: DataFrame,
+        timeline: DataFrame,
+        day: str,
+        prefixes: Sequence[str],
+        probes: DataFrame | None,
+        growth: int = 1,
+    ) -> DataFrame:
+        """Add to facts the columns that an ``in_force`` timeline has for their keys and day."""
+        key, _, _, *added = timeline.columns
+        lookup = Lookup(timeline.withColumnRenamed("days", "_days"), [key, "block"], probes, growth)
+        has_day = F.col("_days").bitwiseAND(self.mask_of(day)) != 0
+        facts = facts.withColumn("_block", self.block_of(day))
+        for prefix in prefixes:
+            found = lookup.join(facts, [prefix + key, "_block"], where=has_day)
+            facts = found.drop("_days").withColumnsRenamed({name: prefix + name for name in added})
+        return facts.drop("_block")
+
     def each_day(self, masks: DataFrame, name: str) -> DataFrame:
         """Replace ``block`` and ``days`` by one row for each of those days."""
         return self._each_bit(masks, F.col("days"), name).drop("block", "days", "_bit")
@@ -136,6 +162,52 @@ class DayBlocks:
         return F.unix_date(day) - self._origin
 
 
+class VersionsInUse:
+    """The versions that facts of any dates need, prepared for joining to those facts.
+
+    One pass over the facts finds the blocks in which each key is used, on which days and how often.
+    The lookup has rows for just those, however many years lie between, and the counts tell its hot
+    keys. The arguments are those of ``join_in_force``.
+    """
+
+    def __init__(
+        self,
+        facts: DataFrame,
+        versions: DataFrame,
+        validity: Validity,
+        day: str,
+        columns: Sequence[ColumnOrName],
+        prefixes: Sequence[str] = ("",),
+    ) -> None:
+        self._blocks = blocks = DayBlocks([date.min, date.max])
+        self._day, self._key, self._prefixes = day, [validity.key, "block"], prefixes
+        key = F.explode(F.array(*[prefix + validity.key for prefix in prefixes]))
+        self._uses = materialize(
+            facts.select(key.alias(validity.key), blocks.block_of(day).alias("block"), day)
+            .groupBy(*self._key)
+            .agg(F.bit_or(blocks.mask_of(day)).alias("used_days"), F.count("*").alias(USES))
+        )
+        needed = versions.join(self._uses.hint("merge"), validity.key)
+        self.timeline = materialize(
+            blocks.in_force(needed, validity, *columns, "used_days")
+            .withColumn("days", F.expr("days & used_days"))
+            .where("days != 0")
+            .drop("used_days")
+        )
+
+    def join(self, facts: DataFrame) -> DataFrame:
+        """The facts with the columns of their versions."""
+        probes = self._uses.select(*self._key, USES)
+        return self._blocks.join(facts, self.timeline, self._day, self._prefixes, probes)
+
+    def daily_uses(self) -> DataFrame:
+        """Roughly the ``USES`` of the columns' values on each day, as probes for a next lookup."""
+        uses = self._uses.join(self.timeline, self._key, "left").withColumns(
+            {"days": F.coalesce("days", "used_days"), USES: F.col(USES) / F.bit_count("used_days")}
+        )
+        return self._blocks.each_day(uses, self._day)
+
+
 def join_in_force(
     facts: DataFrame,
     versions: DataFrame,
@@ -153,23 +225,16 @@ def join_in_force(
     long its key's history is.
 
     Args:
-        days: The days that facts can have. If not given, they are read from the facts.
+        days: The days that facts can have, if those are known and close together. That spares the
+            pass over the facts that ``VersionsInUse`` makes.
         prefixes: For facts with several keys, such as ``credit_`` + key and ``debet_`` + key. The
             columns are added once for each, under the same prefix.
         once_a_day: The facts have one row per key and day at most, so no key can be hot.
     """
-    blocks = DayBlocks(distinct_days(facts, day) if days is None else days)
+    if days is None:
+        return VersionsInUse(facts, versions, validity, day, columns, prefixes).join(facts)
+    blocks = DayBlocks(days)
+    keys = F.explode(F.array(*[prefix + validity.key for prefix in prefixes]))
+    probes = None if once_a_day else facts.select(keys, blocks.block_of(day))
     timeline = blocks.in_force(versions, validity, *columns)
-    added = [name for name in timeline.columns if name not in (validity.key, "block", "days")]
-    facts = facts.withColumn("_block", blocks.block_of(day))
-    keys = [prefix + validity.key for prefix in prefixes]
-    lookup = Lookup(
-        timeline.withColumnRenamed("days", "_days"),
-        [validity.key, "block"],
-        probes=None if once_a_day else facts.select(F.explode(F.array(*keys)), "_block"),
-        growth=len(blocks.numbers),
-    )
-    for prefix, key in zip(prefixes, keys, strict=True):
-        found = lookup.join(facts, [key, "_block"], where=blocks.holds("_days", day))
-        facts = found.drop("_days").withColumnsRenamed({name: prefix + name for name in added})
-    return facts.drop("_block")
+    return blocks.join(facts, timeline, day, prefixes, probes, growth=len(blocks.numbers))

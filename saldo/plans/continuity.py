@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from saldo.functions import or_zero
 from saldo.functions.money import TOTAL, total_sum
 from saldo.operators.joins import join_children, lookup_join
-from saldo.operators.keys import key_counts
 from saldo.periods import Period
 from saldo.schemas import CLIENT_BALANCE_MART, DAILY_SUMS
 
@@ -21,10 +20,10 @@ UNKNOWN_CURRENCY = "-1"
 
 
 def with_neighbours(sums: DataFrame) -> DataFrame:
-    """Each distinct row with its ``row_count`` and the account's previous and next row.
+    """Each distinct row with the account's previous and next row and its ``account_rows`` in all.
 
-    ``difference`` is the opening sum less the previous closing sum. Copies are combined before any
-    shuffle, which bounds an account's window by the calendar.
+    ``difference`` is the opening sum less the previous closing sum. Copies are combined before the
+    one shuffle, which bounds an account's rows by the calendar.
     """
     by_day = Window.partitionBy("account_rk").orderBy("effective_date")
     neighbours = {
@@ -33,9 +32,12 @@ def with_neighbours(sums: DataFrame) -> DataFrame:
         "next_date": F.lead("effective_date").over(by_day),
         "next_account_in_sum": F.lead("account_in_sum").over(by_day),
     }
+    day = F.struct("effective_date", *DAILY_SUMS.attributes)
     difference = F.col("account_in_sum") - F.col("prev_account_out_sum")
     return (
-        key_counts(sums, list(DAILY_SUMS.columns))
+        sums.groupBy("account_rk")
+        .agg(F.collect_set(day).alias("days"), F.count("*").alias("account_rows"))
+        .select("account_rk", F.inline("days"), "account_rows")
         .withColumns(neighbours)
         .withColumns({"difference": difference.cast(TOTAL), "is_break": or_zero(difference) != 0})
     )
@@ -73,25 +75,30 @@ def closing_corrections(sums: DataFrame) -> DataFrame:
     )
 
 
-def candidate_corrections(sums: DataFrame) -> DataFrame:
-    """Two rows per break: the opening sum and the closing sum, either of which could mend it."""
-    return breaks(sums).selectExpr(
+def candidate_corrections(corrected: DataFrame) -> DataFrame:
+    """Two rows per break in ``corrected_sums``: either sum's correction could mend it."""
+    return corrected.where("was_corrected").selectExpr(
         "account_rk",
         """stack(2,
-            effective_date, 'account_in_sum', account_in_sum, prev_account_out_sum,
-            prev_date, 'account_out_sum', prev_account_out_sum, account_in_sum
+            effective_date, 'account_in_sum', original_in_sum, account_in_sum,
+            prev_date, 'account_out_sum', account_in_sum, original_in_sum
         ) AS (effective_date, column_name, original_value, corrected_value)""",
     )
 
 
 def corrected_sums(sums: DataFrame) -> DataFrame:
-    """Every distinct row with its opening sum repaired, ``was_corrected`` and ``correction``."""
+    """Every distinct row with its opening sum repaired, ``was_corrected`` and ``correction``.
+
+    A corrected row also has its ``original_in_sum`` and the ``prev_date`` that the new one is from.
+    """
     return with_neighbours(sums).selectExpr(
         *DAILY_SUMS.key,
         "if(is_break, prev_account_out_sum, account_in_sum) AS account_in_sum",
         "account_out_sum",
         "is_break AS was_corrected",
         "-difference AS correction",
+        "if(is_break, account_in_sum, NULL) AS original_in_sum",
+        "if(is_break, prev_date, NULL) AS prev_date",
     )
 
 
@@ -102,7 +109,7 @@ def summary(sums: DataFrame) -> DataFrame:
         .groupBy("account_rk")
         .agg(
             F.count_if("is_break").alias("breaks"),
-            F.sum("row_count").alias("records"),
+            F.max("account_rows").alias("records"),
             F.min("effective_date").alias("min_date"),
             F.max("effective_date").alias("max_date"),
         )

@@ -7,12 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.functions.accounts import ledger_account, signed_movement
-from saldo.functions.money import TOTAL, total_sum
+from saldo.functions.accounts import is_active, ledger_account, signed_movement
+from saldo.functions.money import TOTAL, rate_or_par, total_in_rubles, total_sum
 from saldo.operators.joins import lookup_join
 from saldo.operators.running import with_running_total
+from saldo.operators.validity import Validity, join_in_force
 from saldo.periods import Period
-from saldo.plans.turnover import posting_sides, postings_in_rubles, with_account_version
+from saldo.plans.turnover import (
+    posting_sides,
+    postings_in_rubles,
+    with_account_version,
+    with_rate_in_force,
+)
+
+CURRENCY_VERSIONS = Validity("currency_rk", "data_actual_date", "data_actual_end_date")
 
 
 def account_statement(postings: DataFrame) -> DataFrame:
@@ -37,7 +45,7 @@ def correspondence(
     """The period's postings and ruble amounts for each debited and credited ledger account."""
     postings = postings.where(period.covers("oper_date"))
     return (
-        postings_in_rubles(postings, accounts, rates, ledger_account(), days=period.days)
+        postings_in_rubles(postings, accounts, rates, ledger_account())
         .groupBy("debet_ledger_account", "credit_ledger_account")
         .agg(
             F.count("*").alias("posting_count"),
@@ -127,3 +135,25 @@ def revaluation(balances: DataFrame, rates: DataFrame, day: date) -> DataFrame:
         revalued.cast(TOTAL).alias("revalued_rub"),
         (revalued - F.col("balance_out_rub")).cast(TOTAL).alias("difference"),
     )
+
+
+def currency_positions(
+    balances: DataFrame, currencies: DataFrame, rates: DataFrame, period: Period
+) -> DataFrame:
+    """Per day and currency of ``daily_balances``: active less passive, at the rate in force."""
+    balance, days = F.col("balance_out"), {"days": period.days, "once_a_day": True}
+    totals = balances.groupBy("on_date", "currency_rk").agg(
+        total_sum(F.when(is_active(), balance)).alias("active_balance"),
+        total_sum(F.when(~is_active(), balance)).alias("passive_balance"),
+        total_sum(signed_movement(is_active(), balance)).alias("net_position"),
+    )
+    name = ["code_iso_char"]
+    named = join_in_force(totals, currencies, CURRENCY_VERSIONS, "on_date", name, **days)
+    return with_rate_in_force(named, rates, **days).select(
+        *totals.columns[:2],
+        *name,
+        *totals.columns[2:],
+        rate_or_par("rate").alias("rate"),
+        "rate_date",
+        total_in_rubles("net_position", rate_or_par("rate")).alias("net_position_rub"),
+    )

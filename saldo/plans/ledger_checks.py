@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.accounts import is_ruble
 from saldo.functions.money import total_sum
-from saldo.operators.keys import duplicate_rows
-from saldo.operators.validity import distinct_days
+from saldo.operators.validity import distinct_days, in_force_on
 from saldo.plans.turnover import (
+    ACCOUNT_VERSIONS,
     daily_amounts,
+    side_versions,
     with_account_version,
     with_day_rate,
-    with_side_versions,
 )
-from saldo.schemas import POSTING_FEED
+from saldo.schemas import ACCOUNTS, POSTING_FEED
 
 _POSTING_VALUES = tuple(POSTING_FEED.columns)
 
@@ -29,21 +31,17 @@ def double_entry_faults(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         WHEN credit_currency_rk = debet_currency_rk AND credit_amount != debet_amount THEN 'unequal'
     END"""
     return (
-        with_side_versions(postings.select(*_POSTING_VALUES), accounts, "currency_rk")
+        side_versions(postings, accounts, "currency_rk")
+        .join(postings.select(*_POSTING_VALUES))
         .select(*_POSTING_VALUES, F.expr(reason).alias("reason"))
         .where("reason IS NOT NULL")
     )
 
 
 def repeated_postings(postings: DataFrame) -> DataFrame:
-    """Sets of alike postings, with the number and spread of the loads that brought them.
-
-    Few postings repeat, so a count of their hashes first sets the single ones aside.
-    """
-    hashed = postings.withColumn("fingerprint", F.xxhash64(*_POSTING_VALUES))
+    """Sets of alike postings, with the number and spread of the loads that brought them."""
     return (
-        duplicate_rows(hashed, ["fingerprint"])
-        .groupBy(*_POSTING_VALUES)
+        postings.groupBy(*_POSTING_VALUES)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("loaded_at").alias("load_count"),
@@ -76,6 +74,41 @@ def missing_rate_exposure(postings: DataFrame, accounts: DataFrame, rates: DataF
     )
 
 
+def reconciled_balances(
+    carried: DataFrame, source: DataFrame, accounts: DataFrame, day: date
+) -> DataFrame:
+    """Each account's balance of a day in the mart and the source system, and how they compare."""
+    is_day = F.col("on_date") == day
+    versions = accounts.select(*ACCOUNTS.key, ACCOUNT_VERSIONS.end, "currency_rk")
+    currencies = in_force_on(versions, ACCOUNT_VERSIONS, day)
+    mart = carried.where(is_day).selectExpr(
+        "account_rk", "balance_out AS carried_balance", "true AS in_mart"
+    )
+    extract = source.where(is_day).selectExpr(
+        "account_rk",
+        "currency_rk AS source_currency_rk",
+        "balance_out AS source_balance",
+        "true AS in_source",
+    )
+    status = """CASE
+        WHEN in_mart IS NULL THEN 'source_only'
+        WHEN in_source IS NULL THEN 'mart_only'
+        WHEN source_balance IS NULL THEN 'source_null'
+        WHEN currency_rk != source_currency_rk THEN 'currency_differs'
+        WHEN carried_balance = source_balance THEN 'matched'
+        ELSE 'balance_differs'
+    END"""
+    is_comparable = F.col("status").isin("matched", "balance_differs")
+    difference = F.col("carried_balance") - F.col("source_balance")
+    return (
+        mart.join(currencies.select("account_rk", "currency_rk"), "account_rk", "left")
+        .join(extract, "account_rk", "full")
+        .withColumns({"on_date": F.lit(day), "status": F.expr(status)})
+        .withColumn("difference", F.when(is_comparable, difference))
+        .drop("in_mart", "in_source")
+    )
+
+
 def version_conflicts(accounts: DataFrame) -> DataFrame:
     """Account versions that end before they start, overlap earlier ones or leave a gap.
 

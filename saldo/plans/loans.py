@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.money import total_sum
 from saldo.operators import union_all
 from saldo.operators.joins import join_children, lookup_join
 from saldo.operators.keys import keep_last
-from saldo.operators.validity import DayBlocks, Validity, distinct_days, join_in_force
-from saldo.periods import Period
+from saldo.operators.validity import DayBlocks, Validity, join_in_force
+from saldo.periods import ONE_DAY, Period
 from saldo.plans.clients import CLIENT_VERSIONS, deduplicate
 from saldo.schemas import (
     CLIENTS,
@@ -48,14 +48,13 @@ def holiday_mart_in_force(deals: DataFrame, holidays: DataFrame, products: DataF
     The latest start among the holiday rows in force is looked up first; all rows with that start
     that still cover the day then match by an equi-join.
     """
-    days = distinct_days(deals, START)
     deals = deals.select("deal_rk", START, END, "client_rk", "deal_sum", "product_rk")
     product = ["product_name", F.col(START).alias("product_from_date")]
-    named = join_in_force(deals, products, PRODUCT_VERSIONS, START, product, days=days)
+    named = join_in_force(deals, products, PRODUCT_VERSIONS, START, product)
 
     starts = keep_last(holidays.select(*HOLIDAYS.key, END), HOLIDAYS.key, [F.isnull(END), END])
     start = F.col(START).alias("holiday_from_date")
-    dated = join_in_force(named, starts, DEAL_VERSIONS, START, [start], days=days, once_a_day=True)
+    dated = join_in_force(named, starts, DEAL_VERSIONS, START, [start])
 
     details = [name for name in HOLIDAY_COLUMNS if name != "loan_holiday_last_possible_date"]
     rows = holidays.select("deal_rk", start, F.col(END).alias("holiday_to_date"), *details)
@@ -110,3 +109,43 @@ def holiday_exposure(deals: DataFrame, holidays: DataFrame, period: Period) -> D
             total_sum("deal_sum").alias("deal_total"),
         )
     )
+
+
+def portfolio_rollforward(deals: DataFrame, period: Period) -> DataFrame:
+    """Per month that ends in the period and product: the opening book, its changes and the close.
+
+    A deal on the books at a month's end closes that month and opens the next. It stays if it is
+    under the same product at both ends of a month; otherwise it is removed or added.
+    """
+    ends = [day for day in period.days if (day + ONE_DAY).day == 1]
+    ends = F.lit([period.first.replace(day=1) - ONE_DAY, *ends])
+    covered = F.filter(ends, lambda day: day.between(F.col(START), F.coalesce(END, day)))
+    # Partitioned by deal from the start, the rows stay in place until they are totalled.
+    versions = deals.select(*DEALS.key, END, "product_rk", "deal_sum").repartition("deal_rk")
+    books = keep_last(versions.withColumn("day", F.explode(covered)), ["deal_rk", "day"], [START])
+
+    in_order = Window.partitionBy("deal_rk").orderBy("day")
+    place, next_end = F.struct("day", "product_rk"), F.last_day(F.col("day") + 1)
+    next_place = F.struct(next_end.alias("day"), "product_rk")
+    neighbours = {
+        "came": F.lag(next_place).over(in_order).eqNullSafe(place),
+        "goes_on": F.lead(place).over(in_order).eqNullSafe(next_place),
+        "next_end": next_end,
+    }
+    sides = "stack(2, day, true, came, next_end, false, goes_on) AS (month_end, closes, stays)"
+    amount, closes, stays = F.col("deal_sum"), F.col("closes"), F.col("stays")
+    return (
+        books.withColumns(neighbours)
+        .selectExpr("product_rk", "deal_sum", sides)
+        .where(period.covers("month_end"))
+        .groupBy("month_end", "product_rk")
+        .agg(
+            F.count_if(~closes).alias("opening_count"),
+            total_sum(F.when(~closes, amount)).alias("opening_sum"),
+            total_sum(F.when(closes & ~stays, amount)).alias("added_sum"),
+            total_sum(F.when(~closes & ~stays, amount)).alias("removed_sum"),
+            total_sum(F.when(stays & closes, amount).when(stays, -amount)).alias("changed_sum"),
+            F.count_if(closes).alias("closing_count"),
+            total_sum(F.when(closes, amount)).alias("closing_sum"),
+        )
+    )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from saldo.functions import ColumnOrName
 from saldo.functions.money import MONEY, in_rubles, rate_or_par, total_sum
 from saldo.operators.joins import Lookup
-from saldo.operators.validity import Validity, distinct_days, join_in_force
+from saldo.operators.skew import USES
+from saldo.operators.validity import Validity, VersionsInUse, distinct_days, join_in_force
 from saldo.periods import is_one_of
 
 ACCOUNT_VERSIONS = Validity("account_rk", "data_actual_date", "data_actual_end_date")
@@ -63,29 +64,29 @@ def with_account_version(
     )
 
 
-def with_side_versions(
-    postings: DataFrame,
-    accounts: DataFrame,
-    *columns: ColumnOrName,
-    days: Collection[date] | None = None,
-) -> DataFrame:
-    """Add columns of both accounts' versions in force, as ``credit_...`` and ``debet_...``."""
-    return join_in_force(
-        postings, accounts, ACCOUNT_VERSIONS, "oper_date", columns, days=days, prefixes=SIDES
-    )
+def side_versions(
+    postings: DataFrame, accounts: DataFrame, *columns: ColumnOrName
+) -> VersionsInUse:
+    """Columns of both accounts' versions in force, to join as ``credit_...`` and ``debet_...``."""
+    return VersionsInUse(postings, accounts, ACCOUNT_VERSIONS, "oper_date", columns, SIDES)
 
 
 def with_day_rate(
-    rows: DataFrame, rates: DataFrame, day: str, prefixes: Sequence[str] = ("",)
+    rows: DataFrame,
+    rates: DataFrame,
+    day: str,
+    prefixes: Sequence[str] = ("",),
+    probes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``rate`` and ``rate_date`` from the rate row of ``currency_rk`` that starts on the day.
 
     End dates are ignored, so a weekend has no rate unless a row starts on it. Both columns are null
-    without a row. ``prefixes`` are as for ``join_in_force``.
+    without a row. ``prefixes`` are as for ``join_in_force``, and ``probes`` as for ``Lookup``.
     """
     key = ["currency_rk", "data_actual_date"]
     currencies = [f"{prefix}currency_rk" for prefix in prefixes]
-    probes = rows.select(F.explode(F.array(*currencies)), day)
+    if probes is None:
+        probes = rows.select(F.explode(F.array(*currencies)), day)
     lookup = Lookup(rates.select(*key, *_quote()), key, probes)
     for prefix, currency in zip(prefixes, currencies, strict=True):
         names = {name: prefix + name for name in ("rate", "rate_date")}
@@ -93,6 +94,15 @@ def with_day_rate(
     return rows
 
 
+def with_rate_in_force(
+    rows: DataFrame, rates: DataFrame, days: Collection[date], once_a_day: bool = False
+) -> DataFrame:
+    """Add ``rate`` and ``rate_date`` from the latest known rate that covers ``on_date``."""
+    known = rates.where("reduced_cource IS NOT NULL")
+    options = {"days": days, "once_a_day": once_a_day}
+    return join_in_force(rows, known, RATE_VERSIONS, "on_date", _quote(), **options)
+
+
 def _quote() -> list[Column]:
     return [F.col("reduced_cource").alias("rate"), F.col("data_actual_date").alias("rate_date")]
 
@@ -118,11 +128,21 @@ def account_turnover(
         days = distinct_days(postings, "oper_date")
     else:
         postings = postings.where(is_one_of("oper_date", days))
+    return converted_turnover(daily_amounts(postings), accounts, rates, days, rate_in_force)
+
+
+def converted_turnover(
+    sums: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    days: Collection[date],
+    rate_in_force: bool = False,
+) -> DataFrame:
+    """The turnover mart's rows from the ``daily_amounts`` of these days."""
     amounts = {f"{side}amount": F.col(f"{side}amount").cast(MONEY) for side in SIDES}
-    priced = with_account_version(daily_amounts(postings), accounts, days, "currency_rk")
+    priced = with_account_version(sums, accounts, days, "currency_rk")
     if rate_in_force:
-        known = rates.where("reduced_cource IS NOT NULL")
-        priced = join_in_force(priced, known, RATE_VERSIONS, "on_date", _quote(), days=days)
+        priced = with_rate_in_force(priced, rates, days)
     else:
         priced = with_day_rate(priced, rates, "on_date")
     return priced.withColumns(amounts).select(
@@ -137,19 +157,17 @@ def account_turnover(
 
 
 def postings_in_rubles(
-    postings: DataFrame,
-    accounts: DataFrame,
-    rates: DataFrame,
-    *version_columns: ColumnOrName,
-    days: Collection[date] | None = None,
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, *version_columns: ColumnOrName
 ) -> DataFrame:
     """Every posting with the currency, rate and ruble amount of both sides.
 
-    ``version_columns`` are taken from both accounts as well, as by ``with_side_versions``.
+    ``version_columns`` are taken from both accounts as well, as by ``side_versions``.
     """
     postings = postings.drop("loaded_at")
-    dated = with_side_versions(postings, accounts, "currency_rk", *version_columns, days=days)
-    return with_day_rate(dated, rates, "oper_date", SIDES).select(
+    versions = side_versions(postings, accounts, "currency_rk", *version_columns)
+    dated = versions.join(postings)
+    probes = versions.daily_uses().select("currency_rk", "oper_date", USES)
+    return with_day_rate(dated, rates, "oper_date", SIDES, probes).select(
         *dated.columns,
         *[rate_or_par(f"{side}rate").alias(f"{side}rate") for side in SIDES],
         *[in_rubles(f"{side}amount", f"{side}rate").alias(f"{side}amount_rub") for side in SIDES],

@@ -13,7 +13,7 @@ from saldo.operators import union_all
 from saldo.plans import delivery_profiles
 from saldo.schemas import DELIVERY_LINES, LOAD_FEEDS
 from saldo.session import side_by_side
-from saldo.sources.deliveries import Delivery
+from saldo.sources.deliveries import Deliveries
 from saldo.sources.lines import named_fields
 from saldo.sources.warehouse import Warehouse, read_table
 
@@ -40,8 +40,9 @@ def delivery_control_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def delivery_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """The keys that were delivered with contradicting values, and the line that a load lets win."""
-    lines = read_table(spark, tables, DELIVERY_LINES)
-    checks = [partial(Delivery.check, lines, feed) for feed in LOAD_FEEDS if feed.table.key]
+    feeds = [feed for feed in LOAD_FEEDS if feed.table.key]
+    deliveries = Deliveries(read_table(spark, tables, DELIVERY_LINES), feeds)
+    checks = [partial(deliveries.of, feed) for feed in feeds]
     return union_all(map(delivery_profiles.conflicts, side_by_side(spark, *checks)))
 
 
@@ -63,7 +64,7 @@ def detail_layer_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load the six ledger feeds into the detail tables and give each table's counts."""
     warehouse = Warehouse.scratch(spark, tables)
     loads.load_feeds(warehouse, schemas.DETAIL_FEEDS)
-    return loads.load_history(warehouse).drop("end_time")
+    return loads.load_history(warehouse).drop("dates_lost", "end_time")
 
 
 def raw_layer_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,3 +107,15 @@ def posting_append(spark: SparkSession, tables: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, tables)
     loads.load_feed(warehouse, schemas.POSTING_FEED, loads.append)
     return loads.reconcile_postings(warehouse)
+
+
+def load_date_warnings(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the feeds with optional dates; list those that became null and what they erased."""
+    warehouse = Warehouse.scratch(spark, tables)
+    feeds = [
+        feed
+        for feed in LOAD_FEEDS
+        if any(t == "date" and name not in feed.table.required for name, t in feed.columns.items())
+    ]
+    loads.load_feeds(warehouse, feeds)
+    return union_all(warehouse.read(loads.lost_dates_table(feed)) for feed in feeds)

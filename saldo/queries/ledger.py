@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saldo.jobs.loads import load_feed
 from saldo.operators.validity import in_force_on
 from saldo.periods import Period
 from saldo.plans import ledger_analysis, ledger_checks
@@ -18,8 +19,8 @@ from saldo.plans.balances import (
 from saldo.plans.turnover import ACCOUNT_VERSIONS, account_turnover, postings_in_rubles
 from saldo.queries.defaults import LEDGER_MONTH
 from saldo.queries.inputs import balance_inputs
-from saldo.schemas import ACCOUNTS, POSTINGS, RATES, REPORT_FIGURES
-from saldo.sources.warehouse import read_table, read_tables
+from saldo.schemas import ACCOUNTS, CURRENCIES, CURRENCY_FEED, POSTINGS, RATES, REPORT_FIGURES
+from saldo.sources.warehouse import Warehouse, read_table, read_tables
 
 
 def accounts_valid_on_date(
@@ -129,3 +130,14 @@ def balance_unknown_type_impact(
 ) -> DataFrame:
     """The balances that depend on whether unknown account types reset to 0 or count as passive."""
     return unknown_type_impact(*balance_inputs(spark, tables, period), period)
+
+
+def daily_currency_position(
+    spark: SparkSession, tables: str, period: Period = LEDGER_MONTH
+) -> DataFrame:
+    """The bank's daily net position in each currency, named and valued at the rate in force."""
+    warehouse = Warehouse.scratch(spark, tables)
+    load_feed(warehouse, CURRENCY_FEED)
+    balances = daily_balances(*balance_inputs(spark, tables, period), period)
+    currencies, rates = warehouse.read(CURRENCIES), warehouse.read(RATES)
+    return ledger_analysis.currency_positions(balances, currencies, rates, period)

@@ -80,3 +80,10 @@ def daily_holiday_exposure(
 def deal_client_asof(spark: SparkSession, tables: str) -> DataFrame:
     """Each deal version with the de-duplicated client version in force when it began."""
     return loans.deals_with_clients(*read_tables(spark, tables, DEALS, CLIENTS))
+
+
+def loan_portfolio_rollforward(
+    spark: SparkSession, tables: str, period: Period = LOAN_YEAR
+) -> DataFrame:
+    """Each product's loan book month by month, explained by deals added, removed and changed."""
+    return loans.portfolio_rollforward(*read_tables(spark, tables, DEALS), period)

@@ -7,14 +7,31 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.jobs.daily_marts import DailyMartsRun
+from saldo.jobs.reconciliation import RECONCILIATION, reconcile_balances
+from saldo.jobs.reporting import build_reports
 from saldo.jobs.restatements import known_at, loaded_before, take_in_late_postings
+from saldo.operators import union_all
 from saldo.periods import Period
-from saldo.queries.defaults import CLOSED_AT, LEDGER_MONTH
+from saldo.queries.defaults import CLOSED_AT, LEDGER_MONTH, REPORT_DATE
 from saldo.schemas import BALANCE_MART, POSTINGS, TURNOVER_MART
+from saldo.scratch import materialize
 from saldo.sources.warehouse import Warehouse
 
 _LAST_WEEK = Period.spanning(LEDGER_MONTH.days[-7:])
 
+_MART_PROFILE = """
+SELECT :run_no AS run_no, table_name, on_date, count(*) AS row_count,
+    CAST(coalesce(sum(amount), 0) AS decimal(38, 8)) AS amount_rub
+FROM (
+    SELECT 'dm_account_turnover_f', on_date, debet_amount_rub FROM dm_account_turnover_f
+    UNION ALL
+    SELECT 'dm_account_balance_f', on_date, balance_out_rub FROM dm_account_balance_f
+    UNION ALL
+    SELECT 'dm_f101_round_f', to_date, balance_out_total FROM dm_f101_round_f
+) AS marts (table_name, on_date, amount)
+GROUP BY table_name, on_date
+"""
+
 
 def account_turnover_mart(
     spark: SparkSession, tables: str, period: Period = LEDGER_MONTH
@@ -88,3 +105,30 @@ def late_posting_restatement(
     warehouse = Warehouse.scratch(spark, tables)
     DailyMartsRun(warehouse, warehouse.read(POSTINGS).where(known_at(closed_at))).build(period)
     return take_in_late_postings(warehouse, period, closed_at)
+
+
+def balance_source_reconciliation(
+    spark: SparkSession, tables: str, period: Period = LEDGER_MONTH
+) -> DataFrame:
+    """Compare the balances carried to a period's end with the source system's of that day."""
+    warehouse = Warehouse.scratch(spark, tables)
+    DailyMartsRun(warehouse).build(period)
+    reconcile_balances(warehouse, period.last)
+    return warehouse.read(RECONCILIATION).drop("on_date")
+
+
+def marts_sql_access(
+    spark: SparkSession,
+    tables: str,
+    report_date: date = REPORT_DATE,
+    closed_at: datetime = CLOSED_AT,
+) -> DataFrame:
+    """Open the marts to SQL, and profile them by name as of the close and again after a rerun."""
+    warehouse = Warehouse.scratch(spark, tables)
+    warehouse.register_views()
+    postings, profiles = warehouse.read(POSTINGS), []
+    for run_no, counted in enumerate([postings.where(known_at(closed_at)), postings], 1):
+        DailyMartsRun(warehouse, counted).build(Period.reported_on(report_date))
+        build_reports(warehouse, [report_date])
+        profiles.append(materialize(spark.sql(_MART_PROFILE, {"run_no": run_no})))
+    return union_all(profiles)

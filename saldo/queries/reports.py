@@ -53,6 +53,16 @@ def month_end_close(spark: SparkSession, tables: str, report_date: date = REPORT
     return warehouse.read(TRIAL_BALANCE)
 
 
+def next_month_close(
+    spark: SparkSession, tables: str, report_date: date = date(2018, 3, 1)
+) -> DataFrame:
+    """Close a month on top of the one before, carrying its balances on; give both reports."""
+    warehouse = _built_from_marts(spark, tables, [Period.reported_on(report_date).first])
+    path = f"{warehouse.root}/{TRIAL_BALANCE_FEED.file_name}"
+    close_month(warehouse, report_date, path, carry_forward=True)
+    return warehouse.read(TRIAL_BALANCE)
+
+
 def rate_correction_restatement(
     spark: SparkSession, tables: str, report_date: date = REPORT_DATE
 ) -> DataFrame:

@@ -28,4 +28,4 @@ SELECT deal_rk, effective_from_date, change_type,
         AS changed_columns,
     old_deal_sum, new_deal_sum
 FROM compared
-WHERE change_type <> 'changed' OR list_count(differing) > 0
+WHERE (change_type <> 'changed' OR list_count(differing) > 0) AND 'deal_info.csv' IN $accepted_feeds

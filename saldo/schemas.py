@@ -11,6 +11,9 @@ from saldo.functions.money import MONEY, RATE, TOTAL
 # The end date that stands for "until further notice" where a null end isn't wanted.
 OPEN_END = date(2099, 12, 31)
 
+# What jobs note on the rows that they write. SQL views leave it out.
+BOOKKEEPING_COLUMNS = ("run_no", "lines_applied", "was_stored")
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -47,11 +50,15 @@ class Table:
 
 @dataclass(frozen=True)
 class Feed:
-    """Files of one name and the table they are loaded into, by that table's key."""
+    """Files of one name and the table they are loaded into, by that table's key.
+
+    With ``any_day_first``, dates may also be written like 9-1-2018, 09/01/2018 or 9.1.2018.
+    """
 
     file_name: str
     table: Table
     not_delivered: tuple[str, ...] = ()
+    any_day_first: bool = False
 
     @property
     def columns(self) -> dict[str, str]:
@@ -87,6 +94,9 @@ SOURCE_BALANCES = Table(
     partition_by=("on_date",),
 )
 
+# Later balances from the source system. They are only compared with the marts, never carried.
+BALANCE_EXTRACT = SOURCE_BALANCES.named("ft_balance_extract")
+
 _ACCOUNT_COLUMNS = {
     "data_actual_date": "date",
     "data_actual_end_date": "date",
@@ -365,6 +375,7 @@ CLIENT_BALANCE_MART = Table(
 TABLES = (
     POSTINGS,
     SOURCE_BALANCES,
+    BALANCE_EXTRACT,
     ACCOUNTS,
     CURRENCIES,
     RATES,

@@ -78,10 +78,10 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once into a scratch folder and read them from there."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -71,7 +71,7 @@ class Run:
 
     def warn(self, message: str) -> None:
         """Record and log a problem that doesn't fail the run."""
-        self.error_message = message
+        self.error_message = f"{self.error_message}. {message}" if self.error_message else message
         log.warning("%s: %s", self.table_name, message)
 
 

@@ -12,14 +12,18 @@ A file is accepted if it has no bad line, and refused whole otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from contextvars import copy_context
+from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions import any_of, or_zero
-from saldo.functions.parsing import is_number_type, parse_as
-from saldo.operators.joins import lookup_join
+from saldo.functions.parsing import day_first_date, is_number_type, parse_as
+from saldo.operators.joins import Lookup, lookup_join
 from saldo.operators.keys import keep_last
 from saldo.operators.merge import upsert
 from saldo.schemas import Feed
@@ -40,33 +44,60 @@ def for_feed(values: Mapping[Feed, object]) -> Column:
     return F.coalesce(*[F.when(name == feed.file_name, F.lit(values[feed])) for feed in values])
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every line of the feed's files with its typed values and the ``reason`` why it is bad.
+def bad_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The bad lines of the feeds' files, with their ``reason`` and unchanged text."""
+    # A filter would be pushed below the parsing, and repeat it for every column that it looks at.
+    reason_if_any = F.explode(F.when(F.isnotnull("reason"), F.array("reason"))).alias("reason")
+    return _parse(lines, feeds).select(*DELIVERED_FILE, "line_no", reason_if_any, "line_text")
 
-    Headers and blank lines stay, with ``is_data`` false, so that a file without data is known too.
-    """
-    text = {name: F.col("texts")[n] for n, name in enumerate(feed.columns)}
-    values = {name: parse_as(text[name], sql_type) for name, sql_type in feed.columns.items()}
-    numbers = [name for name, sql_type in feed.columns.items() if is_number_type(sql_type)]
-    has_bad_number = any_of(F.isnull(name) & F.isnotnull(text[name]) for name in numbers)
-    lacks_required = any_of(map(F.isnull, feed.table.required))
-    reason = F.coalesce("fault", F.when(has_bad_number, "number").when(lacks_required, "required"))
-    return (
-        with_texts(lines_of(lines, feed), ["file_id"], list(feed.columns))
-        .withColumns({**values, "is_data": is_data_line()})
-        .withColumn("reason", F.when(F.col("is_data"), reason))
-        .drop("texts", "fault")
-    )
 
+def _slots(feed: Feed) -> dict[str, str]:
+    """A feed's columns by their slot, such as ``date_0``. Feeds share the slots of each type."""
+    slots, taken = {}, Counter()
+    for name, sql_type in feed.columns.items():
+        slots[f"{''.join(filter(str.isalnum, sql_type))}_{taken[sql_type]}"] = name
+        taken[sql_type] += 1
+    return slots
 
-def bad_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The bad lines of the feed's files, with their ``reason`` and unchanged text."""
-    # A filter would be pushed below the parsing, and repeat it for every column that it looks at.
-    reason_if_any = F.explode(F.when(F.isnotnull("reason"), F.array("reason"))).alias("reason")
-    return parse_lines(lines, feed).select(*DELIVERED_FILE, "line_no", reason_if_any, "line_text")
 
+def _parse(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Every line of the feeds' files with its typed slots and the ``reason`` why it is bad.
 
-def file_verdicts(parsed: DataFrame) -> DataFrame:
+    Headers and blank lines stay, with ``is_data`` false, so that a file without data is known too.
+    The text of a date that can't be read is kept as ``unread_<slot>``.
+    """
+    names = {feed: _slots(feed) for feed in feeds}
+    types = {slot: feed.columns[name] for feed in feeds for slot, name in names[feed].items()}
+
+    def is_of(some: list[Feed]) -> Column:
+        return F.col("file_name").isin([feed.file_name for feed in some])
+
+    values, bad_numbers, missing = {"is_data": is_data_line()}, [], []
+    for n, (slot, sql_type) in enumerate(types.items()):
+        text = F.col("texts")[n]
+        values[slot] = parse_as(text, sql_type)
+        if sql_type == "date" and (lenient := [feed for feed in feeds if feed.any_day_first]):
+            values[slot] = F.coalesce(values[slot], F.when(is_of(lenient), day_first_date(text)))
+        if is_number_type(sql_type):
+            bad_numbers.append(F.isnull(slot) & text.isNotNull())
+        if strict := [feed for feed in feeds if names[feed].get(slot) in feed.table.required]:
+            missing.append(F.isnull(slot) & is_of(strict))
+    findings = {
+        f"unread_{slot}": F.when(F.isnull(slot), F.col("texts")[n])
+        for n, slot in enumerate(types)
+        if types[slot] == "date"
+    }
+    reason = F.when(any_of(bad_numbers), "number").when(any_of(missing), "required")
+    findings["reason"] = F.when(F.col("is_data"), F.coalesce("fault", reason))
+
+    # One text per feed is much less for Spark to plan than an array of literals.
+    layouts = {feed: ",".join(names[feed].get(slot, "") for slot in types) for feed in feeds}
+    wanted = F.transform(F.split(for_feed(layouts), ","), lambda name: F.when(name != "", name))
+    split = with_texts(lines_of(lines, *feeds), DELIVERED_FILE, wanted)
+    return split.withColumns(values).withColumns(findings).drop("texts", "fault")
+
+
+def file_verdicts(parsed: DataFrame, **counts: Column) -> DataFrame:
     """One row per file of parsed lines: whether it is ``accepted``, and if not, why."""
     reasons = F.array_join(F.sort_array(F.collect_set("reason")), ", ")
     message = F.format_string("bad lines: %d (%s)", F.count("reason"), reasons)
@@ -76,26 +107,60 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
         F.min(F.when(F.isnotnull("reason"), F.col("line_no"))).alias("first_bad_line"),
         F.when(F.count("reason") > 0, message).alias("error_message"),
         F.max(F.when(F.col("is_data"), F.col("absent"))).alias("absent"),
+        *[F.count_if(F.col("is_data") & counts[name]).alias(name) for name in counts],
     )
 
 
+class Deliveries:
+    """The files of several feeds, parsed together when the first feed is asked for.
+
+    However many feeds there are, the lines are scanned once for the headers and once in full.
+    """
+
+    def __init__(self, lines: DataFrame, feeds: Sequence[Feed]) -> None:
+        self._lines, self._feeds = lines, feeds
+        # The parsed lines belong to the caller's scratch scope, not to that of the first feed.
+        self._context, self._parsing = copy_context(), Lock()
+
+    def files(self, *feeds: Feed) -> DataFrame:
+        """The ``file_id`` and ``table_name`` of the feeds' files, without parsing them."""
+        table_name = for_feed({feed: feed.table.name for feed in feeds}).alias("table_name")
+        return lines_of(self._lines, *feeds).select("file_id", table_name).distinct()
+
+    def of(self, feed: Feed) -> Delivery:
+        """One feed's checked files. Threads may ask for different feeds at once."""
+        with self._parsing:
+            own = lines_of(self._parsed, feed)
+        names = _slots(feed)
+        unread = {f"unread_{slot}": f"unread_{name}" for slot, name in names.items()}
+        return Delivery(feed, own.withColumnsRenamed(names | unread))
+
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        parsed = _parse(self._lines, self._feeds).drop("line_text")
+        return self._context.run(materialize, parsed, "file_name")
+
+
 class Delivery:
-    """The checked files of one feed. Their lines are parsed once and kept as a scratch table.
+    """The checked files of one feed, from parsed lines that are kept as a scratch table.
 
     Attributes:
         files: The ``file_verdicts``, with the feed's ``table_name``.
         files_accepted, files_failed: How many files there are of either kind.
         rows_read: The data lines of the accepted files.
+        null_dates: How many of those have each date column ``empty_...`` or ``invalid_...``.
     """
 
     def __init__(self, feed: Feed, parsed: DataFrame) -> None:
         self.feed = feed
-        self._parsed = materialize(
-            parsed.select(*feed.columns, *ARRIVAL_ORDER, "absent", "is_data", "reason")
-        )
+        self._parsed = parsed
+        self._dates = [name for name in feed.columns if f"unread_{name}" in parsed.columns]
+        nulls = {f"invalid_{name}": F.isnotnull(f"unread_{name}") for name in self._dates}
+        nulls |= {f"empty_{c}": F.isnull(c) & F.isnull(f"unread_{c}") for c in self._dates}
         accepted = F.col("accepted")
         self.files, totals = materialize_with(
-            file_verdicts(self._parsed).withColumn("table_name", F.lit(feed.table.name)),
+            file_verdicts(parsed, **nulls).withColumn("table_name", F.lit(feed.table.name)),
+            **{name: or_zero(F.sum(F.when(accepted, F.col(name)))) for name in nulls},
             accepted=F.count_if(accepted),
             failed=F.count_if(~accepted),
             lines=or_zero(F.sum(F.when(accepted, F.col("data_lines")))),
@@ -103,16 +168,22 @@ class Delivery:
         )
         self.files_accepted, self.files_failed = totals["accepted"], totals["failed"]
         self.rows_read = totals["lines"]
+        self.null_dates = {name: totals[name] for name in nulls}
         self._sometimes_absent = set(totals["absent"].split(",")) & feed.columns.keys()
 
-    @classmethod
-    def check(cls, lines: DataFrame, feed: Feed) -> Delivery:
-        """Check a feed's files among the delivered lines."""
-        return cls(feed, parse_lines(lines, feed))
+    @staticmethod
+    def check(lines: DataFrame, feed: Feed) -> Delivery:
+        """Check one feed's files among the delivered lines."""
+        return Deliveries(lines, [feed]).of(feed)
+
+    @property
+    def dates_lost(self) -> int:
+        """The number of dates in accepted files that can't be read and so become null."""
+        return sum(self.null_dates[f"invalid_{name}"] for name in self._dates)
 
     def rows(self) -> DataFrame:
         """The typed data lines of the accepted files, with their ``file_id`` and ``line_no``."""
-        return self._accepted_lines().drop("absent")
+        return self._accepted_lines().select(*self.feed.columns, *ARRIVAL_ORDER)
 
     def latest(self) -> DataFrame:
         """Per key the last accepted line, whole: columns that its file lacks are null."""
@@ -120,15 +191,47 @@ class Delivery:
 
     def merged_into(self, stored: DataFrame) -> DataFrame:
         """The stored rows after ``upsert`` of the accepted lines in their order of arrival."""
-        sets_column = {
-            name: F.find_in_set(F.lit(name), "absent") == 0 for name in self._sometimes_absent
-        }
-        key = self.feed.table.key
-        return upsert(stored, self._accepted_lines(), key, ARRIVAL_ORDER, sets_column)
+        sets_column = {name: _has_column(name) for name in self._sometimes_absent}
+        changes = self._accepted_lines().select(*self.feed.columns, *ARRIVAL_ORDER, "absent")
+        return upsert(stored, changes, self.feed.table.key, ARRIVAL_ORDER, sets_column)
+
+    def lost_dates(self, stored: DataFrame) -> DataFrame:
+        """One row per lost date: its line, its text and the ``stored_date`` under its key.
+
+        It ``is_final`` unless a later accepted line with that key has the column too.
+        """
+        key = list(self.feed.table.key)
+        dates = [name for name in self._dates if name not in self.feed.table.required]
+        texts = [
+            F.when(_has_column(name), F.struct(F.lit(name), F.col(f"unread_{name}").alias("text")))
+            for name in dates
+        ]
+        fields = (
+            self._accepted_lines()
+            .select(*key, *ARRIVAL_ORDER, F.inline(F.array_compact(F.array(*texts))))
+            .toDF(*key, *ARRIVAL_ORDER, "column_name", "field_value")
+        )
+        cell, arrival = [*key, "column_name"], F.struct(*ARRIVAL_ORDER)
+        concerned = (
+            fields.groupBy(*cell)
+            .agg(F.max(arrival).alias("last"), F.count("field_value").alias("lost"))
+            .where("lost > 0")
+            .join(stored.unpivot(key, dates, "column_name", "stored_date"), cell, "left")
+        )
+        lost = lookup_join(fields.where("field_value IS NOT NULL"), materialize(concerned), cell)
+        return lost.withColumns(
+            {"file_name": F.lit(self.feed.file_name), "is_final": arrival == F.col("last")}
+        )
 
     def _accepted_lines(self) -> DataFrame:
-        data = self._parsed.where("is_data").drop("is_data", "reason")
-        if not self.files_failed:
-            return data
+        data = self._parsed.where("is_data")
+        return self._refused.join(data, ["file_id"], "left_anti") if self.files_failed else data
+
+    @cached_property
+    def _refused(self) -> Lookup:
         refused = self.files.where("NOT accepted").select("file_id")
-        return lookup_join(data, refused, ["file_id"], "left_anti")
+        return Lookup(refused, ["file_id"], self._parsed.select("file_id"))
+
+
+def _has_column(name: str) -> Column:
+    return F.find_in_set(F.lit(name), "absent") == 0

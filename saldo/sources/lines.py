@@ -21,6 +21,7 @@ from saldo.functions.delimited import (
     trimmed_text,
 )
 from saldo.operators.joins import lookup_join
+from saldo.scratch import materialize
 
 DELIVERED_FILE = ("file_id", "file_name")
 
@@ -69,22 +70,22 @@ def named_fields(lines: DataFrame) -> DataFrame:
 def with_texts(
     lines: DataFrame,
     file: Sequence[str],
-    columns: Sequence[str],
+    columns: Sequence[str] | Column,
     read_field: Callable[[Column], Column] = trimmed_text,
 ) -> DataFrame:
     """Add ``texts``, each line's fields in the order of ``columns``, whatever its file's order.
 
+    The columns may be an array that depends on the file, with nulls in places that it doesn't use.
     ``absent`` lists, with commas, the columns that the header lacks; their texts are null.
     ``fault`` is 'malformed' for a line that can't be split like its header, 'header' if a name in
     the header is empty, repeated or none of the columns, and else null.
     """
-    names, wanted = F.col("names"), F.lit(list(columns))
-    fits = F.array_size(F.array_intersect(names, wanted)) == F.array_size(names)
+    names, wanted = F.col("names"), columns if isinstance(columns, Column) else F.lit(list(columns))
+    fits = F.array_size(F.array_intersect(names, F.array_compact(wanted))) == F.array_size(names)
     indexes = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
     absent = F.array_join(F.array_except(wanted, names), ",")
-    headers = read_headers(lines, file).withColumns(
-        {"fits": fits, "indexes": indexes, "absent": absent}
-    )
+    layout = {"fits": fits, "indexes": indexes, "absent": absent}
+    headers = read_headers(lines, file).withColumns(layout)
     in_order = F.transform("indexes", lambda n: F.get("parts", n))
     return _split(lines, headers, file).select(
         *lines.columns,
@@ -97,7 +98,7 @@ def with_texts(
 def _split(lines: DataFrame, headers: DataFrame, file: Sequence[str]) -> DataFrame:
     """Lines with their header's columns, and cut into ``parts`` at its separator."""
     parts = split_fields(F.col("line_text"), F.col("separator"))
-    sized = headers.withColumn("width", F.array_size("names"))
+    sized = materialize(headers.withColumn("width", F.array_size("names")))
     return lookup_join(lines, sized, file).withColumn("parts", parts)
 
 

@@ -100,7 +100,7 @@ def check_delivered_reports(lines: DataFrame) -> Delivery:
         .where("copies > 1")
         .select("file_id", "line_no", F.lit("repeated key").alias("reason"))
     )
-    return Delivery(TRIAL_BALANCE_FEED, union_all([parsed, repeats]))
+    return Delivery(TRIAL_BALANCE_FEED, union_all([parsed, materialize(repeats)]))
 
 
 def _typed(lines: DataFrame) -> DataFrame:

@@ -13,35 +13,66 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.functions import or_zero
-from saldo.functions.delimited import exact_text, split_records
+from saldo.functions.delimited import (
+    BYTE_ORDER_MARK,
+    closes_field,
+    exact_text,
+    opens_field,
+    separator_of,
+    split_records,
+)
 from saldo.functions.parsing import parse_as
+from saldo.operators import union_all
 from saldo.operators.joins import lookup_join
 from saldo.operators.running import with_running_total
-from saldo.scratch import materialize
+from saldo.scratch import materialize, materialize_with
 from saldo.sources.lines import is_data_line, with_texts
 
 LEGACY_ENCODING = "cp1251"
 
+# A quoted field that would span more lines than this is taken for a stray quote.
+MOST_LINES_PER_RECORD = 10_000
+
 _UPPER_BYTES = bytes(range(128, 256))
+# The pattern of one valid character of either byte order, in hexadecimal digits.
+_UTF16_CHARACTER = {
+    "utf-16le": "..(?!D[89A-F])..|..D[89AB]..D[C-F]",
+    "utf-16be": "(?!D[89A-F])....|D[89AB]..D[C-F]..",
+}
+_LINE_COLUMNS = ("file_path", "file_name", "modified_at", "encoding", "line_no", "line_text")
 
 
-def read_lines(spark: SparkSession, path: str, fallback: str = LEGACY_ENCODING) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, fallback: str = LEGACY_ENCODING, *, utf16: bool = False
+) -> DataFrame:
     """The lines of the files at or under a path, without their endings.
 
     Each has ``line_no``, ``line_text`` and its file's ``file_path``, ``file_name``, ``modified_at``
     and ``encoding``. A file is UTF-8 if all of it is valid as such, and else in the one-byte
-    ``fallback`` encoding.
+    ``fallback`` encoding. With ``utf16``, one that starts with that byte-order mark is UTF-16.
     """
-    return _without_carriage_return(_split_at_line_feeds(spark, path, fallback))
+    lines = _decoded_lines(spark, path, fallback, utf16)
+    return _without_carriage_return(lines).select(*_LINE_COLUMNS)
 
 
-def read_records(spark: SparkSession, path: str, fallback: str = LEGACY_ENCODING) -> DataFrame:
-    """Like ``read_lines``, but a line break inside quotes stays in its record.
+def read_records(
+    spark: SparkSession, path: str, fallback: str = LEGACY_ENCODING, *, utf16: bool = False
+) -> DataFrame:
+    """Like ``read_lines``, but a line break inside a quoted field stays in its record.
 
-    A record has the ``line_no`` of its first line.
+    A record has the ``line_no`` of its first line. Only its first and its last line have an odd
+    number of quotes. A quote that opens no field joins nothing, and leaves its line malformed.
     """
-    lines = _split_at_line_feeds(spark, path, fallback)
-    return _without_carriage_return(_join_continued_lines(lines))
+    text, separator = F.col("line_text"), F.col("separator")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    records = _join_between_odd_lines(
+        _decoded_lines(spark, path, fallback, utf16),
+        is_odd=quotes % 2 == 1,
+        line_feed="\n",
+        may_open=opens_field(text, separator),
+        may_close=closes_field(F.regexp_replace(text, r"\r\z", ""), separator),
+    )
+    return _without_carriage_return(records).select(*_LINE_COLUMNS)
 
 
 def read_small_file(spark: SparkSession, path: str, fallback: str = LEGACY_ENCODING) -> DataFrame:
@@ -84,10 +115,47 @@ def read_delimited(
     return records.select(*values, "file_path", "encoding")
 
 
-def _split_at_line_feeds(spark: SparkSession, path: str, fallback: str) -> DataFrame:
+def _decoded_lines(spark: SparkSession, path: str, fallback: str, utf16: bool) -> DataFrame:
+    lines, marks = _split_at(spark, path, "\n")
+    is_utf8 = F.col("is_utf8")
+    text = F.when(is_utf8, F.col("content").cast("string")).otherwise(_decode("content", fallback))
+    lines = lines.withColumns(
+        {"encoding": F.when(is_utf8, "utf-8").otherwise(fallback), "line_text": text}
+    )
+    wide = [encoding for encoding in _UTF16_CHARACTER if utf16 and _mark(encoding) in marks]
+    narrow = lines.where(~F.col("mark").isin([_mark(encoding) for encoding in wide]))
+    decoded = union_all([narrow, *[_utf16_lines(spark, path, encoding) for encoding in wide]])
+    return decoded.select(*_LINE_COLUMNS, "separator")
+
+
+def _utf16_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """The lines of the files in one byte order. A damaged line is left as bytes, which spoils it.
+
+    The halves of two characters can look like a line feed. The pieces on either side of such a cut
+    have an odd length and are joined again, at the price of a skipped line number.
+    """
+    line_feed = "\n".encode(encoding).decode("latin-1")
+    pieces = _split_at(spark, path, line_feed)[0].where(F.col("mark") == _mark(encoding))
+    as_text = pieces.withColumn("line_text", F.decode("content", "ISO-8859-1")).drop("content")
+    lines = _join_between_odd_lines(as_text, F.length("line_text") % 2 == 1, line_feed)
+    content = F.encode("line_text", "ISO-8859-1")
+    is_valid = F.hex(content).rlike(rf"\A(?:{_UTF16_CHARACTER[encoding]})*+\z")
+    text = F.when(is_valid, F.decode(content, encoding.upper())).otherwise(F.col("line_text"))
+    return lines.withColumns({"encoding": F.lit(encoding), "line_text": text})
+
+
+def _mark(encoding: str) -> str:
+    return BYTE_ORDER_MARK.encode(encoding).hex().upper()
+
+
+def _split_at(spark: SparkSession, path: str, line_feed: str) -> tuple[DataFrame, list[str]]:
+    """The numbered lines as bytes, and the UTF-16 byte-order marks that any file starts with.
+
+    A line also has its file's ``mark``, ``separator`` and ``is_utf8``.
+    """
     # Positions count up within a split; the lines are written down so both passes see the same.
     raw = materialize(
-        spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        spark.read.text(str(path), lineSep=line_feed, recursiveFileLookup=True).selectExpr(
             "_metadata.file_path",
             "_metadata.file_name",
             "_metadata.file_modification_time AS modified_at",
@@ -96,32 +164,32 @@ def _split_at_line_feeds(spark: SparkSession, path: str, fallback: str) -> DataF
             "binary(value) AS content",
         )
     )
-    as_utf8 = F.col("content").cast("string")
+    as_utf8, first_bytes = F.col("content").cast("string"), F.hex(F.substring("content", 1, 2))
+    mark = F.when(first_bytes.isin(list(map(_mark, _UTF16_CHARACTER))), first_bytes).otherwise("")
+    dialect = F.struct(mark.alias("mark"), separator_of(as_utf8).alias("separator"))
     file = Window.partitionBy("file_path")
     earlier = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = materialize(
+    splits, found = materialize_with(
         raw.groupBy("file_path", "split")
         .agg(
             F.count("*").alias("lines"),
             F.min("position").alias("first_position"),
             F.every(F.is_valid_utf8(as_utf8)).alias("is_utf8"),
+            F.min_by(dialect, "position").alias("dialect"),
         )
         .select(
             "file_path",
             "split",
             (or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first_position")).alias("shift"),
             F.every("is_utf8").over(file).alias("is_utf8"),
-        )
+            F.min_by("dialect", "split").over(file).alias("dialect"),
+        ),
+        marks=F.concat_ws(" ", F.collect_set("dialect.mark")),
     )
-    is_utf8 = F.col("is_utf8")
-    return lookup_join(raw, splits, ["file_path", "split"]).select(
-        "file_path",
-        "file_name",
-        "modified_at",
-        F.when(is_utf8, "utf-8").otherwise(fallback).alias("encoding"),
-        (F.col("position") + F.col("shift")).alias("line_no"),
-        F.when(is_utf8, as_utf8).otherwise(_decode("content", fallback)).alias("line_text"),
+    lines = lookup_join(raw, splits, ["file_path", "split"]).selectExpr(
+        *_LINE_COLUMNS[:3], "position + shift AS line_no", "content", "is_utf8", "dialect.*"
     )
+    return lines, found["marks"].split()
 
 
 def _decode(content: str, encoding: str) -> Column:
@@ -136,21 +204,34 @@ def _without_carriage_return(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_text", shortened)
 
 
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that spans several, under its first line's number.
+def _join_between_odd_lines(
+    lines: DataFrame,
+    is_odd: Column,
+    line_feed: str,
+    may_open: Column | bool = True,
+    may_close: Column | bool = True,
+) -> DataFrame:
+    """Join each run of lines that a file's odd lines open and close by turns, under its first.
 
-    Only the first and the last line of such a record have an odd number of quotes, so a file's odd
-    lines open and close records by turns. Each group becomes one row, and all other records stay
-    where they are.
+    A run is checked, for its ends and its length, before any of its lines is gathered. All other
+    lines stay where they are.
     """
-    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
-    odd = lines.where(quotes % 2 == 1).select("file_path", "line_no")
-    if odd.isEmpty():
+    roles = {"opens": F.lit(may_open), "closes": F.lit(may_close)}
+    odd, found = materialize_with(
+        lines.where(is_odd).withColumns(roles).select("file_path", "line_no", *roles),
+        ends=F.expr("count_if(opens OR closes)"),
+    )
+    if not found["ends"]:
         return lines
     members = materialize(
-        with_running_total(materialize(odd), "file_path", ["line_no"], F.lit(1))
+        with_running_total(odd.where("opens OR closes"), "file_path", ["line_no"], F.lit(1))
         .groupBy("file_path", F.ceil(F.col("row_no") / 2))
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .agg(
+            F.min("line_no").alias("first_line"),
+            F.max("line_no").alias("last_line"),
+            F.expr("min_by(opens, line_no) AND max_by(closes, line_no) AS is_whole"),
+        )
+        .where(f"is_whole AND last_line - first_line < {MOST_LINES_PER_RECORD}")
         .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
         .select("file_path", "first_line", "line_no")
     )
@@ -159,7 +240,7 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     joined = (
         marked.where("first_line IS NOT NULL")
         .groupBy(*[name for name in marked.columns if name not in ("line_no", "line_text")])
-        .agg(F.array_join(in_order, "\n").alias("line_text"))
+        .agg(F.array_join(in_order, line_feed).alias("line_text"))
         .withColumnRenamed("first_line", "line_no")
     )
     return marked.where("first_line IS NULL").drop("first_line").unionByName(joined)

@@ -9,7 +9,7 @@ a small manifest that lists the table's current folders is published afterwards:
 
 So a failed write leaves the old table, a table can be rebuilt from itself, and a DataFrame keeps
 showing the version it was read from. Nothing is ever deleted; ``superseded_folders`` tells a
-retention policy what it may remove. A table has one writer at a time.
+retention policy what it may remove. A table has one writer at a time; a log may have many.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.operators import union_all
-from saldo.schemas import Table
+from saldo.schemas import BOOKKEEPING_COLUMNS, Table
 from saldo.scratch import scratch_folder, scratch_scope
 from saldo.session import observed
 from saldo.sources.audit import AUDIT_LOG, AuditLog, Run
@@ -44,6 +45,8 @@ Marks = Mapping[str, Any]
 
 # To Spark, this looks like a partition column, so one scan can cover the folders of many writes.
 _WRITE_PREFIX = "write_id=w"
+# The session setting that names the warehouse whose tables are its views.
+_VIEWS_OF = "saldo.views.warehouse"
 
 
 @dataclass
@@ -109,6 +112,34 @@ class Warehouse:
         manifest = self._manifest(table)
         return self._read(table, manifest.writes, manifest.source)
 
+    def is_filled(self, table: Table) -> bool:
+        """Whether the table has had rows written to it, or has some in the source."""
+        manifest = self._manifest(table)
+        return bool(manifest.writes or manifest.source)
+
+    def table_names(self) -> list[str]:
+        """The names of the tables that have been created or written."""
+        folders = [Table(name, {}) for name in self._storage.names(self.root)]
+        return [t.name for t in folders if self._storage.exists(_manifest_folder(self.root, t))]
+
+    def register_views(self) -> None:
+        """Let the session's SQL read the current rows of every written table by its name.
+
+        The views follow each write that this session finishes. Call again to see those of others.
+        """
+        self.spark.conf.set(_VIEWS_OF, self.root)
+        for name in self.table_names():
+            self._register_view(self.table(name))
+
+    def add_to_log(self, log: Table, rows: DataFrame) -> None:
+        """Add rows in a folder of their own. Any number of processes may do so at once."""
+        self._write(log, rows)
+
+    def read_log(self, log: Table) -> DataFrame:
+        """All rows that were added to a log."""
+        home = f"{self.root}/{log.name}"
+        return self._read(log, {"": self._storage.names(home)})
+
     def has_partitions(self, table: Table) -> bool:
         """Whether single partitions can be read and replaced; rows in the source prevent that."""
         return bool(table.partition_by) and not self._manifest(table).source
@@ -124,6 +155,11 @@ class Warehouse:
         writes = self._partitioned_manifest(table).writes
         return [value for value in partitions if _partition_name(table, value) not in writes]
 
+    def written_days(self, table: Table) -> list[date]:
+        """The partitions, empty ones too, of a table that is partitioned by day."""
+        names = self._partitioned_manifest(table).writes
+        return sorted(date.fromisoformat(name.partition("=")[2]) for name in names)
+
     def create(self, table: Table) -> None:
         """Make the table exist with its columns and key. One that has rows keeps them."""
         manifest = self._manifest(table)
@@ -222,6 +258,11 @@ class Warehouse:
         manifest.marks.update(marks or {})
         path = self._manifest_path(table, manifest.version)
         self._storage.create(path, json.dumps(asdict(manifest), indent=1))
+        if self.spark.conf.get(_VIEWS_OF, None) == self.root:
+            self._register_view(table)
+
+    def _register_view(self, table: Table) -> None:
+        self.read(table).drop(*BOOKKEEPING_COLUMNS).createOrReplaceTempView(table.name)
 
     def _read(
         self, table: Table, writes: Mapping[str, list[str]], source: str | None = None

@@ -2,89 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import MONEY, TOTAL
-from saldo.operators import union_all
-from saldo.plans.continuity import with_neighbours
-from saldo.schemas import DAILY_SUMS, Table
-from saldo.scratch import materialize
+from saldo.operators.keys import keep_last
+from saldo.schemas import DAILY_SUMS
 from saldo.sources.audit import Run
-from saldo.streaming.live_table import LiveTable, by_month
+from saldo.streaming.live_table import LiveTable
 
-_DAY = "effective_date"
-
-
-class _SumsSeen(LiveTable):
-    """Every distinct row of daily sums that has arrived."""
-
-    source = DAILY_SUMS
-    table = by_month(DAILY_SUMS.named("live_break_alerts_sums"))
-
-    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
-        def merge(stored: DataFrame) -> DataFrame:
-            return union_all([stored, batch]).distinct()
-
-        return self._merge_months(batch, _DAY, batch_id, merge)
+_ALERT = (
+    f"struct<effective_date: date, account_in_sum: {MONEY}, "
+    f"prev_date: date, prev_account_out_sum: {MONEY}, difference: {TOTAL}>"
+)
 
 
 class BreakAlerts(LiveTable):
     """The continuity breaks among all daily sums seen so far.
 
     A new row can raise an alert on its own day, and raise, change or withdraw the one on its
-    successor's. So a batch judges each of its accounts anew from its first new day to the
-    successor of its last, and leaves all other alerts alone. A neighbour can be any number of days
-    away, so finding it takes a scan of the sums seen.
+    successor's, however far away that is. So Spark's keyed state holds each account's distinct
+    days, which the calendar bounds. A batch appends the standing alerts of just the accounts that
+    it has rows for, and these replace the accounts' earlier ones.
     """
 
+    name = "live_break_alerts"
     source = DAILY_SUMS
-    table = by_month(
-        Table(
-            "live_break_alerts",
-            {
-                "account_rk": "bigint",
-                "effective_date": "date",
-                "account_in_sum": MONEY,
-                "prev_date": "date",
-                "prev_account_out_sum": MONEY,
-                "difference": TOTAL,
-            },
-            key=DAILY_SUMS.key,
-        )
-    )
+    change_columns = {"account_rk": "bigint", "batch_id": "bigint", "alerts": f"array<{_ALERT}>"}
 
-    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
-        seen = _SumsSeen(self.warehouse)
-        seen.apply(batch, batch_id)
-        spans = materialize(
-            batch.groupBy("account_rk").agg(F.min(_DAY).alias("first"), F.max(_DAY).alias("last"))
-        )
-        judged = materialize(
-            with_neighbours(_within_reach(seen.read(), spans))
-            .join(spans, "account_rk")
-            .where(F.col(_DAY) >= F.col("first"))
-        )
+    def read(self) -> DataFrame:
+        """The alerts that stand after the last finished batch."""
+        return super().read().select("account_rk", F.inline("alerts"))
 
-        def merge(stored: DataFrame) -> DataFrame:
-            standing = stored.join(judged, list(DAILY_SUMS.key), "left_anti")
-            return union_all([standing, judged.where("is_break").select(*stored.columns)])
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        days = F.collect_set(F.struct("effective_date", *DAILY_SUMS.attributes))
+        return stream.groupBy("account_rk").agg(F.sort_array(days).alias("days"))
 
-        return self._merge_months(judged, _DAY, batch_id, merge)
+    def _changes_in(self, batch: DataFrame, batch_id: int, run: Run) -> DataFrame:
+        pairs = F.transform("days", lambda day, n: _compared(day, F.get("days", n - 1)))
+        alerts = F.filter(pairs, lambda pair: pair["difference"] != 0)
+        return batch.withColumns({"batch_id": F.lit(batch_id), "alerts": alerts})
 
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        return keep_last(changes, ["account_rk"], ["batch_id"])
 
-def _within_reach(sums: DataFrame, spans: DataFrame) -> DataFrame:
-    """The sums inside each account's span, and the nearest one on either side.
 
-    All rows on one side of a span are folded to the nearest before the shuffle, so what is
-    shuffled follows the size of the batch rather than that of the history.
-    """
-    day = F.col(_DAY)
-    slot = F.greatest(F.least(day, F.col("last") + 1), F.col("first") - 1)
-    nearest = F.min_by(F.struct(*DAILY_SUMS.columns), F.abs(F.datediff(day, "first")))
-    return (
-        sums.join(spans, "account_rk")
-        .groupBy("account_rk", slot)
-        .agg(nearest.alias("nearest"))
-        .select("nearest.*")
-    )
+def _compared(day: Column, before: Column) -> Column:
+    opening, closing = day["account_in_sum"], before["account_out_sum"]
+    values = day["effective_date"], opening, before["effective_date"], closing, opening - closing
+    return F.struct(*values).cast(_ALERT)

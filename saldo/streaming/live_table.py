@@ -1,57 +1,58 @@
-"""Warehouse tables that a stream updates exactly once.
+"""Warehouse tables that a stream updates exactly once, at a cost that follows the batch.
 
-No row may be dropped for being late, so there is no watermark that would let Spark expire state.
-State that grows with the data is therefore kept in the written tables themselves, partitioned by
-time so that a batch of recent rows rewrites recent partitions only. A batch's number is published
-together with its rows; when Spark replays a batch after a restart, a table that has it skips it.
+No row may be dropped for being late, so a batch can touch any part of a table. Instead of rewriting
+those parts, it appends its own changes, and reading folds them to one row per key. Once the changes
+outnumber the rows folded before, they are folded for good, which keeps the cost per row constant.
+
+A batch's number is published together with its rows; when Spark replays a batch after a restart, a
+table that has it skips it.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
-from dataclasses import replace
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saldo.functions import or_zero
 from saldo.schemas import Table
+from saldo.scratch import materialize_with
 from saldo.sources.audit import Run
 from saldo.sources.tables import stream_table
-from saldo.sources.warehouse import Check, Partition, Warehouse
-
-_BATCH_MARK = "batch_id"
-_MONTH = "month"
-
-
-def by_month(table: Table) -> Table:
-    """The table partitioned by a month, written yyyymm, for ``LiveTable._merge_months``."""
-    return replace(table.with_columns(**{_MONTH: "int"}), partition_by=(_MONTH,), starts_empty=True)
+from saldo.sources.warehouse import Warehouse
 
 
 class LiveTable(ABC):
-    """A table kept current from a stream of the rows of ``source``.
+    """The table ``name``, kept current from a stream of the rows of ``source``.
 
-    ``files_per_batch`` cuts a backlog of files into batches.
+    ``change_columns`` are those of the appended rows. ``files_per_batch`` cuts a backlog of files
+    into batches, and every ``fold_every`` batches the changes are counted and perhaps folded.
     """
 
+    name: str
     source: Table
-    table: Table
+    change_columns: Mapping[str, str]
     files_per_batch: int | None = 1000
+    fold_every = 32
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
+    @property
+    def changes(self) -> Table:
+        """The written table that the batches append to."""
+        return Table(f"{self.name}_changes", self.change_columns, starts_empty=True)
+
     @property
     def last_batch(self) -> int:
         """The number of the last batch that the table has, or -1."""
-        return self.warehouse.marks(self.table).get(_BATCH_MARK, -1)
+        return self.warehouse.marks(self.changes).get("batch_id", -1)
 
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        return self.warehouse.read(self.table).drop(_MONTH)
+        """The table as of the last finished batch, with each key once."""
+        return self._fold(self.warehouse.read(self.changes))
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream from where it last stopped; its progress is kept in the warehouse.
@@ -63,7 +64,8 @@ class LiveTable(ABC):
         return (
             self._prepare(stream)
             .writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.table.name}")
+            .outputMode("update")
+            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.changes.name}")
             .trigger(**trigger)
             .start()
         )
@@ -77,38 +79,32 @@ class LiveTable(ABC):
         """Take in one batch, unless the table has it already."""
         last = self.last_batch
         if batch_id < last:
-            raise RuntimeError(f"{self.table.name} has batch {last}; its checkpoint was lost")
-        if batch_id > last:
-            with self.warehouse.step(self.table.name, f"batch {batch_id}") as run:
-                run.rows_processed = self._take_in(batch, batch_id, run)
+            raise RuntimeError(f"{self.name} has batch {last}; its checkpoint was lost")
+        if batch_id == last:
+            # Spark commits a stream's state only as the batch is read.
+            batch.write.format("noop").mode("append").save()
+            return
+        with self.warehouse.step(self.name, f"batch {batch_id}") as run:
+            rows = self._changes_in(batch, batch_id, run)
+            run.rows_processed = self.warehouse.append(self.changes, rows, {"batch_id": batch_id})
+        if (batch_id + 1) % self.fold_every == 0:
+            self._fold_if_doubled()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The rows and columns of the stream that matter; Spark doesn't read the others."""
         return stream
 
     @abstractmethod
-    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
-        """Work out the batch's effect and ``_publish`` it; return the rows written."""
-
-    def _merge_months(
-        self, changes: DataFrame, day: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]
-    ) -> int:
-        """Rewrite the months that the changes' days fall in by ``merge`` of their stored rows."""
-        month = or_zero(F.year(day) * 100 + F.month(day))
-        months = [value for (value,) in changes.select(month).distinct().collect()]
-        stored = self.warehouse.read_partitions(self.table, months).drop(_MONTH)
-        merged = merge(stored).withColumn(_MONTH, month)
-        return self._publish(merged, batch_id, months)
-
-    def _publish(
-        self,
-        rows: DataFrame,
-        batch_id: int,
-        partitions: Iterable[Partition] | None = None,
-        check: Check | None = None,
-    ) -> int:
-        """Replace the table, or some of its partitions, and note the batch in the same step."""
-        marks = {_BATCH_MARK: batch_id}
-        if partitions is None:
-            return self.warehouse.replace(self.table, rows, check, marks)
-        return self.warehouse.replace_partitions(self.table, rows, partitions, check, marks)
+    def _changes_in(self, batch: DataFrame, batch_id: int, run: Run) -> DataFrame:
+        """What a batch appends. It doesn't read the table."""
+
+    @abstractmethod
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        """One change per key with the effect of all of them, in whatever order they came."""
+
+    def _fold_if_doubled(self) -> None:
+        warehouse, changes = self.warehouse, self.warehouse.read(self.changes)
+        if changes.count() >= 2 * warehouse.marks(self.changes).get("folded_rows", 0):
+            with warehouse.step(self.name, "folding") as run:
+                folded, size = materialize_with(self._fold(changes), folded_rows=F.count("*"))
+                run.rows_processed = warehouse.replace(self.changes, folded, marks=size)

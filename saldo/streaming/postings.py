@@ -2,137 +2,90 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
+import re
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.money import MONEY, money_sum
-from saldo.operators import union_all
+from saldo.functions.money import TOTAL, total_sum
 from saldo.operators.validity import distinct_days
 from saldo.periods import Period
 from saldo.plans.balances import BALANCES, closing_balances, opening_balances
-from saldo.plans.turnover import account_turnover
-from saldo.schemas import ACCOUNTS, POSTINGS, RATES, SOURCE_BALANCES, TURNOVER_MART, Table
+from saldo.plans.turnover import converted_turnover, daily_amounts
+from saldo.schemas import ACCOUNTS, POSTINGS, RATES, SOURCE_BALANCES, TURNOVER_MART
 from saldo.sources.audit import Run
 from saldo.sources.warehouse import Warehouse
-from saldo.streaming.live_table import LiveTable, by_month
+from saldo.streaming.live_table import LiveTable
 
-_AMOUNTS = ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
+_AMOUNTS = ("credit_amount", "debet_amount")
+_COUNTS = ("posting_count", "late_count", "prior_month_count")
 
 
 class LiveTurnover(LiveTable):
-    """Daily turnover per account. A batch rewrites only the days that it has postings for.
+    """Daily turnover per account.
 
-    ``on_change`` gets each batch's effect and number just before they are published: the new rows
-    of those days, and their old rows with the amounts negated.
+    A batch appends its sums in the account's currency. They are converted after folding, so a day
+    is rounded once however its postings were spread over batches.
     """
 
+    name = "live_account_turnover"
     source = POSTINGS
+    change_columns = {"on_date": "date", "account_rk": "bigint", **dict.fromkeys(_AMOUNTS, TOTAL)}
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str = "live_account_turnover",
-        on_change: Callable[[DataFrame, int], None] | None = None,
-    ) -> None:
-        super().__init__(warehouse)
-        columns = {c: TURNOVER_MART.columns[c] for c in (*TURNOVER_MART.key, *_AMOUNTS)}
-        self.table = replace(TURNOVER_MART, name=name, columns=columns)
-        self._on_change = on_change
-
-    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
-        days = distinct_days(batch, "oper_date")
-        stored = self.warehouse.read_partitions(self.table, days)
-        # A stored row is added in as a posting from its account to itself. Its ruble amounts are
-        # computed afresh, so a day is rounded once however its postings were spread over batches.
-        so_far = stored.selectExpr(
-            "on_date AS oper_date",
-            "account_rk AS credit_account_rk",
-            "account_rk AS debet_account_rk",
-            "credit_amount",
-            "debet_amount",
-        )
-        accounts, rates = self.warehouse.read(ACCOUNTS), self.warehouse.read(RATES)
-        rows = account_turnover(union_all([so_far, batch]), accounts, rates, days)
-
-        def pass_on(written: DataFrame) -> None:
-            undone = stored.withColumns({name: -F.col(name) for name in _AMOUNTS})
-            self._on_change(union_all([written, undone]), batch_id)
+    def read(self) -> DataFrame:
+        """The turnover as of the last finished batch."""
+        changes, accounts, rates = map(self.warehouse.read, (self.changes, ACCOUNTS, RATES))
+        days = distinct_days(changes, "on_date")
+        return converted_turnover(self._fold(changes), accounts, rates, days)
 
-        return self._publish(rows, batch_id, days, check=pass_on if self._on_change else None)
+    def _changes_in(self, batch: DataFrame, batch_id: int, run: Run) -> DataFrame:
+        return daily_amounts(batch)
 
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        sums = [total_sum(name).alias(name) for name in _AMOUNTS]
+        return changes.groupBy(*TURNOVER_MART.key).agg(*sums)
 
-class LiveClosingBalances(LiveTable):
-    """Each account's balance on a period's last day.
 
-    A closing balance is linear in the daily turnover. So the period's turnover is kept in a live
-    table of its own, and only what a batch changes there is added to the balances. They are
-    published first: after a stop in between, the replay finds the turnover as it was.
-    """
-
-    source = POSTINGS
+class LiveClosingBalances(LiveTurnover):
+    """Each account's balance on a period's last day: its opening plus the live turnover."""
 
     def __init__(self, warehouse: Warehouse, period: Period) -> None:
         super().__init__(warehouse)
-        name = f"live_closing_balance_{period.first:%Y%m%d}_{period.last:%Y%m%d}"
-        columns = {"account_rk": "bigint", **dict.fromkeys(BALANCES, MONEY)}
-        self.table = Table(name, columns, key=("account_rk",), starts_empty=True)
+        self.name = f"live_closing_balance_{period.first:%Y%m%d}_{period.last:%Y%m%d}"
         self._period = period
-        self._turnover = LiveTurnover(warehouse, f"{name}_turnover", on_change=super().apply)
+
+    @classmethod
+    def started_in(cls, warehouse: Warehouse) -> list[LiveClosingBalances]:
+        """Those of all periods that a stream has written to."""
+        found = re.findall(r"live_closing_balance_(\d+)_(\d+)", " ".join(warehouse.table_names()))
+        return [cls(warehouse, Period(*map(date.fromisoformat, days))) for days in found]
 
     def read(self) -> DataFrame:
         """The balances as of the last finished batch; before the first, those without postings."""
-        return super().read() if self.last_batch >= 0 else self._moved_by(self._turnover.read())
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch of postings, by way of the turnover."""
-        self._turnover.apply(batch, batch_id)
+        period, read = self._period, self.warehouse.read
+        opening = opening_balances(read(SOURCE_BALANCES), read(RATES), period.eve)
+        closing = closing_balances(read(ACCOUNTS), super().read(), opening, period)
+        return closing.select("account_rk", *BALANCES)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(self._period.covers("oper_date"))
 
-    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
-        return self._publish(self._moved_by(batch), batch_id)
-
-    def _moved_by(self, turnover: DataFrame) -> DataFrame:
-        period, read = self._period, self.warehouse.read
-        opening = opening_balances(read(SOURCE_BALANCES), read(RATES), period.eve)
-        if self.last_batch >= 0:
-            opening = opening.limit(0)
-        moved = closing_balances(read(ACCOUNTS), turnover, opening, period)
-        return (
-            union_all([read(self.table), moved])
-            .groupBy("account_rk")
-            .agg(*[money_sum(name).alias(name) for name in BALANCES])
-        )
-
 
 class HourlyLoads(LiveTable):
     """Postings per hour of arrival, and how many were booked for an earlier day or month."""
 
+    name = "live_hourly_loads"
     source = POSTINGS
-    table = by_month(
-        Table(
-            "live_hourly_loads",
-            {
-                "load_date": "date",
-                "load_hour": "int",
-                "posting_count": "bigint",
-                "late_count": "bigint",
-                "prior_month_count": "bigint",
-                "oldest_oper_date": "date",
-            },
-            key=("load_date", "load_hour"),
-        )
-    )
+    change_columns = {
+        "load_date": "date",
+        "load_hour": "int",
+        **dict.fromkeys(_COUNTS, "bigint"),
+        "oldest_oper_date": "date",
+    }
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("loaded_at IS NOT NULL").select("oper_date", "loaded_at")
-
-    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
-        arrivals = batch.selectExpr(
+        return stream.where("loaded_at IS NOT NULL").selectExpr(
             "date(loaded_at) AS load_date",
             "hour(loaded_at) AS load_hour",
             "1 AS posting_count",
@@ -140,10 +93,11 @@ class HourlyLoads(LiveTable):
             "int(oper_date < trunc(load_date, 'month')) AS prior_month_count",
             "oper_date AS oldest_oper_date",
         )
-        counts = [F.sum(c).alias(c) for c in ("posting_count", "late_count", "prior_month_count")]
 
-        def merge(stored: DataFrame) -> DataFrame:
-            hours = union_all([stored, arrivals]).groupBy(*self.table.key)
-            return hours.agg(*counts, F.min("oldest_oper_date").alias("oldest_oper_date"))
+    def _changes_in(self, batch: DataFrame, batch_id: int, run: Run) -> DataFrame:
+        return self._fold(batch)
 
-        return self._merge_months(arrivals, "load_date", batch_id, merge)
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        counts = [F.sum(name).alias(name) for name in _COUNTS]
+        oldest = F.min("oldest_oper_date").alias("oldest_oper_date")
+        return changes.groupBy("load_date", "load_hour").agg(*counts, oldest)

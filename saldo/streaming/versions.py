@@ -12,7 +12,7 @@ from saldo.plans.clients import deduplicate
 from saldo.schemas import ACCOUNT_FEED, ACCOUNTS, CLIENTS, DELIVERY_LINES
 from saldo.sources.audit import Run
 from saldo.sources.deliveries import Delivery, lines_of
-from saldo.streaming.live_table import LiveTable, by_month
+from saldo.streaming.live_table import LiveTable
 
 _ORIGIN = {"file_id": "source_file_id", "line_no": "source_line_no"}
 
@@ -23,44 +23,39 @@ class LiveAccounts(LiveTable):
     Every row remembers its line, so a file that arrives after a newer one can't undo it.
     """
 
+    name = "live_account"
     source = DELIVERY_LINES
+    change_columns = {**ACCOUNTS.columns, **dict.fromkeys(_ORIGIN.values(), "bigint")}
     # A delivered file may fill many Parquet files, and can only be judged in one piece.
     files_per_batch = None
-    table = by_month(
-        ACCOUNTS.named("live_account").with_columns(**dict.fromkeys(_ORIGIN.values(), "bigint"))
-    )
 
     def read(self) -> DataFrame:
         """The versions as of the last finished batch; before the first, the stored ones."""
-        return union_all([super().read(), *self._not_yet_copied()])
+        return self._fold(union_all(map(self.warehouse.read, (self.changes, ACCOUNTS))))
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return lines_of(stream, ACCOUNT_FEED)
 
-    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
+    def _changes_in(self, batch: DataFrame, batch_id: int, run: Run) -> DataFrame:
         delivery = Delivery.check(batch, ACCOUNT_FEED)
         # A finished batch is never seen again, so its verdicts must be on record before that.
         FileLog(self.warehouse, run).finished(delivery.files, delivery.files_failed)
-        changes = union_all([delivery.rows().withColumnsRenamed(_ORIGIN), *self._not_yet_copied()])
+        return delivery.latest().withColumnsRenamed(_ORIGIN)
 
-        def merge(stored: DataFrame) -> DataFrame:
-            return keep_last(union_all([stored, changes]), ACCOUNTS.key, list(_ORIGIN.values()))
-
-        return self._merge_months(changes, "data_actual_date", batch_id, merge)
-
-    def _not_yet_copied(self) -> list[DataFrame]:
-        return [self.warehouse.read(ACCOUNTS)] if self.last_batch < 0 else []
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        return keep_last(changes, ACCOUNTS.key, list(_ORIGIN.values()))
 
 
 class LiveClients(LiveTable):
     """One client row per key, with the number of rows seen for it."""
 
+    name = "live_client"
     source = CLIENTS
-    table = by_month(CLIENTS.named("live_client").with_columns(rows_seen="bigint"))
+    change_columns = {**CLIENTS.columns, "rows_seen": "bigint"}
 
-    def _take_in(self, batch: DataFrame, batch_id: int, run: Run) -> int:
-        def merge(stored: DataFrame) -> DataFrame:
-            rows = union_all([stored.withColumnRenamed("rows_seen", "seen"), batch])
-            return deduplicate(rows.fillna({"seen": 1}), rows_seen=F.sum("seen"))
+    def _changes_in(self, batch: DataFrame, batch_id: int, run: Run) -> DataFrame:
+        return deduplicate(batch, rows_seen=F.count("*"))
 
-        return self._merge_months(batch, "effective_from_date", batch_id, merge)
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        seen = changes.withColumnRenamed("rows_seen", "seen")
+        return deduplicate(seen, rows_seen=F.sum("seen")).drop("seen")

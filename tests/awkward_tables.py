@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from saldo import schemas
 from saldo.functions.delimited import BYTE_ORDER_MARK
-from tests.support import frame, jan
+from tests.support import delivered, frame, jan
 
 EARLIEST, LATEST = date(1, 1, 1), date(9999, 12, 31)
 IDS = [*range(-1, 14), 1, 1, 1, 1, 1, 1, 2**63 - 1, -(2**63)]
@@ -88,6 +88,12 @@ class _Generator(random.Random):
             contents[table] = self.with_copies([self.record(table) for _ in range(size)])
         contents[schemas.DAILY_SUMS] = self.with_copies(self.keyed_records(schemas.DAILY_SUMS, 150))
         contents[schemas.DELIVERY_LINES] = self.delivery_lines()
+        contents[schemas.DELIVERY_LINES] += self.lost_date_lines(contents[schemas.PRODUCTS])
+        contents[schemas.BALANCE_EXTRACT] = [
+            self.record(schemas.BALANCE_EXTRACT) | {"on_date": day, "account_rk": key}
+            for day in (jan(15), jan(31))
+            for key in range(1, 18)
+        ]
         return contents
 
     def chance(self, probability):
@@ -125,6 +131,16 @@ class _Generator(random.Random):
         self.shuffle(lines)
         return lines
 
+    def lost_date_lines(self, products):
+        """Impossible end dates for stored products; later files mend some and pass over others."""
+        keys = [f"{own['product_rk']};{own['effective_from_date']}" for own in products[:6]]
+        header, feed = "product_rk;effective_from_date", schemas.PRODUCT_FEED
+        ends = [f"{key};31.02.2018" for key in keys + keys[:2]] + [f"{keys[2]};"]
+        return [
+            *delivered(500, feed, f"{header};effective_to_date", *ends),
+            *delivered(501, feed, header, keys[3]),
+        ]
+
     def feed_file(self, feed, risky):
         names = [name for name in feed.columns if name in feed.table.required or self.chance(0.7)]
         self.shuffle(names)

@@ -18,7 +18,10 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # Tests look up the plans that have run.
+            "spark.sql.ui.retainedExecutions": "100000",
+            "spark.sql.maxMetadataStringLength": "1000",
             # Thousands of tiny jobs would otherwise keep compiling the same generated code.
             "spark.sql.codegen.cache.maxEntries": "10000",
             "spark.sql.artifact.isolation.enabled": "false",
@@ -32,6 +35,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_tables():
     """The folder of the sample tables of a given scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return lambda scale="sf0.01": str(root / scale)
 

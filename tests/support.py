@@ -1,5 +1,7 @@
 """Short ways to build and compare small tables."""
 
+import re
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -82,6 +84,29 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """Collects the physical plan of everything that the enclosed code runs, writes included."""
+    plans, mark = [], uuid.uuid4().hex
+    history = spark._jsparkSession.sharedState().statusStore()
+    earlier = history.executionsCount()
+    spark.sparkContext.setJobDescription(mark)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    executions = history.executionsList(earlier, 2**30).iterator()
+    while executions.hasNext():
+        if (execution := executions.next()).description() == mark:
+            plans.append(execution.physicalPlanDescription())
+
+
+def scans_of(table, plans):
+    """How many of these plans read a table's files."""
+    return sum(bool(re.search(rf"Location: .*/{table.name}\b", plan)) for plan in plans)
+
+
 def fail(*args, **kwargs):
     raise RuntimeError("made-up failure")
 

@@ -72,6 +72,8 @@ def test_jobs_run_on_tables_adopted_from_a_source(saldo, warehouse, awkward_tabl
         ["superseded", "dm_client"],
         ["stream", "clients", awkward_tables],
         ["show", "live_client"],
+        ["reconcile", "2018-01-01"],
+        ["sql", "SELECT count(*) AS joined FROM live_client JOIN dm_client USING (client_rk)"],
         ["audit"],
     ]
 
@@ -79,6 +81,7 @@ def test_jobs_run_on_tables_adopted_from_a_source(saldo, warehouse, awkward_tabl
 
     shown = capsys.readouterr().out
     assert "rows_seen" in shown
+    assert "|joined|" in shown
     assert shown.count("dm_client/write_id=") == 1
     assert set(rows(warehouse.audit.read(), "status")) == {("COMPLETED",)}
     assert set(rows(warehouse.read(BALANCE_MART), "on_date")) == {(jan(0),), (jan(1),)}

@@ -60,8 +60,9 @@ def test_a_table_is_broadcast_by_its_true_size(spark, facts):
 def test_a_table_that_only_compresses_well_is_not_broadcast(spark, facts):
     repetitive = spark.range(10**6).where("id < 2000").selectExpr("id AS key", "space(5000)")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        assert fits_broadcast(materialize(repetitive))
-        assert "SortMergeJoin" in plan_of(lookup_join(facts, repetitive, ["key"]))
+        for table in (repetitive, materialize(repetitive)):
+            assert not fits_broadcast(table)
+            assert "SortMergeJoin" in plan_of(lookup_join(facts, table, ["key"]))
 
 
 @pytest.mark.parametrize("join", [lookup_join, join_children])

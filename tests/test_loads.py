@@ -9,6 +9,7 @@ from saldo.jobs.file_log import FILE_LOG, read_file_log
 from saldo.operators.keys import DuplicateKeyError
 from saldo.schemas import (
     DELIVERY_LINES,
+    OPEN_END,
     POSTING_FEED,
     POSTINGS,
     PRODUCT_FEED,
@@ -87,7 +88,7 @@ def test_a_feed_without_files_is_skipped_and_a_bare_header_empties_the_postings(
 
     results = loads.load_feeds(warehouse, [POSTING_FEED, PRODUCT_FEED], loads.reload)
 
-    assert list(results.values()) == [(1, 0, 0, 0, 1, 0), (0, 0, 0, 0, 1, 1)]
+    assert list(results.values()) == [(1, 0, 0, 0, 1, 0, 0), (0, 0, 0, 0, 1, 1, 0)]
     assert rows(warehouse.read(PRODUCTS)) == [(1, "a", jan(1), None)]
 
 
@@ -104,6 +105,8 @@ def test_a_failed_table_keeps_its_rows_and_does_not_hold_up_the_others(warehouse
     assert rows(warehouse.read(SOURCE_BALANCES)) == sorted(broken_key)
     assert statuses(warehouse, SOURCE_BALANCES.name) == ["FAILED"]
     assert warehouse.read(POSTINGS).count() == 1
+    outcomes = rows(read_file_log(warehouse), "file_id", "status")
+    assert outcomes == [*[(n, "FAILED") for n in (1, 2, 3, 4)], (9, "COMPLETED")]
 
 
 def test_appending_keeps_repeated_lines_but_adds_no_file_twice(warehouse):
@@ -132,7 +135,7 @@ def test_file_records_outlive_a_failure_and_the_next_run(warehouse, monkeypatch)
         (3, "FAILED", 0, 3),
         (4, "FAILED", 0, 2),
     ]
-    assert warehouse.read(FILE_LOG).where("status = 'IN PROGRESS'").count() == 8
+    assert warehouse.read_log(FILE_LOG).where("status = 'IN PROGRESS'").count() == 8
     assert warehouse.read(intake.staging_table(SOURCE_BALANCE_FEED)).count() == 4
 
 
@@ -158,3 +161,36 @@ def test_received_files_keep_their_ids_and_newer_ones_get_higher_ids(warehouse,
     put("a", 300)
     put("d", 50)
     assert receive() == [(1, "c at 100"), (3, "b at 200"), (4, "d at 50"), (5, "a at 300")]
+
+
+def test_a_file_that_is_fetched_again_is_not_appended_again(warehouse, tmp_path):
+    file = tmp_path / "inbox" / POSTING_FEED.file_name
+    file.parent.mkdir()
+    file.write_text("\n".join(line for *_, line in posting_file(1, copies=2)))
+
+    for modified in (100, 200):
+        os.utime(file, (modified, modified))
+        intake.receive_files(warehouse, file.parent)
+        assert loads.load_feed(warehouse, POSTING_FEED, loads.append).rows_after == 2
+
+
+def test_a_reload_warns_of_a_lost_date_before_it_closes_the_open_end(warehouse):
+    header = "product_rk;effective_from_date;effective_to_date"
+    lines = "1;01.01.2018;31.02.2018", "2;01.01.2018;", "3;01.01.2018;x", "3;01.01.2018;2018-01-05"
+    stored = [(1, "a", jan(1), jan(9))]
+    fill(warehouse, {DELIVERY_LINES: delivered(1, PRODUCT_FEED, header, *lines), PRODUCTS: stored})
+
+    assert loads.load_feed(warehouse, PRODUCT_FEED, loads.reload).dates_lost == 2
+
+    warnings = warehouse.read(loads.lost_dates_table(PRODUCT_FEED))
+    assert rows(warnings, "line_no", "field_value", "is_final", "stored_date") == [
+        (2, "31.02.2018", True, jan(9)),
+        (4, "x", False, None),
+    ]
+    assert rows(warehouse.read(PRODUCTS))[0] == (1, None, jan(1), OPEN_END)
+    details = warehouse.audit.read().first().details
+    assert (details["invalid_effective_to_date"], details["empty_effective_to_date"]) == ("2", "1")
+
+    fill(warehouse, {DELIVERY_LINES: delivered(2, PRODUCT_FEED, header)})
+    loads.load_feed(warehouse, PRODUCT_FEED)
+    assert rows(warehouse.read(loads.lost_dates_table(PRODUCT_FEED))) == []

@@ -2,11 +2,12 @@
 
 from datetime import datetime
 from functools import partial
+from itertools import product
 
 import pytest
 
 from saldo.jobs import daily_marts, month_end, restatements
-from saldo.jobs.daily_marts import DailyMartsRun, MissingDaysError
+from saldo.jobs.daily_marts import DailyMartsRun, MissingDaysError, PostingsGoneError
 from saldo.jobs.reporting import build_reports
 from saldo.periods import Period
 from saldo.schemas import (
@@ -21,6 +22,7 @@ from saldo.schemas import (
     TRIAL_BALANCE,
     TURNOVER_MART,
 )
+from saldo.session import side_by_side
 from saldo.sources.warehouse import Warehouse
 from tests.support import account, delivered, fail, fill, frame, jan, posting, rows, statuses
 
@@ -153,3 +155,64 @@ def test_a_close_from_the_start_takes_in_files_that_came_after_a_failure(
         close(from_start=True, append_postings=True)
 
     assert rows(warehouse.read(POSTINGS), "oper_date") == [(jan(day),) for day in (1, 3, 5, 9)]
+
+
+def published(warehouse):
+    marts = TURNOVER_MART, BALANCE_MART, TRIAL_BALANCE
+    return [rows(warehouse.read(mart).drop("run_no")) for mart in marts]
+
+
+def test_two_restated_months_equal_a_rebuild_under_any_rules(spark, warehouse, tmp_path):
+    header = "data_actual_date;data_actual_end_date;currency_rk;reduced_cource"
+    rates = "31.12.2017;31.12.2017;1;4", "05.01.2018;;1;2", "05.02.2018;06.02.2018;1;3"
+    postings = [posting(day, debit=1, credit=2, amount=day) for day in (1, 5, 20, 36, 37, 50)]
+    inputs = {
+        ACCOUNTS: [account(1), account(2, kind="?"), account(3, kind="?")],
+        SOURCE_BALANCES: [(jan(0), key, 1, 100) for key in (1, 2, 3)],
+        POSTINGS: postings,
+        DELIVERY_LINES: delivered(1, RATE_FEED, header, *rates),
+    }
+    fill(warehouse, inputs)
+    closed_at = datetime(2018, 3, 1)
+    late = frame(spark, POSTINGS, [posting(9, debit=2, credit=9, amount=7, loaded_at=closed_at)])
+
+    def built(name, source, rules):
+        own = Warehouse(spark, tmp_path / name, source)
+        DailyMartsRun(own, **rules).build(Period(jan(1), jan(59)))
+        build_reports(own, [jan(32), jan(60)])
+        return own
+
+    def compare(in_force, passive):
+        rules = {"rate_in_force": in_force, "unknown_is_passive": passive}
+        restated = built(f"restated-{in_force}-{passive}", warehouse.root, rules)
+        restatements.apply_rate_corrections(restated, jan(32))
+        restated.append(POSTINGS, late)
+        restatements.take_in_late_postings(restated, Period(jan(1), jan(31)), closed_at)
+        rebuilt = built(f"rebuilt-{in_force}-{passive}", restated.root, rules)
+        assert published(restated) == published(rebuilt)
+
+    side_by_side(spark, *[partial(compare, *rules) for rules in product((False, True), repeat=2)])
+
+
+def test_a_day_whose_postings_are_gone_is_not_restated(warehouse):
+    DailyMartsRun(warehouse).build(FIVE_DAYS)
+    before, closed_at = published(warehouse), datetime(2018, 2, 1)
+    late = posting(3, debit=1, credit=8, amount=1, loaded_at=closed_at)
+    fill(warehouse, {POSTINGS: [late], SOURCE_BALANCES: []})
+
+    with pytest.raises(PostingsGoneError, match="2018-01-05"):
+        DailyMartsRun(warehouse).restate_rates([jan(0), jan(5)])
+    with pytest.raises(PostingsGoneError, match="2018-01-03"):
+        restatements.take_in_late_postings(warehouse, FIVE_DAYS, closed_at)
+
+    assert published(warehouse) == before
+
+
+def test_a_close_that_must_carry_forward_refuses_an_unfinished_month(warehouse, tmp_path):
+    DailyMartsRun(warehouse).build(FIVE_DAYS)
+
+    with pytest.raises(MissingDaysError, match="2018-01-31"):
+        month_end.close_month(warehouse, jan(60), tmp_path / "report.csv", carry_forward=True)
+
+    assert statuses(warehouse, "month_end_close") == ["FAILED"]
+    assert statuses(warehouse, "month_end_close load") == []

@@ -4,19 +4,25 @@ import re
 
 import pytest
 
+from saldo.jobs.continuity_repair import repair_continuity
 from saldo.plans.balances import daily_balances
 from saldo.plans.clients import deduplicate
+from saldo.plans.continuity import with_neighbours
 from saldo.plans.turnover import account_turnover
+from saldo.queries import catalogue
 from saldo.queries.ledger import top_accounts_by_turnover
-from saldo.schemas import ACCOUNTS, BALANCE_MART, CLIENTS, POSTINGS, RATES, TURNOVER_MART
-from saldo.sources.warehouse import read_table, read_tables
-from tests.support import JANUARY, fill, jan, plan_of, posting, settings
-
-
-@pytest.fixture(autouse=True)
-def whole_plans(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        yield
+from saldo.schemas import (
+    ACCOUNTS,
+    BALANCE_MART,
+    CLIENTS,
+    DAILY_SUMS,
+    DELIVERY_LINES,
+    POSTINGS,
+    RATES,
+    TURNOVER_MART,
+)
+from saldo.sources.warehouse import Warehouse, read_table, read_tables
+from tests.support import JANUARY, executed_plans, fill, jan, plan_of, posting, scans_of
 
 
 def test_turnover_scans_only_the_needed_postings_and_sums_before_the_shuffle(spark, sample_tables):
@@ -54,3 +60,31 @@ def test_repeated_clients_are_folded_before_the_shuffle(spark, sample_tables):
 def test_top_accounts_are_cut_before_the_shuffle(spark, sample_tables):
     plan = plan_of(top_accounts_by_turnover(spark, sample_tables()))
     assert re.search(r"WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "passes"),
+    [
+        ("delivery_rejects", DELIVERY_LINES, 2),
+        ("load_audit_log", DELIVERY_LINES, 2),
+        ("repeated_postings", POSTINGS, 1),
+        ("posting_rub_amounts", POSTINGS, 2),
+        ("double_entry_check", POSTINGS, 2),
+    ],
+)
+def test_a_large_table_is_not_read_over_and_over(
+    spark, sample_tables, no_broadcast, name, table, passes
+):
+    with executed_plans(spark) as plans:
+        catalogue()[name](spark, sample_tables()).write.format("noop").mode("append").save()
+    assert scans_of(table, plans) == passes
+
+
+def test_the_repair_takes_one_window_and_its_verification_another(spark, sample_tables):
+    warehouse = Warehouse.scratch(spark, sample_tables())
+    assert plan_of(with_neighbours(warehouse.read(DAILY_SUMS))).count("Exchange") == 1
+
+    with executed_plans(spark) as plans:
+        repair_continuity(warehouse)
+
+    assert sum("Window" in plan for plan in plans) == 2

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from saldo.queries import catalogue, sql
-from tests.support import NO_BROADCAST, bag, plan_of, run_sql
+from tests.support import NO_BROADCAST, bag, executed_plans, run_sql
 
 QUERIES = catalogue()
 DEFINED = sorted(path.stem for path in Path(sql.__file__).parent.glob("*.sql"))
@@ -30,9 +30,10 @@ def outcomes(request, spark, sample_tables, awkward_tables):
             session.conf.set(name, value)
 
     def run(name):
-        result = QUERIES[name](session, tables)
-        found = result.dtypes, result.collect(), plan_of(result)
-        return found, run_sql(tables, sql.definition(name))
+        with executed_plans(session) as plans:
+            result = QUERIES[name](session, tables)
+            found = result.collect()
+        return (result.dtypes, found, "".join(plans)), run_sql(tables, sql.definition(name))
 
     calls = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     selected = [call["name"] for call in calls if call.get("outcomes") == request.param]
@@ -48,6 +49,7 @@ def test_query_equals_its_definition(outcomes, name):
     assert expected, "the tables don't exercise this query"
     assert columns == expected_columns
     assert list(bag(found) - bag(expected))[:3] == list(bag(expected) - bag(found))[:3] == []
+    assert "Scan parquet" in plan
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "EvalPython"))
 
 

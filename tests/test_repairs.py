@@ -1,9 +1,12 @@
 """The client clean-up, the continuity repair and the restore of the loan holiday mart."""
 
+import json
+
 import pytest
 
 from saldo.jobs import continuity_repair, loan_mart
 from saldo.jobs.client_cleanup import CleanupResult, deduplicate_clients
+from saldo.periods import Period
 from saldo.schemas import (
     CLIENT_ACCOUNTS,
     CLIENT_BALANCE_MART,
@@ -18,6 +21,7 @@ from saldo.schemas import (
     OPEN_END,
     PRODUCTS,
 )
+from saldo.sources.warehouse import Warehouse
 from tests.support import FAR, JANUARY, delivered, fill, jan, rows
 
 SUMS = [
@@ -95,7 +99,6 @@ def test_the_restore_replaces_deals_in_full_and_measures_the_gaps(warehouse):
             DELIVERY_LINES: extract,
         },
     )
-    assert loan_mart.refresh_mart(warehouse) == 1
     assert loan_mart.preview_reload(warehouse) == {"old_rows": 1, "new_rows": 2, "difference": 1}
 
     result = loan_mart.restore_mart(warehouse, JANUARY)
@@ -108,3 +111,18 @@ def test_the_restore_replaces_deals_in_full_and_measures_the_gaps(warehouse):
         (2, OPEN_END, "Mortgage", "FULL"),
         (3, OPEN_END, None, None),
     ]
+
+
+def test_the_restore_records_both_profiles_of_the_sample_mart(spark, sample_tables):
+    warehouse = Warehouse.scratch(spark, sample_tables())
+    loan_mart.restore_mart(warehouse, Period.year(2023))
+
+    details = warehouse.audit.read().where("table_name = 'loan_holiday_restore'").first().details
+
+    profiles = [json.loads(details[f"{m} {LOAN_HOLIDAY_MART.name}"]) for m in ("before", "after")]
+    assert [(p["row_count"], p["missing_dates"]) for p in profiles] == [(1794, 200), (1852, 195)]
+
+
+def test_without_an_accepted_file_a_reload_would_change_nothing(warehouse):
+    fill(warehouse, {DEALS: [{"deal_rk": 1, "effective_from_date": jan(1)}]})
+    assert loan_mart.preview_reload(warehouse) == {"old_rows": 1, "new_rows": 1, "difference": 0}

@@ -1,18 +1,39 @@
 """Live tables end up right however rows are batched, and whenever a stream is stopped."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from saldo.queries.sql import definition
-from saldo.schemas import ACCOUNTS, CLIENTS, DAILY_SUMS, DELIVERY_LINES, POSTINGS, SOURCE_BALANCES
+from saldo.schemas import (
+    ACCOUNT_FEED,
+    ACCOUNTS,
+    CLIENTS,
+    DAILY_SUMS,
+    DELIVERY_LINES,
+    POSTINGS,
+    SOURCE_BALANCES,
+)
 from saldo.sources.tables import stream_table, table_path
 from saldo.sources.warehouse import Warehouse, read_table
 from saldo.streaming.alerts import BreakAlerts
 from saldo.streaming.postings import HourlyLoads, LiveClosingBalances, LiveTurnover
 from saldo.streaming.versions import LiveAccounts, LiveClients
-from tests.support import JANUARY, account, bag, fail, fill, frame, jan, posting, rows, run_sql
+from tests.support import (
+    JANUARY,
+    account,
+    bag,
+    delivered,
+    fail,
+    fill,
+    frame,
+    jan,
+    posting,
+    rows,
+    run_sql,
+)
 
 LIVE_TABLES = {
     "stream_account_turnover": LiveTurnover,
@@ -38,6 +59,11 @@ class FailingWarehouse(Warehouse):
             fail()
 
 
+def take_in(live, folder, arriving):
+    arriving.write.mode("append").parquet(table_path(folder, live.source))
+    live.follow(folder).awaitTermination()
+
+
 @pytest.fixture(scope="module")
 def interrupted_streams(spark, awkward_tables, tmp_path_factory):
     """Each live table's rows after three batches in no order, the second of which failed twice."""
@@ -53,9 +79,10 @@ def interrupted_streams(spark, awkward_tables, tmp_path_factory):
 
         for publishes_first in (False, True):
             failing = FailingWarehouse(*places)
-            failing.failing_table, failing.publishes_first = live.table.name, publishes_first
+            failing.failing_table, failing.publishes_first = live.changes.name, publishes_first
             with pytest.raises(StreamingQueryException, match="made-up failure"):
                 make(failing).start(stream).awaitTermination()
+        live.fold_every = 1
         live.start(stream).awaitTermination()
         assert live.last_batch == 2
         return live.read().drop("source_line_no").collect()
@@ -87,28 +114,57 @@ def test_a_running_stream_takes_in_files_as_they_arrive(spark, warehouse, tmp_pa
     assert rows(live.read(), "client_name", "rows_seen") == [("open", 2)]
 
 
-def test_a_late_row_changes_and_then_withdraws_an_alert(spark, warehouse):
+def test_a_late_row_changes_and_then_withdraws_an_alert(spark, warehouse, tmp_path):
     alerts = BreakAlerts(warehouse)
     steps = [
         ([(1, jan(1), 0, 10), (1, jan(90), 30, 40)], [(jan(90), jan(1), 20)]),
         ([(1, jan(40), 10, 25)], [(jan(90), jan(40), 5)]),
         ([(1, jan(41), 25, 30), (1, jan(-5), 0, 1)], [(jan(1), jan(-5), -1)]),
     ]
-    for batch_id, (sums, standing) in enumerate(steps):
-        alerts.apply(frame(spark, DAILY_SUMS, sums), batch_id)
+    for sums, standing in steps:
+        take_in(alerts, tmp_path, frame(spark, DAILY_SUMS, sums))
         assert rows(alerts.read(), "effective_date", "prev_date", "difference") == standing
 
 
-def test_a_batch_rewrites_only_its_days_and_a_lost_checkpoint_is_noticed(spark, warehouse):
-    live = LiveTurnover(warehouse)
-    batches = [frame(spark, POSTINGS, [posting(n, debit=1, credit=1, amount=5)]) for n in (1, 2)]
-    live.apply(batches[0], 0)
-    first_files = set(live.read().inputFiles())
-    live.apply(batches[1], 1)
-
-    assert first_files < set(live.read().inputFiles())
+def test_a_batch_costs_the_same_whatever_is_stored(spark, tmp_path):
+    def accounts_file(keys):
+        lines = [";".join(map(str, account(n, jan(n % 300)))) for n in keys]
+        return delivered(len(keys), ACCOUNT_FEED, ";".join(ACCOUNTS.columns), *lines)
+
+    records = {
+        POSTINGS: lambda keys: [posting(1 + n % 31, debit=n, credit=n, amount=1) for n in keys],
+        CLIENTS: lambda keys: [(n, jan(n % 300)) for n in keys],
+        DAILY_SUMS: lambda keys: [(n, jan(n % 300 + len(keys) % 7), 1, 2) for n in keys],
+        DELIVERY_LINES: accounts_file,
+    }
+
+    def second_batch(name, stored):
+        folder = tmp_path / f"{name}-{stored}"
+        live = LIVE_TABLES[name](Warehouse(spark, folder / "warehouse"))
+        files = []
+        for size in (stored, 100):
+            take_in(live, folder, frame(spark, live.source, records[live.source](range(size))))
+            files.append(set(live.warehouse.read(live.changes).inputFiles()))
+        assert files[0] < files[1]
+        return spark.read.parquet(*files[1] - files[0]).count()
+
+    cases = product(LIVE_TABLES.keys() - {"stream_load_monitor"}, (500, 5000))
+    with ThreadPoolExecutor(5) as pool:
+        assert set(pool.map(second_batch, *zip(*cases))) == {100}
+
+
+def test_changes_are_folded_once_they_double_and_a_lost_checkpoint_is_noticed(spark, warehouse):
+    live, sizes = LiveTurnover(warehouse), []
+    live.fold_every = 1
+    for batch_id, days in enumerate([(1, 2), (1,), (2,)]):
+        batch = frame(spark, POSTINGS, [posting(n, debit=1, credit=1, amount=5) for n in days])
+        live.apply(batch, batch_id)
+        sizes.append(warehouse.read(live.changes).count())
+
+    assert sizes == [2, 3, 2]
+    assert rows(live.read(), "debet_amount") == [(10,), (10,)]
     with pytest.raises(RuntimeError, match="checkpoint was lost"):
-        live.apply(batches[0], 0)
+        live.apply(batch, 0)
 
 
 def test_before_any_batch_live_tables_show_the_static_rows(warehouse):

@@ -7,7 +7,13 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from saldo.sources.text_files import read_delimited, read_lines, read_small_file
+from saldo.sources.text_files import (
+    MOST_LINES_PER_RECORD,
+    read_delimited,
+    read_lines,
+    read_records,
+    read_small_file,
+)
 from tests.support import bag, rows, settings
 
 COLUMNS = {"id": "bigint", "day": "date", "name": "string"}
@@ -64,3 +70,30 @@ def test_a_small_file_loses_no_text_even_to_an_open_quote(spark, tmp_path):
     found = rows(read_small_file(spark, tmp_path / "small.csv"), "line_no", "line_text")
 
     assert found == [(1, "Ж"), (2, ""), (3, '"a\nb";c'), (4, 'd"e\nf')]
+
+
+@pytest.mark.parametrize(
+    ("first", "last", "between"),
+    [('5" pipe', '6" pipe', 3), ('5"', '6"', 3), ('"open', 'close"', MOST_LINES_PER_RECORD)],
+)
+def test_stray_quotes_gather_no_lines(spark, tmp_path, first, last, between):
+    lines = ["id;name", f"1;{first}", *["2;plain"] * between, f"3;{last}"]
+    (tmp_path / "stray.csv").write_text("\n".join(lines))
+
+    assert rows(read_records(spark, tmp_path), "line_no", "line_text") == [*enumerate(lines, 1)]
+    with pytest.raises(PySparkException, match="stray.csv, line 2: malformed"):
+        read_delimited(spark, tmp_path, COLUMNS).collect()
+
+
+def test_utf16_survives_bytes_that_look_like_line_feeds(spark, tmp_path, tiny_splits):
+    # In either byte order, these code points have the bytes of a line feed across their borders.
+    tricky = "".join(map(chr, [0x0100, 0x0A05, 0x0100, 0x0A00, 0x0A00, 0x040A, 0x1F60A]))
+    records = ["\N{BYTE ORDER MARK}id;name", *[f'{n};"{tricky}\n{tricky[:n]}"' for n in range(60)]]
+    for encoding in ("utf-16le", "utf-16be"):
+        (tmp_path / encoding).write_bytes("\r\n".join(records).encode(encoding))
+    (tmp_path / "damaged").write_bytes("a\nb".encode("utf-16")[:-1])
+
+    found = read_records(spark, tmp_path, utf16=True).orderBy("file_name", "line_no").collect()
+
+    assert [row.line_text for row in found[2:]] == records * 2
+    assert {row.encoding for row in read_lines(spark, tmp_path).collect()} == {"cp1251"}

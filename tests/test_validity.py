@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from saldo.operators.validity import BLOCK_DAYS, DayBlocks, Validity, join_in_force
+from saldo.operators.validity import BLOCK_DAYS, DayBlocks, Validity, VersionsInUse, join_in_force
 from tests.support import bag, frame, jan, rows
 
 VALIDITY = Validity("key", "first", "last")
@@ -66,3 +66,10 @@ def test_a_long_history_leaves_one_version_per_day_to_compare(spark):
     blocks = DayBlocks([jan(1), jan(31), date.max])
 
     assert blocks.in_force(frame(spark, VERSIONS, history), VALIDITY).count() == 40 + 1
+
+
+def test_the_lookup_follows_the_facts_not_the_years_between_them(spark):
+    versions = frame(spark, VERSIONS, [(key, jan(0), None, key) for key in range(1000)])
+    facts = frame(spark, {"key": "bigint", "day": "date"}, [(n, jan(12 * n)) for n in range(300)])
+
+    assert VersionsInUse(facts, versions, VALIDITY, "day", ["label"]).timeline.count() == 300

@@ -103,6 +103,31 @@ def test_appends_from_several_threads_all_arrive(spark, warehouse):
     assert rows(warehouse.read(PLAIN), "n") == [(n,) for n in range(6)]
 
 
+def test_separate_writers_share_a_log(spark, warehouse):
+    def write(n):
+        own = Warehouse(spark, warehouse.root)
+        for day in (1, 2, 3):
+            own.add_to_log(PLAIN, frame(spark, PLAIN, [(jan(day), n)]))
+
+    assert rows(warehouse.read_log(PLAIN)) == []
+    side_by_side(spark, *[partial(write, n) for n in range(6)])
+    assert rows(warehouse.read_log(PLAIN)) == [(jan(day), n) for day in (1, 2, 3) for n in range(6)]
+
+
+def test_views_show_the_current_rows_in_a_new_session_too(spark, warehouse):
+    fill(warehouse, {PLAIN: [(jan(1), 1)]})
+    reopened = Warehouse(spark.newSession(), warehouse.root)
+    reopened.register_views()
+    assert rows(reopened.spark.sql("SELECT n FROM plain")) == [(1,)]
+
+    fill(Warehouse(reopened.spark, warehouse.root), {PLAIN: [(jan(1), 2)], DAILY: [(jan(1), 3)]})
+    with pytest.raises(RuntimeError):
+        reopened.replace(PLAIN, frame(reopened.spark, PLAIN, []), check=fail)
+
+    both = reopened.spark.sql("SELECT n FROM plain UNION ALL SELECT n FROM daily")
+    assert rows(both) == [(2,), (3,)]
+
+
 def test_a_step_is_on_record_while_it_runs_and_after_it_fails(warehouse):
     with pytest.raises(RuntimeError), warehouse.step("plain", jan(1)):
         assert statuses(warehouse, "plain") == ["IN PROGRESS"]
