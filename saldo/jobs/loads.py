@@ -21,7 +21,7 @@ from saldo.plans.loans import END, close_open_ends
 from saldo.schemas import DELIVERY_LINES, POSTINGS, Feed, Table
 from saldo.scratch import scratch_scope
 from saldo.session import side_by_side
-from saldo.sources.audit import Run
+from saldo.sources.audit import FAILED, Run
 from saldo.sources.deliveries import Deliveries, Delivery
 from saldo.sources.warehouse import Warehouse
 
@@ -182,7 +182,7 @@ def load_attempts(warehouse: Warehouse) -> DataFrame:
             "files_recorded",
             "rows_processed",
             details["rows_after"].cast("bigint").alias("rows_after"),
-            "error_message",
+            F.when(F.col("status") == FAILED, F.col("error_message")).alias("error_message"),
         )
     )
 
