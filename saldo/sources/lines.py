@@ -20,11 +20,14 @@ from saldo.functions.delimited import (
     split_fields,
     trimmed_text,
 )
-from saldo.operators.joins import lookup_join
+from saldo.operators.joins import Lookup
+from saldo.operators.skew import USES
 from saldo.scratch import materialize
 
 DELIVERED_FILE = ("file_id", "file_name")
 
+_LINES_PER_PROBE = 256
+
 
 def is_data_line() -> Column:
     """A condition: the line follows the header and isn't blank."""
@@ -34,14 +37,22 @@ def is_data_line() -> Column:
 def read_headers(lines: DataFrame, file: Sequence[str] = DELIVERED_FILE) -> DataFrame:
     """Each file's ``has_bom``, ``separator`` and lower-cased ``names``.
 
-    The names are null if the header is blank or wrongly quoted.
+    The names are null if the header is blank or wrongly quoted. ``USES`` is roughly the file's
+    number of lines, which tells the join to them what to spread without another pass.
     """
     line, header = F.col("line_text"), F.col("header")
     names = F.transform(split_fields(header, F.col("separator")), header_name)
+    is_header = F.col("line_no") == 1
     return (
-        lines.where("line_no = 1")
+        lines.where(F.col("line_no") % _LINES_PER_PROBE == 1)
+        .groupBy(*file)
+        .agg(
+            F.max(F.when(is_header, line)).alias("line_text"),
+            F.sum(F.when(is_header, 1).otherwise(_LINES_PER_PROBE)).alias(USES),
+        )
         .select(
             *file,
+            USES,
             line.startswith(BYTE_ORDER_MARK).alias("has_bom"),
             separator_of(line).alias("separator"),
             F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "").alias("header"),
@@ -99,7 +110,8 @@ def _split(lines: DataFrame, headers: DataFrame, file: Sequence[str]) -> DataFra
     """Lines with their header's columns, and cut into ``parts`` at its separator."""
     parts = split_fields(F.col("line_text"), F.col("separator"))
     sized = materialize(headers.withColumn("width", F.array_size("names")))
-    return lookup_join(lines, sized, file).withColumn("parts", parts)
+    lookup = Lookup(sized.drop(USES), file, sized.select(*file, USES))
+    return lookup.join(lines, file).withColumn("parts", parts)
 
 
 def _fields() -> Column:

@@ -178,6 +178,8 @@ def test_two_restated_months_equal_a_rebuild_under_any_rules(spark, warehouse, t
 
     def built(name, source, rules):
         own = Warehouse(spark, tmp_path / name, source)
+        for table in inputs:
+            own.create(table)
         DailyMartsRun(own, **rules).build(Period(jan(1), jan(59)))
         build_reports(own, [jan(32), jan(60)])
         return own
