@@ -34,7 +34,7 @@ _ROWS_AT_ONCE = 256
 def near_duplicates(
     vectors: DataFrame,
     threshold: float = 0.95,
-    probes: int = 3,
+    probes: int = 4,
     block: int = 2048,
     sample_per_cell: int = 40,
 ) -> DataFrame:

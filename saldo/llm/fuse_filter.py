@@ -13,7 +13,7 @@ from itertools import count
 
 import numpy as np
 
-from saldo.llm.hashing import mixed
+from saldo.llm.arrays import mixed
 
 _ARITY = 3
 

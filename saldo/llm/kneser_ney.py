@@ -16,13 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.llm.hashing import mixed
+from saldo.llm.arrays import mixed, unfolded
 from saldo.llm.letters import START, code_points, letter_codes
 from saldo.llm.tasks import map_batches, text_slices
 from saldo.operators import union_all
 from saldo.scratch import materialize
 
-_GRAMS_AT_ONCE = 1 << 21
+_CELLS_AT_ONCE = 1 << 24
 _COUNTS_PER_TASK = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A character that a language never showed gets an even share of an alphabet this large.
@@ -30,25 +30,20 @@ _ALPHABET = 10_000
 _RANKING_SHARDS = 64
 
 
-@dataclass(frozen=True)
 class _HashArray:
-    """One value per key and language, with the keys in order."""
-
-    keys: np.ndarray
-    values: np.ndarray
+    """Values by key and language, sorted by key so that one search serves all languages."""
 
-    @classmethod
-    def of(
-        cls, keys: np.ndarray, language: np.ndarray, values: np.ndarray, absent: np.ndarray
-    ) -> _HashArray:
-        keys, row = np.unique(keys, return_inverse=True)
-        table = np.tile(absent.astype(np.float32), (len(keys) + 1, 1))
-        table[row, language] = values
-        return cls(np.append(keys, np.iinfo(np.uint64).max), table)
+    def __init__(self, keys: np.ndarray, language: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self.keys, self._language = keys[order], language[order]
+        self._values = values[order].astype(np.float32)
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        row = np.searchsorted(self.keys, keys)
-        return self.values[np.where(self.keys[row] == keys, row, -1)]
+    def look_up(self, keys: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """The (index of the key, language) of every entry found, and its value."""
+        order = np.argsort(keys)
+        first, end = (np.searchsorted(self.keys, keys[order], side) for side in ("left", "right"))
+        row, entry = unfolded(first, end - 1)
+        return (order[row], self._language[entry]), self._values[entry]
 
 
 @dataclass(frozen=True)
@@ -77,18 +72,18 @@ class CharacterModels:
             grams = code_points("".join(rows["gram"].to_pylist())).reshape(-1, length)
             language = pc.index_in(rows["lang"], languages).to_numpy()
             share, rest = rows["share"].to_numpy(), rows["rest"].to_numpy()
-            zeros = np.zeros(len(languages))
-            discounted.append(_HashArray.of(_hashes(grams), language, share, zeros))
-            back_off.append(_HashArray.of(_hashes(grams[:, :-1]), language, rest, zeros + 1))
+            discounted.append(_HashArray(_hashes(grams), language, share))
+            back_off.append(_HashArray(_hashes(grams[:, :-1]), language, rest))
         return cls(tuple(languages.to_pylist()), tuple(discounted), tuple(back_off))
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """By language, the probability of each row's last code point after the ones before it."""
-        probability = np.float32(1 / _ALPHABET)
+        probability = np.full((len(grams), len(self.languages)), 1 / _ALPHABET, np.float32)
         for length in range(1, grams.shape[1] + 1):
-            own = self.discounted[length - 1][_hashes(grams[:, -length:])]
-            rest = self.back_off[length - 1][_hashes(grams[:, -length:-1])]
-            probability = own + rest * probability
+            cells, rest = self.back_off[length - 1].look_up(_hashes(grams[:, -length:-1]))
+            probability[cells] *= rest
+            cells, share = self.discounted[length - 1].look_up(_hashes(grams[:, -length:]))
+            probability[cells] += share
         return probability
 
     def cross_entropies(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +91,8 @@ class CharacterModels:
         order = len(self.discounted)
         codes, begins = letter_codes(texts, order - 1)
         bits = np.zeros((len(texts), len(self.languages)))
-        for offset, grams, index in _distinct_grams(codes, order):
+        at_once = _CELLS_AT_ONCE // (order + len(self.languages))
+        for offset, grams, index in _distinct_grams(codes, order, at_once):
             cost = -np.log2(self.probabilities(grams)) * _is_text(grams)[:, None]
             first = np.searchsorted(begins, offset, "right") - 1
             last = np.searchsorted(begins, offset + len(index))
@@ -119,10 +115,12 @@ def _is_text(grams: np.ndarray) -> np.ndarray:
     return (grams[:, -1] != START) & (grams[:, -2] != START)
 
 
-def _distinct_grams(codes: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _distinct_grams(
+    codes: np.ndarray, order: int, at_once: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Stretch by stretch: its offset, its distinct n-grams, and which one starts at each place."""
-    for offset in range(0, len(codes) - order + 1, _GRAMS_AT_ONCE):
-        stretch = codes[offset : offset + _GRAMS_AT_ONCE + order - 1]
+    for offset in range(0, len(codes) - order + 1, at_once):
+        stretch = codes[offset : offset + at_once + order - 1]
         grams = np.lib.stride_tricks.sliding_window_view(stretch, order)
         keys = grams[:, 0].astype(np.uint64)
         for column in grams.T[1:]:
@@ -155,7 +153,8 @@ def _counts(texts: DataFrame, order: int) -> DataFrame:
 
 
 def _count_texts(texts: list[str], language: pa.Scalar, order: int) -> Iterator[pa.Table]:
-    for _, grams, index in _distinct_grams(letter_codes(texts, order - 1)[0], order):
+    codes, _ = letter_codes(texts, order - 1)
+    for _, grams, index in _distinct_grams(codes, order, _CELLS_AT_ONCE // (2 * order)):
         spelled = grams.view(f"U{order}").ravel()
         counts = {"lang": pa.repeat(language, len(grams)), "gram": spelled, "n": np.bincount(index)}
         yield pa.table(counts).filter(_is_text(grams))

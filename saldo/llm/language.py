@@ -21,6 +21,7 @@ from saldo.llm.tasks import text_function
 from saldo.scratch import materialize
 
 UNDETERMINED = "und"
+MOST_LANGUAGES = 10_000
 
 _CALIBRATE_ON_ONE_IN = 8
 # A language with fewer different texts than this needs all of them for its model.
@@ -46,13 +47,13 @@ class LanguageIdentifier:
         cls,
         documents: DataFrame,
         order: int = 4,
-        entries: int = 100_000,
+        entries: int = 1_000_000,
         false_rejections: float = 0.001,
     ) -> LanguageIdentifier:
         """Learn from every row that has a ``lang`` and a letter in its ``text``.
 
-        ``entries`` bounds the n-grams that are kept per language and length, and with that the
-        size of the broadcast. One text in eight, with all its copies, is left out of the counts and
+        The languages share ``entries`` n-grams of each length, which bounds the broadcast at 32
+        bytes for each. One text in eight, with all its copies, is left out of the counts and
         sets the margin so that at most about ``false_rejections`` of such texts are rejected.
         Repeated rows count as often as they come.
         """
@@ -60,11 +61,14 @@ class LanguageIdentifier:
             F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
         )
         digest = F.xxhash64("text")
-        sizes = texts.groupBy("lang").agg(F.approx_count_distinct(digest)).collect()
+        sizes = texts.groupBy("lang").agg(F.approx_count_distinct(digest)).take(MOST_LANGUAGES + 1)
+        if len(sizes) > MOST_LANGUAGES:
+            raise ValueError(f"lang has over {MOST_LANGUAGES} values, which can't all be languages")
         can_spare = F.col("lang").isin([lang for lang, size in sizes if size >= _TEXTS_TO_SPARE])
         calibrates = can_spare & (digest % _CALIBRATE_ON_ONE_IN == 0)
 
-        models = CharacterModels.train(texts.where(~calibrates), order, entries)
+        per_language = entries // max(len(sizes), 1)
+        models = CharacterModels.train(texts.where(~calibrates), order, per_language)
         lenient = cls(models, np.full(len(models.languages), np.inf), _LEAST_MARGIN)
         return lenient._calibrated(texts.where(calibrates), false_rejections)
 

@@ -24,6 +24,8 @@ WORD_END = b"\xff"
 
 _NONE = -1
 _START = 0
+# So few words don't repay the fixed cost of a step on arrays.
+_FEW_WORDS = 32
 
 Merge = tuple[int, int, int]
 
@@ -72,10 +74,11 @@ class MergeAutomaton:
         """
         length, shorter = self._trie.length, self._trie.shorter
         marks = np.flatnonzero(words == ord(WORD_END))
-        position, end = np.r_[0, marks + 1][:-1], marks + self._reads_word_end
+        starts, ends = np.r_[0, marks + 1][:-1], marks + self._reads_word_end
+        position, end = starts.copy(), ends
         ending_at = np.full(len(words) + 1, _NONE, np.int32)
         label = self._trie.longest(words, position)
-        while len(position):
+        while len(position) > _FEW_WORDS:
             stuck = np.flatnonzero(label == _NONE)
             while len(stuck):
                 undone = ending_at[position[stuck]]
@@ -92,9 +95,29 @@ class MergeAutomaton:
             label[moved] = self._trie.longest(words, position[moved])
             going = np.flatnonzero(position < end)
             position, end, label = position[going], end[going], label[going]
+        for word in np.searchsorted(ends, end):
+            start, stop = starts[word], ends[word]
+            longest = self._trie.longest(words, np.arange(start, stop))
+            ending_at[start + 1 : stop + 1] = self._walk_alone(longest.tolist())[1:]
         taken = np.flatnonzero(ending_at != _NONE)
         return ending_at[taken], np.searchsorted(taken, marks + 1, "right")
 
+    def _walk_alone(self, untried: list[int]) -> list[int]:
+        """The same walk for one long word, given the longest label at each of its positions."""
+        tables = self._trie.length, self._trie.shorter, self._target_row, self._column, self._gaps
+        length, shorter, target_row, column, gaps = map(memoryview, tables)
+        position, ending_at = 0, [_NONE] * (len(untried) + 1)
+        while position < len(untried):
+            previous, label = ending_at[position], untried[position]
+            untried[position] = shorter[label]
+            if label == _NONE:
+                ending_at[position] = _NONE
+                position -= length[previous]
+            elif bisect_right(gaps, target_row[previous] + column[label]) % 2 == 0:
+                position += length[label]
+                ending_at[position] = label
+        return ending_at
+
 
 class _LabelTrie:
     """Transition tables over bytes that tell which labels can be read at a position.

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions import or_zero
+from saldo.llm.arrays import unfolded
 from saldo.llm.bpe import ID_BYTES, id_bytes, token_count
 from saldo.llm.tasks import map_batches, text_slices
 from saldo.operators.joins import lookup_join
@@ -153,7 +154,7 @@ def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stretch, ahead = so_far.get(source, (row, 0))
             so_far[source] = stretch, ahead + size
             places.append((stretch, ahead))
-        stretches, aheads = zip(*places)
+        stretches, aheads = np.array(places, np.int64).reshape(-1, 2).T
         lined_up = batch.drop_columns("row").append_column("stretch", pa.array(stretches))
         yield lined_up.append_column("ahead_in_stretch", pa.array(aheads))
 
@@ -188,7 +189,7 @@ def _pieces(documents: pa.RecordBatch, ids: bytes, schedule: DeficitSchedule) ->
     ahead = documents["ahead_of_stretch"].to_numpy() + documents["ahead_in_stretch"].to_numpy()
 
     # First one run per document and round, then one piece per run and window.
-    document, round_ = _ranges(*(schedule.round_of(queue, at) for at in (ahead, ahead + size - 1)))
+    document, round_ = unfolded(*(schedule.round_of(queue, at) for at in (ahead, ahead + size - 1)))
     queue, ahead, size = queue[document], ahead[document], size[document]
     before = schedule.handed_out(queue, round_)
     first = np.maximum(before, ahead)
@@ -196,7 +197,8 @@ def _pieces(documents: pa.RecordBatch, ids: bytes, schedule: DeficitSchedule) ->
     run_start = schedule.turn_start(queue, round_) + first - before
     run_end, window = run_start + run_length, schedule.window
 
-    run, sequence = _ranges(run_start // window, np.where(run_length, (run_end - 1) // window, -1))
+    last_sequence = np.where(run_length, (run_end - 1) // window, -1)
+    run, sequence = unfolded(run_start // window, last_sequence)
     position = np.maximum(run_start[run], sequence * window)
     length = np.minimum(run_end[run], (sequence + 1) * window) - position
     start = (first - ahead)[run] + position - run_start[run]
@@ -210,10 +212,3 @@ def _pieces(documents: pa.RecordBatch, ids: bytes, schedule: DeficitSchedule) ->
         | {"start": start, "length": length, "sequence_id": sequence, "offset": position % window}
         | {"ids": pa.Array.from_buffers(pa.binary(), len(length), buffers)}
     )
-
-
-def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every number from first to last of each row, after the index of that row."""
-    counts = np.maximum(last - first + 1, 0)
-    row = np.repeat(np.arange(len(counts)), counts)
-    return row, first[row] + np.arange(len(row)) - (np.cumsum(counts) - counts)[row]

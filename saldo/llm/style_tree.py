@@ -76,8 +76,8 @@ def site_style_tree(
     """Each host's recurring nodes with their ``importance``, and whether to ``cut`` their branch.
 
     A node recurs if it is on ``min_pages`` and on ``min_share`` of the host's pages; rarer ones
-    are no template and count as important. A branch is cut if no node in it reaches the threshold.
-    If that holds for a whole site, its pages are copies of each other, and nothing is cut.
+    are no template and share the fate of their parent. A branch is cut if no node in it reaches the
+    threshold. If that holds for a whole site, its pages are copies, and nothing is cut.
     """
     hosted = pages.select(_host().alias("host"), "html").where("host IS NOT NULL")
     schema = ", ".join(f"{name} long" for name in ("host", *_FEATURES, "pages"))

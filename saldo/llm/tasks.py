@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -110,7 +111,7 @@ def _ship_library(spark: SparkSession) -> None:
             with zipfile.ZipFile(archive, "w") as modules:
                 for module in package.rglob("*.py"):
                     modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-            path = f"{application_folder(spark)}/{package.name}-modules.zip"
+            path = f"{application_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
             Storage(spark, path).create(path, archive.getvalue())
             spark.sparkContext.addPyFile(path)
         _shipped_to.add(spark.sparkContext.applicationId)

@@ -81,7 +81,7 @@ def test_characters_of_every_script_split_and_fold_as_in_the_library(both):
 
 
 def test_very_long_words_are_encoded_whole(both):
-    assert_same_as_library(both, ["a" * 5001, prose(1, 500).replace(" ", ""), "=" * 3000])
+    assert_same_as_library(both, ["a" * 100_001, prose(1, 20_000).replace(" ", ""), "=" * 30_001])
 
 
 @pytest.mark.parametrize("part", ["model", "pre_tokenizer"])

@@ -45,7 +45,7 @@ def test_texts_are_reduced_to_lower_case_words():
 def test_cross_entropy_follows_the_definition_across_stretches(spark, monkeypatch):
     counts = Counter(gram for text in TEXTS for gram in trigrams(text))
     texts = [prose(9, 20), "x", "Kaki, zwölf!"]
-    monkeypatch.setattr(kneser_ney, "_GRAMS_AT_ONCE", 7)
+    monkeypatch.setattr(kneser_ney, "_CELLS_AT_ONCE", 28)
 
     bits, _ = train(spark, entries=1000).cross_entropies(texts)
 
