@@ -37,7 +37,11 @@ class Role(Enum):
 
 
 def declared_roles(elements: Sequence[Element]) -> list[Role]:
-    """Each element's role. A wrapper of the main content is no noise, whatever it is called."""
+    """Each element's role.
+
+    The main content is a ``main`` element or an article with the page's title. What wraps it is no
+    noise, whatever it is called, and what stands beside it is, unless that is the title itself.
+    """
     has_title = [element.tag == "h1" for element in elements]
     has_main = [_is_main(element) for element in elements]
     for n in reversed(range(len(elements))):
@@ -49,8 +53,9 @@ def declared_roles(elements: Sequence[Element]) -> list[Role]:
     for n, element in enumerate(elements[1:], 1):
         role = roles[element.parent]
         heads_article = role is Role.ARTICLE and has_title[n]
+        is_beside = has_main[0] and role is Role.UNDECLARED and not (has_main[n] or has_title[n])
         if role is not Role.NOISE:
-            if _names_noise(element) and not (has_main[n] or heads_article):
+            if is_beside or (_names_noise(element) and not (has_main[n] or heads_article)):
                 role = Role.NOISE
             elif element.tag == "article" or _is_main(element):
                 role = Role.ARTICLE

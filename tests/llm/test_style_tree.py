@@ -71,11 +71,13 @@ def test_a_lone_page_is_cleaned_by_its_markup(spark):
         <div class="page has-sidebar"><article><header><h1>Title</h1></header>
         <p><a href=/b>All link</a></p><div class=ad_slot>Buy</div><h2 id=comments>On comments</h2>
         <p hidden>Secret</p><form>Mail us</form><section id=comments><article>First!</article>
-        </section></article><aside>More</aside></div><div role=contentinfo>Legal</div></form>"""
+        </section></article><aside>More</aside><div>Unmarked teaser</div></div>
+        <div role=contentinfo>Legal</div></form>"""
+    plain = "<ul><li><a href=/a>Unmarked menu</a></ul><div>Just <a href=/b>one</a> link</div>"
 
-    found = rows(extract_main_text(pages(spark, [(1, "lone.test", html)])), "text")
+    found = extract_main_text(pages(spark, [(1, "a.test", html), (2, "b.test", plain)]))
 
-    assert found == [("Title All link On comments",)]
+    assert rows(found, "text") == [("Just one link",), ("Title All link On comments",)]
 
 
 def test_odd_pages_and_sites_of_copies_keep_their_text(spark):
