@@ -34,7 +34,10 @@ class _HashArray:
     """Values by key and language, sorted by key so that one search serves all languages."""
 
     def __init__(self, keys: np.ndarray, language: np.ndarray, values: np.ndarray) -> None:
-        order = np.argsort(keys)
+        order = np.lexsort((language, keys))
+        # A context comes once for each of its n-grams, always with the same value.
+        repeats = (np.diff(keys[order]) == 0) & (np.diff(language[order]) == 0)
+        order = np.delete(order, np.flatnonzero(repeats))
         self.keys, self._language = keys[order], language[order]
         self._values = values[order].astype(np.float32)
 
