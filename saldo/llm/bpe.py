@@ -10,7 +10,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -26,6 +26,9 @@ from saldo.llm.word_splitting import WordSplitter
 
 ID_BYTES = 4
 
+Encoder = Callable[[list[str]], pa.Array]
+"""Gives the binary ids of some texts, inside a task."""
+
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_FOR_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -64,12 +67,16 @@ class BpeColumns:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length. Null and empty texts have none."""
-        codec = self._codec
+        return text_function(self._spark, self.encoder(), "binary")(text)
+
+    def encoder(self, *end_ids: int) -> Encoder:
+        """``encode`` for an operator's own tasks, with these ids behind every text."""
+        codec, end = self._codec, id_bytes(*end_ids)
 
         def encode(texts: list[str]) -> pa.Array:
-            return codec.value.encode(texts)
+            return pc.binary_join_element_wise(codec.value.encode(texts), end, b"")
 
-        return text_function(self._spark, encode, "binary")(text)
+        return encode
 
     def decode(self, ids: Column | str) -> Column:
         """The text of ids, special tokens included. Null or no ids give the empty text."""

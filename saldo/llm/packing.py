@@ -14,15 +14,16 @@ the partitions before it hold, so token ids aren't shuffled while that table can
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions import or_zero
 from saldo.llm.arrays import unfolded
-from saldo.llm.bpe import ID_BYTES, id_bytes, token_count
+from saldo.llm.bpe import ID_BYTES, Encoder, id_bytes
 from saldo.llm.tasks import map_batches, text_slices
 from saldo.operators.joins import lookup_join
 from saldo.operators.running import with_running_total
@@ -41,12 +42,14 @@ def pack_mixture(
     window: int = WINDOW,
     shares: Mapping[str | None, float] | None = None,
     own_queues: int = 256,
+    encode: Encoder | None = None,
 ) -> DataFrame:
     """Cut documents of ``doc_id``, ``source`` and binary ``ids`` into the pieces of windows.
 
     A piece has ``length`` ids from ``start`` in its document of ``doc_tokens``, and lies at
     ``offset`` in window ``sequence_id``. Every id lies in exactly one piece, and every window but
-    the last is full. To fix or mix the order within the queues, sort the input.
+    the last is full. To fix or mix the order within the queues, sort the input. With
+    ``encode``, the documents have a ``text`` instead of ids, which saves a Python worker per task.
 
     ``shares`` gives sources their part of a window. The other sources divide what is left of 1 by
     their sizes, so by default all queues run dry together. The ``own_queues`` largest of those get
@@ -60,14 +63,14 @@ def pack_mixture(
     if any(share <= 0 for share in shares.values()):
         raise ValueError("shares must be positive; filter out the sources that you don't want")
     spark = documents.sparkSession
-    sized = documents.select(
+    numbered = documents.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
-        or_zero(token_count("ids")).alias("doc_tokens"),
-        "ids",
+        F.col("text" if encode else "ids").alias("content"),
         F.monotonically_increasing_id().alias("row"),
     )
-    stored = materialize(map_batches(sized, _line_up, _LINED_UP)).where("doc_tokens > 0")
+    line_up = partial(_line_up, encode or partial(pa.array, type=pa.binary()))
+    stored = materialize(map_batches(numbered, line_up, _LINED_UP)).where("doc_tokens > 0")
     size = F.sum("doc_tokens").alias("size")
     stretches = materialize(stored.groupBy("stretch", "source").agg(size))
     sources, sizes, weights = _queues(stretches, shares, own_queues)
@@ -145,18 +148,21 @@ class DeficitSchedule:
         return sum(self.handed_out(other, round_ + (other < queue)) for other in everyone)
 
 
-def _line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _line_up(encode: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition's documents of one source are a stretch of a queue, named by its first row."""
     so_far: dict[str | None, tuple[int, int]] = {}
     for batch in batches:
-        places, columns = [], batch.select(["source", "doc_tokens", "row"]).to_pydict()
-        for source, size, row in zip(*columns.values(), strict=True):
-            stretch, ahead = so_far.get(source, (row, 0))
-            so_far[source] = stretch, ahead + size
-            places.append((stretch, ahead))
-        stretches, aheads = np.array(places, np.int64).reshape(-1, 2).T
-        lined_up = batch.drop_columns("row").append_column("stretch", pa.array(stretches))
-        yield lined_up.append_column("ahead_in_stretch", pa.array(aheads))
+        for rows, contents in text_slices(batch["content"]):
+            own, ids = batch[rows], encode(contents)
+            sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
+            stretch, ahead = np.array(own["row"]), np.zeros_like(sizes)
+            for n, source in enumerate(own["source"].to_pylist()):
+                stretch[n], ahead[n] = so_far.get(source, (stretch[n], 0))
+                so_far[source] = stretch[n], ahead[n] + sizes[n]
+            yield pa.record_batch(
+                {"doc_id": own["doc_id"], "source": own["source"], "doc_tokens": sizes, "ids": ids}
+                | {"stretch": stretch, "ahead_in_stretch": ahead}
+            )
 
 
 def _queues(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm import chat, embedding_dedup, exact_dedup, licenses, packing, simhash, style_tree
-from saldo.llm.bpe import BpeColumns, id_bytes, token_count, tokenizer_file
+from saldo.llm.bpe import BpeColumns, token_count, tokenizer_file
 from saldo.llm.language import LanguageIdentifier
 from saldo.llm.toxicity import THRESHOLD, ToxicityClassifier
 
@@ -57,8 +57,7 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
 def pack_documents(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Tokenise documents, close each with the end id, pack them and checksum the pieces."""
     bpe = BpeColumns(documents.sparkSession, tokenizer_file(PACKING_TOKENIZER, tokenizers))
-    ids = F.concat(bpe.encode("text"), F.lit(id_bytes(DOCUMENT_END_ID)))
-    pieces = packing.pack_mixture(documents.select("doc_id", "source", ids.alias("ids")))
+    pieces = packing.pack_mixture(documents, encode=bpe.encoder(DOCUMENT_END_ID))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
     )
