@@ -84,13 +84,23 @@ def map_groups(
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
-    """A batch's texts in runs of about a megabyte, each with its rows. No text is cut."""
+    """A batch's texts in runs of about a megabyte, each with its rows.
+
+    No text is cut. Spark's strings may hold bytes that are no UTF-8; these arrive as U+FFFD.
+    """
     texts = texts.fill_null("")
     sizes = pc.binary_length(texts).to_numpy()
     filled = (np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES
     cuts = (np.flatnonzero(np.diff(filled)) + 1).tolist()
     for start, end in pairwise([0, *cuts, len(texts)]):
-        yield slice(start, end), texts[start:end].to_pylist()
+        yield slice(start, end), _values(texts[start:end])
+
+
+def _values(texts: pa.Array) -> list[str]:
+    try:
+        return texts.to_pylist()
+    except UnicodeDecodeError:
+        return [own.decode(errors="replace") for own in texts.cast(pa.large_binary()).to_pylist()]
 
 
 def prepare_workers(spark: SparkSession) -> None:
