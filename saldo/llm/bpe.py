@@ -21,6 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm.merge_automaton import WORD_END, MergeAutomaton
+from saldo.llm.passages import by_passages
 from saldo.llm.tasks import text_function
 from saldo.llm.word_splitting import WordSplitter
 
@@ -131,7 +132,8 @@ class BpeCodec:
     def encode(self, texts: Sequence[str]) -> pa.Array:
         """Each text's ids in their binary form."""
         parts = [self._added_pattern.split(text) for text in texts]
-        plain = iter(self._encode_plain([part for own in parts for part in own[::2]]))
+        between_added = [part for own in parts for part in own[::2]]
+        plain = map(b"".join, by_passages(self._encode_plain, between_added))
         for own in parts:
             own[::2] = [next(plain) for _ in own[::2]]
             own[1::2] = [id_bytes(self._added[token]) for token in own[1::2]]

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from saldo.llm.passages import by_passages
+
 SPACE = ord(" ")
 # Stands before a text, as the context of its first letters.
 START = 2
@@ -16,15 +18,27 @@ _UNSEEN = 0
 _folded = np.zeros(sys.maxunicode + 1, np.uint32)
 
 
-def letter_codes(texts: Sequence[str], starts: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts in a row, and where each text's run begins.
+def spaced_words(texts: Sequence[str]) -> list[str]:
+    """Each text's words, with a space before, between and behind them.
 
     Letters and combining marks are composed and put in lower case, and any run of other characters
-    becomes one space. Each text has ``starts`` times START and a space before it, and ends in a
-    space.
+    becomes one space.
+    """
+    return ["".join([" ", *parts]) for parts in by_passages(_words, texts)]
+
+
+def letter_codes(texts: Sequence[str], starts: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts' ``spaced_words`` in a row, and where each text's run begins.
+
+    A run begins with ``starts`` times START.
     """
-    lead = " " * (starts + 1)
-    padded = [f"{lead}{unicodedata.normalize('NFC', text)} " for text in texts]
+    codes = code_points((chr(START) * starts).join(["", *spaced_words(texts)]))
+    return codes, np.flatnonzero(codes == START)[::starts]
+
+
+def _words(passages: Sequence[str]) -> list[str]:
+    """Each passage's words, with a space behind each."""
+    padded = [f"  {unicodedata.normalize('NFC', passage)} " for passage in passages]
     raw = code_points("".join(padded))
     codes = _folded.take(raw)
     if not codes.all():
@@ -32,17 +46,10 @@ def letter_codes(texts: Sequence[str], starts: int = 1) -> tuple[np.ndarray, np.
             is_letter = unicodedata.category(chr(code))[0] in "LM"
             _folded[code] = ord(chr(code).lower()[0]) if is_letter else SPACE
         codes = _folded.take(raw)
-    begins = np.cumsum([0, *map(len, padded)])[:-1]
-    codes[begins[:, None] + np.arange(starts)] = START
+    codes[np.cumsum([0, *map(len, padded)])[:-1]] = START
     is_space = codes == SPACE
     is_space[1:] &= is_space[:-1]
-    codes = codes[~is_space]
-    return codes, np.flatnonzero(codes == START)[::starts]
-
-
-def spaced_words(texts: Sequence[str]) -> list[str]:
-    """Each text's lower-case words, with a space before, between and behind them."""
-    return from_code_points(letter_codes(texts)[0]).split(chr(START))[1:]
+    return from_code_points(codes[~is_space]).split(f"{chr(START)} ")[1:]
 
 
 def has_letter(text: str) -> bool:

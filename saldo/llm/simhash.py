@@ -8,8 +8,8 @@ all of them. Its mask hides every difference, and the pair shares a bucket: no l
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import cycle, islice, repeat
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, cycle, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from saldo.llm.groups import Forest, smallest_reachable
+from saldo.llm.passages import passages
 from saldo.llm.tasks import map_groups, text_function
 from saldo.operators.joins import lookup_join
 from saldo.scratch import materialize, materialize_with
@@ -84,10 +85,20 @@ def covering_masks(radius: int, free: int = (1 << BITS) - 1) -> list[int]:
     ]
 
 
+def _shingles_by_passage(text: str, length: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """A passage goes on from the last words of the one before, so no shingle is lost at a cut."""
+    words, seen = [], 0
+    for passage in passages(text):
+        new = passage.encode().lower().split()
+        words, seen = words[max(len(words) - length + 1, 0) :] + new, seen + len(new)
+        yield zip(*[islice(words, n, None) for n in range(length)])
+    if 0 < seen < length:
+        yield [words]
+
+
 def _simhash(text: str, shingle_words: int) -> int:
-    words = text.encode().lower().split()
-    shifted = [islice(words, n, None) for n in range(min(shingle_words, len(words)))]
-    hashes = map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED))
+    spelled = map(b" ".join, chain.from_iterable(_shingles_by_passage(text, shingle_words)))
+    hashes = map(xxh64_intdigest, spelled, repeat(HASH_SEED))
     set_bits, shingles = np.zeros(BITS, np.int64), 0
     while len(part := np.array(list(islice(hashes, _SHINGLES_AT_ONCE)), "<u8")):
         bits = np.unpackbits(part.view(np.uint8)).reshape(-1, BITS)
