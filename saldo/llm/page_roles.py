@@ -11,17 +11,19 @@ import re
 from collections.abc import Sequence
 from enum import Enum
 
-from saldo.llm.page_tree import BOXES, Element
+from saldo.llm.page_tree import FLOW, Block, Element
 
 _NEVER_TEXT = frozenset("audio button canvas object select svg template video".split())
 _NOISE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # The words by which classes, ids and ARIA roles usually name the parts around an article.
-_NOISE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsored".split())
+_NOISE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup related share sharing sidebar social sponsor subscribe toolbar widget".split()
 )
+# Elements that may hold a whole page, such as a form or <div class="layout sidebar-left">.
+_WRAPPERS = frozenset({"div", "form", "section", "table"})
 # Names such as "has-sidebar" and "tag-social" describe an element without saying what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[a-z]+")
@@ -36,18 +38,29 @@ class Role(Enum):
     ARTICLE = 2
 
 
-def declared_roles(elements: Sequence[Element]) -> list[Role]:
+def declared_roles(elements: Sequence[Element], blocks: Sequence[Block]) -> list[Role]:
     """Each element's role.
 
     The main content is a ``main`` element or an article with the page's title. What wraps it is no
     noise, whatever it is called, and what stands beside it is, unless that is the title itself.
+    Where no main content is declared, what wraps the title and most of the paragraphs is no noise.
     """
     has_title = [element.tag == "h1" for element in elements]
     has_main = [_is_main(element) for element in elements]
-    for n in reversed(range(len(elements))):
+    prose = [0] * len(elements)
+    for block in blocks:
+        if elements[block.element].tag == "p":
+            prose[block.element] += len(block.text)
+    for n in reversed(range(1, len(elements))):
         has_main[n] |= has_title[n] and elements[n].tag == "article"
         has_title[elements[n].parent] |= has_title[n]
         has_main[elements[n].parent] |= has_main[n]
+        prose[elements[n].parent] += prose[n]
+
+    def wraps_content(n: int) -> bool:
+        if has_main[0]:
+            return has_main[n]
+        return elements[n].tag in _WRAPPERS and has_title[n] and 2 * prose[n] > prose[0]
 
     roles = [Role.UNDECLARED]
     for n, element in enumerate(elements[1:], 1):
@@ -55,7 +68,7 @@ def declared_roles(elements: Sequence[Element]) -> list[Role]:
         heads_article = role is Role.ARTICLE and has_title[n]
         is_beside = has_main[0] and role is Role.UNDECLARED and not (has_main[n] or has_title[n])
         if role is not Role.NOISE:
-            if is_beside or (_names_noise(element) and not (has_main[n] or heads_article)):
+            if is_beside or (_names_noise(element) and not (wraps_content(n) or heads_article)):
                 role = Role.NOISE
             elif element.tag == "article" or _is_main(element):
                 role = Role.ARTICLE
@@ -63,6 +76,11 @@ def declared_roles(elements: Sequence[Element]) -> list[Role]:
     return roles
 
 
+def is_inline_noise(attributes: dict[str, str]) -> bool:
+    """Whether a span is hidden or an advert. Names like "comment" mean other things in a text."""
+    return _is_hidden(attributes) or not _ADVERT_WORDS.isdisjoint(_words(attributes, "class"))
+
+
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
@@ -70,10 +88,19 @@ def _is_main(element: Element) -> bool:
 def _names_noise(element: Element) -> bool:
     if element.tag in _NOISE_TAGS or element.tag in _NEVER_TEXT:
         return True
+    if "-" in element.tag and not _NOISE_WORDS.isdisjoint(element.tag.split("-")):
+        return True
     if not (attributes := element.attributes):
         return False
     # The id of a heading is usually made from its words.
-    naming = ("class", "role", "id") if element.tag in BOXES else ("class", "role")
-    names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(name, "") for name in naming))
-    is_hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", ""))
-    return bool(is_hidden) or not _NOISE_WORDS.isdisjoint(_WORD.findall(names))
+    naming = ("class", "role") if element.tag in FLOW else ("class", "role", "id")
+    return _is_hidden(attributes) or not _NOISE_WORDS.isdisjoint(_words(attributes, *naming))
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
+
+
+def _words(attributes: dict[str, str], *naming: str) -> list[str]:
+    names = " ".join(attributes.get(name, "") for name in naming)
+    return _WORD.findall(_DESCRIPTIVE_NAME.sub("", names))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 
@@ -26,6 +27,8 @@ _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "td": {"td", "th"}, "tr": {"td", "th", "tr"}}
 _ENDS |= {"dt": _ENDS["dd"], "th": _ENDS["td"]}
 _BREAKS = frozenset({"br", "hr"})
+# Inline elements that pages use to hide a few words or to slip in an advert.
+_SPANS = frozenset({"ins", "span"})
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -58,9 +61,16 @@ class Block:
     linked: float
 
 
-def parse_page(html: str) -> tuple[list[Element], list[Block]]:
-    """A page's elements and its text blocks in page order. Scripts and the like leave nothing."""
-    reader = _Reader()
+SpanTest = Callable[[dict[str, str]], bool]
+"""Judges an inline element by its attributes."""
+
+
+def parse_page(html: str, skips: SpanTest | None = None) -> tuple[list[Element], list[Block]]:
+    """A page's elements and its text blocks in page order. Scripts and the like leave nothing.
+
+    Nor does a span that ``skips`` is true of; if it is never closed, it ends with its block.
+    """
+    reader = _Reader(skips)
     parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.add_text(parts[0])
     for end, tag, attributes, text in zip(*(parts[n::5] for n in range(2, 6)), strict=True):
@@ -73,7 +83,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, skips: SpanTest | None) -> None:
         self.elements = [Element(0, "body", {})]
         self.blocks: list[Block] = []
         self._open = [0]
@@ -81,14 +91,18 @@ class _Reader:
         self._text: list[str] = []
         self._in_link = False
         self._linked = 0
+        self._skips = skips
+        self._skipped_spans = 0
 
     def add_text(self, text: str) -> None:
+        if self._skipped_spans:
+            return
         self._text.append(text := _decoded(text))
         if self._in_link:
             self._linked += len(text.strip())
 
     def add_tag(self, tag: str, is_end: bool, attributes: str) -> None:
-        if tag in FLOW or tag in BOXES:
+        if tag in FLOW or tag in BOXES or ("-" in tag and self._is_custom_box(tag, is_end)):
             self.end_block()
             if is_end:
                 self._end_element(tag)
@@ -98,14 +112,25 @@ class _Reader:
             self._in_link = not is_end and "href" in attributes.lower()
         elif tag in _BREAKS:
             self._text.append(" ")
+        elif tag in _SPANS and self._skipped_spans:
+            self._skipped_spans += -1 if is_end else 1
+        elif tag in _SPANS and self._skips and not is_end:
+            self._skipped_spans = int(self._skips(_attributes(attributes)))
 
     def end_block(self) -> None:
+        self._skipped_spans = 0
         if self._text:
             if text := " ".join("".join(self._text).split()):
                 self.blocks.append(Block(self._open[-1], text, self._linked / len(text)))
                 self._in_link = False
             self._text, self._linked = [], 0
 
+    def _is_custom_box(self, tag: str, is_end: bool) -> bool:
+        """An element such as ``<site-footer>`` lays the page out, unless it is in a paragraph."""
+        if is_end:
+            return self._open_tags[tag] > 0
+        return self.elements[self._open[-1]].tag not in FLOW
+
     def _start_element(self, tag: str, attributes: str) -> None:
         ended = _ENDS.get(tag, ())
         while (top := self.elements[self._open[-1]].tag) == "p" or top in _HEADINGS or top in ended:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from saldo.llm.page_roles import Role, declared_roles
+from saldo.llm.page_roles import Role, declared_roles, is_inline_noise
 from saldo.llm.page_tree import FLOW, Block, Element, parse_page
 from saldo.llm.tasks import map_batches, prepare_workers, text_slices
 from saldo.operators.joins import lookup_join
@@ -171,9 +171,9 @@ def _page_features(host: int, html: str) -> set[tuple[int, ...]]:
 
 
 def _main_text(html: str, cuts: Collection[int], trust_markup: bool) -> str:
-    elements, blocks = parse_page(html)
+    elements, blocks = parse_page(html, is_inline_noise if trust_markup else None)
     labels, nodes = _paths(elements)
-    roles = declared_roles(elements) if trust_markup else [Role.UNDECLARED] * len(elements)
+    roles = declared_roles(elements, blocks) if trust_markup else [Role.UNDECLARED] * len(elements)
     gone = [False] * len(elements)
     for n, element in enumerate(elements):
         is_prose = roles[n] is Role.ARTICLE and (

@@ -80,6 +80,26 @@ def test_a_lone_page_is_cleaned_by_its_markup(spark):
     assert rows(found, "text") == [("Just one link",), ("Title All link On comments",)]
 
 
+def test_wrappers_stay_while_hidden_spans_and_custom_noise_go(spark):
+    story = "<div class=menu>Home</div><div><h1>Title</h1><p>The story.</p></div>"
+    expected = {
+        f"<form>{story}</form>": "Title The story.",
+        f'<div class="layout sidebar-left">{story}</div>': "Title The story.",
+        f"{story}<div class=comments><p>{prose(0)}</p></div>": "Title The story.",
+        "<div class=header><h1>Site</h1><p>Motto</p></div><p>The story.</p>": "The story.",
+        "<form><p>Please sign in</p></form>": "",
+        "<p>a <span class=ad>Buy <span>it</span> now</span>b<span hidden>x</span>c</p>": "a bc",
+        '<p>a<ins style="display: none">never closed<p>b': "a b",
+        "<pre>x <span class=comment># stays</span></pre>": "x # stays",
+        "<app-root><p>a</p><cookie-banner><p>We bake</p></cookie-banner>b</app-root>": "a b",
+        "<p>Posted <relative-time>today</relative-time>.</p>": "Posted today.",
+    }
+
+    found = extract_main_text(pages(spark, [(n, None, html) for n, html in enumerate(expected)]))
+
+    assert rows(found, "page_id", "text") == list(enumerate(expected.values()))
+
+
 def test_odd_pages_and_sites_of_copies_keep_their_text(spark):
     long_text = prose(0, 200_000)
     records = [(None, None, "no host"), (1, "a.test", None), (2, "", ""), (3, "::", "<p></p>")]
