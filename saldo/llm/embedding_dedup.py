@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from saldo.functions import or_zero
 from saldo.llm.groups import Forest, smallest_reachable
-from saldo.llm.spherical_kmeans import fit_centroids, matrix, nearest_cells, unit_rows
+from saldo.llm.spherical_kmeans import (
+    fit_centroids,
+    matrix,
+    nearest_cells,
+    probes_for_recall,
+    unit_rows,
+)
 from saldo.llm.tasks import map_batches, map_groups
 from saldo.operators.joins import lookup_join
 from saldo.scratch import materialize, materialize_with
@@ -37,12 +43,14 @@ def near_duplicates(
     probes: int = 4,
     block: int = 2048,
     sample_per_cell: int = 40,
+    recall: float = 0.99,
 ) -> DataFrame:
     """Each row of ``vec_id`` and ``embedding`` with its ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors that share one of their ``probes`` nearest cells link if their cosine, in double
-    precision, is at least the threshold. The smallest id of a component is kept. The cells are
-    fitted on a sample of ``sample_per_cell`` vectors each; every vector is indexed and searched.
+    Vectors that share one of their nearest cells link if their cosine, in double precision, is at
+    least the threshold. The smallest id of a component is kept. The cells are fitted on a sample of
+    ``sample_per_cell`` vectors each; every vector is indexed and searched. It enters ``probes``
+    cells, or as many as it takes for the share ``recall`` of pairs at the threshold to meet.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Vectors of any length link only with those of the same length. Equal vectors are searched once
@@ -65,6 +73,7 @@ def near_duplicates(
     balanced = min(probes * math.isqrt(found["count"]), found["count"] // _SMALLEST_CELL)
     cells = max(min(balanced, MOST_CELLS, _CENTROID_COMPONENTS // dimension), 1)
     centroids = fit_centroids(nodes, found["count"], cells, dimension, sample_per_cell)
+    probes = max(probes, probes_for_recall(nodes, centroids, threshold, recall))
 
     def compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for start, end in pairwise([*starts, len(table)]):
@@ -126,6 +135,11 @@ def _block_pairs(assigned: DataFrame, block: int) -> DataFrame:
     )
 
 
+def _overlap(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each row on the left shares a value with its row on the right."""
+    return np.any([(column[:, None] == right).any(axis=1) for column in left.T], axis=0)
+
+
 def _compare_blocks(pair: pa.Table, threshold: float) -> pa.RecordBatch:
     block, node, copies = (pair[name].to_numpy() for name in ("block", "node", "copies"))
     left, right = (np.flatnonzero(block == pair[side][0].as_py()) for side in ("left", "right"))
@@ -138,8 +152,7 @@ def _compare_blocks(pair: pa.Table, threshold: float) -> pa.RecordBatch:
     for rows in np.array_split(left, len(left) // _ROWS_AT_ONCE + 1):
         at_row, at_column = np.nonzero(units[rows] @ units[right].T >= threshold)
         a, b = rows[at_row], right[at_column]
-        met_before = (earlier[a, :, None] == earlier[b, None, :]).any(axis=(1, 2))
-        counts = ~met_before & ((block[a] != block[b]) | (a < b))
+        counts = ~_overlap(earlier[a], earlier[b]) & ((block[a] != block[b]) | (a < b))
         a, b = a[counts], b[counts]
         np.add.at(links, np.r_[a, b], copies[np.r_[b, a]])
         forest.link(a, b)

@@ -14,6 +14,7 @@ from saldo.scratch import materialize
 
 _ITERATIONS = 5
 _PRODUCTS_AT_ONCE = 1 << 22
+_TRIAL_PAIRS = 2000
 
 
 def fit_centroids(
@@ -27,8 +28,7 @@ def fit_centroids(
     digest = F.xxhash64("embedding")
     one_in = max(count // (cells * sample_per_cell), 1)
     sample = materialize(vectors.select("embedding").where(digest % one_in == 0))
-    first = sample.orderBy(digest).limit(cells).toArrow()["embedding"].combine_chunks()
-    centroids = unit_rows(matrix(first, dimension)).astype(np.float32)
+    centroids = _first_units(sample.orderBy(digest), cells, dimension)
     for _ in range(_ITERATIONS if len(centroids) > 1 else 0):
         totals = _cell_totals(sample, centroids).toArrow()
         directions = unit_rows(matrix(totals["total"].combine_chunks()))
@@ -45,6 +45,29 @@ def nearest_cells(vectors: pa.Array, centroids: np.ndarray, probes: int) -> np.n
     return np.concatenate([cells.astype(np.int32) for cells in nearest])
 
 
+def probes_for_recall(
+    vectors: DataFrame, centroids: np.ndarray, cosine: float, recall: float
+) -> int:
+    """How many nearest cells it takes for this share of the pairs at just this cosine to meet.
+
+    That grows with the number of cells and depends on how the vectors lie, so it is measured on
+    2,000 of them. Each is paired with itself turned towards another one, as near copies differ in
+    the directions in which the data varies.
+    """
+    if len(centroids) < 2:
+        return 1
+    shuffled = vectors.select("embedding").orderBy(F.xxhash64("embedding").desc())
+    units = _first_units(shuffled, _TRIAL_PAIRS, centroids.shape[1])
+    others = np.roll(units, 1, axis=0)
+    aside = unit_rows(others - units * (others * units).sum(axis=1, keepdims=True))
+    pairs = np.stack([units, cosine * units + max(1 - cosine**2, 0) ** 0.5 * aside])
+    needed = []
+    for part in np.array_split(pairs, 2 * len(units) * len(centroids) // _PRODUCTS_AT_ONCE + 1, 1):
+        ranks = (-part @ centroids.T).argsort().argsort()
+        needed.append(ranks.max(axis=0).min(axis=1) + 1)
+    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+
+
 def matrix(lists: pa.Array, width: int | None = None) -> np.ndarray:
     """Lists as rows of doubles, cut or padded with zeros to a width, by default the longest's."""
     lengths, values = np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy()
@@ -64,6 +87,11 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
 
 
+def _first_units(vectors: DataFrame, rows: int, dimension: int) -> np.ndarray:
+    first = vectors.limit(rows).toArrow()["embedding"].combine_chunks()
+    return unit_rows(matrix(first, dimension)).astype(np.float32)
+
+
 def _cell_totals(sample: DataFrame, centroids: np.ndarray) -> DataFrame:
     shared = sample.sparkSession.sparkContext.broadcast(centroids)
 

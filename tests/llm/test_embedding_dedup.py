@@ -14,9 +14,9 @@ def table(spark, records, component="float"):
     return with_clashing_columns(frame(spark, columns, records))
 
 
-def all_links(vectors):
+def all_links(vectors, threshold=0.95):
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    return (units @ units.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    return (units @ units.T >= threshold) & ~np.eye(len(vectors), dtype=bool)
 
 
 def test_nearly_all_links_at_the_threshold_are_found_and_no_others(spark):
@@ -33,6 +33,19 @@ def test_nearly_all_links_at_the_threshold_are_found_and_no_others(spark):
     assert n_links.sum() >= 0.95 * expected.sum()
 
 
+def test_vectors_enter_more_cells_where_the_recall_needs_it(spark):
+    rng = np.random.default_rng(2)
+    originals = rng.normal(size=(2000, 64))
+    vectors = np.r_[originals, originals + rng.normal(size=(2000, 64))].astype(np.float32)
+    expected = all_links(vectors, 0.7).sum(axis=1)
+
+    found = near_duplicates(table(spark, list(enumerate(vectors.tolist()))), 0.7, probes=1)
+
+    n_links = np.array([row[1] for row in rows(found)])
+    assert (n_links <= expected).all()
+    assert n_links.sum() >= 0.98 * expected.sum() > 1000
+
+
 def test_a_hot_cell_in_blocks_counts_each_link_once(spark, no_broadcast):
     rng = np.random.default_rng(1)
     crowd = 1 + 0.12 * rng.normal(size=(150, 32))
