@@ -1,7 +1,8 @@
 """Near-duplicate vectors by spherical k-means and cosine products within cells.
 
 As in SemDeDup (Abbas et al., 2023), only vectors that share a cell are compared. Here each vector
-enters its few nearest cells, so that near copies on a border still meet. A cell of any size is cut
+enters its few nearest cells, so that near copies on a border still meet, and centroids that are
+near copies themselves are merged, so that a dense group stays together. A cell of any size is cut
 into blocks, and a task multiplies two blocks at a time. It reports each vector's number of links
 and a spanning forest, never the links themselves.
 """
@@ -22,6 +23,7 @@ from saldo.llm.groups import Forest, smallest_reachable
 from saldo.llm.spherical_kmeans import (
     fit_centroids,
     matrix,
+    merge_close,
     nearest_cells,
     probes_for_recall,
     unit_rows,
@@ -35,6 +37,7 @@ MOST_CELLS = 1 << 17
 _CENTROID_COMPONENTS = 1 << 24
 _SMALLEST_CELL = 64
 _ROWS_AT_ONCE = 256
+_TRIAL_VECTORS = 2000
 
 
 def near_duplicates(
@@ -50,7 +53,8 @@ def near_duplicates(
     Vectors that share one of their nearest cells link if their cosine, in double precision, is at
     least the threshold. The smallest id of a component is kept. The cells are fitted on a sample of
     ``sample_per_cell`` vectors each; every vector is indexed and searched. It enters ``probes``
-    cells, or as many as it takes for the share ``recall`` of pairs at the threshold to meet.
+    cells, or as many as it takes for the share ``recall`` of pairs at the threshold to meet, and
+    the same share of the true links that a full search finds for 2,000 trial vectors.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Vectors of any length link only with those of the same length. Equal vectors are searched once
@@ -73,13 +77,18 @@ def near_duplicates(
     balanced = min(probes * math.isqrt(found["count"]), found["count"] // _SMALLEST_CELL)
     cells = max(min(balanced, MOST_CELLS, _CENTROID_COMPONENTS // dimension), 1)
     centroids = fit_centroids(nodes, found["count"], cells, dimension, sample_per_cell)
+    centroids = merge_close(centroids, threshold)
     probes = max(probes, probes_for_recall(nodes, centroids, threshold, recall))
+    assigned = _assigned(nodes, centroids, probes)
+    while probes < len(centroids) and _link_recall(assigned, threshold) < recall:
+        probes += math.ceil(probes / 2)
+        assigned = _assigned(nodes, centroids, probes)
 
     def compare(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for start, end in pairwise([*starts, len(table)]):
             yield _compare_blocks(table[start:end], threshold)
 
-    pairs = _block_pairs(_assigned(nodes, centroids, probes), block)
+    pairs = _block_pairs(assigned, block)
     key = ["cell", "dimension", "left", "right"]
     linked = materialize(map_groups(pairs, key, compare, "node long, root long, links long"))
     components = smallest_reachable(nodes, linked.selectExpr("node AS src", "root AS dst"))
@@ -121,6 +130,52 @@ def _assigned(nodes: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame
     return materialize(map_batches(nodes, assign, f"{columns}, cells array<int>"))
 
 
+def _link_recall(assigned: DataFrame, threshold: float) -> float:
+    """The share of links whose ends share a cell, by comparing trial vectors with all vectors."""
+    shared = assigned.sparkSession.sparkContext.broadcast(_by_dimension(_trials(assigned)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = met = 0.0
+        for batch in batches:
+            own = _by_dimension(pa.Table.from_batches([batch]))
+            for dimension in own.keys() & shared.value.keys():
+                node, copies, units, cells = own[dimension]
+                trial, stands_for, trial_units, trial_cells = shared.value[dimension]
+                for rows in np.array_split(np.arange(len(node)), len(node) // _ROWS_AT_ONCE + 1):
+                    at_row, b = np.nonzero(units[rows] @ trial_units.T >= threshold)
+                    a = rows[at_row]
+                    weights = copies[a] * stands_for[b] * (node[a] != trial[b])
+                    links += weights.sum()
+                    met += weights[_overlap(cells[a], trial_cells[b])].sum()
+        yield pa.record_batch({"links": [links], "met": [met]})
+
+    counts = map_batches(assigned, count, "links double, met double")
+    links, met = counts.agg(F.sum("links"), F.sum("met")).first()
+    return met / links if links else 1.0
+
+
+def _trials(assigned: DataFrame) -> pa.Table:
+    """A priority sample (Duffield et al., 2007); ``copies`` is how many rows each stands for."""
+    chance = (F.pmod(F.xxhash64(F.lit("trial"), "embedding"), F.lit(1 << 52)) + 1) / (1 << 52)
+    ranked = assigned.withColumn("priority", F.col("copies") / chance).orderBy(F.desc("priority"))
+    drawn = ranked.limit(_TRIAL_VECTORS + 1).toArrow()
+    trials, least = drawn[:_TRIAL_VECTORS], sum(drawn["priority"].to_pylist()[_TRIAL_VECTORS:])
+    stands_for = np.maximum(trials["copies"].to_numpy(), float(least))
+    return trials.drop_columns("copies").append_column("copies", pa.array(stands_for))
+
+
+def _by_dimension(assigned: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
+    """The nodes, copies, unit vectors and cells of the vectors of each length."""
+    lengths = assigned["embedding"].combine_chunks().value_lengths().to_numpy()
+    groups = {}
+    for dimension in np.unique(lengths).tolist():
+        own = assigned.filter(lengths == dimension)
+        node, copies = (own[name].to_numpy() for name in ("node", "copies"))
+        vectors, cells = (matrix(own[name].combine_chunks()) for name in ("embedding", "cells"))
+        groups[dimension] = node, copies, unit_rows(vectors), cells
+    return groups
+
+
 def _block_pairs(assigned: DataFrame, block: int) -> DataFrame:
     """Each vector once for every pair of blocks of a cell that its own ``block`` is part of."""
     members = assigned.withColumns({"cell": F.explode("cells"), "dimension": F.size("embedding")})

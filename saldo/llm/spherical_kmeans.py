@@ -36,6 +36,21 @@ def fit_centroids(
     return centroids
 
 
+def merge_close(centroids: np.ndarray, cosine: float) -> np.ndarray:
+    """The centroids left when each takes over the later ones within this cosine of it.
+
+    A dense group draws centroids by its share of the rows, however narrow it is, and their borders
+    would part its near copies. Merges don't chain, so a wide, even spread keeps many cells.
+    """
+    stays = np.ones(len(centroids), bool)
+    parts = len(centroids) ** 2 // _PRODUCTS_AT_ONCE + 1
+    for cells in np.array_split(np.arange(len(centroids)), parts):
+        for cell, apart in zip(cells, centroids[cells] @ centroids.T < cosine, strict=True):
+            if stays[cell]:
+                stays[cell + 1 :] &= apart[cell + 1 :]
+    return centroids[stays]
+
+
 def nearest_cells(vectors: pa.Array, centroids: np.ndarray, probes: int) -> np.ndarray:
     """Each vector's nearest cells, in no order. A vector of another length is cut or padded."""
     units = unit_rows(matrix(vectors, centroids.shape[1])).astype(np.float32)

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from saldo.llm.embedding_dedup import near_duplicates
 from tests.llm.support import components, with_clashing_columns
@@ -46,6 +47,32 @@ def test_vectors_enter_more_cells_where_the_recall_needs_it(spark):
     assert n_links.sum() >= 0.98 * expected.sum() > 1000
 
 
+@pytest.mark.parametrize("spread", [0.1, 0.22])
+def test_a_dense_group_that_draws_many_centroids_keeps_its_links(spark, spread):
+    rng = np.random.default_rng(3)
+    crowd = (1 + spread * rng.normal(size=(4000, 64))).astype(np.float32)
+    vectors = np.r_[crowd, rng.normal(size=(4000, 64))].astype(np.float32)
+    expected = all_links(crowd).sum(axis=1)
+
+    found = rows(near_duplicates(table(spark, list(enumerate(vectors.tolist())))))
+
+    assert [row[1] for row in found] == expected.tolist() + [0] * 4000
+
+
+def test_recall_is_a_share_of_the_links_where_few_vectors_have_them_all(spark):
+    rng = np.random.default_rng(4)
+    crowd = np.c_[np.ones(3000), 0.13 * rng.normal(size=(3000, 12)), np.zeros((3000, 51))]
+    others = np.c_[np.zeros((20_000, 13)), rng.normal(size=(20_000, 51))]
+    vectors = np.r_[crowd, others].astype(np.float32)
+    expected = all_links(vectors[:3000]).sum(axis=1)
+
+    found = near_duplicates(table(spark, list(enumerate(vectors.tolist()))), probes=1, recall=0.8)
+
+    n_links = np.array([row[1] for row in rows(found)[:3000]])
+    assert (n_links <= expected).all()
+    assert n_links.sum() >= 0.8 * expected.sum()
+
+
 def test_a_hot_cell_in_blocks_counts_each_link_once(spark, no_broadcast):
     rng = np.random.default_rng(1)
     crowd = 1 + 0.12 * rng.normal(size=(150, 32))
