@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.llm.documents import whole_text
+from saldo.operators.joins import Lookup
 from saldo.operators.running import with_running_total
 
 TURN_START = "<|im_start|>"
@@ -31,8 +32,9 @@ def rotate_perspectives(
     The speaker ``system`` is no participant and keeps that role in every perspective.
 
     A dialogue goes on in a new ``part`` after every ``part_chars`` characters, between two turns,
-    so no task holds a huge one whole and no turn is cut or lost. A part is rendered for those who
-    speak in it; one with only system turns comes once, with a null perspective and no spans.
+    so no task holds a huge one whole and no turn is cut or lost. Every part is rendered for every
+    participant of the dialogue, without spans for one who is silent in it, so a perspective's parts
+    add up to the whole dialogue. A dialogue of only system turns has one, null, perspective.
 
     A null text is empty, and a null or blank speaker is ``unknown``. Null turn numbers come last,
     ties go by speaker and text, and repeated rows are repeated turns. Rows without a ``conv_id``
@@ -54,9 +56,11 @@ def rotate_perspectives(
         F.array_sort(F.collect_list(F.struct("row_no", "speaker", "text"))).alias("turns")
     )
 
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
     me = F.col("perspective")
-    return parts.withColumn("perspective", F.explode_outer(participants)).select(
+    speakers = cleaned.select("dialogue", F.col("speaker").alias("perspective"))
+    participants = speakers.where(me != SYSTEM).distinct()
+    by_dialogue = Lookup(participants, ["dialogue"], cleaned.select("dialogue"))
+    return by_dialogue.join(parts, ["dialogue"]).select(
         "dialogue.conv_id",
         "part",
         me,

@@ -71,3 +71,21 @@ def test_a_huge_dialogue_goes_on_in_parts_without_losing_a_turn(spark):
         assert len(example.text) < 5100
         heard[example.perspective] += [text for _, text in ONE_TURN.findall(example.text)]
     assert heard == dict.fromkeys("abc", [f"turn {n}" for n in range(3000)])
+
+
+def test_every_perspective_holds_the_parts_in_which_it_is_silent(spark, either_join):
+    turns = [("system", "Be brief."), ("user", "x" * 140_000), ("assistant", "No.")]
+    records = [(conv_id, n, *turn) for conv_id in (1, None) for n, turn in enumerate(turns)]
+
+    examples = rotated(spark, records).orderBy("part").collect()
+
+    parts = defaultdict(list)
+    for example in examples:
+        parts[example.conv_id, example.perspective].append(example)
+    assert {key: "".join(part.text for part in own) for key, own in parts.items()} == {
+        (whole.conv_id, whole.perspective): whole.text
+        for whole in rotated(spark, records, part_chars=1_000_000).collect()
+    }
+    for conv_id in (1, None):
+        assert [trained(part) for part in parts[conv_id, "assistant"]] == [[], ["No.<|im_end|>"]]
+        assert [len(part.loss_spans) for part in parts[conv_id, "user"]] == [1, 0]
