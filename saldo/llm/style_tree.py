@@ -6,14 +6,14 @@ importance is 1 less the entropy with which each of its texts spreads over the p
 repeat both, so their branches have little importance and are cut from every page.
 
 The merge is a Spark aggregation over hashes of paths, so a host may have any share of the pages.
-Only a host's recurring nodes meet in one task, and their number doesn't grow with its pages.
+Importance is composed by joins, and a page is handed only its own cuts, so no task holds a tree.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from saldo.functions import or_zero
 from saldo.llm.page_roles import Role, declared_roles, is_inline_noise
 from saldo.llm.page_tree import FLOW, Block, Element, parse_page
-from saldo.llm.tasks import map_batches, prepare_workers, text_slices
+from saldo.llm.tasks import map_batches, text_slices
 from saldo.operators.joins import lookup_join
-from saldo.scratch import materialize
+from saldo.scratch import materialize, materialize_with
 
 # The paper's attenuation: the more styles a node shows, the less its children's importance counts.
 _ATTENUATION = 0.9
@@ -36,6 +37,7 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?
 
 # What a page shows at a node: a style if chars is 0, else a text of that length.
 _FEATURES = ("node", "parent", "depth", "feature", "chars")
+_NODE = ["host", "node"]
 
 
 def extract_main_text(
@@ -54,8 +56,8 @@ def extract_main_text(
     give no rows.
     """
     tree = site_style_tree(pages) if tree is None else tree
-    cuts = materialize(tree.where("cut").groupBy("host").agg(F.collect_list("node").alias("cuts")))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html")
+    rows = rows.withColumns({"host": _host(), "digest": F.unhex(F.sha2("html", 256))})
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,17 +68,15 @@ def extract_main_text(
                 ]
                 yield batch[part].select(["page_id", "url"]).append_column("text", pa.array(texts))
 
-    with_cuts = lookup_join(rows.withColumn("host", _host()), cuts, ["host"])
+    with_cuts = lookup_join(rows, _page_cuts(rows, tree), ["host", "digest"])
     return map_batches(with_cuts, extract, "page_id long, url string, text string")
 
 
-def site_style_tree(
-    pages: DataFrame, threshold: float = 0.5, min_pages: int = 3, min_share: float = 0.01
-) -> DataFrame:
+def site_style_tree(pages: DataFrame, threshold: float = 0.5, min_pages: int = 3) -> DataFrame:
     """Each host's recurring nodes with their ``importance``, and whether to ``cut`` their branch.
 
-    A node recurs if it is on ``min_pages`` and on ``min_share`` of the host's pages; rarer ones
-    are no template and share the fate of their parent. A branch is cut if no node in it reaches the
+    A node recurs if it is on ``min_pages`` pages, however many its host has; rarer ones are no
+    template and share the fate of their parent. A branch is cut if no node in it reaches the
     threshold. If that holds for a whole site, its pages are copies, and nothing is cut.
     """
     hosted = pages.select(_host().alias("host"), "html").where("host IS NOT NULL")
@@ -95,21 +95,14 @@ def site_style_tree(
         )
         .where(F.col("pages") >= max(min_pages, 2))
     )
-    sites = nodes.where("depth = 0").select("host", F.col("pages").alias("site_pages"))
+    sites = nodes.where("depth = 0").select("host")
     scale = F.log("pages")
     recurring = (
         lookup_join(nodes, sites, ["host"], "inner")
-        .where(F.col("pages") >= min_share * F.col("site_pages"))
         .withColumn("presentation", 1 - F.col("style_repeats") / F.col("pages") / scale)
         .withColumn("content", 1 - F.try_divide("text_repeats", chars) / scale)
     )
-
-    def judge(site: pa.Table) -> pa.Table:
-        return _judge_site(site, threshold)
-
-    prepare_workers(pages.sparkSession)
-    columns = "host long, node long, parent long, pages long, importance double, cut boolean"
-    return recurring.groupBy("host").applyInArrow(judge, columns)
+    return _judged(recurring, threshold)
 
 
 def _host() -> Column:
@@ -117,25 +110,85 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(name))
 
 
-def _judge_site(site: pa.Table, threshold: float) -> pa.Table:
-    """Compose importance from the leaves up. A node's own text counts as one of its children."""
-    site = site.sort_by([("depth", "descending"), ("node", "ascending")])
-    children: dict[int, list[tuple[float, int, bool]]] = defaultdict(list)
-    nodes, importance, noisy = site.to_pylist(), [], {}
-    for node in nodes:
-        parts = children[node["node"]]
-        if node["content"] is not None:
-            parts.append((node["content"], node["pages"], node["content"] < threshold))
-        values, weights, all_noisy = zip(*parts or [(1.0, 1, False)], strict=True)
-        inherited, below = _ATTENUATION ** node["styles"], np.average(values, weights=weights)
-        own = (1 - inherited) * node["presentation"] + inherited * below
-        importance.append(own)
-        noisy[node["node"]] = bool(own < threshold) and all(all_noisy)
-        children[node["parent"]].append((own, node["pages"], noisy[node["node"]]))
+def _judged(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Compose importance from the leaves up. A node's own text counts as one of its children.
+
+    A node inherits from the mean of its children, weighted by their pages. Its importance is thus
+    a term of its own plus a fixed share of each child's, which makes it a sum over its branch.
+    """
+    pages, content, weight = F.col("pages"), F.col("content"), F.col("weight")
+    children = nodes.groupBy("host", F.col("parent").alias("node")).agg(F.sum(pages).alias("below"))
+    inherited = F.pow(F.lit(_ATTENUATION), "styles")
+    own_text = F.when(weight == 0, 1.0).otherwise(or_zero(content) * pages / weight)
+    nodes = materialize(
+        nodes.join(children, _NODE, "left")
+        .withColumn("weight", or_zero(F.col("below")) + or_zero(F.when(content.isNotNull(), pages)))
+        .withColumn("importance", (1 - inherited) * F.col("presentation") + inherited * own_text)
+        .withColumn("per_page", F.try_divide(inherited, weight))
+        .select(*_NODE, "parent", "pages", "content", "weight", "importance", "per_page")
+    )
+    parents = nodes.selectExpr("host", "node AS parent", "per_page")
+    edges = lookup_join(nodes.drop("per_page"), parents, ["host", "parent"], "inner")
+    jumps = _jumps(edges.selectExpr(*_NODE, "parent AS ancestor", "pages * per_page AS share"))
+    nodes = _over_branches(nodes, jumps, "importance", F.sum, F.col("importance") * F.col("share"))
+
+    matters = (F.greatest("importance", content) >= threshold) | (weight == 0)
+    nodes = nodes.select(*_NODE, "parent", "pages", "importance", matters.alias("matters"))
+    nodes = _over_branches(nodes, jumps, "matters", F.bool_or, F.col("matters"))
     # Only the top of a noisy branch is cut, and the root, which has no parent here, never.
-    cut = [noisy[node["node"]] and not noisy.get(node["parent"], True) for node in nodes]
-    judged = site.select(["host", "node", "parent", "pages"])
-    return judged.append_column("importance", [importance]).append_column("cut", [cut])
+    staying = nodes.where("matters").selectExpr("host", "node AS parent", "matters AS parent_stays")
+    cut = ~F.col("matters") & F.col("parent_stays").isNotNull()
+    return lookup_join(nodes, staying, ["host", "parent"]).select(
+        *_NODE, "parent", "pages", "importance", cut.alias("cut")
+    )
+
+
+def _jumps(edges: DataFrame) -> list[DataFrame]:
+    """Each node's ``ancestor`` 1, 2, 4, ... levels up, and the ``share`` of it that arrives there.
+
+    Doubling the distance takes a dozen steps for a tree that is thousands of levels deep.
+    """
+    jumps = []
+    while True:
+        edges, found = materialize_with(edges, count=F.count("*"))
+        if not found["count"]:
+            return jumps
+        jumps.append(edges)
+        above = edges.selectExpr("host", "node AS ancestor", "ancestor AS next", "share AS onward")
+        edges = lookup_join(edges, above, ["host", "ancestor"], "inner")
+        edges = edges.selectExpr(*_NODE, "next AS ancestor", "share * onward AS share")
+
+
+def _over_branches(
+    nodes: DataFrame,
+    jumps: Sequence[DataFrame],
+    name: str,
+    aggregate: Callable[[str], Column],
+    passed_up: Column,
+) -> DataFrame:
+    """The nodes with the column ``name`` aggregated over each one's whole branch."""
+    values = nodes.select(*_NODE, name)
+    for jump in jumps:
+        arriving = values.join(jump, _NODE).select("host", "ancestor", passed_up)
+        values = materialize(values.union(arriving).groupBy(_NODE).agg(aggregate(name).alias(name)))
+    return materialize(nodes.drop(name).join(values, _NODE))
+
+
+def _page_cuts(pages: DataFrame, tree: DataFrame) -> DataFrame:
+    """By ``host`` and ``digest`` of a page, those of its own nodes that the tree cuts."""
+
+    def list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, htmls in text_slices(batch["html"]):
+                paths = [list(set(_paths(parse_page(html)[0])[1])) for html in htmls]
+                nodes = pa.array(paths, pa.list_(pa.int64()))
+                yield batch[part].select(["host", "digest"]).append_column("nodes", nodes)
+
+    hosted = pages.select("host", "digest", "html").where("host IS NOT NULL")
+    listed = map_batches(hosted, list_nodes, "host long, digest binary, nodes array<long>")
+    shown = materialize(listed).select("host", "digest", F.explode("nodes").alias("node"))
+    cut = lookup_join(shown, tree.where("cut").select(_NODE), _NODE, "inner")
+    return materialize(cut.groupBy("host", "digest").agg(F.collect_set("node").alias("cuts")))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

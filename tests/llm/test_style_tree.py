@@ -65,6 +65,29 @@ def test_importance_is_one_less_the_entropy_of_a_nodes_texts(spark):
     assert cut == (True, False, False)
 
 
+def test_a_small_section_of_a_large_host_is_judged_like_any_other(spark, either_join):
+    usual = "<div><p>{}</p></div><div><p>Imprint</p></div>"
+    with_notice = "<div><p>{}</p><div>Prices may change</div></div><div><p>Imprint</p></div>"
+    in_template = "<div></div><div><p>Imprint</p><section>{}</section></div>"
+    layouts = [with_notice] * 4 + [in_template] * 4 + [usual] * 600
+    records = [(n, "a.test", html.format(prose(n, 12))) for n, html in enumerate(layouts)]
+
+    found = rows(extract_main_text(pages(spark, records), trust_markup=False), "page_id", "text")
+
+    assert found == [(n, prose(n, 12)) for n in range(len(layouts))]
+
+
+def test_importance_reaches_the_root_of_a_deep_tree(spark):
+    html = "<div>" * 20 + "<section>Imprint</section>" + "<div>" * 20
+    records = [(n, "a.test", html + prose(n, 12)) for n in range(4)]
+
+    tree = site_style_tree(pages(spark, records))
+    found = extract_main_text(pages(spark, records), tree, trust_markup=False)
+
+    assert tree.where("node = 0").first().importance == pytest.approx(0.9**41 / 2)
+    assert rows(found, "page_id", "text") == [(n, prose(n, 12)) for n in range(4)]
+
+
 def test_a_lone_page_is_cleaned_by_its_markup(spark):
     html = """<body class="sidebar"><form><header><h1>Site</h1></header>
         <div class="cookie-notice">We bake</div><ul><li><a href=/a>Unmarked menu</a></ul>
