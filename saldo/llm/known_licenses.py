@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 # The wording of the licences, as their stewards publish it.
@@ -72,6 +73,27 @@ TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# Titles in common use besides "<identifier> License".
+_TITLES = {
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
+    "BSD-2-Clause": ('BSD 2-Clause "Simplified" License',),
+    "BSD-3-Clause": ('BSD 3-Clause "New" or "Revised" License',),
+    "MIT-0": ("MIT No Attribution",),
+}
+# The licences in the folder license_texts, each with the number of paragraphs in its title.
+_LONG_LICENSES = {
+    "Apache-2.0": 1,
+    "CC-BY-3.0": 2,
+    "CC0-1.0": 2,
+    "GPL-2.0": 1,
+    "GPL-3.0": 1,
+    "LGPL-2.1": 1,
+    "LGPL-3.0": 1,
+    "MPL-2.0": 1,
+}
+# What follows this only tells how to apply a licence, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # The ways in which a line of its own puts a work under a licence.
 _NOTICES = (
     "SPDX-License-Identifier: {}",
@@ -98,13 +120,34 @@ _CC_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Each known wording after its licence's identifier: whole texts, then one-line notices."""
-    yield from TEXTS.items()
+    yield from _short_texts()
+    yield from _long_texts()
     for identifier, names in _names():
         for name in (identifier, *names):
             for article in ("", "the ", "a "):
                 yield from ((identifier, notice.format(article + name)) for notice in _NOTICES)
 
 
+def _short_texts() -> Iterator[tuple[str, str]]:
+    for identifier, text in TEXTS.items():
+        yield identifier, text
+        titles = f"{identifier} License", *_TITLES.get(identifier, ())
+        for title in product(("", "The "), titles, ("", f" ({identifier})")):
+            yield identifier, f"{''.join(title)}\n{text}"
+
+
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """Each text with all, the last or none of its title lines, with and without its appendix."""
+    for identifier, title_paragraphs in _LONG_LICENSES.items():
+        text = (files(__package__) / "license_texts" / f"{identifier}.txt").read_text("utf-8")
+        *title, body = text.strip().split("\n\n", title_paragraphs)
+        lines = "\n".join(title).splitlines()
+        terms, end, _ = body.partition(_END_OF_TERMS)
+        bodies = dict.fromkeys((body, terms + end, terms))
+        for first, own in product(range(len(lines) + 1), bodies):
+            yield identifier, "\n".join([*lines[first:], own])
+
+
 def _names() -> Iterator[tuple[str, list[str]]]:
     for identifier in TEXTS:
         yield identifier, [f"{identifier} License"]

@@ -114,7 +114,7 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
 
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
-    """Common short licences, standard headers and one-line notices."""
+    """Common licences with and without their titles, standard headers and one-line notices."""
     return small_table(spark, list(known_texts()), {"license_id": "string", "text": "string"})
 
 

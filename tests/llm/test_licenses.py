@@ -2,6 +2,7 @@
 
 import hashlib
 import textwrap
+from importlib.resources import files
 
 from saldo.llm.known_licenses import TEXTS
 from saldo.llm.licenses import read_catalog, scan_licenses
@@ -34,6 +35,19 @@ def test_layout_case_copyright_and_spelling_do_not_matter(spark):
     assert [license_id for license_id, _ in found] == [name for name, _ in cases]
 
 
+def test_whole_licences_are_known_with_and_without_title_and_appendix(spark):
+    titles = [("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"), ("ISC", "ISC License")]
+    cases = [(name, f"{title}\nCopyright 2031 Nobody\n{TEXTS[name]}") for name, title in titles]
+    for name in "Apache-2.0 CC-BY-3.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0".split():
+        text = (files("saldo.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+        cases += [(name, text), (name, text.split("\n\n", 1)[1]), (None, f"{text}No evil.")]
+        cases += [(name, text.split("END OF TERMS")[0])]
+
+    found = scanned(spark, [text for _, text in cases])
+
+    assert [license_id for license_id, _ in found] == [name for name, _ in cases]
+
+
 def test_any_change_of_wording_is_another_text(spark):
     mit = TEXTS["MIT"]
     changed = [mit.replace("and/or sell", ""), mit + "\nNo evil.", mit[:500], "Preface\n" + mit]
