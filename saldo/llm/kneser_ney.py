@@ -1,7 +1,7 @@
 """Interpolated Kneser-Ney character models (Chen and Goodman, 1998), one per language.
 
 Spark counts the n-grams of all training texts and derives continuation counts, discounts and
-context totals. Only the finished entries, of which each language has a fixed number at most, leave
+context totals. Only the finished entries, of which the languages share a fixed number, leave
 the executors. They are kept in arrays sorted by a 64-bit hash of the n-gram.
 """
 
@@ -59,14 +59,19 @@ class CharacterModels:
 
     @classmethod
     def train(cls, texts: DataFrame, order: int, entries: int) -> CharacterModels:
-        """The models of rows of ``lang`` and ``text``.
+        """The models of rows of ``lang`` and ``text``."""
+        return cls.from_counts([count_grams(texts, order)], order, entries)
 
-        Each language keeps its ``entries`` most frequent n-grams of each length. The probability of
-        any others goes to the back-off, so that every distribution still sums to 1.
+    @classmethod
+    def from_counts(cls, counts: Sequence[DataFrame], order: int, entries: int) -> CharacterModels:
+        """The models of all the texts behind some results of ``count_grams``.
+
+        The languages share ``entries`` n-grams of each length by need, so none is left out while
+        all fit. Beyond that, the largest languages keep their most frequent ones. The probability
+        of any others goes to the back-off, so that every distribution still sums to 1.
         """
-        if order < 2:
-            raise ValueError("a model needs at least one character of context")
-        found = _entries(materialize(_counts(texts, order)), order, entries).toArrow()
+        summed = union_all(counts).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        found = _entries(summed, order, entries).toArrow()
         found = found.sort_by([("lang", "ascending"), ("gram", "ascending")])
         languages = pc.unique(found["lang"])
         discounted, back_off = [], []
@@ -136,8 +141,10 @@ def _distinct_grams(
         yield offset, grams[example], index
 
 
-def _counts(texts: DataFrame, order: int) -> DataFrame:
+def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """How often each language has each n-gram of full length. Tasks sum before the shuffle."""
+    if order < 2:
+        raise ValueError("a model needs at least one character of context")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[pa.Table] = []
@@ -152,7 +159,7 @@ def _counts(texts: DataFrame, order: int) -> DataFrame:
             yield from _summed(pending)
 
     counted = map_batches(texts.select("lang", "text"), count, "lang string, gram string, n long")
-    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
 def _count_texts(texts: list[str], language: pa.Scalar, order: int) -> Iterator[pa.Table]:
@@ -168,6 +175,15 @@ def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
 
+def _limit(needs: Sequence[int], entries: int) -> int:
+    """The most entries for one language, once the smaller ones have taken all that they need."""
+    for served, need in enumerate(sorted(needs)):
+        if need > (share := entries // (len(needs) - served)):
+            return share
+        entries -= need
+    return max(needs)
+
+
 def _entries(counts: DataFrame, order: int, entries: int) -> DataFrame:
     """The kept n-grams of all lengths with their discounted ``share`` and their context's ``rest``.
 
@@ -188,9 +204,14 @@ def _entries(counts: DataFrame, order: int, entries: int) -> DataFrame:
     discounts = grams.groupBy("lang", "length").agg((once / (once + 2 * twice)).alias("discount"))
     context = Window.partitionBy("lang", F.left("gram", F.col("length") - 1))
     kept = grams.withColumn("total", F.sum("n").over(context))
-    for shard in (F.pmod(F.hash("gram"), F.lit(_RANKING_SHARDS)), F.lit(0)):
-        by_count = Window.partitionBy("lang", "length", shard).orderBy(F.desc("n"), "gram")
-        kept = kept.withColumn("rank", F.row_number().over(by_count)).where(f"rank <= {entries}")
+    needs = grams.groupBy("length", "lang").count().groupBy("length").agg(F.collect_list("count"))
+    limits = {length: _limit(own, entries) for length, own in needs.collect() if sum(own) > entries}
+    if limits:
+        limit = F.lit([limits.get(length, entries) for length in range(order + 1)])[F.col("length")]
+        for shard in (F.pmod(F.hash("gram"), F.lit(_RANKING_SHARDS)), F.lit(0)):
+            by_count = Window.partitionBy("lang", "length", shard).orderBy(F.desc("n"), "gram")
+            ranked = kept.withColumn("rank", F.row_number().over(by_count))
+            kept = ranked.where(F.col("rank") <= limit)
 
     total, discount = F.col("total"), F.col("discount")
     sums = {"kept_n": F.sum("n").over(context), "kept_grams": F.count("*").over(context)}

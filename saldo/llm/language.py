@@ -1,7 +1,7 @@
 """Language identification with character language models and calibrated rejection.
 
 A text gets the language whose model spends the fewest bits per character on it. It is rejected if
-even that is more than the language's own texts need, as measured on texts the models never saw.
+even that is more than the language's own texts need, as measured on texts before they were counted.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm.kneser_ney import CharacterModels
+from saldo.llm.kneser_ney import CharacterModels, count_grams
 from saldo.llm.letters import has_letter
 from saldo.llm.tasks import text_function
 from saldo.scratch import materialize
@@ -52,10 +52,10 @@ class LanguageIdentifier:
     ) -> LanguageIdentifier:
         """Learn from every row that has a ``lang`` and a letter in its ``text``.
 
-        The languages share ``entries`` n-grams of each length, which bounds the broadcast at 32
-        bytes for each. One text in eight, with all its copies, is left out of the counts and
-        sets the margin so that at most about ``false_rejections`` of such texts are rejected.
-        Repeated rows count as often as they come.
+        The languages share ``entries`` n-grams of each length by need, which bounds the broadcast
+        at 32 bytes for each. One text in eight, with all its copies, is first left out of the
+        counts and sets the margin so that at most about ``false_rejections`` of such texts are
+        rejected. The final models count all texts, and repeated rows as often as they come.
         """
         texts = documents.select(F.col("lang").cast("string"), "text").where(
             F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -67,10 +67,15 @@ class LanguageIdentifier:
         can_spare = F.col("lang").isin([lang for lang, size in sizes if size >= _TEXTS_TO_SPARE])
         calibrates = can_spare & (digest % _CALIBRATE_ON_ONE_IN == 0)
 
-        per_language = entries // max(len(sizes), 1)
-        models = CharacterModels.train(texts.where(~calibrates), order, per_language)
-        lenient = cls(models, np.full(len(models.languages), np.inf), _LEAST_MARGIN)
-        return lenient._calibrated(texts.where(calibrates), false_rejections)
+        counts = [count_grams(texts.where(part), order) for part in (~calibrates, calibrates)]
+        trial = CharacterModels.from_counts(counts[:1], order, entries)
+        lenient = cls(trial, np.full(len(trial.languages), np.inf), _LEAST_MARGIN)
+        calibrated = lenient._calibrated(texts.where(calibrates), false_rejections)
+
+        models = CharacterModels.from_counts(counts, order, entries)
+        usual = dict(zip(trial.languages, calibrated.usual_bits, strict=True))
+        usual_bits = np.array([usual.get(language, np.inf) for language in models.languages])
+        return cls(models, usual_bits, calibrated.margin)
 
     def identify(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of a whole text's ``lang``, ``score``, ``cross_entropy`` and ``rejected``.

@@ -94,6 +94,28 @@ def test_unknown_languages_and_letterless_texts_are_rejected(spark, identifier):
     assert [own.lang == "und" for own in found] == [True, True, True, False, False]
 
 
+def test_the_final_models_count_the_calibration_texts_too(spark):
+    texts = [prose(n, 10) for n in range(80)]
+    counts = Counter(gram for text in texts for gram in trigrams(text))
+
+    trained = LanguageIdentifier.train(documents(spark, [(1, t, "aa") for t in texts]), order=3)
+
+    bits, _ = trained.models.cross_entropies([prose(99, 20)])
+    costs = [-math.log2(textbook_probability(counts, gram)) for gram in trigrams(prose(99, 20))]
+    assert bits[0, 0] == pytest.approx(np.mean(costs), rel=1e-5)
+    assert np.isfinite(trained.usual_bits).all()
+
+
+@pytest.mark.parametrize("shortage", [0, 10])
+def test_small_languages_leave_the_entries_they_do_not_need(spark, shortage):
+    records = [(1, text, "aa") for text in TEXTS] + [(2, "x", f"z{n}") for n in range(20)]
+    needed = len({(lang, gram) for _, text, lang in records for gram in trigrams(text)})
+
+    trained = LanguageIdentifier.train(documents(spark, records), 3, needed - shortage)
+
+    assert len(trained.models.discounted[2].keys) == needed - shortage
+
+
 def test_equally_good_languages_go_by_name(spark):
     tied = LanguageIdentifier.train(documents(spark, [(1, "same", "zz"), (2, "same", "aa")]))
     assert verdicts(spark, tied, ["same"])[0][:2] == ("aa", 0.5)
