@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions import or_zero
 from saldo.operators import union_all
-from saldo.operators.joins import Lookup, fits_broadcast, lookup_join
+from saldo.operators.joins import Lookup, lookup_join
 from saldo.operators.skew import SALT, HotKeys
 from saldo.scratch import materialize, materialize_with
 from saldo.session import shuffle_partitions
@@ -88,7 +88,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     # A node's rank is what every node gets, plus the damped sum that it received over links.
     everyone_gets, sinks_received = 1 / node_count, 0.0
-    with _stationary(links, nodes) as follow_links:
+    with _stationary(links) as follow_links:
         for _ in range(iterations):
             offer = (everyone_gets + damping * received) / F.col("out_weight")
             offers = nodes.where(~is_sink).select("node", offer).toDF("src", "offer")
@@ -102,11 +102,12 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
 
 @contextmanager
-def _stationary(links: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A way to join one value per ``src`` to the links again and again without moving the links."""
-    if fits_broadcast(nodes):
-        yield lambda values: links.join(F.broadcast(values), "src")
-        return
+def _stationary(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A way to join one value per ``src`` to the links again and again without moving the links.
+
+    The values are shuffled to the links however few they are: a broadcast would take all of them
+    through one machine, once for every join.
+    """
     hot = HotKeys(links.select("src"))
     partitions = shuffle_partitions(links.sparkSession)
     placed = hot.scatter(links, ["src"]).repartition(partitions, "src", SALT).persist()

@@ -1,6 +1,7 @@
 """Graph algorithms and near-duplicate texts, against brute force."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations, pairwise
 
@@ -11,7 +12,7 @@ from saldo.operators.similarity import pairs_within_one_edit
 from saldo.plans.networks import flow_ranks, unregistered_funds
 from saldo.schemas import ACCOUNTS, POSTINGS
 from saldo.scratch import materialize_with
-from tests.support import account, frame, jan, posting, rows
+from tests.support import account, executed_plans, frame, jan, posting, rows
 
 EDGES = {"src": "bigint", "dst": "bigint"}
 
@@ -65,6 +66,17 @@ def test_page_rank_is_the_same_without_broadcasts(spark, links, no_broadcast, cl
     assert dict(page_rank(weighted, 3).collect()) == pytest.approx(ranks_by_loop(links, 3))
 
 
+def test_ranks_are_never_broadcast(spark, links):
+    weighted = frame(spark, EDGES, links).groupBy("src", "dst").count().toDF(*EDGES, "weight")
+
+    with executed_plans(spark) as plans:
+        ranks = dict(page_rank(weighted, 2).collect())
+
+    assert ranks == pytest.approx(ranks_by_loop(links, 2))
+    assert sum("offer#" in plan for plan in plans) == 2
+    assert not re.search(r"BroadcastExchange\nInput.*offer#", "\n".join(plans))
+
+
 def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     chain, star = range(600), range(1000, 1300)
     edges = [*pairwise(chain), *[(n, star[0]) for n in star], (-1, -2), (-2, -1)]
