@@ -32,20 +32,32 @@ def split_fields(line: Column, separator: Column) -> Column:
 
 
 def _split_at(line: Column, separator: str) -> Column:
-    field = f'(?>{_QUOTED_FIELD}|[^"{separator}]*+)'
-    is_well_quoted = line.rlike(rf"\A{field}(?:{separator}{field})*+\z")
+    field, is_well_quoted = _field(separator), _is_well_quoted_at(line, separator)
     fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){separator}"))
     return F.when(~line.contains('"'), F.split(line, separator)).when(is_well_quoted, fields)
 
 
+def _field(separator: str) -> str:
+    return f'(?>{_QUOTED_FIELD}|[^"{separator}]*+)'
+
+
+def _is_well_quoted_at(line: Column, separator: str) -> Column:
+    return line.rlike(rf"\A{_field(separator)}(?:{separator}{_field(separator)})*+\z")
+
+
+def _is_well_quoted(line: Column, separator: Column) -> Column:
+    at_semicolons, at_commas = (_is_well_quoted_at(line, character) for character in ";,")
+    return F.when(separator == ";", at_semicolons).otherwise(at_commas).eqNullSafe(True)
+
+
 def opens_field(line: Column, separator: Column) -> Column:
     """Whether a line is well quoted up to a last field whose quotes it leaves open."""
-    return split_fields(F.concat(line, F.lit('"')), separator).isNotNull()
+    return _is_well_quoted(F.concat(line, F.lit('"')), separator)
 
 
 def closes_field(line: Column, separator: Column) -> Column:
     """Whether a line ends a quoted field from an earlier line and is well quoted from there on."""
-    return split_fields(F.concat(F.lit('"'), line), separator).isNotNull()
+    return _is_well_quoted(F.concat(F.lit('"'), line), separator)
 
 
 def split_records(text: Column) -> Column:

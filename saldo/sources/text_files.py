@@ -23,8 +23,7 @@ from saldo.functions.delimited import (
 )
 from saldo.functions.parsing import parse_as
 from saldo.operators import union_all
-from saldo.operators.joins import lookup_join
-from saldo.operators.running import with_running_total
+from saldo.operators.joins import Lookup, lookup_join
 from saldo.scratch import materialize, materialize_with
 from saldo.sources.lines import is_data_line, with_texts
 
@@ -40,6 +39,8 @@ _UTF16_CHARACTER = {
     "utf-16be": "(?!D[89A-F])....|D[89AB]..D[C-F]..",
 }
 _LINE_COLUMNS = ("file_path", "file_name", "modified_at", "encoding", "line_no", "line_text")
+# A block has as many lines as the longest record, so no record lies in more than two.
+_BLOCK = ("block", "file_path")
 
 
 def read_lines(
@@ -116,26 +117,48 @@ def read_delimited(
 
 
 def _decoded_lines(spark: SparkSession, path: str, fallback: str, utf16: bool) -> DataFrame:
-    lines, marks = _split_at(spark, path, "\n")
+    files = _files_by_mark(spark, path) if utf16 else {}
+    wide = [encoding for encoding in _UTF16_CHARACTER if encoding in files]
+    decoded = [_utf16_lines(spark, path, encoding, files[encoding]) for encoding in wide]
+    if None in files or not wide:
+        decoded.append(_narrow_lines(spark, path, fallback, files.get(None)))
+    return union_all(decoded).select(*_LINE_COLUMNS, "separator")
+
+
+def _files_by_mark(spark: SparkSession, path: str) -> dict[str | None, DataFrame]:
+    """The files' paths by the UTF-16 encoding whose mark they start with, or else under None."""
+    first_bytes = F.substring("content", 1, 2)
+    encodings = [None, *_UTF16_CHARACTER]
+    marks = F.array(*[F.lit(BYTE_ORDER_MARK.encode(encoding)) for encoding in _UTF16_CHARACTER])
+    files, found = materialize_with(
+        _raw_lines(spark, path, "\n")
+        .where("split = 0")
+        .groupBy("file_path")
+        .agg(F.min_by(F.array_position(marks, first_bytes), "position").alias("mark")),
+        marks=F.concat_ws(" ", F.collect_set(F.col("mark").cast("string"))),
+    )
+    present = map(int, found["marks"].split())
+    return {encodings[n]: files.where(F.col("mark") == n).drop("mark") for n in present}
+
+
+def _narrow_lines(
+    spark: SparkSession, path: str, fallback: str, files: DataFrame | None
+) -> DataFrame:
     is_utf8 = F.col("is_utf8")
     text = F.when(is_utf8, F.col("content").cast("string")).otherwise(_decode("content", fallback))
-    lines = lines.withColumns(
+    return _split_at(spark, path, "\n", files).withColumns(
         {"encoding": F.when(is_utf8, "utf-8").otherwise(fallback), "line_text": text}
     )
-    wide = [encoding for encoding in _UTF16_CHARACTER if utf16 and _mark(encoding) in marks]
-    narrow = lines.where(~F.col("mark").isin([_mark(encoding) for encoding in wide]))
-    decoded = union_all([narrow, *[_utf16_lines(spark, path, encoding) for encoding in wide]])
-    return decoded.select(*_LINE_COLUMNS, "separator")
 
 
-def _utf16_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+def _utf16_lines(spark: SparkSession, path: str, encoding: str, files: DataFrame) -> DataFrame:
     """The lines of the files in one byte order. A damaged line is left as bytes, which spoils it.
 
     The halves of two characters can look like a line feed. The pieces on either side of such a cut
     have an odd length and are joined again, at the price of a skipped line number.
     """
     line_feed = "\n".encode(encoding).decode("latin-1")
-    pieces = _split_at(spark, path, line_feed)[0].where(F.col("mark") == _mark(encoding))
+    pieces = _split_at(spark, path, line_feed, files)
     as_text = pieces.withColumn("line_text", F.decode("content", "ISO-8859-1")).drop("content")
     lines = _join_between_odd_lines(as_text, F.length("line_text") % 2 == 1, line_feed)
     content = F.encode("line_text", "ISO-8859-1")
@@ -144,52 +167,49 @@ def _utf16_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     return lines.withColumns({"encoding": F.lit(encoding), "line_text": text})
 
 
-def _mark(encoding: str) -> str:
-    return BYTE_ORDER_MARK.encode(encoding).hex().upper()
+def _raw_lines(spark: SparkSession, path: str, line_feed: str) -> DataFrame:
+    """The lines as bytes, each with a ``position`` that counts up within its ``split``."""
+    return spark.read.text(str(path), lineSep=line_feed, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS position",
+        "binary(value) AS content",
+    )
 
 
-def _split_at(spark: SparkSession, path: str, line_feed: str) -> tuple[DataFrame, list[str]]:
-    """The numbered lines as bytes, and the UTF-16 byte-order marks that any file starts with.
+def _split_at(spark: SparkSession, path: str, line_feed: str, files: DataFrame | None) -> DataFrame:
+    """The numbered lines, as bytes, of the given files or else of all.
 
-    A line also has its file's ``mark``, ``separator`` and ``is_utf8``.
+    A line also has its file's ``separator`` and ``is_utf8``.
     """
-    # Positions count up within a split; the lines are written down so both passes see the same.
-    raw = materialize(
-        spark.read.text(str(path), lineSep=line_feed, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_name",
-            "_metadata.file_modification_time AS modified_at",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            "binary(value) AS content",
-        )
-    )
-    as_utf8, first_bytes = F.col("content").cast("string"), F.hex(F.substring("content", 1, 2))
-    mark = F.when(first_bytes.isin(list(map(_mark, _UTF16_CHARACTER))), first_bytes).otherwise("")
-    dialect = F.struct(mark.alias("mark"), separator_of(as_utf8).alias("separator"))
+    raw = _raw_lines(spark, path, line_feed)
+    # The lines are written down so that both passes see the same positions.
+    raw = materialize(raw if files is None else lookup_join(raw, files, ["file_path"], "left_semi"))
+    as_utf8 = F.col("content").cast("string")
     file = Window.partitionBy("file_path")
     earlier = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits, found = materialize_with(
+    splits = materialize(
         raw.groupBy("file_path", "split")
         .agg(
             F.count("*").alias("lines"),
             F.min("position").alias("first_position"),
             F.every(F.is_valid_utf8(as_utf8)).alias("is_utf8"),
-            F.min_by(dialect, "position").alias("dialect"),
+            # To aggregate a text rather than its code, Spark would sort all the lines.
+            F.min_by(F.ascii(separator_of(as_utf8)), "position").alias("separator"),
         )
         .select(
             "file_path",
             "split",
             (or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first_position")).alias("shift"),
             F.every("is_utf8").over(file).alias("is_utf8"),
-            F.min_by("dialect", "split").over(file).alias("dialect"),
-        ),
-        marks=F.concat_ws(" ", F.collect_set("dialect.mark")),
+            F.char(F.min_by("separator", "split").over(file)).alias("separator"),
+        )
     )
-    lines = lookup_join(raw, splits, ["file_path", "split"]).selectExpr(
-        *_LINE_COLUMNS[:3], "position + shift AS line_no", "content", "is_utf8", "dialect.*"
+    return lookup_join(raw, splits, ["file_path", "split"]).selectExpr(
+        *_LINE_COLUMNS[:3], "position + shift AS line_no", "content", "is_utf8", "separator"
     )
-    return lines, found["marks"].split()
 
 
 def _decode(content: str, encoding: str) -> Column:
@@ -213,34 +233,84 @@ def _join_between_odd_lines(
 ) -> DataFrame:
     """Join each run of lines that a file's odd lines open and close by turns, under its first.
 
-    A run is checked, for its ends and its length, before any of its lines is gathered. All other
-    lines stay where they are.
+    A run is checked, for its ends and its length, before any of its lines is gathered. The blocks
+    in which a run ends are shuffled once, and all other lines stay where they are.
     """
-    roles = {"opens": F.lit(may_open), "closes": F.lit(may_close)}
-    odd, found = materialize_with(
-        lines.where(is_odd).withColumns(roles).select("file_path", "line_no", *roles),
-        ends=F.expr("count_if(opens OR closes)"),
+    marked = lines.withColumns(
+        {
+            "opens": is_odd & may_open,
+            "closes": is_odd & may_close,
+            "block": F.expr(f"line_no DIV {MOST_LINES_PER_RECORD}"),
+        }
     )
-    if not found["ends"]:
+    blocks, found = materialize_with(_blocks_with_ends(marked), blocks=F.count("*"))
+    if not found["blocks"]:
         return lines
-    members = materialize(
-        with_running_total(odd.where("opens OR closes"), "file_path", ["line_no"], F.lit(1))
-        .groupBy("file_path", F.ceil(F.col("row_no") / 2))
-        .agg(
-            F.min("line_no").alias("first_line"),
-            F.max("line_no").alias("last_line"),
-            F.expr("min_by(opens, line_no) AND max_by(closes, line_no) AS is_whole"),
-        )
-        .where(f"is_whole AND last_line - first_line < {MOST_LINES_PER_RECORD}")
-        .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
-        .select("file_path", "first_line", "line_no")
-    )
-    marked = lookup_join(lines, members, ["file_path", "line_no"])
+    lookup = Lookup(blocks, _BLOCK, None)
+    of_file = [name for name in lines.columns if name not in ("line_no", "line_text")]
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    joined = (
-        marked.where("first_line IS NOT NULL")
-        .groupBy(*[name for name in marked.columns if name not in ("line_no", "line_text")])
+    joined = materialize(
+        _with_first_line(lookup.join(marked, _BLOCK, "inner"))
+        .groupBy("first_line", "block", *of_file)
         .agg(F.array_join(in_order, line_feed).alias("line_text"))
         .withColumnRenamed("first_line", "line_no")
+        .drop("block")
+    )
+    return lookup.join(marked, _BLOCK, "left_anti").select(*lines.columns).unionByName(joined)
+
+
+def _blocks_with_ends(lines: DataFrame) -> DataFrame:
+    """The blocks that have a line which ``opens`` or ``closes``.
+
+    If a run from an earlier block is ``continued_to`` a line of this one, ``is_whole`` is about it.
+    """
+    end = F.expr("if(opens OR closes, line_no, NULL)")
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    starts_in_run = (F.sum("ends").over(in_file) - F.col("ends")) % 2 == 1
+    earlier = [F.lag(name).over(in_file) for name in ("last_end", "opens")]
+    return (
+        lines.groupBy(*_BLOCK)
+        .agg(
+            F.count(end).alias("ends"),
+            F.min(end).alias("first_end"),
+            F.max(end).alias("last_end"),
+            F.min_by("closes", end).alias("closes"),
+            F.max_by("opens", end).alias("opens"),
+        )
+        .where("ends > 0")
+        .select(
+            *_BLOCK,
+            F.when(starts_in_run, F.col("first_end")).alias("continued_to"),
+            _is_whole(*earlier, F.col("first_end"), F.col("closes")).alias("is_whole"),
+        )
     )
-    return marked.where("first_line IS NULL").drop("first_line").unionByName(joined)
+
+
+def _with_first_line(lines: DataFrame) -> DataFrame:
+    """Add the ``first_line`` of each line's record, given what is known about its block.
+
+    The rest of a whole run moves to the block in which it began, and the end of a broken one is
+    passed over. So the first end that counts in any block begins a run.
+    """
+    line_no, end, is_whole = F.col("line_no"), F.col("end"), F.col("is_whole")
+    continues = line_no <= F.col("continued_to")
+    counts = F.when(continues & ~is_whole, False).otherwise(F.col("opens") | F.col("closes"))
+    home = F.col("block") - F.when(continues & is_whole, 1).otherwise(0)
+    block = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    ends = F.count(end).over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Runs get odd numbers, and the stretches between them even ones.
+    run_no = F.expr("ends - if(end IS NOT NULL AND ends % 2 = 0, 1, 0)")
+    run = Window.partitionBy(*_BLOCK, "run_no")
+    first, last = F.min(end).over(run), F.max(end).over(run)
+    opens, closes = F.min_by("opens", end).over(run), F.max_by("closes", end).over(run)
+    is_joined = (first < last) & _is_whole(first, opens, last, closes)
+    return (
+        lines.withColumns({"block": home, "end": F.when(counts, line_no)})
+        .withColumn("ends", ends)
+        .withColumn("run_no", run_no)
+        .withColumn("first_line", F.when(is_joined, first).otherwise(line_no))
+    )
+
+
+def _is_whole(first: Column, opens: Column, last: Column, closes: Column) -> Column:
+    return opens & closes & (last - first < MOST_LINES_PER_RECORD)

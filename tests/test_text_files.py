@@ -2,6 +2,8 @@
 
 import csv
 import io
+import random
+import re
 from datetime import date
 
 import pytest
@@ -14,7 +16,7 @@ from saldo.sources.text_files import (
     read_records,
     read_small_file,
 )
-from tests.support import bag, rows, settings
+from tests.support import bag, executed_plans, rows, settings
 
 COLUMNS = {"id": "bigint", "day": "date", "name": "string"}
 NAMES = ["Ёлка", " отступ ", 'ООО "Щит; меч"', "конец\\", "€ №1", None]
@@ -85,6 +87,53 @@ def test_stray_quotes_gather_no_lines(spark, tmp_path, first, last, between):
         read_delimited(spark, tmp_path, COLUMNS).collect()
 
 
+def test_records_across_blocks_equal_a_loop(spark, tmp_path, monkeypatch, either_join):
+    most = 5
+    monkeypatch.setattr("saldo.sources.text_files.MOST_LINES_PER_RECORD", most)
+    openers, closers, others = ['1;"a', '"'], ['b";2', '"'], ["plain", "", 'x"y', '"a";"b"']
+    rng, expected = random.Random(0), []
+    for name, plain_weight in [("dense", 1), ("mixed", 3), ("sparse", 12)]:
+        lines = ["id;name", *rng.choices(openers + closers + others * plain_weight, k=600)]
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        records = dict(enumerate(lines, 1))
+        ends = [number for number, line in records.items() if line in openers + closers]
+        for first, last in zip(ends[::2], ends[1::2], strict=False):
+            if records[first] in openers and records[last] in closers and last - first < most:
+                records[first] = "\n".join([records.pop(n) for n in range(first, last + 1)])
+        expected += [(name, *record) for record in sorted(records.items())]
+
+    assert rows(read_records(spark, tmp_path), "file_name", "line_no", "line_text") == expected
+
+
+def test_utf16_records_are_stored_raw_once_and_shuffled_once(spark, tmp_path):
+    records = ["\N{BYTE ORDER MARK}id;name", *[f'{n};"a\nb"' for n in range(3000)]]
+    (tmp_path / "wide.csv").write_bytes("\n".join(records).encode("utf-16le"))
+
+    small_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    with small_broadcasts, executed_plans(spark) as plans:
+        found = read_records(spark, tmp_path, utf16=True)
+        for _ in range(2):
+            assert [text for _, text in rows(found, "line_no", "line_text")] == records
+
+    def plans_with(step, column):
+        return sum(bool(re.search(rf"\) {step}\nInput.*{column}#", plan)) for plan in plans)
+
+    assert plans_with("Exchange", "line_text") == 1
+    assert plans_with("WriteFiles", "content") == 1
+
+
+def test_each_file_of_a_mixed_folder_is_read_once_in_its_own_encoding(spark, tmp_path):
+    expected = []
+    for encoding in ("cp1251", "utf-16be", "utf-16le", "utf-8"):
+        header = "\N{BYTE ORDER MARK}id;name" if "16" in encoding else "id;name"
+        (tmp_path / encoding).write_bytes(f'{header}\n1;"Ё\nж"\n'.encode(encoding))
+        expected += [(encoding, encoding, 1, header), (encoding, encoding, 2, '1;"Ё\nж"')]
+
+    found = read_records(spark, tmp_path, utf16=True)
+
+    assert rows(found, "file_name", "encoding", "line_no", "line_text") == expected
+
+
 def test_utf16_survives_bytes_that_look_like_line_feeds(spark, tmp_path, tiny_splits):
     # In either byte order, these code points have the bytes of a line feed across their borders.
     tricky = "".join(map(chr, [0x0100, 0x0A05, 0x0100, 0x0A00, 0x0A00, 0x040A, 0x1F60A]))
