@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions import or_zero
 from saldo.functions.accounts import ledger_account
 from saldo.functions.money import signed_log
-from saldo.operators.joins import Lookup, lookup_join
+from saldo.operators.joins import lookup_join
 from saldo.operators.keys import key_counts
-from saldo.scratch import materialize
+from saldo.operators.skew import SALT, SHARDS, HotKeys
+from saldo.scratch import materialize, materialize_with
+from saldo.session import shuffle_partitions
 
 _PAYER = "debet_account_rk"
-_PAIR = (_PAYER, "credit_account_rk")
+_PAYEE = "credit_account_rk"
+_PAIR = (_PAYER, _PAYEE)
 _WEEKDAYS = [f"weekday_{n}" for n in range(7)]
 
 # An account's habits start from its peers' as if it had made this many of their postings.
@@ -33,13 +36,18 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
     A posting is judged against the account's other postings, so an outlier can't hide by widening
     the spread. Accounts with few postings lean on their peers of one ledger account and currency.
+
+    The postings are shuffled once, before their payers' habits widen them.
     """
-    described = postings.withColumns(
-        {"log_amount": signed_log("debet_amount"), "weekday": F.weekday("oper_date")}
+    features = {"log_amount": signed_log("debet_amount"), "weekday": F.weekday("oper_date")}
+    pairs, found = materialize_with(key_counts(postings, _PAIR), total=or_zero(F.sum("row_count")))
+    hot = HotKeys(postings.select(_PAYER))
+    habits = hot.replicate(_habits(postings.withColumns(features), pairs, accounts), [_PAYER])
+    known = (
+        _placed_by_payer(postings, pairs, found["total"], hot)
+        .join(habits.hint("merge"), [_PAYER, SALT], "left")
+        .withColumns(features)
     )
-    pairs = materialize(key_counts(postings, _PAIR))
-    regular_payees = Lookup(pairs.where("row_count > 1"), _PAIR, postings.select(*_PAIR))
-    known = lookup_join(described, _habits(described, pairs, accounts), [_PAYER])
 
     parts = {
         "amount_score": _amount_score(),
@@ -50,13 +58,35 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     worst = F.greatest(*parts)
     reason = F.when(amount == worst, "amount").when(day == worst, "day").otherwise("counterparty")
     return (
-        regular_payees.join(known, _PAIR)
-        .withColumns(parts)
+        known.withColumns(parts)
         .select(*postings.columns, *parts)
         .withColumns({"anomaly_score": amount + day + counterparty, "main_reason": reason})
     )
 
 
+def _placed_by_payer(postings: DataFrame, pairs: DataFrame, total: int, hot: HotKeys) -> DataFrame:
+    """The postings, partitioned by payer and ``SALT``, with the ``row_count`` of their pair.
+
+    A hot payer is sharded by payee, so a pair can be counted where it lands. A pair that would fill
+    over half a partition is spread too and brings its count along. There are at most twice as many
+    of those as partitions, which is what allows them to be broadcast.
+    """
+    half_partition = max(total / shuffle_partitions(postings.sparkSession) / 2, 1)
+    large_pairs = pairs.where(F.col("row_count") > half_partition)
+    by_row = F.hash(F.spark_partition_id(), *postings.columns)
+    spread = F.when(F.isnull("row_count"), F.hash(_PAYEE)).otherwise(by_row)
+    has_both = F.isnotnull(_PAYER) & F.isnotnull(_PAYEE)
+    counted = F.count(F.when(has_both, 1)).over(Window.partitionBy(_PAYER, SALT, _PAYEE))
+    return (
+        hot.marked(postings, [_PAYER])
+        .join(F.broadcast(large_pairs), list(_PAIR), "left")
+        .withColumn(SALT, F.pmod(spread, SHARDS))
+        .drop(SHARDS)
+        .repartition(_PAYER, SALT)
+        .withColumn("row_count", F.coalesce("row_count", counted))
+    )
+
+
 def _amount_score() -> Column:
     own, others = F.col("log_amount"), F.col("amounts") - 1
     mean = (F.col("amount_sum") - own) / others
@@ -70,7 +100,7 @@ def _day_score() -> Column:
 
 
 def _counterparty_score() -> Column:
-    is_one_off = F.isnull("row_count")
+    is_one_off = F.col("row_count") <= 1
     return F.when(is_one_off, F.log(F.col("postings") / F.col("one_offs"))).otherwise(0.0)
 
 

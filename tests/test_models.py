@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 
@@ -16,7 +17,7 @@ from saldo.periods import Period
 from saldo.queries import insights
 from saldo.queries.sql import definition
 from saldo.schemas import ACCOUNTS, DEALS, HOLIDAYS, POSTINGS
-from tests.support import account, frame, jan, posting, rows, run_sql
+from tests.support import account, executed_plans, frame, jan, posting, rows, run_sql, settings
 
 HISTORY, HORIZON = Period(jan(1), jan(28)), Period(jan(29), jan(35))
 CUT_OFF = date(2023, 9, 1)
@@ -125,6 +126,25 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     assert worst == {(0, "amount"), (1, "day"), (2, "counterparty")}
 
 
+def test_scoring_shuffles_the_postings_once_and_without_habits(spark, awkward_tables, no_broadcast):
+    with executed_plans(spark) as plans, settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        insights.posting_anomaly_scores(spark, awkward_tables).collect()
+
+    (shuffled,) = re.findall(r"\) Exchange\nInput(.*loaded_at#.*)", "\n".join(plans))
+    assert "weekday" not in shuffled
+
+
+def test_one_off_payees_are_found_among_the_shards_of_a_hot_payer(spark):
+    payees = [1] * 20 + [*range(10, 70)] * 2 + [*range(100, 160)]
+    postings = [posting(1, debit=0, credit=payee, amount=n) for n, payee in enumerate(payees)]
+    tables = frame(spark, POSTINGS, postings), frame(spark, ACCOUNTS, [account(0)])
+
+    found = rows(score_postings(*tables), "credit_account_rk", "counterparty_score")
+
+    one_off = pytest.approx(math.log(200 / 60))
+    assert found == [(payee, one_off if payee >= 100 else 0) for payee in sorted(payees)]
+
+
 def test_every_awkward_posting_gets_a_finite_score(spark, awkward_tables, either_join):
     scores = rows(insights.posting_anomaly_scores(spark, awkward_tables), "anomaly_score")
 
